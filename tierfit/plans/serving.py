@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierfit.frames import aggregate, project, with_expressions
 from tierfit.operators import banding, forms, requests
+from tierfit.operators.checks import Rule
 from tierfit.operators.joins import lookup_join
 from tierfit.operators.quantiles import ValueRange, column_ranges
 from tierfit.operators.scoring import with_estimates
@@ -143,7 +144,8 @@ def canonicalize_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the faults in each basic figure that was typed, to show which questions confuse requesters."""
-    rules = {column: RECORD_RULES[column] for column in ("year", "population_mln", "gdp_per_capita", "schooling")}
+    figures = ("year", "population_mln", "gdp_per_capita", "schooling")
+    rules = {figure: QUESTIONNAIRE.rules.get(figure, Rule()) for figure in figures}
     errors = requests.validate_numeric(_requests(spark, data_dir), rules).selectExpr("inline_outer(errors)")
     return aggregate(errors.where("answer IS NOT NULL"), ["field_name", "reason"], {"n_requests": "count(*)"})
 
