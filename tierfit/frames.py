@@ -1,4 +1,4 @@
-"""Small helpers for building, caching and freezing DataFrames."""
+"""Small helpers for building, reshaping, caching and freezing DataFrames."""
 
 from __future__ import annotations
 
@@ -7,40 +7,40 @@ from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tierfit.functions import sql
+from tierfit.functions.sql import ref
 from tierfit.session import shared_folder
 
 
-def report(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def report(spark: SparkSession, rows: Iterable[Mapping | Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few computed rows, such as one per coefficient. NaN becomes null.
 
-    It is built through Arrow, so it is a local relation that needs no Python worker to read.
+    A row holds its values by column name, or in the schema's order. The frame is built through Arrow, so
+    it is a local relation that needs no Python worker to read.
     """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
     fields = to_arrow_schema(struct)
-    columns = list(zip(*rows, strict=True)) or [()] * len(fields)
-    arrays = [pa.array(values, field.type, from_pandas=True) for values, field in zip(columns, fields, strict=True)]
+    arrays = [pa.array([record[field.name] for record in records], field.type, from_pandas=True) for field in fields]
     return spark.createDataFrame(pa.table(arrays, schema=fields), struct)
 
 
-def project(df: DataFrame, keep: Iterable[str], expressions: Mapping[str, str] | None = None) -> DataFrame:
-    """The columns in ``keep``, followed by one column per named SQL expression."""
-    return df.selectExpr(*map(sql.name, keep), *sql.aliased(expressions or {}))
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its name."""
+    return [column.alias(name) for name, column in columns.items()]
 
 
-def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Add or replace one column per named SQL expression, in a single projection."""
-    return df.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+def project(df: DataFrame, keep: Iterable[str], computed: Mapping[str, Column] | None = None) -> DataFrame:
+    """The columns named in ``keep``, followed by the ``computed`` ones."""
+    return df.select(*map(ref, keep), *aliased(computed or {}))
 
 
-def aggregate(df: DataFrame, by: Iterable[str], aggregates: Mapping[str, str]) -> DataFrame:
-    """One row per combination of the columns ``by``, with one column per named SQL aggregate."""
-    return df.groupBy(*map(sql.name, by)).agg(*map(F.expr, sql.aliased(aggregates)))
+def aggregate(df: DataFrame, by: Iterable[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    """One row per combination of the columns named in ``by``, followed by the ``aggregates``."""
+    return df.groupBy(*map(ref, by)).agg(*aliased(aggregates))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

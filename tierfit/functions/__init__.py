@@ -1,5 +1 @@
-"""Row-level functions. Each takes and returns Spark SQL text, for ``selectExpr`` or ``F.expr``.
-
-A model's formula has hundreds of nodes. As text it reaches the JVM in one call, where the Column
-API would make several calls per node; the plan is the same either way.
-"""
+"""Row-level functions made of Spark's built-ins, so that they run inside the JVM."""

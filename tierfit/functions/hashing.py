@@ -5,16 +5,26 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 
-from tierfit.functions import sql
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from tierfit.functions.sql import ref
 
-def shuffle_key(keys: Iterable[str], seed: int | str) -> str:
+HASH_DIGITS = 32
+
+
+def shuffle_key(keys: Iterable[str], seed: int | str) -> Column:
     """The hex MD5 of ``seed|key|key...``. Sorting by it shuffles rows the same way on every run."""
-    parts = ", ".join(f"string({key})" for key in keys)
-    return f"md5(concat_ws('|', {sql.text(str(seed))}, {parts}))"
+    return F.md5(F.concat_ws("|", F.lit(str(seed)), *(ref(key).cast("string") for key in keys)))
 
 
-def in_first_share(keys: Iterable[str], share: float, seed: int | str) -> str:
+def in_first_share(keys: Iterable[str], share: float, seed: int | str) -> Column:
     """True when the first 32 bits of the shuffle key, read as a fraction, are below ``share``."""
     bound = math.ceil(share * 2**32)
-    return f"({shuffle_key(keys, seed)} < '{bound:08x}')" if bound < 2**32 else "true"
+    return shuffle_key(keys, seed) < f"{bound:08x}" if bound < 2**32 else F.lit(True)
+
+
+def share_number(keys: Iterable[str], shares: int, seed: int | str) -> Column:
+    """Which of ``shares`` equal parts, counted from 0, the first 32 bits of the shuffle key fall in."""
+    leading_bits = F.conv(F.substring(shuffle_key(keys, seed), 1, 8), 16, 10).cast("bigint")
+    return F.shiftright(leading_bits * shares, 32).cast("int")

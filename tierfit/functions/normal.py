@@ -1,9 +1,12 @@
-"""The standard normal quantile as SQL expressions, accurate to about 1e-16."""
+"""The standard normal quantile in built-in arithmetic, accurate to about 1e-16."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 from tierfit.functions import sql
 
 # Numerator and denominator coefficients, by rising power, of the three rational approximations
@@ -40,27 +43,33 @@ _FAR_TAIL = (
 )
 
 
-def normal_quantile_steps(below: str, above: str, output: str) -> list[dict[str, str]]:
-    """Projections that, applied in order, put in ``output`` the z dividing the distribution ``below : above``.
+def with_normal_quantile(df: DataFrame, below: Column, above: Column, output: str) -> DataFrame:
+    """Add the z that divides the standard normal distribution in the ratio ``below : above``.
 
     Taking both sides instead of one probability keeps the upper tail as precise as the lower.
-    The steps are separate so that each polynomial's argument is computed once per row.
+    The projections are separate so that each polynomial's argument is computed once per row.
     """
-    total = f"double({below} + {above})"
-    offset = f"({below} - {above}) / (2 * {total})"
-    depth = f"sqrt(-ln(least({below}, {above}) / {total}))"
-    central, near = "abs(_offset) <= 0.425D", "_depth <= 5"
-    argument = sql.case([(central, "0.180625D - _offset * _offset"), (near, "_depth - 1.6D")], "_depth - 5")
-    quantile = sql.case(
-        [(central, f"_offset * {_ratio(_CENTRE, '_x')}"), (near, f"sign(_offset) * {_ratio(_NEAR_TAIL, '_x')}")],
-        f"sign(_offset) * {_ratio(_FAR_TAIL, '_x')}",
+    total = (below + above).cast("double")
+    offset, depth = F.col("_offset"), F.col("_depth")
+    is_central, is_near = F.abs(offset) <= 0.425, depth <= 5
+    argument = F.when(is_central, 0.180625 - offset * offset).when(is_near, depth - 1.6).otherwise(depth - 5)
+    quantile = (
+        F.when(is_central, offset * _ratio(_CENTRE, "_x"))
+        .when(is_near, F.signum(offset) * _ratio(_NEAR_TAIL, "_x"))
+        .otherwise(F.signum(offset) * _ratio(_FAR_TAIL, "_x"))
+    )
+    return (
+        df.withColumn("_offset", (below - above) / (2 * total))
+        .withColumn("_depth", F.sqrt(-F.log(F.least(below, above) / total)))
+        .withColumn("_x", argument)
+        .withColumn(output, quantile)
+        .drop("_offset", "_depth", "_x")
     )
-    return [{"_offset": offset, "_depth": depth}, {"_x": argument}, {output: quantile}]
 
 
-def _ratio(coefficients: Sequence[tuple[float, float]], x: str) -> str:
+def _ratio(coefficients: Sequence[tuple[float, float]], x: str) -> Column:
     numerator, denominator = zip(*coefficients)
-    return f"{_polynomial(numerator, x)} / {_polynomial(denominator, x)}"
+    return F.expr(f"{_polynomial(numerator, x)} / {_polynomial(denominator, x)}")
 
 
 def _polynomial(coefficients: Sequence[float], x: str) -> str:

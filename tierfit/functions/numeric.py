@@ -1,74 +1,71 @@
-"""Numeric row functions: finiteness, transforms, bands, bins, rounding and linear formulas."""
+"""Numeric row functions: finiteness, transforms, bins, scales and rounding."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tierfit.functions import sql
 
-_FORM_FUNCTIONS = {"raw": "double", "sqrt": "sqrt", "cbrt": "cbrt", "log": "ln"}
-FORMS = tuple(_FORM_FUNCTIONS)
+# The forms that a numeric input can take, with the Spark function that gives each.
+FORMS = {"raw": "double", "sqrt": "sqrt", "cbrt": "cbrt", "log": "ln"}
+
+
+def literal(value: float | None) -> Column:
+    """A double constant. An unknown value, None or NaN, is null."""
+    return F.expr(sql.number(value))
 
 
-def is_finite(value: str) -> str:
+def is_finite(value: Column) -> Column:
     """False for infinities and for NaN, which Spark orders above infinity. Null stays null."""
-    return f"(abs(double({value})) < {sql.number(math.inf)})"
+    return F.abs(transformed(value, "raw")) < math.inf
 
 
-def finite(value: str) -> str:
+def finite(value: Column) -> Column:
     """The value as a double, or null unless it is finite. Adding zero turns -0.0 into 0.0."""
-    return f"IF({is_finite(value)}, double({value}) + 0D, NULL)"
+    return F.when(is_finite(value), value + 0.0)
 
 
-def transformed(value: str, form: str) -> str:
-    """One of ``FORMS`` of the value. Outside the form's domain the result is null or NaN."""
-    return f"{_FORM_FUNCTIONS[form]}({value})"
+def transformed(value: Column, form: str) -> Column:
+    """One of ``FORMS`` of the value, as a double. Outside the form's domain the result is null or NaN."""
+    return F.call_function(FORMS[form], value)
 
 
-def band_code(value: str, edges: Sequence[float]) -> str:
-    """How many of the ascending edges lie strictly below the value; null unless it is finite.
+def equal_width_bin(value: Column, low: float, high: float, bins: int) -> Column:
+    """The zero-based bin of a value between ``low`` and ``high``; null unless it is finite. The last bin is closed."""
+    bin_no = F.least((value - low) / (high - low) * bins, F.lit(bins - 1)).cast("int") if high > low else F.lit(0)
+    return F.when(is_finite(value), bin_no)
 
-    Bands are closed on the right, so a value on an edge takes the lower band.
-    """
 
-    def search(low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        return f"IF({value} > {sql.number(edges[middle])}, {search(middle + 1, high)}, {search(low, middle)})"
+def rescaled(value: Column, origin: float, unit: float) -> Column:
+    """``(value - origin) / unit``; null for a value that is not finite, or a unit that is 0 or NaN."""
+    return (finite(value) - origin) / unit if unit > 0 else literal(None)
 
-    if any(map(math.isnan, edges)):
-        return "CAST(NULL AS INT)"
-    return f"IF({is_finite(value)}, {search(0, len(edges))}, NULL)"
 
+def clamped(value: Column, low: float, high: float) -> Column:
+    """The value held between two bounds. Null and NaN pass through, unlike with ``least`` and ``greatest`` alone."""
+    held = F.least(F.greatest(value, literal(low)), literal(high))
+    return F.when(value <= math.inf, held).otherwise(value)
 
-def equal_width_bin(value: str, low: float, high: float, bins: int) -> str:
-    """The zero-based bin of a value between ``low`` and ``high``. The last bin includes ``high``."""
-    position = f"({value} - {sql.number(low)}) / {sql.number(high - low)} * {bins}"
-    bin_no = f"int(least({position}, {bins - 1}))" if high > low else "0"
-    return f"IF({is_finite(value)}, {bin_no}, NULL)"
 
-
-def rescaled(value: str, origin: float | None, unit: float | None) -> str:
-    """``(value - origin) / unit``; null for a value that is not finite or a unit that is 0 or unknown."""
-    return f"({finite(value)} - {sql.number(origin)}) / {sql.number(unit)}" if unit else sql.NULL_DOUBLE
+def to_tenths(value: Column) -> Column:
+    """The value rounded to one decimal, halves going to the even digit."""
+    return F.rint(value * 10) / 10
 
 
-def clamped(value: str, low: float, high: float) -> str:
-    """The value held between two bounds. Null and NaN pass through."""
-    lower, upper = sql.number(low), sql.number(high)
-    return sql.case([(f"isnan({value})", value), (f"{value} < {lower}", lower), (f"{value} > {upper}", upper)], value)
+def varies(value: Column) -> Column:
+    """An aggregate that is true unless all values are equal. A variance may miss 0 by rounding; this cannot."""
+    return F.min(value) < F.max(value)
 
 
-def to_tenths(value: str) -> str:
-    """The value rounded to one decimal, halves going to the even digit."""
-    return f"rint(({value}) * 10) / 10"
+def root_mean_square(value: Column) -> Column:
+    """An aggregate that gives the RMSE of a column of errors."""
+    return F.sqrt(F.avg(value * value))
 
 
-def linear(constant: float, weights: Iterable[float], values: Iterable[str]) -> str:
-    """``constant + sum(weight * value)``, as a balanced tree so that wide models stay shallow."""
-    parts = [sql.number(constant), *(f"{sql.number(w)} * {value}" for w, value in zip(weights, values, strict=True))]
-    while len(parts) > 1:
-        parts = [f"({' + '.join(parts[at : at + 2])})" for at in range(0, len(parts), 2)]
-    return parts[0]
+def pearson(x: Column, y: Column) -> Column:
+    """An aggregate for r, over rows that all have both values. It is null for a constant, where ``corr`` fails."""
+    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies(x) & varies(y), clamped(r, -1, 1))

@@ -1,12 +1,18 @@
-"""Quoting and the basic building blocks of generated SQL expressions."""
+"""Quoting, and the few formulas that are written as SQL text.
+
+A model's formula and a record's checks have hundreds of nodes. As text they reach the JVM in one call,
+where the Column API takes a millisecond or two per node. The plan is the same either way.
+"""
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
+from itertools import batched
 
-NULL_DOUBLE = "CAST(NULL AS DOUBLE)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def name(column: str) -> str:
@@ -14,15 +20,15 @@ def name(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
-def columns(names: Iterable[str]) -> dict[str, str]:
-    """Each named column as an expression under its own name."""
-    return {column: name(column) for column in names}
+def ref(column: str) -> Column:
+    """The column with exactly this name. ``F.col`` would take a dot for a struct field."""
+    return F.expr(name(column))
 
 
 def number(value: float | None) -> str:
     """A double literal that keeps every bit. An unknown value, None or NaN, is null."""
     if value is None or math.isnan(value):
-        return NULL_DOUBLE
+        return "CAST(NULL AS DOUBLE)"
     if math.isinf(value):
         return f"CAST('{float(value)}' AS DOUBLE)"
     return f"({float(value)!r}D)"
@@ -33,44 +39,38 @@ def text(value: str) -> str:
     return "'" + re.sub(r"['\\$]", lambda match: f"\\u{ord(match.group()):04x}", value) + "'"
 
 
-def aliased(expressions: Mapping[str, str]) -> list[str]:
-    """``expression AS name`` for each entry."""
-    return [f"{expression} AS {name(alias)}" for alias, expression in expressions.items()]
-
-
-def array(items: Iterable[str]) -> str:
-    """An array of the given expressions."""
-    return f"array({', '.join(items)})"
-
-
-def doubles(items: Iterable[str]) -> str:
-    """An array of the given expressions as doubles: the cheapest way to hand a wide row to Arrow."""
-    return array(f"double({item})" for item in items)
-
+def doubles(formulas: Iterable[str]) -> Column:
+    """The formulas as one array of doubles, which is the cheapest way to hand a wide row to Arrow."""
+    items = ", ".join(f"double({formula})" for formula in formulas)
+    return F.expr(f"CAST(array({items}) AS ARRAY<DOUBLE>)")
 
-def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
-    """The result of the first ``(condition, result)`` whose condition holds."""
-    whens = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)
-    return f"CASE {whens} ELSE {otherwise} END" if whens else otherwise
 
+def is_finite(value: str) -> str:
+    """False for infinities and for NaN, which Spark orders above infinity. Null stays null."""
+    return f"abs(double({value})) < {number(math.inf)}"
 
-def all_of(conditions: Iterable[str]) -> str:
-    """True when every condition holds, or there is none."""
-    return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"
 
+def band_code(value: str, edges: Sequence[float]) -> str:
+    """How many of the ascending edges lie strictly below the value, by binary search; null unless it is finite.
 
-def one_of(value: str, options: Iterable[str]) -> str:
-    """True when ``value`` equals one of the texts exactly."""
-    listed = ", ".join(map(text, options))
-    return f"({value} IN ({listed}))" if listed else "false"
+    Bands are closed on the right, so a value on an edge takes the lower band.
+    """
 
+    def search(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        return f"IF({value} > {number(edges[middle])}, {search(middle + 1, high)}, {search(low, middle)})"
 
-def pick(index: str, items: Iterable[str]) -> str:
-    """The item at a zero-based index, or null when there is none."""
-    return f"get({array(items)}, {index})"
+    if any(math.isnan(edge) for edge in edges):
+        return "CAST(NULL AS INT)"
+    return f"IF({is_finite(value)}, {search(0, len(edges))}, NULL)"
 
 
-def rows(records: Iterable[Mapping[str, str]]) -> str:
-    """A generator that gives one output row per record of named expressions."""
-    structs = (f"struct({', '.join(aliased(record))})" for record in records)
-    return f"inline({array(structs)})"
+def linear(constant: float, weights: Iterable[float], values: Iterable[str]) -> str:
+    """``constant + sum(weight * value)``, as a balanced tree so that wide models stay shallow."""
+    parts = [number(constant)]
+    parts += [f"{number(weight)} * {value}" for weight, value in zip(weights, values, strict=True)]
+    while len(parts) > 1:
+        parts = [f"({' + '.join(pair)})" for pair in batched(parts, 2)]
+    return parts[0]

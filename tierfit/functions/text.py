@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from tierfit.functions import numeric, sql
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The characters that have the Unicode White_Space property.
 WHITE_SPACE = (
@@ -12,6 +13,10 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_ASCII_WHITE_SPACE = "".join(filter(str.isascii, WHITE_SPACE))
+
+# The accepted answers to a yes/no question, in lower case.
+_YES_NO = {"y": True, "yes": True, "n": False, "no": False}
 
 # Spark's casts also accept "nan", "1f", hex floats and tabs, so the form is checked first.
 # All repetition is possessive, which keeps matching linear on long pasted text.
@@ -21,46 +26,55 @@ _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
 
-def trimmed(value: str) -> str:
-    """The text without outer Unicode white space; ``trim`` alone removes only spaces."""
-    return f"btrim({value}, {sql.text(WHITE_SPACE)})"
+def trimmed(value: Column) -> Column:
+    """The text without outer Unicode white space; ``trim`` alone removes only spaces.
+
+    Trimming takes time in proportion to the list of characters, so ASCII text gets the short list.
+    """
+    is_ascii = F.length(value) == F.octet_length(value)
+    return F.btrim(value, F.when(is_ascii, _ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
 
 
-def clean_name(value: str) -> str:
+def clean_name(value: Column) -> Column:
     """A header name trimmed, with each space and slash turned into an underscore."""
-    return f"translate({trimmed(value)}, ' /', '__')"
+    return F.translate(trimmed(value), " /", "__")
 
 
-def yes_no(value: str) -> str:
+def yes_no(value: Column) -> Column:
     """True for y or yes, false for n, no or no answer at all, in any case; otherwise null."""
-    meanings = "map('y', true, 'yes', true, 'n', false, 'no', false)"
-    return f"try_element_at({meanings}, coalesce(lower({trimmed(value)}), 'n'))"
+    return F.when(F.isnull(value), False).otherwise(_meaning(value, _YES_NO))
 
 
-def canonical_level(value: str, levels: Iterable[str]) -> str:
+def canonical_level(value: Column, levels: Iterable[str]) -> Column:
     """The level that the text spells, ignoring case and outer white space; otherwise null."""
-    spellings = ", ".join(f"{sql.text(level.lower())}, {sql.text(level)}" for level in levels)
-    return f"try_element_at(map({spellings}), lower({trimmed(value)}))"
+    return _meaning(value, {level.lower(): level for level in levels})
 
 
-def whole_number(value: str, sql_type: str = "int") -> str:
+def whole_number(value: Column, sql_type: str = "int") -> Column:
     """ASCII digits with an optional sign and outer spaces, if they fit the type; otherwise null."""
-    return f"IF({value} RLIKE {sql.text(_WHOLE_NUMBER)}, try_cast({value} AS {sql_type}), NULL)"
+    return F.when(value.rlike(_WHOLE_NUMBER), value.try_cast(sql_type))
+
+
+def decimal_number(value: Column) -> Column:
+    """An ASCII decimal with optional sign, point, exponent and outer spaces; otherwise null.
+
+    One that is too large for a double comes out infinite.
+    """
+    return F.when(value.rlike(_DECIMAL), value.try_cast("double"))
+
+
+def csv_fields(line: Column) -> Column:
+    """The unquoted fields of one CSV line, or null if its quoting breaks RFC 4180, which ``from_csv`` lets pass."""
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})"), 1)
+    is_plain, is_well_quoted = ~line.contains('"'), line.rlike(_CSV_LINE)
+    return F.when(is_plain, F.split(line, ",")).when(is_well_quoted, F.transform(quoted_fields, _unquoted))
 
 
-def decimal_number(value: str) -> str:
-    """A finite ASCII decimal with optional sign, point, exponent and outer spaces; otherwise null."""
-    parsed = f"try_cast({value} AS double)"
-    return f"IF({value} RLIKE {sql.text(_DECIMAL)} AND {numeric.is_finite(parsed)}, {parsed}, NULL)"
+def _unquoted(field: Column) -> Column:
+    inside = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def csv_fields(line: str) -> str:
-    """The unquoted fields of one CSV line, or null if its quoting breaks RFC 4180."""
-    quoted = f"regexp_extract_all(concat(',', {line}), {sql.text(f',({_CSV_FIELD})')}, 1)"
-    unquote = """f -> IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    return sql.case(
-        [
-            (f"""NOT contains({line}, '"')""", f"split({line}, ',')"),
-            (f"{line} RLIKE {sql.text(_CSV_LINE)}", f"transform({quoted}, {unquote})"),
-        ]
-    )
+def _meaning(value: Column, meanings: Mapping[str, object]) -> Column:
+    table = F.create_map(*(F.lit(item) for entry in meanings.items() for item in entry))
+    return F.try_element_at(table, F.lower(trimmed(value)))

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tierfit.functions import numeric, sql
+from tierfit.frames import aliased
+from tierfit.functions import sql
+from tierfit.functions.numeric import FORMS
+from tierfit.functions.sql import ref
 from tierfit.numerics.least_squares import INTERCEPT, Fit
 from tierfit.numerics.moments import Moments
 
@@ -16,6 +21,13 @@ Edges = Mapping[str, Sequence[float]]
 """The ascending inner band edges of each banded term or column."""
 
 
+class Input(NamedTuple):
+    """One column of a design matrix: a SQL formula, whose values become band codes if it has edges."""
+
+    formula: str
+    edges: tuple[float, ...] | None = None
+
+
 @dataclass(frozen=True)
 class Term:
     """One model input, made from one source column.
@@ -31,7 +43,7 @@ class Term:
     level: str | None = None
 
     def __post_init__(self) -> None:
-        if self.form not in (*numeric.FORMS, "band", "flag"):
+        if self.form not in (*FORMS, "band", "flag"):
             raise ValueError(f"Term {self.name!r} has the unknown form {self.form!r}")
         if self.is_banded and (self.bands or 0) < 2:
             raise ValueError(f"Term {self.name!r} needs at least two bands")
@@ -48,16 +60,23 @@ class Term:
         """The field that a requester fills in for this term: a band rather than a figure, if banded."""
         return f"{self.source}_band" if self.is_banded else self.source
 
-    def expression(self, edges: Edges | None = None) -> str:
-        """The term as a double, computed from the raw source column."""
+    def formula(self, edges: Edges | None = None) -> str:
+        """The SQL that computes the term, as a double, from its source column."""
         source = sql.name(self.source)
         if self.is_banded:
-            if self.name not in (edges or {}):
-                raise ValueError(f"Term {self.name!r} needs band edges")
-            return f"double({numeric.band_code(source, edges[self.name])})"
+            return f"double({sql.band_code(source, self._own_edges(edges))})"
         if self.form == "flag":
             return f"double({source} <=> {sql.text(self.level)})"
-        return numeric.transformed(source, self.form)
+        return f"{FORMS[self.form]}({source})"
+
+    def as_input(self, edges: Edges | None = None) -> Input:
+        """The term as a column of a design matrix."""
+        return Input(sql.name(self.source), self._own_edges(edges)) if self.is_banded else Input(self.formula())
+
+    def _own_edges(self, edges: Edges | None) -> tuple[float, ...]:
+        if edges is None or self.name not in edges:
+            raise ValueError(f"Term {self.name!r} needs band edges")
+        return tuple(edges[self.name])
 
 
 def raw_terms(*columns: str) -> tuple[Term, ...]:
@@ -65,6 +84,11 @@ def raw_terms(*columns: str) -> tuple[Term, ...]:
     return tuple(Term(column, column) for column in columns)
 
 
+def band_terms(columns: Iterable[str], bands: int = 10) -> tuple[Term, ...]:
+    """The band code of each column, under the column's own name."""
+    return tuple(Term(column, column, "band", bands) for column in columns)
+
+
 def flag_terms(column: str, levels: Iterable[str]) -> tuple[Term, ...]:
     """One flag per level, named like ``region_middle_east``."""
     return tuple(Term(f"{column}_{level}".lower().replace(" ", "_"), column, "flag", level=level) for level in levels)
@@ -76,7 +100,7 @@ class OwnSteps:
 
     ``learn`` sees only the rows that the model is fitted to and returns any state. ``apply`` adds
     or replaces columns using that state, and must keep the rows and the other columns. What it
-    changes is seen by this model's terms alone.
+    changes is seen by this model's terms alone. Both may run for several hold-outs at once.
     """
 
     learn: Callable[[DataFrame], Any]
@@ -94,8 +118,8 @@ class ModelSpec:
     steps: OwnSteps | None = None
 
     def __post_init__(self) -> None:
-        names = [*self.features, self.target, INTERCEPT]
-        if clashes := sorted({name for name in names if names.count(name) > 1}):
+        uses = Counter([*self.features, self.target, INTERCEPT])
+        if clashes := sorted(name for name, count in uses.items() if count > 1):
             raise ValueError(f"Model {self.name!r} uses these names twice: {', '.join(clashes)}")
 
     @property
@@ -108,6 +132,11 @@ class ModelSpec:
         """The terms that need edges."""
         return tuple(term for term in self.terms if term.is_banded)
 
+    @property
+    def has_state(self) -> bool:
+        """Whether anything but coefficients is learned from the training rows."""
+        return bool(self.banded_terms or self.steps)
+
     @property
     def sources(self) -> tuple[str, ...]:
         """The raw columns that the terms are made from."""
@@ -118,25 +147,38 @@ class ModelSpec:
         """All that a requester has to disclose to be scored by this model."""
         return tuple(dict.fromkeys(term.answer for term in self.terms))
 
-    def expressions(self, edges: Edges | None = None) -> dict[str, str]:
-        """Each term's SQL expression, by name, for a frame that has passed through ``engineer``."""
-        return {term.name: replace(term, source=self.column_of(term)).expression(edges) for term in self.terms}
-
-    def design(self, edges: Edges | None = None) -> dict[str, str]:
-        """The terms' expressions followed by the target's."""
-        return self.expressions(edges) | {self.target: numeric.transformed(sql.name(self.target), "raw")}
+    @property
+    def engineered_terms(self) -> tuple[Term, ...]:
+        """The terms, with the source that each has in a frame that has passed through ``engineer``."""
+        if not self.steps:
+            return self.terms
+        return tuple(replace(term, source=f"_{self.name}_{term.source}") for term in self.terms)
 
     def engineer(self, df: DataFrame, state: Any) -> DataFrame:
         """Run the own steps, if any, and add what the terms read from them under names private to this model."""
         if not self.steps:
             return df
-        made = {self.column_of(term): sql.name(term.source) for term in self.terms}
-        applied = self.steps.apply(df.drop(*made).selectExpr("*", "struct(*) AS _untouched"), state)
-        return applied.selectExpr("_untouched.*", *sql.aliased(made))
+        made = {private.source: ref(term.source) for term, private in zip(self.terms, self.engineered_terms)}
+        applied = self.steps.apply(df.drop(*made).withColumn("_untouched", F.struct("*")), state)
+        return applied.select("_untouched.*", *aliased(made))
 
-    def column_of(self, term: Term) -> str:
-        """The column that the term reads in a frame that has passed through ``engineer``."""
-        return f"_{self.name}_{term.source}" if self.steps else term.source
+    def columns(self, edges: Edges | None = None) -> dict[str, Column]:
+        """Each term by name, for a frame that has passed through ``engineer``."""
+        return {term.name: F.expr(term.formula(edges)) for term in self.engineered_terms}
+
+    def design(self, edges: Edges | None = None) -> dict[str, Input]:
+        """The columns of the design matrix by name: the terms and, last, the target."""
+        return {term.name: term.as_input(edges) for term in (*self.engineered_terms, *raw_terms(self.target))}
+
+    def require_finite(self, not_finite: Sequence[str]) -> None:
+        """Fail if any terms were found undefined on some row. Such rows are never dropped silently."""
+        if not_finite:
+            raise ValueError(f"Model {self.name!r} meets null, NaN or infinite values in: {', '.join(not_finite)}")
+
+    def only(self, features: Iterable[str], name: str | None = None) -> ModelSpec:
+        """The model with just the named terms, each once, in the given order."""
+        terms = {term.name: term for term in self.terms}
+        return replace(self, name=name or self.name, terms=tuple(terms[feature] for feature in dict.fromkeys(features)))
 
 
 def custom_spec(
@@ -149,8 +191,9 @@ def custom_spec(
     bands: int = 10,
 ) -> ModelSpec:
     """A model over the columns that the user's own code makes. Those in ``band_cols`` are then banded."""
-    terms = (Term(column, column, "band", bands) if column in band_cols else Term(column, column) for column in features)
-    return ModelSpec(name, tuple(terms), target, steps=OwnSteps(learn, apply))
+    banded = {term.name: term for term in band_terms(band_cols, bands)}
+    terms = tuple(banded.get(term.name, term) for term in raw_terms(*features))
+    return ModelSpec(name, terms, target, steps=OwnSteps(learn, apply))
 
 
 @dataclass(frozen=True, eq=False)
@@ -169,6 +212,11 @@ class Model:
     band_medians: Mapping[str, Sequence[float]] = field(default_factory=dict)
     state: Any = None
 
+    @property
+    def name(self) -> str:
+        """The name of its specification."""
+        return self.spec.name
+
     @property
     def train_rmse(self) -> float:
         """The root mean squared error on the rows that it was fitted to."""
@@ -180,23 +228,42 @@ class Model:
         return self.fit.rmse_on(self.test)
 
     @property
-    def test_r2(self) -> float:
-        """R-squared on the held-out rows, about their own mean."""
-        return self.fit.r2_on(self.test)
+    def scores(self) -> dict[str, float]:
+        """Its sizes and errors, under the names that reports give them. R-squared is about the test mean."""
+        return {
+            "n_features": len(self.spec.terms),
+            "n_train": self.train.n,
+            "n_test": self.test.n,
+            "train_rmse": self.train_rmse,
+            "test_rmse": self.test_rmse,
+            "test_r2": self.fit.r2_on(self.test),
+        }
 
     @property
-    def inputs(self) -> list[str]:
-        """The SQL expression of each term, with the learned edges filled in."""
-        return list(self.spec.expressions(self.edges).values())
-
-    def estimate(self, inputs: Sequence[str] | None = None) -> str:
-        """The SQL expression of the estimate, from raw columns or from other ``inputs`` per term."""
-        return numeric.linear(self.fit.constant, self.fit.slopes, self.inputs if inputs is None else inputs)
+    def design(self) -> dict[str, Input]:
+        """The columns of its design matrix, with the learned edges filled in."""
+        return self.spec.design(self.edges)
 
-    def residual(self) -> str:
-        """The SQL expression of the target minus the estimate."""
-        return f"({sql.name(self.spec.target)} - {self.estimate()})"
+    @property
+    def formulas(self) -> list[str]:
+        """The SQL of each term, with the learned edges filled in."""
+        return [term.formula(self.edges) for term in self.spec.engineered_terms]
 
     def engineer(self, df: DataFrame) -> DataFrame:
         """Run the specification's own steps, if it has any, with the learned state."""
         return self.spec.engineer(df, self.state)
+
+    def estimate(self, formulas: Sequence[str] | None = None) -> Column:
+        """The estimate, from the source columns or from other ``formulas`` for the terms."""
+        return F.expr(sql.linear(self.fit.constant, self.fit.slopes, self.formulas if formulas is None else formulas))
+
+    def residual(self) -> Column:
+        """The target minus the estimate."""
+        return ref(self.spec.target) - self.estimate()
+
+
+def engineered(df: DataFrame, models: Iterable[Model]) -> DataFrame:
+    """``df`` with what the own steps of all the models add to it."""
+    for model in models:
+        df = model.engineer(df)
+    return df

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,14 @@ def as_matrix(rows: pa.Array, width: int) -> np.ndarray:
     return np.asarray(rows.flatten().to_numpy(zero_copy_only=False), float).reshape(len(rows), width)
 
 
+def band_codes(values: np.ndarray, edges: np.ndarray | Sequence[float]) -> np.ndarray:
+    """How many edges lie strictly below each value; NaN unless it is finite. Edges may be given per value."""
+    codes = np.zeros(len(values), np.int32)
+    for edge in np.transpose(edges):
+        codes += values > edge
+    return np.where(np.isfinite(values), codes, np.nan)
+
+
 def ratio(numerator: float, denominator: float) -> float:
     """The quotient, or NaN when the denominator is zero."""
     return numerator / denominator if denominator else math.nan

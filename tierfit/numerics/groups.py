@@ -16,7 +16,10 @@ _GROUPS_PER_SOLVE = 1024
 
 @dataclass(frozen=True, eq=False)
 class Groups:
-    """Consecutive groups. Each has a key, stands for ``n_records`` records and owns ``sizes`` of the ``rows``."""
+    """Consecutive groups. Each has a key, stands for ``n_records`` records and owns ``sizes`` of the ``rows``.
+
+    A record's row starts with a 1, so that a group's sums survive when its rows are condensed.
+    """
 
     keys: pa.Array
     n_records: np.ndarray
@@ -70,12 +73,10 @@ class Groups:
         pieces[1::2] = [np.linalg.qr(piece, mode="r") for piece in pieces[1::2]]
         return Groups(self.keys, self.n_records, np.where(long, width, self.sizes), np.concatenate(pieces))
 
-    def held_out_errors(
-        self, design: np.ndarray, ones: np.ndarray, everyone: np.ndarray, n_everyone: int
-    ) -> dict[str, pa.Array | np.ndarray]:
+    def held_out_errors(self, design: np.ndarray, everyone: np.ndarray, n_everyone: int) -> dict[str, pa.Array]:
         """Fit each group's model to ``everyone``'s cross-products less its own, and score it on its own rows.
 
-        ``design`` holds the terms and the target for each row, and ``ones`` its constant column.
+        ``design`` holds the terms and the target for each row. A group that is everyone has no errors.
         """
         starts, own = self.starts, np.empty((len(self), design.shape[1], design.shape[1]))
         for size in np.unique(self.sizes):
@@ -84,11 +85,12 @@ class Groups:
             own[alike] = blocks.transpose(0, 2, 1) @ blocks
         weights = residual_weights(everyone - own, np.diagonal(everyone, axis1=-2, axis2=-1).T)
         residuals = np.einsum("ij,ij->i", design, np.repeat(weights, self.sizes, axis=0))
-        squared, signed = (np.add.reduceat(residuals * factor, starts) / self.n_records for factor in (residuals, ones))
+        squared = np.add.reduceat(residuals * residuals, starts) / self.n_records
+        signed = np.add.reduceat(residuals * self.rows[:, 0], starts) / self.n_records
         alone = self.n_records == n_everyone
         return {
             "key": self.keys,
-            "n_records": self.n_records,
+            "n_records": pa.array(self.n_records),
             "rmse": pa.array(np.sqrt(squared), mask=alone),
             "mean_error": pa.array(signed, mask=alone),
         }

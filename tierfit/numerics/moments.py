@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,26 +15,37 @@ class Moments:
     A value that is not finite spoils only its own column's entries.
     """
 
-    columns: tuple[str, ...]
+    columns: tuple[Hashable, ...]
     n: int
     mean: np.ndarray
     centred: np.ndarray
 
     @classmethod
-    def empty(cls, columns: Iterable[str]) -> Moments:
+    def empty(cls, columns: Iterable[Hashable]) -> Moments:
         """The summary of no rows."""
         names = tuple(columns)
         return cls(names, 0, np.zeros(len(names)), np.zeros((len(names), len(names))))
 
     @classmethod
-    def of(cls, columns: Iterable[str], rows: np.ndarray) -> Moments:
+    def of(cls, columns: Iterable[Hashable], rows: np.ndarray) -> Moments:
         """Summarize one or more rows. Measuring from the first keeps a constant's spread exactly 0."""
         with np.errstate(invalid="ignore", over="ignore"):
             deviations = rows - rows[0]
-            offset = deviations.mean(axis=0)
+            offset = np.ones(len(rows)) @ deviations / len(rows)
             deviations -= offset
             return cls(tuple(columns), len(rows), rows[0] + offset, deviations.T @ deviations)
 
+    @classmethod
+    def from_array(cls, columns: Iterable[Hashable], packed: np.ndarray) -> Moments:
+        """The inverse of ``to_array``."""
+        names = tuple(columns)
+        (n,), mean, centred = np.split(packed, [1, 1 + len(names)])
+        return cls(names, int(n), mean, centred.reshape(len(names), len(names)))
+
+    def to_array(self) -> np.ndarray:
+        """All its numbers in one flat array, to pass between tasks."""
+        return np.concatenate([[self.n], self.mean, self.centred.ravel()])
+
     def __add__(self, other: Moments) -> Moments:
         """Merge by the pairwise update of Chan, Golub and LeVeque (1983)."""
         if not (self.n and other.n):
@@ -45,7 +56,7 @@ class Moments:
             between = np.outer(gap, gap) * (self.n * other.n / n)
             return Moments(self.columns, n, self.mean + gap * (other.n / n), self.centred + other.centred + between)
 
-    def select(self, columns: Sequence[str] | Mapping[str, str]) -> Moments:
+    def select(self, columns: Sequence[Hashable] | Mapping[Hashable, Hashable]) -> Moments:
         """The summary of some columns. A mapping from new to old names also renames them."""
         sources = columns.values() if isinstance(columns, Mapping) else columns
         at = [self.columns.index(source) for source in sources]
@@ -58,15 +69,15 @@ class Moments:
         products[1:, 1:] += self.centred
         return products
 
-    def standardized(self, columns: Sequence[str]) -> Moments:
+    def standardized(self, columns: Sequence[Hashable]) -> Moments:
         """The summary after ``columns`` become z-scores, by their own mean and population deviation."""
-        chosen = np.isin(self.columns, columns)
+        chosen = np.array([column in columns for column in self.columns])
         deviation = np.sqrt(np.diag(self.centred) / max(self.n, 1))
         unit = np.where(chosen & (deviation > 0), deviation, 1.0)
         return Moments(self.columns, self.n, np.where(chosen, 0.0, self.mean), self.centred / np.outer(unit, unit))
 
     @property
-    def not_finite(self) -> list[str]:
+    def not_finite(self) -> list[Hashable]:
         """The columns that held a null, a NaN or an infinity."""
         sound = np.isfinite(self.mean) & np.isfinite(np.diag(self.centred))
         return [column for column, is_sound in zip(self.columns, sound) if not is_sound]

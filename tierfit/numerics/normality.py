@@ -32,7 +32,8 @@ def _skew_score(n: int, skew: float) -> float:
 def _kurtosis_score(n: int, kurtosis: float) -> float:
     variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
     standardized = (kurtosis - 3 * (n - 1) / (n + 1)) / math.sqrt(variance)
-    own_skew = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    own_skew = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
+    own_skew *= math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
     shape = 6 + 8 / own_skew * (2 / own_skew + math.sqrt(1 + 4 / own_skew**2))
     root = math.cbrt(ratio(1 - 2 / shape, 1 + standardized * math.sqrt(2 / (shape - 4))))
     return (1 - 2 / (9 * shape) - root) / math.sqrt(2 / (9 * shape))

@@ -1,51 +1,77 @@
-"""Moments of every pair of columns over the rows in which both are finite.
-
-A summary stacks four square matrices. Entry ``[i, j]`` covers the rows shared by columns i and j and
-holds, in turn: their count, the mean of i, the squared deviations of i, and the cross-products.
-"""
+"""Moments of every pair of columns over the rows in which both are finite."""
 
 from __future__ import annotations
 
+from collections.abc import Hashable, Sequence
+from dataclasses import dataclass
+
 import numpy as np
 
 # Below this share of its raw sum of squares, a spread has lost too many digits to cancellation.
 _RELIABLE_SHARE = 1e-4
 
 
-def empty(width: int) -> np.ndarray:
-    """The summary of no rows."""
-    return np.zeros((4, width, width))
-
-
-def summarize(rows: np.ndarray) -> np.ndarray:
-    """Summarize one or more rows. A column that is constant within a pair gets a spread of exactly 0."""
-    present = np.isfinite(rows)
-    origin = np.nan_to_num(rows[present.argmax(axis=0), np.arange(rows.shape[1])], posinf=0, neginf=0)
-    values, weights = np.where(present, rows - origin, 0.0), present.astype(float)
-    n, sums, squares = weights.T @ weights, values.T @ weights, (values * values).T @ weights
-    offset = sums / np.maximum(n, 1)
-    mean, spread, cross = origin[:, None] + offset, squares - offset * sums, values.T @ values - offset * sums.T
-    for i, j in np.argwhere(spread < _RELIABLE_SHARE * squares):
-        pair = rows[np.ix_(present[:, i] & present[:, j], [i, j])]
-        deviations = pair - pair[0]
-        centre = deviations.mean(axis=0)
-        deviations -= centre
-        mean[i, j] = pair[0, 0] + centre[0]
-        spread[i, j], cross[i, j] = deviations[:, 0] @ deviations
-        cross[j, i] = cross[i, j]
-    return np.stack([n, mean, spread, cross])
-
-
-def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The summary of the rows of both summaries."""
-    n, gap = left[0] + right[0], right[1] - left[1]
-    share = right[0] / np.maximum(n, 1)
-    weighted = gap * left[0] * share
-    return np.stack([n, left[1] + gap * share, left[2] + right[2] + weighted * gap, left[3] + right[3] + weighted * gap.T])
-
-
-def correlations(summary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair's row count and Pearson's r, NaN where either column is constant."""
-    n, _, spread, cross = summary
-    scale = np.sqrt(spread) * np.sqrt(spread.T)
-    return n, np.clip((cross + cross.T) / 2 / np.where(scale > 0, scale, np.nan), -1, 1)
+@dataclass(frozen=True, eq=False)
+class PairwiseMoments:
+    """Entry ``[i, j]`` of each matrix covers the rows shared by columns i and j.
+
+    ``mean`` and ``spread``, the sum of squared deviations, are those of column i. Like ``Moments``,
+    summaries of disjoint rows add up.
+    """
+
+    n: np.ndarray
+    mean: np.ndarray
+    spread: np.ndarray
+    cross: np.ndarray
+
+    @classmethod
+    def empty(cls, columns: Sequence[Hashable]) -> PairwiseMoments:
+        """The summary of no rows."""
+        return cls(*np.zeros((4, len(columns), len(columns))))
+
+    @classmethod
+    def of(cls, columns: Sequence[Hashable], rows: np.ndarray) -> PairwiseMoments:
+        """Summarize one or more rows. A column that is constant within a pair gets a spread of exactly 0."""
+        present = np.isfinite(rows)
+        first_values = rows[present.argmax(axis=0), np.arange(len(columns))]
+        origin = np.nan_to_num(first_values, posinf=0, neginf=0)
+        values, weights = np.where(present, rows - origin, 0.0), present.astype(float)
+
+        n, sums, squares = weights.T @ weights, values.T @ weights, (values * values).T @ weights
+        offset = sums / np.maximum(n, 1)
+        mean, spread, cross = origin[:, None] + offset, squares - offset * sums, values.T @ values - offset * sums.T
+        for i, j in np.argwhere(spread < _RELIABLE_SHARE * squares):
+            pair = rows[np.ix_(present[:, i] & present[:, j], [i, j])]
+            deviations = pair - pair[0]
+            centre = deviations.mean(axis=0)
+            deviations -= centre
+            mean[i, j] = pair[0, 0] + centre[0]
+            spread[i, j], cross[i, j] = deviations[:, 0] @ deviations
+            cross[j, i] = cross[i, j]
+        return cls(n, mean, spread, cross)
+
+    @classmethod
+    def from_array(cls, columns: Sequence[Hashable], packed: np.ndarray) -> PairwiseMoments:
+        """The inverse of ``to_array``."""
+        return cls(*packed.reshape(4, len(columns), len(columns)))
+
+    def to_array(self) -> np.ndarray:
+        """All its numbers in one flat array, to pass between tasks."""
+        return np.ravel([self.n, self.mean, self.spread, self.cross])
+
+    def __add__(self, other: PairwiseMoments) -> PairwiseMoments:
+        n, gap = self.n + other.n, other.mean - self.mean
+        share = other.n / np.maximum(n, 1)
+        weighted_gap = gap * self.n * share
+        return PairwiseMoments(
+            n=n,
+            mean=self.mean + gap * share,
+            spread=self.spread + other.spread + weighted_gap * gap,
+            cross=self.cross + other.cross + weighted_gap * gap.T,
+        )
+
+    @property
+    def correlations(self) -> np.ndarray:
+        """Each pair's Pearson r, NaN where either column is constant."""
+        scale = np.sqrt(self.spread) * np.sqrt(self.spread.T)
+        return np.clip((self.cross + self.cross.T) / 2 / np.where(scale > 0, scale, np.nan), -1, 1)

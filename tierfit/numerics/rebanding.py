@@ -7,13 +7,37 @@ The cuts are chosen so that no edge of interest divides a cell's values. An edge
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 
+from tierfit.numerics.arrays import band_codes
+
 _ENTRIES_PER_SLICE = 1 << 18
 
 
+class Sparse(NamedTuple):
+    """The non-zero entries of a matrix, ascending by row. Spark adds up the tallies of its tasks in this form."""
+
+    row: np.ndarray
+    column: np.ndarray
+    total: np.ndarray
+
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> Sparse:
+        """The inverse of ``dense``."""
+        return cls(*np.nonzero(matrix), matrix[matrix != 0])
+
+    def dense(self, height: int, width: int) -> np.ndarray:
+        """The whole matrix."""
+        matrix = np.zeros((height, width))
+        matrix[self.row, self.column] = self.total
+        return matrix
+
+
 @dataclass(frozen=True, eq=False)
 class CutColumn:
     """A banded term: its place in the design, its cuts, and the whole table's own edges."""
@@ -27,9 +51,9 @@ class CutColumn:
         """One cell ends at each cut, and one lies above them all."""
         return len(self.cuts) + 1
 
-    def cells(self, values: np.ndarray) -> np.ndarray:
-        """The cell of each value."""
-        return np.searchsorted(self.cuts, values, "left")
+    def cells(self, rows: np.ndarray) -> np.ndarray:
+        """The cell of each unbanded row."""
+        return np.searchsorted(self.cuts, rows[:, self.at], "left")
 
     def steps(self, edges: np.ndarray) -> np.ndarray:
         """The first cell above each edge."""
@@ -37,43 +61,93 @@ class CutColumn:
 
 
 @dataclass(frozen=True, eq=False)
-class CellPairs:
-    """The number of rows in each non-empty pair of cells of two columns, ascending by the first."""
+class Layout:
+    """How unbanded rows, which hold a 1, the terms and the target, become a design.
+
+    Values are measured from ``origin``, any typical row, so that their products keep their precision.
+    """
 
-    first: np.ndarray
-    second: np.ndarray
-    counts: np.ndarray
+    origin: np.ndarray
+    columns: list[CutColumn]
+
+    def design(self, rows: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
+        """The design under each banded column's edges, which are common to all rows or given for each."""
+        design = rows - self.origin
+        for column, inner in zip(self.columns, edges):
+            design[:, column.at] = band_codes(rows[:, column.at].copy(), inner)
+        return design
+
+    def tally(self, rows: np.ndarray) -> Iterator[tuple[str, np.ndarray | Sparse]]:
+        """What these rows add to each of the named tables that ``Tallies.from_tables`` takes."""
+        design = self.design(rows, [column.edges for column in self.columns])
+        cells = [column.cells(rows) for column in self.columns]
+        yield "products", design.T @ design
+        by_term = np.ascontiguousarray(design.T)
+        for c, column in enumerate(self.columns):
+            yield f"cells {c}", np.transpose([np.bincount(cells[c], values, column.n_cells) for values in by_term])
+        for c, d in combinations(range(len(cells)), 2):
+            pairs, counts = np.unique(cells[c] * self.columns[d].n_cells + cells[d], return_counts=True)
+            yield f"pairs {c} {d}", Sparse(*np.divmod(pairs, self.columns[d].n_cells), counts.astype(float))
 
 
 @dataclass(frozen=True, eq=False)
 class Tallies:
     """What is known of a table whose design was banded with its own edges.
 
-    ``products`` are the design's cross-products, constant first. ``from_cell[c][k]`` sums the design
-    rows whose cell in column ``c`` is at least ``k``.
+    ``products`` are the design's cross-products. ``from_cell[c][k]`` sums the design rows whose cell in
+    column ``c`` is at least ``k``. ``pairs[c, d]`` counts the rows by their cells in two columns.
     """
 
-    columns: list[CutColumn]
+    layout: Layout
     products: np.ndarray
     from_cell: list[np.ndarray]
-    pairs: dict[tuple[int, int], CellPairs]
+    pairs: dict[tuple[int, int], Sparse]
+
+    @classmethod
+    def from_tables(cls, layout: Layout, tables: Mapping[str, Sparse]) -> Tallies:
+        """Assemble the totals of ``Layout.tally`` over all rows."""
+        width, from_cell = len(layout.origin), []
+        for c, column in enumerate(layout.columns):
+            by_cell = tables[f"cells {c}"].dense(column.n_cells + 1, width)
+            from_cell.append(np.cumsum(by_cell[::-1], axis=0)[::-1])
+        pairs = {(c, d): tables[f"pairs {c} {d}"] for c, d in combinations(range(len(from_cell)), 2)}
+        return cls(layout, tables["products"].dense(width, width), from_cell, pairs)
 
     @property
     def n(self) -> int:
         """The number of rows."""
         return int(self.products[0, 0])
 
-    def edges_without(self, c: int, values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Column ``c``'s edges without each group, whose own ``values`` follow each other in runs of ``sizes``.
+    def edges_without(self, rows: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+        """Per banded column, its edges without each group. The groups' ``rows`` come in runs of ``sizes``."""
+        return [self._column_edges_without(c, rows, sizes) for c in range(len(self.from_cell))]
 
-        A place among the other rows lies further on among all rows, by the own rows that come before it.
-        """
-        column, starts = self.columns[c], np.cumsum(sizes) - sizes
+    def products_under(self, edges: Sequence[np.ndarray]) -> np.ndarray:
+        """The whole table's cross-products under each set of edges, given per column as one row per set."""
+        columns = self.layout.columns
+        steps = [column.steps(own) for column, own in zip(columns, edges)]
+        # A code is a sum of indicators, one per step, so its products with the design are sums of tallies.
+        above = [sums[own] for sums, own in zip(self.from_cell, steps)]
+        with_design = [sums.sum(axis=1) for sums in above]
+        products = np.repeat(self.products[None], len(edges[0]), axis=0)
+        for column, sums, crossed in zip(columns, above, with_design):
+            products[:, column.at] = products[:, :, column.at] = crossed
+            # Its square is the sum of as many odd numbers.
+            products[:, column.at, column.at] = sums[:, :, 0] @ np.arange(1, 2 * len(column.edges), 2)
+        for (c, d), pairs in self.pairs.items():
+            first, second = columns[c], columns[d]
+            both = with_design[d][:, first.at] + _moved_products(pairs, first.steps(first.edges), steps[c], steps[d])
+            products[:, first.at, second.at] = products[:, second.at, first.at] = both
+        return products
+
+    def _column_edges_without(self, c: int, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """A place among the other rows lies further on among all rows, by the own rows that come before it."""
+        column, starts = self.layout.columns[c], np.cumsum(sizes) - sizes
         owner = np.repeat(np.arange(len(sizes)), sizes)
         before_cell = self.n - self.from_cell[c][:, 0]
-        keyed = np.sort(owner * column.n_cells + column.cells(values))
-        own_before = np.searchsorted(keyed, keyed, "left") - starts[owner]
-        others_before = before_cell[keyed % column.n_cells] - own_before
+        by_owner_and_cell = np.sort(owner * column.n_cells + column.cells(rows))
+        own_before = np.searchsorted(by_owner_and_cell, by_owner_and_cell, "left") - starts[owner]
+        others_before = before_cell[by_owner_and_cell % column.n_cells] - own_before
 
         def value_at(places: np.ndarray) -> np.ndarray:
             skipped = np.add.reduceat(others_before[:, None] <= places[owner], starts, dtype=np.int64)
@@ -84,31 +158,15 @@ class Tallies:
         lower = value_at(places)
         return lower + (value_at(places + (rest > 0)) - lower) * (rest / bands)
 
-    def products_under(self, edges: list[np.ndarray]) -> np.ndarray:
-        """The whole table's cross-products under each set of edges, given per column as one row per set."""
-        steps = [column.steps(own) for column, own in zip(self.columns, edges)]
-        # A code is a sum of indicators, so its products with the design are sums of tallies.
-        above = [sums[own] for sums, own in zip(self.from_cell, steps)]
-        with_design = [sums.sum(axis=1) for sums in above]
-        products = np.repeat(self.products[None], len(edges[0]), axis=0)
-        for column, sums, crossed in zip(self.columns, above, with_design):
-            products[:, column.at] = products[:, :, column.at] = crossed
-            products[:, column.at, column.at] = sums[:, :, 0] @ np.arange(1, 2 * len(column.edges), 2)
-        for (c, d), pairs in self.pairs.items():
-            first, second = self.columns[c], self.columns[d]
-            both = with_design[d][:, first.at] + _moved_products(pairs, first.steps(first.edges), steps[c], steps[d])
-            products[:, first.at, second.at] = products[:, second.at, first.at] = both
-        return products
-
 
 def _moved_products(
-    pairs: CellPairs, usual_steps: np.ndarray, first_steps: np.ndarray, second_steps: np.ndarray
+    pairs: Sparse, usual_steps: np.ndarray, first_steps: np.ndarray, second_steps: np.ndarray
 ) -> np.ndarray:
     """Per set of edges, the sum of the first code's change times the second code.
 
     Only rows between a usual step and its replacement change code, so only their cells are visited.
     """
-    old, new = np.searchsorted(pairs.first, usual_steps), np.searchsorted(pairs.first, first_steps)
+    old, new = np.searchsorted(pairs.row, usual_steps), np.searchsorted(pairs.row, first_steps)
     stops, directions = np.maximum(old, new).ravel(), np.sign(old - new).ravel()
     ends = np.cumsum(np.abs(old - new))
     change = np.zeros(len(first_steps))
@@ -116,6 +174,6 @@ def _moved_products(
         visit = np.arange(start, min(start + _ENTRIES_PER_SLICE, ends[-1]))
         move = np.searchsorted(ends, visit, "right")
         entry, owner = stops[move] - (ends[move] - visit), move // len(usual_steps)
-        second_code = (second_steps[owner] <= pairs.second[entry, None]).sum(axis=1)
-        change += np.bincount(owner, directions[move] * pairs.counts[entry] * second_code, len(change))
+        second_code = (second_steps[owner] <= pairs.column[entry, None]).sum(axis=1)
+        change += np.bincount(owner, directions[move] * pairs.total[entry] * second_code, len(change))
     return change

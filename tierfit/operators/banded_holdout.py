@@ -1,55 +1,51 @@
 """Leave-one-group-out for a banded model, whose edges must also be learned without the group.
 
 Leaving out ``m`` rows moves an edge by at most ``m`` places, so only values in a narrow window around
-each edge can change band. The table is tallied once by those values. A small group then finds its own
-edges and the table's cross-products under them from the tallies, in the task that it is shuffled to.
+each edge can change band. That gives the results of real refits in four passes:
 
-Large groups never meet in one task. Their edges come from ``OrderStatistics`` and their own
-cross-products from an ordinary moments pass, for up to ``LARGE_GROUPS_PER_PASS`` groups at a time.
-The limits below bound the tallies, whatever the size of the table; none affects the results.
+1. Count the rows of each group, to tell the few large groups from the many small ones.
+2. Count the values, to find the windows and the edges without each large group.
+3. Tally the design by those values, and sum each large group's own cross-products. The large groups
+   are then scored from these sums, so their rows never meet in one task.
+4. Shuffle the small groups. Each finds its edges, and the table's cross-products under them, from
+   the tallies.
+
+The limits below bound the tallies, whatever the size of the table. None affects the results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import batched, combinations
-from typing import NamedTuple
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tierfit.frames import project, report
+from tierfit.frames import cached, project, report
 from tierfit.functions import sql
-from tierfit.model import Edges, ModelSpec
+from tierfit.functions.sql import ref
+from tierfit.model import ModelSpec, Term
 from tierfit.numerics.arrays import as_matrix
 from tierfit.numerics.groups import Groups, whole_groups
 from tierfit.numerics.least_squares import residual_weights
-from tierfit.numerics.moments import Moments
-from tierfit.numerics.rebanding import CellPairs, CutColumn, Tallies
+from tierfit.numerics.rebanding import CutColumn, Layout, Sparse, Tallies
 from tierfit.operators.joins import lookup_join
-from tierfit.operators.moments import moments_by
 from tierfit.operators.quantiles import OrderStatistics, Position, Quantiles
 from tierfit.session import output_folder
 
+# Further large groups repeat passes 2 and 3, this many at a time.
 LARGE_GROUPS_PER_PASS = 256
 # A small group has at most a 2048th of the rows, within these bounds.
 SMALL_GROUP_ROWS = (64, 1 << 20)
-# Windows that span more rows than this are narrowed until a column's hold few enough distinct values.
+# Windows that span more rows than this are narrowed until each column's hold few enough distinct values.
 MAX_WINDOW_ROWS = 8192
 MAX_WINDOW_VALUES = 1024
 
 
-class _Study(NamedTuple):
-    """The errors of some large groups, and the tallies behind them with the origin of their design."""
-
-    errors: list[tuple]
-    tallies: Tallies
-    origin: np.ndarray
-
-
 def group_errors_schema(df: DataFrame, group: str) -> str:
     """The columns of a table of errors per model and group."""
     return f"model string, key {dict(df.dtypes)[group]}, n_records bigint, rmse double, mean_error double"
@@ -59,181 +55,168 @@ def banded_group_errors(df: DataFrame, spec: ModelSpec, group: str) -> DataFrame
     """Each group's errors under the model whose edges and coefficients come from all other groups."""
     if not spec.intercept:
         raise ValueError(f"Holding out groups from the banded model {spec.name!r} needs an intercept")
-    spark, schema = df.sparkSession, group_errors_schema(df, group)
-    rows = project(df, dict.fromkeys([*spec.sources, spec.target]), {"_key": sql.name(group)})
-    statistics = OrderStatistics(rows, (term.source for term in spec.banded_terms))
-    if not statistics.count(spec.banded_terms[0].source):
-        return report(spark, [], schema)
-    (edges,) = _edges(statistics, spec, [()])
-    small_rows, windows = _windows(statistics, spec)
-
-    large = rows.groupBy("_key").count().where(f"count > {small_rows}").select("_key")
-    first = large.take(LARGE_GROUPS_PER_PASS + 1)
-    if len(first) <= LARGE_GROUPS_PER_PASS:
-        study = _study(rows, spec, edges, first, windows)
-        large_errors = report(spark, study.errors, schema)
-        small = rows.join(F.broadcast(large_errors.select("key")), F.expr("_key <=> key"), "left_anti")
-    else:
-        folder = output_folder(spark, "large_group_errors")
-        for keys in batched(large.toLocalIterator(), LARGE_GROUPS_PER_PASS):
-            report(spark, _study(rows, spec, edges, keys, {}).errors, schema).write.mode("append").parquet(folder)
-        study, large_errors = _study(rows, spec, edges, [], windows), spark.read.schema(schema).parquet(folder)
-        # Inside a struct, a null key matches itself.
-        done = large_errors.selectExpr("struct(key AS _key) AS _boxed")
-        small = lookup_join(rows.selectExpr("*", "struct(_key) AS _boxed"), done, ["_boxed"], "left_anti", spec.sources)
+    rows = project(df, dict.fromkeys([*spec.sources, spec.target]), {"_key": ref(group)})
+    schema = group_errors_schema(df, group)
+
+    with cached(rows.groupBy("_key").count()) as sizes:
+        (n,) = sizes.agg(F.sum("count")).first()
+        if not n:
+            return report(df.sparkSession, [], schema)
+        wanted_limit = int(np.clip(n // 2048, *SMALL_GROUP_ROWS))
+        largest = _LargeGroups(rows, spec, n, _larger_than(sizes, wanted_limit).take(LARGE_GROUPS_PER_PASS))
+        limit, windows = _windows(largest.statistics, spec, wanted_limit)
+        tallies, large_errors = largest.score(windows)
+        if limit == wanted_limit and len(largest.keys) < LARGE_GROUPS_PER_PASS:
+            small = largest.rows.where(F.col("_slot").isNull())
+        else:
+            further = islice(_larger_than(sizes, limit).toLocalIterator(), len(largest.keys), None)
+            batches = (_LargeGroups(rows, spec, n, keys) for keys in batched(further, LARGE_GROUPS_PER_PASS))
+            large_errors = _with_further_errors(large_errors, batches)
+            small = _not_yet_scored(rows, large_errors)
 
     return (
         small.repartition("_key")
         .sortWithinPartitions("_key")
-        .selectExpr("_key", f"{_unbanded(spec)} AS numbers")
-        .mapInArrow(partial(_score_small_groups, spec.name, study.tallies, study.origin), schema)
+        .select("_key", _unbanded(spec))
+        .mapInArrow(partial(_score_small_groups, spec.name, tallies), schema)
         .unionByName(large_errors)
     )
 
 
-def _edges(statistics: OrderStatistics, spec: ModelSpec, left_out: Iterable[tuple[str, ...]]) -> list[Edges]:
-    wanted = [{t.name: Quantiles(t.source, t.bands, parts) for t in spec.banded_terms} for parts in left_out]
-    found = statistics.quantiles(request for by_term in wanted for request in by_term.values())
-    return [{term: found[request] for term, request in by_term.items()} for by_term in wanted]
-
-
-def _windows(statistics: OrderStatistics, spec: ModelSpec) -> tuple[int, dict[str, np.ndarray]]:
-    """The most rows of a small group, and per term all values that can then lie next to an edge."""
+class _LargeGroups:
+    """Some large groups of a table of ``n`` rows. In ``rows``, theirs carry their group's number as ``_slot``."""
+
+    def __init__(self, rows: DataFrame, spec: ModelSpec, n: int, keys: Iterable[Row]) -> None:
+        self.spec, self.keys = spec, [key for (key,) in keys]
+        slots = report(rows.sparkSession, enumerate(self.keys), f"_slot int, _large {dict(rows.dtypes)['_key']}")
+        self.rows = rows.join(F.broadcast(slots), F.col("_key").eqNullSafe(F.col("_large")), "left")
+        self.statistics = OrderStatistics(self.rows, (term.source for term in spec.banded_terms), F.col("_slot"))
+        spec.require_finite([term.name for term in spec.banded_terms if self.statistics.count(term.source) < n])
+
+    def score(self, windows: Mapping[Term, np.ndarray]) -> tuple[Tallies, DataFrame]:
+        """Tallies that also serve the given windows, and these groups' errors."""
+        columns, own_edges = [], []
+        for term, (usual, *own) in self._edges().items():
+            cuts = np.unique([*usual, *np.ravel(own), *windows.get(term, ())])
+            columns.append(CutColumn(1 + self.spec.terms.index(term), cuts[~np.isnan(cuts)], np.array(usual)))
+            own_edges.append(np.reshape(own, (len(self.keys), term.bands - 1)))
+        layout = Layout(self._typical_row(), columns)
+        tables = self._tally(layout, own_edges)
+        tallies = Tallies.from_tables(layout, tables)
+
+        names, squares = [*self.spec.features, self.spec.target], np.diag(tallies.products)[1:]
+        self.spec.require_finite([name for name, total in zip(names, squares) if not np.isfinite(total)])
+        errors = self._errors(tallies, own_edges, tables) if self.keys else []
+        return tallies, report(self.rows.sparkSession, errors, group_errors_schema(self.rows, "_key"))
+
+    def _edges(self) -> dict[Term, list[tuple[float, ...]]]:
+        """Per banded term, the edges of the whole table and then those without each group."""
+        left_out = [(), *((str(slot),) for slot in range(len(self.keys)))]
+        wanted = {
+            term: [Quantiles(term.source, term.bands, parts) for parts in left_out] for term in self.spec.banded_terms
+        }
+        found = self.statistics.quantiles(request for requests in wanted.values() for request in requests)
+        return {term: [found[request] for request in requests] for term, requests in wanted.items()}
+
+    def _typical_row(self) -> np.ndarray:
+        """A point to measure from. It only keeps the sums small, so any few rows will do to find one."""
+        some = np.array([row.numbers for row in self.rows.select(_unbanded(self.spec)).take(101)], float)
+        return np.append(0.0, np.nan_to_num(np.median(some[:, 1:], axis=0)))
+
+    def _tally(self, layout: Layout, own_edges: Sequence[np.ndarray]) -> dict[str, Sparse]:
+        entries = (
+            self.rows.select("_slot", _unbanded(self.spec))
+            .mapInArrow(partial(_tally_task, layout, own_edges), "table string, row long, column long, total double")
+            .groupBy("table", "row", "column")
+            .agg(F.sum("total").alias("total"))
+        )
+        by_table = entries.toArrow().to_pandas().sort_values("row").groupby("table")
+        return {table: Sparse(*(found[field].to_numpy() for field in Sparse._fields)) for table, found in by_table}
+
+    def _errors(self, tallies: Tallies, own_edges: Sequence[np.ndarray], tables: Mapping[str, Sparse]) -> list[tuple]:
+        own = np.array([tables[f"group {slot}"].dense(*tallies.products.shape) for slot in range(len(self.keys))])
+        fits = residual_weights(tallies.products_under(own_edges) - own, np.diag(tallies.products))
+        errors = []
+        for key, products, weights in zip(self.keys, own, fits):
+            n = int(products[0, 0])
+            rmse, mean_error = np.sqrt(max(weights @ products @ weights, 0) / n), products[0] @ weights / n
+            errors.append((self.spec.name, key, n, *((rmse, mean_error) if n < tallies.n else (None, None))))
+        return errors
+
+
+def _larger_than(sizes: DataFrame, limit: int) -> DataFrame:
+    return sizes.where(F.col("count") > limit).orderBy(F.desc("count"), "_key").select("_key")
+
+
+def _windows(statistics: OrderStatistics, spec: ModelSpec, limit: int) -> tuple[int, dict[Term, np.ndarray]]:
+    """The most rows of a small group, up to ``limit``, and all values that can then lie next to each term's edges."""
     n = statistics.count(spec.banded_terms[0].source)
-    size = int(np.clip(n // 2048, *SMALL_GROUP_ROWS))
     if not statistics.knows_every_value:
-        size = min(size, MAX_WINDOW_ROWS)
-    while True:
-        spans = {
-            term: [
-                (Position(term.source, max(start, 0)), Position(term.source, min(start + size + 1, n - 1)))
-                for start in (edge_no * (n - size - 1) // term.bands for edge_no in range(1, term.bands))
-            ]
-            for term in spec.banded_terms
-        }
-        value = statistics.values_at(end for of_term in spans.values() for span in of_term for end in span)
-        windows = {
-            term.name: statistics.distinct_between(term.source, [(value[low], value[high]) for low, high in of_term])
-            for term, of_term in spans.items()
-        }
-        if size <= MAX_WINDOW_ROWS or max(map(len, windows.values())) <= MAX_WINDOW_VALUES:
-            return size, windows
-        size = max(size // 2, MAX_WINDOW_ROWS)
-
-
-def _study(rows: DataFrame, spec: ModelSpec, edges: Edges, large: Sequence[Row], windows: Edges) -> _Study:
-    """Score some large groups, from tallies that also serve the given windows."""
-    slots, terms = [str(slot) for slot in range(len(large))], spec.banded_terms
-    own_edges = []
-    if large:
-        statistics = OrderStatistics(_slotted(rows, large, [{}] * len(large)), (t.source for t in terms), "_slot")
-        own_edges = _edges(statistics, spec, zip(slots))
-
-    design = spec.design(edges)
-    own_design = design | {
-        term.name: " + ".join(f"IF({sql.name(term.source)} > _edges[{at}][{i}], 1, 0)" for i in range(term.bands - 1))
-        for at, term in enumerate(terms)
+        limit = min(limit, MAX_WINDOW_ROWS)
+    ends = defaultdict(list)
+    for term in spec.banded_terms:
+        for edge_no in range(1, term.bands):
+            start = edge_no * (n - limit - 1) // term.bands
+            ends[term] += [Position(term.source, max(start, 0)), Position(term.source, min(start + limit + 1, n - 1))]
+    found = statistics.locate(position for positions in ends.values() for position in positions)
+    windows = {
+        term: statistics.distinct_between(term.source, list(batched((found[end].value for end in positions), 2)))
+        for term, positions in ends.items()
     }
-    parts = moments_by(_slotted(rows, large, own_edges), [*design.values(), *own_design.values()], "_slot")
-    total = sum((part.select(design) for part in parts.values()), Moments.empty(design))
-    if total.not_finite:
-        raise ValueError(f"Model {spec.name!r} meets null, NaN or infinite values in: {', '.join(total.not_finite)}")
-    origin = np.where(np.isin(total.columns, list(edges)), 0.0, total.mean)
-
-    stacked = [np.reshape([found[term.name] for found in own_edges], (-1, term.bands - 1)) for term in terms]
-    columns = []
-    for term, own in zip(terms, stacked):
-        cuts = np.unique([*edges[term.name], *windows.get(term.name, ()), *own[~np.isnan(own)]])
-        columns.append(CutColumn(spec.terms.index(term) + 1, cuts, np.array(edges[term.name])))
-    tallies = _tally(rows, spec, columns, origin, total.about(origin))
-
-    errors = []
-    if large:
-        own_products = np.array([parts[slot].select(own_design).about(origin) for slot in slots])
-        weights = residual_weights(tallies.products_under(stacked) - own_products, np.diag(tallies.products))
-        for (key,), slot, products, w in zip(large, slots, own_products, weights):
-            n = parts[slot].n
-            scores = (np.sqrt(max(w @ products @ w, 0) / n), products[0] @ w / n) if n < total.n else (None, None)
-            errors.append((spec.name, key, n, *scores))
-    return _Study(errors, tallies, origin)
-
-
-def _slotted(rows: DataFrame, large: Sequence[Row], own_edges: Sequence[Edges]) -> DataFrame:
-    """Give the rows of the listed groups their place in the list as ``_slot``, and their own ``_edges``."""
-    listed = ((key, str(slot), list(found.values())) for slot, ((key,), found) in enumerate(zip(large, own_edges)))
-    schema = f"_large {dict(rows.dtypes)['_key']}, _slot string, _edges array<array<double>>"
-    return rows.join(F.broadcast(report(rows.sparkSession, listed, schema)), F.expr("_key <=> _large"), "left")
-
-
-def _tally(
-    rows: DataFrame, spec: ModelSpec, columns: list[CutColumn], origin: np.ndarray, products: np.ndarray
-) -> Tallies:
-    """Sum the design by cell of each column, and count the rows by pair of cells, in one pass."""
-    schema = "c bigint, d bigint, cell bigint, other bigint, total double"
-    entries = (
-        rows.selectExpr(f"{_unbanded(spec)} AS numbers")
-        .mapInArrow(partial(_tally_task, columns, origin), schema)
-        .groupBy("c", "d", "cell", "other")
-        .agg(F.sum("total").alias("total"))
-    )
-    tables = {
-        pair: [found[name].to_numpy() for name in ("cell", "other", "total")]
-        for pair, found in entries.toArrow().to_pandas().sort_values("cell").groupby(["c", "d"])
-    }
-    from_cell = []
-    for c, column in enumerate(columns):
-        cell, design_column, total = tables.pop((c, c))
-        sums = np.zeros((column.n_cells + 1, len(products)))
-        sums[cell, design_column] = total
-        from_cell.append(np.cumsum(sums[::-1], axis=0)[::-1])
-    return Tallies(columns, products, from_cell, {pair: CellPairs(*table) for pair, table in tables.items()})
+    if limit <= MAX_WINDOW_ROWS or max(map(len, windows.values())) <= MAX_WINDOW_VALUES:
+        return limit, windows
+    return _windows(statistics, spec, max(limit // 2, MAX_WINDOW_ROWS))
+
+
+def _with_further_errors(errors: DataFrame, batches: Iterable[_LargeGroups]) -> DataFrame:
+    """Gather the errors of any number of large groups in a table in the shared folder."""
+    folder = output_folder(errors.sparkSession, "large_group_errors")
+    errors.write.parquet(folder)
+    for groups in batches:
+        _, further_errors = groups.score(windows={})
+        further_errors.write.parquet(folder, mode="append")
+    return errors.sparkSession.read.schema(errors.schema).parquet(folder)
+
+
+def _not_yet_scored(rows: DataFrame, errors: DataFrame) -> DataFrame:
+    # Inside a struct, a null key matches itself.
+    scored = errors.select(F.struct(F.col("key").alias("_key")).alias("_boxed"))
+    return lookup_join(rows.withColumn("_boxed", F.struct("_key")), scored, ["_boxed"], "left_anti", rows.columns)
+
+
+def _unbanded(spec: ModelSpec) -> Column:
+    """A 1, the terms and the target as the array ``numbers``, with raw values in the places of the band codes."""
+    terms = (sql.name(term.source) if term.is_banded else term.formula() for term in spec.terms)
+    return sql.doubles(["1", *terms, sql.name(spec.target)]).alias("numbers")
 
 
 def _tally_task(
-    columns: list[CutColumn], origin: np.ndarray, batches: Iterable[pa.RecordBatch]
+    layout: Layout, own_edges: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Where ``c`` equals ``d``, ``other`` is a design column; elsewhere it is the cell in column ``d``."""
-
-    def entries(c: int, d: int, cell: np.ndarray, other: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
-        labels = {"c": pa.repeat(c, len(cell)), "d": pa.repeat(d, len(cell))}
-        return pa.record_batch({**labels, "cell": cell, "other": other, "total": total.astype(float)})
+    def entries(table: str, sparse: Sparse) -> pa.RecordBatch:
+        return pa.record_batch({"table": pa.repeat(table, len(sparse.total)), **sparse._asdict()})
 
-    sums = [np.zeros((column.n_cells, len(origin) + 1)) for column in columns]
+    sums = defaultdict(float)
     for batch in batches:
-        values = as_matrix(batch["numbers"], len(origin))
-        design = _design(values, origin, columns, [column.edges for column in columns])
-        cells = [column.cells(values[:, column.at - 1]) for column in columns]
-        for of_column, own in zip(sums, cells):
-            of_column += np.transpose([np.bincount(own, weights, len(of_column)) for weights in design.T])
-        for c, d in combinations(range(len(columns)), 2):
-            pair, count = np.unique(cells[c] * columns[d].n_cells + cells[d], return_counts=True)
-            yield entries(c, d, *np.divmod(pair, columns[d].n_cells), count)
-    for c, of_column in enumerate(sums):
-        yield entries(c, c, *np.nonzero(of_column), of_column[of_column != 0])
-
-
-def _score_small_groups(
-    model: str, tallies: Tallies, origin: np.ndarray, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    columns = tallies.columns
-    records = (Groups.of_records(batch["_key"], as_matrix(batch["numbers"], len(origin))) for batch in batches)
+        rows, slots = as_matrix(batch["numbers"], len(layout.origin)), batch["_slot"].fill_null(-1).to_numpy()
+        for table, tally in layout.tally(rows):
+            if isinstance(tally, Sparse):
+                yield entries(table, tally)
+            else:
+                sums[table] += tally
+        for slot in np.unique(slots[slots >= 0]):
+            design = layout.design(rows[slots == slot], [edges[slot] for edges in own_edges])
+            sums[f"group {slot}"] += design.T @ design
+    for table, total in sums.items():
+        yield entries(table, Sparse.of(total))
+
+
+def _score_small_groups(model: str, tallies: Tallies, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    width = len(tallies.layout.origin)
+    records = (Groups.of_records(batch["_key"], as_matrix(batch["numbers"], width)) for batch in batches)
     for groups in whole_groups(records):
         for stack in groups.in_stacks():
-            edges = [tallies.edges_without(c, stack.rows[:, cut.at - 1], stack.sizes) for c, cut in enumerate(columns)]
-            design = _design(stack.rows, origin, columns, [np.repeat(own, stack.sizes, axis=0) for own in edges])
-            errors = stack.held_out_errors(design, design[:, 0], tallies.products_under(edges), tallies.n)
+            edges = tallies.edges_without(stack.rows, stack.sizes)
+            design = tallies.layout.design(stack.rows, [np.repeat(own, stack.sizes, axis=0) for own in edges])
+            errors = stack.held_out_errors(design, tallies.products_under(edges), tallies.n)
             yield pa.record_batch({"model": pa.repeat(model, len(stack)), **errors})
-
-
-def _unbanded(spec: ModelSpec) -> str:
-    """The design as one array, with raw values in the places of the band codes."""
-    values = (sql.name(term.source) if term.is_banded else term.expression() for term in spec.terms)
-    return sql.doubles([*values, sql.name(spec.target)])
-
-
-def _design(values: np.ndarray, origin: np.ndarray, columns: list[CutColumn], edges: list[np.ndarray]) -> np.ndarray:
-    """Design rows, constant first, under edges that are common to all rows or given for each."""
-    design = np.column_stack([np.ones(len(values)), values - origin])
-    for column, inner in zip(columns, edges):
-        design[:, column.at] = (values[:, [column.at - 1]] > inner).sum(axis=1)
-    return design

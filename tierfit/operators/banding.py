@@ -3,26 +3,40 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tierfit.frames import report, with_expressions
+from tierfit.frames import report
 from tierfit.functions import numeric, sql
+from tierfit.functions.sql import ref
 from tierfit.model import Edges
-from tierfit.operators.profiling import QUANTILE_ACCURACY
-from tierfit.operators.quantiles import OrderStatistics, Position, Quantiles
+from tierfit.operators.quantiles import Cut, OrderStatistics, Position, Quantiles
 
+_BAND_SCHEMA = """column_name string, band int, lower_edge double, upper_edge double,
+    n_train bigint, median_value double, label string"""
 
-class BandContents(NamedTuple):
-    """How many training values each band holds, and their median, NaN for an empty band."""
 
+class Bands(NamedTuple):
+    """A column's inner edges, and each band's number of training values and their median, NaN if it is empty."""
+
+    edges: tuple[float, ...]
     counts: tuple[int, ...]
     medians: tuple[float, ...]
 
 
+def learn_bands(train: DataFrame, requests: Iterable[Quantiles], part: Column | None = None) -> dict[Quantiles, Bands]:
+    """The equally filled bands of each request. All requests share one pass over the rows."""
+    requests = list(requests)
+    if not requests:
+        return {}
+    statistics = OrderStatistics(train, (request.column for request in requests), part)
+    return _described(statistics, statistics.quantile_cuts(requests))
+
+
 def quantile_edges(train: DataFrame, cols: Sequence[str], bands: int = 10, duplicates: str = "keep") -> Edges:
     """The exact, interpolated inner edges of ``bands`` equally filled bands of each column.
 
@@ -31,104 +45,102 @@ def quantile_edges(train: DataFrame, cols: Sequence[str], bands: int = 10, dupli
     """
     if duplicates not in ("keep", "drop", "raise"):
         raise ValueError(f"duplicates must be keep, drop or raise, not {duplicates!r}")
-    edges = _edges(OrderStatistics(train, cols), cols, bands)
-    tied = [column for column in cols if any(low == high for low, high in pairwise(edges[column]))]
-    if tied and duplicates == "raise":
+    found = OrderStatistics(train, cols).quantiles(Quantiles(column, bands) for column in cols)
+    edges = {request.column: inner for request, inner in found.items()}
+    distinct = {column: tuple(dict.fromkeys(inner)) for column, inner in edges.items()}
+    if duplicates == "raise" and (tied := [column for column in cols if distinct[column] != edges[column]]):
         raise ValueError(f"Tied values make band edges equal in: {', '.join(tied)}")
-    return edges | {column: tuple(dict.fromkeys(edges[column])) for column in tied if duplicates == "drop"}
-
-
-def approx_quantile_edges(train: DataFrame, cols: Sequence[str], bands: int = 10) -> DataFrame:
-    """Edges from a fixed-size sketch, each with the exact number of values at or below it."""
-    values = [numeric.finite(sql.name(column)) for column in cols]
-    shares = sql.array(sql.number(edge_no / bands) for edge_no in range(1, bands))
-    sketched = train.selectExpr(*(f"percentile_approx({value}, {shares}, {QUANTILE_ACCURACY})" for value in values)).first()
-    checks = [
-        {
-            "column_name": sql.text(column),
-            "edge_no": str(edge_no),
-            "n_train": f"count({value})",
-            "edge": sql.number(edge),
-            "n_at_or_below": f"count_if({value} <= {sql.number(edge)})",
-        }
-        for column, value, edges in zip(cols, values, sketched)
-        for edge_no, edge in enumerate(edges or (), 1)
+    return distinct if duplicates == "drop" else edges
+
+
+def band_medians(train: DataFrame, edges: Edges) -> dict[str, tuple[float, ...]]:
+    """The median training value in each band between any given edges, NaN for an empty band."""
+    tallies = [
+        F.array(*(F.count_if(numeric.finite(ref(column)) <= edge) for edge in inner)) for column, inner in edges.items()
     ]
-    if not checks:
-        return report(train.sparkSession, [], "column_name string, edge_no int, n_train bigint, edge double, n_at_or_below bigint")
-    return train.selectExpr(sql.rows(checks))
+    cuts = {
+        Quantiles(column, len(inner) + 1): list(map(Cut, inner, counts))
+        for (column, inner), counts in zip(edges.items(), train.agg(*tallies).first())
+    }
+    return {request.column: bands.medians for request, bands in _described(OrderStatistics(train, edges), cuts).items()}
+
+
+def band_table(train: DataFrame, cols: Sequence[str], bands: int = 10) -> DataFrame:
+    """Learn the bands of each column and describe them: bounds, count, median and label."""
+    rows = []
+    for request, learned in learn_bands(train, (Quantiles(column, bands) for column in cols)).items():
+        bounds, labels = (None, *learned.edges, None), label_texts(learned.edges)
+        rows += [
+            {
+                "column_name": request.column,
+                "band": code + 1,
+                "lower_edge": bounds[code],
+                "upper_edge": bounds[code + 1],
+                "n_train": learned.counts[code],
+                "median_value": learned.medians[code],
+                "label": labels[code] if any(learned.counts) else None,
+            }
+            for code in range(bands)
+        ]
+    return report(train.sparkSession, rows, _BAND_SCHEMA)
 
 
 def band_assign(df: DataFrame, edges: Edges, suffix: str = "", first: int = 0) -> DataFrame:
-    """Give each value the number of its band, counting from ``first``. Values that are not finite get null."""
-    codes = {column + suffix: f"{numeric.band_code(sql.name(column), inner)} + {first}" for column, inner in edges.items()}
-    return with_expressions(df, codes)
+    """Give each value the number of its band, counting from ``first``; null unless the value is finite.
+
+    Bands are closed on the right, unlike those of ``Bucketizer``: a value on an edge takes the lower band.
+    """
+    return df.withColumns({column + suffix: _code(column, inner) + first for column, inner in edges.items()})
 
 
 def band_labels(df: DataFrame, edges: Edges, suffix: str = "") -> DataFrame:
     """Give each value the readable label of its band."""
-    labels = {
-        column + suffix: sql.pick(numeric.band_code(sql.name(column), inner), map(sql.text, label_texts(inner)))
-        for column, inner in edges.items()
-    }
-    return with_expressions(df, labels)
+    return df.withColumns(
+        {column + suffix: F.get(F.lit(label_texts(inner)), _code(column, inner)) for column, inner in edges.items()}
+    )
 
 
 def band_decode(df: DataFrame, medians: Mapping[str, Sequence[float]], suffix: str = "_band") -> DataFrame:
     """Stand in for each disclosed band, counted from 1, with its training median; null for no such band."""
-    stand_ins = {column: sql.pick(f"{sql.name(column + suffix)} - 1", map(sql.number, values)) for column, values in medians.items()}
-    return with_expressions(df, stand_ins)
-
-
-def band_medians(train: DataFrame, edges: Edges) -> dict[str, tuple[float, ...]]:
-    """The median training value in each band of each column."""
-    contents = band_contents(OrderStatistics(train, edges), list(edges.items()))
-    return {column: found.medians for column, found in zip(edges, contents)}
+    by_band = {column: F.array(*map(numeric.literal, (None, *values))) for column, values in medians.items()}
+    return df.withColumns({column: F.get(values, ref(column + suffix)) for column, values in by_band.items()})
 
 
-def band_table(train: DataFrame, cols: Sequence[str], bands: int = 10) -> DataFrame:
-    """Learn the bands of each column and describe them: bounds, count, median and label."""
-    statistics = OrderStatistics(train, cols)
-    edges = _edges(statistics, cols, bands)
-    rows = (
-        (column, band, *bounds, count, median, label if any(contents.counts) else None)
-        for (column, inner), contents in zip(edges.items(), band_contents(statistics, list(edges.items())))
-        for band, (bounds, count, median, label) in enumerate(zip(pairwise((None, *inner, None)), *contents, label_texts(inner)), 1)
-    )
-    schema = "column_name string, band int, lower_edge double, upper_edge double, n_train bigint, median_value double, label string"
-    return report(train.sparkSession, rows, schema)
+def label_texts(edges: Sequence[float]) -> list[str]:
+    """One label per band. Measures whose top edge is under 10 show two decimals, others none."""
+    decimals = 2 if edges[-1] < 10 else 0
+    bounds = [None, *(f"{edge:,.{decimals}f}" for edge in edges), None]
+    # The wording of the first band, of each inner one, and of the last.
+    wording = ["Lowest {n}th (under {high})", *["{low} to {high}"] * (len(edges) - 1), "Highest {n}th (over {low})"]
+    return [words.format(n=len(wording), low=low, high=high) for words, (low, high) in zip(wording, pairwise(bounds))]
 
 
-def band_contents(
-    statistics: OrderStatistics, bandings: Sequence[tuple[str, Sequence[float]]], without: tuple[str, ...] = ()
-) -> list[BandContents]:
-    """What each band holds, for every ``(column, edges)``."""
-    spans = [
-        list(pairwise([0, *statistics.counts_at_or_below(column, edges, without), statistics.count(column, without)]))
-        for column, edges in bandings
-    ]
+def _code(column: str, edges: Sequence[float]) -> Column:
+    return F.expr(sql.band_code(sql.name(column), edges))
 
-    def middle(column: str, start: int, stop: int) -> list[Position]:
-        return [Position(column, (start + stop - odd) // 2, without) for odd in (1, 0) if stop > start]
 
-    middles = [[middle(column, *span) for span in found] for (column, _), found in zip(bandings, spans)]
-    value = statistics.values_at(position for banding in middles for pair in banding for position in pair)
-    return [
-        BandContents(
-            tuple(stop - start for start, stop in found),
-            tuple((value[pair[0]] + value[pair[1]]) / 2 if pair else math.nan for pair in banding),
-        )
-        for found, banding in zip(spans, middles)
-    ]
+def _described(statistics: OrderStatistics, cuts: Mapping[Quantiles, Sequence[Cut]]) -> dict[Quantiles, Bands]:
+    """A band is a run of places among the sorted values, so its median lies at the middle one or two of them."""
+    runs = {}
+    for request, inner in cuts.items():
+        bounds = [0, *(cut.n_at_or_below for cut in inner), statistics.count(request.column, request.without)]
+        runs[request] = [range(start, stop) for start, stop in pairwise(bounds)]
 
+    def middle(request: Quantiles, run: range) -> list[Position]:
+        places = run[(len(run) - 1) // 2 : len(run) // 2 + 1]
+        return [Position(request.column, place, request.without) for place in places]
 
-def label_texts(edges: Sequence[float]) -> list[str]:
-    """One label per band. Measures whose top edge is under 10 show two decimals, others none."""
-    decimals = 2 if edges[-1] < 10 else 0
-    bounds = [None, *(f"{edge:,.{decimals}f}" for edge in edges), None]
-    wording = ["Lowest {bands}th (under {high})", *["{low} to {high}"] * (len(edges) - 1), "Highest {bands}th (over {low})"]
-    return [words.format(bands=len(wording), low=low, high=high) for words, (low, high) in zip(wording, pairwise(bounds))]
+    found = statistics.locate(wanted for request in runs for run in runs[request] for wanted in middle(request, run))
 
+    def median(request: Quantiles, run: range) -> float:
+        values = [found[position].value for position in middle(request, run)]
+        return sum(values) / len(values) if values else math.nan
 
-def _edges(statistics: OrderStatistics, cols: Sequence[str], bands: int) -> dict[str, tuple[float, ...]]:
-    return {request.column: edges for request, edges in statistics.quantiles(Quantiles(c, bands) for c in cols).items()}
+    return {
+        request: Bands(
+            edges=tuple(cut.value for cut in cuts[request]),
+            counts=tuple(len(run) for run in runs[request]),
+            medians=tuple(median(request, run) for run in runs[request]),
+        )
+        for request in cuts
+    }

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tierfit.frames import with_expressions
-from tierfit.functions import numeric, sql
+from tierfit.functions import sql
 
 
 @dataclass(frozen=True)
@@ -18,25 +18,30 @@ class Rule:
     finite: bool = False
     above: float | None = None
     at_least: float | None = None
+    at_most: float | None = None
     one_of: tuple[str, ...] | None = None
 
-    def passes(self, value: str) -> str:
-        """A condition that is never null. Its simple parts can be pushed down to a Parquet scan."""
+    def passes(self, column: str) -> Column:
+        """Whether the named column's value keeps the rule; never null."""
+        return F.expr(self.formula(column))
+
+    def formula(self, column: str) -> str:
+        """``passes`` as SQL. Its plain comparisons are pushed down to a Parquet scan."""
+        value = sql.name(column)
         conditions = [f"{value} IS NOT NULL"]
         if self.finite:
-            conditions.append(numeric.is_finite(value))
-        if self.above is not None:
-            conditions.append(f"{value} > {sql.number(self.above)}")
-        if self.at_least is not None:
-            conditions.append(f"{value} >= {sql.number(self.at_least)}")
+            conditions.append(sql.is_finite(value))
+        for comparison, bound in ((">", self.above), (">=", self.at_least), ("<=", self.at_most)):
+            if bound is not None:
+                conditions.append(f"{value} {comparison} {sql.number(bound)}")
         if self.one_of is not None:
-            conditions.append(sql.one_of(value, self.one_of))
-        return sql.all_of(conditions)
+            conditions.append(f"{value} IN ({', '.join(map(sql.text, self.one_of))})" if self.one_of else "false")
+        return f"({' AND '.join(conditions)})"
 
 
-def passes_all(rules: Mapping[str, Rule]) -> str:
-    """The condition that every column passes its rule."""
-    return sql.all_of(rule.passes(sql.name(column)) for column, rule in rules.items())
+def passes_all(rules: Mapping[str, Rule]) -> Column:
+    """Whether every column keeps its rule."""
+    return F.expr(" AND ".join(rule.formula(column) for column, rule in rules.items()) or "true")
 
 
 def keep_passing(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
@@ -46,10 +51,15 @@ def keep_passing(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
 
 def keep_failing(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """The rows that break some rule."""
-    return df.where(f"NOT {passes_all(rules)}")
+    return df.where(~passes_all(rules))
 
 
 def with_failed_columns(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """Add ``failed_columns``: the columns that break their rule, joined by commas; empty if none does."""
-    failures = (f"IF({rule.passes(sql.name(column))}, NULL, {sql.text(column)})" for column, rule in rules.items())
-    return with_expressions(df, {"failed_columns": f"concat_ws(',', {', '.join(failures)})"})
+    failures = {column: F.expr(f"NOT {rule.formula(column)}") for column, rule in rules.items()}
+    return df.withColumn("failed_columns", names_where(failures))
+
+
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The names whose condition holds, joined by commas."""
+    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))

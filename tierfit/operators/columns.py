@@ -6,12 +6,13 @@ from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tierfit.frames import project, report
+from tierfit.frames import aggregate, aliased, project, report
 from tierfit.functions import numeric, sql
+from tierfit.functions.sql import ref
 from tierfit.functions.text import WHITE_SPACE
 
 _KINDS = {"numeric": NumericType, "string": StringType}
@@ -29,7 +30,8 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
 def select_feature_set(df: DataFrame, cols: Iterable[str], prefixes: Iterable[str] = ()) -> DataFrame:
     """The named columns, then every other column that starts with one of the prefixes."""
     starts = tuple(prefixes)
-    return project(df, dict.fromkeys([*cols, *(column for column in df.columns if column.startswith(starts))]))
+    prefixed = [column for column in df.columns if column.startswith(starts)]
+    return project(df, dict.fromkeys([*cols, *prefixed]))
 
 
 def drop_columns(df: DataFrame, cols: Collection[str]) -> DataFrame:
@@ -57,36 +59,39 @@ def filter_rows(
     A list may be a table that has a column of the same name. Its repeats and nulls add no rows.
     """
     for column, value in (equals or {}).items():
-        df = df.where(F.col(sql.name(column)) == value)
+        df = df.where(ref(column) == value)
     for column, members in (isin or {}).items():
         if isinstance(members, DataFrame):
             df = project(df.join(project(members, [column]), column, "left_semi"), df.columns)
         else:
-            df = df.where(F.col(sql.name(column)).isin(list(members)))
+            df = df.where(ref(column).isin(list(members)))
     return df
 
 
 def preview_rows(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in the given order, numbered in a leading ``row_no``."""
-    order = [sql.name(column) for column in order_by]
+    order = [ref(column) for column in order_by]
     return df.orderBy(*order).limit(n).select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
-def stack_finite(df: DataFrame, values: Iterable[str], beside: Mapping[str, str] | None = None) -> DataFrame:
-    """One row per input row and expression: its ``position`` and its ``value``, null unless finite."""
-    stacked = f"posexplode({sql.doubles(values)}) AS (position, value)"
-    long = df.selectExpr(*sql.aliased(beside or {}), stacked)
-    return project(long, [*(beside or {}), "position"], {"value": numeric.finite("value")})
+def as_rows(records: Iterable[Mapping[str, Column]]) -> Column:
+    """A generator that gives one output row per record of named columns."""
+    return F.inline(F.array(*(F.struct(*aliased(record)) for record in records)))
 
 
-def summarize_columns(
-    df: DataFrame, values: Mapping[str, str], aggregates: Mapping[str, str], beside: Mapping[str, str] | None = None
-) -> DataFrame:
-    """One row per named expression, with ``column_name`` and aggregates over its finite ``value``.
+def stack_finite(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per finite ``value`` of the columns, with its column's ``position`` and the columns in ``keep``.
 
-    The columns are stacked and combined inside each task, so the generated code stays the same size
-    however many there are. A table without rows still gives every column a row, of nulls.
+    Aggregating the stack keeps the generated code the same size however many columns there are.
     """
-    summaries = stack_finite(df, values.values(), beside).groupBy("position").agg(*map(F.expr, sql.aliased(aggregates)))
-    names = report(df.sparkSession, enumerate(values), "position int, column_name string")
-    return names.join(F.broadcast(summaries), "position", "left").drop("position")
+    stacked = df.select(*map(ref, keep), F.posexplode(sql.doubles(map(sql.name, cols))).alias("position", "value"))
+    value = ref("value")
+    # Adding zero turns -0.0 into 0.0.
+    return stacked.where(numeric.is_finite(value)).withColumn("value", value + 0.0)
+
+
+def summarize_stack(stacked: DataFrame, cols: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    """One row per stacked column, with its ``column_name`` and the aggregates; nulls if it has no values."""
+    names = report(stacked.sparkSession, enumerate(cols), "position int, column_name string")
+    per_column = aggregate(stacked, ["position"], aggregates)
+    return names.join(F.broadcast(per_column), "position", "left").drop("position")

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfit.frames import report
 from tierfit.functions import numeric, sql
-from tierfit.numerics import pairwise
-from tierfit.numerics.arrays import as_matrix
-from tierfit.operators.columns import summarize_columns
-from tierfit.operators.moments import gather
-
-# Correlations closer than this differ only by rounding.
-_TIE = 1e-12
+from tierfit.functions.sql import ref
+from tierfit.model import Input
+from tierfit.numerics.pairwise import PairwiseMoments
+from tierfit.operators.columns import as_rows, stack_finite, summarize_stack
+from tierfit.operators.moments import moments_by
+
+# Correlations that agree to this many decimals differ only by rounding.
+_TIE_DECIMALS = 12
 _OPPOSITE_TOLERANCE = 1e-9
 
 
@@ -32,85 +30,75 @@ class Ranking(NamedTuple):
     highest_first: bool = False
 
 
-def pearson(x: str, y: str) -> str:
-    """An aggregate for r over the rows that have both values. Unlike ``corr``, it is null for a constant."""
-    varies = sql.all_of(f"min(IF({b} IS NULL, NULL, {a})) < max(IF({b} IS NULL, NULL, {a}))" for a, b in ((x, y), (y, x)))
-    r = f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x})) * sqrt(regr_syy({y}, {x})))"
-    return f"IF({varies}, {numeric.clamped(r, -1, 1)}, NULL)"
+def pairwise_moments(df: DataFrame, cols: Sequence[str]) -> PairwiseMoments:
+    """The moments of every pair of the distinct columns, from one pass of matrix products."""
+    return moments_by(df, (Input(sql.name(column)) for column in cols), F.lit(None), PairwiseMoments)[None]
+
+
+def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``n_pairs`` and ``r`` for every ordered pair of the numeric or boolean columns."""
+    names = list(dict.fromkeys(cols))
+    moments = pairwise_moments(df, names)
+    n, r = moments.n.astype(int), moments.correlations
+    pairs = [(first, second, n[i, j], r[i, j]) for i, first in enumerate(names) for j, second in enumerate(names)]
+    return report(df.sparkSession, pairs, "column_a string, column_b string, n_pairs bigint, r double")
+
+
+def redundant_pairs(df: DataFrame, cols: Sequence[str], threshold: float = 0.9) -> DataFrame:
+    """The pairs of columns whose absolute r reaches the threshold, marking exact opposites."""
+    return (
+        correlation_matrix(df, cols)
+        .where((F.col("column_a") < F.col("column_b")) & (F.abs("r") >= threshold))
+        .withColumn("exact_opposite", F.col("r") + 1 <= _OPPOSITE_TOLERANCE)
+    )
 
 
 def target_correlations(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame:
     """``column_name`` and its ``r`` with the target."""
-    beside = {"target": numeric.finite(sql.name(target))}
-    return summarize_columns(df, sql.columns(cols), {"r": pearson("value", "target")}, beside)
+    r = numeric.pearson(F.col("value"), F.col("_target"))
+    return summarize_stack(_beside_target(df, cols, target), cols, {"r": r})
 
 
 def rank_correlations(correlations: DataFrame, rankings: Iterable[Ranking]) -> DataFrame:
     """Rank ``target_correlations`` by signed r, ties by name, once per ranking."""
-    entries = report(
-        correlations.sparkSession,
-        ((r.name, column, -1 if r.highest_first else 1, r.length) for r in rankings for column in r.columns),
-        "list_name string, column_name string, direction int, length int",
-    )
-    place = "row_number() OVER (PARTITION BY list_name ORDER BY round(direction * r, 12), column_name)"
+    entries = [
+        (ranking.name, column, -1 if ranking.highest_first else 1, ranking.length)
+        for ranking in rankings
+        for column in ranking.columns
+    ]
+    schema = "list_name string, column_name string, direction int, length int"
+    lists = report(correlations.sparkSession, entries, schema)
+    signed_r = F.round(F.col("direction") * F.col("r"), _TIE_DECIMALS)
     return (
-        correlations.where("r IS NOT NULL")
-        .join(F.broadcast(entries), "column_name")
-        .withColumn("place", F.expr(place))
-        .where("place <= length")
+        correlations.where(F.col("r").isNotNull())
+        .join(F.broadcast(lists), "column_name")
+        .withColumn("place", F.row_number().over(Window.partitionBy("list_name").orderBy(signed_r, "column_name")))
+        .where(F.col("place") <= F.col("length"))
         .select("list_name", "place", "column_name", "r")
     )
 
 
-def transform_correlation(df: DataFrame, cols: Sequence[str], target: str, forms: Sequence[str] = numeric.FORMS) -> DataFrame:
+def transform_correlation(
+    df: DataFrame, cols: Sequence[str], target: str, forms: Sequence[str] = tuple(numeric.FORMS)
+) -> DataFrame:
     """The target's r with each form of each column, all over the rows where the column is positive.
 
     ``is_best`` marks the most linear form; a tie goes to the form listed first.
     """
-    positive = {column: f"IF({sql.name(column)} > 0, {sql.name(column)}, NULL)" for column in cols}
-    aggregates = {
-        "n_pairs": "regr_count(target, value)",
-        "rs": sql.array(pearson(numeric.transformed("value", form), "target") for form in forms),
-    }
-    per_column = summarize_columns(df, positive, aggregates, {"target": numeric.finite(sql.name(target))})
-    is_strongest = f"r -> abs(r) >= array_max(transform(rs, other -> abs(other))) - {sql.number(_TIE)}"
+    positive = _beside_target(df, cols, target).where(F.col("value") > 0)
+    in_all_forms = positive.withColumns({form: numeric.transformed(F.col("value"), form) for form in forms})
+    correlations = {form: numeric.pearson(F.col(form), F.col("_target")) for form in forms}
+    per_column = summarize_stack(in_all_forms, cols, {"n_pairs": F.count("*"), **correlations}).fillna(0, ["n_pairs"])
+
+    strongest = F.array_max(F.array(*map(F.abs, forms))) - 10.0**-_TIE_DECIMALS
+    best = F.coalesce(*(F.when(F.abs(form) >= strongest, form) for form in forms))
     per_form = (
-        {"form": sql.text(form), "n_pairs": "coalesce(n_pairs, 0)", "r": f"rs[{at}]", "is_best": f"best <=> {at + 1}"}
-        for at, form in enumerate(forms)
+        {"form": F.lit(form), "n_pairs": F.col("n_pairs"), "r": F.col(form), "is_best": best.eqNullSafe(form)}
+        for form in forms
     )
-    best = F.expr(f"array_position(transform(rs, {is_strongest}), true)")
-    return per_column.withColumn("best", best).selectExpr("column_name", sql.rows(per_form))
-
-
-def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``n_pairs`` and ``r`` for every ordered pair of the columns, from one pass of matrix products."""
-    width = len(cols)
-    rows = df.selectExpr(f"{sql.doubles(map(sql.name, cols))} AS numbers")
-    per_task = rows.mapInArrow(partial(_summarize, width), "summary binary")
-    merged = gather(per_task).mapInArrow(partial(_merge, width), "summary binary")
-    n, r = pairwise.correlations(_add_up(width, (row.summary for row in merged.collect())))
-    pairs = ((a, b, int(n[i, j]), r[i, j]) for i, a in enumerate(cols) for j, b in enumerate(cols))
-    return report(df.sparkSession, pairs, "column_a string, column_b string, n_pairs bigint, r double")
-
-
-def redundant_pairs(df: DataFrame, cols: Sequence[str], threshold: float = 0.9) -> DataFrame:
-    """The pairs of columns whose absolute r reaches the threshold, marking exact opposites."""
-    strong = correlation_matrix(df, cols).where(f"column_a < column_b AND abs(r) >= {sql.number(threshold)}")
-    return strong.withColumn("exact_opposite", F.expr(f"r + 1 <= {sql.number(_OPPOSITE_TOLERANCE)}"))
-
-
-def _summarize(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    summaries = (pairwise.summarize(as_matrix(batch["numbers"], width)) for batch in batches)
-    yield pa.record_batch({"summary": [reduce(pairwise.merge, summaries, pairwise.empty(width)).tobytes()]})
-
-
-def _merge(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    packed = (summary for batch in batches for summary in batch["summary"].to_pylist())
-    total = _add_up(width, packed)
-    if total.any():
-        yield pa.record_batch({"summary": [total.tobytes()]})
+    return per_column.select("column_name", as_rows(per_form))
 
 
-def _add_up(width: int, packed: Iterable[bytes]) -> np.ndarray:
-    start = pairwise.empty(width)
-    return reduce(pairwise.merge, (np.frombuffer(summary).reshape(start.shape) for summary in packed), start)
+def _beside_target(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame:
+    labelled = df.where(numeric.is_finite(ref(target))).withColumn("_target", ref(target).cast("double"))
+    return stack_finite(labelled, cols, ["_target"])

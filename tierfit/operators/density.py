@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierfit.frames import project, report
-from tierfit.functions import numeric, sql
+from tierfit.functions import numeric
+from tierfit.functions.sql import ref
 from tierfit.operators.columns import stack_finite
 from tierfit.operators.quantiles import OrderStatistics, Quantiles
 
@@ -29,13 +30,18 @@ def histogram(df: DataFrame, col: str, bins: int | str = "auto") -> DataFrame:
         low, high = statistics.extremes(col)
         bins = _auto_bins(statistics.count(col), high - low, quartiles[2] - quartiles[0])
     else:
-        ((low, high),) = finite_extremes(df, [col])
-    bin_no = numeric.equal_width_bin(sql.name(col), low, high, bins)
-    filled = df.selectExpr(f"{bin_no} AS bin_no", "1L AS n").where("bin_no IS NOT NULL")
-    every_bin = df.sparkSession.range(0 if math.isnan(low) else bins, numPartitions=1).selectExpr("int(id) AS bin_no", "0L AS n")
-    counts = filled.unionByName(every_bin).groupBy("bin_no").agg(F.sum("n").alias("n_values"))
-    lower, upper = (f"{sql.number(low)} + {index} * {sql.number(high - low)} / {bins}" for index in ("bin_no", "(bin_no + 1)"))
-    return counts.selectExpr("bin_no", f"{lower} AS lower_edge", f"{upper} AS upper_edge", "n_values")
+        low, high = finite_extremes(df, [col])[col]
+    if math.isnan(low):
+        return report(df.sparkSession, [], "bin_no int, lower_edge double, upper_edge double, n_values bigint")
+
+    binned = df.select(numeric.equal_width_bin(ref(col), low, high, bins).alias("bin_no"), F.lit(1).alias("n_values"))
+    bin_no = F.col("bin_no")
+    return _total_by_number(binned.where(bin_no.isNotNull()), bins).select(
+        "bin_no",
+        (low + bin_no * (high - low) / bins).alias("lower_edge"),
+        (low + (bin_no + 1) * (high - low) / bins).alias("upper_edge"),
+        "n_values",
+    )
 
 
 def kernel_density(df: DataFrame, col: str, grid: int = 200) -> DataFrame:
@@ -43,25 +49,25 @@ def kernel_density(df: DataFrame, col: str, grid: int = 200) -> DataFrame:
 
     Equal values are counted first, and each then adds only to the points that its kernel reaches.
     """
-    values = stack_finite(df, [sql.name(col)]).where("value IS NOT NULL")
-    n, deviation, low, high = values.selectExpr("count(*)", "stddev_samp(value)", "min(value)", "max(value)").first()
+    values, value = stack_finite(df, [col]), F.col("value")
+    n, deviation, low, high = values.agg(F.count("*"), F.stddev_samp(value), F.min(value), F.max(value)).first()
     if low == high:
         return report(df.sparkSession, [], "point_no int, x double, density double, bandwidth double")
+
     bandwidth, step = deviation * n**-0.2, (high - low) / (grid - 1)
-    x = f"({sql.number(low)} + point_no * {sql.number(high - low)} / {grid - 1})"
-    nearest, reach = f"int((value - {sql.number(low)}) / {sql.number(step)})", math.ceil(_KERNEL_REACH * bandwidth / step) + 1
-    reached = f"explode(sequence(greatest({nearest} - {reach}, 0), least({nearest} + {reach}, {grid - 1}))) AS point_no"
+    nearest, reach = ((value - low) / step).cast("int"), math.ceil(_KERNEL_REACH * bandwidth / step) + 1
+    reached = F.sequence(F.greatest(nearest - reach, F.lit(0)), F.least(nearest + reach, F.lit(grid - 1)))
+    x = low + F.col("point_no") * (high - low) / (grid - 1)
+    z = (x - value) / bandwidth
     weights = (
         values.groupBy("value")
         .count()
-        .selectExpr("value", "count", reached)
-        .selectExpr("point_no", "count", f"({x} - value) / {sql.number(bandwidth)} AS z")
-        .selectExpr("point_no", "count * exp(-z * z / 2) AS weight")
+        .withColumn("point_no", F.explode(reached))
+        .select("point_no", (F.col("count") * F.exp(-z * z / 2)).alias("weight"))
     )
-    every_point = df.sparkSession.range(grid, numPartitions=1).selectExpr("int(id) AS point_no", "0D AS weight")
-    totals = weights.unionByName(every_point).groupBy("point_no").agg(F.sum("weight").alias("weight"))
-    density = f"weight / {sql.number(n * bandwidth * math.sqrt(2 * math.pi))}"
-    return project(totals, ["point_no"], {"x": x, "density": density, "bandwidth": sql.number(bandwidth)})
+    density = F.col("weight") / (n * bandwidth * math.sqrt(2 * math.pi))
+    curve = {"x": x, "density": density, "bandwidth": F.lit(bandwidth)}
+    return project(_total_by_number(weights, grid), ["point_no"], curve)
 
 
 def pairwise_density(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
@@ -69,24 +75,27 @@ def pairwise_density(df: DataFrame, cols: Sequence[str], bins: int = 20) -> Data
 
     Each task tallies all grids in one array, instead of emitting a row per record and pair.
     """
-    codes = (
-        f"coalesce({numeric.equal_width_bin(sql.name(column), low, high, bins)}, {bins})"
-        for column, (low, high) in zip(cols, finite_extremes(df, cols))
-    )
-    tallies = df.selectExpr(f"{sql.array(codes)} AS codes").mapInArrow(
-        partial(_tally_pairs, len(cols), bins), "pair bigint, bin_x bigint, bin_y bigint, n bigint"
+    codes = [
+        F.coalesce(numeric.equal_width_bin(ref(column), low, high, bins), F.lit(bins))
+        for column, (low, high) in finite_extremes(df, cols).items()
+    ]
+    numbered = [(number, *pair) for number, pair in enumerate(combinations(cols, 2))]
+    pairs = report(df.sparkSession, numbered, "pair int, column_x string, column_y string")
+    return (
+        df.select(F.array(*codes).alias("codes"))
+        .mapInArrow(partial(_tally_pairs, len(cols), bins), "pair int, bin_x int, bin_y int, n bigint")
+        .groupBy("pair", "bin_x", "bin_y")
+        .agg(F.sum("n").alias("n_records"))
+        .join(F.broadcast(pairs), "pair")
+        .select("column_x", "column_y", "bin_x", "bin_y", "n_records")
     )
-    cells = tallies.groupBy("pair", "bin_x", "bin_y").agg(F.sum("n").alias("n_records"))
-    pairs = list(combinations(map(sql.text, cols), 2))
-    names = {"column_x": sql.pick("int(pair)", (x for x, _ in pairs)), "column_y": sql.pick("int(pair)", (y for _, y in pairs))}
-    return project(cells, [], {**names, "bin_x": "int(bin_x)", "bin_y": "int(bin_y)", "n_records": "n_records"})
 
 
-def finite_extremes(df: DataFrame, cols: Sequence[str]) -> list[tuple[float, float]]:
+def finite_extremes(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:
     """The smallest and largest finite value of each column, NaN if it has none."""
-    values = [numeric.finite(sql.name(column)) for column in cols]
-    spans = df.selectExpr(*(f"array(min({value}), max({value}))" for value in values)).first()
-    return [(math.nan, math.nan) if low is None else (low, high) for low, high in spans]
+    values = [numeric.finite(ref(column)) for column in cols]
+    spans = df.agg(*(F.array(F.min(value), F.max(value)) for value in values)).first()
+    return {column: (math.nan, math.nan) if low is None else (low, high) for column, (low, high) in zip(cols, spans)}
 
 
 def _auto_bins(n: int, span: float, interquartile: float) -> int:
@@ -97,6 +106,13 @@ def _auto_bins(n: int, span: float, interquartile: float) -> int:
     return math.ceil(span / min(span / (math.log2(n) + 1), robust))
 
 
+def _total_by_number(df: DataFrame, size: int) -> DataFrame:
+    """Sum the second column by the first, giving every number from 0 to ``size - 1`` a row."""
+    number, amount = df.columns
+    zeros = df.sparkSession.range(size, numPartitions=1).select(F.col("id").cast("int"), F.lit(0))
+    return df.union(zeros).groupBy(number).agg(F.sum(amount).alias(amount))
+
+
 def _tally_pairs(width: int, bins: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Missing values arrive as the extra code ``bins``, whose cells are cut off at the end."""
     pairs, side = list(combinations(range(width), 2)), bins + 1
@@ -107,5 +123,5 @@ def _tally_pairs(width: int, bins: int, batches: Iterable[pa.RecordBatch]) -> It
         for tally, (x, y) in zip(tallies, pairs):
             tally += np.bincount(scaled[x] + codes[y], minlength=side * side)
     grids = tallies.reshape(-1, side, side)[:, :bins, :bins]
-    pair, bin_x, bin_y = map(np.ascontiguousarray, np.nonzero(grids))
+    pair, bin_x, bin_y = (index.astype(np.int32) for index in np.nonzero(grids))
     yield pa.record_batch({"pair": pair, "bin_x": bin_x, "bin_y": bin_y, "n": grids[pair, bin_x, bin_y]})

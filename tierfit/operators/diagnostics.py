@@ -1,35 +1,44 @@
-"""Residual diagnostics: are the errors normal, evenly spread and independent?"""
+"""Residual diagnostics: are the errors normal, evenly spread and independent?
+
+``train`` always means the rows that the models were fitted to.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from tierfit.frames import project, report, with_expressions
-from tierfit.functions import numeric, sql
-from tierfit.functions.normal import normal_quantile_steps
-from tierfit.model import Model
-from tierfit.numerics.arrays import as_matrix, ratio
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tierfit.frames import project, report
+from tierfit.functions import numeric
+from tierfit.functions.normal import with_normal_quantile
+from tierfit.functions.sql import ref
+from tierfit.model import Input, Model, engineered
+from tierfit.numerics.arrays import ratio
 from tierfit.numerics.distributions import chi2_tail
 from tierfit.numerics.least_squares import least_squares
 from tierfit.numerics.normality import jarque_bera, omnibus
 from tierfit.operators.density import histogram
-from tierfit.operators.features import standard_scales
+from tierfit.operators.features import standardize
 from tierfit.operators.moments import moments_by
 from tierfit.operators.ordering import range_sorted, with_row_number
-from tierfit.operators.profiling import QUANTILE_ACCURACY
 from tierfit.operators.scoring import predict
+from tierfit.operators.sketches import sketch_columns
+
+_QQ_SCHEMA = "model string, point_no int, n_train bigint, normal_quantile double, sample_quantile double"
+_NORMALITY_SCHEMA = """model string, n_train bigint, skew double, kurtosis double,
+    jarque_bera double, jarque_bera_p double, omnibus double, omnibus_p double"""
+_RANGE_SCHEMA = "residual string, first double, last double, steps double, squares double"
 
 
 def residuals_vs_fitted(train: DataFrame, model: Model) -> DataFrame:
     """Add ``fitted`` and ``residual``, the target minus the fitted value."""
-    return with_expressions(predict(train, model, "fitted"), {"residual": f"{sql.name(model.spec.target)} - fitted"})
+    return predict(train, model, "fitted").withColumn("residual", ref(model.spec.target) - F.col("fitted"))
 
 
 def residual_histogram(train: DataFrame, model: Model, bins: int = 40) -> DataFrame:
@@ -42,106 +51,91 @@ def qq_points(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
 
     The unique ``keys`` only spread equal values over tasks.
     """
-    values = project(df, keys, {"value": numeric.finite(sql.name(col))}).where("value IS NOT NULL")
-    ranked, n = with_row_number(values, ["value", *map(sql.name, keys)], "place")
-    points = project(ranked, ["place"], {"sample_quantile": numeric.rescaled("value", *standard_scales(ranked, ["value"])["value"])})
-    for step in normal_quantile_steps("place", f"({n + 1}L - place)", "normal_quantile"):
-        points = with_expressions(points, step)
-    return points.select("place", "sample_quantile", "normal_quantile")
+    values = project(df.where(numeric.is_finite(ref(col))), keys, {"sample_quantile": ref(col)})
+    ranked, n = with_row_number(values, ["sample_quantile", *map(ref, keys)], "place")
+    points = standardize(ranked.select("place", "sample_quantile"), ["sample_quantile"])
+    return with_normal_quantile(points, F.col("place"), n + 1 - F.col("place"), "normal_quantile")
 
 
 def approx_qq_quantiles(train: DataFrame, models: Sequence[Model], divisions: int = 200) -> DataFrame:
     """A Q-Q plot of ``divisions - 1`` points per model, from one pass of quantile sketches."""
-    shares = [point / divisions for point in range(1, divisions)]
-    sketches = (
-        {
-            "model": sql.text(model.spec.name),
-            "n_train": "count(*)",
-            "mean": f"avg(e{at})",
-            "deviation": f"IF(min(e{at}) < max(e{at}), stddev_pop(e{at}), NULL)",
-            "quantiles": f"percentile_approx(e{at}, {sql.array(map(sql.number, shares))}, {QUANTILE_ACCURACY})",
-        }
-        for at, model in enumerate(models)
-    )
-    normal = sql.array(sql.number(NormalDist().inv_cdf(share)) for share in shares)
-    return (
-        _residual_columns(train, models)
-        .selectExpr(sql.rows(sketches))
-        .selectExpr("*", f"posexplode({normal}) AS (position, normal_quantile)")
-        .selectExpr(
-            "model",
-            "position + 1 AS point_no",
-            "n_train",
-            "normal_quantile",
-            "try_divide(quantiles[position] - mean, deviation) AS sample_quantile",
-        )
-    )
+    with_residuals, residuals = _with_residuals(train, models)
+    sketches = sketch_columns(with_residuals, list(residuals), divisions).select("column_name", "quantiles")
+    rows = []
+    for residual, quantiles in sketches.collect():
+        model = residuals[residual]
+        mean = model.fit.mean_error(model.train)
+        deviation = math.sqrt(max(model.train_rmse**2 - mean**2, 0))
+        for number, value in enumerate(quantiles or [math.nan] * (divisions - 1), 1):
+            normal = NormalDist().inv_cdf(number / divisions)
+            rows.append((model.name, number, model.train.n, normal, ratio(value - mean, deviation)))
+    return report(train.sparkSession, rows, _QQ_SCHEMA)
 
 
 def durbin_watson(train: DataFrame, models: Sequence[Model], order_by: Sequence[str]) -> DataFrame:
     """Each model's Durbin-Watson statistic over all rows in one sequence. ``order_by`` must end in a unique key.
 
-    Each range of the sequence is summed in its own task. Only the ranges' sums and end points are
-    collected, to add the steps from one range to the next.
+    Each range of the sequence is summed in its own task. A window over those sums, one row per range,
+    then adds the steps from one range to the next.
     """
-    ordered = range_sorted(_residual_columns(train, models, order_by), [sql.name(column) for column in order_by])
-    residuals = ordered.selectExpr(f"{sql.array(f'e{at}' for at in range(len(models)))} AS residuals")
-    summed = residuals.mapInArrow(partial(_sum_range, len(models)), "n bigint, sums array<array<double>>")
-    ranges = sorted(summed.selectExpr("spark_partition_id() AS range_no", "n", "sums").collect())
-    first, last, steps, squares = np.array([found.sums for found in ranges]).reshape(-1, 4, len(models)).swapaxes(0, 1)
-    all_steps = steps.sum(axis=0) + ((first[1:] - last[:-1]) ** 2).sum(axis=0)
-    n = sum(found.n for found in ranges)
-    rows = ((model.spec.name, n, ratio(*sums)) for model, *sums in zip(models, all_steps, squares.sum(axis=0)))
+    with_residuals, residuals = _with_residuals(train, models)
+    ordered = range_sorted(project(with_residuals, [*order_by, *residuals]), list(map(ref, order_by)))
+    ranges = ordered.select(*residuals).mapInArrow(_sum_range, _RANGE_SCHEMA)
+    entry_step = F.zeroifnull(F.col("first") - F.lag("last").over(Window.partitionBy("residual").orderBy("range")))
+    statistics = dict(
+        ranges.withColumn("range", F.spark_partition_id())
+        .withColumn("steps", F.col("steps") + entry_step * entry_step)
+        .groupBy("residual")
+        .agg(F.try_divide(F.sum("steps"), F.sum("squares")))
+        .collect()
+    )
+    rows = [(model.name, model.train.n, statistics.get(residual)) for residual, model in residuals.items()]
     return report(train.sparkSession, rows, "model string, n_train bigint, statistic double")
 
 
 def residual_normality(train: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Skew and kurtosis of each model's residuals, with the Jarque-Bera and D'Agostino-Pearson tests."""
-    shapes = (f"IF(min(e{at}) < max(e{at}), array(skewness(e{at}), kurtosis(e{at}) + 3), NULL)" for at in range(len(models)))
-    n, *found = _residual_columns(train, models).selectExpr("count(*)", *shapes).first()
+    with_residuals, residuals = _with_residuals(train, models)
+    shapes = [F.when(numeric.varies(e), F.array(F.skewness(e), F.kurtosis(e) + 3)) for e in map(F.col, residuals)]
+    n, *found = with_residuals.agg(F.count("*"), *shapes).first()
     rows = []
     for model, shape in zip(models, found):
         skew, kurtosis = shape or (math.nan, math.nan)
-        by_moments, by_scores = jarque_bera(n, skew, kurtosis), omnibus(n, skew, kurtosis)
-        rows.append((model.spec.name, n, skew, kurtosis, by_moments, chi2_tail(by_moments, 2), by_scores, chi2_tail(by_scores, 2)))
-    schema = (
-        "model string, n_train bigint, skew double, kurtosis double, "
-        "jarque_bera double, jarque_bera_p double, omnibus double, omnibus_p double"
-    )
-    return report(train.sparkSession, rows, schema)
+        tests = {"jarque_bera": jarque_bera(n, skew, kurtosis), "omnibus": omnibus(n, skew, kurtosis)}
+        p_values = {f"{test}_p": chi2_tail(statistic, 2) for test, statistic in tests.items()}
+        rows.append({"model": model.name, "n_train": n, "skew": skew, "kurtosis": kurtosis} | tests | p_values)
+    return report(train.sparkSession, rows, _NORMALITY_SCHEMA)
 
 
 def heteroscedasticity_test(train: DataFrame, models: Sequence[Model]) -> DataFrame:
     """The studentized Breusch-Pagan test: do a model's own terms explain its squared residuals?"""
-    for model in models:
-        train = model.engineer(train)
-    with_residuals = with_expressions(train, {f"_e{at}": model.residual() for at, model in enumerate(models)})
-    designs = [model.spec.expressions(model.edges) | {model.spec.target: f"_e{at} * _e{at}"} for at, model in enumerate(models)]
-    moments = moments_by(with_residuals, (expression for design in designs for expression in design.values()), "NULL")[None]
+    with_residuals, residuals = _with_residuals(train, models)
+    designs = [model.design | {model.spec.target: Input(f"{e} * {e}")} for e, model in residuals.items()]
+    moments = moments_by(with_residuals, (column for design in designs for column in design.values()), F.lit(None))
     rows = []
     for model, design in zip(models, designs):
-        fit = least_squares(moments.select(design), model.spec.features, model.spec.target)
+        fit = least_squares(moments[None].select(design), model.spec.features, model.spec.target)
         df, statistic = max(fit.rank - 1, 0), fit.n * fit.r2
-        rows.append((model.spec.name, fit.n, df, statistic, chi2_tail(statistic, df)))
+        rows.append((model.name, fit.n, df, statistic, chi2_tail(statistic, df)))
     return report(train.sparkSession, rows, "model string, n_train bigint, df int, lm_value double, p_value double")
 
 
-def _residual_columns(train: DataFrame, models: Sequence[Model], keep: Sequence[str] = ()) -> DataFrame:
-    """The residuals of the models as ``e0``, ``e1`` and so on."""
-    for model in models:
-        train = model.engineer(train)
-    return project(train, keep, {f"e{at}": model.residual() for at, model in enumerate(models)})
+def _with_residuals(train: DataFrame, models: Sequence[Model]) -> tuple[DataFrame, dict[str, Model]]:
+    """Add one column of residuals per model, and say which is whose."""
+    residuals = {f"_residual_{number}": model for number, model in enumerate(models)}
+    columns = {residual: model.residual() for residual, model in residuals.items()}
+    return engineered(train, models).withColumns(columns), residuals
 
 
-def _sum_range(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per model: the first and last residual, the sum of squared steps and the sum of squares."""
-    n, first, last, steps, squares = 0, None, None, np.zeros(width), np.zeros(width)
+def _sum_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per column: its first and last value, the sum of its squared steps and the sum of its squares."""
+    sums = {}
     for batch in batches:
-        residuals = as_matrix(batch["residuals"], width)
-        if not n:
-            first = last = residuals[0]
-        steps += (np.diff(residuals, axis=0, prepend=[last]) ** 2).sum(axis=0)
-        squares += (residuals**2).sum(axis=0)
-        n, last = n + len(residuals), residuals[-1]
-    if n:
-        yield pa.record_batch({"n": [n], "sums": [np.stack([first, last, steps, squares]).tolist()]})
+        values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        if not sums:
+            sums = {"residual": batch.column_names, "first": values[0], "last": values[0], "steps": 0, "squares": 0}
+        sums["steps"] += (np.diff(values, axis=0, prepend=[sums["last"]]) ** 2).sum(axis=0)
+        sums["squares"] += (values**2).sum(axis=0)
+        sums["last"] = values[-1]
+    if sums:
+        yield pa.record_batch(sums)

@@ -7,51 +7,65 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierfit.frames import aggregate, project, report
-from tierfit.functions import numeric, sql
+from tierfit.frames import project, report
+from tierfit.functions.numeric import literal, to_tenths
+from tierfit.functions.sql import ref
 from tierfit.model import Model, ModelSpec
 from tierfit.numerics.arrays import ratio
-from tierfit.operators.holdout import group_holdout_summary, leave_one_group_out
+from tierfit.operators.columns import as_rows
+from tierfit.operators.holdout import group_holdout_summary, leave_one_group_out, pooled_rmse
 from tierfit.operators.inference import weakest_feature
 from tierfit.operators.ordering import with_row_number
-from tierfit.operators.scoring import errors_by_model, with_estimates
+from tierfit.operators.scoring import estimates_by_model, predict, with_estimates
 from tierfit.operators.splits import IS_TEST, IS_TRAIN, kfold_assign
 from tierfit.operators.training import with_features
 from tierfit.operators.validation import (
-    MAE,
-    MEAN_ERROR,
-    RMSE,
-    fold_spread,
     group_mean_error,
     mean_interval_half_width,
+    regression_metrics,
     train_with_folds,
 )
 from tierfit.session import side_by_side
 
+_EVALUATION_SCHEMA = """rmse double, r2 double, mae double, baseline_rmse double, cv_mean double, cv_sd double,
+    loco_mean double, loco_median double, loco_pooled double, loco_under_1 bigint, loco_n bigint, n_features int"""
+_LADDER_SCHEMA = """model string, n_features int, n_train bigint, n_test bigint, train_rmse double, test_rmse double,
+    gap_closed double, benchmark_margin double, give_or_take double, weakest_term string, weakest_p double"""
+_ABLATION_SCHEMA = "variant string, n_features int, test_rmse double, test_r2 double, unseen_group_rmse double"
 
-def evaluate_model(df: DataFrame, spec: ModelSpec, group: str, keys: Sequence[str], k: int = 5) -> DataFrame:
-    """One row: test errors, the group-mean baseline, k-fold errors and errors on unseen groups."""
-
-    def by_record() -> tuple[Model, float, tuple[float, float]]:
-        models, folds = train_with_folds(kfold_assign(df, keys, k, exact=True, among=IS_TRAIN), [spec], k)
-        (mae,) = errors_by_model(df.where(IS_TEST), models.values()).selectExpr(MAE).first()
-        return models[spec.name], mae, fold_spread(folds[spec.name])
 
-    (model, mae, across_folds), across_groups, baseline = side_by_side(
-        df.sparkSession,
-        by_record,
-        lambda: group_holdout_summary(leave_one_group_out(df, [spec], group)).first(),
+def evaluate_model(df: DataFrame, spec: ModelSpec, group: str, keys: Sequence[str], k: int = 5) -> DataFrame:
+    """One row: test errors, the group-mean baseline, k-fold errors (``cv``) and errors on unseen groups (``loco``)."""
+    spark = df.sparkSession
+    validated, baseline = side_by_side(
+        spark,
+        lambda: train_with_folds(kfold_assign(df, keys, k, exact=True, among=IS_TRAIN), [spec], k)[spec.name],
         lambda: group_mean_error(df, group, spec.target).first(),
     )
-    row = (model.test_rmse, model.test_r2, mae, baseline.rmse, *across_folds, *across_groups, len(spec.terms))
-    schema = (
-        "rmse double, r2 double, mae double, baseline_rmse double, cv_mean double, cv_sd double, loco_mean double, "
-        "loco_median double, loco_pooled double, loco_under_1 bigint, loco_n bigint, n_features int"
+    model = validated.model
+    totals = {spec.name: model.train + model.test}
+    unseen, tested = side_by_side(
+        spark,
+        lambda: group_holdout_summary(leave_one_group_out(df, [spec], group, totals)).first(),
+        lambda: regression_metrics(predict(df.where(IS_TEST), model), spec.target, "prediction").first(),
     )
-    return report(df.sparkSession, [row], schema)
+    row = {
+        "rmse": tested.rmse,
+        "r2": tested.r2,
+        "mae": tested.mae,
+        "baseline_rmse": baseline.rmse,
+        **validated.spread,
+        "loco_mean": unseen.mean_rmse,
+        "loco_median": unseen.median_rmse,
+        "loco_pooled": unseen.pooled_rmse,
+        "loco_under_1": unseen.n_under,
+        "loco_n": unseen.n_groups,
+        "n_features": len(spec.terms),
+    }
+    return report(spark, [row], _EVALUATION_SCHEMA)
 
 
 def gap_closed(model: Model, least: Model, most: Model) -> float:
@@ -62,41 +76,29 @@ def gap_closed(model: Model, least: Model, most: Model) -> float:
 def tier_accuracy_ladder(df: DataFrame, models: Sequence[Model], benchmark: float) -> DataFrame:
     """What each level of disclosure buys in accuracy. ``models`` run from the least to the most informed."""
     give_or_take = mean_interval_half_width(df.where(IS_TEST), models)
-    rows = (
-        (
-            model.spec.name,
-            len(model.spec.terms),
-            model.train.n,
-            model.test.n,
-            model.train_rmse,
-            model.test_rmse,
-            gap_closed(model, models[0], models[-1]),
-            (benchmark - model.test_rmse) / benchmark,
-            give_or_take[model.spec.name],
-            *weakest_feature(model.fit),
-        )
+    rows = [
+        {
+            "model": model.name,
+            **model.scores,
+            "gap_closed": gap_closed(model, models[0], models[-1]),
+            "benchmark_margin": (benchmark - model.test_rmse) / benchmark,
+            "give_or_take": give_or_take[model.name],
+            **weakest_feature(model.fit)._asdict(),
+        }
         for model in models
-    )
-    schema = (
-        "model string, n_features int, n_train bigint, n_test bigint, train_rmse double, test_rmse double, "
-        "gap_closed double, benchmark_margin double, give_or_take double, weakest_term string, weakest_p double"
-    )
-    return report(df.sparkSession, rows, schema)
+    ]
+    return report(df.sparkSession, rows, _LADDER_SCHEMA)
 
 
 def benchmark_comparison(df: DataFrame, model: Model, group: str, benchmark: float) -> DataFrame:
     """The model's test error beside the group-mean baseline's and the benchmark; a positive margin beats it."""
-    contenders = [
-        ("model", f"{model.test.n}L", "0L", sql.number(model.test_rmse)),
-        (f"{group}_mean", "n_scored", "n_unmatched", "rmse"),
-        ("benchmark", "NULL", "NULL", sql.number(benchmark)),
-    ]
-    rows = sql.rows(
-        {"contender": sql.text(name), "n_scored": scored, "n_unmatched": unmatched, "rmse": rmse}
-        for name, scored, unmatched, rmse in contenders
+    known = [("model", model.test.n, 0, model.test_rmse), ("benchmark", None, None, benchmark)]
+    baseline = group_mean_error(df, group, model.spec.target).withColumn("contender", F.lit(f"{group}_mean"))
+    return (
+        report(df.sparkSession, known, "contender string, n_scored bigint, n_unmatched bigint, rmse double")
+        .unionByName(baseline)
+        .withColumn("margin", (literal(benchmark) - F.col("rmse")) / benchmark)
     )
-    margin = F.expr(f"({sql.number(benchmark)} - rmse) / {sql.number(benchmark)}")
-    return group_mean_error(df, group, model.spec.target).selectExpr(rows).withColumn("margin", margin)
 
 
 def feature_ablation(df: DataFrame, pool: Model, variants: Mapping[str, Iterable[str]], group: str) -> DataFrame:
@@ -104,51 +106,53 @@ def feature_ablation(df: DataFrame, pool: Model, variants: Mapping[str, Iterable
     models = [with_features(pool, name, features) for name, features in variants.items()]
     totals = dict.fromkeys(variants, pool.train + pool.test)
     per_group = leave_one_group_out(df, [model.spec for model in models], group, totals)
-    pooling = {"rmse": "sqrt(sum(n_records * rmse * rmse) / sum(n_records))"}
-    pooled = dict(aggregate(per_group, ["model"], pooling).collect())
-    rows = ((m.spec.name, len(m.spec.terms), m.test_rmse, m.test_r2, pooled.get(m.spec.name)) for m in models)
-    schema = "variant string, n_features int, test_rmse double, test_r2 double, unseen_group_rmse double"
-    return report(df.sparkSession, rows, schema)
+    pooled = dict(per_group.groupBy("model").agg(pooled_rmse()).collect())
+    rows = [{"variant": model.name, **model.scores, "unseen_group_rmse": pooled.get(model.name)} for model in models]
+    return report(df.sparkSession, rows, _ABLATION_SCHEMA)
 
 
 def errors_by_segment(test: DataFrame, models: Sequence[Model], segment: str) -> DataFrame:
     """Each model's errors in each segment, with ``extra_rmse`` over the last model's in the same segment."""
-    metrics = {"n_test": "count(*)", "rmse": RMSE, "mae": MAE, "mean_error": MEAN_ERROR}
-    segments = aggregate(errors_by_model(test, models, [segment]), [segment, "model"], metrics)
-    of_last = f"max(IF(model = {sql.text(models[-1].spec.name)}, rmse, NULL)) OVER (PARTITION BY {sql.name(segment)})"
-    return segments.withColumn("extra_rmse", F.expr(f"rmse - {of_last}"))
+    scored = estimates_by_model(test, models, [segment])
+    metrics = regression_metrics(scored, "actual", "prediction", by=[segment, "model"])
+    of_last = F.max(F.when(F.col("model") == models[-1].name, F.col("rmse"))).over(Window.partitionBy(ref(segment)))
+    return metrics.drop("r2").withColumnRenamed("n_records", "n_test").withColumn("extra_rmse", F.col("rmse") - of_last)
 
 
 def parity_table(test: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
     """The target as ``actual`` beside each ``<model>_estimate``."""
-    estimates = sql.columns(f"{model.spec.name}_estimate" for model in models)
-    return project(with_estimates(test, models), keep, {"actual": sql.name(models[0].spec.target), **estimates})
+    estimated = with_estimates(test, models).withColumn("actual", ref(models[0].spec.target))
+    return project(estimated, [*keep, "actual", *(f"{model.name}_estimate" for model in models)])
 
 
 def example_predictions(rows: DataFrame, models: Sequence[Model], key: str, label: str) -> DataFrame:
     """``parity_table`` to one decimal, with a ``place`` from the highest actual value down."""
     examples = _rounded_parity(rows, models, [key, label])
-    placed, _ = with_row_number(examples, [F.desc("actual"), sql.name(key)], "place")
+    placed, _ = with_row_number(examples, [F.desc("actual"), ref(key)], "place")
     return project(placed, [key, "place", *examples.columns[1:]])
 
 
 def worst_example(rows: DataFrame, models: Sequence[Model], key: str, label: str) -> DataFrame:
     """Per model, the row of ``example_predictions`` that it misses by most, the highest placed on a tie."""
-    worst = []
-    for model in models:
-        miss = numeric.to_tenths(f"abs(actual - {sql.name(model.spec.name + '_estimate')})")
-        worst.append(
-            {
-                "model": sql.text(model.spec.name),
-                "n_examples": "count(*)",
-                "worst_miss": f"max({miss})",
-                "found": f"min(struct(-{miss}, -actual, {sql.name(key)}, {sql.name(label)}))",
-            }
+    actual = F.col("actual")
+    misses = as_rows(
+        {"model": F.lit(model.name), "miss": to_tenths(F.abs(actual - ref(f"{model.name}_estimate")))}
+        for model in models
+    )
+    worst_first = F.struct(-F.col("miss"), -actual, ref(key))
+    return (
+        _rounded_parity(rows, models, [key, label])
+        .select("*", misses)
+        .groupBy("model")
+        .agg(
+            F.count("*").alias("n_examples"),
+            F.max("miss").alias("worst_miss"),
+            F.min_by(ref(key), worst_first).alias(key),
+            F.min_by(ref(label), worst_first).alias(label),
         )
-    summary = _rounded_parity(rows, models, [key, label]).selectExpr(sql.rows(worst)).where("n_examples > 0")
-    return project(summary, ["model", "n_examples", "worst_miss"], {c: f"found.{sql.name(c)}" for c in (key, label)})
+    )
 
 
 def _rounded_parity(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
     parity = parity_table(rows, models, keep)
-    return project(parity, keep, {shown: numeric.to_tenths(sql.name(shown)) for shown in parity.columns[len(keep) :]})
+    return parity.withColumns({shown: to_tenths(ref(shown)) for shown in parity.columns if shown not in keep})

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.frames import project, report, with_expressions
-from tierfit.functions import numeric, sql
+from tierfit.frames import project, report
+from tierfit.functions import numeric
+from tierfit.functions.sql import ref
 from tierfit.model import Edges, ModelSpec, Term, flag_terms
 from tierfit.numerics.least_squares import INTERCEPT
 from tierfit.operators.columns import drop_columns
@@ -19,18 +22,25 @@ from tierfit.operators.ordering import with_row_number
 # The most levels that are collected, to become columns or a broadcast table.
 MAX_LEVELS = 1000
 
-Scales = Mapping[str, tuple[float | None, float | None]]
-"""The origin and the unit of each rescaled column."""
+
+class Scale(NamedTuple):
+    """The value that a rescaled column calls 0, and the distance that it calls 1. NaN if unknown."""
+
+    origin: float
+    unit: float
+
+
+Scales = Mapping[str, Scale]
 
 
 def with_terms(df: DataFrame, terms: Iterable[Term], edges: Edges | None = None) -> DataFrame:
     """Add or replace one double column per term."""
-    return with_expressions(df, {term.name: term.expression(edges) for term in terms})
+    return df.withColumns({term.name: F.expr(term.formula(edges)) for term in terms})
 
 
 def encode_fixed_levels(df: DataFrame, col: str, levels: Iterable[str]) -> DataFrame:
     """Add a 0/1 flag for each given level. Any other value, and null, joins the baseline."""
-    return with_expressions(df, {flag.name: f"int({flag.expression()})" for flag in flag_terms(col, levels)})
+    return df.withColumns({flag.name: ref(col).eqNullSafe(flag.level).cast("int") for flag in flag_terms(col, levels)})
 
 
 def one_hot_drop_first(df: DataFrame, col: str) -> DataFrame:
@@ -38,7 +48,7 @@ def one_hot_drop_first(df: DataFrame, col: str) -> DataFrame:
     levels = _few_levels(df, col)
     if levels is None:
         raise ValueError(f"{col} has over {MAX_LEVELS} levels, too many for a column each; use one_hot_text")
-    flags = {f"{col}_{level}": f"double({sql.name(col)} <=> {sql.text(level)})" for level in levels[1:]}
+    flags = {f"{col}_{level}": ref(col).eqNullSafe(level).cast("double") for level in levels[1:]}
     return project(df, [column for column in df.columns if column != col], flags)
 
 
@@ -47,7 +57,7 @@ def one_hot_text(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
 
     Gives the ``keys``, the ``flag_name`` that is set, if any, and ``flags`` with one character per flag.
     """
-    rows = project(df, keys, {"level": sql.name(col)})
+    rows = project(df, keys, {"level": ref(col)})
     levels = _few_levels(df, col)
     if levels is None:
         numbered, n_levels = with_row_number(rows.select("level").dropna().distinct(), ["level"], "level_no")
@@ -55,10 +65,12 @@ def one_hot_text(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
     else:
         numbered, n_levels = report(df.sparkSession, enumerate(levels, 1), "level_no bigint, level string"), len(levels)
         placed = rows.join(F.broadcast(numbered), "level", "left")
-    own_flag_set = f"concat(repeat('0', int(level_no) - 2), '1', repeat('0', {n_levels} - int(level_no)))"
+
+    level_no, zero = F.col("level_no").cast("int"), F.lit("0")
+    own_flag_set = F.concat(F.repeat(zero, level_no - 2), F.lit("1"), F.repeat(zero, n_levels - level_no))
     encoded = {
-        "flag_name": f"IF(level_no > 1, concat({sql.text(col + '_')}, level), NULL)",
-        "flags": f"IF(level_no > 1, {own_flag_set}, repeat('0', {n_levels - 1}))",
+        "flag_name": F.when(level_no > 1, F.concat(F.lit(f"{col}_"), "level")),
+        "flags": F.when(level_no > 1, own_flag_set).otherwise(F.repeat(zero, n_levels - 1)),
     }
     return project(placed, keys, encoded)
 
@@ -77,14 +89,14 @@ def sqrt_transform(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 def standard_scales(df: DataFrame, cols: Sequence[str]) -> Scales:
     """The mean and the population standard deviation of each column's finite values."""
-    values = [numeric.finite(sql.name(column)) for column in cols]
-    scales = df.selectExpr(*(f"array(avg({v}), IF(min({v}) < max({v}), stddev_pop({v}), 0D))" for v in values)).first()
-    return {column: tuple(scale) for column, scale in zip(cols, scales)}
+    values = [numeric.finite(ref(column)) for column in cols]
+    summaries = [F.when(numeric.varies(value), F.array(F.avg(value), F.stddev_pop(value))) for value in values]
+    return {column: Scale(*(found or (math.nan, math.nan))) for column, found in zip(cols, df.agg(*summaries).first())}
 
 
 def minmax_scales(df: DataFrame, cols: Sequence[str]) -> Scales:
     """The minimum and the range of each column's finite values."""
-    return {column: (low, high - low) for column, (low, high) in zip(cols, finite_extremes(df, cols))}
+    return {column: Scale(low, high - low) for column, (low, high) in finite_extremes(df, cols).items()}
 
 
 def standardize(df: DataFrame, cols: Sequence[str], stats: Scales | None = None, suffix: str = "") -> DataFrame:
@@ -97,25 +109,27 @@ def minmax_normalize(df: DataFrame, cols: Sequence[str], stats: Scales | None =
     return _rescale(df, cols, stats or minmax_scales(df, cols), suffix)
 
 
-def design_matrix(df: DataFrame, features: Iterable[str], intercept: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+def design_matrix(
+    df: DataFrame, features: Iterable[str], intercept: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
     """The columns in ``keep``, a ``const`` of 1 if wanted, and the features as doubles in the given order."""
-    return _with_constant(df, keep, intercept, {name: numeric.transformed(sql.name(name), "raw") for name in features})
+    return _with_constant(df, keep, intercept, {feature: ref(feature).cast("double") for feature in features})
 
 
 def tier_features(df: DataFrame, spec: ModelSpec, edges: Edges | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """The design matrix of a specification, made from raw columns with edges learned beforehand."""
-    return _with_constant(df, keep, spec.intercept, spec.expressions(edges))
+    return _with_constant(df, keep, spec.intercept, spec.columns(edges))
 
 
-def _with_constant(df: DataFrame, keep: Sequence[str], intercept: bool, inputs: Mapping[str, str]) -> DataFrame:
-    return project(df, keep, {INTERCEPT: "1D", **inputs} if intercept else inputs)
+def _with_constant(df: DataFrame, keep: Sequence[str], intercept: bool, inputs: Mapping[str, Column]) -> DataFrame:
+    return project(df, keep, {INTERCEPT: F.lit(1.0), **inputs} if intercept else inputs)
 
 
 def _rescale(df: DataFrame, cols: Sequence[str], scales: Scales, suffix: str) -> DataFrame:
-    return with_expressions(df, {column + suffix: numeric.rescaled(sql.name(column), *scales[column]) for column in cols})
+    return df.withColumns({column + suffix: numeric.rescaled(ref(column), *scales[column]) for column in cols})
 
 
 def _few_levels(df: DataFrame, col: str) -> list[str] | None:
     """The distinct values in code-point order, or None if there are too many to collect."""
-    found = df.select(sql.name(col)).where(f"{sql.name(col)} IS NOT NULL").distinct().take(MAX_LEVELS + 1)
+    found = df.select(ref(col)).where(ref(col).isNotNull()).distinct().take(MAX_LEVELS + 1)
     return sorted(level for (level,) in found) if len(found) <= MAX_LEVELS else None

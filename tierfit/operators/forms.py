@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegralType, StructField
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tierfit.frames import project, with_expressions
-from tierfit.functions import numeric, sql
+from tierfit.frames import project
+from tierfit.functions.numeric import clamped, literal
+from tierfit.functions.sql import ref
 from tierfit.model import Model, Term
 from tierfit.operators.features import with_terms
 from tierfit.operators.quantiles import ValueRange
@@ -33,9 +35,9 @@ class Form:
 
     @property
     def fields(self) -> dict[str, str]:
-        """Each field, with the SQL condition that a row's ``tier`` uses it."""
+        """Each field, with the questionnaire's answer that it gives."""
         asked_as = {flag.name: flag.source for flag in self.flags}
-        return {asked_as.get(answer, answer): self.questionnaire.reads(answer) for answer in self.questionnaire.answers}
+        return {asked_as.get(answer, answer): answer for answer in self.questionnaire.answers}
 
     @property
     def numbers(self) -> list[str]:
@@ -45,12 +47,18 @@ class Form:
 
 def fill_with_medians(df: DataFrame, ranges: Ranges) -> DataFrame:
     """Give null and NaN numbers their column's median, rounded half to even in a whole-number column."""
-    return with_expressions(df, {column: _filled(df.schema[column], known) for column, known in ranges.items()})
+    filled = {}
+    for column, known in ranges.items():
+        value, kind, median = ref(column), df.schema[column].dataType, literal(known.median)
+        default = F.rint(median) if isinstance(kind, IntegralType) else median
+        filled[column] = F.when(_is_unknown(value), default.cast(kind)).otherwise(value)
+    return df.withColumns(filled)
 
 
 def clamp_to_range(df: DataFrame, ranges: Ranges) -> DataFrame:
     """Hold numbers between their column's observed extremes. Null and NaN stay as they are."""
-    return with_expressions(df, {column: _clamped(df.schema[column], known) for column, known in ranges.items()})
+    held = {column: clamped(ref(column), known.low, known.high) for column, known in ranges.items()}
+    return df.withColumns({column: value.cast(df.schema[column].dataType) for column, value in held.items()})
 
 
 def complete_inputs(submissions: DataFrame, form: Form, ranges: Ranges, keep: Sequence[str]) -> DataFrame:
@@ -58,21 +66,19 @@ def complete_inputs(submissions: DataFrame, form: Form, ranges: Ranges, keep: Se
 
     ``n_filled`` counts the fields that took a default and ``n_clamped`` those that were out of range.
     """
-    used = {field: form.fields[field] for field in submissions.columns if field in form.fields}
-    limits = {field: ranges[field] for field in form.numbers}
-    agreed = (f"startswith(coalesce({choice}, ''), 'Yes')" for choice in ("consent", "share_ranges"))
-
-    untouched = {field: f"{sql.name(field)} IS NULL" for field in form.defaults}
-    untouched |= {field: _is_unknown(sql.name(field)) for field in limits}
-    outside = {field: _is_outside(sql.name(field), known) for field, known in limits.items()}
+    questionnaire, limits = form.questionnaire, {field: ranges[field] for field in form.numbers}
+    is_used = {field: questionnaire.reads(form.fields[field]) for field in submissions.columns if field in form.fields}
+    is_untouched = {field: _is_unknown(ref(field)) if field in limits else ref(field).isNull() for field in is_used}
+    is_outside = {field: _is_outside(ref(field), known) for field, known in limits.items()}
     counts = {
-        name: " + ".join(f"IF({used[field]} AND {condition}, 1, 0)" for field, condition in conditions.items())
-        for name, conditions in (("n_filled", untouched), ("n_clamped", outside))
+        "n_filled": _how_many(is_used[field] & untouched for field, untouched in is_untouched.items()),
+        "n_clamped": _how_many(is_used[field] & outside for field, outside in is_outside.items()),
     }
-    counted = with_expressions(with_expressions(submissions, {"tier": form.questionnaire.tier_for(*agreed)}), counts)
+    tier = questionnaire.tier_for(_chose_yes("consent"), _chose_yes("share_ranges"))
+    counted = submissions.withColumn("tier", tier).withColumns(counts)
     completed = clamp_to_range(fill_with_medians(counted, limits), limits).fillna(dict(form.defaults))
-    inputs = {field: f"IF({is_used}, {sql.name(field)}, NULL)" for field, is_used in used.items()}
-    return project(completed, [*keep, "tier"], inputs | sql.columns(counts))
+    blanked = completed.withColumns({field: F.when(used, ref(field)) for field, used in is_used.items()})
+    return project(blanked, [*keep, "tier", *is_used, *counts])
 
 
 def score_submissions(
@@ -80,23 +86,21 @@ def score_submissions(
 ) -> DataFrame:
     """Complete each submission and give it the result of ``score_answers``. An unlisted option is a fault."""
     answers = with_terms(complete_inputs(submissions, form, ranges, keep), form.flags)
-    faults = {field: f"NOT {sql.one_of(sql.name(field), options)}" for field, options in form.choices.items()}
+    faults = {field: ~ref(field).isin(*options) for field, options in form.choices.items()}
     return score_answers(answers, [models[tier.name] for tier in form.questionnaire.tiers], faults, keep)
 
 
-def _is_unknown(value: str) -> str:
-    return f"({value} IS NULL OR isnan({value}))"
+def _chose_yes(field: str) -> Column:
+    return F.coalesce(ref(field).startswith("Yes"), F.lit(False))
 
 
-def _is_outside(value: str, known: ValueRange) -> str:
-    return f"(NOT isnan({value}) AND ({value} < {sql.number(known.low)} OR {value} > {sql.number(known.high)}))"
+def _is_unknown(value: Column) -> Column:
+    return F.isnull(value) | F.isnan(value)
 
 
-def _filled(field: StructField, known: ValueRange) -> str:
-    value, median = sql.name(field.name), sql.number(known.median)
-    default = f"rint({median})" if isinstance(field.dataType, IntegralType) else median
-    return f"IF({_is_unknown(value)}, CAST({default} AS {field.dataType.simpleString()}), {value})"
+def _is_outside(value: Column, known: ValueRange) -> Column:
+    return ~F.isnan(value) & ~value.between(literal(known.low), literal(known.high))
 
 
-def _clamped(field: StructField, known: ValueRange) -> str:
-    return f"CAST({numeric.clamped(sql.name(field.name), known.low, known.high)} AS {field.dataType.simpleString()})"
+def _how_many(conditions: Iterable[Column]) -> Column:
+    return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))

@@ -8,18 +8,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tierfit.frames import cached, report, union_all
-from tierfit.functions import sql
+from tierfit.functions.sql import ref
 from tierfit.model import ModelSpec
-from tierfit.numerics.arrays import as_matrix
 from tierfit.numerics.groups import Groups, whole_groups
 from tierfit.numerics.moments import Moments
 from tierfit.operators.banded_holdout import banded_group_errors, group_errors_schema
+from tierfit.operators.moments import InputMatrix
 from tierfit.operators.quantiles import column_ranges
 from tierfit.operators.training import Holdout, refit
 
+_NOTHING = Holdout(())
+
 
 class _Everyone(NamedTuple):
     """A model's columns among the shuffled ones, and their cross-products over the whole table."""
@@ -39,7 +42,7 @@ def leave_one_group_out(
     steps needs passes for each group, so give it few groups. ``totals`` saves a pass where each model's
     moments over all rows are already known.
     """
-    stateless = [spec for spec in specs if not (spec.steps or spec.banded_terms)]
+    stateless = [spec for spec in specs if not spec.has_state]
     frames = [_by_subtraction(df, stateless, group, totals)] if stateless else []
     frames += [banded_group_errors(df, spec, group) for spec in specs if spec.banded_terms and not spec.steps]
     frames += [_by_refitting(df, spec, group) for spec in specs if spec.steps]
@@ -49,15 +52,20 @@ def leave_one_group_out(
 def group_holdout_summary(per_group: DataFrame, under: float = 1.0) -> DataFrame:
     """One row for one model's group errors: their mean and median, the pooled error, and how many are ``under``."""
     with cached(per_group.select("n_records", "rmse")) as errors:
-        mean, pooled, n_under, n_groups = errors.selectExpr(
-            "avg(rmse)",
-            "sqrt(try_divide(sum(n_records * rmse * rmse), sum(n_records)))",
-            f"count_if(rmse < {sql.number(under)})",
-            "count(*)",
+        summary = errors.agg(
+            F.avg("rmse").alias("mean_rmse"),
+            pooled_rmse().alias("pooled_rmse"),
+            F.count_if(F.col("rmse") < under).alias("n_under"),
+            F.count("*").alias("n_groups"),
         ).first()
-        median = column_ranges(errors, ["rmse"], max_cells=0)["rmse"].median
+        median = column_ranges(errors, ["rmse"], mostly_distinct=True)["rmse"].median
     schema = "mean_rmse double, median_rmse double, pooled_rmse double, n_under bigint, n_groups bigint"
-    return report(per_group.sparkSession, [(mean, median, pooled, n_under, n_groups)], schema)
+    return report(per_group.sparkSession, [summary.asDict() | {"median_rmse": median}], schema)
+
+
+def pooled_rmse() -> Column:
+    """An aggregate over group errors that gives the RMSE of all their records."""
+    return F.sqrt(F.try_divide(F.sum(F.col("n_records") * F.col("rmse") ** 2), F.sum("n_records")))
 
 
 def _by_subtraction(
@@ -69,35 +77,36 @@ def _by_subtraction(
     like a partial aggregate, so a group that holds much of the table is never gathered in one place.
     """
     if totals is None:
-        (models,) = refit(df, specs, "NULL", [Holdout(())])
-        totals = {name: model.train for name, model in models.items()}
-    means = {}
-    for spec in specs:
-        means.update(zip(spec.design().values(), totals[spec.name].select(list(spec.design())).mean))
+        totals = {name: model.train for name, model in refit(df, specs, F.lit(None), [_NOTHING])[_NOTHING].items()}
+    matrix = InputMatrix(column for spec in specs for column in spec.design().values())
+    places = {spec: matrix.places(spec.design().values()) for spec in specs}
+    moments = {spec: totals[spec.name].select(list(spec.design())) for spec in specs}
+
     # Measuring from the means keeps the subtraction precise, but only an intercept can absorb that shift.
-    origin = np.array(list(means.values())) * all(spec.intercept for spec in specs)
+    origin = np.zeros(len(matrix.inputs))
+    if all(spec.intercept for spec in specs):
+        for spec in specs:
+            origin[places[spec]] = moments[spec].mean
 
     everyone = []
     for spec in specs:
-        total = totals[spec.name].select(list(spec.design()))
-        at = np.array([list(means).index(expression) for expression in spec.design().values()])
-        used = slice(0 if spec.intercept else 1, None)
-        everyone.append(_Everyone(spec.name, [0, *(at + 1)][used], total.about(origin[at])[used, used], total.n))
+        columns, products = [0, *(1 + at for at in places[spec])], moments[spec].about(origin[places[spec]])
+        first = 0 if spec.intercept else 1
+        everyone.append(_Everyone(spec.name, columns[first:], products[first:, first:], moments[spec].n))
 
     return (
-        df.selectExpr(f"{sql.name(group)} AS key", f"{sql.doubles(means)} AS numbers")
+        df.select(ref(group).alias("key"), matrix.numbers())
         .sortWithinPartitions("key")
-        .mapInArrow(partial(_condense, origin), f"key {dict(df.dtypes)[group]}, n_records bigint, block binary")
+        .mapInArrow(partial(_condense, matrix, origin), f"key {dict(df.dtypes)[group]}, n_records bigint, block binary")
         .repartition("key")
         .sortWithinPartitions("key")
-        .mapInArrow(partial(_score, len(origin) + 1, everyone), group_errors_schema(df, group))
+        .mapInArrow(partial(_score, 1 + len(origin), everyone), group_errors_schema(df, group))
     )
 
 
-def _condense(origin: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _condense(matrix: InputMatrix, origin: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def records(batch: pa.RecordBatch) -> Groups:
-        shifted = as_matrix(batch["numbers"], len(origin)) - origin
-        return Groups.of_records(batch["key"], np.column_stack([np.ones(len(batch)), shifted]))
+        return Groups.of_records(batch["key"], np.column_stack([np.ones(len(batch)), matrix.read(batch) - origin]))
 
     for groups in whole_groups(map(records, batches), Groups.condensed):
         yield groups.condensed().packed()
@@ -107,19 +116,18 @@ def _score(width: int, everyone: Sequence[_Everyone], batches: Iterable[pa.Recor
     for groups in whole_groups((Groups.unpacked(batch, width) for batch in batches), Groups.condensed):
         for stack in groups.in_stacks():
             for model, columns, products, n in everyone:
-                errors = stack.held_out_errors(stack.rows[:, columns], stack.rows[:, 0], products, n)
+                errors = stack.held_out_errors(stack.rows.take(columns, axis=1), products, n)
                 yield pa.record_batch({"model": pa.repeat(model, len(stack)), **errors})
 
 
 def _by_refitting(df: DataFrame, spec: ModelSpec, group: str) -> DataFrame:
     """One real refit per group, for state that only the user's own code can learn."""
-    label = f"to_json(struct({sql.name(group)}))"
-    sizes = df.groupBy(sql.name(group)).count().selectExpr(sql.name(group), label, "count")
-    n_records, rows = df.count(), []
-    for key, name, size in sizes.toLocalIterator():
-        errors = (None, None)
+    own_rows, n_records, errors = Holdout(("true",)), df.count(), []
+    for key, size in df.groupBy(ref(group)).count().toLocalIterator():
+        scores = (None, None)
         if size < n_records:
-            model = refit(df, [spec], f"{label} = {sql.text(name)}", [Holdout(("true",))])[0][spec.name]
-            errors = (model.test_rmse, model.fit.mean_error(model.test))
-        rows.append((spec.name, key, size, *errors))
-    return report(df.sparkSession, rows, group_errors_schema(df, group))
+            is_own = ref(group).eqNullSafe(F.lit(key).cast(df.schema[group].dataType))
+            model = refit(df, [spec], is_own, [own_rows])[own_rows][spec.name]
+            scores = (model.test_rmse, model.fit.mean_error(model.test))
+        errors.append((spec.name, key, size, *scores))
+    return report(df.sparkSession, errors, group_errors_schema(df, group))

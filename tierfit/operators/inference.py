@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,55 +14,70 @@ from tierfit.numerics.arrays import ratio
 from tierfit.numerics.distributions import f_tail, t_critical, t_two_sided
 from tierfit.numerics.least_squares import Fit, condition_number
 
+_COEFFICIENT_SCHEMA = """model string, term string, coefficient double, std_error double,
+    t_value double, p_value double, ci_low double, ci_high double"""
+_SUMMARY_SCHEMA = """model string, n_train bigint, df_model int, df_resid bigint, train_rmse double, r2 double,
+    adj_r2 double, f_value double, f_p double, log_likelihood double, aic double, bic double, condition_number double"""
+
+
+class WeakestFeature(NamedTuple):
+    """The least significant feature, if any can be tested, and its two-sided p-value."""
+
+    weakest_term: str | None
+    weakest_p: float
+
 
 def coefficient_table(spark: SparkSession, models: Iterable[Model], alpha: float = 0.05) -> DataFrame:
     """Each term's coefficient, standard error, t, two-sided p and confidence interval."""
-    rows = []
-    for model in models:
-        fit = model.fit
-        errors, t_values, reach = fit.std_errors, fit.t_values, t_critical(alpha, fit.df_resid)
-        for term, value in fit.coefficients.items():
-            test = (t_values[term], t_two_sided(t_values[term], fit.df_resid))
-            interval = (value - reach * errors[term], value + reach * errors[term])
-            rows.append((model.spec.name, term, value, errors[term], *test, *interval))
-    schema = "model string, term string, coefficient double, std_error double, t_value double, p_value double, ci_low double, ci_high double"
-    return report(spark, rows, schema)
+    return report(spark, (row for model in models for row in _coefficients(model, alpha)), _COEFFICIENT_SCHEMA)
 
 
 def fit_summary(spark: SparkSession, models: Iterable[Model]) -> DataFrame:
     """How well each model fits its training rows, with information criteria and conditioning."""
-    schema = (
-        "model string, n_train bigint, df_model int, df_resid bigint, train_rmse double, r2 double, adj_r2 double, "
-        "f_value double, f_p double, log_likelihood double, aic double, bic double, condition_number double"
-    )
-    return report(spark, map(_summary, models), schema)
+    return report(spark, map(_summary, models), _SUMMARY_SCHEMA)
 
 
-def weakest_feature(fit: Fit) -> tuple[str | None, float]:
-    """The least significant feature and its p-value; the first by name on a tie."""
+def weakest_feature(fit: Fit) -> WeakestFeature:
+    """The feature with the smallest absolute t; the first by name on a tie."""
     t_values = fit.t_values
     tested = [(abs(t_values[feature]), feature) for feature in fit.features if not math.isnan(t_values[feature])]
     t_value, feature = min(tested, default=(math.nan, None))
-    return feature, t_two_sided(t_value, fit.df_resid)
+    return WeakestFeature(feature, t_two_sided(t_value, fit.df_resid))
+
+
+def _coefficients(model: Model, alpha: float) -> Iterator[dict]:
+    fit = model.fit
+    errors, t_values, reach = fit.std_errors, fit.t_values, t_critical(alpha, fit.df_resid)
+    for term, value in fit.coefficients.items():
+        yield {
+            "model": model.name,
+            "term": term,
+            "coefficient": value,
+            "std_error": errors[term],
+            "t_value": t_values[term],
+            "p_value": t_two_sided(t_values[term], fit.df_resid),
+            "ci_low": value - reach * errors[term],
+            "ci_high": value + reach * errors[term],
+        }
 
 
-def _summary(model: Model) -> tuple:
+def _summary(model: Model) -> dict:
     fit = model.fit
     df_model = max(fit.rank - fit.has_intercept, 0)
     f_value = ratio(ratio(fit.sst - fit.ssr, df_model), fit.variance)
     log_likelihood = -fit.n / 2 * (math.log(2 * math.pi * fit.ssr / fit.n) + 1) if fit.ssr > 0 else math.nan
-    return (
-        model.spec.name,
-        fit.n,
-        df_model,
-        fit.df_resid,
-        model.train_rmse,
-        fit.r2,
-        1 - (1 - fit.r2) * ratio(fit.n - fit.has_intercept, fit.df_resid),
-        f_value,
-        f_tail(f_value, df_model, fit.df_resid),
-        log_likelihood,
-        2 * fit.rank - 2 * log_likelihood,
-        fit.rank * math.log(max(fit.n, 1)) - 2 * log_likelihood,
-        condition_number(model.train, fit.features, fit.has_intercept),
-    )
+    return {
+        "model": model.name,
+        "n_train": fit.n,
+        "df_model": df_model,
+        "df_resid": fit.df_resid,
+        "train_rmse": model.train_rmse,
+        "r2": fit.r2,
+        "adj_r2": 1 - (1 - fit.r2) * ratio(fit.n - fit.has_intercept, fit.df_resid),
+        "f_value": f_value,
+        "f_p": f_tail(f_value, df_model, fit.df_resid),
+        "log_likelihood": log_likelihood,
+        "aic": 2 * fit.rank - 2 * log_likelihood,
+        "bic": fit.rank * math.log(max(fit.n, 1)) - 2 * log_likelihood,
+        "condition_number": condition_number(model.train, fit.features, fit.has_intercept),
+    }

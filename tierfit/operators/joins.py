@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.functions import sql
+from tierfit.frames import project
+from tierfit.functions.sql import ref
 
 # A key with more rows than this is spread over all shuffle partitions.
 HOT_KEY_ROWS = 100_000
@@ -15,28 +16,29 @@ HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1000
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
     """Join ``facts`` to a ``lookup`` of any size that has one row per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A first pass finds the hot keys.
-    Their fact rows are salted by the ``spread_by`` columns and their lookup rows copied to each salt.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A first pass finds the hot keys. Their
+    fact rows are salted by the ``spread_by`` columns and their lookup rows copied to each salt. Adaptive
+    execution does not split a skewed partition by itself when the lookup has just been aggregated.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}")
-    quoted = [sql.name(key) for key in keys]
-    if facts.select(*quoted).dtypes != lookup.select(*quoted).dtypes:
+    if project(facts, keys).dtypes != project(lookup, keys).dtypes:
         raise TypeError(f"Both sides must hold {', '.join(keys)} with the same types")
 
-    digest = f"xxhash64({', '.join(quoted)})"
-    sizes = facts.groupBy(F.expr(f"{digest} AS digest")).count().where(f"count > {HOT_KEY_ROWS}")
-    hot = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    digest = F.xxhash64(*map(ref, keys))
+    sizes = facts.groupBy(digest.alias("digest")).count().where(F.col("count") > HOT_KEY_ROWS)
+    hot = [key.digest for key in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
     if not hot:
         return facts.join(lookup, list(keys), how)
 
-    is_hot = f"{digest} IN ({', '.join(f'{key.digest}L' for key in hot)})"
     # Several salts per partition even out the salts that hash to the same one.
-    salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own_salt = f"IF({is_hot}, pmod(hash({', '.join(map(sql.name, spread_by))}), {salts}), 0)"
-    every_salt = f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))"
-    salted = facts.withColumn("_salt", F.expr(own_salt))
-    return salted.join(lookup.withColumn("_salt", F.expr(every_salt)), [*keys, "_salt"], how).drop("_salt")
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = F.when(digest.isin(hot), 4 * partitions).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*map(ref, spread_by)), n_salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

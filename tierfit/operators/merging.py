@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierfit.frames import aggregate, project
-from tierfit.functions import sql
+from tierfit.functions.sql import ref
 from tierfit.operators.joins import lookup_join
 
 
@@ -16,9 +17,9 @@ def newest_rows(df: DataFrame, keys: Sequence[str], newest_by: Sequence[str], ro
 
     The winner is aggregated and joined back, where a window would put a whole key in one task.
     """
-    version = f"struct({', '.join(map(sql.name, newest_by))})"
-    winners = aggregate(df, keys, {"_newest": f"max({version})"})
-    return project(lookup_join(df, winners, keys, "inner", row_id).where(f"{version} >= _newest"), df.columns)
+    version = F.struct(*map(ref, newest_by))
+    winners = aggregate(df, keys, {"_newest": F.max(version)})
+    return project(lookup_join(df, winners, keys, "inner", row_id).where(version >= F.col("_newest")), df.columns)
 
 
 def unreplaced_rows(stored: DataFrame, updates: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:

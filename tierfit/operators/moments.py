@@ -1,80 +1,137 @@
-"""The one pass over the rows that model fitting needs."""
+"""Passes that reduce a table to a few small matrices, which is all that fitting a linear model needs.
+
+Spark computes each row's inputs, and every task multiplies out its own Arrow batches. As SQL aggregates,
+the hundreds of cross-products of a wide design would be too many for whole-stage code generation.
+"""
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierfit.functions import sql
-from tierfit.numerics.arrays import as_matrix
+from tierfit.model import Input, Model, engineered
+from tierfit.numerics.arrays import as_matrix, band_codes
+from tierfit.numerics.least_squares import Fit
 from tierfit.numerics.moments import Moments
+from tierfit.numerics.pairwise import PairwiseMoments
+
+# Task summaries are merged by at most this many tasks, so what is collected does not grow with the table.
+MERGE_TASKS = 128
 
-# Task summaries are merged by this many tasks, so what is collected does not grow with the table.
-MERGE_TASKS = 32
+Summary = Moments | PairwiseMoments
 
-_SUMMARY = "part string, n bigint, mean binary, centred binary"
+_SUMMARY_SCHEMA = "part string, summary binary"
 
 
-def moments_by(df: DataFrame, expressions: Iterable[str], part: str) -> dict[str | None, Moments]:
-    """The moments of the SQL expressions within each part of the rows, such as a side or a fold.
+class InputMatrix:
+    """Distinct inputs as the columns of a matrix.
+
+    Spark computes each formula once and the task applies the band edges. So a column that is banded in
+    many ways, as under k-fold validation, is sent once and adds nothing to the generated code.
+    """
 
-    ``part`` is a SQL expression with few values, which are keyed as text. Each column is named by its
-    expression, and equal expressions are computed once. A part without rows reads as empty moments.
+    def __init__(self, inputs: Iterable[Input]) -> None:
+        self.inputs = tuple(dict.fromkeys(inputs))
+        self._formulas = list(dict.fromkeys(formula for formula, _ in self.inputs))
+        self._sources = [self._formulas.index(formula) for formula, _ in self.inputs]
+        self._edges = {at: edges for at, (_, edges) in enumerate(self.inputs) if edges is not None}
+
+    def numbers(self) -> Column:
+        """The array column ``numbers`` that ``read`` takes."""
+        return sql.doubles(self._formulas).alias("numbers")
+
+    def places(self, inputs: Iterable[Input]) -> list[int]:
+        """Where some of the inputs stand in the matrix."""
+        return [self.inputs.index(wanted) for wanted in inputs]
+
+    def read(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The matrix of one batch."""
+        values = as_matrix(batch["numbers"], len(self._formulas))
+        if not self._edges:
+            return values
+        matrix = values.take(self._sources, axis=1)
+        for at, edges in self._edges.items():
+            matrix[:, at] = band_codes(matrix[:, at].copy(), edges)
+        return matrix
+
+
+def moments_by(
+    df: DataFrame, inputs: Iterable[Input], part: Column, kind: type[Summary] = Moments
+) -> dict[str | None, Summary]:
+    """The moments of the inputs within each part of the rows, such as a side or a fold, from one pass.
+
+    ``part`` must have few values, which are keyed as text. A part without rows reads as empty moments.
     """
-    columns = tuple(dict.fromkeys(expressions))
-    rows = df.selectExpr(f"string({part}) AS part", f"{sql.doubles(columns)} AS numbers")
-    per_task = rows.mapInArrow(partial(_summarize, columns), _SUMMARY)
-    merged = gather(per_task).mapInArrow(partial(_merge, columns), _SUMMARY)
-    return _add_up(columns, merged.collect())
+    matrix = InputMatrix(inputs)
+    summaries = (
+        df.select(part.cast("string").alias("part"), matrix.numbers())
+        .mapInArrow(partial(_summarize, kind, matrix), _SUMMARY_SCHEMA)
+        .repartition(merge_task())
+        .mapInArrow(partial(_merge, kind, matrix.inputs), _SUMMARY_SCHEMA)
+    )
+    return _add_up(kind, matrix.inputs, summaries.collect())
 
 
 def moments_of(df: DataFrame, columns: Iterable[str]) -> Moments:
     """The moments of the named columns over all rows."""
-    quoted = sql.columns(columns)
-    return moments_by(df, quoted.values(), "NULL")[None].select(quoted)
+    inputs = {column: Input(sql.name(column)) for column in columns}
+    return moments_by(df, inputs.values(), F.lit(None))[None].select(inputs)
+
+
+def mean_over_rows(
+    df: DataFrame, models: Sequence[Model], measure: Callable[[Fit, np.ndarray], np.ndarray]
+) -> list[float]:
+    """For each model, the mean of a measure of its design rows, from one pass; NaN without rows."""
+    matrix = InputMatrix(column for model in models for column in model.design.values())
+    fits = [(model.fit, matrix.places(model.design.values())) for model in models]
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = matrix.read(batch)
+            totals = [measure(fit, rows.take(places, axis=1)).sum() for fit, places in fits]
+            yield pa.record_batch({"model_no": range(len(fits)), "n": [len(rows)] * len(fits), "total": totals})
+
+    totals = engineered(df, models).select(matrix.numbers()).mapInArrow(add_up, "model_no long, n long, total double")
+    means = dict(totals.groupBy("model_no").agg(F.sum("total") / F.sum("n")).collect())
+    return [means.get(number, math.nan) for number in range(len(models))]
 
 
-def gather(summaries: DataFrame) -> DataFrame:
-    """Deal the summaries of any number of tasks into at most ``MERGE_TASKS`` partitions."""
-    return summaries.repartition(F.expr(f"spark_partition_id() % {MERGE_TASKS}"))
+def merge_task() -> Column:
+    """Which of the ``MERGE_TASKS`` the present task hands its summary to."""
+    return F.spark_partition_id() % MERGE_TASKS
 
 
-def _summarize(columns: tuple[str, ...], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = defaultdict(partial(Moments.empty, columns))
+def _summarize(kind: type[Summary], matrix: InputMatrix, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = defaultdict(partial(kind.empty, matrix.inputs))
     for batch in batches:
-        rows = as_matrix(batch["numbers"], len(columns))
+        rows = matrix.read(batch)
         parts = batch["part"].dictionary_encode(null_encoding="encode")
         codes = parts.indices.to_numpy()
         for code, part in enumerate(parts.dictionary.to_pylist()):
-            totals[part] += Moments.of(columns, rows[codes == code])
-    yield from _as_batches(totals)
+            totals[part] += kind.of(matrix.inputs, rows.compress(codes == code, axis=0))
+    yield _as_batch(totals)
 
 
-def _merge(columns: tuple[str, ...], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield from _as_batches(_add_up(columns, (summary for batch in batches for summary in batch.to_pylist())))
+def _merge(kind: type[Summary], inputs: Sequence[Input], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    summaries = (summary.values() for batch in batches for summary in batch.to_pylist())
+    yield _as_batch(_add_up(kind, inputs, summaries))
 
 
-def _add_up(columns: tuple[str, ...], summaries: Iterable) -> dict[str | None, Moments]:
-    totals = defaultdict(partial(Moments.empty, columns))
-    for summary in summaries:
-        centred = np.frombuffer(summary["centred"]).reshape(len(columns), len(columns))
-        totals[summary["part"]] += Moments(columns, summary["n"], np.frombuffer(summary["mean"]), centred)
+def _add_up(kind: type[Summary], inputs: Sequence[Input], summaries: Iterable) -> dict[str | None, Summary]:
+    totals = defaultdict(partial(kind.empty, inputs))
+    for part, packed in summaries:
+        totals[part] += kind.from_array(inputs, np.frombuffer(packed))
     return totals
 
 
-def _as_batches(totals: dict[str | None, Moments]) -> Iterator[pa.RecordBatch]:
-    if totals:
-        yield pa.record_batch(
-            {
-                "part": pa.array(list(totals), pa.string()),
-                "n": [total.n for total in totals.values()],
-                "mean": [total.mean.tobytes() for total in totals.values()],
-                "centred": [total.centred.tobytes() for total in totals.values()],
-            }
-        )
+def _as_batch(totals: dict[str | None, Summary]) -> pa.RecordBatch:
+    packed = [total.to_array().tobytes() for total in totals.values()]
+    return pa.record_batch({"part": pa.array(list(totals), pa.string()), "summary": pa.array(packed, pa.binary())})

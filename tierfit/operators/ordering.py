@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tierfit.frames import frozen, report
-from tierfit.functions import hashing, sql
+from tierfit.frames import cached, frozen, project, report
+from tierfit.functions.hashing import HASH_DIGITS, shuffle_key
+from tierfit.functions.sql import ref
 
 # A range of the shuffled order is listed key by key once it has no more keys than this.
 MAX_LISTED_KEYS = 20_000
 
 _DIGITS_PER_PASS = 3
-_HASH_DIGITS = 32
 
 
 def range_sorted(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
@@ -30,68 +31,78 @@ def with_row_number(df: DataFrame, order_by: Sequence[Column | str], name: str)
     Each range is numbered in its own task and shifted by the sizes of the ranges before it. The
     ranges come from a sample, so they are checkpointed before they are counted.
     """
-    ranges = frozen(
-        range_sorted(df, order_by).selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _slot")
-    )
-    sizes = sorted(ranges.groupBy("_range").agg(F.min("_slot").alias("first"), F.count("*").alias("n")).collect())
-    starts = accumulate((size.n for size in sizes), initial=1)
-    shifts = report(
-        df.sparkSession, ((size["_range"], start - size.first) for size, start in zip(sizes, starts)), "_range int, _shift bigint"
-    )
-    numbered = ranges.join(F.broadcast(shifts), "_range").withColumn(name, F.expr("_slot + _shift"))
-    return numbered.drop("_range", "_slot", "_shift"), sum(size.n for size in sizes)
-
-
-class ShuffledOrder:
-    """Rows, or their distinct keys, ordered by a seeded hash of the keys and then by the keys.
-
-    Cutting this order gives splits of exact sizes. Only the keys at the cuts are looked up, by counting
-    ever longer hash prefixes; each row then compares itself with them, so no row is sorted or shuffled.
-    Rows with equal keys stay together, so sizes are exact when keys are unique.
+    positions = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
+    ranges = frozen(range_sorted(df, order_by).withColumns(positions))
+    n_rows, shifts = 0, []
+    for number, first_slot, size in sorted(ranges.groupBy("_range").agg(F.min("_slot"), F.count("*")).collect()):
+        shifts.append((number, n_rows + 1 - first_slot))
+        n_rows += size
+    shifted = ranges.join(F.broadcast(report(df.sparkSession, shifts, "_range int, _shift bigint")), "_range")
+    return shifted.withColumn(name, F.col("_slot") + F.col("_shift")).drop(*positions, "_shift"), n_rows
+
+
+class ShuffledRuns(NamedTuple):
+    """Keys ordered by their seeded hash, then by themselves, and cut into consecutive runs.
+
+    ``firsts`` holds the hash and the keys at which each run but the first begins.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], seed: int | str, distinct: bool = False) -> None:
-        self._keys = [sql.name(key) for key in keys]
-        self._hash = hashing.shuffle_key(self._keys, seed)
-        members = df.select(*self._keys)
-        self._types = [field.dataType for field in members.schema]
-        self._members = (members.distinct() if distinct else members).selectExpr(f"{self._hash} AS _hash", "*")
-        self._top_ranges = _count_prefixes(self._members, _DIGITS_PER_PASS)
-        self.size = sum(found["count"] for found in self._top_ranges)
-
-    def run_number(self, starts: Sequence[int]) -> Column:
-        """For each row, how many of the zero-based places ``starts`` are at or before its own."""
-        own = F.expr(f"struct({self._hash}, {', '.join(self._keys)})")
-        passed = []
-        for digest, *keys, _ in self._members_at([start for start in starts if start < self.size]):
-            passed.append(F.struct(F.lit(digest), *(F.lit(key).cast(kind) for key, kind in zip(keys, self._types))))
-        return sum(((own >= cut).cast("int") for cut in passed), F.lit(0))
-
-    def _members_at(self, places: Sequence[int]) -> list[Row]:
-        if not places:
-            return []
-        found = [_descend(self._top_ranges, "", place) for place in places]
-        digits = _DIGITS_PER_PASS
-        while True:
-            inside = self._members.where(sql.one_of(f"left(_hash, {digits})", (row[0] for row, _ in found)))
-            if digits >= _HASH_DIGITS or max(row["count"] for row, _ in found) <= MAX_LISTED_KEYS:
-                listed = sorted(inside.groupBy("_hash", *self._keys).count().collect(), key=_nulls_first)
-                return [_descend(listed, row[0], place)[0] for row, place in found]
-            digits += _DIGITS_PER_PASS
-            ranges = _count_prefixes(inside, digits)
-            found = [_descend(ranges, row[0], place) for row, place in found]
-
-
-def _count_prefixes(members: DataFrame, digits: int) -> list[Row]:
-    return sorted(members.groupBy(F.expr(f"left(_hash, {digits}) AS _hash")).count().collect())
-
-
-def _descend(ranges: Sequence[Row], prefix: str, place: int) -> tuple[Row, int]:
-    """Among the ascending ranges under ``prefix``, the one that holds ``place``, and the place within it."""
-    under = [row for row in ranges if row[0].startswith(prefix)]
-    starts = list(accumulate((row["count"] for row in under), initial=0))
-    at = bisect_right(starts, place) - 1
-    return under[at], place - starts[at]
+    keys: Sequence[str]
+    seed: int | str
+    size: int
+    firsts: list[Column]
+
+    def assign(self, df: DataFrame, output: str) -> DataFrame:
+        """Add each row's run, counted from 0. A row only compares itself with the cuts, so none is shuffled."""
+        own = F.struct("_hash", *map(ref, self.keys))
+        run = sum(((own >= first).cast("int") for first in self.firsts), F.lit(0))
+        return df.withColumn("_hash", shuffle_key(self.keys, self.seed)).withColumn(output, run).drop("_hash")
+
+
+def shuffled_runs(
+    members: DataFrame, keys: Sequence[str], seed: int | str, starts: Callable[[int], Sequence[int]]
+) -> ShuffledRuns:
+    """Shuffle the members and cut them at the zero-based places that ``starts`` gives for their number.
+
+    Nothing is sorted: the keys at the cuts are found by counting ever longer prefixes of the hashes.
+    Members with equal keys stay together, so the runs have exact sizes when keys are unique.
+    """
+    with cached(project(members, keys)) as only_keys:
+        hashed = only_keys.select(shuffle_key(keys, seed).alias("_hash"), "*")
+        top_ranges = _count_prefixes(hashed, _DIGITS_PER_PASS)
+        size = sum(found["count"] for found in top_ranges)
+        places = [_Place("", start).within(top_ranges) for start in starts(size) if start < size]
+        found = _members_at(hashed, places, _DIGITS_PER_PASS) if places else []
+    firsts = [F.struct(*(F.lit(row[field.name]).cast(field.dataType) for field in hashed.schema)) for row in found]
+    return ShuffledRuns(keys, seed, size, firsts)
+
+
+class _Place(NamedTuple):
+    """The member at ``offset`` among those whose hash starts with ``prefix``, as counted in the row ``found``."""
+
+    prefix: str
+    offset: int
+    found: Row | None = None
+
+    def within(self, ranges: Sequence[Row]) -> _Place:
+        """The same place, in the one of some finer, ascending ranges that holds it."""
+        finer = [row for row in ranges if row["_hash"].startswith(self.prefix)]
+        starts = list(accumulate((row["count"] for row in finer), initial=0))
+        at = bisect_right(starts, self.offset) - 1
+        return _Place(finer[at]["_hash"], self.offset - starts[at], finer[at])
+
+
+def _members_at(hashed: DataFrame, places: Sequence[_Place], digits: int) -> list[Row]:
+    nearby = hashed.where(F.substring("_hash", 1, digits).isin([place.prefix for place in places]))
+    if digits < HASH_DIGITS and max(place.found["count"] for place in places) > MAX_LISTED_KEYS:
+        ranges = _count_prefixes(nearby, digits + _DIGITS_PER_PASS)
+        return _members_at(hashed, [place.within(ranges) for place in places], digits + _DIGITS_PER_PASS)
+    listed = sorted(nearby.groupBy(*map(ref, hashed.columns)).count().collect(), key=_nulls_first)
+    return [place.within(listed).found for place in places]
+
+
+def _count_prefixes(hashed: DataFrame, digits: int) -> list[Row]:
+    return sorted(hashed.groupBy(F.substring("_hash", 1, digits).alias("_hash")).count().collect())
 
 
 def _nulls_first(row: Row) -> list[tuple]:

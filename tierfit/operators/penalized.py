@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tierfit.frames import report
 from tierfit.model import Model, ModelSpec
-from tierfit.numerics.arrays import ratio
 from tierfit.numerics.lasso import lasso_path, penalty_grid
-from tierfit.numerics.least_squares import least_squares
-from tierfit.operators.scoring import leverage
+from tierfit.numerics.least_squares import Fit, least_squares
+from tierfit.operators.moments import mean_over_rows
 from tierfit.operators.validation import train_with_folds
 
+_RIDGE_SCHEMA = """model string, alpha double, term string, coefficient double,
+    loo_rmse double, test_rmse double, chosen boolean"""
+_LASSO_SCHEMA = """step_no int, term string, alpha double, coefficient double,
+    cv_mse double, test_rmse double, chosen boolean"""
+
 
 def ridge_cv(train: DataFrame, models: Iterable[Model], alphas: Sequence[float] = (0.1, 1.0, 10.0)) -> DataFrame:
     """Refit trained models with each ridge penalty, and choose the smallest with the best leave-one-out error.
@@ -24,50 +28,51 @@ def ridge_cv(train: DataFrame, models: Iterable[Model], alphas: Sequence[float]
     Leaving a row out turns its residual ``e`` into ``e / (1 - leverage)``, so one more pass over the
     training rows gives the exact error of all these refits.
     """
-    alphas, variants = sorted(alphas), []
-    for model in models:
-        spec, train = model.spec, model.engineer(train)
-        variants += [replace(model, fit=least_squares(model.train, spec.features, spec.target, spec.intercept, alpha)) for alpha in alphas]
-    left_out = train.select(
-        *(F.try_divide(F.expr(v.residual()), 1 - leverage(v.fit, v.inputs)).alias(f"e{at}") for at, v in enumerate(variants))
-    )
-    errors = np.array(left_out.selectExpr(*(f"sqrt(avg({e} * {e}))" for e in left_out.columns)).first(), float)
+    alphas = sorted(map(float, alphas))
+    variants = [_with_ridge(model, alpha) for model in models for alpha in alphas]
+    errors = np.sqrt(mean_over_rows(train, variants, _squared_error_when_left_out))
 
     rows = []
-    for start in range(0, len(variants), len(alphas)):
-        own = errors[start : start + len(alphas)]
-        best = _first_near_lowest(own, 1e-9)
-        for at, (alpha, variant) in enumerate(zip(alphas, variants[start:])):
-            scores = (own[at], variant.test_rmse, at == best)
-            rows += [(variant.spec.name, float(alpha), *term, *scores) for term in variant.fit.coefficients.items()]
-    schema = "model string, alpha double, term string, coefficient double, loo_rmse double, test_rmse double, chosen boolean"
-    return report(train.sparkSession, rows, schema)
+    for own_variants, own_errors in zip(batched(variants, len(alphas)), batched(errors, len(alphas))):
+        best = alphas[_first_near_lowest(own_errors, tolerance=1e-9)]
+        for alpha, variant, error in zip(alphas, own_variants, own_errors):
+            scores = (error, variant.test_rmse, alpha == best)
+            rows += [(variant.name, alpha, term, value, *scores) for term, value in variant.fit.coefficients.items()]
+    return report(train.sparkSession, rows, _RIDGE_SCHEMA)
 
 
 def lasso_cv(df: DataFrame, spec: ModelSpec, k: int = 5, steps: int = 100, floor: float = 1e-3) -> DataFrame:
     """Trace the lasso path and choose the largest penalty with the best k-fold error.
 
-    ``df`` needs ``side`` and, for its training rows, ``fold``. All paths are solved from one pass.
+    ``df`` needs a ``fold``, which is null for its test rows. All paths are solved from one pass.
     """
     if not spec.intercept:
         raise ValueError("The lasso is fitted with an intercept")
-    models, folds = train_with_folds(df, [spec], k)
-    model, formula = models[spec.name], (spec.features, spec.target)
-    alphas = penalty_grid(model.train, *formula, steps, floor)
-    fold_errors = [
-        [ratio(fit.squared_error(fold.test), fold.test.n) for fit in lasso_path(fold.train, *formula, alphas)]
-        for fold in folds[spec.name]
-    ]
-    cv_mse = np.mean(fold_errors, axis=0)
-    best = _first_near_lowest(cv_mse, 1e-6)
+    model, folds = train_with_folds(df, [spec], k)[spec.name]
+    alphas = penalty_grid(model.train, spec.features, spec.target, steps, floor)
+
+    def path(fitted: Model) -> list[Fit]:
+        return lasso_path(fitted.train, spec.features, spec.target, alphas)
 
+    cv_mse = np.mean([[fit.rmse_on(fold.test) ** 2 for fit in path(fold)] for fold in folds], axis=0)
+    best = _first_near_lowest(cv_mse, tolerance=1e-6)
     rows = []
-    for step, (alpha, fit) in enumerate(zip(alphas, lasso_path(model.train, *formula, alphas))):
+    for step, (alpha, fit) in enumerate(zip(alphas, path(model))):
         scores = (cv_mse[step], fit.rmse_on(model.test), step == best)
-        rows += [(step, term, alpha, coefficient, *scores) for term, coefficient in fit.coefficients.items()]
-    schema = "step_no int, term string, alpha double, coefficient double, cv_mse double, test_rmse double, chosen boolean"
-    return report(df.sparkSession, rows, schema)
+        rows += [(step, term, alpha, value, *scores) for term, value in fit.coefficients.items()]
+    return report(df.sparkSession, rows, _LASSO_SCHEMA)
+
+
+def _with_ridge(model: Model, alpha: float) -> Model:
+    spec = model.spec
+    return replace(model, fit=least_squares(model.train, spec.features, spec.target, spec.intercept, ridge=alpha))
+
+
+def _squared_error_when_left_out(fit: Fit, design: np.ndarray) -> np.ndarray:
+    features, target = design[:, :-1], design[:, -1]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return ((target - fit.constant - features @ fit.slopes) / (1 - fit.leverage(features))) ** 2
 
 
-def _first_near_lowest(errors: np.ndarray, tolerance: float) -> int:
-    return int(np.argmax(errors <= errors.min() * (1 + tolerance)))
+def _first_near_lowest(errors: Sequence[float], tolerance: float) -> int:
+    return int(np.argmax(np.less_equal(errors, np.min(errors) * (1 + tolerance))))

@@ -4,112 +4,78 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.frames import report
-from tierfit.functions import numeric, sql
-from tierfit.operators.columns import columns_of_kind, stack_finite, summarize_columns
-from tierfit.operators.correlation import pearson
+from tierfit.frames import project, report
+from tierfit.functions import numeric
+from tierfit.functions.sql import ref
+from tierfit.operators.columns import as_rows, columns_of_kind, stack_finite, summarize_stack
+from tierfit.operators.correlation import pairwise_moments
 from tierfit.operators.quantiles import OrderStatistics, Quantiles
+from tierfit.session import side_by_side
 
-# Approximate quantiles are off by at most one part in this many, by rank.
-QUANTILE_ACCURACY = 5000
-# Distinct-count sketches have 2 ** 14 registers, for a standard error under 1%.
-_SKETCH_BITS = 14
+_PROFILE_SCHEMA = """column_name string, column_no int, data_type string, kind string, n_rows bigint, n_missing bigint,
+    mean double, sd double, min_value double, q25 double, q50 double, q75 double, max_value double, target_r double"""
+_FIVE_NUMBERS = ("min_value", "q25", "q50", "q75", "max_value")
 
 
 def schema_profile(df: DataFrame) -> DataFrame:
     """Each column's name, number, type and kind, with the table's number of rows."""
-    shape = df.agg(F.count("*").alias("n_rows"))
-    described = (
-        {"column_name": sql.text(column), "column_no": str(number), "data_type": sql.text(data_type), "kind": sql.text(kind)}
-        for number, (column, data_type, kind) in enumerate(_described_columns(df), 1)
-    )
-    return shape.selectExpr(sql.rows(described), "n_rows")
+    described = ({name: F.lit(value) for name, value in column.items()} for column in _layout(df))
+    return df.agg(F.count("*").alias("n_rows")).select(as_rows(described), "n_rows")
 
 
 def dataset_provenance(df: DataFrame, group: str, time: str) -> DataFrame:
     """One row: the number of records and of distinct groups, and the first and last time."""
-    return df.selectExpr(
-        "count(*) AS n_records",
-        f"count(DISTINCT {sql.name(group)}) AS n_groups",
-        f"min({sql.name(time)}) AS time_min",
-        f"max({sql.name(time)}) AS time_max",
+    return df.agg(
+        F.count("*").alias("n_records"),
+        F.count_distinct(ref(group)).alias("n_groups"),
+        F.min(ref(time)).alias("time_min"),
+        F.max(ref(time)).alias("time_max"),
     )
 
 
-def describe_numeric(df: DataFrame, target: str | None = None) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each numeric column's finite values.
+def explore(df: DataFrame, target: str | None = None) -> DataFrame:
+    """``schema_profile`` with each column's missing values, its statistics and its correlation with the target.
 
-    With a ``target``, the same pass also gives each column's correlation with it, as ``target_r``.
+    Null, NaN and infinite values are missing. Quartiles are exact, and ``sd`` is the sample deviation.
     """
-    cols = columns_of_kind(df, "numeric")
-    statistics = OrderStatistics(df, cols)
-    spread = []
-    for (column, *_), quartiles in statistics.quantiles(Quantiles(column, 4) for column in cols).items():
-        low, high = statistics.extremes(column)
-        spread.append((column, statistics.count(column), low, *quartiles, high))
-    order = ("min_value", "q25", "q50", "q75", "max_value")
-    ranked = report(df.sparkSession, spread, "column_name string, n_values bigint, " + ", ".join(f"{c} double" for c in order))
-
-    correlation = {"target_r": pearson("value", "target")} if target else {}
-    beside = {"target": numeric.finite(sql.name(target))} if target else {}
-    averages = summarize_columns(df, sql.columns(cols), {"mean": "avg(value)", "sd": "stddev_samp(value)", **correlation}, beside)
-    return averages.join(F.broadcast(ranked), "column_name").select("column_name", "n_values", "mean", "sd", *order, *correlation)
-
-
-def explore(df: DataFrame, target: str) -> DataFrame:
-    """One row per column: its type, its null, NaN and infinite values, and ``describe_numeric``."""
-    other = [column for column, _, kind in _described_columns(df) if kind != "numeric"]
-    n_rows, *present = df.selectExpr("count(*)", *(f"count({sql.name(column)})" for column in other)).first()
-    n_present = dict(zip(other, present))
-    layout = report(
-        df.sparkSession,
-        ((column, number, *types, n_rows, n_present.get(column)) for number, (column, *types) in enumerate(_described_columns(df), 1)),
-        "column_name string, column_no int, data_type string, kind string, n_rows bigint, n_missing bigint",
-    )
-    profile = layout.join(F.broadcast(describe_numeric(df, target)), "column_name", "left")
-    return profile.withColumn("n_missing", F.expr("n_rows - coalesce(n_values, n_missing)")).drop("n_values")
-
-
-def approx_column_profile(df: DataFrame) -> DataFrame:
-    """Exact counts and extremes with sketched distinct counts and quartiles: one pass, in fixed memory."""
-    entries = []
-    for column, _, kind in _described_columns(df):
-        value = numeric.finite(sql.name(column)) if kind == "numeric" else sql.name(column)
-        digest = f"IF({value} IS NULL, NULL, xxhash64({value}))"
-        entries.append({"column_name": sql.text(column), "value": value if kind == "numeric" else sql.NULL_DOUBLE, "digest": digest})
-    sketches = (
-        df.selectExpr(sql.rows(entries))
-        .groupBy("column_name")
-        .agg(
-            F.count("digest").alias("n_values"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("digest", _SKETCH_BITS)).alias("n_distinct"),
-            F.min("value").alias("min_value"),
-            F.percentile_approx("value", [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("quartiles"),
-            F.max("value").alias("max_value"),
-        )
-    )
-    return _for_every_column(sketches, df.columns).selectExpr(
-        "column_name",
-        "coalesce(n_values, 0) AS n_values",
-        "coalesce(least(n_distinct, n_values), 0) AS n_distinct",
-        "min_value",
-        "quartiles[0] AS q25",
-        "quartiles[1] AS q50",
-        "quartiles[2] AS q75",
-        "max_value",
+    numbers = columns_of_kind(df, "numeric")
+    # Other columns, and the rows themselves, are counted in the same pass as a 0 for each value.
+    presence = {column: F.when(ref(column).isNotNull(), 0) for column in df.columns if column not in numbers}
+    countable = df.withColumns({**presence, "_row": F.lit(0)})
+    moments, five_numbers = side_by_side(
+        df.sparkSession, lambda: pairwise_moments(countable, countable.columns), lambda: _five_numbers(df, numbers)
     )
 
+    n_rows, rows = int(moments.n[-1, -1]), []
+    for at, described in enumerate(_layout(df)):
+        n_values = int(moments.n[at, at])
+        statistics = dict.fromkeys(("mean", "sd", *_FIVE_NUMBERS, "target_r"))
+        if described["kind"] == "numeric" and n_values:
+            statistics |= five_numbers[described["column_name"]]
+            statistics["mean"] = moments.mean[at, at]
+            statistics["sd"] = (moments.spread[at, at] / (n_values - 1)) ** 0.5 if n_values > 1 else None
+            statistics["target_r"] = moments.correlations[at, df.columns.index(target)] if target else None
+        rows.append(described | {"n_rows": n_rows, "n_missing": n_rows - n_values} | statistics)
+    return report(df.sparkSession, rows, _PROFILE_SCHEMA)
+
+
+def describe_numeric(df: DataFrame) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of each numeric column's finite values."""
+    profile = explore(project(df, columns_of_kind(df, "numeric")))
+    n_values = F.col("n_rows") - F.col("n_missing")
+    return profile.select("column_name", n_values.alias("n_values"), "mean", "sd", *_FIVE_NUMBERS)
+
 
 def distinct_values(df: DataFrame, cols: Sequence[str], row_id: str) -> DataFrame:
     """Each distinct value of each column as text, null included, with its frequency and lowest ``row_id``."""
-    values = sql.rows({"column_name": sql.text(column), "column_value": f"string({sql.name(column)})"} for column in cols)
+    texts = project(df, [row_id], {column: ref(column).cast("string") for column in cols})
     return (
-        df.selectExpr(f"{sql.name(row_id)} AS row_id", values)
+        texts.unpivot(ref(row_id), None, "column_name", "column_value")
         .groupBy("column_name", "column_value")
-        .agg(F.min("row_id").alias(f"first_{row_id}"), F.count("*").alias("n_records"))
+        .agg(F.min(ref(row_id)).alias(f"first_{row_id}"), F.count("*").alias("n_records"))
     )
 
 
@@ -117,52 +83,63 @@ def null_counts(df: DataFrame) -> DataFrame:
     """The columns that hold any null or NaN, with count, share and ``place``, the worst being 1."""
     tallies = []
     for column, data_type in df.dtypes:
-        is_nan = f" OR isnan({sql.name(column)})" if data_type in ("float", "double") else ""
-        tallies.append(f"struct(-count_if({sql.name(column)} IS NULL{is_nan}) AS rank, {sql.text(column)} AS name)")
-    totals = df.selectExpr("count(*) AS n_rows", f"sort_array({sql.array(tallies)}) AS worst_first")
+        value = F.nanvl(ref(column), numeric.literal(None)) if data_type in ("float", "double") else ref(column)
+        tallies.append(F.struct(F.count(value).alias("n_present"), F.lit(column).alias("column_name")))
+    totals = df.agg(F.count("*").alias("n_rows"), F.sort_array(F.array(*tallies)).alias("worst_first"))
+    n_missing = F.col("n_rows") - F.col("tally.n_present")
     return (
-        totals.selectExpr("n_rows", "posexplode(worst_first) AS (position, tally)")
-        .where("tally.rank < 0")
-        .selectExpr("tally.name AS column_name", "-tally.rank AS n_missing", "-tally.rank / n_rows AS missing_share", "position + 1 AS place")
+        totals.select("n_rows", F.posexplode("worst_first").alias("position", "tally"))
+        .where(n_missing > 0)
+        .select(
+            "tally.column_name",
+            n_missing.alias("n_missing"),
+            (n_missing / F.col("n_rows")).alias("missing_share"),
+            (F.col("position") + 1).alias("place"),
+        )
     )
 
 
 def placeholder_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Each column's most frequent finite value, the smallest on a tie, with its share and the maximum."""
-    frequencies = stack_finite(df, map(sql.name, cols)).where("value IS NOT NULL").groupBy("position", "value").count()
-    modes = frequencies.groupBy(F.expr(f"{sql.pick('position', map(sql.text, cols))} AS column_name")).agg(
-        F.sum("count").alias("n_values"),
-        F.expr("max_by(value, struct(count, -value)) AS top_value"),
-        F.max("count").alias("top_count"),
-        F.max("value").alias("max_value"),
-    )
-    return _for_every_column(modes, cols).selectExpr(
-        "column_name", "coalesce(n_values, 0) AS n_values", "top_value", "top_count", "top_count / n_values AS top_share", "max_value"
-    )
+    frequencies = stack_finite(df, cols).groupBy("position", "value").count()
+    summary = {
+        "n_values": F.sum("count"),
+        "top_value": F.max_by("value", F.struct("count", -F.col("value"))),
+        "top_count": F.max("count"),
+        "top_share": F.max("count") / F.sum("count"),
+        "max_value": F.max("value"),
+    }
+    return summarize_stack(frequencies, cols, summary).fillna(0, ["n_values"])
 
 
 def skewness_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The bias-corrected skewness of each column's finite values, and of the logs of its positive ones."""
-    aggregates = {
-        "n_values": "count(value)",
-        "skew_raw": _corrected_skewness("value"),
-        "n_positive": "count(ln(value))",
-        "skew_log": _corrected_skewness("ln(value)"),
+    values = stack_finite(df, cols).withColumn("log", F.log("value"))
+    summary = {
+        "n_values": F.count("value"),
+        "skew_raw": _corrected_skewness(F.col("value")),
+        "n_positive": F.count("log"),
+        "skew_log": _corrected_skewness(F.col("log")),
     }
-    return summarize_columns(df, sql.columns(cols), aggregates).fillna(0, ["n_values", "n_positive"])
+    return summarize_stack(values, cols, summary).fillna(0, ["n_values", "n_positive"])
 
 
-def _corrected_skewness(value: str) -> str:
-    n = f"double(count({value}))"
-    return f"IF({n} > 2 AND min({value}) < max({value}), skewness({value}) * sqrt({n} * ({n} - 1)) / ({n} - 2), NULL)"
+def _corrected_skewness(value: Column) -> Column:
+    n = F.count(value).cast("double")
+    return F.when((n > 2) & numeric.varies(value), F.skewness(value) * F.sqrt(n * (n - 1)) / (n - 2))
 
 
-def _described_columns(df: DataFrame) -> list[tuple[str, str, str]]:
-    kinds = {column: kind for kind in ("numeric", "string") for column in columns_of_kind(df, kind)}
-    return [(column, data_type, kinds.get(column, "other")) for column, data_type in df.dtypes]
+def _five_numbers(df: DataFrame, cols: Sequence[str]) -> dict[str, dict[str, float]]:
+    statistics, summaries = OrderStatistics(df, cols), {}
+    for request, quartiles in statistics.quantiles(Quantiles(column, 4) for column in cols).items():
+        low, high = statistics.extremes(request.column)
+        summaries[request.column] = dict(zip(_FIVE_NUMBERS, (low, *quartiles, high)))
+    return summaries
 
 
-def _for_every_column(summaries: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Give columns without values a row too. ``summaries`` has at most one row per column."""
-    names = report(summaries.sparkSession, zip(cols), "column_name string")
-    return names.join(F.broadcast(summaries), "column_name", "left")
+def _layout(df: DataFrame) -> list[dict]:
+    kinds = {column: kind for kind in ("numeric", "string") for column in columns_of_kind(df, kind)}
+    return [
+        {"column_name": column, "column_no": number, "data_type": data_type, "kind": kinds.get(column, "other")}
+        for number, (column, data_type) in enumerate(df.dtypes, 1)
+    ]

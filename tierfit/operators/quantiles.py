@@ -1,33 +1,31 @@
 """Exact order statistics without sorting a column or holding it in one task.
 
-Spark's ``percentile`` keeps all distinct values of a column in a single aggregation buffer. Here
-the cluster counts values instead. Measurements with a few decimals have few distinct values however
-long the table is, so one pass settles them. Beyond ``MAX_CELLS`` values, it counts ranges, and
-further passes narrow only the ranges that hold a wanted position. Both ways are exact.
+Spark's ``percentile`` keeps all distinct values of a column in a single aggregation buffer. Here the
+cluster counts each value instead. Measurements with a few decimals have few distinct values however long
+the table is, so their counts are simply collected. Beyond ``MAX_CELLS`` the counts stay on the cluster,
+and short passes over them narrow down the ranges that hold a wanted position. Both ways are exact.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.frames import report
-from tierfit.functions import sql
+from tierfit.frames import aggregate, frozen, report
 from tierfit.operators.columns import stack_finite
 
 # The most counts that one pass may collect: about 15 MB.
 MAX_CELLS = 500_000
 
-_MAX_SLOTS = 4096
-# Eight ranges per power of two, numbered in the order of the values. It needs no pass for the extremes.
-_BUCKET = "IF(value = 0, 0L, bigint(sign(value)) * (floor(8 * log2(abs(value))) + 10000))"
-_CELL = ("min(value) AS low", "max(value) AS high", "count(*) AS n")
+# A narrowing pass cuts each range into a number of slots between these bounds.
+_SLOTS_PER_RANGE = (16, 4096)
 
 
 class Quantiles(NamedTuple):
@@ -46,60 +44,44 @@ class Position(NamedTuple):
     without: tuple[str, ...] = ()
 
 
-class _Bracket(NamedTuple):
-    """A closed range of values inside one bucket, and the wanted place among the values in it."""
-
-    bucket: int
-    low: float
-    high: float
-    place: int
+class Cut(NamedTuple):
+    """A point on a column's scale, and how many of its values do not exceed it."""
 
+    value: float
+    n_at_or_below: int
 
-class _Histogram:
-    """Ascending, disjoint ranges of one column's values, with the count of each part in each."""
 
-    def __init__(self, cells: pd.DataFrame) -> None:
-        _, self._cell = np.unique(cells["key"].to_numpy(), return_inverse=True)
-        spans = cells.groupby(self._cell)
-        self.low, self.high = spans["low"].min().to_numpy(), spans["high"].max().to_numpy()
-        self._bucket = spans["bucket"].first().to_numpy()
-        self._n = cells["n"].to_numpy()
-        self._total = spans["n"].sum().to_numpy()
-        self._rows_of_part = cells.groupby("part").indices
-
-    def counts(self, without: Iterable[str]) -> np.ndarray:
-        counts = self._total.copy()
-        for part in set(without) & self._rows_of_part.keys():
-            rows = self._rows_of_part[part]
-            counts[self._cell[rows]] -= self._n[rows]
-        return counts
+class ValueRange(NamedTuple):
+    """The median and the extremes of a column's finite values."""
 
-    def brackets(self, places: Sequence[int], without: Iterable[str] = ()) -> list[_Bracket]:
-        counts = self.counts(without)
-        ends = np.cumsum(counts)
-        return [
-            _Bracket(int(self._bucket[at]), float(self.low[at]), float(self.high[at]), int(place - ends[at] + counts[at]))
-            for place, at in zip(places, np.searchsorted(ends, places, "right"))
-        ]
+    median: float
+    low: float
+    high: float
 
 
 class OrderStatistics:
     """Answers questions about the sorted finite values of some columns.
 
-    ``part`` is a SQL expression with few values, such as a fold. A question may leave parts out, by
-    their text, so the edges of every fold come from the same passes. ``max_cells=0`` goes straight
-    to counting ranges, which saves a pass where values are known to be nearly all distinct.
+    ``part`` has few values, such as a fold. A question may leave parts out, by their text, so the edges
+    of every fold come from the same pass. With ``mostly_distinct``, counting would shrink nothing, so
+    ``df`` itself is read for each narrowing pass and had better be cached.
     """
 
-    def __init__(self, df: DataFrame, columns: Iterable[str], part: str = "NULL", max_cells: int | None = None) -> None:
+    def __init__(
+        self, df: DataFrame, columns: Iterable[str], part: Column | None = None, mostly_distinct: bool = False
+    ) -> None:
         self._columns = list(dict.fromkeys(columns))
-        labelled = df.withColumn("_part", F.expr(f"string({part})"))
-        self._values = stack_finite(labelled, map(sql.name, self._columns), {"part": "_part"}).where("value IS NOT NULL")
-        cells = self._count_values(MAX_CELLS if max_cells is None else max_cells)
+        values = stack_finite(df.withColumn("_part", F.lit(part).cast("string")), self._columns, ["_part"])
+        if mostly_distinct:
+            self._counts, cells = values.withColumn("count", F.lit(1)), None
+        else:
+            counts = values.groupBy("position", "_part", "value").count()
+            cells = _cell_per_value(counts)
+            self._counts = frozen(counts) if cells is None else counts
         self.knows_every_value = cells is not None
         if cells is None:
-            cells = self._count_buckets()
-        self._histograms = {column: _Histogram(cells[cells["position"] == at]) for at, column in enumerate(self._columns)}
+            cells = _cell_per_range(self._counts, ["position", "_part"], _bucket())
+        self._histograms = {name: _Histogram(cells[cells["position"] == at]) for at, name in enumerate(self._columns)}
 
     def count(self, column: str, without: Iterable[str] = ()) -> int:
         """The number of finite values."""
@@ -112,108 +94,149 @@ class OrderStatistics:
 
     def quantiles(self, requests: Iterable[Quantiles]) -> dict[Quantiles, tuple[float, ...]]:
         """Quantile ``i`` interpolates linearly at place ``i * (n - 1) / divisions``; NaN without values."""
-        neighbours = {}
-        for request in requests:
-            column, divisions, without = request
-            n = self.count(column, without)
-            neighbours[request] = [
-                (Position(column, place, without), Position(column, place + (rest > 0), without), rest / divisions)
-                for place, rest in (divmod(i * (n - 1), divisions) for i in range(1, divisions) if n)
-            ]
-        value = self.values_at(side for found in neighbours.values() for *sides, _ in found for side in sides)
+        return {request: tuple(cut.value for cut in cuts) for request, cuts in self.quantile_cuts(requests).items()}
+
+    def quantile_cuts(self, requests: Iterable[Quantiles]) -> dict[Quantiles, list[Cut]]:
+        """The ``quantiles``, each with the number of values at or below it."""
+        neighbours = {request: self._neighbours(request) for request in requests}
+        found = self.locate(end for pairs in neighbours.values() for pair in pairs for end in (pair.lower, pair.upper))
         return {
-            request: tuple(value[lower] + (value[upper] - value[lower]) * share for lower, upper, share in found)
-            or (math.nan,) * (request.divisions - 1)
-            for request, found in neighbours.items()
+            request: [pair.interpolate(found) for pair in pairs] or [Cut(math.nan, 0)] * (request.divisions - 1)
+            for request, pairs in neighbours.items()
         }
 
-    def values_at(self, positions: Iterable[Position]) -> dict[Position, float]:
+    def locate(self, positions: Iterable[Position]) -> dict[Position, Cut]:
         """The value at each position. All positions share the narrowing passes, if any are needed."""
-        series: dict[tuple, list[Position]] = {}
+        series = defaultdict(list)
         for position in dict.fromkeys(positions):
-            series.setdefault((position.column, position.without), []).append(position)
-        brackets: dict[Position, _Bracket] = {}
+            series[position.column, position.without].append(position)
+        brackets = {}
         for (column, without), wanted in series.items():
-            brackets.update(zip(wanted, self._histograms[column].brackets([p.place for p in wanted], without)))
+            brackets |= self._histograms[column].brackets(wanted, without)
         while wide := {position: bracket for position, bracket in brackets.items() if bracket.low < bracket.high}:
-            brackets.update(self._narrow(wide))
-        return {position: bracket.low for position, bracket in brackets.items()}
-
-    def counts_at_or_below(self, column: str, limits: Sequence[float], without: Iterable[str] = ()) -> list[int]:
-        """For each limit, how many values do not exceed it."""
-        if self.knows_every_value:
-            histogram = self._histograms[column]
-            running = np.concatenate([[0], np.cumsum(histogram.counts(without))])
-            return running[np.searchsorted(histogram.low, limits, "right")].astype(int).tolist()
-        values = self._of_column(column).where(f"NOT coalesce({sql.one_of('part', without)}, false)")
-        return list(values.selectExpr(*(f"count_if(value <= {sql.number(limit)})" for limit in limits)).first())
+            brackets |= self._narrow(wide)
+        return {position: Cut(bracket.low, bracket.n_before + bracket.n) for position, bracket in brackets.items()}
 
     def distinct_between(self, column: str, spans: Sequence[tuple[float, float]]) -> np.ndarray:
         """The ascending distinct values in some closed ranges, which the caller keeps narrow."""
         if self.knows_every_value:
             values = self._histograms[column].low
             return values[np.any([(values >= low) & (values <= high) for low, high in spans], axis=0)]
-        inside = " OR ".join(f"value BETWEEN {sql.number(low)} AND {sql.number(high)}" for low, high in spans)
-        return np.sort(self._of_column(column).where(inside).select("value").distinct().toArrow()["value"].to_numpy())
-
-    def _of_column(self, column: str) -> DataFrame:
-        return self._values.where(f"position = {self._columns.index(column)}")
-
-    def _count_values(self, max_cells: int) -> pd.DataFrame | None:
-        """One cell per distinct value and part, or None if there are too many."""
-        if not max_cells:
-            return None
-        counts = self._values.groupBy("position", "part", "value").agg(F.expr("count(*) AS n"))
-        cells = counts.limit(max_cells + 1).toArrow().to_pandas()
-        if len(cells) > max_cells:
-            return None
-        return cells.assign(key=cells["value"], low=cells["value"], high=cells["value"], bucket=0)
-
-    def _count_buckets(self) -> pd.DataFrame:
-        counts = self._values.groupBy("position", "part", F.expr(f"{_BUCKET} AS bucket")).agg(*map(F.expr, _CELL))
-        cells = counts.toArrow().to_pandas()
-        return cells.assign(key=cells["bucket"])
+        is_inside = F.array_contains(F.array(*(F.col("value").between(*span) for span in spans)), True)
+        inside = self._counts.where((F.col("position") == self._columns.index(column)) & is_inside)
+        return np.sort(inside.select("value").distinct().toArrow()["value"].to_numpy())
+
+    def _neighbours(self, request: Quantiles) -> list[_Neighbours]:
+        column, divisions, without = request
+        n, pairs = self.count(column, without), []
+        for number in range(1, divisions if n else 0):
+            place, rest = divmod(number * (n - 1), divisions)
+            lower, upper = Position(column, place, without), Position(column, place + (rest > 0), without)
+            pairs.append(_Neighbours(lower, upper, rest / divisions))
+        return pairs
 
     def _narrow(self, brackets: dict[Position, _Bracket]) -> dict[Position, _Bracket]:
         """Cut each bracket into equal slots, count them in one pass, and keep the slot that holds its place."""
-        sharing: dict[tuple, list[Position]] = {}
-        for position, (bucket, low, high, _) in brackets.items():
-            key = (self._columns.index(position.column), bucket, low, high, position.without)
-            sharing.setdefault(key, []).append(position)
-        ranges = report(
-            self._values.sparkSession,
-            ((number, *key) for number, key in enumerate(sharing)),
-            "range_no int, position int, bucket bigint, start double, stop double, without array<string>",
-        )
-        slots = min(max(MAX_CELLS // len(sharing), 16), _MAX_SLOTS)
-        cells = (
-            self._values.withColumn("bucket", F.expr(_BUCKET))
+        sharing = defaultdict(list)
+        for position, bracket in brackets.items():
+            sharing[position.column, position.without, bracket].append(position)
+        rows = [
+            (number, self._columns.index(column), without, bracket.low, bracket.high)
+            for number, (column, without, bracket) in enumerate(sharing)
+        ]
+        schema = "range_no int, position int, without array<string>, start double, stop double"
+        ranges = report(self._counts.sparkSession, rows, schema).withColumn("bucket", _bucket("start"))
+
+        value, start, stop = F.col("value"), F.col("start"), F.col("stop")
+        inside = (
+            self._counts.withColumn("bucket", _bucket())
             .join(F.broadcast(ranges), ["position", "bucket"])
-            .where("value BETWEEN start AND stop AND NOT coalesce(array_contains(without, part), false)")
-            .groupBy("range_no", "bucket", F.expr(f"floor((value - start) / (stop - start) * {slots}) AS key"))
-            .agg(*map(F.expr, _CELL))
-            .toArrow()
-            .to_pandas()
-            .assign(part=None)
-            .groupby("range_no")
+            .where(value.between(start, stop) & ~F.array_contains("without", F.col("_part")).eqNullSafe(True))
         )
-        narrowed = {}
-        for number, positions in enumerate(sharing.values()):
-            places = [brackets[position].place for position in positions]
-            narrowed.update(zip(positions, _Histogram(cells.get_group(number)).brackets(places)))
+        slots = int(np.clip(MAX_CELLS // len(sharing), *_SLOTS_PER_RANGE))
+        cells = _cell_per_range(inside, ["range_no"], F.floor((value - start) / (stop - start) * slots))
+
+        by_range, narrowed = cells.assign(_part=None).groupby("range_no"), {}
+        for number, ((*_, bracket), positions) in enumerate(sharing.items()):
+            narrowed |= _Histogram(by_range.get_group(number)).brackets(positions, n_before=bracket.n_before)
         return narrowed
 
 
-class ValueRange(NamedTuple):
-    """The median and the extremes of a column's finite values."""
+def column_ranges(df: DataFrame, cols: Sequence[str], mostly_distinct: bool = False) -> dict[str, ValueRange]:
+    """The exact median, minimum and maximum of each column."""
+    statistics = OrderStatistics(df, cols, mostly_distinct=mostly_distinct)
+    medians = statistics.quantiles(Quantiles(column, 2) for column in cols)
+    return {column: ValueRange(*medians[Quantiles(column, 2)], *statistics.extremes(column)) for column in cols}
+
+
+class _Neighbours(NamedTuple):
+    """The two positions that a quantile lies between, and its share of the way from one to the other."""
+
+    lower: Position
+    upper: Position
+    share: float
+
+    def interpolate(self, found: dict[Position, Cut]) -> Cut:
+        lower, upper = found[self.lower], found[self.upper]
+        value = lower.value + (upper.value - lower.value) * self.share
+        return Cut(value, lower.n_at_or_below) if value < upper.value else upper
+
+
+class _Bracket(NamedTuple):
+    """A closed range of values inside one bucket, with the number of values before it and in it."""
 
-    median: float
     low: float
     high: float
+    n_before: int
+    n: int
 
 
-def column_ranges(df: DataFrame, cols: Sequence[str], max_cells: int | None = None) -> dict[str, ValueRange]:
-    """The exact median, minimum and maximum of each column."""
-    statistics = OrderStatistics(df, cols, max_cells=max_cells)
-    medians = statistics.quantiles(Quantiles(column, 2) for column in cols)
-    return {column: ValueRange(*medians[Quantiles(column, 2)], *statistics.extremes(column)) for column in cols}
+class _Histogram:
+    """Ascending, disjoint ranges of one column's values, with the count of each part in each."""
+
+    def __init__(self, cells: pd.DataFrame) -> None:
+        ranges = cells.groupby("key")
+        self.low, self.high = ranges["low"].min().to_numpy(), ranges["high"].max().to_numpy()
+        self._totals = ranges["count"].sum().to_numpy()
+        self._range_of_cell, self._count_of_cell = ranges.ngroup().to_numpy(), cells["count"].to_numpy()
+        self._cells_of_part = cells.groupby("_part").indices
+
+    def counts(self, without: Iterable[str]) -> np.ndarray:
+        counts = self._totals.copy()
+        for part in self._cells_of_part.keys() & without:
+            cells = self._cells_of_part[part]
+            counts[self._range_of_cell[cells]] -= self._count_of_cell[cells]
+        return counts
+
+    def brackets(
+        self, positions: Sequence[Position], without: Iterable[str] = (), n_before: int = 0
+    ) -> dict[Position, _Bracket]:
+        counts = self.counts(without)
+        ends = n_before + np.cumsum(counts)
+        found = np.searchsorted(ends, [position.place for position in positions], "right")
+        return {
+            position: _Bracket(float(self.low[at]), float(self.high[at]), int(ends[at] - counts[at]), int(counts[at]))
+            for position, at in zip(positions, found)
+        }
+
+
+def _cell_per_value(counts: DataFrame) -> pd.DataFrame | None:
+    """One cell per distinct value and part, or None if there are too many."""
+    listed = counts.limit(MAX_CELLS + 1).toArrow()
+    if len(listed) > MAX_CELLS:
+        return None
+    cells = listed.to_pandas()
+    return cells.assign(key=cells["value"], low=cells["value"], high=cells["value"])
+
+
+def _cell_per_range(counts: DataFrame, by: Sequence[str], key: Column) -> pd.DataFrame:
+    """The extremes and the count of the values that share a key. Keys must rise with the values."""
+    summary = {"low": F.min("value"), "high": F.max("value"), "count": F.sum("count")}
+    return aggregate(counts.withColumn("key", key), [*by, "key"], summary).toArrow().to_pandas()
+
+
+def _bucket(column: str = "value") -> Column:
+    """Eight ranges per power of two, numbered in the order of the values. It needs no pass for the extremes."""
+    value = F.col(column)
+    magnitude = F.floor(8 * F.log2(F.abs(value))) + 10_000
+    return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)

@@ -7,19 +7,65 @@ may not read is blanked before it is parsed, and can influence nothing.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tierfit.frames import project, with_expressions
+from tierfit.frames import project
 from tierfit.functions import sql, text
-from tierfit.model import Model, ModelSpec
-from tierfit.operators.checks import Rule
+from tierfit.functions.numeric import literal
+from tierfit.functions.sql import ref
+from tierfit.model import Model, ModelSpec, engineered
+from tierfit.operators.checks import Rule, names_where
 from tierfit.operators.scoring import give_or_take, routed_leverage
 
 
+@dataclass(frozen=True)
+class Question:
+    """How the typed answer in a column is read. ``checks`` names the fault of a value that breaks each rule."""
+
+    column: str
+    parse: Callable[[Column], Column]
+    checks: Mapping[str, Rule]
+
+    @classmethod
+    def with_rule(cls, column: str, rule: Rule | None) -> Question:
+        """A question for a category, if the rule lists its levels, or else for a number."""
+        if rule and rule.one_of:
+            return cls(column, partial(text.canonical_level, levels=rule.one_of), {f"unknown_{column}": Rule()})
+        checks = {"not_a_number": Rule(finite=True)}
+        return cls(column, text.decimal_number, checks | {"out_of_range": rule} if rule else checks)
+
+    @classmethod
+    def for_band(cls, column: str, bands: int) -> Question:
+        """A question for one of the bands, counted from 1."""
+        return cls(column, text.whole_number, {"bad_band": Rule(at_least=1, at_most=bands)})
+
+    @property
+    def trimmed(self) -> str:
+        """The name of the column that holds the trimmed answer, once it is read."""
+        return f"_text_{self.column}"
+
+    @property
+    def parsed(self) -> str:
+        """The name of the column that holds the answer's value, once it is read."""
+        return f"_value_{self.column}"
+
+    def is_faulty(self) -> Column:
+        """Whether the answer that was read is missing or fails a check."""
+        return ~F.expr(" AND ".join(rule.formula(self.parsed) for rule in self.checks.values()))
+
+    def fault(self) -> Column:
+        """The first fault of the answer that was read, or null."""
+        fault = F.when(F.coalesce(ref(self.trimmed), F.lit("")) == "", "missing")
+        for reason, rule in self.checks.items():
+            fault = fault.when(~rule.passes(self.parsed), reason)
+        return fault
+
+
 @dataclass(frozen=True)
 class Questionnaire:
     """The model for each level of consent, and the rules for answers that are not just any number."""
@@ -44,58 +90,68 @@ class Questionnaire:
         """The number of bands to pick from, for each answer that is a band."""
         return {term.answer: term.bands for tier in self.tiers for term in tier.banded_terms}
 
-    def tier_for(self, consents: str, shares_ranges: str) -> str:
-        """The tier's name given two SQL conditions; null if one that is consulted is null."""
-        basic, banded, exact = (sql.text(tier.name) for tier in self.tiers)
-        without_consent = f"CASE {shares_ranges} WHEN true THEN {banded} WHEN false THEN {basic} END"
-        return f"CASE {consents} WHEN true THEN {exact} WHEN false THEN {without_consent} END"
-
-    def reads(self, answer: str) -> str:
-        """The SQL condition that a row's ``tier`` may read the answer."""
-        return sql.one_of("tier", (tier.name for tier in self.tiers if answer in tier.answers))
-
+    @property
+    def questions(self) -> list[Question]:
+        """How each answer is read."""
+        others = {answer: self.rules.get(answer) for answer in self.answers if answer not in self.bands}
+        return _questions(others, self.bands)
 
-class _Field(NamedTuple):
-    """How one typed answer is read: SQL for parsing its trimmed text, for the result, and for its fault."""
+    def tier_for(self, consents: Column, shares_ranges: Column) -> Column:
+        """The name of the tier that two choices allow; null if a choice that is consulted is null."""
+        without_consent = F.when(shares_ranges, self.banded.name).when(~shares_ranges, self.basic.name)
+        return F.when(consents, self.exact.name).when(~consents, without_consent)
 
-    parse: str
-    value: str
-    reason: str
+    def reads(self, answer: str) -> Column:
+        """Whether a row's ``tier`` may read the answer."""
+        return Rule(one_of=tuple(tier.name for tier in self.tiers if answer in tier.answers)).passes("tier")
 
 
 def parse_yes_no(df: DataFrame, col: str, output: str | None = None) -> DataFrame:
     """Read y, yes, n or no in any case. No answer means no; anything else becomes null."""
-    return with_expressions(df, {output or col: text.yes_no(sql.name(col))})
+    return df.withColumn(output or col, text.yes_no(ref(col)))
 
 
 def canonicalize_category(df: DataFrame, col: str, levels: Iterable[str], output: str | None = None) -> DataFrame:
     """Give the standard spelling of the level that a text names, or null if it names none."""
-    return with_expressions(df, {output or col: text.canonical_level(sql.name(col), levels)})
+    return df.withColumn(output or col, text.canonical_level(ref(col), levels))
 
 
 def route_consent(requests: DataFrame, questionnaire: Questionnaire) -> DataFrame:
     """Add ``tier`` from the typed ``consent`` and ``share_ranges``, and ``unclear_answer`` where that fails."""
-    parsed = with_expressions(requests, {"_consents": text.yes_no("consent"), "_shares": text.yes_no("share_ranges")})
-    unclear = sql.case([("_consents IS NULL", "'consent'"), ("NOT _consents AND _shares IS NULL", "'share_ranges'")])
-    routing = {"tier": questionnaire.tier_for("_consents", "_shares"), "unclear_answer": unclear}
-    return with_expressions(parsed, routing).drop("_consents", "_shares")
+    parsed = parse_yes_no(parse_yes_no(requests, "consent", "_consents"), "share_ranges", "_shares")
+    consents, shares = F.col("_consents"), F.col("_shares")
+    routing = {
+        "tier": questionnaire.tier_for(consents, shares),
+        "unclear_answer": F.when(consents.isNull(), "consent").when(~consents & shares.isNull(), "share_ranges"),
+    }
+    return parsed.withColumns(routing).drop("_consents", "_shares")
 
 
 def validate_numeric(df: DataFrame, rules: Mapping[str, Rule], bands: Mapping[str, int] | None = None) -> DataFrame:
-    """Turn typed numbers and band choices into numbers, and list the faulty ones in ``errors``.
+    """Turn typed numbers and band choices into numbers. Faulty ones become null and are listed in ``errors``.
 
     Each error has ``field_name``, ``reason`` and the ``answer`` as typed.
     """
-    fields = {column: _field(column, rules, bands or {}) for column in (*rules, *(bands or {}))}
-    read = _read_answers(df, fields, dict.fromkeys(fields, "true"))
-    values = sql.columns(df.columns) | {column: field.value for column, field in fields.items()}
-    return project(read, [], values | {"errors": _errors({column: field.reason for column, field in fields.items()})})
+    questions = _questions(rules, bands or {})
+    read = _read_answers(df, questions, lambda _: F.lit(True))
+    values = {question.column: F.when(~question.is_faulty(), ref(question.parsed)) for question in questions}
+    errors = F.array(*(_error(question.column, question.fault()) for question in questions))
+    return read.withColumns(values | {"errors": F.filter(errors, lambda error: error.reason.isNotNull())}).select(
+        *map(ref, df.columns), "errors"
+    )
 
 
 def validate_requests(requests: DataFrame, questionnaire: Questionnaire, keep: Sequence[str]) -> DataFrame:
     """One row per faulty answer that the request's tier needs: ``field_name``, ``reason`` and ``answer``."""
-    read, fields = _read_requests(requests, questionnaire)
-    return read.selectExpr(*map(sql.name, keep), f"inline({_errors(_reasons(questionnaire, fields))})")
+    reasons = {choice: F.when(is_unclear, "not_yes_no") for choice, is_unclear in _unclear_choices().items()}
+    for question in questionnaire.questions:
+        reasons[question.column] = F.when(questionnaire.reads(question.column), question.fault())
+    errors = {f"_error_{field}": _error(field, reason) for field, reason in reasons.items()}
+    return (
+        project(_read_requests(requests, questionnaire), keep, errors)
+        .select(*map(ref, keep), F.inline(F.array(*map(ref, errors))))
+        .where(F.col("reason").isNotNull())
+    )
 
 
 def disclosure_projection(requests: DataFrame, questionnaire: Questionnaire, keep: Sequence[str]) -> DataFrame:
@@ -103,8 +159,8 @@ def disclosure_projection(requests: DataFrame, questionnaire: Questionnaire, kee
     permitted = {}
     for answer in questionnaire.answers:
         levels = questionnaire.rules.get(answer, Rule()).one_of
-        value = text.canonical_level(sql.name(answer), levels) if levels else sql.name(answer)
-        permitted[answer] = f"IF({questionnaire.reads(answer)}, {value}, NULL)"
+        value = text.canonical_level(ref(answer), levels) if levels else ref(answer)
+        permitted[answer] = F.when(questionnaire.reads(answer), value)
     return project(route_consent(requests, questionnaire), [*keep, "tier"], permitted)
 
 
@@ -112,102 +168,86 @@ def score_by_consent(
     requests: DataFrame, questionnaire: Questionnaire, models: Mapping[str, Model], keep: Sequence[str]
 ) -> DataFrame:
     """Validate and route each typed request, then give it the result of ``score_answers``."""
-    read, fields = _read_requests(requests, questionnaire)
-    faults = {column: f"{reason} IS NOT NULL" for column, reason in _reasons(questionnaire, fields).items()}
-    typed = with_expressions(read, {column: field.value for column, field in fields.items()})
-    return score_answers(typed, [models[tier.name] for tier in questionnaire.tiers], faults, keep)
+    faults, values = _unclear_choices(), {}
+    for question in questionnaire.questions:
+        faults[question.column] = questionnaire.reads(question.column) & question.is_faulty()
+        values[question.column] = ref(question.parsed)
+    answers = _read_requests(requests, questionnaire).withColumns(values)
+    return score_answers(answers, [models[tier.name] for tier in questionnaire.tiers], faults, keep)
 
 
 def score_answers(
-    answers: DataFrame, models: Sequence[Model], faults: Mapping[str, str], keep: Sequence[str]
+    answers: DataFrame, models: Sequence[Model], faults: Mapping[str, Column], keep: Sequence[str]
 ) -> DataFrame:
-    """Score each row with the model that its ``tier`` names, unless a field's SQL condition in ``faults`` holds.
+    """Score each row with the model that its ``tier`` names, unless some field's condition in ``faults`` holds.
 
     Gives the columns in ``keep``, ``tier``, ``accepted``, ``faulty_fields``, ``prediction``, its 95%
     ``give_or_take`` and the tier's ``typical_error``. A band that no training row had is a fault too.
     """
     faults = dict(faults)
     for model in models:
-        answers = model.engineer(answers)
-        for field, untrained in _untrained_bands(model).items():
-            faults[field] = f"({faults.get(field, 'false')} OR {untrained})"
-    named = ", ".join(f"IF({is_faulty}, {sql.text(field)}, NULL)" for field, is_faulty in faults.items())
-    checked = with_expressions(answers, {"faulty_fields": f"concat_ws(',', {named})"})
-
-    def per_model(values: Iterable[str]) -> str:
-        return sql.case((f"_model = {number}", value) for number, value in enumerate(values))
-
-    inputs = [_answered_inputs(model) for model in models]
-    of_tier = sql.case((f"tier = {sql.text(model.spec.name)}", str(number)) for number, model in enumerate(models))
-    leverage = routed_leverage([model.fit for model in models], "_model", per_model(map(sql.doubles, inputs)))
-    routed = with_expressions(checked, {"_model": f"IF(faulty_fields = '', {of_tier}, NULL)"})
+        for field, is_untrained in _untrained_bands(model).items():
+            faults[field] = faults.get(field, F.lit(False)) | is_untrained
+    model_no, leverage = F.col("_model_no"), F.col("_leverage")
+
+    def of_own_model(values: Iterable[Column]) -> Column:
+        return F.coalesce(*(F.when(model_no == number, value) for number, value in enumerate(values)))
+
+    names = F.lit([model.name for model in models])
+    inputs = of_own_model(sql.doubles(_answered_formulas(model)) for model in models)
+    routed = (
+        engineered(answers, models)
+        .withColumn("faulty_fields", names_where(faults))
+        .withColumn("_model_no", F.when(F.col("faulty_fields") == "", F.array_position(names, F.col("tier")) - 1))
+        .withColumn("_leverage", routed_leverage([model.fit for model in models], model_no, inputs))
+    )
     results = {
-        "accepted": "_model IS NOT NULL",
-        "faulty_fields": "faulty_fields",
-        "prediction": per_model(model.estimate(own) for model, own in zip(models, inputs)),
-        "give_or_take": per_model(give_or_take(model.fit, "_leverage") for model in models),
-        "typical_error": per_model(sql.number(model.test_rmse) for model in models),
+        "accepted": model_no.isNotNull(),
+        "faulty_fields": F.col("faulty_fields"),
+        "prediction": of_own_model(model.estimate(_answered_formulas(model)) for model in models),
+        "give_or_take": of_own_model(give_or_take(model.fit, leverage) for model in models),
+        "typical_error": of_own_model(literal(model.test_rmse) for model in models),
     }
-    return project(routed.withColumn("_leverage", leverage), [*keep, "tier"], results)
-
-
-def _field(column: str, rules: Mapping[str, Rule], bands: Mapping[str, int]) -> _Field:
-    typed, value = sql.name(f"_text_{column}"), sql.name(f"_value_{column}")
-    checks = [(f"coalesce({typed}, '') = ''", "'missing'")]
-    if column in bands:
-        parse = text.whole_number(typed)
-        checks.append((f"{value} IS NULL OR {value} < 1 OR {value} > {bands[column]}", "'bad_band'"))
-    elif column in rules and rules[column].one_of:
-        parse = text.canonical_level(typed, rules[column].one_of)
-        checks.append((f"{value} IS NULL", sql.text(f"unknown_{column}")))
-    else:
-        parse = text.decimal_number(typed)
-        checks.append((f"{value} IS NULL", "'not_a_number'"))
-        if column in rules:
-            checks.append((f"NOT {rules[column].passes(value)}", "'out_of_range'"))
-    return _Field(parse, value, sql.case(checks))
-
-
-def _read_answers(df: DataFrame, fields: Mapping[str, _Field], readable: Mapping[str, str]) -> DataFrame:
+    return project(routed, [*keep, "tier"], results)
+
+
+def _questions(rules: Mapping[str, Rule | None], bands: Mapping[str, int]) -> list[Question]:
+    questions = [Question.with_rule(column, rule) for column, rule in rules.items()]
+    return questions + [Question.for_band(column, count) for column, count in bands.items()]
+
+
+def _read_answers(df: DataFrame, questions: Sequence[Question], may_read: Callable[[str], Column]) -> DataFrame:
     """Trim and then parse in separate projections, so that each is done once per answer."""
-    trimmed = {f"_text_{name}": f"IF({readable[name]}, {text.trimmed(sql.name(name))}, NULL)" for name in fields}
-    parsed = {f"_value_{name}": field.parse for name, field in fields.items()}
-    return with_expressions(with_expressions(df, trimmed), parsed)
+    trimmed, parsed = {}, {}
+    for question in questions:
+        trimmed[question.trimmed] = F.when(may_read(question.column), text.trimmed(ref(question.column)))
+        parsed[question.parsed] = question.parse(ref(question.trimmed))
+    return df.withColumns(trimmed).withColumns(parsed)
 
 
-def _read_requests(requests: DataFrame, questionnaire: Questionnaire) -> tuple[DataFrame, dict[str, _Field]]:
-    fields = {answer: _field(answer, questionnaire.rules, questionnaire.bands) for answer in questionnaire.answers}
-    readable = {answer: questionnaire.reads(answer) for answer in fields}
-    return _read_answers(route_consent(requests, questionnaire), fields, readable), fields
+def _read_requests(requests: DataFrame, questionnaire: Questionnaire) -> DataFrame:
+    return _read_answers(route_consent(requests, questionnaire), questionnaire.questions, questionnaire.reads)
 
 
-def _reasons(questionnaire: Questionnaire, fields: Mapping[str, _Field]) -> dict[str, str]:
-    routing = {name: f"IF(unclear_answer = '{name}', 'not_yes_no', NULL)" for name in ("consent", "share_ranges")}
-    return routing | {name: f"IF({questionnaire.reads(name)}, {field.reason}, NULL)" for name, field in fields.items()}
+def _unclear_choices() -> dict[str, Column]:
+    return {choice: F.col("unclear_answer") == choice for choice in ("consent", "share_ranges")}
 
 
-def _errors(reasons: Mapping[str, str]) -> str:
-    entries = (
-        f"struct({sql.text(name)} AS field_name, {reason} AS reason, {sql.name(name)} AS answer)"
-        for name, reason in reasons.items()
-    )
-    return f"filter({sql.array(entries)}, error -> error.reason IS NOT NULL)"
+def _error(field: str, reason: Column) -> Column:
+    return F.struct(F.lit(field).alias("field_name"), reason.alias("reason"), ref(field).alias("answer"))
 
 
-def _untrained_bands(model: Model) -> dict[str, str]:
-    if model.spec.banded_terms and not model.band_medians:
-        raise ValueError(f"Train {model.spec.name!r} with band medians to score disclosed bands")
+def _untrained_bands(model: Model) -> dict[str, Column]:
     conditions = {}
     for term in model.spec.banded_terms:
-        trained = [str(band) for band, median in enumerate(model.band_medians[term.name], 1) if not math.isnan(median)]
-        is_trained = f"coalesce({sql.name(term.answer)} IN ({', '.join(trained) or 'NULL'}), false)"
-        conditions[term.answer] = f"(tier = {sql.text(model.spec.name)} AND NOT {is_trained})"
+        trained = [band for band, median in enumerate(model.band_medians[term.name], 1) if not math.isnan(median)]
+        conditions[term.answer] = (F.col("tier") == model.name) & ~ref(term.answer).isin(trained).eqNullSafe(True)
     return conditions
 
 
-def _answered_inputs(model: Model) -> list[str]:
+def _answered_formulas(model: Model) -> list[str]:
     """A disclosed band is its own code, so the exact figure is never needed."""
     return [
         f"(double({sql.name(term.answer)}) - 1)" if term.is_banded else usual
-        for term, usual in zip(model.spec.terms, model.inputs)
+        for term, usual in zip(model.spec.terms, model.formulas)
     ]

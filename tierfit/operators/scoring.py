@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,67 +10,70 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tierfit.frames import with_expressions
+from tierfit.frames import project
 from tierfit.functions import sql
-from tierfit.model import Model
+from tierfit.functions.numeric import literal
+from tierfit.functions.sql import ref
+from tierfit.model import Model, engineered
 from tierfit.numerics.arrays import as_matrix
 from tierfit.numerics.distributions import t_critical
 from tierfit.numerics.least_squares import Fit
 from tierfit.operators.checks import Rule, passes_all
+from tierfit.operators.columns import as_rows
 
 
 def predict(df: DataFrame, model: Model, output: str = "prediction") -> DataFrame:
     """Add the model's estimate, made from raw columns with the model's own learned state."""
-    return with_expressions(model.engineer(df), {output: model.estimate()})
+    return model.engineer(df).withColumn(output, model.estimate())
 
 
-def with_estimates(df: DataFrame, models: Iterable[Model], rules: Mapping[str, Rule] | None = None) -> DataFrame:
+def with_estimates(df: DataFrame, models: Collection[Model], rules: Mapping[str, Rule] | None = None) -> DataFrame:
     """Add ``<model>_estimate`` per model; null where a column that this model reads breaks its rule."""
     estimates = {}
     for model in models:
-        df = model.engineer(df)
-        readable = passes_all({column: rule for column, rule in (rules or {}).items() if column in model.spec.sources})
-        estimates[f"{model.spec.name}_estimate"] = f"IF({readable}, {model.estimate()}, NULL)"
-    return with_expressions(df, estimates)
-
-
-def errors_by_model(df: DataFrame, models: Iterable[Model], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and ``model``, with ``error``: the target minus the estimate."""
-    errors = []
-    for model in models:
-        df = model.engineer(df)
-        errors.append({"model": sql.text(model.spec.name), "error": model.residual()})
-    return df.selectExpr(*map(sql.name, keep), sql.rows(errors))
+        own_rules = {column: rule for column, rule in (rules or {}).items() if column in model.spec.sources}
+        estimates[f"{model.name}_estimate"] = F.when(passes_all(own_rules), model.estimate())
+    return engineered(df, models).withColumns(estimates)
+
+
+def estimates_by_model(df: DataFrame, models: Collection[Model], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and ``model``: ``actual``, ``prediction`` and ``error``, the first minus the second."""
+    targets = [model.spec.target for model in models]
+    estimates = {f"_estimate_{number}": model.estimate() for number, model in enumerate(models)}
+    per_model = (
+        {"model": F.lit(model.name), "actual": ref(target).cast("double"), "prediction": ref(estimate)}
+        for model, target, estimate in zip(models, targets, estimates)
+    )
+    return (
+        project(engineered(df, models), dict.fromkeys([*keep, *targets]), estimates)
+        .select(*map(ref, keep), as_rows(per_model))
+        .withColumn("error", F.col("actual") - F.col("prediction"))
+    )
 
 
 def prediction_interval(df: DataFrame, model: Model, alpha: float = 0.05) -> DataFrame:
     """Add the estimate, the standard error and bounds of its mean, and bounds for a new observation."""
-    fit = model.fit
-    scored = predict(df, model).withColumn("_leverage", leverage(fit, model.inputs))
-    mean_se = f"sqrt({sql.number(fit.variance)} * _leverage)"
-    of_mean = f"{sql.number(t_critical(alpha, fit.df_resid))} * {mean_se}"
-    of_observation = give_or_take(fit, "_leverage", alpha)
+    fit, prediction, leverage = model.fit, F.col("prediction"), F.col("_leverage")
+    mean_se = F.sqrt(literal(fit.variance) * leverage)
+    of_mean = literal(t_critical(alpha, fit.df_resid)) * mean_se
+    of_observation = give_or_take(fit, leverage, alpha)
     bounds = {
         "mean_se": mean_se,
-        "mean_low": f"prediction - {of_mean}",
-        "mean_high": f"prediction + {of_mean}",
-        "obs_low": f"prediction - {of_observation}",
-        "obs_high": f"prediction + {of_observation}",
+        "mean_low": prediction - of_mean,
+        "mean_high": prediction + of_mean,
+        "obs_low": prediction - of_observation,
+        "obs_high": prediction + of_observation,
     }
-    return with_expressions(scored, bounds).drop("_leverage")
+    scored = predict(df, model).withColumn("_leverage", routed_leverage([fit], F.lit(0), sql.doubles(model.formulas)))
+    return scored.withColumns(bounds).drop("_leverage")
 
 
-def give_or_take(fit: Fit, leverage_value: str, alpha: float = 0.05) -> str:
+def give_or_take(fit: Fit, leverage: Column, alpha: float = 0.05) -> Column:
     """Half the width of the Student-t prediction interval for a new observation with the given leverage."""
-    return f"{sql.number(t_critical(alpha, fit.df_resid))} * sqrt({sql.number(fit.variance)} * (1 + {leverage_value}))"
-
-
-def leverage(fit: Fit, inputs: Sequence[str]) -> Column:
-    """Each row's leverage under one fit, given a SQL expression per feature."""
-    return routed_leverage([fit], "0", sql.doubles(inputs))
+    return literal(t_critical(alpha, fit.df_resid)) * F.sqrt(literal(fit.variance) * (1 + leverage))
 
 
-def routed_leverage(fits: Sequence[Fit], choice: str, inputs: str) -> Column:
+def routed_leverage(fits: Sequence[Fit], choice: Column, inputs: Column) -> Column:
     """Each row's leverage under the fit that ``choice`` indexes, for its array of ``inputs``; else null.
 
     This quadratic form is one matrix product per Arrow batch. Written out as an expression it has
@@ -85,4 +88,4 @@ def routed_leverage(fits: Sequence[Fit], choice: str, inputs: str) -> Column:
             result[own] = fit.leverage(as_matrix(rows.filter(pa.array(own)), len(fit.features)))
         return pa.array(result, from_pandas=True)
 
-    return F.arrow_udf(quadratic_form, DoubleType())(F.expr(choice), F.expr(inputs))
+    return F.arrow_udf(quadratic_form, DoubleType())(choice, inputs)

@@ -21,6 +21,9 @@ from tierfit.operators.training import with_features
 _TIE = 1e-9
 _PERFECT_FIT = 1e-10
 
+_STEP_SCHEMA = "step_no int, round_no int, action string, feature string, t_value double, in_final_set boolean"
+_SET_SCHEMA = "feature_set string, features string, n_features int, train_rmse double, test_rmse double, test_r2 double"
+
 
 class Step(NamedTuple):
     """One change that stepwise selection made, with the t statistic that decided it."""
@@ -40,7 +43,7 @@ class Selection(NamedTuple):
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per change."""
         rows = ((number, *step, step.feature in self.features) for number, step in enumerate(self.steps, 1))
-        return report(spark, rows, "step_no int, round_no int, action string, feature string, t_value double, in_final_set boolean")
+        return report(spark, rows, _STEP_SCHEMA)
 
 
 class Pruning(NamedTuple):
@@ -120,12 +123,11 @@ def compare_feature_sets(spark: SparkSession, pool: Model, sets: Mapping[str, It
 
     Choosing by these errors makes the held-out rows a validation set; judge the winner on fresh ones.
     """
-    models = (with_features(pool, name, features) for name, features in sets.items())
-    rows = (
-        (m.spec.name, ",".join(sorted(m.spec.features)), len(m.spec.terms), m.train_rmse, m.test_rmse, m.test_r2)
-        for m in models
-    )
-    return report(spark, rows, "feature_set string, features string, n_features int, train_rmse double, test_rmse double, test_r2 double")
+    rows = []
+    for name, features in sets.items():
+        model = with_features(pool, name, features)
+        rows.append({"feature_set": name, "features": ",".join(sorted(model.spec.features)), **model.scores})
+    return report(spark, rows, _SET_SCHEMA)
 
 
 def _t_on_entry(moments: Moments, fit: Fit, candidates: Sequence[str]) -> dict[str, float]:

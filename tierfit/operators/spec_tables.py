@@ -6,11 +6,12 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from tierfit.frames import aggregate, report, with_expressions
-from tierfit.functions import sql
+from tierfit.frames import report
 from tierfit.model import ModelSpec, Term
-from tierfit.operators.training import TEST_SIDE, summarize_designs
+from tierfit.operators.checks import Rule
+from tierfit.operators.training import Design, summarize_designs
 
 NUMERIC_KINDS = ("raw", "log", "sqrt", "band")
 MAX_BANDS = 100
@@ -18,6 +19,9 @@ MAX_BANDS = 100
 # This many specifications share their passes over the records.
 SPECS_PER_PASS = 64
 
+_RESULT_SCHEMA = """spec_name string, is_valid boolean, n_features int,
+    train_rmse double, test_rmse double, reason string"""
+
 
 def train_spec_table(
     spec_rows: DataFrame, df: DataFrame, target: str, numeric: Sequence[str], flags: Mapping[str, Sequence[Term]]
@@ -27,45 +31,46 @@ def train_spec_table(
     ``spec_rows`` has ``spec_name``, ``source_column``, ``term_kind`` and ``bands``. A row may make a term
     of one of the ``numeric`` columns, or ask for the ``flags`` of a category.
     """
-    checked = _check(spec_rows, numeric, flags).toLocalIterator()
-    rows = (row for batch in batched(checked, SPECS_PER_PASS) for row in _train(batch, df, target, flags))
-    schema = "spec_name string, is_valid boolean, n_features int, train_rmse double, test_rmse double, reason string"
-    return report(df.sparkSession, rows, schema)
+    results = []
+    for checked in batched(_check(spec_rows, numeric, flags).toLocalIterator(), SPECS_PER_PASS):
+        results += [_refusal(spec.spec_name, "; ".join(spec.faults)) for spec in checked if spec.faults]
+        sound = [spec for spec in checked if not spec.faults]
+        specs = [ModelSpec(spec.spec_name, tuple(_terms(spec.terms, flags)), target) for spec in sound]
+        results += map(_result, summarize_designs(df, specs))
+    return report(df.sparkSession, results, _RESULT_SCHEMA)
 
 
-def _check(spec_rows: DataFrame, numeric: Sequence[str], categories: Iterable[str]) -> DataFrame:
+def _check(spec_rows: DataFrame, numeric: Iterable[str], categories: Iterable[str]) -> DataFrame:
     """Per specification, its distinct faults and sound terms. Both sets are bounded, however many rows it has."""
-    fault = sql.case(
-        [
-            (f"term_kind = 'flags' AND {sql.one_of('source_column', categories)}", "NULL"),
-            ("term_kind = 'flags'", "'flags of a column that is not a category'"),
-            (f"{sql.one_of('term_kind', NUMERIC_KINDS)} IS NOT TRUE", "'unknown term kind'"),
-            (f"{sql.one_of('source_column', numeric)} IS NOT TRUE", "'source is not a numeric input'"),
-            (f"term_kind = 'band' AND (bands BETWEEN 2 AND {MAX_BANDS}) IS NOT TRUE", "'bad number of bands'"),
-        ]
+    is_flags, is_band = F.col("term_kind") == "flags", F.col("term_kind") == "band"
+    fault = (
+        F.when(is_flags & Rule(one_of=tuple(categories)).passes("source_column"), None)
+        .when(is_flags, "flags of a column that is not a category")
+        .when(~Rule(one_of=NUMERIC_KINDS).passes("term_kind"), "unknown term kind")
+        .when(~Rule(one_of=tuple(numeric)).passes("source_column"), "source is not a numeric input")
+        .when(is_band & ~Rule(at_least=2, at_most=MAX_BANDS).passes("bands"), "bad number of bands")
+    )
+    term = F.struct("source_column", "term_kind", F.when(is_band, F.col("bands")).alias("bands"))
+    return spec_rows.groupBy("spec_name").agg(
+        F.sort_array(F.collect_set(fault)).alias("faults"),
+        F.sort_array(F.collect_set(F.when(fault.isNull(), term))).alias("terms"),
     )
-    term = "IF(fault IS NULL, struct(source_column, term_kind, IF(term_kind = 'band', bands, NULL) AS bands), NULL)"
-    sets = {"faults": "sort_array(collect_set(fault))", "terms": f"sort_array(collect_set({term}))"}
-    return aggregate(with_expressions(spec_rows, {"fault": fault}), ["spec_name"], sets)
-
-
-def _train(checked: Sequence[Row], df: DataFrame, target: str, flags: Mapping[str, Sequence[Term]]) -> Iterator[tuple]:
-    def refused(name: str, reason: str) -> tuple:
-        return name, False, None, None, None, reason
-
-    def terms(rows: Sequence[Row]) -> Iterator[Term]:
-        for source, kind, bands in rows:
-            if kind == "flags":
-                yield from flags[source]
-            else:
-                yield Term(f"{source}_{kind}{bands or ''}", source, kind, bands)
-
-    yield from (refused(spec.spec_name, "; ".join(spec.faults)) for spec in checked if spec.faults)
-    specs = [ModelSpec(spec.spec_name, tuple(terms(spec.terms)), target) for spec in checked if not spec.faults]
-    (designs,) = summarize_designs(df, specs, "side", [TEST_SIDE])
-    for design in designs:
-        if design.not_finite:
-            yield refused(design.spec.name, f"not finite on some record: {', '.join(design.not_finite)}")
+
+
+def _terms(rows: Iterable[Row], flags: Mapping[str, Sequence[Term]]) -> Iterator[Term]:
+    for source, kind, bands in rows:
+        if kind == "flags":
+            yield from flags[source]
         else:
-            model = design.fitted()
-            yield design.spec.name, True, len(design.spec.terms), model.train_rmse, model.test_rmse, None
+            yield Term(f"{source}_{kind}{bands or ''}", source, kind, bands)
+
+
+def _result(design: Design) -> tuple:
+    if design.not_finite:
+        return _refusal(design.spec.name, f"not finite on some record: {', '.join(design.not_finite)}")
+    model = design.fitted()
+    return model.name, True, len(model.spec.terms), model.train_rmse, model.test_rmse, None
+
+
+def _refusal(name: str, reason: str) -> tuple:
+    return name, False, None, None, None, reason

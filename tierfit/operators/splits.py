@@ -6,11 +6,14 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.functions import hashing, sql
-from tierfit.operators.ordering import ShuffledOrder
+from tierfit.frames import aggregate, project
+from tierfit.functions import hashing
+from tierfit.functions.sql import ref
+from tierfit.operators.columns import as_rows
+from tierfit.operators.ordering import ShuffledRuns, shuffled_runs
 
 TRAIN, TEST = "train", "test"
 IS_TRAIN, IS_TEST = f"side = '{TRAIN}'", f"side = '{TEST}'"
@@ -27,62 +30,69 @@ def train_test_split(
     """
     _check_share(test_size)
     if not exact:
-        is_test = hashing.in_first_share(map(sql.name, keys), test_size, seed)
-        return df.withColumn("side", F.expr(f"IF({is_test}, '{TEST}', '{TRAIN}')"))
-    order = ShuffledOrder(df, keys, seed)
-    n_test = _share_of(order.size, test_size)
-    sizes = {"n_train": F.lit(order.size - n_test).cast("bigint"), "n_test": F.lit(n_test).cast("bigint")}
-    return _test_first(df, order, n_test, "side").withColumns(sizes)
+        return df.withColumn("side", _side(hashing.in_first_share(keys, test_size, seed)))
+    runs = shuffled_runs(df, keys, seed, lambda n: [_share_of(n, test_size)])
+    n_test = _share_of(runs.size, test_size)
+    sizes = {"n_train": F.lit(runs.size - n_test).cast("bigint"), "n_test": F.lit(n_test).cast("bigint")}
+    return _first_run_is_test(df, runs, "side").withColumns(sizes)
 
 
 def group_split(df: DataFrame, group: str, test_size: float = 0.2, seed: int = 42, output: str = "side") -> DataFrame:
     """Add a side that holds out whole groups: ``ceil(test_size * groups)`` of them, whatever their sizes."""
     _check_share(test_size)
-    order = ShuffledOrder(df, [group], seed, distinct=True)
-    return _test_first(df, order, _share_of(order.size, test_size), output)
+    runs = shuffled_runs(project(df, [group]).distinct(), [group], seed, lambda n: [_share_of(n, test_size)])
+    return _first_run_is_test(df, runs, output)
 
 
 def kfold_assign(
     df: DataFrame, keys: Sequence[str], k: int = 5, seed: int = 42, exact: bool = False, among: str = "true"
 ) -> DataFrame:
-    """Add ``fold``, from 0 to ``k - 1``, for the rows that meet the condition ``among``; null for others.
+    """Add ``fold``, from 0 to ``k - 1``, for the rows that meet the SQL condition ``among``; null for others.
 
     With ``exact``, folds differ by at most one row, the first being the larger. The hash is seeded
     differently from the split's, so folds are independent of sides.
     """
     if k < 2:
         raise ValueError(f"Validation needs at least two folds, not {k}")
+
+    def starts(n: int) -> list[int]:
+        size, n_larger = divmod(n, k)
+        return [fold * size + min(fold, n_larger) for fold in range(1, k)]
+
     fold_seed = f"fold|{seed}"
     if exact:
-        order = ShuffledOrder(df.where(among), keys, fold_seed)
-        size, larger = divmod(order.size, k)
-        fold = order.run_number([number * size + min(number, larger) for number in range(1, k)])
+        folded = shuffled_runs(df.where(among), keys, fold_seed, starts).assign(df, "fold")
     else:
-        digest = hashing.shuffle_key(map(sql.name, keys), fold_seed)
-        fold = F.expr(f"int(shiftright(bigint(conv(left({digest}, 8), 16, 10)) * {k}, 32))")
-    return df.withColumn("fold", F.when(F.expr(among), fold))
+        folded = df.withColumn("fold", hashing.share_number(keys, k, fold_seed))
+    return folded.withColumn("fold", F.when(F.expr(among), F.col("fold")))
 
 
 def split_group_overlap(df: DataFrame, group: str, splits: Mapping[str, str]) -> DataFrame:
     """Count the groups that leak across each named split, given as the column that holds its sides."""
-    counts, summaries = [], []
+    per_group, summaries = {}, []
     for number, (split_name, side) in enumerate(splits.items()):
-        train, test = f"train_{number}", f"test_{number}"
-        counts += [f"count_if({sql.name(side)} = '{TRAIN}') AS {train}", f"count_if({sql.name(side)} = '{TEST}') AS {test}"]
-        summary = {
-            "split_name": sql.text(split_name),
-            "n_train_groups": f"count_if({train} > 0)",
-            "n_test_groups": f"count_if({test} > 0)",
-            "n_shared": f"count_if({train} > 0 AND {test} > 0)",
-            "n_test_records": f"coalesce(sum({test}), 0)",
-            "n_test_seen": f"coalesce(sum(IF({train} > 0, {test}, 0)), 0)",
-        }
-        summaries.append(summary)
-    return df.groupBy(sql.name(group)).agg(*map(F.expr, counts)).selectExpr(sql.rows(summaries))
-
-
-def _test_first(df: DataFrame, order: ShuffledOrder, n_test: int, output: str) -> DataFrame:
-    return df.withColumn(output, F.when(order.run_number([n_test]) == 0, TEST).otherwise(TRAIN))
+        per_group[f"train_{number}"] = F.count_if(ref(side) == TRAIN)
+        per_group[f"test_{number}"] = F.count_if(ref(side) == TEST)
+        n_train, n_test = F.col(f"train_{number}"), F.col(f"test_{number}")
+        summaries.append(
+            {
+                "split_name": F.lit(split_name),
+                "n_train_groups": F.count_if(n_train > 0),
+                "n_test_groups": F.count_if(n_test > 0),
+                "n_shared": F.count_if((n_train > 0) & (n_test > 0)),
+                "n_test_records": F.zeroifnull(F.sum(n_test)),
+                "n_test_seen": F.zeroifnull(F.sum(F.when(n_train > 0, n_test))),
+            }
+        )
+    return aggregate(df, [group], per_group).agg(as_rows(summaries))
+
+
+def _side(is_test: Column) -> Column:
+    return F.when(is_test, TEST).otherwise(TRAIN)
+
+
+def _first_run_is_test(df: DataFrame, runs: ShuffledRuns, output: str) -> DataFrame:
+    return runs.assign(df, output).withColumn(output, _side(ref(output) == 0))
 
 
 def _share_of(n: int, share: float) -> int:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tierfit.functions import sql
-from tierfit.model import Edges, Model, ModelSpec
+from tierfit.model import Input, Model, ModelSpec
 from tierfit.numerics.least_squares import Fit, least_squares
 from tierfit.numerics.moments import Moments
-from tierfit.operators.banding import band_contents
+from tierfit.operators.banding import Bands, learn_bands
 from tierfit.operators.moments import moments_by, moments_of
-from tierfit.operators.quantiles import OrderStatistics, Quantiles
+from tierfit.operators.quantiles import Quantiles
 from tierfit.operators.splits import TEST
+from tierfit.session import side_by_side
 
 
 @dataclass(frozen=True)
@@ -35,11 +37,10 @@ TEST_SIDE = Holdout((TEST,))
 
 
 class Design(NamedTuple):
-    """A specification with what was learned for it, summarized on both sides of a hold-out."""
+    """A specification with the bands learned for its terms, summarized on both sides of a hold-out."""
 
     spec: ModelSpec
-    edges: Edges
-    band_medians: dict[str, tuple[float, ...]]
+    bands: Mapping[str, Bands]
     train: Moments
     test: Moments
 
@@ -49,12 +50,17 @@ class Design(NamedTuple):
         return sorted({*self.train.not_finite, *self.test.not_finite})
 
     def fitted(self) -> Model:
-        """The least-squares model. Rows with undefined terms are an error, never silently dropped."""
+        """The least-squares model."""
         spec = self.spec
-        if self.not_finite:
-            raise ValueError(f"Model {spec.name!r} meets null, NaN or infinite values in: {', '.join(self.not_finite)}")
-        fit = least_squares(self.train, spec.features, spec.target, spec.intercept)
-        return Model(spec, fit, self.train, self.test, self.edges, self.band_medians)
+        spec.require_finite(self.not_finite)
+        return Model(
+            spec=spec,
+            fit=least_squares(self.train, spec.features, spec.target, spec.intercept),
+            train=self.train,
+            test=self.test,
+            edges={term: bands.edges for term, bands in self.bands.items()},
+            band_medians={term: bands.medians for term, bands in self.bands.items()},
+        )
 
 
 def ols_fit(train: DataFrame, features: Sequence[str], target: str, intercept: bool = True) -> Fit:
@@ -62,10 +68,9 @@ def ols_fit(train: DataFrame, features: Sequence[str], target: str, intercept: b
     return least_squares(moments_of(train, [*features, target]), features, target, intercept)
 
 
-def train_models(df: DataFrame, specs: Sequence[ModelSpec], with_medians: bool = False) -> dict[str, Model]:
+def train_models(df: DataFrame, specs: Sequence[ModelSpec]) -> dict[str, Model]:
     """Fit each specification on the rows whose ``side`` is not ``test``, and test it on the others."""
-    (models,) = refit(df, specs, "side", [TEST_SIDE], with_medians)
-    return models
+    return refit(df, specs, F.col("side"), [TEST_SIDE])[TEST_SIDE]
 
 
 def train_model(df: DataFrame, spec: ModelSpec) -> Model:
@@ -73,93 +78,89 @@ def train_model(df: DataFrame, spec: ModelSpec) -> Model:
     return train_models(df, [spec])[spec.name]
 
 
+def summarize_designs(df: DataFrame, specs: Sequence[ModelSpec]) -> list[Design]:
+    """The step before ``train_models`` fits, for callers that expect some terms not to be finite."""
+    return _summarize(df, specs, F.col("side"), [TEST_SIDE])[TEST_SIDE]
+
+
 def refit(
-    df: DataFrame, specs: Sequence[ModelSpec], part: str, holdouts: Sequence[Holdout], with_medians: bool = False
-) -> list[dict[str, Model]]:
+    df: DataFrame, specs: Sequence[ModelSpec], part: Column, holdouts: Sequence[Holdout]
+) -> dict[Holdout, dict[str, Model]]:
     """For each hold-out, every specification's model, with all its state learned without the unseen parts.
 
-    ``part`` is a SQL expression with few values, which the hold-outs name as text.
+    ``part`` must have few values, which the hold-outs name as text.
     """
     if len({spec.name for spec in specs}) < len(specs):
         raise ValueError("Models that are trained together need different names")
-    declared = [spec for spec in specs if not spec.steps]
-    results = []
-    for holdout, designs in zip(holdouts, summarize_designs(df, declared, part, holdouts, with_medians)):
-        models = {design.spec.name: design.fitted() for design in designs}
-        results.append({spec.name: models.get(spec.name) or _fit_own_steps(df, spec, part, holdout, with_medians) for spec in specs})
-    return results
-
-
-def summarize_designs(
-    df: DataFrame, specs: Sequence[ModelSpec], part: str, holdouts: Sequence[Holdout], with_medians: bool = False
-) -> list[list[Design]]:
-    """For each hold-out, the design of every specification. A term that several share is computed once."""
-    if not specs:
-        return [[] for _ in holdouts]
-    edges, medians = _learn_bands(df, specs, part, holdouts, with_medians)
-
-    def learned(values: dict[Quantiles, tuple[float, ...]], spec: ModelSpec, holdout: Holdout) -> dict:
-        requests = _band_requests(spec, holdout)
-        return {term: values[request] for term, request in requests.items() if request in values}
-
-    columns = {(spec.name, holdout): spec.design(learned(edges, spec, holdout)) for spec in specs for holdout in holdouts}
-    parts = moments_by(df, (expression for design in columns.values() for expression in design.values()), part)
+    designs = _summarize(df, [spec for spec in specs if not spec.steps], part, holdouts)
+    models = {(holdout, design.spec.name): design.fitted() for holdout in holdouts for design in designs[holdout]}
 
-    def design(spec: ModelSpec, holdout: Holdout) -> Design:
-        named = columns[spec.name, holdout]
-        train = _total(named, (moments for name, moments in parts.items() if name not in holdout.unseen))
-        test = _total(named, (moments for name, moments in parts.items() if name in holdout.tested))
-        return Design(spec, learned(edges, spec, holdout), learned(medians, spec, holdout), train, test)
-
-    return [[design(spec, holdout) for spec in specs] for holdout in holdouts]
+    own = {
+        (holdout, spec.name): partial(_fit_own_steps, df, spec, part, holdout)
+        for holdout in holdouts
+        for spec in specs
+        if spec.steps
+    }
+    models.update(zip(own, side_by_side(df.sparkSession, *own.values())))
+    return {holdout: {spec.name: models[holdout, spec.name] for spec in specs} for holdout in holdouts}
 
 
 def with_features(model: Model, name: str, features: Iterable[str]) -> Model:
     """The model refitted on some of its terms. This needs no further pass over the rows."""
-    terms = dict(zip(model.spec.features, model.spec.terms))
-    spec = replace(model.spec, name=name, terms=tuple(terms[feature] for feature in dict.fromkeys(features)))
+    spec = model.spec.only(features, name)
     return replace(model, spec=spec, fit=least_squares(model.train, spec.features, spec.target, spec.intercept))
 
 
 def with_more_rows(model: Model, more: Model) -> Model:
     """The model for the rows of both, without reading either again. It must have no learned state."""
-    if model.spec != more.spec or model.spec.banded_terms or model.spec.steps:
-        raise ValueError(f"Model {model.spec.name!r} cannot be updated without its earlier rows")
-    return Design(model.spec, {}, {}, model.train + more.train, model.test + more.test).fitted()
+    if model.spec != more.spec or model.spec.has_state:
+        raise ValueError(f"Model {model.name!r} cannot be updated without its earlier rows")
+    return Design(model.spec, {}, model.train + more.train, model.test + more.test).fitted()
+
+
+def _summarize(
+    df: DataFrame, specs: Sequence[ModelSpec], part: Column, holdouts: Sequence[Holdout]
+) -> dict[Holdout, list[Design]]:
+    """The design of every specification under every hold-out. A term that several share is computed once."""
+    trials = [(spec, holdout) for holdout in holdouts for spec in specs]
+    bands = _learn_bands(df, trials, part)
+    inputs = [spec.design({term: own.edges for term, own in found.items()}) for (spec, _), found in zip(trials, bands)]
+    parts = moments_by(df, (column for design in inputs for column in design.values()), part) if trials else {}
+
+    designs = {holdout: [] for holdout in holdouts}
+    for (spec, holdout), own_bands, own_inputs in zip(trials, bands, inputs):
+        train = _total(own_inputs, [moments for name, moments in parts.items() if name not in holdout.unseen])
+        test = _total(own_inputs, [moments for name, moments in parts.items() if name in holdout.tested])
+        designs[holdout].append(Design(spec, own_bands, train, test))
+    return designs
+
+
+def _learn_bands(df: DataFrame, trials: Sequence[tuple[ModelSpec, Holdout]], part: Column) -> list[dict[str, Bands]]:
+    """For each trial, the bands of each banded term."""
+    requests = [_band_requests(spec, holdout) for spec, holdout in trials]
+    wanted = [request for by_term in requests for request in by_term.values()]
+    if len({request.without for request in wanted}) == 1:
+        # One hold-out needs no counts by part, and so has fewer of them to collect.
+        df, part = _without_parts(df, part, wanted[0].without), None
+    learned = learn_bands(df, wanted, part)
+    return [{term: learned[request] for term, request in by_term.items()} for by_term in requests]
 
 
-def _total(columns: dict[str, str], parts: Iterable[Moments]) -> Moments:
-    return sum((moments.select(columns) for moments in parts), Moments.empty(columns))
+def _band_requests(spec: ModelSpec, holdout: Holdout) -> dict[str, Quantiles]:
+    banded = [term for term in spec.engineered_terms if term.is_banded]
+    return {term.name: Quantiles(term.source, term.bands, holdout.unseen) for term in banded}
 
 
-def _band_requests(spec: ModelSpec, holdout: Holdout) -> dict[str, Quantiles]:
-    return {term.name: Quantiles(spec.column_of(term), term.bands, holdout.unseen) for term in spec.banded_terms}
-
-
-def _learn_bands(
-    df: DataFrame, specs: Sequence[ModelSpec], part: str, holdouts: Sequence[Holdout], with_medians: bool
-) -> tuple[dict[Quantiles, tuple[float, ...]], dict[Quantiles, tuple[float, ...]]]:
-    """The edges, and if wanted the band medians, of every banded term under every hold-out."""
-    requests = [request for spec in specs for holdout in holdouts for request in _band_requests(spec, holdout).values()]
-    if not requests:
-        return {}, {}
-    never_seen = set.intersection(*(set(holdout.unseen) for holdout in holdouts))
-    seen = _without_parts(df, part, sorted(never_seen))
-    statistics = OrderStatistics(seen, (request.column for request in requests), part if len(holdouts) > 1 else "NULL")
-    edges, medians = statistics.quantiles(requests), {}
-    for holdout in holdouts if with_medians else ():
-        own = [request for request in edges if request.without == holdout.unseen]
-        contents = band_contents(statistics, [(request.column, edges[request]) for request in own], holdout.unseen)
-        medians.update((request, found.medians) for request, found in zip(own, contents))
-    return edges, medians
-
-
-def _fit_own_steps(df: DataFrame, spec: ModelSpec, part: str, holdout: Holdout, with_medians: bool) -> Model:
+def _fit_own_steps(df: DataFrame, spec: ModelSpec, part: Column, holdout: Holdout) -> Model:
     """User code is opaque, so it takes passes of its own for every hold-out."""
     state = spec.steps.learn(_without_parts(df, part, holdout.unseen))
-    ((design,),) = summarize_designs(spec.engineer(df, state), [spec], part, [holdout], with_medians)
+    (design,) = _summarize(spec.engineer(df, state), [spec], part, [holdout])[holdout]
     return replace(design.fitted(), state=state)
 
 
-def _without_parts(df: DataFrame, part: str, names: Sequence[str]) -> DataFrame:
-    return df.where(sql.all_of(f"NOT string({part}) <=> {sql.text(name)}" for name in names))
+def _total(inputs: Mapping[str, Input], parts: Iterable[Moments]) -> Moments:
+    return sum((moments.select(inputs) for moments in parts), Moments.empty(inputs))
+
+
+def _without_parts(df: DataFrame, part: Column, names: Sequence[str]) -> DataFrame:
+    return df.where(~F.coalesce(part.cast("string").isin(list(names)), F.lit(False)))

@@ -3,80 +3,90 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.frames import report
-from tierfit.functions import sql
+from tierfit.frames import aggregate, project, report
+from tierfit.functions.numeric import root_mean_square, varies
+from tierfit.functions.sql import ref
 from tierfit.model import Model, ModelSpec
+from tierfit.numerics.distributions import t_critical
+from tierfit.numerics.least_squares import Fit
 from tierfit.operators.joins import lookup_join
-from tierfit.operators.scoring import give_or_take, leverage
+from tierfit.operators.moments import mean_over_rows
 from tierfit.operators.splits import IS_TEST, IS_TRAIN, TEST
 from tierfit.operators.training import TEST_SIDE, Holdout, refit
 
-# Aggregates over a column named ``error``.
-RMSE, MAE, MEAN_ERROR = "sqrt(avg(error * error))", "avg(abs(error))", "avg(error)"
+_FOLD_SCHEMA = "model string, fold int, n_fit bigint, n_held bigint, rmse double, cv_mean double, cv_sd double"
+
+
+class CrossValidated(NamedTuple):
+    """A model, and its refits that each hold out one fold of the training rows."""
+
+    model: Model
+    folds: list[Model]
+
+    @property
+    def spread(self) -> dict[str, float]:
+        """The mean and the population standard deviation of the folds' errors."""
+        errors = [fold.test_rmse for fold in self.folds]
+        return {"cv_mean": float(np.mean(errors)), "cv_sd": float(np.std(errors))}
 
 
 def regression_metrics(scored: DataFrame, target: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
     """``n_records``, ``rmse``, ``mae``, ``mean_error`` and ``r2`` of the rows that have both values.
 
-    R-squared is taken about the mean of those rows.
+    R-squared is taken about the mean of those rows. A stream gives running totals.
     """
-    error = f"{sql.name(target)} - {sql.name(prediction)}"
-    keys = [sql.name(column) for column in by]
-    errors = scored.selectExpr(*keys, f"{error} AS error", f"IF({error} IS NULL, NULL, {sql.name(target)}) AS actual")
+    difference = ref(target) - ref(prediction)
+    errors = project(scored, by, {"error": difference, "actual": F.when(difference.isNotNull(), ref(target))})
+    error, actual = F.col("error"), F.col("actual")
     metrics = {
-        "n_records": "count(error)",
-        "rmse": RMSE,
-        "mae": MAE,
-        "mean_error": MEAN_ERROR,
-        "r2": "IF(min(actual) < max(actual), 1 - try_divide(avg(error * error), var_pop(actual)), NULL)",
+        "n_records": F.count(error),
+        "rmse": root_mean_square(error),
+        "mae": F.avg(F.abs(error)),
+        "mean_error": F.avg(error),
+        "r2": F.when(varies(actual), 1 - F.try_divide(F.avg(error * error), F.var_pop(actual))),
     }
-    return errors.groupBy(*keys).agg(*map(F.expr, sql.aliased(metrics)))
+    return aggregate(errors, by, metrics)
 
 
-def mean_interval_half_width(test: DataFrame, models: Sequence[Model], alpha: float = 0.05) -> dict[str, float | None]:
+def mean_interval_half_width(test: DataFrame, models: Sequence[Model], alpha: float = 0.05) -> dict[str, float]:
     """Each model's give-or-take: half the width of its prediction interval, averaged over the rows."""
-    for model in models:
-        test = model.engineer(test)
-    leverages = test.select(*(leverage(model.fit, model.inputs).alias(f"h{at}") for at, model in enumerate(models)))
-    means = leverages.selectExpr(*(f"avg({give_or_take(model.fit, f'h{at}', alpha)})" for at, model in enumerate(models)))
-    return {model.spec.name: mean for model, mean in zip(models, means.first())}
+    errors = mean_over_rows(test, models, _observation_error)
+    return {model.name: t_critical(alpha, model.fit.df_resid) * error for model, error in zip(models, errors)}
 
 
-def train_with_folds(df: DataFrame, specs: Sequence[ModelSpec], k: int = 5) -> tuple[dict[str, Model], dict[str, list[Model]]]:
-    """Each specification's model, and its ``k`` refits that each hold out one fold of the training rows.
+def train_with_folds(df: DataFrame, specs: Sequence[ModelSpec], k: int = 5) -> dict[str, CrossValidated]:
+    """Train each specification, and refit it without each fold. Every refit relearns its state.
 
-    ``df`` needs ``side`` and, for its training rows, ``fold``. Every refit relearns its state.
+    ``df`` needs a ``fold`` for its training rows, which is null for its test rows.
     """
-    holdouts = [TEST_SIDE, *(Holdout((str(fold),), ignored=(TEST,)) for fold in range(k))]
-    models, *refits = refit(df, specs, f"IF({IS_TEST}, '{TEST}', string(fold))", holdouts)
-    return models, {name: [fold[name] for fold in refits] for name in models}
-
-
-def fold_spread(folds: Sequence[Model]) -> tuple[float, float]:
-    """The mean and the population standard deviation of the folds' errors."""
-    errors = [fold.test_rmse for fold in folds]
-    return float(np.mean(errors)), float(np.std(errors))
+    holdouts = [Holdout((str(fold),), ignored=(TEST,)) for fold in range(k)]
+    part = F.coalesce(F.col("fold").cast("string"), F.lit(TEST))
+    models = refit(df, specs, part, [TEST_SIDE, *holdouts])
+    return {
+        name: CrossValidated(model, [models[holdout][name] for holdout in holdouts])
+        for name, model in models[TEST_SIDE].items()
+    }
 
 
 def kfold_cv(df: DataFrame, specs: Sequence[ModelSpec], k: int = 5) -> DataFrame:
     """The error of each specification on each fold, with their mean and spread."""
-    _, refits = train_with_folds(df, specs, k)
-    rows = (
-        (name, number, fold.train.n, fold.test.n, fold.test_rmse, *fold_spread(folds))
-        for name, folds in refits.items()
-        for number, fold in enumerate(folds)
-    )
-    return report(df.sparkSession, rows, "model string, fold int, n_fit bigint, n_held bigint, rmse double, cv_mean double, cv_sd double")
+    rows = [
+        (name, number, fold.train.n, fold.test.n, fold.test_rmse, *validated.spread.values())
+        for name, validated in train_with_folds(df, specs, k).items()
+        for number, fold in enumerate(validated.folds)
+    ]
+    return report(df.sparkSession, rows, _FOLD_SCHEMA)
 
 
 def group_mean_baseline(df: DataFrame, group: str, target: str, keys: Sequence[str]) -> DataFrame:
     """The test rows, each with its group's training count ``n_train`` and mean ``baseline``, null if unseen."""
-    means = df.where(IS_TRAIN).groupBy(sql.name(group)).agg(F.count("*").alias("n_train"), F.avg(sql.name(target)).alias("baseline"))
+    means = aggregate(df.where(IS_TRAIN), [group], {"n_train": F.count("*"), "baseline": F.avg(ref(target))})
     return lookup_join(df.where(IS_TEST), means, [group], "left", keys).fillna(0, ["n_train"])
 
 
@@ -86,15 +96,19 @@ def group_mean_error(df: DataFrame, group: str, target: str) -> DataFrame:
     A group's squared error is its test variance plus the squared gap between its two means. So this
     is a plain aggregation, in which a huge group is combined inside each task and nothing is joined.
     """
-    trained, tested = (f"IF({side}, {sql.name(target)}, NULL)" for side in (IS_TRAIN, IS_TEST))
-    gap = f"(avg({tested}) - avg({trained}))"
-    groups = df.groupBy(sql.name(group)).agg(
-        F.expr(f"count({tested}) AS n"),
-        F.expr(f"IF({sql.name(group)} IS NULL, NULL, var_pop({tested}) + {gap} * {gap}) AS mse"),
-    )
-    n_scored = "coalesce(sum(IF(mse IS NULL, 0, n)), 0)"
-    return groups.selectExpr(
-        f"{n_scored} AS n_scored",
-        "coalesce(sum(IF(mse IS NULL, n, 0)), 0) AS n_unmatched",
-        f"sqrt(try_divide(sum(n * mse), {n_scored})) AS rmse",
+    trained, tested = (F.when(F.expr(side), ref(target)) for side in (IS_TRAIN, IS_TEST))
+    gap = F.avg(tested) - F.avg(trained)
+    own_error = F.when(ref(group).isNotNull(), F.var_pop(tested) + gap * gap)
+    groups = aggregate(df, [group], {"_n": F.count(tested), "_mse": own_error})
+
+    n, mse = F.col("_n"), F.col("_mse")
+    n_scored = F.zeroifnull(F.sum(F.when(mse.isNotNull(), n)))
+    return groups.agg(
+        n_scored.alias("n_scored"),
+        (F.zeroifnull(F.sum(n)) - n_scored).alias("n_unmatched"),
+        F.sqrt(F.try_divide(F.sum(n * mse), n_scored)).alias("rmse"),
     )
+
+
+def _observation_error(fit: Fit, design: np.ndarray) -> np.ndarray:
+    return np.sqrt(fit.variance * (1 + fit.leverage(design[:, :-1])))

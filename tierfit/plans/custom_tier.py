@@ -9,17 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierfit.frames import report
+from tierfit.frames import cached, report
 from tierfit.model import custom_spec
 from tierfit.operators.evaluation import parity_table
 from tierfit.operators.quantiles import OrderStatistics, Quantiles
 from tierfit.operators.splits import IS_TEST
 from tierfit.operators.validation import train_with_folds
-from tierfit.plans.records import RECORD_KEY, folded_records
+from tierfit.plans.records import RECORD_KEY, split_records, with_folds
 from tierfit.schema import TARGET
 from tierfit.sources.model_store import save_models
 from tierfit.sources.outputs import Output
 
+_HOLDOUT_SCHEMA = """holdout string, n_fit bigint, n_held bigint,
+    median_income double, mortality_cap double, fit_rmse double, held_rmse double"""
+
 
 def learn_limits(train: DataFrame) -> dict[str, float]:
     """The median income and the cap on child mortality."""
@@ -48,19 +51,23 @@ def custom_code_tier(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Publishes the model as a store, with its ``estimates`` for the test records.
     """
-    records = folded_records(spark, data_dir)
-    models, refits = train_with_folds(records, [CAPPED])
-    model, folds = models[CAPPED.name], refits[CAPPED.name]
-    with Output.of_job(spark, "custom_code_tier", out_dir).publish() as version:
-        save_models(version, [model])
-        version.write("estimates", parity_table(records.where(IS_TEST), [model], RECORD_KEY))
-    holdouts = {"test": model, **{f"fold_{number}": fold for number, fold in enumerate(folds)}}
-    rows = (
-        (name, m.train.n, m.test.n, m.state["median_income"], m.state["mortality_cap"], m.train_rmse, m.test_rmse)
-        for name, m in holdouts.items()
-    )
-    schema = (
-        "holdout string, n_fit bigint, n_held bigint, median_income double, mortality_cap double, "
-        "fit_rmse double, held_rmse double"
-    )
-    return report(spark, rows, schema)
+    needed = [*RECORD_KEY, "side", "year", "schooling", "gdp_per_capita", "under_five_deaths", TARGET]
+    # Own code takes two passes per hold-out, enough to make a cache of these few columns pay.
+    with cached(with_folds(split_records(spark, data_dir).select(*needed))) as records:
+        model, folds = train_with_folds(records, [CAPPED])[CAPPED.name]
+        with Output.of_job(spark, "custom_code_tier", out_dir).publish() as version:
+            save_models(version, [model])
+            version.write("estimates", parity_table(records.where(IS_TEST), [model], RECORD_KEY))
+    holdouts = {"test": model} | {f"fold_{number}": fold for number, fold in enumerate(folds)}
+    rows = [
+        {
+            "holdout": name,
+            "n_fit": refit.train.n,
+            "n_held": refit.test.n,
+            **refit.state,
+            "fit_rmse": refit.train_rmse,
+            "held_rmse": refit.test_rmse,
+        }
+        for name, refit in holdouts.items()
+    ]
+    return report(spark, rows, _HOLDOUT_SCHEMA)

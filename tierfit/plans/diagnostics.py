@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tierfit.frames import project, report
 from tierfit.model import Model, ModelSpec
@@ -21,6 +22,9 @@ from tierfit.sources.outputs import Output, Version
 
 RESIDUAL_BINS = 40
 
+_REPORT_SCHEMA = """n_features int, n_train bigint, train_r2 double, residual_skew double, residual_kurtosis double,
+    n_test bigint, test_rmse double, test_mae double, test_r2 double, give_or_take double"""
+
 
 def selected_model_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Select and fit a final model, and sign it off with its residual shape and one look at the test records.
@@ -30,21 +34,19 @@ def selected_model_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     records = split_records(spark, data_dir)
     pool = train_model(records, CANDIDATES)
     model = with_features(pool, "selected", select_stepwise(pool).features)
-    tested = prediction_interval(records.where(IS_TEST), model)
+    on_test = prediction_interval(records.where(IS_TEST), model).agg(
+        F.avg(F.abs(F.col(TARGET) - F.col("prediction"))).alias("test_mae"),
+        F.avg(F.col("obs_high") - F.col("prediction")).alias("give_or_take"),
+    )
     with Output.of_job(spark, "selected_model_report", out_dir).publish() as version:
-        shape, (mae, give_or_take), _ = side_by_side(
+        shape, tested, _ = side_by_side(
             spark,
             lambda: _write_residual_tables(version, records.where(IS_TRAIN), model),
-            tested.selectExpr(f"avg(abs({TARGET} - prediction))", "avg(obs_high - obs_low) / 2").first,
+            on_test.first,
             lambda: version.write("coefficients", coefficient_table(spark, [model])),
         )
-    on_train = (len(model.spec.terms), model.train.n, model.fit.r2, *shape)
-    on_test = (model.test.n, model.test_rmse, mae, model.test_r2, give_or_take)
-    schema = (
-        "n_features int, n_train bigint, train_r2 double, residual_skew double, residual_kurtosis double, "
-        "n_test bigint, test_rmse double, test_mae double, test_r2 double, give_or_take double"
-    )
-    return report(spark, [on_train + on_test], schema)
+    row = {"train_r2": model.fit.r2} | model.scores | shape.asDict() | tested.asDict()
+    return report(spark, [row], _REPORT_SCHEMA)
 
 
 def residuals_vs_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,14 +95,15 @@ def _residuals(train: DataFrame, model: Model) -> DataFrame:
     return project(diagnostics.residuals_vs_fitted(train, model), [*RECORD_KEY, "fitted", "residual"])
 
 
-def _write_residual_tables(version: Version, train: DataFrame, model: Model) -> tuple[float, float]:
+def _write_residual_tables(version: Version, train: DataFrame, model: Model) -> Row:
     """Write the residuals and, from that narrow table, their plots. Returns their skew and kurtosis."""
     version.write("residuals", _residuals(train, model))
     residuals = version.read("residuals")
+    skew, kurtosis = F.skewness("residual"), F.kurtosis("residual") + 3
     shape, *_ = side_by_side(
         version.spark,
-        residuals.selectExpr("skewness(residual)", "kurtosis(residual) + 3").first,
+        residuals.agg(skew.alias("residual_skew"), kurtosis.alias("residual_kurtosis")).first,
         lambda: version.write("histogram", histogram(residuals, "residual", RESIDUAL_BINS)),
         lambda: version.write("qq_points", diagnostics.qq_points(residuals, "residual", RECORD_KEY)),
     )
-    return tuple(shape)
+    return shape

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierfit.frames import project, report
-from tierfit.functions import sql
 from tierfit.model import Model, ModelSpec
 from tierfit.operators import columns, evaluation, holdout, scoring, validation
 from tierfit.operators.splits import IS_TEST
 from tierfit.operators.training import train_model, train_models
 from tierfit.plans.exploration import coverage, range_table
-from tierfit.plans.records import RECORD_KEY, by_tier, folded_records, loaded_records, split_records, usable_records
+from tierfit.plans.records import RECORD_KEY, by_tier, loaded_records, split_records, usable_records, with_folds
 from tierfit.presets import BENCHMARK_RMSE, COARSE, FULL, MINIMAL, TIERS, tier_named
 from tierfit.schema import DATA_COLUMNS, TARGET
 from tierfit.session import side_by_side
@@ -46,15 +46,13 @@ def evaluate_model(spark: SparkSession, data_dir: str, tier: str = "full") -> Da
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each tier's errors and R-squared on both sides, to show whether it overfits."""
     records = split_records(spark, data_dir)
-    models = train_models(records, TIERS)
-    estimates = sql.rows({"tier": sql.text(tier), "prediction": model.estimate()} for tier, model in models.items())
-    scored = records.selectExpr("side", TARGET, estimates)
-    return validation.regression_metrics(scored, TARGET, "prediction", by=["tier", "side"])
+    scored = by_tier(scoring.estimates_by_model(records, train_models(records, TIERS).values(), ["side"]))
+    return validation.regression_metrics(scored, "actual", "prediction", by=["tier", "side"])
 
 
 def kfold_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each tier on five folds of the training records, relearning band edges every time."""
-    return by_tier(validation.kfold_cv(folded_records(spark, data_dir), TIERS))
+    return by_tier(validation.kfold_cv(with_folds(split_records(spark, data_dir)), TIERS))
 
 
 def leave_one_country_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +108,7 @@ def prediction_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every test record the exact-figures estimate with 95% bounds, for the mean and for a new observation."""
     test, (model,) = _tested(spark, data_dir, FULL)
     shown = [*RECORD_KEY, "prediction", "mean_se", "mean_low", "mean_high", "obs_low", "obs_high"]
-    covered = f"{TARGET} BETWEEN obs_low AND obs_high"
+    covered = F.col(TARGET).between(F.col("obs_low"), F.col("obs_high"))
     return project(scoring.prediction_interval(test, model), shown, {"covered": covered})
 
 

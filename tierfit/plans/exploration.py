@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierfit.frames import report, union_all
-from tierfit.operators import columns, correlation, density, profiling, quantiles
+from tierfit.frames import project, report, union_all
+from tierfit.operators import columns, correlation, density, profiling, quantiles, sketches
 from tierfit.operators.features import with_terms
 from tierfit.plans.records import RECORD_KEY, loaded_records
 from tierfit.presets import REGION_FLAGS
@@ -20,7 +21,7 @@ def explore_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each data column in one pass, with sketched distinct counts and quartiles."""
-    return profiling.approx_column_profile(_data_columns(spark, data_dir))
+    return sketches.approx_column_profile(_data_columns(spark, data_dir))
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the five records that were loaded first."""
-    return columns.preview_rows(loaded_records(spark, data_dir).selectExpr(*RECORD_KEY, *DATA_COLUMNS), RECORD_KEY)
+    return columns.preview_rows(project(loaded_records(spark, data_dir), [*RECORD_KEY, *DATA_COLUMNS]), RECORD_KEY)
 
 
 def dataset_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the missing values of records, requests and form submissions, worst column first."""
     return union_all(
-        profiling.null_counts(read_table(spark, data_dir, table)).selectExpr(f"'{table}' AS table_name", "*")
+        profiling.null_counts(read_table(spark, data_dir, table)).select(F.lit(table).alias("table_name"), "*")
         for table in ("country_years", "console_requests", "form_submissions")
     )
 
@@ -131,4 +132,4 @@ def range_table(records: DataFrame) -> DataFrame:
 
 
 def _data_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loaded_records(spark, data_dir).selectExpr(*DATA_COLUMNS)
+    return project(loaded_records(spark, data_dir), DATA_COLUMNS)

@@ -4,7 +4,7 @@ from tierfit.plans.records_sql import FLAGS, each, finite_values, region_flags
 from tierfit.schema import BASIC_INPUTS, DATA_COLUMNS, INDICATORS, NUMERIC_COLUMNS, NUMERIC_INPUTS, TABLES, TARGET
 
 _TARGET_R = "IF(isfinite(corr(value, target)), corr(value, target), NULL)"
-_LAYOUT = ", ".join(f"('{column}', {number}, '{kind}')" for number, (column, kind) in enumerate(DATA_COLUMNS.items(), 1))
+_LAYOUT = ", ".join(f"('{name}', {number}, '{kind}')" for number, (name, kind) in enumerate(DATA_COLUMNS.items(), 1))
 
 COLUMN_TYPES = f"""
     SELECT *, IF(data_type = 'string', 'string', 'numeric') AS kind, (SELECT count(*) FROM country_years) AS n_rows

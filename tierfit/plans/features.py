@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierfit.frames import project, report
 from tierfit.model import ModelSpec
-from tierfit.operators import banding, columns, features
+from tierfit.operators import banding, columns, features, sketches
 from tierfit.operators.splits import IS_TRAIN
 from tierfit.plans.records import (
     RECORD_KEY,
@@ -80,7 +80,7 @@ def minmax_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the 25 transformed inputs that feature selection chooses from."""
-    return project(split_records(spark, data_dir), _LABELLED, CANDIDATES.expressions())
+    return project(split_records(spark, data_dir), _LABELLED, CANDIDATES.columns())
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_decile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch the decile edges of the sensitive measures, and count how even the bands come out."""
-    return banding.approx_quantile_edges(train_records(spark, data_dir), SENSITIVE_MEASURES)
+    return sketches.approx_quantile_edges(train_records(spark, data_dir), SENSITIVE_MEASURES)
 
 
 def decile_bands(spark: SparkSession, data_dir: str) -> DataFrame:

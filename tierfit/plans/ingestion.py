@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierfit.frames import project, with_expressions
 from tierfit.operators.features import encode_fixed_levels
-from tierfit.operators.merging import newest_rows, unreplaced_rows
-from tierfit.plans.records import RECORD_KEY, all_with_side, loaded_records
+from tierfit.operators.merging import unreplaced_rows
+from tierfit.plans.lines import MATCH_KEY, newest_lines, parsed_uploads, require_match_key, write_lines
+from tierfit.plans.records import RECORD_KEY, REJECTED, loaded_records, rejected, usable_with_side
 from tierfit.presets import REGION_FLAGS
 from tierfit.schema import DATA_COLUMNS, REGIONS
+from tierfit.session import side_by_side
 from tierfit.sources import uploads
-from tierfit.sources.outputs import Output, Version
+from tierfit.sources.outputs import Output
 from tierfit.sources.tables import read_table
 
-LINE_KEY = ("file_id", "line_no")
-MATCH_KEY = ("country", "year")
-LINE_COLUMNS = (*LINE_KEY, "uploaded_at", *DATA_COLUMNS)
-
 
 def ingest_csv_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the uploaded files into one typed table of records.
@@ -46,9 +44,13 @@ def merge_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     with Output.of_job(spark, "merge_uploads", out_dir).publish() as version:
         lines = write_lines(version, require_match_key(parsed_uploads(spark, data_dir)))
-        stored = unreplaced_rows(loaded_records(spark, data_dir), lines, MATCH_KEY, RECORD_KEY)
+        stored, uploaded = side_by_side(
+            spark,
+            lambda: unreplaced_rows(loaded_records(spark, data_dir), lines, MATCH_KEY, RECORD_KEY),
+            lambda: newest_lines(lines),
+        )
         kept = stored.selectExpr("'stored' AS origin", "record_id AS source_id", "0 AS line_no", *DATA_COLUMNS)
-        added = newest_lines(lines).selectExpr("'upload' AS origin", "file_id AS source_id", "line_no", *DATA_COLUMNS)
+        added = uploaded.selectExpr("'upload' AS origin", "file_id AS source_id", "line_no", *DATA_COLUMNS)
         version.write("merged", kept.unionByName(added))
     return version.read("merged")
 
@@ -58,32 +60,9 @@ def prepare_records(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Publishes the usable ``records``, and a ``quarantine`` of the others with their failed columns.
     """
-    checked = encode_fixed_levels(all_with_side(loaded_records(spark, data_dir)), "region", REGIONS[1:])
-    tables = {"records": checked.drop("failed_columns").columns, "quarantine": checked.columns}
+    flagged = encode_fixed_levels(loaded_records(spark, data_dir), "region", REGIONS[1:])
+    quarantine = rejected(flagged).withColumn("side", F.lit(REJECTED))
     with Output.of_job(spark, "prepare_records", out_dir).publish() as version:
-        version.write_split("checked", checked, "IF(failed_columns = '', 'records', 'quarantine')", tables)
-    both = version.read_together(*tables).fillna({"failed_columns": ""})
-    return project(both, [*RECORD_KEY, "side", "failed_columns", *(flag.name for flag in REGION_FLAGS)])
-
-
-def parsed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every uploaded line read as a record, with the ``reason`` if it is refused."""
-    return uploads.parse_uploads(read_table(spark, data_dir, "csv_uploads"), DATA_COLUMNS)
-
-
-def require_match_key(parsed: DataFrame) -> DataFrame:
-    """Also refuse the lines that cannot be matched to a country and year."""
-    unmatchable = "IF(country IS NULL OR year IS NULL, 'no_match_key', NULL)"
-    return with_expressions(parsed, {"reason": f"coalesce(reason, {unmatchable})"})
-
-
-def newest_lines(lines: DataFrame) -> DataFrame:
-    """For each country and year, the lines of the last file uploaded."""
-    return newest_rows(lines, MATCH_KEY, ("uploaded_at", "file_id"), LINE_KEY)
-
-
-def write_lines(version: Version, parsed: DataFrame) -> DataFrame:
-    """Write the accepted ``lines`` and the ``quarantine`` in one pass, and read the former back."""
-    tables = {"lines": LINE_COLUMNS, "quarantine": uploads.QUARANTINE_COLUMNS}
-    version.write_split("parsed", parsed, "IF(reason IS NULL, 'lines', 'quarantine')", tables)
-    return version.read("lines")
+        version.write_all(records=usable_with_side(flagged), quarantine=quarantine)
+    both = version.read_together("records", "quarantine").fillna({"failed_columns": ""})
+    return both.select(*RECORD_KEY, "side", "failed_columns", *(flag.name for flag in REGION_FLAGS))

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierfit.frames import with_expressions
 from tierfit.operators.checks import keep_failing, keep_passing, with_failed_columns
 from tierfit.operators.splits import IS_TRAIN, kfold_assign, train_test_split
 from tierfit.presets import RECORD_RULES
 from tierfit.sources.tables import read_table
 
 RECORD_KEY = ("record_id",)
+REJECTED = "rejected"
 
 
 def loaded_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,20 +36,20 @@ def train_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_records(spark, data_dir).where(IS_TRAIN)
 
 
-def folded_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable records with their ``side`` and, on the training side, a ``fold`` out of five equal ones."""
-    return kfold_assign(split_records(spark, data_dir), RECORD_KEY, exact=True, among=IS_TRAIN)
-
-
 def usable_with_side(records: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
     """Keep the records that pass every check, and split them 80/20 by their keys."""
     return train_test_split(keep_passing(records, RECORD_RULES), keys)
 
 
-def all_with_side(records: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
+def with_folds(records: DataFrame) -> DataFrame:
+    """Give the training side of split records a ``fold`` out of five equal ones."""
+    return kfold_assign(records, RECORD_KEY, exact=True, among=IS_TRAIN)
+
+
+def all_with_side(records: DataFrame) -> DataFrame:
     """Add ``failed_columns`` and a ``side`` that is ``rejected`` where any column failed."""
-    sided = train_test_split(with_failed_columns(records, RECORD_RULES), keys)
-    return with_expressions(sided, {"side": "IF(failed_columns = '', side, 'rejected')"})
+    sided = train_test_split(with_failed_columns(records, RECORD_RULES), RECORD_KEY)
+    return sided.withColumn("side", F.when(F.col("failed_columns") == "", F.col("side")).otherwise(REJECTED))
 
 
 def rejected(records: DataFrame) -> DataFrame:

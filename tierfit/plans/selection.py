@@ -5,14 +5,15 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierfit.frames import project, report
-from tierfit.functions import numeric, sql
+from tierfit.functions import numeric
 from tierfit.model import Model, ModelSpec, Term
 from tierfit.operators import evaluation, selection
 from tierfit.operators.inference import coefficient_table
 from tierfit.operators.splits import IS_TRAIN
-from tierfit.operators.training import TEST_SIDE, summarize_designs, train_model, train_models, with_features
+from tierfit.operators.training import summarize_designs, train_model, train_models, with_features
 from tierfit.plans.records import RECORD_KEY, split_records
 from tierfit.presets import BASIC, BASIC_CANDIDATES, CANDIDATES, COARSE, FULL, MINIMAL, coarse_tier
 from tierfit.schema import TARGET
@@ -48,7 +49,7 @@ def vif_prune_uncentred(spark: SparkSession, data_dir: str, out_dir: str | None
     """Thin out the basic recipe, which has no intercept, and publish its ``reduced_train`` records."""
     records = split_records(spark, data_dir)
     pruning = selection.vif_prune_uncentred(train_model(records, BASIC).train, BASIC.features)
-    kept = {feature: expression for feature, expression in BASIC.expressions().items() if feature in pruning.kept}
+    kept = BASIC.only(pruning.kept).columns()
     with Output.of_job(spark, "vif_prune_uncentred", out_dir).publish() as version:
         version.write("reduced_train", project(records.where(IS_TRAIN), [*RECORD_KEY, TARGET], kept))
     return pruning.table(spark)
@@ -95,18 +96,20 @@ def compare_recipes(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ]
     with Output.of_job(spark, "compare_recipes", out_dir).publish() as version:
         version.write("coefficients", coefficient_table(spark, recipes))
-    rows = ((recipe.spec.name, len(recipe.spec.terms), recipe.train_rmse, recipe.test_rmse) for recipe in recipes)
+    rows = [{"recipe": recipe.name, **recipe.scores} for recipe in recipes]
     return report(spark, rows, "recipe string, n_features int, train_rmse double, test_rmse double")
 
 
 def drop_one_feature_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each possible drop: the test error without one candidate, or without a pair that moves together."""
     pool = _all_candidates(spark, data_dir)
-    drops = [(), *zip(CANDIDATES.features), *TWIN_CANDIDATES]
+    drops = [(), *((feature,) for feature in CANDIDATES.features), *TWIN_CANDIDATES]
     sets = {",".join(drop) or "none": _candidates_without(*drop) for drop in drops}
-    cost = f"test_rmse - {sql.number(pool.test_rmse)} AS test_cost"
-    errors = selection.compare_feature_sets(spark, pool, sets)
-    return errors.selectExpr("feature_set AS dropped", "n_features", "train_rmse", "test_rmse", cost)
+    return (
+        selection.compare_feature_sets(spark, pool, sets)
+        .select(F.col("feature_set").alias("dropped"), "n_features", "train_rmse", "test_rmse")
+        .withColumn("test_cost", F.col("test_rmse") - numeric.literal(pool.test_rmse))
+    )
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +128,13 @@ def transform_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each transform earns its place, by refitting with every other form of that one column."""
     transformed = [term for term in CANDIDATES.terms if term.form in ("sqrt", "log")]
     trials = [replace(term, form=form) for term in transformed for form in numeric.FORMS]
-    specs = [_candidates_with(trial) for trial in trials]
-    (designs,) = summarize_designs(split_records(spark, data_dir), specs, "side", [TEST_SIDE])
+    designs = summarize_designs(split_records(spark, data_dir), [_candidates_with(trial) for trial in trials])
     rows = []
     for trial, design in zip(trials, designs):
-        model = None if design.not_finite else design.fitted()
-        results = (model.fit.t_values[trial.name], model.train_rmse, model.test_rmse) if model else (None, None, None)
+        results = (None, None, None)
+        if not design.not_finite:
+            model = design.fitted()
+            results = (model.fit.t_values[trial.name], model.train_rmse, model.test_rmse)
         rows.append((trial.source, trial.form, *results))
     return report(spark, rows, "column_name string, form string, t_value double, train_rmse double, test_rmse double")
 
@@ -140,10 +144,10 @@ def band_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (4, 5, 10)
     specs = [MINIMAL, FULL, *(coarse_tier(bands, f"{bands} bands") for bands in counts)]
     minimal, full, *banded = train_models(split_records(spark, data_dir), specs).values()
-    rows = (
-        (bands, model.train_rmse, model.test_rmse, evaluation.gap_closed(model, minimal, full))
+    rows = [
+        {"bands": bands, **model.scores, "gap_closed": evaluation.gap_closed(model, minimal, full)}
         for bands, model in zip(counts, banded)
-    )
+    ]
     return report(spark, rows, "bands int, train_rmse double, test_rmse double, gap_closed double")
 
 

@@ -8,15 +8,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierfit.frames import aggregate, project, with_expressions
+from tierfit.frames import project
+from tierfit.functions.numeric import root_mean_square
 from tierfit.operators import banding, forms, requests
 from tierfit.operators.checks import Rule
 from tierfit.operators.joins import lookup_join
 from tierfit.operators.quantiles import ValueRange, column_ranges
 from tierfit.operators.scoring import with_estimates
-from tierfit.operators.validation import MAE, RMSE
-from tierfit.plans.ingestion import LINE_KEY, MATCH_KEY, parsed_uploads
+from tierfit.plans.lines import LINE_KEY, MATCH_KEY, parsed_uploads, unless_refused
 from tierfit.plans.records import usable_records
 from tierfit.plans.training import stored_tiers
 from tierfit.presets import COARSE, QUESTIONNAIRE, RECORD_RULES, TIERS, WEB_FORM
@@ -40,7 +41,8 @@ def score_by_consent(
     models = stored_tiers(spark, data_dir, store_dir)
     scored = requests.score_by_consent(_requests(spark, data_dir), QUESTIONNAIRE, models, REQUEST_KEY)
     with Output.of_job(spark, "score_by_consent", out_dir).publish() as version:
-        return _write_estimates(version, scored, REQUEST_KEY, ["prediction", "typical_error"])
+        _write_estimates(version, scored, REQUEST_KEY, ["prediction", "typical_error"])
+    return _outcomes(version)
 
 
 def score_form_submissions(
@@ -55,7 +57,8 @@ def score_form_submissions(
     )
     scored = forms.score_submissions(_submissions(spark, data_dir), WEB_FORM, limits, models, SUBMISSION_KEY)
     with Output.of_job(spark, "score_form_submissions", out_dir).publish() as version:
-        return _write_estimates(version, scored, SUBMISSION_KEY, ["prediction", "give_or_take", "typical_error"])
+        _write_estimates(version, scored, SUBMISSION_KEY, ["prediction", "give_or_take", "typical_error"])
+    return _outcomes(version)
 
 
 def score_uploads_from_store(
@@ -73,7 +76,7 @@ def score_uploads_from_store(
         "quarantine": QUARANTINE_COLUMNS,
     }
     with Output.of_job(spark, "score_uploads_from_store", out_dir).publish() as version:
-        version.write_split("scored", scored, "IF(reason IS NULL, 'estimates', 'quarantine')", tables)
+        version.write_split("scored", scored, unless_refused("estimates"), tables)
     return version.read("estimates")
 
 
@@ -82,26 +85,28 @@ def served_estimate_accuracy(
 ) -> DataFrame:
     """Check each tier's quoted typical error against the records of the country and year asked about.
 
-    Publishes the ``served`` estimates with their country and year, and the ids of the ``refused`` requests.
+    Publishes the ``estimates`` with their country and year, and the ``quarantine`` of refused requests.
     """
-    models, asked = stored_tiers(spark, data_dir, store_dir), [*REQUEST_KEY, *MATCH_KEY]
-    scored = requests.score_by_consent(_requests(spark, data_dir), QUESTIONNAIRE, models, asked)
-    tables = {"served": [*asked, "tier", "prediction", "typical_error"], "refused": REQUEST_KEY}
+    models = stored_tiers(spark, data_dir, store_dir)
+    scored = requests.score_by_consent(_requests(spark, data_dir), QUESTIONNAIRE, models, [*REQUEST_KEY, *MATCH_KEY])
     with Output.of_job(spark, "served_estimate_accuracy", out_dir).publish() as version:
-        version.write_split("scored", scored, "IF(accepted, 'served', 'refused')", tables)
-
-    recorded = project(usable_records(spark, data_dir), ["country", TARGET], {"year": "double(year)"})
-    truths = aggregate(recorded, MATCH_KEY, {"truth": f"avg({TARGET})"})
-    matched = lookup_join(version.read("served"), truths, MATCH_KEY, "left", REQUEST_KEY)
-    summary = {
-        "n_accepted": "count(*)",
-        "n_matched": "count(truth)",
-        "rmse": RMSE,
-        "mae": MAE,
-        "typical_error": "max(typical_error)",
-        "share_within": "avg(int(abs(error) <= typical_error))",
-    }
-    return aggregate(with_expressions(matched, {"error": "truth - prediction"}), ["tier"], summary)
+        _write_estimates(version, scored, REQUEST_KEY, [*MATCH_KEY, "prediction", "typical_error"])
+
+    recorded = usable_records(spark, data_dir).withColumn("year", F.col("year").cast("double"))
+    truths = recorded.groupBy(*MATCH_KEY).agg(F.avg(TARGET).alias("truth"))
+    miss = F.abs(F.col("truth") - F.col("prediction"))
+    return (
+        lookup_join(version.read("estimates"), truths, MATCH_KEY, "left", REQUEST_KEY)
+        .groupBy("tier")
+        .agg(
+            F.count("*").alias("n_accepted"),
+            F.count("truth").alias("n_matched"),
+            root_mean_square(miss).alias("rmse"),
+            F.avg(miss).alias("mae"),
+            F.max("typical_error").alias("typical_error"),
+            F.avg((miss <= F.col("typical_error")).cast("int")).alias("share_within"),
+        )
+    )
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,11 +121,11 @@ def disclosure_projection(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     stripped = requests.disclosure_projection(_requests(spark, data_dir), QUESTIONNAIRE, REQUEST_KEY)
     extracts = {
-        tier.name: project(stripped.where(f"tier = '{tier.name}'"), [*REQUEST_KEY, "tier", *tier.answers])
+        tier.name: project(stripped.where(F.col("tier") == tier.name), [*REQUEST_KEY, "tier", *tier.answers])
         for tier in TIERS
     }
     with Output.of_job(spark, "disclosure_projection", out_dir).publish() as version:
-        version.write_all(**extracts, unrouted=project(stripped.where("tier IS NULL"), REQUEST_KEY))
+        version.write_all(**extracts, unrouted=project(stripped.where(F.col("tier").isNull()), REQUEST_KEY))
     return project(version.read_together(*extracts, "unrouted"), [*REQUEST_KEY, "tier", *REQUEST_ANSWERS])
 
 
@@ -132,30 +137,33 @@ def route_consent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_yes_no(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every way in which consent was typed, how often, and what it was taken to mean."""
-    spellings = aggregate(_requests(spark, data_dir), ["consent"], {"n_requests": "count(*)"})
-    return requests.parse_yes_no(spellings, "consent", "means_yes")
+    return requests.parse_yes_no(_spellings(spark, data_dir, "consent"), "consent", "means_yes")
 
 
 def canonicalize_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every way in which a region was typed, how often, and which region it was taken for."""
-    spellings = aggregate(_requests(spark, data_dir), ["region"], {"n_requests": "count(*)"})
-    return requests.canonicalize_category(spellings, "region", REGIONS, "standard_region")
+    return requests.canonicalize_category(_spellings(spark, data_dir, "region"), "region", REGIONS, "standard_region")
 
 
 def validate_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the faults in each basic figure that was typed, to show which questions confuse requesters."""
     figures = ("year", "population_mln", "gdp_per_capita", "schooling")
     rules = {figure: QUESTIONNAIRE.rules.get(figure, Rule()) for figure in figures}
-    errors = requests.validate_numeric(_requests(spark, data_dir), rules).selectExpr("inline_outer(errors)")
-    return aggregate(errors.where("answer IS NOT NULL"), ["field_name", "reason"], {"n_requests": "count(*)"})
+    return (
+        requests.validate_numeric(_requests(spark, data_dir), rules)
+        .select(F.inline_outer("errors"))
+        .where(F.col("answer").isNotNull())
+        .groupBy("field_name", "reason")
+        .agg(F.count("*").alias("n_requests"))
+    )
 
 
 def band_decode(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Show the typical figure that stands for each band disclosed in a request for the banded tier."""
     medians = stored_tiers(spark, data_dir, store_dir)[COARSE.name].band_medians
-    routed = requests.route_consent(_requests(spark, data_dir), QUESTIONNAIRE).where(f"tier = '{COARSE.name}'")
-    bands = requests.validate_numeric(project(routed, [*REQUEST_KEY, *ASKED_BANDS]), {}, QUESTIONNAIRE.bands)
-    return project(banding.band_decode(bands, medians), [*REQUEST_KEY, *SENSITIVE_MEASURES])
+    routed = requests.route_consent(_requests(spark, data_dir), QUESTIONNAIRE).where(F.col("tier") == COARSE.name)
+    bands = requests.validate_numeric(routed.select(*REQUEST_KEY, *ASKED_BANDS), {}, QUESTIONNAIRE.bands)
+    return banding.band_decode(bands, medians).select(*REQUEST_KEY, *SENSITIVE_MEASURES)
 
 
 def complete_form_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,13 +180,20 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "console_requests")
 
 
+def _spellings(spark: SparkSession, data_dir: str, answer: str) -> DataFrame:
+    return _requests(spark, data_dir).groupBy(answer).agg(F.count("*").alias("n_requests"))
+
+
 def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submission once. Repeated deliveries are exact copies, so any of them will do."""
     return read_table(spark, data_dir, "form_submissions").dropDuplicates(list(SUBMISSION_KEY))
 
 
-def _write_estimates(version: Version, scored: DataFrame, key: Sequence[str], results: Sequence[str]) -> DataFrame:
+def _write_estimates(version: Version, scored: DataFrame, key: Sequence[str], results: Sequence[str]) -> None:
     outcome = [*key, "tier", "accepted"]
     tables = {"estimates": [*outcome, *results], "quarantine": [*outcome, "faulty_fields"]}
-    version.write_split("scored", scored, "IF(accepted, 'estimates', 'quarantine')", tables)
-    return version.read_together(*tables).drop("faulty_fields")
+    version.write_split("scored", scored, F.when(F.col("accepted"), "estimates").otherwise("quarantine"), tables)
+
+
+def _outcomes(version: Version) -> DataFrame:
+    return version.read_together("estimates", "quarantine").drop("faulty_fields")

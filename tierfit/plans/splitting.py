@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierfit.frames import report
 from tierfit.operators import splits
-from tierfit.operators.splits import IS_TRAIN
 from tierfit.operators.training import Holdout, refit
-from tierfit.plans.records import RECORD_KEY, folded_records, loaded_records, split_records, usable_records
+from tierfit.plans.records import RECORD_KEY, loaded_records, split_records, train_records, usable_records
 from tierfit.presets import TIERS
 
 
@@ -25,7 +25,7 @@ def exact_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the training records into five shuffled folds of equal size."""
-    return folded_records(spark, data_dir).where(IS_TRAIN).select(*RECORD_KEY, "fold")
+    return splits.kfold_assign(train_records(spark, data_dir), RECORD_KEY, exact=True).select(*RECORD_KEY, "fold")
 
 
 def group_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +42,15 @@ def split_group_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much the split by record flatters each tier, by retraining on the split by country."""
+    # Both splits share their passes: a record's part is its side by record, then its side by country.
+    both_sides = F.concat_ws(" ", "side", "country_side")
     holdouts = {"by_record": Holdout(("test train", "test test")), "by_country": Holdout(("train test", "test test"))}
-    trained = refit(_both_splits(spark, data_dir), TIERS, "concat(side, ' ', country_side)", list(holdouts.values()))
-    rows = (
-        (split_name, tier, model.train.n, model.test.n, model.train_rmse, model.test_rmse)
-        for split_name, models in zip(holdouts, trained)
-        for tier, model in models.items()
-    )
+    trained = refit(_both_splits(spark, data_dir), TIERS, both_sides, list(holdouts.values()))
+    rows = [
+        {"split_name": split_name, "tier": tier, **model.scores}
+        for split_name, holdout in holdouts.items()
+        for tier, model in trained[holdout].items()
+    ]
     schema = "split_name string, tier string, n_train bigint, n_test bigint, train_rmse double, test_rmse double"
     return report(spark, rows, schema)
 

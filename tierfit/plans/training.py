@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import replace
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierfit.frames import report
+from tierfit.frames import project, report
 from tierfit.model import Model
-from tierfit.operators import inference, penalized
+from tierfit.operators import inference, penalized, training
 from tierfit.operators.spec_tables import train_spec_table
 from tierfit.operators.splits import IS_TRAIN
-from tierfit.operators.training import train_model, train_models
-from tierfit.plans.ingestion import MATCH_KEY, parsed_uploads, write_lines
-from tierfit.plans.records import by_tier, folded_records, rejected, split_records, usable_with_side
+from tierfit.plans.lines import MATCH_KEY, parsed_uploads, write_lines
+from tierfit.plans.records import by_tier, rejected, split_records, train_records, usable_with_side, with_folds
 from tierfit.presets import BASIC, CANDIDATES, COARSE, MINIMAL, REGION_FLAGS, TIERS
 from tierfit.schema import DATA_COLUMNS, NUMERIC_INPUTS, TARGET
 from tierfit.session import output_folder, side_by_side
@@ -23,12 +21,19 @@ from tierfit.sources.model_store import load_models, save_models
 from tierfit.sources.outputs import Output, Version
 from tierfit.sources.tables import read_table
 
+_FROM_LINES_SCHEMA = "tier string, n_lines bigint, n_train bigint, n_test bigint, train_rmse double, test_rmse double"
+
 
 def train_tiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the three disclosure tiers and publish them as a model store; give their coefficients and test errors."""
     with Output.of_job(spark, "train_tiers", out_dir).publish() as version:
-        models = _train_into(version, split_records(spark, data_dir))
-    rows = ((model.spec.name, *term, model.test_rmse) for model in models for term in model.fit.coefficients.items())
+        models = _tiers(split_records(spark, data_dir))
+        save_models(version, models)
+    rows = [
+        (model.name, term, coefficient, model.test_rmse)
+        for model in models
+        for term, coefficient in model.fit.coefficients.items()
+    ]
     return report(spark, rows, "tier string, term string, coefficient double, test_rmse double")
 
 
@@ -50,32 +55,32 @@ def train_tiers_from_files(spark: SparkSession, csv_path: str, out_dir: str | No
 
 def coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every coefficient of the three tiers with its standard error, significance and 95% interval."""
-    return by_tier(inference.coefficient_table(spark, train_models(split_records(spark, data_dir), TIERS).values()))
+    return by_tier(inference.coefficient_table(spark, _tiers(split_records(spark, data_dir))))
 
 
 def fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize how well each tier fits its training records."""
-    return by_tier(inference.fit_summary(spark, train_models(split_records(spark, data_dir), TIERS).values()))
+    return by_tier(inference.fit_summary(spark, _tiers(split_records(spark, data_dir))))
 
 
 def weakest_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the input that each tier leans on least, with its p-value."""
-    models = train_models(split_records(spark, data_dir), TIERS)
-    rows = ((tier, *inference.weakest_feature(model.fit)) for tier, model in models.items())
+    rows = [(model.name, *inference.weakest_feature(model.fit)) for model in _tiers(split_records(spark, data_dir))]
     return report(spark, rows, "tier string, term string, p_value double")
 
 
 def ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit all 25 candidate inputs at once: the baseline that any selection has to justify itself against."""
-    model = train_model(split_records(spark, data_dir), CANDIDATES)
-    return report(spark, model.fit.coefficients.items(), "term string, coefficient double")
+    candidates = project(train_records(spark, data_dir), [TARGET], CANDIDATES.columns())
+    fit = training.ols_fit(candidates, CANDIDATES.features, TARGET)
+    return report(spark, fit.coefficients.items(), "term string, coefficient double")
 
 
 def ols_fit_no_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the basic recipe through the origin."""
-    model = train_model(split_records(spark, data_dir), BASIC)
+    model = training.train_model(split_records(spark, data_dir), BASIC)
     fit, errors = model.fit, model.fit.std_errors
-    rows = ((term, value, errors[term], fit.r2, model.test_rmse) for term, value in fit.coefficients.items())
+    rows = [(term, value, errors[term], fit.r2, model.test_rmse) for term, value in fit.coefficients.items()]
     schema = "term string, coefficient double, std_error double, r2_uncentred double, test_rmse double"
     return report(spark, rows, schema)
 
@@ -83,7 +88,8 @@ def ols_fit_no_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridge_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ridge versions of the two privacy-preserving tiers, choosing the penalty by leave-one-out error."""
     records = split_records(spark, data_dir)
-    return by_tier(penalized.ridge_cv(records.where(IS_TRAIN), train_models(records, [MINIMAL, COARSE]).values()))
+    models = training.train_models(records, [MINIMAL, COARSE])
+    return by_tier(penalized.ridge_cv(records.where(IS_TRAIN), models.values()))
 
 
 def lasso_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +97,8 @@ def lasso_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Raw GDP is left out: unscaled, it would set the top of the path far above every other term.
     """
-    spec = replace(MINIMAL, terms=tuple(term for term in MINIMAL.terms if term.name != "gdp_per_capita"))
-    return penalized.lasso_cv(folded_records(spark, data_dir), spec)
+    spec = MINIMAL.only(feature for feature in MINIMAL.features if feature != "gdp_per_capita")
+    return penalized.lasso_cv(with_folds(split_records(spark, data_dir)), spec)
 
 
 def train_custom_specs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -115,20 +121,21 @@ def stored_tiers(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     return load_models(spark, store_dir, TIERS)
 
 
-def _train_into(version: Version, records: DataFrame) -> Iterable[Model]:
-    models = train_models(records, TIERS, with_medians=True).values()
-    save_models(version, models)
-    return models
+def _tiers(records: DataFrame) -> Collection[Model]:
+    return training.train_models(records, TIERS).values()
 
 
 def _train_on_lines(version: Version, lines: DataFrame) -> DataFrame:
     models, n_lines, _ = side_by_side(
         version.spark,
-        lambda: _train_into(version, usable_with_side(lines, MATCH_KEY)),
+        lambda: _tiers(usable_with_side(lines, MATCH_KEY)),
         lines.count,
         lambda: version.write("rejected", rejected(lines)),
     )
-    # A training error alone would pass for accuracy, so it is withheld until there is a test error too.
-    rows = ((m.spec.name, n_lines, m.train.n, m.test.n, m.train_rmse if m.test.n else None, m.test_rmse) for m in models)
-    schema = "tier string, n_lines bigint, n_train bigint, n_test bigint, train_rmse double, test_rmse double"
-    return report(version.spark, rows, schema)
+    save_models(version, models)
+    rows = []
+    for model in models:
+        # A training error alone would pass for accuracy, so it is withheld until there is a test error too.
+        withheld = {} if model.test.n else {"train_rmse": None}
+        rows.append({"tier": model.name, "n_lines": n_lines} | model.scores | withheld)
+    return report(version.spark, rows, _FROM_LINES_SCHEMA)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tierfit.model import ModelSpec, Term, flag_terms, raw_terms
+from tierfit.model import ModelSpec, Term, band_terms, flag_terms, raw_terms
 from tierfit.operators.checks import Rule
 from tierfit.operators.forms import Form
 from tierfit.operators.requests import Questionnaire
@@ -27,11 +27,12 @@ GDP_LOG = Term("gdp_per_capita_log", "gdp_per_capita", "log")
 ADULT_MORTALITY_ROOT = Term("adult_mortality", "adult_mortality", "sqrt")
 INFANT_DEATHS_LOG = Term("infant_deaths", "infant_deaths", "log")
 POPULATION_LOG = Term("population_mln", "population_mln", "log")
+SCHOOLING_LOG = Term("schooling_log", "schooling", "log")
 
 
 def coarse_tier(bands: int = 10, name: str = "coarse") -> ModelSpec:
     """The tier that sees each sensitive measure only as one of ``bands`` quantile bands."""
-    codes = (Term(measure, measure, "band", bands) for measure in SENSITIVE_MEASURES)
+    codes = band_terms(SENSITIVE_MEASURES, bands)
     return ModelSpec(name, (*raw_terms("year", "population_mln", "schooling"), *codes, *REGION_FLAGS, GDP_LOG), TARGET)
 
 
@@ -100,7 +101,7 @@ BASIC = ModelSpec(
 )
 BASIC_CANDIDATES = ModelSpec(
     "basic_candidates",
-    (*BASIC.terms, *raw_terms("economy_status_developing", "gdp_per_capita"), Term("schooling_log", "schooling", "log")),
+    (*BASIC.terms, *raw_terms("economy_status_developing", "gdp_per_capita"), SCHOOLING_LOG),
     TARGET,
 )
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierfit.frames import project
-from tierfit.functions import sql
+from tierfit.functions.sql import ref
 from tierfit.operators.columns import normalize_column_names
 from tierfit.sources.tables import require_columns
-from tierfit.sources.uploads import typed_field
+from tierfit.sources.uploads import as_type, unless_null_marker
 
 
 def csv_scan(
@@ -32,4 +32,5 @@ def read_typed_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -
     texts = normalize_column_names(csv_scan(spark, path, infer_types=False))
     texts = texts.toDF(*(column.lower() for column in texts.columns))
     require_columns(texts, dict.fromkeys(columns, "string"), path)
-    return project(texts, [], {column: typed_field(sql.name(column), kind) for column, kind in columns.items()})
+    typed = {column: as_type(unless_null_marker(ref(column)), kind) for column, kind in columns.items()}
+    return project(texts, [], typed)

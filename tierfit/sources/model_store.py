@@ -26,7 +26,7 @@ class ModelStoreError(ValueError):
 
 def save_models(version: Version, models: Iterable[Model]) -> None:
     """Add the models to a version being published. State learned by own code must be JSON data."""
-    version.documents[_MODELS] = {model.spec.name: _encode(model) for model in models}
+    version.documents[_MODELS] = {model.name: _encode(model) for model in models}
 
 
 def load_models(spark: SparkSession, store_dir: str, specs: Iterable[ModelSpec]) -> dict[str, Model]:

@@ -16,12 +16,12 @@ from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierfit.frames import project, report, union_all
-from tierfit.functions import sql
+from tierfit.functions.sql import ref
 from tierfit.session import output_folder, side_by_side
 
 _MANIFEST = "_manifest.json"
@@ -57,17 +57,17 @@ class Version:
         """Write several independent tables at once."""
         side_by_side(self.spark, *(partial(self.write, table, df) for table, df in tables.items()))
 
-    def write_split(self, folder: str, df: DataFrame, destination: str, tables: Mapping[str, Sequence[str]]) -> None:
-        """Compute ``df`` once and send each row to the table that the SQL expression ``destination`` names.
+    def write_split(self, folder: str, df: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]) -> None:
+        """Compute ``df`` once and send each row to the table that ``destination`` names.
 
         ``tables`` lists each table's columns. No other value of a row reaches its table's files.
         """
-        routed = df.withColumn(_DESTINATION, F.expr(destination))
+        routed = df.withColumn(_DESTINATION, destination)
         values = {}
         for column in dict.fromkeys(column for columns in tables.values() for column in columns):
             owners = [table for table, columns in tables.items() if column in columns]
-            masked = f"IF({sql.one_of(_DESTINATION, owners)}, {sql.name(column)}, NULL)"
-            values[column] = sql.name(column) if len(owners) == len(tables) else masked
+            is_shared = len(owners) == len(tables)
+            values[column] = ref(column) if is_shared else F.when(ref(_DESTINATION).isin(owners), ref(column))
         written = self._write_partitions(folder, project(routed, [_DESTINATION], values), _DESTINATION)
         for table, columns in tables.items():
             schema = StructType([df.schema[column] for column in columns])

@@ -8,26 +8,32 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierfit.frames import project, with_expressions
-from tierfit.functions import sql, text
+from tierfit.frames import project
+from tierfit.functions import numeric, text
+from tierfit.functions.sql import ref
+from tierfit.operators.checks import Rule
 
 # Fields that stand for a missing value.
 NULL_MARKERS = ("", "NA", "N/A", "NaN")
 
 QUARANTINE_COLUMNS = ("file_id", "line_no", "reason", "line")
 
-_LINE_END = sql.text(r"\r?\n")
-_BYTE_ORDER_MARK = sql.text("\ufeff")
+_BYTE_ORDER_MARK = "\ufeff"
 _LINES_PER_SLICE = 256
 
 
-def typed_field(field: str, kind: str) -> str:
-    """A CSV field as its declared type; null if it is a null marker or not of that type."""
+def unless_null_marker(field: Column) -> Column:
+    """A CSV field's text, or null if it stands for a missing value."""
+    return F.when(~field.isin(*NULL_MARKERS), field)
+
+
+def as_type(field: Column, kind: str) -> Column:
+    """A CSV field as its declared SQL type, or null if it is not of that type."""
     if kind == "string":
-        return f"IF({sql.one_of(field, NULL_MARKERS)}, NULL, {field})"
+        return field
     return text.decimal_number(field) if kind == "double" else text.whole_number(field, kind)
 
 
@@ -37,96 +43,93 @@ def parse_uploads(uploads: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     Gives ``file_id``, ``uploaded_at``, ``line_no``, the raw ``line``, the typed columns and a
     ``reason`` that is null for accepted lines. A refused file gives one row, for its header.
     """
-    expected = sql.array(sql.text(column.lower()) for column in columns)
-    file_fault = sql.case(
-        [
-            ("csv_text IS NULL", "'null_file'"),
-            ("header = ''", "'no_header'"),
-            (f"NOT transform(names, n -> lower({text.clean_name('n')})) <=> {expected}", "'unknown_header'"),
-        ]
+    names = F.transform("names", lambda name: F.lower(text.clean_name(name)))
+    file_fault = (
+        F.when(F.col("csv_text").isNull(), "null_file")
+        .when(F.col("header") == "", "no_header")
+        .when(~names.eqNullSafe(F.lit([column.lower() for column in columns])), "unknown_header")
     )
-    files = _with_header(uploads).withColumn("file_fault", F.expr(file_fault))
-    files = files.withColumn("csv_text", F.expr("IF(file_fault IS NULL, csv_text, coalesce(header, ''))"))
-    lines = _lines(files, ["uploaded_at", "file_fault"], keep_header="file_fault IS NOT NULL")
-
-    fields = {column: f"get(fields, {at})" for at, column in enumerate(columns)}
-    typed = with_expressions(lines, {column: typed_field(fields[column], kind) for column, kind in columns.items()})
-    unreadable = (
-        (f"{sql.name(column)} IS NULL AND NOT {sql.one_of(fields[column], NULL_MARKERS)}", sql.text(f"bad_number:{column}"))
-        for column, kind in columns.items()
-        if kind != "string"
-    )
-    reason = sql.case(
-        [
-            ("file_fault IS NOT NULL", "file_fault"),
-            ("fields IS NULL", "'bad_quoting'"),
-            (f"size(fields) != {len(columns)}", "'wrong_field_count'"),
-            *unreadable,
-        ]
+    files = _with_header(uploads).withColumn("file_fault", file_fault)
+    is_refused = F.col("file_fault").isNotNull()
+    content = F.when(is_refused, F.coalesce("header", F.lit(""))).otherwise(F.col("csv_text"))
+    lines = _lines(files.withColumn("csv_text", content), ["uploaded_at", "file_fault"], keep_header=is_refused)
+
+    texts, values = {}, {}
+    reason = (
+        F.when(is_refused, F.col("file_fault"))
+        .when(F.col("fields").isNull(), "bad_quoting")
+        .when(F.size("fields") != len(columns), "wrong_field_count")
     )
+    for at, (column, kind) in enumerate(columns.items()):
+        texts[f"_text_{at}"] = unless_null_marker(F.get("fields", at))
+        values[column] = as_type(ref(f"_text_{at}"), kind)
+        is_unreadable = F.isnotnull(f"_text_{at}") & ~Rule(finite=kind == "double").passes(column)
+        reason = reason if kind == "string" else reason.when(is_unreadable, f"bad_number:{column}")
+    typed = lines.withColumns(texts).withColumns(values)
     return project(typed, ["file_id", "uploaded_at", "line_no", "line", *columns], {"reason": reason})
 
 
 def header_spellings(uploads: DataFrame) -> DataFrame:
     """Each raw header name with its cleaned form, its number of files, and those in which it clashes."""
-    names = _with_header(uploads).selectExpr("file_id", "explode(names) AS raw_name")
-    spellings = names.groupBy("file_id", "raw_name").agg(F.count("*").alias("copies"))
-    cleaned = spellings.withColumn("clean_name", F.expr(text.clean_name("raw_name")))
-    flagged = cleaned.withColumn("clashes", F.expr("sum(copies) OVER (PARTITION BY file_id, clean_name) > 1"))
-    return flagged.groupBy("raw_name", "clean_name").agg(
-        F.count("*").alias("n_files"), F.count_if("clashes").alias("n_clashes")
+    uses_in_file = F.sum("count").over(Window.partitionBy("file_id", "clean_name"))
+    return (
+        _with_header(uploads)
+        .select("file_id", F.explode("names").alias("raw_name"))
+        .groupBy("file_id", "raw_name", text.clean_name(F.col("raw_name")).alias("clean_name"))
+        .count()
+        .withColumn("clashes", uses_in_file > 1)
+        .groupBy("raw_name", "clean_name")
+        .agg(F.count("*").alias("n_files"), F.count_if("clashes").alias("n_clashes"))
     )
 
 
 def infer_column_types(uploads: DataFrame) -> DataFrame:
     """The narrowest of bigint, double and string that fits each column of each file, over all its lines."""
-    files = _with_header(uploads).withColumn("width", F.expr("size(names)"))
-    lines = _lines(files, ["width"], keep_header="width > 0")
-    cells = lines.selectExpr(
-        "file_id",
-        "line_no = 1 AS is_header",
-        "posexplode(IF(size(fields) = width, fields, NULL)) AS (position, field)",
+    files = _with_header(uploads).withColumn("width", F.size("names"))
+    lines = _lines(files, ["width"], keep_header=F.col("width") > 0)
+    full_line = F.when(F.size("fields") == F.col("width"), F.col("fields"))
+    cells = lines.select("file_id", "line_no", F.posexplode(full_line).alias("position", "field"))
+
+    field, is_header = F.col("field"), F.col("line_no") == 1
+    kind = (
+        F.when(is_header, "name")
+        .when(field.isin(*NULL_MARKERS), "null")
+        .when(text.whole_number(field, "bigint").isNotNull(), "whole")
+        .when(numeric.is_finite(text.decimal_number(field)), "decimal")
+        .otherwise("text")
     )
-    kind = sql.case(
-        [
-            ("is_header", "'name'"),
-            (sql.one_of("field", NULL_MARKERS), "'null'"),
-            (f"{text.whole_number('field', 'bigint')} IS NOT NULL", "'whole'"),
-            (f"{text.decimal_number('field')} IS NOT NULL", "'decimal'"),
-        ],
-        "'text'",
-    )
-    kinds = project(cells, ["file_id", "position"], {"name": "IF(is_header, field, NULL)", "kind": kind})
-    tallies = kinds.groupBy("file_id", "position", "name", "kind").agg(F.count("*").alias("n"))
-    columns = tallies.groupBy("file_id", "position").agg(
-        F.max("name").alias("name"),
-        F.expr("sum(IF(kind != 'name', n, 0)) AS n_rows"),
-        *(F.expr(f"sum(IF(kind = '{counted}', n, 0)) AS n_{counted}") for counted in ("null", "whole", "text")),
-    )
-    inferred = sql.case([("n_rows = 0 OR n_text > 0", "'string'"), ("n_whole = n_rows", "'bigint'")], "'double'")
-    return columns.selectExpr(
-        "file_id",
-        "position + 1 AS column_no",
-        f"{text.clean_name('name')} AS column_name",
-        f"{inferred} AS inferred_type",
-        "n_rows",
-        "n_null",
+    tallies = cells.groupBy("file_id", "position", F.when(is_header, field).alias("name"), kind.alias("kind")).count()
+
+    def n_of(*kinds: str) -> Column:
+        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("count")).otherwise(0))
+
+    n_rows = n_of("null", "whole", "decimal", "text")
+    inferred = F.when((n_rows == 0) | (n_of("text") > 0), "string").when(n_of("whole") == n_rows, "bigint")
+    return tallies.groupBy("file_id", (F.col("position") + 1).alias("column_no")).agg(
+        text.clean_name(F.max("name")).alias("column_name"),
+        inferred.otherwise("double").alias("inferred_type"),
+        n_rows.alias("n_rows"),
+        n_of("null").alias("n_null"),
     )
 
 
 def _with_header(uploads: DataFrame) -> DataFrame:
-    """Drop the byte-order mark, and add the first line as ``header`` and its fields as ``names``."""
-    unmarked = f"IF(startswith(csv_text, {_BYTE_ORDER_MARK}), substr(csv_text, 2), csv_text)"
+    """Drop the byte-order mark, end every line with LF, and add the first line as ``header`` with its ``names``."""
+    whole = F.col("csv_text")
+    unmarked = F.when(whole.startswith(_BYTE_ORDER_MARK), F.substr(whole, F.lit(2))).otherwise(whole)
     return (
-        uploads.withColumn("csv_text", F.expr(unmarked))
-        .withColumn("header", F.expr(f"split(csv_text, {_LINE_END}, 2)[0]"))
-        .withColumn("names", F.expr(f"IF(header != '', {text.csv_fields('header')}, NULL)"))
+        uploads.withColumn("csv_text", F.replace(unmarked, F.lit("\r\n"), F.lit("\n")))
+        .withColumn("header", F.substring_index("csv_text", "\n", 1))
+        .withColumn("names", F.when(F.col("header") != "", text.csv_fields(F.col("header"))))
     )
 
 
-def _lines(files: DataFrame, carry: Sequence[str], keep_header: str) -> DataFrame:
+def _lines(files: DataFrame, carry: Sequence[str], keep_header: Column) -> DataFrame:
     """One row per non-empty line after the header, with its ``fields``; and the header where asked for."""
-    numbered = files.selectExpr("file_id", *carry, f"posexplode(split(csv_text, {_LINE_END})) AS (line_index, line)")
-    wanted = numbered.where(f"IF(line_index = 0, {keep_header}, line != '')")
-    spread = wanted.repartition("file_id", F.expr(f"line_index DIV {_LINES_PER_SLICE}"))
-    return project(spread, ["file_id", *carry, "line"], {"line_no": "line_index + 1", "fields": text.csv_fields("line")})
+    index, line = F.col("line_index"), F.col("line")
+    return (
+        files.select("file_id", *carry, F.posexplode(F.split("csv_text", "\n")).alias("line_index", "line"))
+        .where(F.when(index == 0, keep_header).otherwise(line != ""))
+        .repartition("file_id", F.floor(index / _LINES_PER_SLICE))
+        .select("file_id", *carry, "line", (index + 1).alias("line_no"), text.csv_fields(line).alias("fields"))
+    )

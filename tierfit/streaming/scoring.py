@@ -9,16 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierfit.frames import aggregate, with_expressions
-from tierfit.functions import sql
 from tierfit.model import Model
 from tierfit.operators.forms import score_submissions
 from tierfit.operators.quantiles import ValueRange
 from tierfit.operators.requests import score_by_consent
-from tierfit.operators.scoring import errors_by_model
+from tierfit.operators.scoring import estimates_by_model
 from tierfit.operators.splits import IS_TEST
-from tierfit.operators.validation import MEAN_ERROR, RMSE
+from tierfit.operators.validation import regression_metrics
 from tierfit.plans.records import by_tier, usable_with_side
 from tierfit.plans.serving import REQUEST_KEY, SUBMISSION_KEY, form_limits
 from tierfit.plans.training import stored_tiers
@@ -46,10 +45,11 @@ def stream_score_requests(
     models = _pinned_tiers(spark, data_dir, folder, store_dir)
     arriving = stream_table(spark, data_dir, "console_requests", files_per_batch)
     scored = score_by_consent(arriving, QUESTIONNAIRE, models, REQUEST_KEY)
-    outcomes = with_expressions(scored, {"outcome": "IF(accepted, 'estimate', 'quarantine')"}).drop("accepted")
+    outcome = F.when(F.col("accepted"), "estimate").otherwise("quarantine")
+    outcomes = scored.withColumn("outcome", outcome).drop("accepted")
     drain(outcomes.writeStream.format("parquet").partitionBy("outcome").option("path", f"{folder}/scored"), folder)
     written = spark.read.schema(outcomes.schema).parquet(f"{folder}/scored")
-    return written.where("outcome = 'estimate'").drop("outcome", "faulty_fields")
+    return written.where(F.col("outcome") == "estimate").drop("outcome", "faulty_fields")
 
 
 def stream_form_usage(
@@ -70,11 +70,18 @@ def stream_form_usage(
         lambda: _pinned_limits(spark, data_dir, folder),
     )
     arriving = stream_table(spark, data_dir, "form_submissions", files_per_batch).dropDuplicates(list(SUBMISSION_KEY))
-    dated = with_expressions(arriving, {"submitted_on": "date(submitted_at)"})
-    summary = {"n_submissions": "count(*)", "n_accepted": "count_if(accepted)", "mean_prediction": "avg(prediction)"}
-    scored = score_submissions(dated, WEB_FORM, limits, models, ["submitted_on"])
+    dated = arriving.withColumn("submitted_on", F.to_date("submitted_at"))
+    daily = (
+        score_submissions(dated, WEB_FORM, limits, models, ["submitted_on"])
+        .groupBy("submitted_on", "tier")
+        .agg(
+            F.count("*").alias("n_submissions"),
+            F.count_if("accepted").alias("n_accepted"),
+            F.avg("prediction").alias("mean_prediction"),
+        )
+    )
     with state_on_disk(spark):
-        return publish_totals(aggregate(scored, ["submitted_on", "tier"], summary), folder, "daily")
+        return publish_totals(daily, folder, "daily")
 
 
 def stream_error_monitor(
@@ -88,15 +95,10 @@ def stream_error_monitor(
     folder = output_folder(spark, "stream_error_monitor", out_dir)
     models = _pinned_tiers(spark, data_dir, folder, store_dir)
     test = usable_with_side(stream_table(spark, data_dir, "country_years", files_per_batch)).where(IS_TEST)
-    dated = with_expressions(test, {"received_month": "trunc(date(received_at), 'month')"})
-    summary = {
-        "n_records": "count(*)",
-        "rmse": RMSE,
-        "mean_error": MEAN_ERROR,
-        "over_benchmark": f"{RMSE} > {sql.number(BENCHMARK_RMSE)}",
-    }
-    errors = by_tier(errors_by_model(dated, models.values(), ["received_month"]))
-    return publish_totals(aggregate(errors, ["received_month", "tier"], summary), folder, "monthly")
+    dated = test.withColumn("received_month", F.trunc(F.to_date("received_at"), "month"))
+    scored = by_tier(estimates_by_model(dated, models.values(), ["received_month"]))
+    monthly = regression_metrics(scored, "actual", "prediction", by=["received_month", "tier"]).drop("mae", "r2")
+    return publish_totals(monthly.withColumn("over_benchmark", F.col("rmse") > BENCHMARK_RMSE), folder, "monthly")
 
 
 def _pinned_tiers(spark: SparkSession, data_dir: str, folder: str, store_dir: str | None) -> dict[str, Model]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierfit.frames import project, report
 from tierfit.operators.training import train_models, with_more_rows
-from tierfit.plans.ingestion import LINE_COLUMNS, newest_lines, require_match_key, write_lines
+from tierfit.plans.lines import LINE_COLUMNS, newest_lines, require_match_key, write_lines
 from tierfit.plans.records import rejected, usable_with_side
 from tierfit.presets import FULL, MINIMAL
 from tierfit.schema import DATA_COLUMNS
@@ -36,11 +36,11 @@ def stream_refit_tiers(
     """
     records = stream_table(spark, data_dir, "country_years", files_per_batch)
     latest = publish_updates(records, output_folder(spark, "stream_refit_tiers", out_dir), _refresh_models)
-    rows = (
-        (tier, *term, model.train.n, model.test.n, model.test_rmse)
+    rows = [
+        {"tier": tier, "term": term, "coefficient": coefficient, **model.scores}
         for tier, model in (models_in(latest, UPDATABLE_TIERS) if latest else {}).items()
-        for term in model.fit.coefficients.items()
-    )
+        for term, coefficient in model.fit.coefficients.items()
+    ]
     schema = "tier string, term string, coefficient double, n_train bigint, n_test bigint, test_rmse double"
     return report(spark, rows, schema)
 
