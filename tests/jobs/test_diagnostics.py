@@ -65,7 +65,8 @@ def test_durbin_watson_counts_the_steps_between_partitions(spark, study):
     ordered = study.train.sort_values(["country", "year", "record_id"])
     residuals = {name: tier.errors(ordered) for name, tier in study.tiers.items()}
     expected = [
-        {"tier": name, "n_train": len(e), "statistic": np.sum(np.diff(e) ** 2) / (e @ e)} for name, e in residuals.items()
+        {"tier": name, "n_train": len(e), "statistic": np.sum(np.diff(e) ** 2) / (e @ e)}
+        for name, e in residuals.items()
     ]
     assert_same_rows(diagnostics.durbin_watson(spark, study.data_dir), expected, "tier")
 
@@ -75,7 +76,8 @@ def test_normality(spark, study):
     for name, tier in study.tiers.items():
         skew, kurtosis = shape_of(tier.fit.residuals)
         row = {"tier": name, "n_train": n, "skew": skew, "kurtosis": kurtosis}
-        statistics = {"jarque_bera": n * skew**2 / 6 + n * (kurtosis - 3) ** 2 / 24, "omnibus": omnibus(n, skew, kurtosis)}
+        jarque_bera = n * skew**2 / 6 + n * (kurtosis - 3) ** 2 / 24
+        statistics = {"jarque_bera": jarque_bera, "omnibus": omnibus(n, skew, kurtosis)}
         for test, statistic in statistics.items():
             row |= {test: statistic, f"{test}_p": math.exp(-statistic / 2)}
         expected.append(row)

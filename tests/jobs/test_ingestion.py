@@ -13,7 +13,8 @@ from tierfit.sources.tables import SchemaError
 
 def test_ingested_lines_match_a_line_by_line_reading(spark, study):
     expected = by_hand.ingested(study.rows("csv_uploads"))
-    assert_same_rows(ingestion.ingest_csv_uploads(spark, study.data_dir), expected, "file_id line_no", rel=0, near_zero=0)
+    lines = ingestion.ingest_csv_uploads(spark, study.data_dir)
+    assert_same_rows(lines, expected, "file_id line_no", rel=0, near_zero=0)
 
 
 def test_refusals_have_reasons_and_a_rerun_repeats_no_row(spark, odd_dir, tmp_path):
@@ -103,6 +104,7 @@ def test_prepared_tables_divide_the_records(spark, study, tmp_path):
 
 def test_a_missing_or_mistyped_column_is_named(spark, sample_dir, tmp_path):
     records = spark.read.parquet(f"{sample_dir}/country_years.parquet")
-    records.drop("bmi").withColumn("year", records.year.cast("string")).write.parquet(f"{tmp_path}/country_years.parquet")
+    spoiled = records.drop("bmi").withColumn("year", records.year.cast("string"))
+    spoiled.write.parquet(f"{tmp_path}/country_years.parquet")
     with pytest.raises(SchemaError, match="year is string, not int; bmi is absent"):
         ingestion.prepare_records(spark, str(tmp_path))

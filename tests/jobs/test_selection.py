@@ -91,7 +91,7 @@ def test_recipe_comparison(spark, study, tmp_path):
         fit = Ols(inputs(study.train), study.train[TARGET], intercept)
         errors = {"train_rmse": rms(fit.residuals), "test_rmse": fit.scores(inputs(study.test), study.test[TARGET])[0]}
         expected.append({"recipe": name, "n_features": len(fit.features), **errors})
-        coefficients += [{"model": name, "term": term, "coefficient": value} for term, value in fit.coefficients.items()]
+        coefficients += [{"model": name, "term": term, "coefficient": size} for term, size in fit.coefficients.items()]
 
     assert_same_rows(selection.compare_recipes(spark, study.data_dir, str(tmp_path)), expected, "recipe")
     reported = published(spark, tmp_path, "coefficients").select("model", "term", "coefficient")

@@ -35,7 +35,8 @@ def test_unread_answers_change_no_estimate_and_scoring_needs_only_the_store(spar
     write_table(tmp_path, "console_requests", requests)
 
     changed = serving.score_by_consent(spark, str(tmp_path), store_dir=store)
-    assert_same_rows(changed, serving.score_by_consent(spark, odd_dir, store_dir=store), "request_id", rel=0, near_zero=0)
+    unchanged = serving.score_by_consent(spark, odd_dir, store_dir=store)
+    assert_same_rows(changed, unchanged, "request_id", rel=0, near_zero=0)
 
 
 def test_form_submissions(spark, study, tmp_path):
@@ -103,7 +104,8 @@ def test_routing_and_spellings(spark, study):
     requests, routes = study.rows("console_requests"), []
     for request in requests:
         tier, _, faults = by_hand.read_request(request)
-        routes.append({"request_id": request["request_id"], "tier": tier, "unclear_answer": None if tier else min(faults)})
+        unclear = None if tier else min(faults)
+        routes.append({"request_id": request["request_id"], "tier": tier, "unclear_answer": unclear})
     consents, regions = (Counter(request[column] for request in requests).items() for column in ("consent", "region"))
     meanings = [{"consent": text, "n_requests": n, "means_yes": by_hand.yes_no(text)} for text, n in consents]
     standard = [{"region": text, "n_requests": n, "standard_region": by_hand.region_of(text)} for text, n in regions]

@@ -23,7 +23,9 @@ def daily_usage(study):
     dates = {row["submission_id"]: row["submitted_at"].date() for row in study.rows("form_submissions")}
     forms = by_hand.scored_forms(study)
     days = forms.assign(submitted_on=forms.submission_id.map(dates)).groupby(["submitted_on", "tier"], as_index=False)
-    return days.agg(n_submissions=("tier", "size"), n_accepted=("accepted", "sum"), mean_prediction=("prediction", "mean"))
+    return days.agg(
+        n_submissions=("tier", "size"), n_accepted=("accepted", "sum"), mean_prediction=("prediction", "mean")
+    )
 
 
 def monthly_errors(study):

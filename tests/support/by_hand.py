@@ -64,7 +64,8 @@ def ingested(uploads):
                 present = {column: field for column, field in zip(DATA_COLUMNS, fields) if field not in NULL_MARKERS}
                 values = {column: readers[DATA_COLUMNS[column]](field) for column, field in present.items()}
                 if None not in values.values():
-                    rows.append({"file_id": upload["file_id"], "line_no": line_no} | dict.fromkeys(DATA_COLUMNS) | values)
+                    identity = {"file_id": upload["file_id"], "line_no": line_no}
+                    rows.append(identity | dict.fromkeys(DATA_COLUMNS) | values)
     return rows
 
 

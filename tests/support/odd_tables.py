@@ -27,6 +27,7 @@ _AWKWARD_NUMBERS = [
     *["", " ", "nan", "inf", "-Infinity", "1e999", "0", "-0", "-3", "1,5", "7d", "7f", "0x1A", "1_0", "\u0663"],
     *["+5", "5.", ".5", "5e0", "5E+0", "\t5\u00a0", "\u20035\n", "5 5", ".", "e5", "5" + " " * 2000 + "x", None],
 ]
+_AWKWARD_BANDS = ["0", "11", "2.0", "+3", "010", " 7 ", "-1", "9" * 20, None]
 
 
 def write_table(folder, name, rows, files=1):
@@ -171,7 +172,7 @@ def _requests(random, records):
         if number % 2:
             row[random.choice(["year", "economy_status_developing", *ASKED_FIGURES])] = random.choice(_AWKWARD_NUMBERS)
         if number % 5 == 0:
-            row[random.choice(ASKED_BANDS)] = random.choice(["0", "11", "2.0", "+3", "010", " 7 ", "-1", "9" * 20, None])
+            row[random.choice(ASKED_BANDS)] = random.choice(_AWKWARD_BANDS)
         if number % 7 == 0:
             row["region"] = random.choice(["\u00a0middle EAST ", "ASIA", "Atlantis", "South  America", " ", None])
         answers = {"consent": random.choice(yes_no), "share_ranges": random.choice(yes_no), **row}
