@@ -52,6 +52,24 @@ def test_form_defaults_and_limits(spark, study):
     assert_same_rows(completed, by_hand.completed_forms(study), "submission_id")
 
 
+def test_the_form_starts_at_what_an_untouched_submission_is_scored_with(spark, study, tmp_path):
+    untouched = [
+        {"submission_id": number, "consent": consent, "share_ranges": shares}
+        for number, (consent, shares) in enumerate([("Yes", None), ("No", "Yes"), ("No", "No")])
+    ]
+    write_table(tmp_path, "form_submissions", untouched)
+    write_table(tmp_path, "country_years", study.rows("country_years"))
+    completed = serving.complete_form_inputs(spark, str(tmp_path)).drop("submission_id", "n_filled", "n_clamped")
+    scored_with = completed.toPandas().set_index("tier").stack().dropna().to_dict()
+
+    fields = serving.form_fields(spark, study.data_dir).toPandas()
+    starts = fields[fields.is_default].set_index(["tier", "field_name"], drop=False)
+    chosen = starts.option_no.where(starts.field_name.isin(by_hand.BANDS), starts.label)
+    assert chosen.where(starts.option_no > 0, starts.default_value).to_dict() == scored_with
+    assert list(fields.query("tier == 'full' and field_name == 'region'").label) == slow.REGIONS
+    assert fields.query("field_name == 'bmi'").max_value.item() == study.usable.bmi.max()
+
+
 def test_uploads_are_scored_from_the_store_alone(spark, study, tmp_path):
     lines = pd.DataFrame(by_hand.ingested(study.rows("csv_uploads")))
     expected = lines[["file_id", "line_no", "country", "year"]].assign(actual=lines[slow.TARGET])

@@ -10,7 +10,7 @@ from tests.support import brute_force as slow
 from tests.support import by_hand
 from tests.support.brute_force import TARGET, Ols, rms
 from tests.support.compare import assert_same_rows, published
-from tierfit.plans import custom_tier, training
+from tierfit.plans import custom_tier, ingestion, training
 from tierfit.presets import TIERS
 from tierfit.schema import DATA_COLUMNS, NUMERIC_INPUTS
 from tierfit.sources.model_store import load_models
@@ -25,9 +25,18 @@ def test_tier_coefficients(spark, study):
     assert_same_rows(training.train_tiers(spark, study.data_dir), expected, "tier term")
 
 
-def trained_on_lines(lines):
+def test_prepared_records_give_the_same_models(spark, odd_dir, tmp_path):
+    ingestion.prepare_records(spark, odd_dir, str(tmp_path))
+    assert_same_rows(training.train_tiers(spark, str(tmp_path)), training.train_tiers(spark, odd_dir), "tier term")
+
+
+def country_year(line):
+    return f"{line.country}|{int(line.year)}"
+
+
+def trained_on_lines(lines, split_key=country_year):
     usable = lines[slow.passes(lines).all(axis=1)]
-    held_out = np.array([slow.is_test(f"{line.country}|{int(line.year)}") for line in usable.itertuples()])
+    held_out = np.array([slow.is_test(split_key(line)) for line in usable.itertuples()])
     for name in slow.TIERS:
         tier = slow.Tier(name, usable[~held_out])
         sizes = {"n_lines": len(lines), "n_train": sum(~held_out), "n_test": sum(held_out)}
@@ -51,6 +60,19 @@ def test_training_from_a_csv_file(spark, study, tmp_path):
     assert_same_rows(trained, trained_on_lines(lines), "tier")
 
 
+def test_training_sees_merged_corrections(spark, study):
+    def split_key(line):
+        return line.record_id or country_year(line)
+
+    uploaded = [line | {"record_id": None} for line in by_hand.newest_lines(study.rows("csv_uploads"))]
+    replaced = {(line["country"], line["year"]) for line in uploaded}
+    kept = [row for row in study.rows("country_years") if (row["country"], row["year"]) not in replaced]
+    merged = pd.DataFrame([*uploaded, *(row | {"record_id": str(row["record_id"])} for row in kept)])
+
+    trained = training.train_tiers_after_merge(spark, study.data_dir)
+    assert_same_rows(trained, trained_on_lines(merged, split_key), "tier")
+
+
 def test_coefficient_inference(spark, study):
     expected = []
     for name, tier in study.tiers.items():

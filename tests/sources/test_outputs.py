@@ -19,18 +19,21 @@ SPEC = ModelSpec("banded", (*raw_terms("year"), *band_terms(["smooth", "tied"]))
 
 def test_a_stopped_run_leaves_the_previous_version(spark, tmp_path):
     output = Output(spark, str(tmp_path))
-    assert output.latest() is None
+    with pytest.raises(LookupError, match="Nothing has been published"):
+        output.read("numbers")
     with output.publish() as version:
         version.write("numbers", spark.range(3))
 
     with pytest.raises(OSError, match="made up"), output.publish() as version:
         version.write("numbers", spark.range(5))
         raise OSError("a stop made up for the test")
-    assert output.latest().read("numbers").count() == 3
+    assert output.read("numbers").count() == 3
 
     with output.publish() as version:
         version.write("numbers", spark.range(5))
-    assert output.latest().read("numbers").count() == 5
+    assert output.read("numbers").count() == 5
+    with pytest.raises(LookupError, match="no table named 'letters'"):
+        output.read("letters")
 
 
 def test_a_split_write_keeps_other_tables_values_out_of_the_files(spark, tmp_path):

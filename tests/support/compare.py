@@ -1,10 +1,13 @@
 """Comparing results regardless of row order, with a tolerance for rounding."""
 
 import math
+import os
 
+import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from tierfit.schema import TABLES
 from tierfit.sources.outputs import Output
 
 
@@ -30,7 +33,16 @@ def assert_same_rows(actual, expected, key, rel=1e-8, near_zero=1e-9):
 
 def published(spark, out_dir, table):
     """A table of the newest version under ``out_dir``."""
-    return Output(spark, str(out_dir)).latest().read(table)
+    return Output(spark, str(out_dir)).read(table)
+
+
+def run_sql(statement, data_dir):
+    """What DuckDB gives for a statement over the tables of a folder, as an Arrow table."""
+    with duckdb.connect() as database:
+        for table in TABLES:
+            path = f"{data_dir}/{table}.parquet"
+            database.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(table)
+        return database.sql(statement).to_arrow_table()
 
 
 def _by_key(table, key):

@@ -8,6 +8,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,6 +49,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def method_break(df: DataFrame) -> DataFrame:
+    """The same rows, with the steps that follow generated into a Java method of their own.
+
+    Spark fuses a chain of projections into one method, and the JVM only interprets one of over 8,000 bytes,
+    which makes parsing many text fields up to three times slower. A generator of one row ends the chain.
+    """
+    return df.withColumn("_once", F.explode(F.lit([0]))).drop("_once")
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached for the actions inside the block. Lost partitions are recomputed."""

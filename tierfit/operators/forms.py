@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tierfit.frames import project
+from tierfit.frames import method_break, project
 from tierfit.functions.numeric import clamped, literal
 from tierfit.functions.sql import ref
 from tierfit.model import Model, Term
@@ -75,7 +75,7 @@ def complete_inputs(submissions: DataFrame, form: Form, ranges: Ranges, keep: Se
         "n_clamped": _how_many(is_used[field] & outside for field, outside in is_outside.items()),
     }
     tier = questionnaire.tier_for(_chose_yes("consent"), _chose_yes("share_ranges"))
-    counted = submissions.withColumn("tier", tier).withColumns(counts)
+    counted = submissions.withColumn("tier", tier).withColumns(counts).transform(method_break)
     completed = clamp_to_range(fill_with_medians(counted, limits), limits).fillna(dict(form.defaults))
     blanked = completed.withColumns({field: F.when(used, ref(field)) for field, used in is_used.items()})
     return project(blanked, [*keep, "tier", *is_used, *counts])
@@ -85,7 +85,7 @@ def score_submissions(
     submissions: DataFrame, form: Form, ranges: Ranges, models: Mapping[str, Model], keep: Sequence[str]
 ) -> DataFrame:
     """Complete each submission and give it the result of ``score_answers``. An unlisted option is a fault."""
-    answers = with_terms(complete_inputs(submissions, form, ranges, keep), form.flags)
+    answers = with_terms(method_break(complete_inputs(submissions, form, ranges, keep)), form.flags)
     faults = {field: ~ref(field).isin(*options) for field, options in form.choices.items()}
     return score_answers(answers, [models[tier.name] for tier in form.questionnaire.tiers], faults, keep)
 

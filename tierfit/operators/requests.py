@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.frames import project
+from tierfit.frames import method_break, project
 from tierfit.functions import sql, text
 from tierfit.functions.numeric import literal
 from tierfit.functions.sql import ref
@@ -199,6 +199,7 @@ def score_answers(
         engineered(answers, models)
         .withColumn("faulty_fields", names_where(faults))
         .withColumn("_model_no", F.when(F.col("faulty_fields") == "", F.array_position(names, F.col("tier")) - 1))
+        .transform(method_break)
         .withColumn("_leverage", routed_leverage([model.fit for model in models], model_no, inputs))
     )
     results = {
@@ -222,7 +223,7 @@ def _read_answers(df: DataFrame, questions: Sequence[Question], may_read: Callab
     for question in questions:
         trimmed[question.trimmed] = F.when(may_read(question.column), text.trimmed(ref(question.column)))
         parsed[question.parsed] = question.parse(ref(question.trimmed))
-    return df.withColumns(trimmed).withColumns(parsed)
+    return df.withColumns(trimmed).transform(method_break).withColumns(parsed).transform(method_break)
 
 
 def _read_requests(requests: DataFrame, questionnaire: Questionnaire) -> DataFrame:

@@ -1,6 +1,7 @@
-"""DuckDB SQL that states the results of the evaluation jobs that need no model."""
+"""DuckDB SQL that states the results of the evaluation jobs that need no refits or distributions."""
 
-from tierfit.plans.records_sql import WITH_SIDES
+from tierfit.plans.records_sql import WITH_SIDES, each
+from tierfit.plans.training_sql import WITH_ESTIMATES
 
 COUNTRY_MEAN_BASELINE = f"""{WITH_SIDES},
     means AS (SELECT country, count(*) AS n, avg(life_expectancy) AS baseline FROM train GROUP BY country)
@@ -10,3 +11,18 @@ COUNTRY_MEAN_BASELINE = f"""{WITH_SIDES},
 FEATURED_RECORDS = """
     SELECT * EXCLUDE (received_at) FROM country_years
     WHERE year = 2015 AND country IN (SELECT country FROM featured_countries)"""
+
+FULL_ESTIMATES = f"{WITH_ESTIMATES} SELECT record_id, side, estimate AS prediction FROM estimates WHERE tier = 'full'"
+
+ACTUAL_BESIDE_ESTIMATES = f"""{WITH_ESTIMATES}
+    SELECT record_id, country, year, life_expectancy AS actual,
+           {each("max(estimate) FILTER (tier = '{0}') AS {0}_estimate", ["minimal", "coarse", "full"])}
+    FROM estimates WHERE side = 'test' GROUP BY ALL"""
+
+ERRORS_BY_REGION = f"""{WITH_ESTIMATES}
+    SELECT *, rmse - max(rmse) FILTER (tier = 'full') OVER (PARTITION BY region) AS extra_rmse
+    FROM (
+        SELECT region, tier, count(*) AS n_test, sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae,
+               avg(error) AS mean_error
+        FROM estimates WHERE side = 'test' GROUP BY ALL
+    )"""

@@ -58,7 +58,8 @@ def merge_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def prepare_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every record, flag its region and give it its side of the 80/20 split.
 
-    Publishes the usable ``records``, and a ``quarantine`` of the others with their failed columns.
+    Publishes the usable ``records``, and a ``quarantine`` of the others with their failed columns. Model
+    jobs that are given this ``out_dir`` as their ``data_dir`` start from those records.
     """
     flagged = encode_fixed_levels(loaded_records(spark, data_dir), "region", REGIONS[1:])
     quarantine = rejected(flagged).withColumn("side", F.lit(REJECTED))

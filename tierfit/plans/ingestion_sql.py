@@ -1,5 +1,64 @@
-"""DuckDB SQL that states the result of checking the records."""
+"""DuckDB SQL that states the results of reading the uploads, merging them and checking the records."""
 
-from tierfit.plans.records_sql import WITH_SIDES, region_flags
+from tierfit.plans.records_sql import WITH_SIDES, decimal_in, each, region_flags, stripped
+from tierfit.schema import DATA_COLUMNS
 
 CHECKED_RECORDS = f"{WITH_SIDES} SELECT record_id, side, failed_columns, {region_flags('INT')} FROM checked"
+
+_FIELD = """(?:"(?:[^"]|"")*"|[^",]*)"""
+_READERS = {
+    "string": "{0}",
+    "int": "IF(regexp_full_match({0}, ' *[+-]?[0-9]+ *'), TRY_CAST({0} AS INT), NULL)",
+    "double": decimal_in("trim({0}, ' ')"),
+}
+_TYPED = ", ".join(
+    f"{_READERS[kind].format(f'texts[{number}]')} AS {column}"
+    for number, (column, kind) in enumerate(DATA_COLUMNS.items(), 1)
+)
+
+_WITH_LINES = f"""
+    WITH files AS (
+        SELECT file_id, uploaded_at,
+               string_split_regex(regexp_replace(csv_text, '^' || chr(65279), ''), '\\r?\\n') AS parts
+        FROM csv_uploads
+    ),
+    lines AS (
+        SELECT *, [IF(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
+                   FOR f IN regexp_extract_all(',' || line, ',({_FIELD})', 1)] AS fields
+        FROM (SELECT * EXCLUDE (parts), generate_subscripts(parts, 1)::INT AS line_no, unnest(parts) AS line FROM files)
+        WHERE line <> '' AND regexp_full_match(line, '{_FIELD}(,{_FIELD})*')
+    ),
+    headers AS (
+        SELECT file_id, fields AS raw_names, [translate({stripped("f")}, ' /', '__') FOR f IN fields] AS names
+        FROM lines WHERE line_no = 1
+    ),
+    accepted AS (
+        SELECT * EXCLUDE (texts)
+        FROM (
+            SELECT *, {_TYPED}
+            FROM (
+                SELECT file_id, line_no, uploaded_at,
+                       [IF(f IN ('', 'NA', 'N/A', 'NaN'), NULL, f) FOR f IN fields] AS texts
+                FROM lines JOIN headers USING (file_id)
+                WHERE line_no > 1 AND len(fields) = len(names) AND [lower(n) FOR n IN names] = {list(DATA_COLUMNS)}
+            )
+        )
+        WHERE list_count(texts) = {each("({0} IS NOT NULL)::INT", DATA_COLUMNS, " + ")}
+    ),
+    newest AS (
+        SELECT * EXCLUDE (uploaded_at) FROM accepted WHERE country IS NOT NULL AND year IS NOT NULL
+        QUALIFY rank() OVER (PARTITION BY country, year ORDER BY uploaded_at DESC, file_id DESC) = 1
+    )"""
+
+ACCEPTED_LINES = f"{_WITH_LINES} SELECT * EXCLUDE (uploaded_at) FROM accepted"
+
+HEADER_SPELLINGS = f"""{_WITH_LINES}
+    SELECT raw_name, clean_name, count(DISTINCT file_id) AS n_files,
+           count(DISTINCT file_id) FILTER (len([n FOR n IN names IF n = clean_name]) > 1) AS n_clashes
+    FROM (SELECT file_id, names, unnest(raw_names) AS raw_name, unnest(names) AS clean_name FROM headers)
+    GROUP BY ALL"""
+
+MERGED_RECORDS = f"""{_WITH_LINES}
+    SELECT 'stored' AS origin, record_id AS source_id, 0 AS line_no, {each("{0}", DATA_COLUMNS)}
+    FROM country_years ANTI JOIN newest USING (country, year)
+    UNION ALL SELECT 'upload', * FROM newest"""

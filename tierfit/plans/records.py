@@ -1,4 +1,8 @@
-"""The country-year records at each stage that jobs start from: loaded, usable, split and folded."""
+"""The country-year records at each stage that jobs start from: loaded, usable, split and folded.
+
+Jobs that need only usable records also accept the ``out_dir`` of ``prepare_records`` as their ``data_dir``.
+They then skip the checks and the hashing, and read only the columns that they use.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,7 @@ from pyspark.sql import functions as F
 from tierfit.operators.checks import keep_failing, keep_passing, with_failed_columns
 from tierfit.operators.splits import IS_TRAIN, kfold_assign, train_test_split
 from tierfit.presets import RECORD_RULES
+from tierfit.sources.outputs import Output
 from tierfit.sources.tables import read_table
 
 RECORD_KEY = ("record_id",)
@@ -23,12 +28,13 @@ def loaded_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usable_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that pass every check."""
-    return keep_passing(loaded_records(spark, data_dir), RECORD_RULES)
+    return split_records(spark, data_dir).drop("side")
 
 
 def split_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable records with their ``side``."""
-    return usable_with_side(loaded_records(spark, data_dir))
+    prepared = Output(spark, data_dir).latest()
+    return prepared.read("records") if prepared else usable_with_side(loaded_records(spark, data_dir))
 
 
 def train_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,17 @@ def each(template: str, columns: Iterable[str], separator: str = ", ") -> str:
     return separator.join(template.format(column) for column in columns)
 
 
+def stripped(text: str) -> str:
+    """A text without its outer Unicode white space."""
+    return rf"regexp_replace({text}, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')"
+
+
+def decimal_in(text: str) -> str:
+    """The finite ASCII decimal that a text spells, or null."""
+    is_decimal = f"regexp_full_match({text}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
+    return f"IF({is_decimal} AND isfinite(TRY_CAST({text} AS DOUBLE)), TRY_CAST({text} AS DOUBLE), NULL)"
+
+
 def finite_values(columns: Iterable[str], table: str = "country_years") -> str:
     """One row per record and column, with ``value`` and ``target`` null unless they are finite."""
     return each(

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierfit.frames import project
+from tierfit.frames import project, report
 from tierfit.functions.numeric import root_mean_square
 from tierfit.operators import banding, forms, requests
 from tierfit.operators.checks import Rule
@@ -18,10 +18,10 @@ from tierfit.operators.joins import lookup_join
 from tierfit.operators.quantiles import ValueRange, column_ranges
 from tierfit.operators.scoring import with_estimates
 from tierfit.plans.lines import LINE_KEY, MATCH_KEY, parsed_uploads, unless_refused
-from tierfit.plans.records import usable_records
+from tierfit.plans.records import train_records, usable_records
 from tierfit.plans.training import stored_tiers
 from tierfit.presets import COARSE, QUESTIONNAIRE, RECORD_RULES, TIERS, WEB_FORM
-from tierfit.schema import ASKED_BANDS, REGIONS, REQUEST_ANSWERS, SENSITIVE_MEASURES, TARGET
+from tierfit.schema import ASKED_BANDS, REGIONS, REQUEST_ANSWERS, SENSITIVE_MEASURES, TABLES, TARGET
 from tierfit.session import side_by_side
 from tierfit.sources.outputs import Output, Version
 from tierfit.sources.tables import read_table
@@ -30,6 +30,9 @@ from tierfit.sources.uploads import QUARANTINE_COLUMNS
 REQUEST_KEY = ("request_id",)
 SUBMISSION_KEY = ("submission_id",)
 
+_FORM_SCHEMA = """tier string, field_name string, option_no int, label string, is_default boolean,
+    default_value double, min_value double, max_value double"""
+
 
 def score_by_consent(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, store_dir: str | None = None
@@ -171,6 +174,30 @@ def complete_form_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return forms.complete_inputs(_submissions(spark, data_dir), WEB_FORM, form_limits(spark, data_dir), SUBMISSION_KEY)
 
 
+def form_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what the web form shows for each tier: the default and bounds of each number, and each list's options.
+
+    A number has the one row with ``option_no`` 0. The options of a band are its labels.
+    """
+    limits, edges = side_by_side(
+        spark,
+        lambda: form_limits(spark, data_dir),
+        lambda: banding.quantile_edges(train_records(spark, data_dir), SENSITIVE_MEASURES),
+    )
+    entries = {}
+    for field, (median, low, high) in limits.items():
+        is_whole = TABLES["form_submissions"][field] == "int"
+        entries[field] = [(0, None, True, round(median, 0) if is_whole else median, low, high)]
+    band_options = {term.answer: banding.label_texts(edges[term.source]) for term in COARSE.banded_terms}
+    for field, options in {**WEB_FORM.choices, **band_options}.items():
+        entries[field] = [
+            (number, label, WEB_FORM.defaults[field] in (number, label), None, None, None)
+            for number, label in enumerate(options, 1)
+        ]
+    asked = [(tier.name, field) for tier in TIERS for field in entries if WEB_FORM.fields[field] in tier.answers]
+    return report(spark, [(tier, field, *entry) for tier, field in asked for entry in entries[field]], _FORM_SCHEMA)
+
+
 def form_limits(spark: SparkSession, data_dir: str) -> dict[str, ValueRange]:
     """The default and the bounds of each number on the form, from all usable records."""
     return column_ranges(usable_records(spark, data_dir), WEB_FORM.numbers)
@@ -185,8 +212,8 @@ def _spellings(spark: SparkSession, data_dir: str, answer: str) -> DataFrame:
 
 
 def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each submission once. Repeated deliveries are exact copies, so any of them will do."""
-    return read_table(spark, data_dir, "form_submissions").dropDuplicates(list(SUBMISSION_KEY))
+    """Each submission once. Repeated deliveries are exact copies, which hashing removes without a sort."""
+    return read_table(spark, data_dir, "form_submissions").distinct()
 
 
 def _write_estimates(version: Version, scored: DataFrame, key: Sequence[str], results: Sequence[str]) -> None:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierfit.frames import project, report
 from tierfit.model import Model
 from tierfit.operators import inference, penalized, training
 from tierfit.operators.spec_tables import train_spec_table
 from tierfit.operators.splits import IS_TRAIN
+from tierfit.plans.ingestion import merge_uploads
 from tierfit.plans.lines import MATCH_KEY, parsed_uploads, write_lines
 from tierfit.plans.records import by_tier, rejected, split_records, train_records, usable_with_side, with_folds
 from tierfit.presets import BASIC, CANDIDATES, COARSE, MINIMAL, REGION_FLAGS, TIERS
@@ -53,6 +55,21 @@ def train_tiers_from_files(spark: SparkSession, csv_path: str, out_dir: str | No
         return _train_on_lines(version, version.read("lines"))
 
 
+def train_tiers_after_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, merged_dir: str | None = None
+) -> DataFrame:
+    """Train a model store on the records as corrected and extended by the uploads.
+
+    ``merged_dir`` is the ``out_dir`` of ``merge_uploads``, which runs first if it is not given. Stored records
+    keep their side, so the errors compare with earlier runs. Uploaded lines are split by country and year.
+    """
+    merged = Output(spark, merged_dir).read("merged") if merged_dir else merge_uploads(spark, data_dir)
+    own_id, country_year = F.col("source_id").cast("string"), F.concat_ws("|", *MATCH_KEY)
+    keyed = merged.withColumn("split_key", F.when(F.col("origin") == "stored", own_id).otherwise(country_year))
+    with Output.of_job(spark, "train_tiers_after_merge", out_dir).publish() as version:
+        return _train_on_lines(version, keyed, split_by=["split_key"])
+
+
 def coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every coefficient of the three tiers with its standard error, significance and 95% interval."""
     return by_tier(inference.coefficient_table(spark, _tiers(split_records(spark, data_dir))))
@@ -125,10 +142,10 @@ def _tiers(records: DataFrame) -> Collection[Model]:
     return training.train_models(records, TIERS).values()
 
 
-def _train_on_lines(version: Version, lines: DataFrame) -> DataFrame:
+def _train_on_lines(version: Version, lines: DataFrame, split_by: Sequence[str] = MATCH_KEY) -> DataFrame:
     models, n_lines, _ = side_by_side(
         version.spark,
-        lambda: _tiers(usable_with_side(lines, MATCH_KEY)),
+        lambda: _tiers(usable_with_side(lines, split_by)),
         lines.count,
         lambda: version.write("rejected", rejected(lines)),
     )

@@ -80,6 +80,8 @@ class Version:
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """Read a table back, or only some of its partitions."""
+        if table not in self.tables:
+            raise LookupError(f"{self.path} holds no table named {table!r}")
         entry = self.tables[table]
         folders = [folder for key, folder in entry["folders"].items() if partitions is None or key in partitions]
         schema = StructType.fromJson(entry["schema"])
@@ -121,6 +123,13 @@ class Output:
                 return Version(self.spark, self.root, folder, manifest["tables"], manifest["documents"])
         return None
 
+    def read(self, table: str) -> DataFrame:
+        """A table of the newest complete version."""
+        version = self.latest()
+        if version is None:
+            raise LookupError(f"Nothing has been published in {self.root}")
+        return version.read(table)
+
     @contextmanager
     def publish(self) -> Iterator[Version]:
         """Open a new version. It becomes the latest only if the block ends without an error."""

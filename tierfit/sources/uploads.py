@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierfit.frames import project
+from tierfit.frames import method_break, project
 from tierfit.functions import numeric, text
 from tierfit.functions.sql import ref
 from tierfit.operators.checks import Rule
@@ -65,8 +65,8 @@ def parse_uploads(uploads: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         values[column] = as_type(ref(f"_text_{at}"), kind)
         is_unreadable = F.isnotnull(f"_text_{at}") & ~Rule(finite=kind == "double").passes(column)
         reason = reason if kind == "string" else reason.when(is_unreadable, f"bad_number:{column}")
-    typed = lines.withColumns(texts).withColumns(values)
-    return project(typed, ["file_id", "uploaded_at", "line_no", "line", *columns], {"reason": reason})
+    typed = lines.withColumns(texts).transform(method_break).withColumns(values).transform(method_break)
+    return method_break(project(typed, ["file_id", "uploaded_at", "line_no", "line", *columns], {"reason": reason}))
 
 
 def header_spellings(uploads: DataFrame) -> DataFrame:
