@@ -1,5 +1,7 @@
 """Streams must end with the batch result, whatever the batches, the arrival order and the stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pandas as pd
@@ -96,6 +98,27 @@ def test_a_stop_just_after_publishing_counts_nothing_twice(spark, odd_study, tmp
     assert_same_rows(job(spark, odd_study.data_dir, str(tmp_path), files_per_batch=1), expected(odd_study), key)
 
 
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, odd_study, tmp_path):
+    rows = odd_study.rows("country_years")
+    write_table(tmp_path, "country_years", rows[:500])
+    write_table(tmp_path / "later", "country_years", rows[500:])
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(updating.stream_refit_tiers, spark, str(tmp_path), poll_seconds=1)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                later = tmp_path / "later" / "country_years.parquet" / "part-0.parquet"
+                (tmp_path / "country_years.parquet" / "part-1.parquet").hardlink_to(later)
+                time.sleep(1)
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_same_rows(running.result(), last_models(odd_study), "tier term")
+
+
 def test_quarantines_grow_with_every_batch(spark, odd_study, tmp_path):
     updating.stream_refit_tiers(spark, odd_study.data_dir, str(tmp_path / "refit"), files_per_batch=1)
     updating.stream_upsert_uploads(spark, odd_study.data_dir, str(tmp_path / "upsert"), files_per_batch=1)

@@ -61,7 +61,8 @@ def method_break(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached for the actions inside the block. Lost partitions are recomputed."""
-    ours = not df.is_cached
+    level = df.storageLevel
+    ours = not (level.useMemory or level.useDisk)
     try:
         yield df.persist() if ours else df
     finally:

@@ -39,23 +39,18 @@ _ABLATION_SCHEMA = "variant string, n_features int, test_rmse double, test_r2 do
 
 def evaluate_model(df: DataFrame, spec: ModelSpec, group: str, keys: Sequence[str], k: int = 5) -> DataFrame:
     """One row: test errors, the group-mean baseline, k-fold errors (``cv``) and errors on unseen groups (``loco``)."""
-    spark = df.sparkSession
-    validated, baseline = side_by_side(
-        spark,
-        lambda: train_with_folds(kfold_assign(df, keys, k, exact=True, among=IS_TRAIN), [spec], k)[spec.name],
-        lambda: group_mean_error(df, group, spec.target).first(),
-    )
+    validated = train_with_folds(kfold_assign(df, keys, k, exact=True, among=IS_TRAIN), [spec], k)[spec.name]
     model = validated.model
     totals = {spec.name: model.train + model.test}
-    unseen, tested = side_by_side(
-        spark,
+    unseen, baseline = side_by_side(
+        df.sparkSession,
         lambda: group_holdout_summary(leave_one_group_out(df, [spec], group, totals)).first(),
-        lambda: regression_metrics(predict(df.where(IS_TEST), model), spec.target, "prediction").first(),
+        lambda: group_mean_error(predict(df, model), group, spec.target, "prediction").first(),
     )
     row = {
-        "rmse": tested.rmse,
-        "r2": tested.r2,
-        "mae": tested.mae,
+        "rmse": model.test_rmse,
+        "r2": model.fit.r2_on(model.test),
+        "mae": baseline.prediction_mae,
         "baseline_rmse": baseline.rmse,
         **validated.spread,
         "loco_mean": unseen.mean_rmse,
@@ -65,7 +60,7 @@ def evaluate_model(df: DataFrame, spec: ModelSpec, group: str, keys: Sequence[st
         "loco_n": unseen.n_groups,
         "n_features": len(spec.terms),
     }
-    return report(spark, [row], _EVALUATION_SCHEMA)
+    return report(df.sparkSession, [row], _EVALUATION_SCHEMA)
 
 
 def gap_closed(model: Model, least: Model, most: Model) -> float:

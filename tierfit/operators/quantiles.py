@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tierfit.frames import aggregate, frozen, report
 from tierfit.operators.columns import stack_finite
 
-# The most counts that one pass may collect: about 15 MB.
-MAX_CELLS = 500_000
+# The most counts that one pass may collect: about 30 MB.
+MAX_CELLS = 1_000_000
 
 # A narrowing pass cuts each range into a number of slots between these bounds.
 _SLOTS_PER_RANGE = (16, 4096)

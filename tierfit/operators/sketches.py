@@ -23,7 +23,7 @@ def sketch_columns(df: DataFrame, cols: Sequence[str], divisions: int) -> DataFr
     """Sketch the finite values of each numeric column.
 
     Gives ``column_name``; the exact ``n_values``, ``min_value`` and ``max_value``; and the approximate
-    ``n_distinct`` and inner ``quantiles``. Sketches are merged in two rounds, so no task receives them all.
+    ``n_distinct`` and inner ``quantiles``. Sketches are merged in two steps, so no task receives them all.
     """
     values = stack_finite(df.withColumn("_merger", merge_task()), cols, ["_merger"])
     partial = (

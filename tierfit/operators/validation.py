@@ -90,24 +90,28 @@ def group_mean_baseline(df: DataFrame, group: str, target: str, keys: Sequence[s
     return lookup_join(df.where(IS_TEST), means, [group], "left", keys).fillna(0, ["n_train"])
 
 
-def group_mean_error(df: DataFrame, group: str, target: str) -> DataFrame:
+def group_mean_error(df: DataFrame, group: str, target: str, prediction: str | None = None) -> DataFrame:
     """One row: the ``rmse`` of ``group_mean_baseline``, and its test rows ``n_scored`` and ``n_unmatched``.
 
     A group's squared error is its test variance plus the squared gap between its two means. So this
     is a plain aggregation, in which a huge group is combined inside each task and nothing is joined.
+    Given a model's ``prediction``, the same pass also measures its test error as ``prediction_mae``.
     """
     trained, tested = (F.when(F.expr(side), ref(target)) for side in (IS_TRAIN, IS_TEST))
     gap = F.avg(tested) - F.avg(trained)
-    own_error = F.when(ref(group).isNotNull(), F.var_pop(tested) + gap * gap)
-    groups = aggregate(df, [group], {"_n": F.count(tested), "_mse": own_error})
+    per_group = {"_n": F.count(tested), "_mse": F.when(ref(group).isNotNull(), F.var_pop(tested) + gap * gap)}
 
     n, mse = F.col("_n"), F.col("_mse")
     n_scored = F.zeroifnull(F.sum(F.when(mse.isNotNull(), n)))
-    return groups.agg(
-        n_scored.alias("n_scored"),
-        (F.zeroifnull(F.sum(n)) - n_scored).alias("n_unmatched"),
-        F.sqrt(F.try_divide(F.sum(n * mse), n_scored)).alias("rmse"),
-    )
+    overall = {
+        "n_scored": n_scored,
+        "n_unmatched": F.zeroifnull(F.sum(n)) - n_scored,
+        "rmse": F.sqrt(F.try_divide(F.sum(n * mse), n_scored)),
+    }
+    if prediction:
+        per_group["_misses"] = F.sum(F.abs(tested - ref(prediction)))
+        overall["prediction_mae"] = F.try_divide(F.sum("_misses"), F.sum(n))
+    return aggregate(aggregate(df, [group], per_group), [], overall)
 
 
 def _observation_error(fit: Fit, design: np.ndarray) -> np.ndarray:

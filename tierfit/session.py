@@ -17,8 +17,10 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # HotSpot does not compile longer methods, so stages that parse many text fields run faster split up.
+    # HotSpot does not compile longer methods, so stages with very wide models run faster split up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every Column operation doubles the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _MAX_ACTIONS_AT_ONCE = 8
 

@@ -1,7 +1,7 @@
 """CSV files that arrive as rows of a table: ``file_id``, ``uploaded_at`` and the whole ``csv_text``.
 
-Headers are read once per file. Lines are then spread over the cluster before they are parsed, so a
-single very long file does not hold up a stage.
+Files are cut into slices of lines, which are spread over the cluster before anything is parsed. So
+neither one very long file nor a table with few row groups holds up a stage.
 """
 
 from __future__ import annotations
@@ -43,16 +43,15 @@ def parse_uploads(uploads: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     Gives ``file_id``, ``uploaded_at``, ``line_no``, the raw ``line``, the typed columns and a
     ``reason`` that is null for accepted lines. A refused file gives one row, for its header.
     """
-    names = F.transform("names", lambda name: F.lower(text.clean_name(name)))
+    header, names = F.col("header"), F.transform("names", F.lower)
     file_fault = (
-        F.when(F.col("csv_text").isNull(), "null_file")
-        .when(F.col("header") == "", "no_header")
+        F.when(header.isNull(), "null_file")
+        .when(header == "", "no_header")
         .when(~names.eqNullSafe(F.lit([column.lower() for column in columns])), "unknown_header")
     )
-    files = _with_header(uploads).withColumn("file_fault", file_fault)
     is_refused = F.col("file_fault").isNotNull()
-    content = F.when(is_refused, F.coalesce("header", F.lit(""))).otherwise(F.col("csv_text"))
-    lines = _lines(files.withColumn("csv_text", content), ["uploaded_at", "file_fault"], keep_header=is_refused)
+    slices = _slices(uploads, keep=["uploaded_at"]).withColumn("file_fault", file_fault)
+    lines = _lines(slices, wanted=F.when(_is_header(), is_refused).otherwise(~is_refused & (F.col("line") != "")))
 
     texts, values = {}, {}
     reason = (
@@ -70,66 +69,85 @@ def parse_uploads(uploads: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def header_spellings(uploads: DataFrame) -> DataFrame:
-    """Each raw header name with its cleaned form, its number of files, and those in which it clashes."""
-    uses_in_file = F.sum("count").over(Window.partitionBy("file_id", "clean_name"))
+    """Each raw header name with its cleaned form, its number of files, and those in which it clashes.
+
+    Most files share their header with others, so each distinct header is parsed once.
+    """
+    uses_in_header = F.count("*").over(Window.partitionBy("header", "clean_name"))
+    n_files = F.col("count")
     return (
-        _with_header(uploads)
-        .select("file_id", F.explode("names").alias("raw_name"))
-        .groupBy("file_id", "raw_name", text.clean_name(F.col("raw_name")).alias("clean_name"))
+        uploads.groupBy(F.substring_index(_plain_text(), "\n", 1).alias("header"))
         .count()
-        .withColumn("clashes", uses_in_file > 1)
+        .withColumn("raw_name", F.explode(_raw_names()))
+        .withColumn("clean_name", text.clean_name(F.col("raw_name")))
+        .withColumn("clashes", uses_in_header > 1)
+        .distinct()
         .groupBy("raw_name", "clean_name")
-        .agg(F.count("*").alias("n_files"), F.count_if("clashes").alias("n_clashes"))
+        .agg(F.sum(n_files).alias("n_files"), F.sum(F.when(F.col("clashes"), n_files).otherwise(0)).alias("n_clashes"))
     )
 
 
 def infer_column_types(uploads: DataFrame) -> DataFrame:
     """The narrowest of bigint, double and string that fits each column of each file, over all its lines."""
-    files = _with_header(uploads).withColumn("width", F.size("names"))
-    lines = _lines(files, ["width"], keep_header=F.col("width") > 0)
-    full_line = F.when(F.size("fields") == F.col("width"), F.col("fields"))
-    cells = lines.select("file_id", "line_no", F.posexplode(full_line).alias("position", "field"))
-
-    field, is_header = F.col("field"), F.col("line_no") == 1
-    kind = (
-        F.when(is_header, "name")
+    lines = _lines(_slices(uploads), wanted=F.col("line") != "")
+    full_line = F.when(F.size("fields") == F.size("names"), F.col("fields"))
+    field = F.col("field")
+    kind_of_field = (
+        F.when(_is_header(), "name")
         .when(field.isin(*NULL_MARKERS), "null")
         .when(text.whole_number(field, "bigint").isNotNull(), "whole")
         .when(numeric.is_finite(text.decimal_number(field)), "decimal")
         .otherwise("text")
     )
-    tallies = cells.groupBy("file_id", "position", F.when(is_header, field).alias("name"), kind.alias("kind")).count()
-
-    def n_of(*kinds: str) -> Column:
-        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("count")).otherwise(0))
-
-    n_rows = n_of("null", "whole", "decimal", "text")
-    inferred = F.when((n_rows == 0) | (n_of("text") > 0), "string").when(n_of("whole") == n_rows, "bigint")
-    return tallies.groupBy("file_id", (F.col("position") + 1).alias("column_no")).agg(
-        text.clean_name(F.max("name")).alias("column_name"),
-        inferred.otherwise("double").alias("inferred_type"),
-        n_rows.alias("n_rows"),
-        n_of("null").alias("n_null"),
+    cells = lines.select("*", F.posexplode(full_line).alias("position", "field")).select(
+        "file_id",
+        (F.col("position") + 1).alias("column_no"),
+        F.get("names", F.col("position")).alias("column_name"),
+        kind_of_field.alias("kind"),
     )
 
+    kind = F.col("kind")
+    n_rows, n_whole, n_text = F.count_if(kind != "name"), F.count_if(kind == "whole"), F.count_if(kind == "text")
+    inferred = F.when((n_rows == 0) | (n_text > 0), "string").when(n_whole == n_rows, "bigint").otherwise("double")
+    return cells.groupBy("file_id", "column_no", "column_name").agg(
+        inferred.alias("inferred_type"), n_rows.alias("n_rows"), F.count_if(kind == "null").alias("n_null")
+    )
 
-def _with_header(uploads: DataFrame) -> DataFrame:
-    """Drop the byte-order mark, end every line with LF, and add the first line as ``header`` with its ``names``."""
+
+def _plain_text() -> Column:
+    """A file's text without its byte-order mark, and with every line ended by LF."""
     whole = F.col("csv_text")
     unmarked = F.when(whole.startswith(_BYTE_ORDER_MARK), F.substr(whole, F.lit(2))).otherwise(whole)
+    return F.replace(unmarked, F.lit("\r\n"), F.lit("\n"))
+
+
+def _raw_names() -> Column:
+    return F.when(F.col("header") != "", text.csv_fields(F.col("header")))
+
+
+def _is_header() -> Column:
+    return F.col("line_no") == 1
+
+
+def _slices(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per slice of ``lines``, with its file's ``header`` and cleaned ``names``. A null file has one too."""
+    starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(_LINES_PER_SLICE))
+    slices = F.transform(starts, lambda start: F.slice("lines", start, _LINES_PER_SLICE))
     return (
-        uploads.withColumn("csv_text", F.replace(unmarked, F.lit("\r\n"), F.lit("\n")))
-        .withColumn("header", F.substring_index("csv_text", "\n", 1))
-        .withColumn("names", F.when(F.col("header") != "", text.csv_fields(F.col("header"))))
+        uploads.withColumn("lines", F.split(_plain_text(), "\n"))
+        .withColumn("header", F.get("lines", 0))
+        .select("file_id", *keep, "header", F.posexplode_outer(slices).alias("slice_no", "lines"))
+        .repartition("file_id", "slice_no")
+        .withColumn("names", F.transform(_raw_names(), text.clean_name))
     )
 
 
-def _lines(files: DataFrame, carry: Sequence[str], keep_header: Column) -> DataFrame:
-    """One row per non-empty line after the header, with its ``fields``; and the header where asked for."""
-    index, line = F.col("line_index"), F.col("line")
+def _lines(slices: DataFrame, wanted: Column) -> DataFrame:
+    """One row per wanted ``line`` of the slices, with its ``line_no`` and ``fields``."""
+    line_no = F.zeroifnull(F.col("slice_no") * _LINES_PER_SLICE + F.col("place")) + 1
     return (
-        files.select("file_id", *carry, F.posexplode(F.split("csv_text", "\n")).alias("line_index", "line"))
-        .where(F.when(index == 0, keep_header).otherwise(line != ""))
-        .repartition("file_id", F.floor(index / _LINES_PER_SLICE))
-        .select("file_id", *carry, "line", (index + 1).alias("line_no"), text.csv_fields(line).alias("fields"))
+        slices.select("*", F.posexplode_outer("lines").alias("place", "line"))
+        .withColumn("line_no", line_no)
+        .where(wanted)
+        .withColumn("fields", text.csv_fields(F.col("line")))
     )

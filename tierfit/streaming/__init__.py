@@ -1 +1,6 @@
-"""Structured Streaming jobs. Each reads what has arrived since its last run with the same ``out_dir``."""
+"""Structured Streaming jobs.
+
+Each keeps its checkpoint and its tables in ``out_dir``, and reads what has arrived since its last run there,
+at most ``files_per_batch`` files at a time. It returns when it has caught up or, given ``poll_seconds``, keeps
+looking for new files until it is stopped. Batch sizes, arrival order and restarts change no result.
+"""

@@ -1,7 +1,6 @@
 """Streams that apply fixed models to arriving requests, submissions and records.
 
-Each keeps its checkpoint and its tables in ``out_dir``, reads at most ``files_per_batch`` files at a
-time, and returns when it has caught up. None uses a watermark: a late row counts, however late it is.
+None uses a watermark: a late row counts, however late it is.
 """
 
 from __future__ import annotations
@@ -26,7 +25,8 @@ from tierfit.session import output_folder, side_by_side
 from tierfit.sources.model_store import models_in, ranges_in, save_models, save_ranges
 from tierfit.sources.outputs import Output, Version
 from tierfit.sources.tables import stream_table
-from tierfit.streaming.sinks import drain, publish_totals, state_on_disk
+from tierfit.streaming.sinks import publish_totals, run_stream
+from tierfit.streaming.state import once_per_key, state_on_disk
 
 
 def stream_score_requests(
@@ -35,6 +35,7 @@ def stream_score_requests(
     out_dir: str | None = None,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Score typed requests as they arrive, each with its 95% give-or-take; give all estimates so far.
 
@@ -47,7 +48,8 @@ def stream_score_requests(
     scored = score_by_consent(arriving, QUESTIONNAIRE, models, REQUEST_KEY)
     outcome = F.when(F.col("accepted"), "estimate").otherwise("quarantine")
     outcomes = scored.withColumn("outcome", outcome).drop("accepted")
-    drain(outcomes.writeStream.format("parquet").partitionBy("outcome").option("path", f"{folder}/scored"), folder)
+    writer = outcomes.writeStream.format("parquet").partitionBy("outcome").option("path", f"{folder}/scored")
+    run_stream(writer, folder, poll_seconds)
     written = spark.read.schema(outcomes.schema).parquet(f"{folder}/scored")
     return written.where(F.col("outcome") == "estimate").drop("outcome", "faulty_fields")
 
@@ -58,6 +60,7 @@ def stream_form_usage(
     out_dir: str | None = None,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep a ``daily`` table of the tiers that form users choose and the estimates that they get.
 
@@ -69,10 +72,11 @@ def stream_form_usage(
         lambda: _pinned_tiers(spark, data_dir, folder, store_dir),
         lambda: _pinned_limits(spark, data_dir, folder),
     )
-    arriving = stream_table(spark, data_dir, "form_submissions", files_per_batch).dropDuplicates(list(SUBMISSION_KEY))
+    arriving = stream_table(spark, data_dir, "form_submissions", files_per_batch)
     dated = arriving.withColumn("submitted_on", F.to_date("submitted_at"))
+    scored = score_submissions(dated, WEB_FORM, limits, models, [*SUBMISSION_KEY, "submitted_on"])
     daily = (
-        score_submissions(dated, WEB_FORM, limits, models, ["submitted_on"])
+        once_per_key(scored.drop("faulty_fields", "give_or_take", "typical_error"), SUBMISSION_KEY)
         .groupBy("submitted_on", "tier")
         .agg(
             F.count("*").alias("n_submissions"),
@@ -81,7 +85,7 @@ def stream_form_usage(
         )
     )
     with state_on_disk(spark):
-        return publish_totals(daily, folder, "daily")
+        return publish_totals(daily, folder, "daily", poll_seconds)
 
 
 def stream_error_monitor(
@@ -90,6 +94,7 @@ def stream_error_monitor(
     out_dir: str | None = None,
     store_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep a ``monthly`` table of each tier's error on arriving test records, flagging months over the benchmark."""
     folder = output_folder(spark, "stream_error_monitor", out_dir)
@@ -98,7 +103,8 @@ def stream_error_monitor(
     dated = test.withColumn("received_month", F.trunc(F.to_date("received_at"), "month"))
     scored = by_tier(estimates_by_model(dated, models.values(), ["received_month"]))
     monthly = regression_metrics(scored, "actual", "prediction", by=["received_month", "tier"]).drop("mae", "r2")
-    return publish_totals(monthly.withColumn("over_benchmark", F.col("rmse") > BENCHMARK_RMSE), folder, "monthly")
+    flagged = monthly.withColumn("over_benchmark", F.col("rmse") > BENCHMARK_RMSE)
+    return publish_totals(flagged, folder, "monthly", poll_seconds)
 
 
 def _pinned_tiers(spark: SparkSession, data_dir: str, folder: str, store_dir: str | None) -> dict[str, Model]:

@@ -2,33 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tierfit.frames import report
 from tierfit.sources.outputs import Output, Version
 
 _QUERY_ID = "sql.streaming.queryId"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 Update = Callable[[DataFrame, Version | None, Version], None]
 """Writes a batch into the new version, the last argument, building on the previous one."""
 
 
-def drain(writer: DataStreamWriter, folder: str) -> None:
-    """Process everything that has arrived since the checkpoint in ``folder``, then stop."""
-    query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+def run_stream(writer: DataStreamWriter, folder: str, poll_seconds: int | None = None) -> None:
+    """Process all that has arrived since the checkpoint in ``folder``. With ``poll_seconds``, go on until stopped."""
+    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+    query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def publish_updates(stream: DataFrame, folder: str, update: Update) -> Version | None:
+def publish_updates(stream: DataFrame, folder: str, update: Update, poll_seconds: int | None = None) -> Version | None:
     """Publish one version per batch and return the last.
 
     A version records its batch, so one that is replayed after a stop is not applied again.
@@ -44,11 +42,11 @@ def publish_updates(stream: DataFrame, folder: str, update: Update) -> Version |
                 version.documents.update(stream_id=stream_id, batch_id=batch_id)
                 update(batch, previous, version)
 
-    drain(stream.writeStream.foreachBatch(apply_once), folder)
+    run_stream(stream.writeStream.foreachBatch(apply_once), folder, poll_seconds)
     return output.latest()
 
 
-def publish_totals(totals: DataFrame, folder: str, table: str) -> DataFrame:
+def publish_totals(totals: DataFrame, folder: str, table: str, poll_seconds: int | None = None) -> DataFrame:
     """Publish a running aggregate with few rows in full after every batch, and return its last state.
 
     The sums live in Spark's checkpointed state, so a replayed batch publishes the same table again.
@@ -59,19 +57,6 @@ def publish_totals(totals: DataFrame, folder: str, table: str) -> DataFrame:
         with output.publish() as version:
             version.write(table, snapshot)
 
-    drain(totals.writeStream.outputMode("complete").foreachBatch(publish), folder)
+    run_stream(totals.writeStream.outputMode("complete").foreachBatch(publish), folder, poll_seconds)
     latest = output.latest()
     return latest.read(table) if latest else report(totals.sparkSession, [], totals.schema)
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started in the block in RocksDB, not on the heap, unless the session chose a store."""
-    ours = spark.conf.get(_STATE_STORE, None) is None
-    if ours:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        if ours:
-            spark.conf.unset(_STATE_STORE)

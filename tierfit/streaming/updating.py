@@ -1,8 +1,4 @@
-"""Streams that fold each batch into what is stored: the models, and the newest uploaded figures.
-
-Each keeps its checkpoint and its versions in ``out_dir``, reads at most ``files_per_batch`` files at a
-time, and returns when it has caught up. The result does not depend on batch sizes or arrival order.
-"""
+"""Streams that fold each batch into what is stored: the models, and the newest uploaded figures."""
 
 from __future__ import annotations
 
@@ -27,15 +23,20 @@ UPDATABLE_TIERS = (MINIMAL, FULL)
 
 
 def stream_refit_tiers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep a store of the exact-figures and non-sensitive tiers up to date as records arrive.
 
     Each batch's moments are added to the stored ones, so earlier records are never read again.
     Rejected records go to ``quarantine``. Gives the coefficients of the last models.
     """
+    folder = output_folder(spark, "stream_refit_tiers", out_dir)
     records = stream_table(spark, data_dir, "country_years", files_per_batch)
-    latest = publish_updates(records, output_folder(spark, "stream_refit_tiers", out_dir), _refresh_models)
+    latest = publish_updates(records, folder, _refresh_models, poll_seconds)
     rows = [
         {"tier": tier, "term": term, "coefficient": coefficient, **model.scores}
         for tier, model in (models_in(latest, UPDATABLE_TIERS) if latest else {}).items()
@@ -46,16 +47,21 @@ def stream_refit_tiers(
 
 
 def stream_upsert_uploads(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Ingest CSV files as they arrive, and keep the ``newest`` uploaded lines of every country and year.
 
     The table is bucketed by country, into as many buckets as the first run has shuffle partitions, and a
     batch rewrites only the buckets that it has lines for. Refused files and lines go to ``quarantine``.
     """
+    folder = output_folder(spark, "stream_upsert_uploads", out_dir)
     files = stream_table(spark, data_dir, "csv_uploads", files_per_batch)
     parsed = require_match_key(parse_uploads(files, DATA_COLUMNS))
-    latest = publish_updates(parsed, output_folder(spark, "stream_upsert_uploads", out_dir), _upsert_lines)
+    latest = publish_updates(parsed, folder, _upsert_lines, poll_seconds)
     table = latest.read("newest") if latest else report(spark, [], project(parsed, LINE_COLUMNS).schema)
     return table.drop("uploaded_at")
 
