@@ -73,9 +73,10 @@ def test_inferred_types_use_every_line(spark, study):
     assert_same_rows(ingestion.infer_csv_schema(spark, study.data_dir), expected, "file_id column_no")
 
 
-@pytest.mark.parametrize("hot_key_rows", [100_000, 5], ids=["plain", "salted"])
-def test_newest_file_replaces_a_whole_country_year(spark, study, monkeypatch, hot_key_rows):
+@pytest.mark.parametrize(("hot_key_rows", "broadcast"), [(100_000, 1 << 20), (5, 0)], ids=["plain", "salted"])
+def test_newest_file_replaces_a_whole_country_year(spark, study, monkeypatch, hot_key_rows, broadcast):
     monkeypatch.setattr("tierfit.operators.joins.HOT_KEY_ROWS", hot_key_rows)
+    monkeypatch.setattr("tierfit.operators.merging.MAX_BROADCAST_BYTES", broadcast)
     lines = by_hand.newest_lines(study.rows("csv_uploads"))
     replaced = {(line["country"], line["year"]) for line in lines}
     kept = [row for row in study.rows("country_years") if (row["country"], row["year"]) not in replaced]

@@ -6,6 +6,7 @@ import pytest
 
 from tierfit.operators.requests import score_by_consent
 from tierfit.plans import evaluation, exploration, features, serving, splitting
+from tierfit.plans.lines import parsed_uploads
 from tierfit.presets import QUESTIONNAIRE, TIERS
 from tierfit.sources.model_store import load_models
 from tierfit.sources.tables import read_table
@@ -13,15 +14,18 @@ from tierfit.sources.tables import read_table
 
 @pytest.fixture
 def plan_of(capsys):
-    def explained(df):
-        df.explain("formatted")
+    def explained(df, mode="formatted"):
+        df.explain(mode)
         return capsys.readouterr().out
 
     return explained
 
 
 def steps(plan):
-    return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    """The kinds of a plan's steps, but for the one-row generators of ``method_break``."""
+    described = re.findall(r"^\(\d+\) (\w+)(.*?)\n\n", plan, re.MULTILINE | re.DOTALL)
+    assert described
+    return [kind for kind, details in described if not (kind == "Generate" and "explode([0])" in details)]
 
 
 @pytest.mark.parametrize(
@@ -46,6 +50,19 @@ def test_estimates_without_intervals_stay_in_the_jvm(spark, odd_dir, odd_store,
     assert set(steps(plan_of(scored.drop("give_or_take")))) <= {"Scan", "ColumnarToRow", "Project"}
 
 
+def test_wide_parsing_and_scoring_stay_short_enough_to_be_compiled(spark, odd_dir, odd_store, plan_of):
+    requests, models = read_table(spark, odd_dir, "console_requests"), load_models(spark, odd_store, TIERS)
+    wide = [
+        score_by_consent(requests, QUESTIONNAIRE, models, ["request_id"]).drop("give_or_take"),
+        serving.validate_requests(spark, odd_dir),
+        serving.complete_form_inputs(spark, odd_dir),
+        parsed_uploads(spark, odd_dir),
+    ]
+    for df in wide:
+        df.collect()
+        assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(df, "codegen")))) <= 8000
+
+
 def test_scans_read_only_the_needed_columns_and_rows(spark, sample_dir, plan_of):
     assert "ReadSchema: struct<country:string,year:int>" in plan_of(exploration.dataset_provenance(spark, sample_dir))
     assert "EqualTo(year,2015)" in plan_of(evaluation.worst_example(spark, sample_dir))

@@ -47,8 +47,9 @@ def test_subtracting_a_group_equals_refitting(spark, spec, partitions):
         {"banded_holdout.SMALL_GROUP_ROWS": (10, 10), "banded_holdout.LARGE_GROUPS_PER_PASS": 4},
         {"banded_holdout.MAX_WINDOW_ROWS": 9, "banded_holdout.MAX_WINDOW_VALUES": 20},
         {"quantiles.MAX_CELLS": 100},
+        {"quantiles.MAX_CELLS": 100, "banded_holdout.MAX_WINDOW_ROWS": 16, "banded_holdout.MAX_WINDOW_VALUES": 20},
     ],
-    ids=["all small", "all large", "large in batches", "narrowed windows", "uncollected counts"],
+    ids=["all small", "all large", "large in batches", "narrowed windows", "uncollected counts", "both"],
 )
 def test_edges_are_relearned_without_the_group_whatever_the_limits(spark, monkeypatch, limits):
     for name, value in limits.items():

@@ -42,6 +42,15 @@ def test_unsafe_joins_are_refused(spark):
         lookup_join(facts, table(spark, key=[1.0]), ["key"], "left", ["id"])
 
 
+@pytest.mark.parametrize("words", [1, 16, 1 << 20], ids=["saturated", "crowded", "sparse"])
+def test_false_hits_in_the_bitmap_lose_no_row(spark, monkeypatch, words):
+    monkeypatch.setattr("tierfit.operators.merging.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("tierfit.operators.merging.BITMAP_WORDS", words)
+    stored, updates = skewed_facts(spark, 1200), table(spark, key=[None, 3, *range(0, 900, 3)])
+    kept = unreplaced_rows(stored, updates, ["key"], ["id"])
+    assert sorted(kept.collect()) == sorted(stored.join(updates, "key", "left_anti").select("id", "key").collect())
+
+
 def test_the_newest_version_replaces_all_rows_of_its_key(spark):
     updates = table(spark, id=range(5), key=["a", "a", "a", "b", None], version=[1, 2, 2, 1, 9])
     stored = table(spark, id=range(4), key=["a", "a", "c", None])

@@ -151,21 +151,22 @@ def _larger_than(sizes: DataFrame, limit: int) -> DataFrame:
 def _windows(statistics: OrderStatistics, spec: ModelSpec, limit: int) -> tuple[int, dict[Term, np.ndarray]]:
     """The most rows of a small group, up to ``limit``, and all values that can then lie next to each term's edges."""
     n = statistics.count(spec.banded_terms[0].source)
-    if not statistics.knows_every_value:
-        limit = min(limit, MAX_WINDOW_ROWS)
     ends = defaultdict(list)
     for term in spec.banded_terms:
         for edge_no in range(1, term.bands):
             start = edge_no * (n - limit - 1) // term.bands
             ends[term] += [Position(term.source, max(start, 0)), Position(term.source, min(start + limit + 1, n - 1))]
     found = statistics.locate(position for positions in ends.values() for position in positions)
-    windows = {
-        term: statistics.distinct_between(term.source, list(batched((found[end].value for end in positions), 2)))
-        for term, positions in ends.items()
-    }
-    if limit <= MAX_WINDOW_ROWS or max(map(len, windows.values())) <= MAX_WINDOW_VALUES:
-        return limit, windows
-    return _windows(statistics, spec, max(limit // 2, MAX_WINDOW_ROWS))
+
+    windows = {}
+    for term, positions in ends.items():
+        spans = list(batched((found[end].value for end in positions), 2))
+        # The narrowest windows always pass, even if each of their rows has a value of its own.
+        at_most = MAX_WINDOW_VALUES if limit > MAX_WINDOW_ROWS else len(spans) * (limit + 2)
+        windows[term] = statistics.distinct_between(term.source, spans, at_most)
+        if windows[term] is None:
+            return _windows(statistics, spec, max(limit // 4, MAX_WINDOW_ROWS))
+    return limit, windows
 
 
 def _with_further_errors(errors: DataFrame, batches: Iterable[_LargeGroups]) -> DataFrame:

@@ -27,8 +27,7 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}")
-    if project(facts, keys).dtypes != project(lookup, keys).dtypes:
-        raise TypeError(f"Both sides must hold {', '.join(keys)} with the same types")
+    require_same_key_types(facts, lookup, keys)
 
     digest = F.xxhash64(*map(ref, keys))
     sizes = facts.groupBy(digest.alias("digest")).count().where(F.col("count") > HOT_KEY_ROWS)
@@ -42,3 +41,9 @@ def lookup_join(
     salted = facts.withColumn("_salt", F.pmod(F.hash(*map(ref, spread_by)), n_salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal keys hash alike only if they have the same types."""
+    if project(left, keys).dtypes != project(right, keys).dtypes:
+        raise TypeError(f"Both sides must hold {', '.join(keys)} with the same types")

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from tierfit.frames import aggregate, project
 from tierfit.functions.sql import ref
-from tierfit.operators.joins import lookup_join
+from tierfit.operators.joins import lookup_join, require_same_key_types
+
+# Updated keys are broadcast up to this size, counting each as its text and 64 bytes more.
+MAX_BROADCAST_BYTES = 64 << 20
+# Beyond that, their hashes are broadcast as a bitmap of at most this many 64-bit words.
+BITMAP_WORDS = 1 << 20
 
 
 def newest_rows(df: DataFrame, keys: Sequence[str], newest_by: Sequence[str], row_id: Sequence[str]) -> DataFrame:
@@ -23,5 +28,28 @@ def newest_rows(df: DataFrame, keys: Sequence[str], newest_by: Sequence[str], ro
 
 
 def unreplaced_rows(stored: DataFrame, updates: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
-    """The stored rows whose key no update has. A key with a null matches nothing, so its rows stay."""
-    return project(lookup_join(stored, project(updates, keys).distinct(), keys, "left_anti", row_id), stored.columns)
+    """The stored rows whose key no update has. A key with a null matches nothing, so its rows stay.
+
+    Updates usually touch a small part of the table, so the table is not shuffled whole. Few keys are
+    broadcast. Otherwise a bitmap of their hashes clears most rows, and only the rest are joined.
+    """
+    require_same_key_types(stored, updates, keys)
+    replaced = project(updates, keys)
+    key_text = F.concat_ws("", *(ref(key).cast("string") for key in keys))
+    (size,) = replaced.agg(F.zeroifnull(F.sum(F.octet_length(key_text) + 64))).first()
+    if size <= MAX_BROADCAST_BYTES:
+        return project(stored.join(F.broadcast(replaced.distinct()), list(keys), "left_anti"), stored.columns)
+
+    cleared, suspects = _split_by_bitmap(stored, replaced)
+    return cleared.unionByName(lookup_join(suspects, replaced.distinct(), keys, "left_anti", row_id))
+
+
+def _split_by_bitmap(df: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is certainly not among the ``listed`` ones, and those whose key may be."""
+    digest = F.xxhash64(*map(ref, listed.columns))
+    word = F.pmod(F.shiftright(digest, 6), BITMAP_WORDS)
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(digest, 64).cast("int"))
+    bitmap = listed.groupBy(word.alias("_word")).agg(F.bit_or(own_bit).alias("_bits"))
+    probed = df.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    is_clear = F.zeroifnull("_bits").bitwiseAND(own_bit) == 0
+    return project(probed.where(is_clear), df.columns), project(probed.where(~is_clear), df.columns)

@@ -78,7 +78,7 @@ class OrderStatistics:
             counts = values.groupBy("position", "_part", "value").count()
             cells = _cell_per_value(counts)
             self._counts = frozen(counts) if cells is None else counts
-        self.knows_every_value = cells is not None
+        self._knows_every_value = cells is not None
         if cells is None:
             cells = _cell_per_range(self._counts, ["position", "_part"], _bucket())
         self._histograms = {name: _Histogram(cells[cells["position"] == at]) for at, name in enumerate(self._columns)}
@@ -117,14 +117,16 @@ class OrderStatistics:
             brackets |= self._narrow(wide)
         return {position: Cut(bracket.low, bracket.n_before + bracket.n) for position, bracket in brackets.items()}
 
-    def distinct_between(self, column: str, spans: Sequence[tuple[float, float]]) -> np.ndarray:
-        """The ascending distinct values in some closed ranges, which the caller keeps narrow."""
-        if self.knows_every_value:
+    def distinct_between(self, column: str, spans: Sequence[tuple[float, float]], at_most: int) -> np.ndarray | None:
+        """The ascending distinct values in some closed ranges, or None if there are more than ``at_most``."""
+        if self._knows_every_value:
             values = self._histograms[column].low
-            return values[np.any([(values >= low) & (values <= high) for low, high in spans], axis=0)]
-        is_inside = F.array_contains(F.array(*(F.col("value").between(*span) for span in spans)), True)
-        inside = self._counts.where((F.col("position") == self._columns.index(column)) & is_inside)
-        return np.sort(inside.select("value").distinct().toArrow()["value"].to_numpy())
+            found = values[np.any([(values >= low) & (values <= high) for low, high in spans], axis=0)]
+        else:
+            is_inside = F.array_contains(F.array(*(F.col("value").between(*span) for span in spans)), True)
+            inside = self._counts.where((F.col("position") == self._columns.index(column)) & is_inside)
+            found = inside.select("value").distinct().limit(at_most + 1).toArrow()["value"].to_numpy()
+        return np.sort(found) if len(found) <= at_most else None
 
     def _neighbours(self, request: Quantiles) -> list[_Neighbours]:
         column, divisions, without = request

@@ -121,7 +121,7 @@ def vif_prune_uncentred(moments: Moments, features: Sequence[str], thresh: float
 def compare_feature_sets(spark: SparkSession, pool: Model, sets: Mapping[str, Iterable[str]]) -> DataFrame:
     """Refit ``pool`` on each named subset of its terms and report the errors on both sides.
 
-    Choosing by these errors makes the held-out rows a validation set; judge the winner on fresh ones.
+    Choosing by these errors makes the held-out rows a validation set; test the winner on fresh ones.
     """
     rows = []
     for name, features in sets.items():
