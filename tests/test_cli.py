@@ -20,6 +20,11 @@ def test_a_result_is_saved_whole(spark, sample_dir, study_of, tmp_path):
     assert total == pytest.approx(study.tiers["minimal"].predict(study.usable).sum())
 
 
+def test_a_missing_store_ends_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="tierfit: No models have been published"):
+        cli.main(["estimate", str(tmp_path)])
+
+
 def test_one_typed_request_is_answered_or_sent_back(spark, odd_dir, odd_store, study_of, capsys):
     record = study_of(odd_dir).test.iloc[:1]
     fields = ("year", "region", "schooling", "gdp_per_capita", "economy_status_developing")

@@ -26,7 +26,8 @@ from tierfit.plans import (
 from tierfit.presets import QUESTIONNAIRE, TIERS
 from tierfit.schema import REQUEST_ANSWERS
 from tierfit.session import build_session
-from tierfit.sources.model_store import load_models
+from tierfit.sources.model_store import ModelStoreError, load_models
+from tierfit.sources.tables import SchemaError
 from tierfit.streaming import scoring, updating
 
 _JOB_MODULES = (
@@ -50,7 +51,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then show the first rows of its result or save all of them."""
     arguments = vars(_parser().parse_args(argv))
     job, master, save, rows = (arguments.pop(option) for option in ("job", "master", "save", "rows"))
-    result = job(build_session(master), **arguments)
+    try:
+        result = job(build_session(master), **arguments)
+    except (ModelStoreError, SchemaError) as error:
+        raise SystemExit(f"tierfit: {error}") from error
     if save:
         result.write.parquet(save)
     else:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierfit.frames import project, report
+from tierfit.frames import cached, project, report
 from tierfit.functions import numeric
 from tierfit.functions.normal import with_normal_quantile
 from tierfit.functions.sql import ref
@@ -43,7 +43,9 @@ def residuals_vs_fitted(train: DataFrame, model: Model) -> DataFrame:
 
 def residual_histogram(train: DataFrame, model: Model, bins: int = 40) -> DataFrame:
     """Count the residuals in equal bins from the smallest to the largest."""
-    return histogram(residuals_vs_fitted(train, model), "residual", bins)
+    with cached(residuals_vs_fitted(train, model).select("residual")) as residuals:
+        counts = histogram(residuals, "residual", bins)
+        return report(train.sparkSession, counts.collect(), counts.schema)
 
 
 def qq_points(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:

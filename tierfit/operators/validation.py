@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.frames import aggregate, project, report
+from tierfit.frames import aggregate, frozen, project, report
 from tierfit.functions.numeric import root_mean_square, varies
 from tierfit.functions.sql import ref
 from tierfit.model import Model, ModelSpec
@@ -85,9 +85,14 @@ def kfold_cv(df: DataFrame, specs: Sequence[ModelSpec], k: int = 5) -> DataFrame
 
 
 def group_mean_baseline(df: DataFrame, group: str, target: str, keys: Sequence[str]) -> DataFrame:
-    """The test rows, each with its group's training count ``n_train`` and mean ``baseline``, null if unseen."""
+    """Each test row's ``keys``, group and target, with the group's training count and mean.
+
+    They are named ``n_train`` and ``baseline``. The mean is null for a group without training rows.
+    """
     means = aggregate(df.where(IS_TRAIN), [group], {"n_train": F.count("*"), "baseline": F.avg(ref(target))})
-    return lookup_join(df.where(IS_TEST), means, [group], "left", keys).fillna(0, ["n_train"])
+    # The join reads the test rows twice, and they are a small part of the table.
+    test = frozen(project(df.where(IS_TEST), dict.fromkeys([*keys, group, target])))
+    return lookup_join(test, means, [group], "left", keys).fillna(0, ["n_train"])
 
 
 def group_mean_error(df: DataFrame, group: str, target: str, prediction: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tierfit.frames import project, report
+from tierfit.frames import cached, project, report
 from tierfit.model import Model, ModelSpec
 from tierfit.operators import diagnostics
 from tierfit.operators.density import histogram
@@ -63,7 +63,9 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every sorted training residual of the exact-figures tier with its normal quantile."""
-    return diagnostics.qq_points(residuals_vs_fitted(spark, data_dir), "residual", RECORD_KEY)
+    # A sort reads its input twice, first to choose its ranges.
+    with cached(residuals_vs_fitted(spark, data_dir).drop("fitted")) as residuals:
+        return diagnostics.qq_points(residuals, "residual", RECORD_KEY)
 
 
 def approx_qq_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

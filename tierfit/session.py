@@ -19,6 +19,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # HotSpot does not compile longer methods, so stages with very wide models run faster split up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A few jobs together generate more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every Column operation doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
