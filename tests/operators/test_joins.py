@@ -34,6 +34,12 @@ def test_a_hot_key_is_joined_in_many_tasks(spark):
     assert tasks.value_counts(normalize=True).max() < 0.4
 
 
+def test_more_hot_keys_than_are_listed_lose_no_row(spark):
+    facts = spark.range(30_000).withColumn("key", F.col("id") % 200)
+    joined = lookup_join(facts, table(spark, key=range(150), twin=range(150)), ["key"], "inner", ["id"])
+    assert sorted(joined.collect()) == sorted((n % 200, n, n % 200) for n in range(30_000) if n % 200 < 150)
+
+
 def test_unsafe_joins_are_refused(spark):
     facts = skewed_facts(spark, 10)
     with pytest.raises(ValueError, match="'full'"):

@@ -81,16 +81,19 @@ def durbin_watson(train: DataFrame, models: Sequence[Model], order_by: Sequence[
     then adds the steps from one range to the next.
     """
     with_residuals, residuals = _with_residuals(train, models)
-    ordered = range_sorted(project(with_residuals, [*order_by, *residuals]), list(map(ref, order_by)))
-    ranges = ordered.select(*residuals).mapInArrow(_sum_range, _RANGE_SCHEMA)
     entry_step = F.zeroifnull(F.col("first") - F.lag("last").over(Window.partitionBy("residual").orderBy("range")))
-    statistics = dict(
-        ranges.withColumn("range", F.spark_partition_id())
-        .withColumn("steps", F.col("steps") + entry_step * entry_step)
-        .groupBy("residual")
-        .agg(F.try_divide(F.sum("steps"), F.sum("squares")))
-        .collect()
-    )
+    # A sort reads its input twice, first to choose its ranges.
+    with cached(project(with_residuals, [*order_by, *residuals])) as unordered:
+        statistics = dict(
+            range_sorted(unordered, list(map(ref, order_by)))
+            .select(*residuals)
+            .mapInArrow(_sum_range, _RANGE_SCHEMA)
+            .withColumn("range", F.spark_partition_id())
+            .withColumn("steps", F.col("steps") + entry_step * entry_step)
+            .groupBy("residual")
+            .agg(F.try_divide(F.sum("steps"), F.sum("squares")))
+            .collect()
+        )
     rows = [(model.name, model.train.n, statistics.get(residual)) for residual, model in residuals.items()]
     return report(train.sparkSession, rows, "model string, n_train bigint, statistic double")
 

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.frames import project
+from tierfit.frames import project, report
 from tierfit.functions.sql import ref
 
-# A key with more rows than this is spread over all shuffle partitions.
+# A key with more rows than this is spread over one shuffle partition for every so many of them.
 HOT_KEY_ROWS = 100_000
-# Keys after this many of the largest hold under a thousandth of the rows each, and join unsalted.
-MAX_HOT_KEYS = 1000
+# Several salts per shuffle partition even out the salts that hash to the same one.
+_SALTS_PER_PARTITION = 4
 
 
 def lookup_join(
@@ -24,22 +25,30 @@ def lookup_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A first pass finds the hot keys. Their
     fact rows are salted by the ``spread_by`` columns and their lookup rows copied to each salt. Adaptive
     execution does not split a skewed partition by itself when the lookup has just been aggregated.
+
+    The broadcast list holds at most four hot keys per shuffle partition, whatever the size of the table.
+    Any further key has under a quarter of an average partition's rows, so it needs no salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}")
     require_same_key_types(facts, lookup, keys)
 
-    digest = F.xxhash64(*map(ref, keys))
-    sizes = facts.groupBy(digest.alias("digest")).count().where(F.col("count") > HOT_KEY_ROWS)
-    hot = [key.digest for key in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    spark, digest = facts.sparkSession, F.xxhash64(*map(ref, keys))
+    slots = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = facts.groupBy(digest).count().where(F.col("count") > HOT_KEY_ROWS)
+    hot = sizes.orderBy(F.desc("count")).take(slots)
     if not hot:
         return facts.join(lookup, list(keys), how)
 
-    # Several salts per partition even out the salts that hash to the same one.
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(digest.isin(hot), 4 * partitions).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*map(ref, spread_by)), n_salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    shares = [(key, min(math.ceil(size / HOT_KEY_ROWS) * _SALTS_PER_PARTITION, slots)) for key, size in hot]
+    salts = F.broadcast(report(spark, shares, "_digest bigint, _salts int"))
+
+    def with_salt(df: DataFrame, salt: Column) -> DataFrame:
+        counted = df.join(salts, digest == F.col("_digest"), "left").fillna(1, ["_salts"])
+        return counted.withColumn("_salt", salt).drop("_digest", "_salts")
+
+    salted = with_salt(facts, F.pmod(F.hash(*map(ref, spread_by)), "_salts"))
+    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -1,7 +1,12 @@
-"""Jobs that check the models' assumptions on their training residuals."""
+"""Jobs that check the models' assumptions on their training residuals.
+
+Those that take ``store_dir``, the ``out_dir`` of ``train_tiers`` on the same records, then skip the training passes.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +17,10 @@ from tierfit.operators.density import histogram
 from tierfit.operators.inference import coefficient_table
 from tierfit.operators.scoring import prediction_interval
 from tierfit.operators.splits import IS_TEST, IS_TRAIN
-from tierfit.operators.training import train_model, train_models, with_features
+from tierfit.operators.training import train_model, with_features
 from tierfit.plans.records import RECORD_KEY, by_tier, split_records
 from tierfit.plans.selection import select_stepwise
+from tierfit.plans.training import tiers_of
 from tierfit.presets import CANDIDATES, FULL, TIERS
 from tierfit.schema import TARGET
 from tierfit.session import side_by_side
@@ -49,48 +55,51 @@ def selected_model_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     return report(spark, [row], _REPORT_SCHEMA)
 
 
-def residuals_vs_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
+def residuals_vs_fitted(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give every training record's fitted value and residual under the exact-figures tier."""
-    train, (model,) = _fitted(spark, data_dir, FULL)
+    train, (model,) = _fitted(spark, data_dir, [FULL], store_dir)
     return _residuals(train, model)
 
 
-def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_histogram(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Count the exact-figures tier's training residuals in 40 equal bins."""
-    train, (model,) = _fitted(spark, data_dir, FULL)
+    train, (model,) = _fitted(spark, data_dir, [FULL], store_dir)
     return diagnostics.residual_histogram(train, model, RESIDUAL_BINS).withColumnRenamed("n_values", "n_records")
 
 
-def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def qq_points(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Pair every sorted training residual of the exact-figures tier with its normal quantile."""
     # A sort reads its input twice, first to choose its ranges.
-    with cached(residuals_vs_fitted(spark, data_dir).drop("fitted")) as residuals:
+    with cached(residuals_vs_fitted(spark, data_dir, store_dir).drop("fitted")) as residuals:
         return diagnostics.qq_points(residuals, "residual", RECORD_KEY)
 
 
-def approx_qq_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_qq_quantiles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give each tier a normal Q-Q plot of 199 points, sketched from all its training residuals."""
-    return by_tier(diagnostics.approx_qq_quantiles(*_fitted(spark, data_dir, *TIERS)))
+    return by_tier(diagnostics.approx_qq_quantiles(*_fitted(spark, data_dir, TIERS, store_dir)))
 
 
-def durbin_watson(spark: SparkSession, data_dir: str) -> DataFrame:
+def durbin_watson(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Test whether each tier's errors carry over from one record to the next, by country and year."""
-    return by_tier(diagnostics.durbin_watson(*_fitted(spark, data_dir, *TIERS), ["country", "year", *RECORD_KEY]))
+    train, models = _fitted(spark, data_dir, TIERS, store_dir)
+    return by_tier(diagnostics.durbin_watson(train, models, ["country", "year", *RECORD_KEY]))
 
 
-def residual_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_normality(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Test whether each tier's training errors are normally distributed."""
-    return by_tier(diagnostics.residual_normality(*_fitted(spark, data_dir, *TIERS)))
+    return by_tier(diagnostics.residual_normality(*_fitted(spark, data_dir, TIERS, store_dir)))
 
 
-def heteroscedasticity_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def heteroscedasticity_test(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Test whether the spread of each tier's errors depends on its inputs."""
-    return by_tier(diagnostics.heteroscedasticity_test(*_fitted(spark, data_dir, *TIERS)))
+    return by_tier(diagnostics.heteroscedasticity_test(*_fitted(spark, data_dir, TIERS, store_dir)))
 
 
-def _fitted(spark: SparkSession, data_dir: str, *specs: ModelSpec) -> tuple[DataFrame, list[Model]]:
+def _fitted(
+    spark: SparkSession, data_dir: str, tiers: Sequence[ModelSpec], store_dir: str | None
+) -> tuple[DataFrame, list[Model]]:
     records = split_records(spark, data_dir)
-    return records.where(IS_TRAIN), list(train_models(records, specs).values())
+    return records.where(IS_TRAIN), tiers_of(records, tiers, store_dir)
 
 
 def _residuals(train: DataFrame, model: Model) -> DataFrame:

@@ -1,7 +1,12 @@
-"""Jobs that measure how accurate the tiers are on records and countries that they did not see."""
+"""Jobs that measure how accurate the tiers are on records and countries that they did not see.
+
+Those that take ``store_dir``, the ``out_dir`` of ``train_tiers`` on the same records, then skip the training passes.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +14,9 @@ from tierfit.frames import project, report
 from tierfit.model import Model, ModelSpec
 from tierfit.operators import columns, evaluation, holdout, scoring, validation
 from tierfit.operators.splits import IS_TEST
-from tierfit.operators.training import train_model, train_models
 from tierfit.plans.exploration import coverage, range_table
 from tierfit.plans.records import RECORD_KEY, by_tier, loaded_records, split_records, usable_records, with_folds
+from tierfit.plans.training import tiers_of
 from tierfit.presets import BENCHMARK_RMSE, COARSE, FULL, MINIMAL, TIERS, tier_named
 from tierfit.schema import DATA_COLUMNS, TARGET
 from tierfit.session import side_by_side
@@ -21,7 +26,9 @@ from tierfit.sources.tables import read_table
 EXAMPLE_YEAR = 2015
 
 
-def tier_accuracy_ladder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tier_accuracy_ladder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Report what each level of disclosure costs in accuracy, and how it stands against the benchmark.
 
     Publishes the ``ladder``, the full tier's ``parity`` values, and the usable records' ``coverage`` and ``ranges``.
@@ -30,7 +37,7 @@ def tier_accuracy_ladder(spark: SparkSession, data_dir: str, out_dir: str | None
     with Output.of_job(spark, "tier_accuracy_ladder", out_dir).publish() as version:
         ladder, *_ = side_by_side(
             spark,
-            lambda: _write_accuracy(version, records),
+            lambda: _write_accuracy(version, records, tiers_of(records, TIERS, store_dir)),
             lambda: version.write("coverage", coverage(records)),
             lambda: version.write("ranges", range_table(records)),
         )
@@ -43,10 +50,10 @@ def evaluate_model(spark: SparkSession, data_dir: str, tier: str = "full") -> Da
     return summary.withColumnRenamed("baseline_rmse", "baseline_country_mean")
 
 
-def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_metrics(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give each tier's errors and R-squared on both sides, to show whether it overfits."""
     records = split_records(spark, data_dir)
-    scored = by_tier(scoring.estimates_by_model(records, train_models(records, TIERS).values(), ["side"]))
+    scored = by_tier(scoring.estimates_by_model(records, tiers_of(records, TIERS, store_dir), ["side"]))
     return validation.regression_metrics(scored, "actual", "prediction", by=["tier", "side"])
 
 
@@ -82,39 +89,41 @@ def group_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.selectExpr(*RECORD_KEY, "country", f"{TARGET} AS actual", "n_train", "baseline")
 
 
-def benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_comparison(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Set the exact-figures tier beside the country-average baseline and the benchmark."""
     records = split_records(spark, data_dir)
-    return evaluation.benchmark_comparison(records, train_model(records, FULL), "country", BENCHMARK_RMSE)
+    (model,) = tiers_of(records, [FULL], store_dir)
+    return evaluation.benchmark_comparison(records, model, "country", BENCHMARK_RMSE)
 
 
-def disclosure_cost_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def disclosure_cost_by_region(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Show where withholding health figures costs most accuracy, and where each tier is biased."""
-    return by_tier(evaluation.errors_by_segment(*_tested(spark, data_dir, *TIERS), "region"))
+    return by_tier(evaluation.errors_by_segment(*_tested(spark, data_dir, TIERS, store_dir), "region"))
 
 
-def parity_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def parity_table(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the actual life expectancy beside all three estimates for every test record."""
-    return evaluation.parity_table(*_tested(spark, data_dir, *TIERS), [*RECORD_KEY, "country", "year"])
+    return evaluation.parity_table(*_tested(spark, data_dir, TIERS, store_dir), [*RECORD_KEY, "country", "year"])
 
 
-def predict(spark: SparkSession, data_dir: str, tier: str = "full") -> DataFrame:
+def predict(spark: SparkSession, data_dir: str, tier: str = "full", store_dir: str | None = None) -> DataFrame:
     """Estimate every usable record, of either side, with one tier."""
     records = split_records(spark, data_dir)
-    return scoring.predict(records, train_model(records, tier_named(tier))).select(*RECORD_KEY, "side", "prediction")
+    (model,) = tiers_of(records, [tier_named(tier)], store_dir)
+    return scoring.predict(records, model).select(*RECORD_KEY, "side", "prediction")
 
 
-def prediction_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_interval(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give every test record the exact-figures estimate with 95% bounds, for the mean and for a new observation."""
-    test, (model,) = _tested(spark, data_dir, FULL)
+    test, (model,) = _tested(spark, data_dir, [FULL], store_dir)
     shown = [*RECORD_KEY, "prediction", "mean_se", "mean_low", "mean_high", "obs_low", "obs_high"]
     covered = F.col(TARGET).between(F.col("obs_low"), F.col("obs_high"))
     return project(scoring.prediction_interval(test, model), shown, {"covered": covered})
 
 
-def mean_interval_half_width(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_interval_half_width(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give the 95% give-or-take that a single estimate of each tier carries on average."""
-    widths = validation.mean_interval_half_width(*_tested(spark, data_dir, *TIERS))
+    widths = validation.mean_interval_half_width(*_tested(spark, data_dir, TIERS, store_dir))
     return report(spark, widths.items(), "tier string, give_or_take double")
 
 
@@ -123,33 +132,34 @@ def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(_featured(loaded_records(spark, data_dir), data_dir), [*RECORD_KEY, *DATA_COLUMNS])
 
 
-def example_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def example_predictions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Show actual and estimated values for the featured countries' test records, longest-lived first."""
-    test, models = _tested(spark, data_dir, FULL, MINIMAL)
+    test, models = _tested(spark, data_dir, [FULL, MINIMAL], store_dir)
     return evaluation.example_predictions(_featured(test, data_dir), models, "record_id", "country")
 
 
-def worst_example(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_example(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Name the featured example that the exact-figures and the non-sensitive tier each miss by most."""
-    test, models = _tested(spark, data_dir, FULL, MINIMAL)
+    test, models = _tested(spark, data_dir, [FULL, MINIMAL], store_dir)
     return by_tier(evaluation.worst_example(_featured(test, data_dir), models, "record_id", "country"))
 
 
-def _write_accuracy(version: Version, records: DataFrame) -> DataFrame:
-    models = train_models(records, TIERS)
-    parity = evaluation.parity_table(records.where(IS_TEST), [models[FULL.name]], RECORD_KEY)
+def _write_accuracy(version: Version, records: DataFrame, models: Sequence[Model]) -> DataFrame:
+    parity = evaluation.parity_table(records.where(IS_TEST), [models[TIERS.index(FULL)]], RECORD_KEY)
     ladder, _ = side_by_side(
         version.spark,
-        lambda: by_tier(evaluation.tier_accuracy_ladder(records, list(models.values()), BENCHMARK_RMSE)),
+        lambda: by_tier(evaluation.tier_accuracy_ladder(records, models, BENCHMARK_RMSE)),
         lambda: version.write("parity", parity),
     )
     version.write("ladder", ladder)
     return ladder
 
 
-def _tested(spark: SparkSession, data_dir: str, *specs: ModelSpec) -> tuple[DataFrame, list[Model]]:
+def _tested(
+    spark: SparkSession, data_dir: str, tiers: Sequence[ModelSpec], store_dir: str | None
+) -> tuple[DataFrame, list[Model]]:
     records = split_records(spark, data_dir)
-    return records.where(IS_TEST), list(train_models(records, specs).values())
+    return records.where(IS_TEST), tiers_of(records, tiers, store_dir)
 
 
 def _featured(records: DataFrame, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Jobs that answer requests for an estimate, using only what each requester agreed to share.
 
 Scoring jobs take ``store_dir``, the ``out_dir`` of a training run. Without it they train a store first.
+Form jobs also take ``report_dir``, the ``out_dir`` of ``tier_accuracy_ladder``, whose column ranges set the
+form's defaults and limits. Given both, scoring reads no country-year record.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,14 +52,18 @@ def score_by_consent(
 
 
 def score_form_submissions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    store_dir: str | None = None,
+    report_dir: str | None = None,
 ) -> DataFrame:
     """Score each form submission once, after defaults and limits, with its 95% give-or-take.
 
     Publishes ``estimates``, and a ``quarantine`` that names the faulty fields. Neither holds any entry.
     """
     models, limits = side_by_side(
-        spark, lambda: stored_tiers(spark, data_dir, store_dir), lambda: form_limits(spark, data_dir)
+        spark, lambda: stored_tiers(spark, data_dir, store_dir), lambda: form_limits(spark, data_dir, report_dir)
     )
     scored = forms.score_submissions(_submissions(spark, data_dir), WEB_FORM, limits, models, SUBMISSION_KEY)
     with Output.of_job(spark, "score_form_submissions", out_dir).publish() as version:
@@ -169,9 +176,10 @@ def band_decode(spark: SparkSession, data_dir: str, store_dir: str | None = None
     return banding.band_decode(bands, medians).select(*REQUEST_KEY, *SENSITIVE_MEASURES)
 
 
-def complete_form_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_form_inputs(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Show the inputs that each form submission is really scored with, after defaults and limits."""
-    return forms.complete_inputs(_submissions(spark, data_dir), WEB_FORM, form_limits(spark, data_dir), SUBMISSION_KEY)
+    limits = form_limits(spark, data_dir, report_dir)
+    return forms.complete_inputs(_submissions(spark, data_dir), WEB_FORM, limits, SUBMISSION_KEY)
 
 
 def form_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,9 +206,12 @@ def form_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(spark, [(tier, field, *entry) for tier, field in asked for entry in entries[field]], _FORM_SCHEMA)
 
 
-def form_limits(spark: SparkSession, data_dir: str) -> dict[str, ValueRange]:
-    """The default and the bounds of each number on the form, from all usable records."""
-    return column_ranges(usable_records(spark, data_dir), WEB_FORM.numbers)
+def form_limits(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> dict[str, ValueRange]:
+    """The default and the bounds of each number on the form, from a published report or from all usable records."""
+    if report_dir is None:
+        return column_ranges(usable_records(spark, data_dir), WEB_FORM.numbers)
+    ranges = Output(spark, report_dir).read("ranges").fillna(math.nan).collect()
+    return {column: ValueRange(*found) for column, *found in ranges if column in WEB_FORM.numbers}
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

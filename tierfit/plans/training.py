@@ -1,4 +1,7 @@
-"""Jobs that train and store models, and describe their fits."""
+"""Jobs that train and store models, and describe their fits.
+
+Given ``store_dir``, the ``out_dir`` of a training run, the descriptions come from the store and read no record.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierfit.frames import project, report
-from tierfit.model import Model
+from tierfit.model import Model, ModelSpec
 from tierfit.operators import inference, penalized, training
 from tierfit.operators.spec_tables import train_spec_table
 from tierfit.operators.splits import IS_TRAIN
@@ -29,7 +32,7 @@ _FROM_LINES_SCHEMA = "tier string, n_lines bigint, n_train bigint, n_test bigint
 def train_tiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the three disclosure tiers and publish them as a model store; give their coefficients and test errors."""
     with Output.of_job(spark, "train_tiers", out_dir).publish() as version:
-        models = _tiers(split_records(spark, data_dir))
+        models = tiers_of(split_records(spark, data_dir))
         save_models(version, models)
     rows = [
         (model.name, term, coefficient, model.test_rmse)
@@ -70,19 +73,20 @@ def train_tiers_after_merge(
         return _train_on_lines(version, keyed, split_by=["split_key"])
 
 
-def coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def coefficient_table(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give every coefficient of the three tiers with its standard error, significance and 95% interval."""
-    return by_tier(inference.coefficient_table(spark, _tiers(split_records(spark, data_dir))))
+    return by_tier(inference.coefficient_table(spark, _described_tiers(spark, data_dir, store_dir)))
 
 
-def fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Summarize how well each tier fits its training records."""
-    return by_tier(inference.fit_summary(spark, _tiers(split_records(spark, data_dir))))
+    return by_tier(inference.fit_summary(spark, _described_tiers(spark, data_dir, store_dir)))
 
 
-def weakest_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+def weakest_feature(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Name the input that each tier leans on least, with its p-value."""
-    rows = [(model.name, *inference.weakest_feature(model.fit)) for model in _tiers(split_records(spark, data_dir))]
+    models = _described_tiers(spark, data_dir, store_dir)
+    rows = [(model.name, *inference.weakest_feature(model.fit)) for model in models]
     return report(spark, rows, "tier string, term string, p_value double")
 
 
@@ -138,14 +142,20 @@ def stored_tiers(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     return load_models(spark, store_dir, TIERS)
 
 
-def _tiers(records: DataFrame) -> Collection[Model]:
-    return training.train_models(records, TIERS).values()
+def tiers_of(records: DataFrame, tiers: Sequence[ModelSpec] = TIERS, store_dir: str | None = None) -> list[Model]:
+    """The models of split records: trained now, or loaded from the store of a run on the same records."""
+    models = load_models(records.sparkSession, store_dir, tiers) if store_dir else training.train_models(records, tiers)
+    return list(models.values())
+
+
+def _described_tiers(spark: SparkSession, data_dir: str, store_dir: str | None) -> Collection[Model]:
+    return load_models(spark, store_dir, TIERS).values() if store_dir else tiers_of(split_records(spark, data_dir))
 
 
 def _train_on_lines(version: Version, lines: DataFrame, split_by: Sequence[str] = MATCH_KEY) -> DataFrame:
     models, n_lines, _ = side_by_side(
         version.spark,
-        lambda: _tiers(usable_with_side(lines, split_by)),
+        lambda: tiers_of(usable_with_side(lines, split_by)),
         lines.count,
         lambda: version.write("rejected", rejected(lines)),
     )

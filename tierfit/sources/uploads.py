@@ -11,10 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierfit.frames import method_break, project
+from tierfit.frames import project
 from tierfit.functions import numeric, text
-from tierfit.functions.sql import ref
-from tierfit.operators.checks import Rule
 
 # Fields that stand for a missing value.
 NULL_MARKERS = ("", "NA", "N/A", "NaN")
@@ -24,6 +22,14 @@ QUARANTINE_COLUMNS = ("file_id", "line_no", "reason", "line")
 _BYTE_ORDER_MARK = "\ufeff"
 _LINES_PER_SLICE = 256
 
+# Unquoted fields that are certain to fit each type. The numbers may be empty, and are too short to overflow.
+_PLAIN_FIELDS = {
+    "string": r'[^",]*+',
+    "int": r"[0-9]{0,9}+",
+    "bigint": r"[0-9]{0,18}+",
+    "double": r"[0-9]{0,18}+(?:\.[0-9]++)?+",
+}
+
 
 def unless_null_marker(field: Column) -> Column:
     """A CSV field's text, or null if it stands for a missing value."""
@@ -40,8 +46,8 @@ def as_type(field: Column, kind: str) -> Column:
 def parse_uploads(uploads: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Read every file against the declared ``columns`` and their SQL types.
 
-    Gives ``file_id``, ``uploaded_at``, ``line_no``, the raw ``line``, the typed columns and a
-    ``reason`` that is null for accepted lines. A refused file gives one row, for its header.
+    Gives ``file_id``, ``uploaded_at``, ``line_no``, the raw ``line``, a ``reason`` that is null
+    for accepted lines, and their typed columns. A refused file gives one row, for its header.
     """
     header, names = F.col("header"), F.transform("names", F.lower)
     file_fault = (
@@ -53,19 +59,19 @@ def parse_uploads(uploads: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     slices = _slices(uploads, keep=["uploaded_at"]).withColumn("file_fault", file_fault)
     lines = _lines(slices, wanted=F.when(_is_header(), is_refused).otherwise(~is_refused & (F.col("line") != "")))
 
-    texts, values = {}, {}
+    # One pattern vouches for nearly every line, so that only the others are checked field by field.
+    plain_line = rf"\A{','.join(_PLAIN_FIELDS[kind] for kind in columns.values())}\z"
     reason = (
         F.when(is_refused, F.col("file_fault"))
-        .when(F.col("fields").isNull(), "bad_quoting")
+        .when(F.col("line").rlike(plain_line), None)
+        .when(F.isnull("fields"), "bad_quoting")
         .when(F.size("fields") != len(columns), "wrong_field_count")
+        .otherwise(F.concat(F.lit("bad_number:"), _first_unreadable(columns)))
     )
-    for at, (column, kind) in enumerate(columns.items()):
-        texts[f"_text_{at}"] = unless_null_marker(F.get("fields", at))
-        values[column] = as_type(ref(f"_text_{at}"), kind)
-        is_unreadable = F.isnotnull(f"_text_{at}") & ~Rule(finite=kind == "double").passes(column)
-        reason = reason if kind == "string" else reason.when(is_unreadable, f"bad_number:{column}")
-    typed = lines.withColumns(texts).transform(method_break).withColumns(values).transform(method_break)
-    return method_break(project(typed, ["file_id", "uploaded_at", "line_no", "line", *columns], {"reason": reason}))
+    texts = F.when(F.isnull("reason"), F.transform("fields", unless_null_marker))
+    values = {column: F.expr(f"try_cast(texts[{at}] AS {kind})") for at, (column, kind) in enumerate(columns.items())}
+    checked = lines.withColumn("reason", reason).withColumn("texts", texts)
+    return project(checked, ["file_id", "uploaded_at", "line_no", "line", "reason"], values)
 
 
 def header_spellings(uploads: DataFrame) -> DataFrame:
@@ -114,6 +120,19 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
     )
 
 
+def _first_unreadable(columns: Mapping[str, str]) -> Column:
+    """The first column whose field is neither missing nor a finite number of its type; null if there is none."""
+
+    def name_if_unreadable(field: Column, at: Column) -> Column:
+        kind = F.get(F.lit(list(columns.values())), at)
+        fits = F.when((kind == "string") | field.isin(*NULL_MARKERS), True)
+        for number_kind in sorted(set(columns.values()) - {"string"}):
+            fits = fits.when(kind == number_kind, numeric.is_finite(as_type(field, number_kind)))
+        return F.when(fits, None).otherwise(F.get(F.lit(list(columns)), at))
+
+    return F.get(F.array_compact(F.transform("fields", name_if_unreadable)), 0)
+
+
 def _plain_text() -> Column:
     """A file's text without its byte-order mark, and with every line ended by LF."""
     whole = F.col("csv_text")

@@ -61,6 +61,7 @@ def stream_form_usage(
     store_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    report_dir: str | None = None,
 ) -> DataFrame:
     """Keep a ``daily`` table of the tiers that form users choose and the estimates that they get.
 
@@ -70,7 +71,7 @@ def stream_form_usage(
     models, limits = side_by_side(
         spark,
         lambda: _pinned_tiers(spark, data_dir, folder, store_dir),
-        lambda: _pinned_limits(spark, data_dir, folder),
+        lambda: _pinned_limits(spark, data_dir, folder, report_dir),
     )
     arriving = stream_table(spark, data_dir, "form_submissions", files_per_batch)
     dated = arriving.withColumn("submitted_on", F.to_date("submitted_at"))
@@ -114,9 +115,9 @@ def _pinned_tiers(spark: SparkSession, data_dir: str, folder: str, store_dir: st
     return models_in(_pinned(Output(spark, f"{folder}/models"), copy_models), TIERS)
 
 
-def _pinned_limits(spark: SparkSession, data_dir: str, folder: str) -> dict[str, ValueRange]:
+def _pinned_limits(spark: SparkSession, data_dir: str, folder: str, report_dir: str | None) -> dict[str, ValueRange]:
     def learn_limits(version: Version) -> None:
-        save_ranges(version, form_limits(spark, data_dir))
+        save_ranges(version, form_limits(spark, data_dir, report_dir))
 
     return ranges_in(_pinned(Output(spark, f"{folder}/form_limits"), learn_limits))
 

@@ -8,8 +8,13 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then saves only the keys that it changed, and snapshots are made in the background.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def once_per_key(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,11 +34,11 @@ def once_per_key(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Keep the state of streams started in the block in RocksDB, not on the heap, unless the session chose a store."""
-    ours = spark.conf.get(_STATE_STORE, None) is None
-    if ours:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    ours = [setting for setting in _STATE_ON_DISK if spark.conf.get(setting, None) is None]
+    for setting in ours:
+        spark.conf.set(setting, _STATE_ON_DISK[setting])
     try:
         yield
     finally:
-        if ours:
-            spark.conf.unset(_STATE_STORE)
+        for setting in ours:
+            spark.conf.unset(setting)
