@@ -21,7 +21,11 @@ REPORTS = {
     diagnostics.qq_points: "place",
     diagnostics.heteroscedasticity_test: "tier",
 }
-FORM_JOBS = {serving.score_form_submissions: "submission_id", scoring.stream_form_usage: "submitted_on tier"}
+FORM_JOBS = {
+    serving.form_fields: "tier field_name option_no",
+    serving.score_form_submissions: "submission_id",
+    scoring.stream_form_usage: "submitted_on tier",
+}
 
 
 @pytest.mark.parametrize("job", DESCRIPTIONS)

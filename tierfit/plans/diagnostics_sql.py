@@ -12,3 +12,14 @@ SERIAL_CORRELATION = f"""{WITH_ESTIMATES}
         FROM estimates WHERE side = 'train'
     )
     GROUP BY tier"""
+
+RESIDUAL_COUNTS = f"""{WITH_ESTIMATES},
+    residuals AS (
+        SELECT error, min(error) OVER () AS low, max(error) OVER () - low AS span
+        FROM estimates WHERE tier = 'full' AND side = 'train'
+    ),
+    binned AS (SELECT least(floor((error - low) / span * 40), 39)::INT AS bin_no, error FROM residuals),
+    bins AS (SELECT low, span, unnest(range(40))::INT AS bin_no FROM (SELECT DISTINCT low, span FROM residuals))
+    SELECT bin_no, low + bin_no * span / 40 AS lower_edge, low + (bin_no + 1) * span / 40 AS upper_edge,
+           count(error) AS n_records
+    FROM bins LEFT JOIN binned USING (bin_no) GROUP BY ALL"""

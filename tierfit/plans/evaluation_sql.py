@@ -26,3 +26,37 @@ ERRORS_BY_REGION = f"""{WITH_ESTIMATES}
                avg(error) AS mean_error
         FROM estimates WHERE side = 'test' GROUP BY ALL
     )"""
+
+ERRORS_BY_SIDE = f"""{WITH_ESTIMATES}
+    SELECT tier, side, count(*) AS n_records, sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae,
+           avg(error) AS mean_error, 1 - avg(error * error) / var_pop(life_expectancy) AS r2
+    FROM estimates GROUP BY ALL"""
+
+CONTENDERS = f"""{WITH_ESTIMATES}
+    SELECT *, (1.8 - rmse) / 1.8 AS margin
+    FROM (
+        SELECT 'model' AS contender, n_test AS n_scored, 0::BIGINT AS n_unmatched, test_rmse AS rmse
+        FROM scores WHERE tier = 'full'
+        UNION ALL
+        SELECT 'country_mean', count(baseline), count(*) - count(baseline), sqrt(avg((actual - baseline) ** 2))
+        FROM ({COUNTRY_MEAN_BASELINE})
+        UNION ALL SELECT 'benchmark', NULL, NULL, 1.8
+    )"""
+
+_IN_TENTHS = each("round_even({0} * 10, 0) / 10 AS {0}", ["actual", "full_estimate", "minimal_estimate"])
+
+FEATURED_ESTIMATES = f"""
+    SELECT record_id, row_number() OVER (ORDER BY actual DESC, record_id) AS place, * EXCLUDE (record_id)
+    FROM (
+        SELECT record_id, country, {_IN_TENTHS}
+        FROM ({ACTUAL_BESIDE_ESTIMATES}) SEMI JOIN ({FEATURED_RECORDS}) USING (record_id)
+    )"""
+
+WORST_MISSES = f"""
+    SELECT tier, count(*) OVER (PARTITION BY tier) AS n_examples,
+           round(abs(actual - estimate) * 10) / 10 AS worst_miss, record_id, country
+    FROM (
+        SELECT *, unnest(['full', 'minimal']) AS tier, unnest([full_estimate, minimal_estimate]) AS estimate
+        FROM ({FEATURED_ESTIMATES})
+    )
+    QUALIFY row_number() OVER (PARTITION BY tier ORDER BY worst_miss DESC, place) = 1"""

@@ -9,6 +9,7 @@ _FIELD = """(?:"(?:[^"]|"")*"|[^",]*)"""
 _READERS = {
     "string": "{0}",
     "int": "IF(regexp_full_match({0}, ' *[+-]?[0-9]+ *'), TRY_CAST({0} AS INT), NULL)",
+    "bigint": "IF(regexp_full_match({0}, ' *[+-]?[0-9]+ *'), TRY_CAST({0} AS BIGINT), NULL)",
     "double": decimal_in("trim({0}, ' ')"),
 }
 _TYPED = ", ".join(
@@ -16,7 +17,7 @@ _TYPED = ", ".join(
     for number, (column, kind) in enumerate(DATA_COLUMNS.items(), 1)
 )
 
-_WITH_LINES = f"""
+WITH_LINES = f"""
     WITH files AS (
         SELECT file_id, uploaded_at,
                string_split_regex(regexp_replace(csv_text, '^' || chr(65279), ''), '\\r?\\n') AS parts
@@ -50,15 +51,34 @@ _WITH_LINES = f"""
         QUALIFY rank() OVER (PARTITION BY country, year ORDER BY uploaded_at DESC, file_id DESC) = 1
     )"""
 
-ACCEPTED_LINES = f"{_WITH_LINES} SELECT * EXCLUDE (uploaded_at) FROM accepted"
+ACCEPTED_LINES = f"{WITH_LINES} SELECT * EXCLUDE (uploaded_at) FROM accepted"
 
-HEADER_SPELLINGS = f"""{_WITH_LINES}
+HEADER_SPELLINGS = f"""{WITH_LINES}
     SELECT raw_name, clean_name, count(DISTINCT file_id) AS n_files,
            count(DISTINCT file_id) FILTER (len([n FOR n IN names IF n = clean_name]) > 1) AS n_clashes
     FROM (SELECT file_id, names, unnest(raw_names) AS raw_name, unnest(names) AS clean_name FROM headers)
     GROUP BY ALL"""
 
-MERGED_RECORDS = f"""{_WITH_LINES}
+INFERRED_TYPES = f"""{WITH_LINES},
+    cells AS (
+        SELECT file_id, line_no > 1 AS is_row, generate_subscripts(fields, 1)::INT AS column_no,
+               unnest(names) AS column_name, unnest(fields) AS field
+        FROM lines JOIN headers USING (file_id) WHERE len(fields) = len(names)
+    ),
+    tallies AS (
+        SELECT file_id, column_no, column_name, count(*) FILTER (is_row) AS n_rows,
+               count(*) FILTER (is_row AND field IN ('', 'NA', 'N/A', 'NaN')) AS n_null,
+               count({_READERS["bigint"].format("field")}) FILTER (is_row) AS n_whole,
+               count({_READERS["double"].format("field")}) FILTER (is_row) AS n_decimal
+        FROM cells GROUP BY ALL
+    )
+    SELECT file_id, column_no, column_name,
+           CASE WHEN n_rows = 0 OR n_decimal + n_null < n_rows THEN 'string'
+                WHEN n_whole = n_rows THEN 'bigint' ELSE 'double' END AS inferred_type,
+           n_rows, n_null
+    FROM tallies"""
+
+MERGED_RECORDS = f"""{WITH_LINES}
     SELECT 'stored' AS origin, record_id AS source_id, 0 AS line_no, {each("{0}", DATA_COLUMNS)}
     FROM country_years ANTI JOIN newest USING (country, year)
     UNION ALL SELECT 'upload', * FROM newest"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tierfit.frames import project, report
 from tierfit.functions.numeric import root_mean_square
+from tierfit.model import Edges
 from tierfit.operators import banding, forms, requests
 from tierfit.operators.checks import Rule
 from tierfit.operators.joins import lookup_join
@@ -182,15 +183,15 @@ def complete_form_inputs(spark: SparkSession, data_dir: str, report_dir: str | N
     return forms.complete_inputs(_submissions(spark, data_dir), WEB_FORM, limits, SUBMISSION_KEY)
 
 
-def form_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def form_fields(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, report_dir: str | None = None
+) -> DataFrame:
     """List what the web form shows for each tier: the default and bounds of each number, and each list's options.
 
     A number has the one row with ``option_no`` 0. The options of a band are its labels.
     """
     limits, edges = side_by_side(
-        spark,
-        lambda: form_limits(spark, data_dir),
-        lambda: banding.quantile_edges(train_records(spark, data_dir), SENSITIVE_MEASURES),
+        spark, lambda: form_limits(spark, data_dir, report_dir), lambda: _band_edges(spark, data_dir, store_dir)
     )
     entries = {}
     for field, (median, low, high) in limits.items():
@@ -214,6 +215,12 @@ def form_limits(spark: SparkSession, data_dir: str, report_dir: str | None = Non
     return {column: ValueRange(*found) for column, *found in ranges if column in WEB_FORM.numbers}
 
 
+def _band_edges(spark: SparkSession, data_dir: str, store_dir: str | None) -> Edges:
+    if store_dir is None:
+        return banding.quantile_edges(train_records(spark, data_dir), SENSITIVE_MEASURES)
+    return stored_tiers(spark, data_dir, store_dir)[COARSE.name].edges
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "console_requests")
 

@@ -1,7 +1,10 @@
-"""DuckDB SQL that states how typed requests are routed, stripped and validated."""
+"""DuckDB SQL that states how requests, form submissions and uploads are routed, checked and scored."""
 
-from tierfit.plans.records_sql import decimal_in, each, stripped
-from tierfit.schema import ASKED_BANDS, REGIONS, REQUEST_ANSWERS
+from tierfit.plans.features_sql import BAND_DESCRIPTIONS
+from tierfit.plans.ingestion_sql import ACCEPTED_LINES
+from tierfit.plans.records_sql import WITH_SIDES, decile_edges, decimal_in, each, stripped
+from tierfit.plans.training_sql import WITH_ESTIMATES
+from tierfit.schema import ASKED_BANDS, ASKED_FIGURES, REGIONS, REQUEST_ANSWERS, SENSITIVE_MEASURES
 
 # The tiers that may read each answer.
 _READ_BY = dict.fromkeys(REQUEST_ANSWERS, ["full"]) | {
@@ -50,3 +53,137 @@ FAULTY_ANSWERS = f"""{_WITH_TIERS},
     UNION ALL
     SELECT request_id, unclear_answer, 'not_yes_no', IF(unclear_answer = 'consent', consent, share_ranges)
     FROM routed WHERE tier IS NULL"""
+
+CONSENT_SPELLINGS = f"""{_WITH_TIERS}
+    SELECT consent, count(*) AS n_requests,
+           CASE WHEN consent_typed IN ('y', 'yes') THEN true WHEN consent_typed IN ('n', 'no') THEN false
+           END AS means_yes
+    FROM routed GROUP BY ALL"""
+
+REGION_SPELLINGS = f"{_WITH_TIERS} SELECT region, count(*) AS n_requests, standard_region FROM routed GROUP BY ALL"
+
+FAULT_COUNTS = f"""
+    SELECT field_name, reason, count(*) AS n_requests
+    FROM (
+        SELECT field_name, {stripped("answer")} AS typed, {decimal_in("typed")} AS figure,
+               CASE WHEN typed = '' THEN 'missing'
+                    WHEN figure IS NULL THEN 'not_a_number'
+                    WHEN field_name IN ('gdp_per_capita', 'population_mln') AND figure <= 0 THEN 'out_of_range'
+               END AS reason
+        FROM (UNPIVOT console_requests ON year, population_mln, gdp_per_capita, schooling
+              INTO NAME field_name VALUE answer)
+    )
+    WHERE reason IS NOT NULL GROUP BY ALL"""
+
+_BAND_TYPED = f"TRY_CAST(regexp_extract({stripped('{0}_band')}, '^[+]?([0-9]+)$', 1) AS INT)"
+_BAND_MEDIAN = f"(SELECT median_value FROM medians WHERE column_name = '{{0}}' AND band = {_BAND_TYPED}) AS {{0}}"
+
+TYPICAL_FIGURES = f"""{_WITH_TIERS}, medians AS MATERIALIZED ({BAND_DESCRIPTIONS})
+    SELECT request_id, {each(_BAND_MEDIAN, SENSITIVE_MEASURES)} FROM routed WHERE tier = 'coarse'"""
+
+# Each term but the region flags, from a row's tier and answers.
+_TERMS = {answer: answer for answer in ("year", "economy_status_developing", *ASKED_FIGURES)} | {
+    "const": f"IF(region IN {REGIONS}, 1, NULL)",
+    "gdp_per_capita_log": "ln(gdp_per_capita)",
+    "infant_deaths": "ln(infant_deaths)",
+    "population_mln": "IF(tier = 'full', ln(population_mln), population_mln)",
+    "adult_mortality": "IF(tier = 'full', sqrt(adult_mortality), adult_mortality_band - 1)",
+    "under_five_deaths": "IF(tier = 'full', under_five_deaths, under_five_deaths_band - 1)",
+    "incidents_hiv": "IF(tier = 'full', incidents_hiv, incidents_hiv_band - 1)",
+}
+_IN_DOMAIN = f"""{each("IF({0} > 0, {0}, NULL) AS {0}", ["gdp_per_capita", "infant_deaths", "population_mln"])},
+    IF(adult_mortality >= 0, adult_mortality, NULL) AS adult_mortality"""
+_TRAINED_BANDS = each(
+    "IF({0}_band IN (SELECT x + 1 FROM placed WHERE tier = 'coarse' AND term = '{0}'), {0}_band, NULL) AS {0}_band",
+    SENSITIVE_MEASURES,
+)
+
+
+def _scored(answers: str) -> str:
+    """Rows of numeric answers with their tier's ``prediction``, which is null if an answer that it needs is unsound."""
+    parts = " + ".join(f"IF('{term}' NOT IN map_keys(weight), 0, weight['{term}'] * {x})" for term, x in _TERMS.items())
+    return f"""
+        SELECT *, {parts} + coalesce(weight['region_' || replace(lower(region), ' ', '_')], 0) AS prediction
+        FROM (SELECT * REPLACE ({_IN_DOMAIN}) FROM ({answers}))
+        LEFT JOIN (SELECT tier, map(list(term), list(coefficient)) AS weight FROM coefficients GROUP BY tier)
+        USING (tier)"""
+
+
+_TYPED_NUMBERS = f"""
+    SELECT * REPLACE (
+        {each(decimal_in(stripped("{0}")) + " AS {0}", ["year", "economy_status_developing", *ASKED_FIGURES])},
+        {each(_BAND_TYPED + " AS {0}_band", SENSITIVE_MEASURES)}
+    )
+    FROM ({PERMITTED_ANSWERS})"""
+
+_WITH_SERVED = f"""{WITH_ESTIMATES},
+    served AS (
+        SELECT request_id, tier, year, prediction IS NOT NULL AS accepted, prediction,
+               IF(accepted, test_rmse, NULL) AS typical_error
+        FROM ({_scored(f"SELECT * REPLACE ({_TRAINED_BANDS}) FROM ({_TYPED_NUMBERS})")}) LEFT JOIN scores USING (tier)
+    )"""
+
+REQUEST_ESTIMATES = f"{_WITH_SERVED} SELECT * EXCLUDE (year) FROM served"
+
+SERVED_ERRORS = f"""{_WITH_SERVED},
+    misses AS (
+        SELECT tier, typical_error, abs(truth - prediction) AS miss
+        FROM served JOIN (SELECT request_id, country FROM console_requests) USING (request_id)
+        LEFT JOIN (SELECT country, year, avg(life_expectancy) AS truth FROM usable GROUP BY ALL) USING (country, year)
+        WHERE accepted
+    )
+    SELECT tier, count(*) AS n_accepted, count(miss) AS n_matched, sqrt(avg(miss * miss)) AS rmse, avg(miss) AS mae,
+           typical_error, avg((miss <= typical_error)::INT) AS share_within
+    FROM misses GROUP BY tier, typical_error"""
+
+_OWN_BAND = """(SELECT 1 + count(*) FROM deciles WHERE column_name = '{0}' AND edge < {0}) + 0 * {0} AS {0}_band"""
+_LINES_BY_TIER = f"""
+    SELECT * REPLACE (IF(schooling > 0, schooling, NULL) AS schooling), {each(_OWN_BAND, SENSITIVE_MEASURES)},
+           unnest(['minimal', 'coarse', 'full']) AS tier
+    FROM ({ACCEPTED_LINES})"""
+
+LINE_ESTIMATES = f"""{WITH_ESTIMATES}, deciles AS MATERIALIZED ({decile_edges(SENSITIVE_MEASURES)})
+    SELECT file_id, line_no, country, year, life_expectancy AS actual,
+           {each("max(prediction) FILTER (tier = '{0}') AS {0}_estimate", ["minimal", "coarse", "full"])}
+    FROM ({_scored(_LINES_BY_TIER)}) GROUP BY ALL"""
+
+_FORM_NUMBERS = ("year", *ASKED_FIGURES)
+_FORM_FIELDS = ("year", "economy_status", "region", *ASKED_FIGURES, *ASKED_BANDS)
+_SHOWN_TO = _READ_BY | {"economy_status": _READ_BY["economy_status_developing"]}
+_ENTERED = {field: f"IF(isnan({field}), NULL, {field})" if field in ASKED_FIGURES else field for field in _FORM_FIELDS}
+_HELD = "least(greatest({1}, (SELECT min({0}) FROM usable)), (SELECT max({0}) FROM usable))"
+_DEFAULTS = {field: f"(SELECT median({field}) FROM usable)" for field in ASKED_FIGURES} | {
+    "year": "(SELECT round_even(median(year), 0)::INT FROM usable)",
+    "economy_status": "'Developed'",
+    "region": "'Africa'",
+    **dict.fromkeys(ASKED_BANDS, "2"),
+}
+
+
+def _completed(field: str) -> str:
+    filled = f"coalesce({_ENTERED[field]}, {_DEFAULTS[field]})"
+    return f"IF(tier IN {_SHOWN_TO[field]}, {_HELD.format(field, filled) if field in _FORM_NUMBERS else filled}, NULL)"
+
+
+def _fields_where(condition: str) -> str:
+    """How many shown fields meet a condition on what was ``entered`` and what it was ``completed`` to."""
+    met = {field: condition.format(entered=_ENTERED[field], completed=_completed(field)) for field in _FORM_FIELDS}
+    return " + ".join(f"IF(tier IN {_SHOWN_TO[field]} AND {test}, 1, 0)" for field, test in met.items())
+
+
+COMPLETED_FORMS = f"""{WITH_SIDES}
+    SELECT submission_id, tier, {", ".join(f"{_completed(field)} AS {field}" for field in _FORM_FIELDS)},
+           {_fields_where("{entered} IS NULL")} AS n_filled, {_fields_where("{entered} <> {completed}")} AS n_clamped
+    FROM (
+        SELECT DISTINCT *,
+               CASE WHEN consent ^@ 'Yes' THEN 'full' WHEN share_ranges ^@ 'Yes' THEN 'coarse' ELSE 'minimal'
+               END AS tier
+        FROM form_submissions
+    )"""
+
+_FORM_ANSWERS = f"""
+    SELECT * REPLACE ({_TRAINED_BANDS}),
+           CASE economy_status WHEN 'Developed' THEN 0 WHEN 'Developing' THEN 1 END AS economy_status_developing
+    FROM ({COMPLETED_FORMS})"""
+
+FORM_ESTIMATES = f"{WITH_ESTIMATES} SELECT submission_id, tier, prediction FROM ({_scored(_FORM_ANSWERS)})"

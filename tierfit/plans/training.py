@@ -5,7 +5,7 @@ Given ``store_dir``, the ``out_dir`` of a training run, the descriptions come fr
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,17 +75,17 @@ def train_tiers_after_merge(
 
 def coefficient_table(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give every coefficient of the three tiers with its standard error, significance and 95% interval."""
-    return by_tier(inference.coefficient_table(spark, _described_tiers(spark, data_dir, store_dir)))
+    return by_tier(inference.coefficient_table(spark, stored_tiers(spark, data_dir, store_dir).values()))
 
 
 def fit_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Summarize how well each tier fits its training records."""
-    return by_tier(inference.fit_summary(spark, _described_tiers(spark, data_dir, store_dir)))
+    return by_tier(inference.fit_summary(spark, stored_tiers(spark, data_dir, store_dir).values()))
 
 
 def weakest_feature(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Name the input that each tier leans on least, with its p-value."""
-    models = _described_tiers(spark, data_dir, store_dir)
+    models = stored_tiers(spark, data_dir, store_dir).values()
     rows = [(model.name, *inference.weakest_feature(model.fit)) for model in models]
     return report(spark, rows, "tier string, term string, p_value double")
 
@@ -148,10 +148,6 @@ def tiers_of(records: DataFrame, tiers: Sequence[ModelSpec] = TIERS, store_dir:
     return list(models.values())
 
 
-def _described_tiers(spark: SparkSession, data_dir: str, store_dir: str | None) -> Collection[Model]:
-    return load_models(spark, store_dir, TIERS).values() if store_dir else tiers_of(split_records(spark, data_dir))
-
-
 def _train_on_lines(version: Version, lines: DataFrame, split_by: Sequence[str] = MATCH_KEY) -> DataFrame:
     models, n_lines, _ = side_by_side(
         version.spark,
