@@ -68,5 +68,7 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, sample_dir, plan_of)
     assert "EqualTo(year,2015)" in plan_of(evaluation.worst_example(spark, sample_dir))
 
 
-def test_all_countries_of_two_tiers_are_held_out_with_one_shuffle(spark, sample_dir, plan_of):
+def test_all_countries_of_two_tiers_are_held_out_with_one_shuffle(spark, sample_dir, plan_of, monkeypatch):
+    # A checkpoint would hide the steps before it.
+    monkeypatch.setattr("tierfit.operators.holdout.frozen", lambda errors: errors)
     assert steps(plan_of(evaluation.leave_one_country_out(spark, sample_dir))).count("Exchange") == 1

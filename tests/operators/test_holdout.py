@@ -59,6 +59,23 @@ def test_edges_are_relearned_without_the_group_whatever_the_limits(spark, monkey
     assert_same_rows(found.drop("model"), refitted(rows, BANDED), "group")
 
 
+@pytest.mark.parametrize("spec", [PLAIN, replace(PLAIN, intercept=False), BANDED], ids=["plain", "origin", "banded"])
+@pytest.mark.parametrize("spoiled_group", [0, 5], ids=["large", "small"])
+def test_a_huge_value_leaves_no_trace_in_the_fit_without_its_group(spark, spec, spoiled_group):
+    rows = panel()
+    rows.loc[rows.group.eq(spoiled_group).idxmax(), "year"] = 999_999_999
+    found = leave_one_group_out(from_pandas(spark, rows), [spec], "group")
+    assert_same_rows(found.drop("model"), refitted(rows, spec), "group")
+
+
+def test_constant_and_collinear_terms_cause_no_refits(spark, monkeypatch):
+    monkeypatch.delattr("tierfit.operators.holdout._by_refitting")
+    rows = panel().assign(year=2007.3, tied=lambda rows: 2 * rows.smooth)
+    for spec in (PLAIN, replace(PLAIN, intercept=False), BANDED):
+        found = leave_one_group_out(from_pandas(spark, rows), [spec], "group")
+        assert_same_rows(found.drop("model"), refitted(rows, spec), "group")
+
+
 def test_own_steps_are_relearned_without_the_group(spark):
     def errors(others, own):
         cap = others.smooth.mean()

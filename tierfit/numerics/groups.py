@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tierfit.numerics.least_squares import residual_weights
+from tierfit.numerics.least_squares import held_out_weights
 
 # Stacks of this many small matrices stay in the processor's cache.
 _GROUPS_PER_SOLVE = 1024
@@ -76,23 +76,24 @@ class Groups:
     def held_out_errors(self, design: np.ndarray, everyone: np.ndarray, n_everyone: int) -> dict[str, pa.Array]:
         """Fit each group's model to ``everyone``'s cross-products less its own, and score it on its own rows.
 
-        ``design`` holds the terms and the target for each row. A group that is everyone has no errors.
+        ``design`` holds the terms and the target for each row. A group has no errors if it is everyone,
+        or if subtracting it leaves too few digits.
         """
         starts, own = self.starts, np.empty((len(self), design.shape[1], design.shape[1]))
         for size in np.unique(self.sizes):
             alike = self.sizes == size
             blocks = design[starts[alike, None] + np.arange(size)]
             own[alike] = blocks.transpose(0, 2, 1) @ blocks
-        weights = residual_weights(everyone - own, np.diagonal(everyone, axis1=-2, axis2=-1).T)
+        weights = held_out_weights(everyone, own)
         residuals = np.einsum("ij,ij->i", design, np.repeat(weights, self.sizes, axis=0))
         squared = np.add.reduceat(residuals * residuals, starts) / self.n_records
         signed = np.add.reduceat(residuals * self.rows[:, 0], starts) / self.n_records
-        alone = self.n_records == n_everyone
+        unsolved = (self.n_records == n_everyone) | np.isnan(squared)
         return {
             "key": self.keys,
             "n_records": pa.array(self.n_records),
-            "rmse": pa.array(np.sqrt(squared), mask=alone),
-            "mean_error": pa.array(signed, mask=alone),
+            "rmse": pa.array(np.sqrt(squared), mask=unsolved),
+            "mean_error": pa.array(signed, mask=unsolved),
         }
 
 

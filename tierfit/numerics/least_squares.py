@@ -15,6 +15,8 @@ INTERCEPT = "const"
 
 # A feature is aliased when the features before it leave less than this share of its variation.
 ALIAS_TOLERANCE = 1e-11
+# A subtraction that leaves less than this share of a column's variation has lost too many digits to fit on.
+_MIN_SHARE_LEFT = 1e-6
 
 
 @dataclass(frozen=True, eq=False)
@@ -149,7 +151,26 @@ def condition_number(moments: Moments, features: Sequence[str], intercept: bool
     return float(np.linalg.cond(root if intercept else root[:, 1:])) if rows.n else math.nan
 
 
-def residual_weights(products: np.ndarray, scale: np.ndarray) -> np.ndarray:
+def held_out_weights(everyone: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """For a stack of groups, the residual weights of the fit to ``everyone``'s cross-products less their ``own``.
+
+    They are NaN for a group that holds nearly all the variation of some column, as one huge value does.
+    At most two groups can do so for each column.
+    """
+    others, scale, whole = everyone - own, np.diagonal(everyone, axis1=-2, axis2=-1), _variation(everyone)
+    is_lost = (whole > ALIAS_TOLERANCE * scale) & (_variation(others) < _MIN_SHARE_LEFT * whole)
+    return np.where(is_lost.any(axis=-1, keepdims=True), np.nan, _residual_weights(others, scale.T))
+
+
+def _variation(products: np.ndarray) -> np.ndarray:
+    """The first column's sum of squares, and what it leaves unexplained of each other column's."""
+    squares = np.diagonal(products, axis1=-2, axis2=-1).copy()
+    with np.errstate(divide="ignore", invalid="ignore"):
+        squares[..., 1:] -= products[..., 0, 1:] ** 2 / products[..., 0, :1]
+    return squares
+
+
+def _residual_weights(products: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """Solve a stack of fits at once, each given by the cross-products of its terms and, last, its target.
 
     Returns per fit the weights that turn a row into its residual. ``scale`` holds the sum of squares

@@ -31,7 +31,7 @@ from tierfit.functions.sql import ref
 from tierfit.model import ModelSpec, Term
 from tierfit.numerics.arrays import as_matrix
 from tierfit.numerics.groups import Groups, whole_groups
-from tierfit.numerics.least_squares import residual_weights
+from tierfit.numerics.least_squares import held_out_weights
 from tierfit.numerics.rebanding import CutColumn, Layout, Sparse, Tallies
 from tierfit.operators.joins import lookup_join
 from tierfit.operators.quantiles import OrderStatistics, Position, Quantiles
@@ -52,7 +52,10 @@ def group_errors_schema(df: DataFrame, group: str) -> str:
 
 
 def banded_group_errors(df: DataFrame, spec: ModelSpec, group: str) -> DataFrame:
-    """Each group's errors under the model whose edges and coefficients come from all other groups."""
+    """Each group's errors under the model whose edges and coefficients come from all other groups.
+
+    They are null for the few groups that cannot be subtracted precisely, which ``leave_one_group_out`` refits.
+    """
     if not spec.intercept:
         raise ValueError(f"Holding out groups from the banded model {spec.name!r} needs an intercept")
     rows = project(df, dict.fromkeys([*spec.sources, spec.target]), {"_key": ref(group)})
@@ -135,7 +138,7 @@ class _LargeGroups:
 
     def _errors(self, tallies: Tallies, own_edges: Sequence[np.ndarray], tables: Mapping[str, Sparse]) -> list[tuple]:
         own = np.array([tables[f"group {slot}"].dense(*tallies.products.shape) for slot in range(len(self.keys))])
-        fits = residual_weights(tallies.products_under(own_edges) - own, np.diag(tallies.products))
+        fits = held_out_weights(tallies.products_under(own_edges), own)
         errors = []
         for key, products, weights in zip(self.keys, own, fits):
             n = int(products[0, 0])

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.frames import cached, report, union_all
+from tierfit.frames import frozen, report, union_all
 from tierfit.functions.sql import ref
 from tierfit.model import ModelSpec
 from tierfit.numerics.groups import Groups, whole_groups
@@ -20,6 +20,7 @@ from tierfit.operators.banded_holdout import banded_group_errors, group_errors_s
 from tierfit.operators.moments import InputMatrix
 from tierfit.operators.quantiles import column_ranges
 from tierfit.operators.training import Holdout, refit
+from tierfit.session import side_by_side
 
 _NOTHING = Holdout(())
 
@@ -45,20 +46,28 @@ def leave_one_group_out(
     stateless = [spec for spec in specs if not spec.has_state]
     frames = [_by_subtraction(df, stateless, group, totals)] if stateless else []
     frames += [banded_group_errors(df, spec, group) for spec in specs if spec.banded_terms and not spec.steps]
-    frames += [_by_refitting(df, spec, group) for spec in specs if spec.steps]
+    frames = [_with_unsolved_refitted(union_all(frames), df, specs, group)] if frames else []
+    sizes = df.groupBy(ref(group)).count()
+    frames += [_by_refitting(df, spec, group, sizes.toLocalIterator()) for spec in specs if spec.steps]
     return union_all(frames).withColumnRenamed("key", group)
 
 
 def group_holdout_summary(per_group: DataFrame, under: float = 1.0) -> DataFrame:
-    """One row for one model's group errors: their mean and median, the pooled error, and how many are ``under``."""
-    with cached(per_group.select("n_records", "rmse")) as errors:
-        summary = errors.agg(
-            F.avg("rmse").alias("mean_rmse"),
-            pooled_rmse().alias("pooled_rmse"),
-            F.count_if(F.col("rmse") < under).alias("n_under"),
-            F.count("*").alias("n_groups"),
-        ).first()
-        median = column_ranges(errors, ["rmse"], mostly_distinct=True)["rmse"].median
+    """One row for one model's group errors: their mean and median, the pooled error, and how many are ``under``.
+
+    ``per_group`` is read several times, which is cheap for the checkpointed result of ``leave_one_group_out``.
+    """
+    overall = per_group.agg(
+        F.avg("rmse").alias("mean_rmse"),
+        pooled_rmse().alias("pooled_rmse"),
+        F.count_if(F.col("rmse") < under).alias("n_under"),
+        F.count("*").alias("n_groups"),
+    )
+    summary, median = side_by_side(
+        per_group.sparkSession,
+        overall.first,
+        lambda: column_ranges(per_group, ["rmse"], mostly_distinct=True)["rmse"].median,
+    )
     schema = "mean_rmse double, median_rmse double, pooled_rmse double, n_under bigint, n_groups bigint"
     return report(per_group.sparkSession, [summary.asDict() | {"median_rmse": median}], schema)
 
@@ -120,10 +129,24 @@ def _score(width: int, everyone: Sequence[_Everyone], batches: Iterable[pa.Recor
                 yield pa.record_batch({"model": pa.repeat(model, len(stack)), **errors})
 
 
-def _by_refitting(df: DataFrame, spec: ModelSpec, group: str) -> DataFrame:
-    """One real refit per group, for state that only the user's own code can learn."""
+def _with_unsolved_refitted(errors: DataFrame, df: DataFrame, specs: Sequence[ModelSpec], group: str) -> DataFrame:
+    """Refit for the groups that got no errors, because they hold nearly all the variation of some column.
+
+    Most tables have none, and none has more than two for each column of a model.
+    """
+    errors = frozen(errors)
+    unsolved = errors.where(F.isnull("rmse")).collect()
+    frames = [errors.where(F.isnotnull("rmse"))]
+    for spec in specs:
+        if sizes := [(row.key, row.n_records) for row in unsolved if row.model == spec.name]:
+            frames.append(_by_refitting(df, spec, group, sizes))
+    return union_all(frames)
+
+
+def _by_refitting(df: DataFrame, spec: ModelSpec, group: str, sizes: Iterable[tuple]) -> DataFrame:
+    """One real refit for each of some groups, given by key and number of records."""
     own_rows, n_records, errors = Holdout(("true",)), df.count(), []
-    for key, size in df.groupBy(ref(group)).count().toLocalIterator():
+    for key, size in sizes:
         scores = (None, None)
         if size < n_records:
             is_own = ref(group).eqNullSafe(F.lit(key).cast(df.schema[group].dataType))
