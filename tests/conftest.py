@@ -22,6 +22,12 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            # Tests of how much a job reads and shuffles look at the event log.
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.sql.maxMetadataStringLength": "400",
             # Small tables must still span several Arrow batches and several shuffle partitions.
             "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",

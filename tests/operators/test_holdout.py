@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from tests.support.brute_force import Ols, codes_of, edges_of, held_out_groups
 from tests.support.compare import assert_same_rows
 from tests.support.frames import from_pandas, panel
+from tests.support.traffic import watching
 from tierfit.model import ModelSpec, Term, band_terms, custom_spec, raw_terms
 from tierfit.operators.holdout import group_holdout_summary, leave_one_group_out
 
+SMALL, LISTED = "banded_holdout.SMALL_GROUP_ROWS", "banded_holdout.LISTED_GROUPS"
 PLAIN = ModelSpec("plain", raw_terms("year", "smooth", "tied"), "y")
 BANDED = ModelSpec("banded", (*raw_terms("year"), *band_terms(["smooth", "tied"]), *band_terms(["noise"], 3)), "y")
 
@@ -42,14 +44,14 @@ def test_subtracting_a_group_equals_refitting(spark, spec, partitions):
 @pytest.mark.parametrize(
     "limits",
     [
-        {"banded_holdout.SMALL_GROUP_ROWS": (1000, 1000)},
-        {"banded_holdout.SMALL_GROUP_ROWS": (0, 0)},
-        {"banded_holdout.SMALL_GROUP_ROWS": (10, 10), "banded_holdout.LARGE_GROUPS_PER_PASS": 4},
-        {"banded_holdout.MAX_WINDOW_ROWS": 9, "banded_holdout.MAX_WINDOW_VALUES": 20},
-        {"quantiles.MAX_CELLS": 100},
-        {"quantiles.MAX_CELLS": 100, "banded_holdout.MAX_WINDOW_ROWS": 16, "banded_holdout.MAX_WINDOW_VALUES": 20},
+        {},
+        {SMALL: 0, "banded_holdout.PIECE_ROWS": 20},
+        {SMALL: 10, LISTED: 2, "banded_holdout.MAX_BROADCAST_GROUPS": 3},
+        {SMALL: 10, LISTED: 4, "banded_holdout.MAX_WINDOW_VALUES": 20},
+        {"quantiles.MAX_CELLS": 10},
+        {"quantiles.MAX_CELLS": 10, SMALL: 12, LISTED: 3, "banded_holdout.MAX_WINDOW_VALUES": 60},
     ],
-    ids=["all small", "all large", "large in batches", "narrowed windows", "uncollected counts", "both"],
+    ids=["all small", "all in pieces", "wide windows", "further lists", "narrowed cells", "both"],
 )
 def test_edges_are_relearned_without_the_group_whatever_the_limits(spark, monkeypatch, limits):
     for name, value in limits.items():
@@ -68,6 +70,27 @@ def test_a_huge_value_leaves_no_trace_in_the_fit_without_its_group(spark, spec,
     assert_same_rows(found.drop("model"), refitted(rows, spec), "group")
 
 
+@pytest.mark.parametrize("terms", [(), band_terms(["tied"])], ids=["plain", "banded"])
+def test_the_same_huge_value_in_two_columns_hides_neither(spark, monkeypatch, terms):
+    monkeypatch.setattr(f"tierfit.operators.{SMALL}", 64)
+    spec, rows = ModelSpec("both", (*raw_terms("year", "smooth", "noise"), *terms), "y"), panel()
+    rows.loc[rows.group.eq(5).idxmax(), ["smooth", "noise"]] = 999_999_999
+    found = leave_one_group_out(from_pandas(spark, rows), [spec], "group")
+    assert_same_rows(found.drop("model"), refitted(rows, spec), "group", rel=1e-5, near_zero=1e-5)
+
+
+def test_the_number_of_large_groups_does_not_change_the_number_of_scans(spark, monkeypatch, tmp_path):
+    def scans(n_groups):
+        panel(3000).assign(group=lambda rows: rows.id % n_groups).to_parquet(path := str(tmp_path / f"rows{n_groups}"))
+        with watching(spark) as traffic:
+            assert leave_one_group_out(spark.read.parquet(path), [BANDED], "group").dropna().count() == n_groups
+        return traffic.scans(path)
+
+    monkeypatch.setattr(f"tierfit.operators.{SMALL}", 4)
+    monkeypatch.setattr(f"tierfit.operators.{LISTED}", 8)
+    assert scans(5) == scans(150)
+
+
 def test_constant_and_collinear_terms_cause_no_refits(spark, monkeypatch):
     monkeypatch.delattr("tierfit.operators.holdout._by_refitting")
     rows = panel().assign(year=2007.3, tied=lambda rows: 2 * rows.smooth)

@@ -1,18 +1,21 @@
-"""Order statistics are exact whether the counts are collected or narrowed down on the cluster."""
+"""Order statistics are exact whether or not the first histogram has a cell for every value."""
 
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.frames import column_of, table
+from tests.support.traffic import watching
 from tierfit.operators import banding
 from tierfit.operators.quantiles import OrderStatistics, Quantiles, column_ranges
 from tierfit.operators.sketches import sketch_columns
 
 
-@pytest.fixture(params=[500_000, 20], ids=["collected", "narrowed"])
+@pytest.fixture(params=[500_000, 20], ids=["a cell per value", "narrowed"])
 def either_way(request, monkeypatch):
     monkeypatch.setattr("tierfit.operators.quantiles.MAX_CELLS", request.param)
 
@@ -40,10 +43,21 @@ def test_quantiles_equal_numpy_with_any_part_left_out(spark):
         assert [cut.n_at_or_below for cut in cuts] == [sum(values <= cut.value) for cut in cuts]
 
 
-@pytest.mark.parametrize("mostly_distinct", [False, True])
-def test_ranges_of_empty_single_and_even_columns(spark, mostly_distinct):
+def test_a_million_distinct_doubles_are_not_shuffled(spark, tmp_path):
+    values = np.random.default_rng(3).lognormal(size=1_000_000)
+    pq.write_table(pa.table({"x": values}), tmp_path / "doubles.parquet", row_group_size=100_000)
+    with watching(spark) as traffic:
+        edges = banding.quantile_edges(spark.read.parquet(str(tmp_path / "doubles.parquet")), ["x"])
+
+    np.testing.assert_allclose(edges["x"], np.quantile(values, np.arange(1, 10) / 10), rtol=1e-14)
+    assert traffic.scans("doubles.parquet") == 2 and traffic.rows_shuffled < 2000
+
+
+@pytest.mark.parametrize("max_cells", [1 << 16, 0])
+def test_ranges_of_empty_single_and_even_columns(spark, monkeypatch, max_cells):
+    monkeypatch.setattr("tierfit.operators.quantiles.MAX_CELLS", max_cells)
     rows = table(spark, none=[math.nan, None], one=[None, 3], two=[1.0, 2.0])
-    ranges = column_ranges(rows, rows.columns, mostly_distinct)
+    ranges = column_ranges(rows, rows.columns)
 
     assert all(map(math.isnan, ranges["none"]))
     assert (ranges["one"], ranges["two"]) == ((3, 3, 3), (1.5, 1, 2))

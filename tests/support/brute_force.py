@@ -84,7 +84,8 @@ class Ols:
         self.features, self.intercept = list(inputs), intercept
         design, self.target = self.design(inputs), np.asarray(target, float)
         unit = np.where(design.any(axis=0), np.linalg.norm(design, axis=0), 1)
-        solver = np.linalg.pinv(design / unit, rcond=1e-10) / unit[:, None]
+        # In an ill-conditioned design, rounding would otherwise give an all-zero column a coefficient.
+        solver = np.linalg.pinv(design / unit, rcond=1e-10) * (design.any(axis=0) / unit)[:, None]
         self.terms, self.rank = ["const"] * intercept + self.features, np.linalg.matrix_rank(design / unit, tol=1e-10)
         self.coefficients = pd.Series(solver @ self.target, self.terms)
         self.residuals = self.target - self.predict(inputs)

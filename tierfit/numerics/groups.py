@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tierfit.numerics.least_squares import held_out_weights
+from tierfit.numerics.subtraction import held_out_weights
 
 # Stacks of this many small matrices stay in the processor's cache.
 _GROUPS_PER_SOLVE = 1024
@@ -73,7 +73,7 @@ class Groups:
         pieces[1::2] = [np.linalg.qr(piece, mode="r") for piece in pieces[1::2]]
         return Groups(self.keys, self.n_records, np.where(long, width, self.sizes), np.concatenate(pieces))
 
-    def held_out_errors(self, design: np.ndarray, everyone: np.ndarray, n_everyone: int) -> dict[str, pa.Array]:
+    def held_out_errors(self, design: np.ndarray, everyone: np.ndarray) -> dict[str, pa.Array]:
         """Fit each group's model to ``everyone``'s cross-products less its own, and score it on its own rows.
 
         ``design`` holds the terms and the target for each row. A group has no errors if it is everyone,
@@ -88,7 +88,7 @@ class Groups:
         residuals = np.einsum("ij,ij->i", design, np.repeat(weights, self.sizes, axis=0))
         squared = np.add.reduceat(residuals * residuals, starts) / self.n_records
         signed = np.add.reduceat(residuals * self.rows[:, 0], starts) / self.n_records
-        unsolved = (self.n_records == n_everyone) | np.isnan(squared)
+        unsolved = np.isnan(squared)
         return {
             "key": self.keys,
             "n_records": pa.array(self.n_records),

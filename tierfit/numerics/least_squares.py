@@ -5,26 +5,25 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from tierfit.numerics.arrays import ratio
-from tierfit.numerics.moments import Moments
+from tierfit.numerics.moments import Moments, lengths
 
 INTERCEPT = "const"
 
-# A feature is aliased when the features before it leave less than this share of its variation.
-ALIAS_TOLERANCE = 1e-11
-# A subtraction that leaves less than this share of a column's variation has lost too many digits to fit on.
-_MIN_SHARE_LEFT = 1e-6
+# What is left of a column is rounding error if it is below this share of the columns that it was made from.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True, eq=False)
 class Fit:
     """A fitted linear formula. An aliased feature has slope 0 and no standard error.
 
-    ``inverse`` inverts the features' cross-products about ``centre``. ``sst`` is the target's sum
-    of squares about its mean, or about zero without an intercept. A fit to no rows is all NaN.
+    The features, less ``centre`` and times ``whitener``, are orthonormal over the fitted rows. ``sst`` is the
+    target's sum of squares about its mean, or about zero without an intercept. A fit to no rows is all NaN.
     """
 
     features: tuple[str, ...]
@@ -34,7 +33,7 @@ class Fit:
     constant: float
     slopes: np.ndarray
     centre: np.ndarray
-    inverse: np.ndarray
+    whitener: np.ndarray
     ssr: float
     sst: float
 
@@ -46,7 +45,7 @@ class Fit:
     @property
     def rank(self) -> int:
         """The number of terms that are not aliased, the intercept included."""
-        return int(np.count_nonzero(np.diag(self.inverse))) + (self.has_intercept and self.n > 0)
+        return int(np.count_nonzero(np.diag(self.whitener))) + (self.has_intercept and self.n > 0)
 
     @property
     def df_resid(self) -> int:
@@ -66,9 +65,9 @@ class Fit:
     @property
     def std_errors(self) -> dict[str, float]:
         """Every term's classical standard error."""
-        diagonal = np.diag(self.inverse)
+        spread = lengths(self.whitener.T)
         at_origin = self.leverage(np.zeros((1, len(self.features))))[0]
-        of_slopes = np.sqrt(self.variance * np.where(diagonal > 0, diagonal, np.nan))
+        of_slopes = math.sqrt(self.variance) * np.where(spread > 0, spread, np.nan)
         return self._by_term(math.sqrt(self.variance * at_origin), of_slopes)
 
     @property
@@ -81,9 +80,8 @@ class Fit:
     def leverage(self, rows: np.ndarray) -> np.ndarray:
         """The variance of the fitted mean at each row of features, in units of the error variance."""
         with np.errstate(invalid="ignore", over="ignore"):
-            offsets = rows - self.centre
-            distance = np.einsum("ij,ij->i", offsets @ self.inverse, offsets)
-        return np.maximum(distance, 0) + ratio(self.has_intercept, self.n)
+            whitened = (rows - self.centre) @ self.whitener
+            return np.einsum("ij,ij->i", whitened, whitened) + ratio(self.has_intercept, self.n)
 
     def mean_error(self, moments: Moments) -> float:
         """The mean residual of the summarized rows."""
@@ -93,8 +91,9 @@ class Fit:
     def squared_error(self, moments: Moments) -> float:
         """The sum of squared residuals over the summarized rows."""
         rows = moments.select([*self.features, self.target])
-        weights = np.append(-self.slopes, 1.0)
-        return float(np.maximum(weights @ rows.centred @ weights, 0) + rows.n * self.mean_error(rows) ** 2)
+        with np.errstate(over="ignore"):
+            residuals = rows.root @ np.append(-self.slopes, 1.0)
+            return float(residuals @ residuals + rows.n * np.square(self.mean_error(rows)))
 
     def rmse_on(self, moments: Moments) -> float:
         """The root mean squared error over the summarized rows."""
@@ -102,13 +101,38 @@ class Fit:
 
     def r2_on(self, moments: Moments) -> float:
         """R-squared over the summarized rows, about their own mean."""
-        return 1 - ratio(self.squared_error(moments), float(moments.select([self.target]).centred[0, 0]))
+        spread = float(lengths(moments.select([self.target]).root)[0])
+        return 1 - ratio(self.squared_error(moments), spread * spread)
 
     def _by_term(self, of_constant: float, of_slopes: np.ndarray) -> dict[str, float]:
         leading = {INTERCEPT: float(of_constant)} if self.has_intercept else {}
         return leading | dict(zip(self.features, of_slopes.tolist()))
 
 
+class Elimination(NamedTuple):
+    """Columns after the leading ones were made orthonormal and taken out of all that follow them.
+
+    Each column of ``left`` is the original ones times that column of ``weights``. It is zero where nothing but
+    rounding error remains.
+    """
+
+    left: np.ndarray
+    weights: np.ndarray
+
+
+def eliminate(moments: Moments, n_leading: int, intercept: bool = True, ridge: float = 0.0) -> Elimination:
+    """Modified Gram-Schmidt on the factor of the moments. An aliased leading column gets no weights."""
+    width, magnitudes = len(moments.columns), lengths(moments.uncentred_root)
+    penalty = math.sqrt(ridge) * np.eye(n_leading if ridge else 0, width)
+    work = np.vstack([moments.root if intercept else moments.uncentred_root, penalty, np.eye(width)])
+    left, weights = work[:-width], work[-width:]
+    for j in range(n_leading):
+        length = lengths(left[:, j])
+        work[:, j] *= 1 / length if length > _ROUNDING * (magnitudes @ np.abs(weights[:, j])) else 0.0
+        work[:, j + 1 :] -= np.outer(work[:, j], left[:, j] @ left[:, j + 1 :])
+    return Elimination(left * (lengths(left) > _ROUNDING * (magnitudes @ np.abs(weights))), weights)
+
+
 def least_squares(
     moments: Moments, features: Sequence[str], target: str, intercept: bool = True, ridge: float = 0.0
 ) -> Fit:
@@ -116,96 +140,28 @@ def least_squares(
     rows = moments.select([*features, target])
     if rows.not_finite:
         raise ValueError(f"Cannot fit on null, NaN or infinite values in: {', '.join(rows.not_finite)}")
-    centre = rows.mean if intercept else np.zeros_like(rows.mean)
-    products = rows.about(centre)[1:, 1:]
-    system, right = products[:-1, :-1] + ridge * np.eye(len(features)), products[:-1, -1]
-    inverse = _invert_skipping_aliases(system)
-    slopes = inverse @ right if rows.n else np.full(len(features), np.nan)
-    slopes += inverse @ (right - system @ slopes)
-    weights = np.append(-slopes, 1.0)
+    centre, root = (rows.mean, rows.root) if intercept else (np.zeros_like(rows.mean), rows.uncentred_root)
+    weights = eliminate(rows, len(features), intercept, ridge).weights
+    to_residual = weights[:, -1] if rows.n else np.full(len(centre), np.nan)
+    residuals = root @ to_residual
     return Fit(
         features=tuple(features),
         target=target,
         has_intercept=intercept,
         n=rows.n,
-        constant=float(weights @ centre) if rows.n else math.nan,
-        slopes=slopes,
+        constant=float(to_residual @ centre),
+        slopes=0.0 - to_residual[:-1],
         centre=centre[:-1],
-        inverse=inverse,
-        ssr=float(np.maximum(weights @ products @ weights, 0)),
-        sst=float(products[-1, -1]),
+        whitener=weights[:-1, :-1],
+        ssr=float(residuals @ residuals) if rows.n else math.nan,
+        sst=float(root[:, -1] @ root[:, -1]),
     )
 
 
 def condition_number(moments: Moments, features: Sequence[str], intercept: bool = True) -> float:
-    """The ratio of the extreme singular values of the unscaled, uncentred design.
-
-    It is taken from a square root of the cross-products; their own eigenvalues would lose half the digits.
-    """
+    """The ratio of the extreme singular values of the unscaled, uncentred design."""
     rows = moments.select(features)
-    unit = _units(rows.centred)
-    spread, axes = np.linalg.eigh(rows.centred / np.outer(unit, unit))
-    root = np.zeros((len(features) + 1,) * 2)
-    root[0] = math.sqrt(rows.n) * np.concatenate([[1.0], rows.mean])
-    root[1:, 1:] = np.sqrt(np.maximum(spread, 0))[:, None] * axes.T * unit
-    return float(np.linalg.cond(root if intercept else root[:, 1:])) if rows.n else math.nan
-
-
-def held_out_weights(everyone: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """For a stack of groups, the residual weights of the fit to ``everyone``'s cross-products less their ``own``.
-
-    They are NaN for a group that holds nearly all the variation of some column, as one huge value does.
-    At most two groups can do so for each column.
-    """
-    others, scale, whole = everyone - own, np.diagonal(everyone, axis1=-2, axis2=-1), _variation(everyone)
-    is_lost = (whole > ALIAS_TOLERANCE * scale) & (_variation(others) < _MIN_SHARE_LEFT * whole)
-    return np.where(is_lost.any(axis=-1, keepdims=True), np.nan, _residual_weights(others, scale.T))
-
-
-def _variation(products: np.ndarray) -> np.ndarray:
-    """The first column's sum of squares, and what it leaves unexplained of each other column's."""
-    squares = np.diagonal(products, axis1=-2, axis2=-1).copy()
-    with np.errstate(divide="ignore", invalid="ignore"):
-        squares[..., 1:] -= products[..., 0, 1:] ** 2 / products[..., 0, :1]
-    return squares
-
-
-def _residual_weights(products: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """Solve a stack of fits at once, each given by the cross-products of its terms and, last, its target.
-
-    Returns per fit the weights that turn a row into its residual. ``scale`` holds the sum of squares
-    against which each term's pivot is judged to be aliased.
-    """
-    stack = np.ascontiguousarray(np.moveaxis(products, 0, -1))
-    terms = len(stack) - 1
-    lower = np.zeros_like(stack)
-    reciprocal = np.zeros(stack.shape[1:])
-    for j in range(terms):
-        column = stack[j:, j] - np.einsum("ikg,kg->ig", lower[j:, :j], lower[j, :j])
-        informative = column[0] > ALIAS_TOLERANCE * scale[j]
-        reciprocal[j, informative] = column[0, informative] ** -0.5
-        lower[j:, j] = column * reciprocal[j]
-    weights = np.ones(stack.shape[1:])
-    for j in reversed(range(terms)):
-        weights[j] = -np.einsum("kg,kg->g", lower[j + 1 :, j], weights[j + 1 :]) * reciprocal[j]
-    return weights.T
-
-
-def _units(products: np.ndarray) -> np.ndarray:
-    diagonal = np.diag(products)
-    return np.sqrt(np.where(diagonal > 0, diagonal, 1.0))
-
-
-def _invert_skipping_aliases(products: np.ndarray) -> np.ndarray:
-    """Invert with the sweep operator (Goodnight, 1979). Aliased rows and columns come out as zeros."""
-    unit = _units(products)
-    swept = products / np.outer(unit, unit)
-    kept = np.zeros(len(unit), bool)
-    for j in range(len(unit)):
-        pivot, column = swept[j, j], swept[j].copy()
-        if pivot > ALIAS_TOLERANCE:
-            kept[j] = True
-            swept -= np.outer(column, column) / pivot
-            swept[j] = swept[:, j] = column / pivot
-            swept[j, j] = -1 / pivot
-    return np.where(np.outer(kept, kept), -swept, 0.0) / np.outer(unit, unit)
+    constant = np.append(np.zeros(len(rows.root)), math.sqrt(rows.n))
+    root = np.column_stack([constant, rows.uncentred_root]) if intercept else rows.uncentred_root
+    # Rows of zeros change no singular value, and bring out those that fewer rows than columns leave at 0.
+    return float(np.linalg.cond(np.pad(root, [(0, len(features)), (0, 0)]))) if rows.n else math.nan

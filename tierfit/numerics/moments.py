@@ -1,83 +1,114 @@
-"""Count, means and centred cross-products: all that a linear model needs to know about its rows."""
+"""Count, means and a square root of the centred cross-products: all that a linear model needs of its rows."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+# Deviations beyond this could overflow while a factor is computed, and so spoil other columns.
+_LARGEST = 1e300
+
 
 @dataclass(frozen=True, eq=False)
 class Moments:
     """The summary of ``n`` rows. Summaries of disjoint rows add up to that of their union.
 
-    A value that is not finite spoils only its own column's entries.
+    ``root`` is a few rows with the same cross-products as the centred rows themselves: the triangle of their
+    QR decomposition, merged as in TSQR (Demmel et al., 2012). The cross-products would lose twice as many
+    digits, so that one extreme record could hide what all the others say about a column.
+
+    A value that is not finite makes only its own column's mean NaN.
     """
 
     columns: tuple[Hashable, ...]
     n: int
     mean: np.ndarray
-    centred: np.ndarray
+    root: np.ndarray
 
     @classmethod
     def empty(cls, columns: Iterable[Hashable]) -> Moments:
         """The summary of no rows."""
         names = tuple(columns)
-        return cls(names, 0, np.zeros(len(names)), np.zeros((len(names), len(names))))
+        return cls(names, 0, np.zeros(len(names)), np.zeros((0, len(names))))
 
     @classmethod
     def of(cls, columns: Iterable[Hashable], rows: np.ndarray) -> Moments:
-        """Summarize one or more rows. Measuring from the first keeps a constant's spread exactly 0."""
+        """Summarize one or more rows. Measuring from typical values keeps a constant's spread exactly 0."""
+        origin = np.quantile(rows[:5], 0.5, axis=0, method="lower")
         with np.errstate(invalid="ignore", over="ignore"):
-            deviations = rows - rows[0]
-            offset = np.ones(len(rows)) @ deviations / len(rows)
-            deviations -= offset
-            return cls(tuple(columns), len(rows), rows[0] + offset, deviations.T @ deviations)
+            deviations = rows - origin
+            offset = np.full(len(rows), 1 / len(rows)) @ deviations
+            return cls._factored(tuple(columns), len(rows), origin + offset, deviations - offset)
 
     @classmethod
     def from_array(cls, columns: Iterable[Hashable], packed: np.ndarray) -> Moments:
         """The inverse of ``to_array``."""
         names = tuple(columns)
-        (n,), mean, centred = np.split(packed, [1, 1 + len(names)])
-        return cls(names, int(n), mean, centred.reshape(len(names), len(names)))
+        (n,), mean, root = np.split(packed, [1, 1 + len(names)])
+        return cls(names, int(n), mean, root.reshape(-1, len(names)))
 
     def to_array(self) -> np.ndarray:
         """All its numbers in one flat array, to pass between tasks."""
-        return np.concatenate([[self.n], self.mean, self.centred.ravel()])
+        return np.concatenate([[self.n], self.mean, self.root.ravel()])
 
     def __add__(self, other: Moments) -> Moments:
-        """Merge by the pairwise update of Chan, Golub and LeVeque (1983)."""
+        """Stack both factors and the gap between the means (Chan, Golub and LeVeque, 1983), and factor again."""
         if not (self.n and other.n):
             return self if self.n else other
         n = self.n + other.n
         with np.errstate(invalid="ignore", over="ignore"):
             gap = other.mean - self.mean
-            between = np.outer(gap, gap) * (self.n * other.n / n)
-            return Moments(self.columns, n, self.mean + gap * (other.n / n), self.centred + other.centred + between)
+            stacked = np.vstack([self.root, other.root, gap * math.sqrt(self.n * other.n / n)])
+            return self._factored(self.columns, n, self.mean + gap * (other.n / n), stacked)
 
     def select(self, columns: Sequence[Hashable] | Mapping[Hashable, Hashable]) -> Moments:
         """The summary of some columns. A mapping from new to old names also renames them."""
         sources = columns.values() if isinstance(columns, Mapping) else columns
         at = [self.columns.index(source) for source in sources]
-        return Moments(tuple(columns), self.n, self.mean[at], self.centred[np.ix_(at, at)])
-
-    def about(self, origin: np.ndarray | float = 0.0) -> np.ndarray:
-        """The cross-products of ``(1, columns - origin)``."""
-        mean = np.concatenate([[1.0], self.mean - origin])
-        products = self.n * np.outer(mean, mean)
-        products[1:, 1:] += self.centred
-        return products
+        return Moments(tuple(columns), self.n, self.mean[at], self.root[:, at])
 
     def standardized(self, columns: Sequence[Hashable]) -> Moments:
         """The summary after ``columns`` become z-scores, by their own mean and population deviation."""
         chosen = np.array([column in columns for column in self.columns])
-        deviation = np.sqrt(np.diag(self.centred) / max(self.n, 1))
+        deviation = lengths(self.root) / math.sqrt(max(self.n, 1))
         unit = np.where(chosen & (deviation > 0), deviation, 1.0)
-        return Moments(self.columns, self.n, np.where(chosen, 0.0, self.mean), self.centred / np.outer(unit, unit))
+        return Moments(self.columns, self.n, np.where(chosen, 0.0, self.mean), self.root / unit)
+
+    @property
+    def centred(self) -> np.ndarray:
+        """The cross-products about the means."""
+        return self.root.T @ self.root
+
+    @property
+    def uncentred_root(self) -> np.ndarray:
+        """A few rows with the same cross-products as the rows themselves."""
+        return np.vstack([self.root, math.sqrt(self.n) * self.mean])
 
     @property
     def not_finite(self) -> list[Hashable]:
         """The columns that held a null, a NaN or an infinity."""
-        sound = np.isfinite(self.mean) & np.isfinite(np.diag(self.centred))
-        return [column for column, is_sound in zip(self.columns, sound) if not is_sound]
+        return [column for column, mean in zip(self.columns, self.mean) if math.isnan(mean)]
+
+    @classmethod
+    def _factored(cls, columns: tuple[Hashable, ...], n: int, mean: np.ndarray, deviations: np.ndarray) -> Moments:
+        if not np.abs(deviations).max() <= _LARGEST:
+            sound = np.all(np.abs(deviations) <= _LARGEST, axis=0)
+            mean, deviations = np.where(sound, mean, np.nan), np.where(sound, deviations, 0.0)
+        return cls(columns, n, mean, _triangle(deviations))
+
+
+def lengths(matrix: np.ndarray) -> np.ndarray:
+    """The length of each column, even if its square would overflow."""
+    return np.hypot.reduce(matrix, axis=0, initial=0.0)
+
+
+def _triangle(rows: np.ndarray) -> np.ndarray:
+    """The triangle of a QR decomposition. Blocks that fit the processor's cache are reduced first."""
+    width = rows.shape[1]
+    height = max(256, 4 * width)
+    whole = len(rows) // height * height
+    reduced = np.linalg.qr(rows[:whole].reshape(-1, height, width), mode="r").reshape(-1, width)
+    return np.linalg.qr(np.vstack([reduced, rows[whole:]]), mode="r")

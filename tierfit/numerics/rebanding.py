@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tierfit.numerics.arrays import band_codes
+from tierfit.numerics.subtraction import Basis, held_out_weights
 
 _ENTRIES_PER_SLICE = 1 << 18
 
@@ -64,15 +65,21 @@ class CutColumn:
 class Layout:
     """How unbanded rows, which hold a 1, the terms and the target, become a design.
 
-    Values are measured from ``origin``, any typical row, so that their products keep their precision.
+    All but the banded terms are taken in ``basis``, so that their products keep their precision.
     """
 
-    origin: np.ndarray
+    basis: Basis
     columns: list[CutColumn]
 
+    @property
+    def width(self) -> int:
+        """The length of a row."""
+        return len(self.basis.matrix) + len(self.columns)
+
     def design(self, rows: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
         """The design under each banded column's edges, which are common to all rows or given for each."""
-        design = rows - self.origin
+        design, plain = np.empty_like(rows), np.delete(np.arange(self.width), [column.at for column in self.columns])
+        design[:, plain] = (rows[:, plain] - np.append(0.0, self.basis.origin)) @ self.basis.matrix
         for column, inner in zip(self.columns, edges):
             design[:, column.at] = band_codes(rows[:, column.at].copy(), inner)
         return design
@@ -106,7 +113,7 @@ class Tallies:
     @classmethod
     def from_tables(cls, layout: Layout, tables: Mapping[str, Sparse]) -> Tallies:
         """Assemble the totals of ``Layout.tally`` over all rows."""
-        width, from_cell = len(layout.origin), []
+        width, from_cell = layout.width, []
         for c, column in enumerate(layout.columns):
             by_cell = tables[f"cells {c}"].dense(column.n_cells + 1, width)
             from_cell.append(np.cumsum(by_cell[::-1], axis=0)[::-1])
@@ -120,7 +127,22 @@ class Tallies:
 
     def edges_without(self, rows: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
         """Per banded column, its edges without each group. The groups' ``rows`` come in runs of ``sizes``."""
-        return [self._column_edges_without(c, rows, sizes) for c in range(len(self.from_cell))]
+        owner, edges = np.repeat(np.arange(len(sizes)), sizes), []
+        for c, column in enumerate(self.layout.columns):
+            held, counts = np.unique(owner * column.n_cells + column.cells(rows), return_counts=True)
+            edges.append(self._edges_without(c, *np.divmod(held, column.n_cells), counts))
+        return edges
+
+    def errors_of(self, group: Tallies) -> tuple[float, float]:
+        """The RMSE and the mean error of a group, known by its own tallies, under the model of all other rows."""
+        edges = []
+        for c, sums in enumerate(group.from_cell):
+            counts = -np.diff(sums[:, 0]).astype(np.int64)
+            cells = np.flatnonzero(counts)
+            edges.append(self._edges_without(c, np.zeros_like(cells), cells, counts[cells]))
+        (own,) = group.products_under(edges)
+        (weights,) = held_out_weights(self.products_under(edges), own[None])
+        return float(np.sqrt(np.maximum(weights @ own @ weights, 0) / group.n)), float(own[0] @ weights / group.n)
 
     def products_under(self, edges: Sequence[np.ndarray]) -> np.ndarray:
         """The whole table's cross-products under each set of edges, given per column as one row per set."""
@@ -140,17 +162,18 @@ class Tallies:
             products[:, first.at, second.at] = products[:, second.at, first.at] = both
         return products
 
-    def _column_edges_without(self, c: int, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """A place among the other rows lies further on among all rows, by the own rows that come before it."""
-        column, starts = self.layout.columns[c], np.cumsum(sizes) - sizes
-        owner = np.repeat(np.arange(len(sizes)), sizes)
+    def _edges_without(self, c: int, owner: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """One column's edges without each group, from the groups' ``counts`` by ascending ``owner`` and cell.
+
+        A place among the other rows lies further on among all rows, by the own rows that come before it.
+        """
+        column, starts = self.layout.columns[c], np.flatnonzero(np.diff(owner, prepend=-1))
+        sizes, so_far = np.add.reduceat(counts, starts), np.cumsum(counts) - counts
         before_cell = self.n - self.from_cell[c][:, 0]
-        by_owner_and_cell = np.sort(owner * column.n_cells + column.cells(rows))
-        own_before = np.searchsorted(by_owner_and_cell, by_owner_and_cell, "left") - starts[owner]
-        others_before = before_cell[by_owner_and_cell % column.n_cells] - own_before
+        others_before = before_cell[cells] - (so_far - so_far[starts][owner])
 
         def value_at(places: np.ndarray) -> np.ndarray:
-            skipped = np.add.reduceat(others_before[:, None] <= places[owner], starts, dtype=np.int64)
+            skipped = np.add.reduceat(counts[:, None] * (others_before[:, None] <= places[owner]), starts)
             return column.cuts.take(np.searchsorted(before_cell, places + skipped, "right") - 1, mode="clip")
 
         bands = len(column.edges) + 1

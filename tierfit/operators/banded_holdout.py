@@ -1,16 +1,15 @@
-"""Leave-one-group-out for a banded model, whose edges must also be learned without the group.
+"""Leave-one-group-out for banded models, whose edges must also be learned without the group.
 
-Leaving out ``m`` rows moves an edge by at most ``m`` places, so only values in a narrow window around
-each edge can change band. That gives the results of real refits in four passes:
+Leaving out ``m`` rows moves an edge by at most ``m`` places, so only values in a narrow window around each edge
+can change band. That gives the results of real refits in a fixed number of passes:
 
-1. Count the rows of each group, to tell the few large groups from the many small ones.
-2. Count the values, to find the windows and the edges without each large group.
-3. Tally the design by those values, and sum each large group's own cross-products. The large groups
-   are then scored from these sums, so their rows never meet in one task.
-4. Shuffle the small groups. Each finds its edges, and the table's cross-products under them, from
-   the tallies.
+1. Count the rows of each group, and fit the terms that are not banded.
+2. Find the *cuts*: the values in those windows, and the few that the very largest groups move the edges to.
+3. Tally the design by the cells between the cuts. This gives the table's cross-products under any group's edges.
+4. Shuffle the small groups, each of which finds its edges and its fit in the task that holds it.
+5. Tally each large group in the same way, piece by piece, and solve it in a task from its tallies alone.
 
-The limits below bound the tallies, whatever the size of the table. None affects the results.
+The limits below bound the tallies and the tasks, whatever the size of the table. None affects the results.
 """
 
 from __future__ import annotations
@@ -25,25 +24,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tierfit.frames import cached, project, report
+from tierfit.frames import frozen, project, report, union_all
 from tierfit.functions import sql
 from tierfit.functions.sql import ref
 from tierfit.model import ModelSpec, Term
 from tierfit.numerics.arrays import as_matrix
 from tierfit.numerics.groups import Groups, whole_groups
-from tierfit.numerics.least_squares import held_out_weights
+from tierfit.numerics.least_squares import Fit
 from tierfit.numerics.rebanding import CutColumn, Layout, Sparse, Tallies
+from tierfit.numerics.subtraction import Basis
 from tierfit.operators.joins import lookup_join
 from tierfit.operators.quantiles import OrderStatistics, Position, Quantiles
-from tierfit.session import output_folder
+from tierfit.operators.training import fit_on_all_rows
+from tierfit.session import side_by_side
 
-# Further large groups repeat passes 2 and 3, this many at a time.
-LARGE_GROUPS_PER_PASS = 256
-# A small group has at most a 2048th of the rows, within these bounds.
-SMALL_GROUP_ROWS = (64, 1 << 20)
-# Windows that span more rows than this are narrowed until each column's hold few enough distinct values.
-MAX_WINDOW_ROWS = 8192
-MAX_WINDOW_VALUES = 1024
+# A group of up to this many rows is held whole by one task. A larger one is tallied in pieces of about this many.
+SMALL_GROUP_ROWS = 8192
+PIECE_ROWS = 1 << 17
+# The edges of this many of the largest groups are looked up one by one, so the windows need not reach that far.
+LISTED_GROUPS = 256
+# Windows that reach beyond a small group may hold this many values per term. If hundreds of large groups meet a
+# column that hardly repeats a value, they hold more. Steps 2, 3 and 5 then run for further lists of groups.
+MAX_WINDOW_VALUES = 2048
+# The keys of up to this many large groups are broadcast. More are joined with salt.
+MAX_BROADCAST_GROUPS = 50_000
+
+_ENTRIES = "table string, row long, column long, total double"
 
 
 def group_errors_schema(df: DataFrame, group: str) -> str:
@@ -51,141 +57,136 @@ def group_errors_schema(df: DataFrame, group: str) -> str:
     return f"model string, key {dict(df.dtypes)[group]}, n_records bigint, rmse double, mean_error double"
 
 
-def banded_group_errors(df: DataFrame, spec: ModelSpec, group: str) -> DataFrame:
-    """Each group's errors under the model whose edges and coefficients come from all other groups.
+def banded_group_errors(df: DataFrame, specs: Sequence[ModelSpec], group: str) -> DataFrame:
+    """Each group's errors under each model whose edges and coefficients come from all other groups.
 
     They are null for the few groups that cannot be subtracted precisely, which ``leave_one_group_out`` refits.
     """
-    if not spec.intercept:
-        raise ValueError(f"Holding out groups from the banded model {spec.name!r} needs an intercept")
-    rows = project(df, dict.fromkeys([*spec.sources, spec.target]), {"_key": ref(group)})
-    schema = group_errors_schema(df, group)
-
-    with cached(rows.groupBy("_key").count()) as sizes:
-        (n,) = sizes.agg(F.sum("count")).first()
-        if not n:
-            return report(df.sparkSession, [], schema)
-        wanted_limit = int(np.clip(n // 2048, *SMALL_GROUP_ROWS))
-        largest = _LargeGroups(rows, spec, n, _larger_than(sizes, wanted_limit).take(LARGE_GROUPS_PER_PASS))
-        limit, windows = _windows(largest.statistics, spec, wanted_limit)
-        tallies, large_errors = largest.score(windows)
-        if limit == wanted_limit and len(largest.keys) < LARGE_GROUPS_PER_PASS:
-            small = largest.rows.where(F.col("_slot").isNull())
-        else:
-            further = islice(_larger_than(sizes, limit).toLocalIterator(), len(largest.keys), None)
-            batches = (_LargeGroups(rows, spec, n, keys) for keys in batched(further, LARGE_GROUPS_PER_PASS))
-            large_errors = _with_further_errors(large_errors, batches)
-            small = _not_yet_scored(rows, large_errors)
-
-    return (
-        small.repartition("_key")
-        .sortWithinPartitions("_key")
-        .select("_key", _unbanded(spec))
-        .mapInArrow(partial(_score_small_groups, spec.name, tallies), schema)
-        .unionByName(large_errors)
-    )
-
-
-class _LargeGroups:
-    """Some large groups of a table of ``n`` rows. In ``rows``, theirs carry their group's number as ``_slot``."""
-
-    def __init__(self, rows: DataFrame, spec: ModelSpec, n: int, keys: Iterable[Row]) -> None:
-        self.spec, self.keys = spec, [key for (key,) in keys]
-        slots = report(rows.sparkSession, enumerate(self.keys), f"_slot int, _large {dict(rows.dtypes)['_key']}")
-        self.rows = rows.join(F.broadcast(slots), F.col("_key").eqNullSafe(F.col("_large")), "left")
-        self.statistics = OrderStatistics(self.rows, (term.source for term in spec.banded_terms), F.col("_slot"))
-        spec.require_finite([term.name for term in spec.banded_terms if self.statistics.count(term.source) < n])
-
-    def score(self, windows: Mapping[Term, np.ndarray]) -> tuple[Tallies, DataFrame]:
-        """Tallies that also serve the given windows, and these groups' errors."""
-        columns, own_edges = [], []
-        for term, (usual, *own) in self._edges().items():
-            cuts = np.unique([*usual, *np.ravel(own), *windows.get(term, ())])
-            columns.append(CutColumn(1 + self.spec.terms.index(term), cuts[~np.isnan(cuts)], np.array(usual)))
-            own_edges.append(np.reshape(own, (len(self.keys), term.bands - 1)))
-        layout = Layout(self._typical_row(), columns)
-        tables = self._tally(layout, own_edges)
-        tallies = Tallies.from_tables(layout, tables)
-
-        names, squares = [*self.spec.features, self.spec.target], np.diag(tallies.products)[1:]
-        self.spec.require_finite([name for name, total in zip(names, squares) if not np.isfinite(total)])
-        errors = self._errors(tallies, own_edges, tables) if self.keys else []
-        return tallies, report(self.rows.sparkSession, errors, group_errors_schema(self.rows, "_key"))
-
-    def _edges(self) -> dict[Term, list[tuple[float, ...]]]:
-        """Per banded term, the edges of the whole table and then those without each group."""
-        left_out = [(), *((str(slot),) for slot in range(len(self.keys)))]
-        wanted = {
-            term: [Quantiles(term.source, term.bands, parts) for parts in left_out] for term in self.spec.banded_terms
-        }
-        found = self.statistics.quantiles(request for requests in wanted.values() for request in requests)
-        return {term: [found[request] for request in requests] for term, requests in wanted.items()}
-
-    def _typical_row(self) -> np.ndarray:
-        """A point to measure from. It only keeps the sums small, so any few rows will do to find one."""
-        some = np.array([row.numbers for row in self.rows.select(_unbanded(self.spec)).take(101)], float)
-        return np.append(0.0, np.nan_to_num(np.median(some[:, 1:], axis=0)))
-
-    def _tally(self, layout: Layout, own_edges: Sequence[np.ndarray]) -> dict[str, Sparse]:
-        entries = (
-            self.rows.select("_slot", _unbanded(self.spec))
-            .mapInArrow(partial(_tally_task, layout, own_edges), "table string, row long, column long, total double")
-            .groupBy("table", "row", "column")
+    if through_origin := [spec.name for spec in specs if not spec.intercept]:
+        raise ValueError(f"Holding out groups from a banded model needs an intercept: {', '.join(through_origin)}")
+    spark, needed = df.sparkSession, (column for spec in specs for column in (*spec.sources, spec.target))
+    # Inside a struct, a null key joins with itself.
+    rows = project(df, dict.fromkeys(needed), {"_key": ref(group), "_box": F.struct(ref(group).alias("key"))})
+    unbanded = [spec.only(term.name for term in spec.terms if not term.is_banded) for spec in specs]
+    table, fitted = side_by_side(spark, partial(_GroupedRows, rows, specs), partial(fit_on_all_rows, rows, unbanded))
+    if not table.n:
+        return report(spark, [], group_errors_schema(df, group))
+    return union_all(side_by_side(spark, *(partial(table.errors, spec, fitted[spec.name].fit) for spec in specs)))
+
+
+class _GroupedRows:
+    """The rows, and what all the models share: the sizes of the groups and the order of the banded values."""
+
+    def __init__(self, rows: DataFrame, specs: Sequence[ModelSpec]) -> None:
+        sizes, size = frozen(rows.groupBy("_box").count()), F.col("count")
+        is_large = size > SMALL_GROUP_ROWS
+        self.rows, self.schema = rows, group_errors_schema(rows, "_key")
+        self.large = sizes.where(is_large).orderBy(size.desc(), "_box")
+        (self.n, self.n_large, self.small_reach), largest = side_by_side(
+            rows.sparkSession,
+            sizes.agg(F.sum(size), F.count_if(is_large), F.max(F.when(is_large, 0).otherwise(size))).first,
+            partial(self.large.take, LISTED_GROUPS + 1),
+        )
+        self.unlisted_reach = largest[-1]["count"] if len(largest) > LISTED_GROUPS else self.small_reach
+        self.listed = _ListedGroups(rows, specs, largest[:LISTED_GROUPS])
+
+    def errors(self, spec: ModelSpec, fit: Fit) -> DataFrame:
+        """Every group's errors under one model, whose terms without bands have the given fit."""
+        statistics = self.listed.statistics
+        spec.require_finite([term.name for term in spec.banded_terms if statistics.count(term.source) < self.n])
+        if windows := _windows(statistics, spec, self.unlisted_reach):
+            tallies = self._tallies(spec, self.listed.layout(spec, fit, windows))
+            large = [self._large_errors(spec, tallies, self.large, self.n_large)] if self.n_large else []
+            return union_all([self._small_errors(spec, tallies), *large])
+
+        tallies = self._tallies(spec, self.listed.layout(spec, fit, _windows(statistics, spec, self.small_reach)))
+        errors = [self._small_errors(spec, tallies)]
+        errors.append(self._large_errors(spec, tallies, self.listed.sizes, LISTED_GROUPS))
+        for sizes in batched(islice(self.large.toLocalIterator(), LISTED_GROUPS, None), LISTED_GROUPS):
+            listed = _ListedGroups(self.rows, [spec], sizes)
+            tallies = self._tallies(spec, listed.layout(spec, fit, {}))
+            errors.append(frozen(self._large_errors(spec, tallies, listed.sizes, LISTED_GROUPS)))
+        return union_all(errors)
+
+    def _tallies(self, spec: ModelSpec, layout: Layout) -> Tallies:
+        entries = self.rows.select(_unbanded(spec)).mapInArrow(partial(_tally, layout), _ENTRIES)
+        totals = entries.groupBy("table", "row", "column").agg(F.sum("total").alias("total"))
+        return _assembled(layout, totals.toArrow())
+
+    def _small_errors(self, spec: ModelSpec, tallies: Tallies) -> DataFrame:
+        small = self._joined(self.large, self.n_large, "left_anti") if self.n_large else self.rows
+        by_group = small.repartition("_key").sortWithinPartitions("_key").select("_key", _unbanded(spec))
+        return by_group.mapInArrow(partial(_score_small_groups, spec.name, tallies), self.schema)
+
+    def _large_errors(self, spec: ModelSpec, tallies: Tallies, sizes: DataFrame, at_most: int) -> DataFrame:
+        counts = sizes.select("_box", F.ceil(F.col("count") / PIECE_ROWS).alias("_pieces"))
+        piece = F.pmod(F.xxhash64(F.spark_partition_id(), "numbers"), "_pieces")
+        return (
+            self._joined(counts, at_most, "inner")
+            .select("_key", "_pieces", _unbanded(spec))
+            .groupBy("_key", piece)
+            .applyInArrow(lambda rows: _tally_piece(tallies.layout, rows), f"{_ENTRIES}, {self._key_field}")
+            .groupBy("_key", "table", "row", "column")
             .agg(F.sum("total").alias("total"))
+            .groupBy("_key")
+            .applyInArrow(lambda entries: _score_large_group(spec.name, tallies, entries), self.schema)
         )
-        by_table = entries.toArrow().to_pandas().sort_values("row").groupby("table")
-        return {table: Sparse(*(found[field].to_numpy() for field in Sparse._fields)) for table, found in by_table}
 
-    def _errors(self, tallies: Tallies, own_edges: Sequence[np.ndarray], tables: Mapping[str, Sparse]) -> list[tuple]:
-        own = np.array([tables[f"group {slot}"].dense(*tallies.products.shape) for slot in range(len(self.keys))])
-        fits = held_out_weights(tallies.products_under(own_edges), own)
-        errors = []
-        for key, products, weights in zip(self.keys, own, fits):
-            n = int(products[0, 0])
-            rmse, mean_error = np.sqrt(max(weights @ products @ weights, 0) / n), products[0] @ weights / n
-            errors.append((self.spec.name, key, n, *((rmse, mean_error) if n < tallies.n else (None, None))))
-        return errors
+    def _joined(self, groups: DataFrame, at_most: int, how: str) -> DataFrame:
+        if at_most <= MAX_BROADCAST_GROUPS:
+            return self.rows.join(F.broadcast(groups), "_box", how)
+        return lookup_join(self.rows, groups, ["_box"], how, self.rows.columns)
+
+    @property
+    def _key_field(self) -> str:
+        return f"_key {dict(self.rows.dtypes)['_key']}"
 
 
-def _larger_than(sizes: DataFrame, limit: int) -> DataFrame:
-    return sizes.where(F.col("count") > limit).orderBy(F.desc("count"), "_key").select("_key")
+class _ListedGroups:
+    """A few groups with their ``sizes``, and order statistics that can leave out each of them."""
 
+    def __init__(self, rows: DataFrame, specs: Sequence[ModelSpec], sizes: Sequence[Row]) -> None:
+        numbered = [(slot, box.key, size) for slot, (box, size) in enumerate(sizes)]
+        slots = report(rows.sparkSession, numbered, f"_slot int, key {dict(rows.dtypes)['_key']}, count bigint")
+        self.sizes = slots.select("_slot", F.struct("key").alias("_box"), "count")
+        self._left_out = [(str(slot),) for slot in range(len(sizes))]
+        slotted = rows.join(F.broadcast(self.sizes.drop("count")), "_box", "left")
+        sources = (term.source for spec in specs for term in spec.banded_terms)
+        self.statistics = OrderStatistics(slotted, sources, F.col("_slot"))
 
-def _windows(statistics: OrderStatistics, spec: ModelSpec, limit: int) -> tuple[int, dict[Term, np.ndarray]]:
-    """The most rows of a small group, up to ``limit``, and all values that can then lie next to each term's edges."""
+    def layout(self, spec: ModelSpec, fit: Fit, windows: Mapping[Term, np.ndarray]) -> Layout:
+        """Cuts at the values of the windows, and at and next to the edges of the table with or without each group."""
+        wanted = {
+            term: [Quantiles(term.source, term.bands, parts) for parts in [(), *self._left_out]]
+            for term in spec.banded_terms
+        }
+        found = self.statistics.quantiles_between(request for requests in wanted.values() for request in requests)
+        columns = []
+        for term, requests in wanted.items():
+            cuts = np.unique(np.concatenate([windows.get(term, []), *(found[request].ravel() for request in requests)]))
+            columns.append(CutColumn(1 + spec.terms.index(term), cuts, found[requests[0]][:, 1]))
+        return Layout(Basis.of(fit, np.append(fit.centre, 0.0)), columns)
+
+
+def _windows(statistics: OrderStatistics, spec: ModelSpec, reach: int) -> dict[Term, np.ndarray] | None:
+    """All values that can lie next to each term's edges once ``reach`` rows are left out; None if too many do."""
     n = statistics.count(spec.banded_terms[0].source)
     ends = defaultdict(list)
     for term in spec.banded_terms:
         for edge_no in range(1, term.bands):
-            start = edge_no * (n - limit - 1) // term.bands
-            ends[term] += [Position(term.source, max(start, 0)), Position(term.source, min(start + limit + 1, n - 1))]
+            start = edge_no * (n - reach - 1) // term.bands
+            ends[term] += [Position(term.source, max(start, 0)), Position(term.source, min(start + reach + 1, n - 1))]
     found = statistics.locate(position for positions in ends.values() for position in positions)
 
     windows = {}
     for term, positions in ends.items():
         spans = list(batched((found[end].value for end in positions), 2))
-        # The narrowest windows always pass, even if each of their rows has a value of its own.
-        at_most = MAX_WINDOW_VALUES if limit > MAX_WINDOW_ROWS else len(spans) * (limit + 2)
+        # The windows of small groups always pass, even if each of their rows has a value of its own.
+        at_most = MAX_WINDOW_VALUES if reach > SMALL_GROUP_ROWS else len(spans) * (reach + 2)
         windows[term] = statistics.distinct_between(term.source, spans, at_most)
         if windows[term] is None:
-            return _windows(statistics, spec, max(limit // 4, MAX_WINDOW_ROWS))
-    return limit, windows
-
-
-def _with_further_errors(errors: DataFrame, batches: Iterable[_LargeGroups]) -> DataFrame:
-    """Gather the errors of any number of large groups in a table in the shared folder."""
-    folder = output_folder(errors.sparkSession, "large_group_errors")
-    errors.write.parquet(folder)
-    for groups in batches:
-        _, further_errors = groups.score(windows={})
-        further_errors.write.parquet(folder, mode="append")
-    return errors.sparkSession.read.schema(errors.schema).parquet(folder)
-
-
-def _not_yet_scored(rows: DataFrame, errors: DataFrame) -> DataFrame:
-    # Inside a struct, a null key matches itself.
-    scored = errors.select(F.struct(F.col("key").alias("_key")).alias("_boxed"))
-    return lookup_join(rows.withColumn("_boxed", F.struct("_key")), scored, ["_boxed"], "left_anti", rows.columns)
+            return None
+    return windows
 
 
 def _unbanded(spec: ModelSpec) -> Column:
@@ -194,33 +195,45 @@ def _unbanded(spec: ModelSpec) -> Column:
     return sql.doubles(["1", *terms, sql.name(spec.target)]).alias("numbers")
 
 
-def _tally_task(
-    layout: Layout, own_edges: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _tally(layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def entries(table: str, sparse: Sparse) -> pa.RecordBatch:
         return pa.record_batch({"table": pa.repeat(table, len(sparse.total)), **sparse._asdict()})
 
     sums = defaultdict(float)
     for batch in batches:
-        rows, slots = as_matrix(batch["numbers"], len(layout.origin)), batch["_slot"].fill_null(-1).to_numpy()
-        for table, tally in layout.tally(rows):
+        for table, tally in layout.tally(as_matrix(batch["numbers"], layout.width)):
             if isinstance(tally, Sparse):
                 yield entries(table, tally)
             else:
                 sums[table] += tally
-        for slot in np.unique(slots[slots >= 0]):
-            design = layout.design(rows[slots == slot], [edges[slot] for edges in own_edges])
-            sums[f"group {slot}"] += design.T @ design
     for table, total in sums.items():
         yield entries(table, Sparse.of(total))
 
 
+def _tally_piece(layout: Layout, rows: pa.Table) -> pa.Table:
+    entries = pa.Table.from_batches(_tally(layout, rows.combine_chunks().to_batches()))
+    return entries.append_column("_key", pa.repeat(rows["_key"][0], len(entries)))
+
+
+def _assembled(layout: Layout, entries: pa.Table) -> Tallies:
+    by_table = entries.select(["table", *Sparse._fields]).to_pandas().sort_values("row").groupby("table")
+    tables = {table: Sparse(*(found[field].to_numpy() for field in Sparse._fields)) for table, found in by_table}
+    return Tallies.from_tables(layout, tables)
+
+
 def _score_small_groups(model: str, tallies: Tallies, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    width = len(tallies.layout.origin)
+    width = tallies.layout.width
     records = (Groups.of_records(batch["_key"], as_matrix(batch["numbers"], width)) for batch in batches)
     for groups in whole_groups(records):
         for stack in groups.in_stacks():
             edges = tallies.edges_without(stack.rows, stack.sizes)
             design = tallies.layout.design(stack.rows, [np.repeat(own, stack.sizes, axis=0) for own in edges])
-            errors = stack.held_out_errors(design, tallies.products_under(edges), tallies.n)
+            errors = stack.held_out_errors(design, tallies.products_under(edges))
             yield pa.record_batch({"model": pa.repeat(model, len(stack)), **errors})
+
+
+def _score_large_group(model: str, tallies: Tallies, entries: pa.Table) -> pa.Table:
+    own = _assembled(tallies.layout, entries)
+    rmse, mean_error = (pa.array([error], from_pandas=True, type=pa.float64()) for error in tallies.errors_of(own))
+    key = entries["_key"][:1]
+    return pa.table({"model": [model], "key": key, "n_records": [own.n], "rmse": rmse, "mean_error": mean_error})

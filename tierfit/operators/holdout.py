@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -11,27 +12,40 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.frames import frozen, report, union_all
+from tierfit.frames import frozen, project, report, union_all
 from tierfit.functions.sql import ref
 from tierfit.model import ModelSpec
 from tierfit.numerics.groups import Groups, whole_groups
+from tierfit.numerics.least_squares import least_squares
 from tierfit.numerics.moments import Moments
+from tierfit.numerics.subtraction import Basis
 from tierfit.operators.banded_holdout import banded_group_errors, group_errors_schema
 from tierfit.operators.moments import InputMatrix
 from tierfit.operators.quantiles import column_ranges
-from tierfit.operators.training import Holdout, refit
+from tierfit.operators.training import Holdout, fit_on_all_rows, refit
 from tierfit.session import side_by_side
 
-_NOTHING = Holdout(())
+# This many real refits share their passes.
+_REFITS_AT_ONCE = 32
+
+
+class HoldoutSummary(NamedTuple):
+    """A model's errors on unseen groups. The mean and the median weigh groups equally, the pooled error records."""
+
+    mean_rmse: float | None
+    median_rmse: float | None
+    pooled_rmse: float | None
+    n_under: int
+    n_groups: int
 
 
 class _Everyone(NamedTuple):
-    """A model's columns among the shuffled ones, and their cross-products over the whole table."""
+    """A model's columns among the shuffled ones, its basis, and the whole table's cross-products in that."""
 
     model: str
     columns: list[int]
+    basis: Basis
     products: np.ndarray
-    n: int
 
 
 def leave_one_group_out(
@@ -45,7 +59,8 @@ def leave_one_group_out(
     """
     stateless = [spec for spec in specs if not spec.has_state]
     frames = [_by_subtraction(df, stateless, group, totals)] if stateless else []
-    frames += [banded_group_errors(df, spec, group) for spec in specs if spec.banded_terms and not spec.steps]
+    if banded := [spec for spec in specs if spec.banded_terms and not spec.steps]:
+        frames.append(banded_group_errors(df, banded, group))
     frames = [_with_unsolved_refitted(union_all(frames), df, specs, group)] if frames else []
     sizes = df.groupBy(ref(group)).count()
     frames += [_by_refitting(df, spec, group, sizes.toLocalIterator()) for spec in specs if spec.steps]
@@ -53,23 +68,26 @@ def leave_one_group_out(
 
 
 def group_holdout_summary(per_group: DataFrame, under: float = 1.0) -> DataFrame:
-    """One row for one model's group errors: their mean and median, the pooled error, and how many are ``under``.
+    """One row for one model's group errors: their mean and median, the pooled error, and how many are ``under``."""
+    summaries = holdout_summaries(per_group.withColumn("model", F.lit("only")), ["only"], under)
+    schema = "mean_rmse double, median_rmse double, pooled_rmse double, n_under bigint, n_groups bigint"
+    return report(per_group.sparkSession, summaries.values(), schema)
+
+
+def holdout_summaries(per_group: DataFrame, models: Sequence[str], under: float = 1.0) -> dict[str, HoldoutSummary]:
+    """``group_holdout_summary`` for each of some models at once.
 
     ``per_group`` is read several times, which is cheap for the checkpointed result of ``leave_one_group_out``.
     """
-    overall = per_group.agg(
-        F.avg("rmse").alias("mean_rmse"),
-        pooled_rmse().alias("pooled_rmse"),
-        F.count_if(F.col("rmse") < under).alias("n_under"),
-        F.count("*").alias("n_groups"),
-    )
-    summary, median = side_by_side(
-        per_group.sparkSession,
-        overall.first,
-        lambda: column_ranges(per_group, ["rmse"], mostly_distinct=True)["rmse"].median,
-    )
-    schema = "mean_rmse double, median_rmse double, pooled_rmse double, n_under bigint, n_groups bigint"
-    return report(per_group.sparkSession, [summary.asDict() | {"median_rmse": median}], schema)
+    rmse = F.col("rmse")
+    overall = per_group.groupBy("model").agg(F.avg(rmse), pooled_rmse(), F.count_if(rmse < under), F.count("*"))
+    by_model = project(per_group, [], {str(at): F.when(F.col("model") == name, rmse) for at, name in enumerate(models)})
+    medians = partial(column_ranges, by_model, by_model.columns)
+    rows, ranges = side_by_side(per_group.sparkSession, overall.collect, medians)
+    summaries = dict.fromkeys(models, HoldoutSummary(None, None, None, 0, 0))
+    for name, mean, *rest in rows:
+        summaries[name] = HoldoutSummary(mean, ranges[str(models.index(name))].median, *rest)
+    return summaries
 
 
 def pooled_rmse() -> Column:
@@ -86,22 +104,19 @@ def _by_subtraction(
     like a partial aggregate, so a group that holds much of the table is never gathered in one place.
     """
     if totals is None:
-        totals = {name: model.train for name, model in refit(df, specs, F.lit(None), [_NOTHING])[_NOTHING].items()}
+        totals = {name: model.train for name, model in fit_on_all_rows(df, specs).items()}
     matrix = InputMatrix(column for spec in specs for column in spec.design().values())
     places = {spec: matrix.places(spec.design().values()) for spec in specs}
     moments = {spec: totals[spec.name].select(list(spec.design())) for spec in specs}
 
-    # Measuring from the means keeps the subtraction precise, but only an intercept can absorb that shift.
-    origin = np.zeros(len(matrix.inputs))
-    if all(spec.intercept for spec in specs):
-        for spec in specs:
-            origin[places[spec]] = moments[spec].mean
-
-    everyone = []
+    origin, everyone = np.zeros(len(matrix.inputs)), []
+    for spec in specs:
+        origin[places[spec]] = moments[spec].mean
     for spec in specs:
-        columns, products = [0, *(1 + at for at in places[spec])], moments[spec].about(origin[places[spec]])
-        first = 0 if spec.intercept else 1
-        everyone.append(_Everyone(spec.name, columns[first:], products[first:, first:], moments[spec].n))
+        fit = least_squares(moments[spec], spec.features, spec.target, spec.intercept)
+        products = np.diag([fit.n * spec.intercept, *(np.diag(fit.whitener) != 0), fit.ssr])
+        columns = [0, *(1 + at for at in places[spec])]
+        everyone.append(_Everyone(spec.name, columns, Basis.of(fit, origin[places[spec]]), products))
 
     return (
         df.select(ref(group).alias("key"), matrix.numbers())
@@ -124,15 +139,15 @@ def _condense(matrix: InputMatrix, origin: np.ndarray, batches: Iterable[pa.Reco
 def _score(width: int, everyone: Sequence[_Everyone], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for groups in whole_groups((Groups.unpacked(batch, width) for batch in batches), Groups.condensed):
         for stack in groups.in_stacks():
-            for model, columns, products, n in everyone:
-                errors = stack.held_out_errors(stack.rows.take(columns, axis=1), products, n)
+            for model, columns, basis, products in everyone:
+                errors = stack.held_out_errors(stack.rows.take(columns, axis=1) @ basis.matrix, products)
                 yield pa.record_batch({"model": pa.repeat(model, len(stack)), **errors})
 
 
 def _with_unsolved_refitted(errors: DataFrame, df: DataFrame, specs: Sequence[ModelSpec], group: str) -> DataFrame:
-    """Refit for the groups that got no errors, because they hold nearly all the variation of some column.
+    """Refit for the groups that got no errors, because they alone determine some term.
 
-    Most tables have none, and none has more than two for each column of a model.
+    Most tables have none. A model's leverages add up to its number of terms, so it has no more such groups than that.
     """
     errors = frozen(errors)
     unsolved = errors.where(F.isnull("rmse")).collect()
@@ -145,12 +160,12 @@ def _with_unsolved_refitted(errors: DataFrame, df: DataFrame, specs: Sequence[Mo
 
 def _by_refitting(df: DataFrame, spec: ModelSpec, group: str, sizes: Iterable[tuple]) -> DataFrame:
     """One real refit for each of some groups, given by key and number of records."""
-    own_rows, n_records, errors = Holdout(("true",)), df.count(), []
-    for key, size in sizes:
-        scores = (None, None)
-        if size < n_records:
-            is_own = ref(group).eqNullSafe(F.lit(key).cast(df.schema[group].dataType))
-            model = refit(df, [spec], is_own, [own_rows])[own_rows][spec.name]
-            scores = (model.test_rmse, model.fit.mean_error(model.test))
-        errors.append((spec.name, key, size, *scores))
+    errors, key_type = [], df.schema[group].dataType
+    for some in batched(sizes, _REFITS_AT_ONCE):
+        is_own = [ref(group).eqNullSafe(F.lit(key).cast(key_type)) for key, _ in some]
+        holdouts = [Holdout((str(slot),)) for slot in range(1, len(some) + 1)]
+        models = refit(df, [spec], F.array_position(F.array(*is_own), True), holdouts)
+        for (key, size), holdout in zip(some, holdouts):
+            model = models[holdout][spec.name]
+            errors.append((spec.name, key, size, model.test_rmse, model.fit.mean_error(model.test)))
     return report(df.sparkSession, errors, group_errors_schema(df, group))

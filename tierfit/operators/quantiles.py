@@ -1,32 +1,42 @@
 """Exact order statistics without sorting a column or holding it in one task.
 
-Spark's ``percentile`` keeps all distinct values of a column in a single aggregation buffer. Here the
-cluster counts each value instead. Measurements with a few decimals have few distinct values however long
-the table is, so their counts are simply collected. Beyond ``MAX_CELLS`` the counts stay on the cluster,
-and short passes over them narrow down the ranges that hold a wanted position. Both ways are exact.
+Spark's ``percentile`` keeps all distinct values of a column in a single aggregation buffer. Here one pass makes
+a histogram of bounded size, of which each task sends one record per column. Further passes count only the
+rows inside the cells that hold a wanted position, until each of those holds a single value. Measurements with
+a few decimals need none, because every value has a cell of its own from the start.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.frames import aggregate, frozen, report
+from tierfit.frames import aggregate, report
+from tierfit.functions import sql
+from tierfit.numerics.arrays import as_matrix
+from tierfit.numerics.histogram import Histogram
 from tierfit.operators.columns import stack_finite
 
-# The most counts that one pass may collect: about 30 MB.
-MAX_CELLS = 1_000_000
-
+# The most cells in a column's histogram, of 24 bytes each. One that is kept by parts may have this many times more.
+MAX_CELLS = 1 << 16
+_MORE_CELLS_WITH_PARTS = 4
+# The tasks' histograms of a column are merged by this many tasks, so that is how many are collected.
+_MERGE_TASKS = 8
+_VALUES_AT_ONCE = 1 << 22
 # A narrowing pass cuts each range into a number of slots between these bounds.
 _SLOTS_PER_RANGE = (16, 4096)
 
+_HISTOGRAM_SCHEMA = "position bigint, shift bigint, parts array<string>, cells array<binary>"
+
 
 class Quantiles(NamedTuple):
     """The inner quantiles that cut a column into ``divisions`` equal shares, leaving out some parts."""
@@ -63,25 +73,15 @@ class OrderStatistics:
     """Answers questions about the sorted finite values of some columns.
 
     ``part`` has few values, such as a fold. A question may leave parts out, by their text, so the edges
-    of every fold come from the same pass. With ``mostly_distinct``, counting would shrink nothing, so
-    ``df`` itself is read for each narrowing pass and had better be cached.
+    of every fold come from the same pass.
     """
 
-    def __init__(
-        self, df: DataFrame, columns: Iterable[str], part: Column | None = None, mostly_distinct: bool = False
-    ) -> None:
+    def __init__(self, df: DataFrame, columns: Iterable[str], part: Column | None = None) -> None:
         self._columns = list(dict.fromkeys(columns))
-        values = stack_finite(df.withColumn("_part", F.lit(part).cast("string")), self._columns, ["_part"])
-        if mostly_distinct:
-            self._counts, cells = values.withColumn("count", F.lit(1)), None
-        else:
-            counts = values.groupBy("position", "_part", "value").count()
-            cells = _cell_per_value(counts)
-            self._counts = frozen(counts) if cells is None else counts
-        self._knows_every_value = cells is not None
-        if cells is None:
-            cells = _cell_per_range(self._counts, ["position", "_part"], _bucket())
-        self._histograms = {name: _Histogram(cells[cells["position"] == at]) for at, name in enumerate(self._columns)}
+        parted = df.withColumn("_part", F.lit(part).cast("string"))
+        self._values = stack_finite(parted, self._columns, ["_part"])
+        found = _histograms(parted, self._columns, MAX_CELLS * (1 if part is None else _MORE_CELLS_WITH_PARTS))
+        self._histograms = {name: _Ranges.of(found[at]) for at, name in enumerate(self._columns)}
 
     def count(self, column: str, without: Iterable[str] = ()) -> int:
         """The number of finite values."""
@@ -105,6 +105,16 @@ class OrderStatistics:
             for request, pairs in neighbours.items()
         }
 
+    def quantiles_between(self, requests: Iterable[Quantiles]) -> dict[Quantiles, np.ndarray]:
+        """A row for each of the ``quantiles``: the value below it, itself and the value above; none without values."""
+        neighbours = {request: self._neighbours(request) for request in requests}
+        found = self.locate(end for pairs in neighbours.values() for pair in pairs for end in (pair.lower, pair.upper))
+
+        def values(pair: _Neighbours) -> tuple[float, ...]:
+            return found[pair.lower].value, pair.interpolate(found).value, found[pair.upper].value
+
+        return {request: np.reshape(list(map(values, pairs)), (-1, 3)) for request, pairs in neighbours.items()}
+
     def locate(self, positions: Iterable[Position]) -> dict[Position, Cut]:
         """The value at each position. All positions share the narrowing passes, if any are needed."""
         series = defaultdict(list)
@@ -119,14 +129,14 @@ class OrderStatistics:
 
     def distinct_between(self, column: str, spans: Sequence[tuple[float, float]], at_most: int) -> np.ndarray | None:
         """The ascending distinct values in some closed ranges, or None if there are more than ``at_most``."""
-        if self._knows_every_value:
-            values = self._histograms[column].low
-            found = values[np.any([(values >= low) & (values <= high) for low, high in spans], axis=0)]
-        else:
+        cells = self._histograms[column]
+        touched = np.any([(cells.high >= low) & (cells.low <= high) for low, high in spans], axis=0)
+        found = cells.low[touched]
+        if len(found) <= at_most and np.any(found < cells.high[touched]):
             is_inside = F.array_contains(F.array(*(F.col("value").between(*span) for span in spans)), True)
-            inside = self._counts.where((F.col("position") == self._columns.index(column)) & is_inside)
-            found = inside.select("value").distinct().limit(at_most + 1).toArrow()["value"].to_numpy()
-        return np.sort(found) if len(found) <= at_most else None
+            inside = self._values.where((F.col("position") == self._columns.index(column)) & is_inside)
+            found = np.sort(inside.select("value").distinct().limit(at_most + 1).toArrow()["value"].to_numpy())
+        return found if len(found) <= at_most else None
 
     def _neighbours(self, request: Quantiles) -> list[_Neighbours]:
         column, divisions, without = request
@@ -147,26 +157,29 @@ class OrderStatistics:
             for number, (column, without, bracket) in enumerate(sharing)
         ]
         schema = "range_no int, position int, without array<string>, start double, stop double"
-        ranges = report(self._counts.sparkSession, rows, schema).withColumn("bucket", _bucket("start"))
+        buckets = F.explode(F.sequence(_bucket("start"), _bucket("stop")))
+        ranges = report(self._values.sparkSession, rows, schema).withColumn("bucket", buckets)
 
         value, start, stop = F.col("value"), F.col("start"), F.col("stop")
         inside = (
-            self._counts.withColumn("bucket", _bucket())
+            self._values.withColumn("bucket", _bucket())
             .join(F.broadcast(ranges), ["position", "bucket"])
             .where(value.between(start, stop) & ~F.array_contains("without", F.col("_part")).eqNullSafe(True))
         )
-        slots = int(np.clip(MAX_CELLS // len(sharing), *_SLOTS_PER_RANGE))
-        cells = _cell_per_range(inside, ["range_no"], F.floor((value - start) / (stop - start) * slots))
+        slots = int(np.clip(MAX_CELLS * len(self._columns) // len(sharing), *_SLOTS_PER_RANGE))
+        slotted = inside.withColumn("key", F.floor((value - start) / (stop - start) * slots))
+        summary = {"low": F.min("value"), "high": F.max("value"), "count": F.count("*")}
+        cells = aggregate(slotted, ["range_no", "key"], summary).toArrow().to_pandas()
 
         by_range, narrowed = cells.assign(_part=None).groupby("range_no"), {}
         for number, ((*_, bracket), positions) in enumerate(sharing.items()):
-            narrowed |= _Histogram(by_range.get_group(number)).brackets(positions, n_before=bracket.n_before)
+            narrowed |= _Ranges(by_range.get_group(number)).brackets(positions, n_before=bracket.n_before)
         return narrowed
 
 
-def column_ranges(df: DataFrame, cols: Sequence[str], mostly_distinct: bool = False) -> dict[str, ValueRange]:
+def column_ranges(df: DataFrame, cols: Sequence[str]) -> dict[str, ValueRange]:
     """The exact median, minimum and maximum of each column."""
-    statistics = OrderStatistics(df, cols, mostly_distinct=mostly_distinct)
+    statistics = OrderStatistics(df, cols)
     medians = statistics.quantiles(Quantiles(column, 2) for column in cols)
     return {column: ValueRange(*medians[Quantiles(column, 2)], *statistics.extremes(column)) for column in cols}
 
@@ -185,7 +198,7 @@ class _Neighbours(NamedTuple):
 
 
 class _Bracket(NamedTuple):
-    """A closed range of values inside one bucket, with the number of values before it and in it."""
+    """A closed range of values of one sign, with the number of values before it and in it."""
 
     low: float
     high: float
@@ -193,7 +206,7 @@ class _Bracket(NamedTuple):
     n: int
 
 
-class _Histogram:
+class _Ranges:
     """Ascending, disjoint ranges of one column's values, with the count of each part in each."""
 
     def __init__(self, cells: pd.DataFrame) -> None:
@@ -203,6 +216,14 @@ class _Histogram:
         self._range_of_cell, self._count_of_cell = ranges.ngroup().to_numpy(), cells["count"].to_numpy()
         self._cells_of_part = cells.groupby("_part").indices
 
+    @classmethod
+    def of(cls, histogram: Histogram) -> _Ranges:
+        low, high, count = np.hstack([np.empty((3, 0)), *histogram.cells.values()])
+        keys = [histogram.keys(part) for part in histogram.cells]
+        parts = np.repeat(np.array(list(histogram.cells), object), list(map(len, keys)))
+        cells = {"_part": parts, "key": np.concatenate([np.empty(0, np.int64), *keys]), "low": low, "high": high}
+        return cls(pd.DataFrame(cells | {"count": count.astype(np.int64)}))
+
     def counts(self, without: Iterable[str]) -> np.ndarray:
         counts = self._totals.copy()
         for part in self._cells_of_part.keys() & without:
@@ -222,19 +243,59 @@ class _Histogram:
         }
 
 
-def _cell_per_value(counts: DataFrame) -> pd.DataFrame | None:
-    """One cell per distinct value and part, or None if there are too many."""
-    listed = counts.limit(MAX_CELLS + 1).toArrow()
-    if len(listed) > MAX_CELLS:
-        return None
-    cells = listed.to_pandas()
-    return cells.assign(key=cells["value"], low=cells["value"], high=cells["value"])
+def _histograms(parted: DataFrame, columns: Sequence[str], max_cells: int) -> dict[int, Histogram]:
+    """The histogram of each column by its position, from one pass."""
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _packed(_merged(_unpacked(batches), max_cells))
+
+    summaries = (
+        parted.select("_part", sql.doubles(map(sql.name, columns)).alias("numbers"))
+        .mapInArrow(partial(_summarize, len(columns), max_cells), _HISTOGRAM_SCHEMA)
+        .repartition("position", F.spark_partition_id() % _MERGE_TASKS)
+        .mapInArrow(merge, _HISTOGRAM_SCHEMA)
+    )
+    return _merged(_unpacked(summaries.toArrow().to_batches()), max_cells)
+
+
+def _summarize(width: int, max_cells: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(held: list[pa.RecordBatch]) -> Iterator[tuple[int, Histogram]]:
+        rows = pa.Table.from_batches(held)
+        parts = rows["_part"].combine_chunks().dictionary_encode(null_encoding="encode")
+        values, codes = as_matrix(rows["numbers"].combine_chunks(), width), parts.indices.to_numpy()
+        by_part = {part: values[codes == code] for code, part in enumerate(parts.dictionary.to_pylist())}
+        return ((at, Histogram.of({part: own[:, at] for part, own in by_part.items()})) for at in range(width))
+
+    def in_large_steps() -> Iterator[tuple[int, Histogram]]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            if (size := size + len(batch) * width) >= _VALUES_AT_ONCE:
+                yield from counted(held)
+                held, size = [], 0
+        if held:
+            yield from counted(held)
+
+    yield from _packed(_merged(in_large_steps(), max_cells))
+
+
+def _merged(histograms: Iterable[tuple[int, Histogram]], max_cells: int) -> dict[int, Histogram]:
+    totals = defaultdict(lambda: Histogram.of({}))
+    for position, histogram in histograms:
+        totals[position] = totals[position].merged(histogram, max_cells)
+    return totals
+
+
+def _packed(histograms: dict[int, Histogram]) -> Iterator[pa.RecordBatch]:
+    for position, histogram in histograms.items():
+        parts = pa.array([list(histogram.cells)], pa.list_(pa.string()))
+        cells = pa.array([[own.tobytes() for own in histogram.cells.values()]], pa.list_(pa.binary()))
+        yield pa.record_batch({"position": [position], "shift": [histogram.shift], "parts": parts, "cells": cells})
 
 
-def _cell_per_range(counts: DataFrame, by: Sequence[str], key: Column) -> pd.DataFrame:
-    """The extremes and the count of the values that share a key. Keys must rise with the values."""
-    summary = {"low": F.min("value"), "high": F.max("value"), "count": F.sum("count")}
-    return aggregate(counts.withColumn("key", key), [*by, "key"], summary).toArrow().to_pandas()
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Histogram]]:
+    for position, shift, parts, cells in (row.values() for batch in batches for row in batch.to_pylist()):
+        yield position, Histogram(shift, {part: np.frombuffer(own).reshape(3, -1) for part, own in zip(parts, cells)})
 
 
 def _bucket(column: str = "value") -> Column:

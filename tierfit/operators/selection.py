@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tierfit.frames import report
 from tierfit.model import Model
 from tierfit.numerics.distributions import t_two_sided
-from tierfit.numerics.least_squares import ALIAS_TOLERANCE, Fit, least_squares
-from tierfit.numerics.moments import Moments
+from tierfit.numerics.least_squares import Fit, eliminate, least_squares
+from tierfit.numerics.moments import Moments, lengths
 from tierfit.operators.training import with_features
 
 # Scores this close, relatively, are tied; an R-squared this close to 1 means exact collinearity.
@@ -60,7 +60,7 @@ class Pruning(NamedTuple):
 
 
 class Inflation(NamedTuple):
-    """How far the other features explain one feature. Both are NaN for a feature without variation."""
+    """How far the other features explain one feature. With an intercept, both are NaN for a constant."""
 
     r2: float
     vif: float
@@ -98,7 +98,10 @@ def vif_scores(moments: Moments, features: Sequence[str], intercept: bool = True
     """Each feature's variance inflation, from its fit on the others. Without an intercept it is uncentred."""
     scores = {}
     for feature in features:
-        r2 = float(np.clip(least_squares(moments, _without(features, feature), feature, intercept).r2, 0, 1))
+        fit = least_squares(moments, _without(features, feature), feature, intercept)
+        # Through the origin, any other feature reproduces one that is all zero, and leaves no residual.
+        is_all_zero = not intercept and fit.n > 0 and fit.sst == 0
+        r2 = float(len(features) > 1) if is_all_zero else float(np.clip(fit.r2, 0, 1))
         scores[feature] = Inflation(r2, math.inf if 1 - r2 <= _PERFECT_FIT else 1 / (1 - r2))
     return scores
 
@@ -135,13 +138,11 @@ def _t_on_entry(moments: Moments, fit: Fit, candidates: Sequence[str]) -> dict[s
     if fit.df_resid < 2:
         return {}
     inside = len(fit.features)
-    products = moments.select([*fit.features, *candidates, fit.target]).centred
-    outside, link = products[inside:, inside:], products[:inside, inside:]
-    unexplained = outside - link.T @ fit.inverse @ link
-    has_news = np.diag(unexplained) > ALIAS_TOLERANCE * np.diag(outside)
-    own, shared = np.diag(unexplained)[:-1], unexplained[-1, :-1]
+    left = eliminate(moments.select([*fit.features, *candidates, fit.target]), inside).left[:, inside:]
+    has_news = left.any(axis=0)
     with np.errstate(divide="ignore", invalid="ignore"):
-        t_values = shared * np.sqrt((fit.df_resid - 1) / np.maximum(own * fit.ssr - shared**2, 0))
+        shared = left[:, -1] @ (left[:, :-1] / lengths(left[:, :-1]))
+        t_values = shared * np.sqrt((fit.df_resid - 1) / np.maximum(fit.ssr - shared**2, 0))
     return {feature: float(t) for feature, t, is_new in zip(candidates, t_values, has_news) if is_new and has_news[-1]}
 
 

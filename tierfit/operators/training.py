@@ -50,9 +50,9 @@ class Design(NamedTuple):
         return sorted({*self.train.not_finite, *self.test.not_finite})
 
     def fitted(self) -> Model:
-        """The least-squares model."""
+        """The least-squares model. No test row can stop the fit; an undefined one leaves the test errors NaN."""
         spec = self.spec
-        spec.require_finite(self.not_finite)
+        spec.require_finite(sorted(self.train.not_finite))
         return Model(
             spec=spec,
             fit=least_squares(self.train, spec.features, spec.target, spec.intercept),
@@ -78,6 +78,11 @@ def train_model(df: DataFrame, spec: ModelSpec) -> Model:
     return train_models(df, [spec])[spec.name]
 
 
+def fit_on_all_rows(df: DataFrame, specs: Sequence[ModelSpec]) -> dict[str, Model]:
+    """Fit each specification with nothing held out."""
+    return refit(df, specs, F.lit(None), [Holdout(())])[Holdout(())]
+
+
 def summarize_designs(df: DataFrame, specs: Sequence[ModelSpec]) -> list[Design]:
     """The step before ``train_models`` fits, for callers that expect some terms not to be finite."""
     return _summarize(df, specs, F.col("side"), [TEST_SIDE])[TEST_SIDE]

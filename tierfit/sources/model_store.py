@@ -10,31 +10,44 @@ from typing import Any
 import numpy as np
 from pyspark.sql import SparkSession
 
-from tierfit.model import Model, ModelSpec
+from tierfit.model import Model, ModelSpec, Term
 from tierfit.numerics.least_squares import Fit
 from tierfit.numerics.moments import Moments
 from tierfit.operators.quantiles import ValueRange
 from tierfit.sources.outputs import Output, Version
 
+_FORMAT = 2
 _MODELS = "models"
 _RANGES = "ranges"
+_TRAINED_ON = "trained_on"
 
 
 class ModelStoreError(ValueError):
-    """The store is missing, or was made for other model definitions."""
+    """The store is missing, or was made for other model definitions or records."""
 
 
-def save_models(version: Version, models: Iterable[Model]) -> None:
-    """Add the models to a version being published. State learned by own code must be JSON data."""
+def save_models(version: Version, models: Iterable[Model], trained_on: str | None = None) -> None:
+    """Add the models to a version being published. State learned by own code must be JSON data.
+
+    ``trained_on`` identifies the table that they were trained and tested on.
+    """
     version.documents[_MODELS] = {model.name: _encode(model) for model in models}
+    version.documents[_TRAINED_ON] = trained_on
+
 
+def load_models(
+    spark: SparkSession, store_dir: str, specs: Iterable[ModelSpec] | None = None, trained_on: str | None = None
+) -> dict[str, Model]:
+    """The newest stored model of each specification, or by default all that the store itself defines.
 
-def load_models(spark: SparkSession, store_dir: str, specs: Iterable[ModelSpec]) -> dict[str, Model]:
-    """The newest stored model of each specification."""
+    Given ``trained_on``, a store that was made from any other table is refused.
+    """
     version = Output(spark, store_dir).latest()
-    if version is None:
+    if version is None or _MODELS not in version.documents:
         raise ModelStoreError(f"No models have been published in {store_dir}")
-    return models_in(version, specs)
+    if trained_on and version.documents.get(_TRAINED_ON) != trained_on:
+        raise ModelStoreError(f"{version.path} was trained on other records than these; train it again")
+    return models_in(version, _stored_specs(version) if specs is None else specs)
 
 
 def models_in(version: Version, specs: Iterable[ModelSpec]) -> dict[str, Model]:
@@ -62,6 +75,7 @@ def ranges_in(version: Version) -> dict[str, ValueRange]:
 
 def _definition(spec: ModelSpec) -> dict:
     return {
+        "format": _FORMAT,
         "terms": [asdict(term) for term in spec.terms],
         "target": spec.target,
         "intercept": spec.intercept,
@@ -69,6 +83,15 @@ def _definition(spec: ModelSpec) -> dict:
     }
 
 
+def _stored_specs(version: Version) -> list[ModelSpec]:
+    """The inverse of ``_definition``. Own steps are code, which a store does not hold."""
+    definitions = {name: stored["definition"] for name, stored in version.documents[_MODELS].items()}
+    return [
+        ModelSpec(name, tuple(Term(**term) for term in own["terms"]), own["target"], own["intercept"])
+        for name, own in definitions.items()
+    ]
+
+
 def _encode(model: Model) -> dict:
     learned = {
         "coefficients": model.fit.coefficients,
@@ -84,12 +107,12 @@ def _encode(model: Model) -> dict:
 
 
 def _as_json(value: Any) -> Any:
-    """Arrays become lists, and NaN, which JSON lacks, becomes null."""
+    """Arrays become lists, and NaN and infinities, which JSON lacks, become null."""
     if isinstance(value, Mapping):
         return {key: _as_json(item) for key, item in value.items()}
     if isinstance(value, (list, tuple, np.ndarray)):
         return [_as_json(item) for item in value]
-    return None if isinstance(value, float) and math.isnan(value) else value
+    return None if isinstance(value, float) and not math.isfinite(value) else value
 
 
 def _decode(spec: ModelSpec, stored: dict) -> Model:
@@ -104,7 +127,7 @@ def _decode(spec: ModelSpec, stored: dict) -> Model:
             constant=float(_numbers(fit["constant"])),
             slopes=_numbers(fit["slopes"]),
             centre=_numbers(fit["centre"]),
-            inverse=_numbers(fit["inverse"]).reshape(width, width),
+            whitener=_numbers(fit["whitener"]).reshape(width, width),
             ssr=float(_numbers(fit["ssr"])),
             sst=float(_numbers(fit["sst"])),
         ),
@@ -117,7 +140,8 @@ def _decode(spec: ModelSpec, stored: dict) -> Model:
 
 
 def _moments(stored: dict) -> Moments:
-    return Moments(tuple(stored["columns"]), stored["n"], _numbers(stored["mean"]), _numbers(stored["centred"]))
+    columns = tuple(stored["columns"])
+    return Moments(columns, stored["n"], _numbers(stored["mean"]), _numbers(stored["root"]).reshape(-1, len(columns)))
 
 
 def _numbers(stored: Any) -> np.ndarray:
