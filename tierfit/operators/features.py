@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.frames import project, report
+from tierfit.frames import project
 from tierfit.functions import numeric
 from tierfit.functions.sql import ref
 from tierfit.model import Edges, ModelSpec, Term, flag_terms
@@ -19,8 +19,8 @@ from tierfit.operators.density import finite_extremes
 from tierfit.operators.joins import lookup_join
 from tierfit.operators.ordering import with_row_number
 
-# The most levels that are collected, to become columns or a broadcast table.
-MAX_LEVELS = 1000
+# Up to this many levels are broadcast. More are joined with salt.
+MAX_BROADCAST_LEVELS = 10_000
 
 
 class Scale(NamedTuple):
@@ -43,36 +43,39 @@ def encode_fixed_levels(df: DataFrame, col: str, levels: Iterable[str]) -> DataF
     return df.withColumns({flag.name: ref(col).eqNullSafe(flag.level).cast("int") for flag in flag_terms(col, levels)})
 
 
-def one_hot_drop_first(df: DataFrame, col: str) -> DataFrame:
-    """Replace a text column by a flag ``<col>_<level>`` for each of its sorted levels but the first."""
-    levels = _few_levels(df, col)
-    if levels is None:
-        raise ValueError(f"{col} has over {MAX_LEVELS} levels, too many for a column each; use one_hot_text")
+def one_hot_drop_first(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
+    """Encode a column with one flag for each of its sorted levels but the first, however many levels it has.
+
+    The flags are sparse: adds ``n_flags``, and the zero-based ``flag_no`` of the one that is set, which is null
+    for the baseline and for null. ``keys`` tell the rows apart, to spread a frequent level over tasks.
+    """
+    numbered, n_levels = with_row_number(project(df, [col]).dropna().distinct(), [ref(col)], "_level_no")
+    if n_levels <= MAX_BROADCAST_LEVELS:
+        placed = df.join(F.broadcast(numbered), col, "left")
+    else:
+        placed = lookup_join(df, numbered, [col], "left", keys)
+    flag_no = F.when(F.col("_level_no") > 1, F.col("_level_no") - 2)
+    return project(placed, df.columns, {"n_flags": F.lit(max(n_levels - 1, 0)).cast("bigint"), "flag_no": flag_no})
+
+
+def one_hot_columns(df: DataFrame, col: str) -> DataFrame:
+    """The encoding of ``one_hot_drop_first`` spelled out: ``col`` becomes a column ``<col>_<level>`` per flag."""
+    levels = sorted(level for (level,) in project(df, [col]).dropna().distinct().collect())
     flags = {f"{col}_{level}": ref(col).eqNullSafe(level).cast("double") for level in levels[1:]}
     return project(df, [column for column in df.columns if column != col], flags)
 
 
 def one_hot_text(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
-    """The encoding of ``one_hot_drop_first`` under a fixed schema, for any number of levels.
+    """The encoding of ``one_hot_drop_first`` made readable.
 
     Gives the ``keys``, the ``flag_name`` that is set, if any, and ``flags`` with one character per flag.
     """
-    rows = project(df, keys, {"level": ref(col)})
-    levels = _few_levels(df, col)
-    if levels is None:
-        numbered, n_levels = with_row_number(rows.select("level").dropna().distinct(), ["level"], "level_no")
-        placed = lookup_join(rows, numbered, ["level"], "left", keys)
-    else:
-        numbered, n_levels = report(df.sparkSession, enumerate(levels, 1), "level_no bigint, level string"), len(levels)
-        placed = rows.join(F.broadcast(numbered), "level", "left")
-
-    level_no, zero = F.col("level_no").cast("int"), F.lit("0")
-    own_flag_set = F.concat(F.repeat(zero, level_no - 2), F.lit("1"), F.repeat(zero, n_levels - level_no))
+    flag_no, zeros = F.col("flag_no").cast("int"), F.repeat(F.lit("0"), F.col("n_flags").cast("int"))
     encoded = {
-        "flag_name": F.when(level_no > 1, F.concat(F.lit(f"{col}_"), "level")),
-        "flags": F.when(level_no > 1, own_flag_set).otherwise(F.repeat(zero, n_levels - 1)),
+        "flag_name": F.when(flag_no.isNotNull(), F.concat(F.lit(f"{col}_"), ref(col))),
+        "flags": F.coalesce(F.overlay(zeros, F.lit("1"), flag_no + 1), zeros),
     }
-    return project(placed, keys, encoded)
+    return project(one_hot_drop_first(project(df, [*keys, col]), col, keys), keys, encoded)
 
 
 def log_transform(df: DataFrame, cols: Iterable[str], suffix: str | None = None, keep: bool = False) -> DataFrame:
@@ -127,9 +130,3 @@ def _with_constant(df: DataFrame, keep: Sequence[str], intercept: bool, inputs:
 
 def _rescale(df: DataFrame, cols: Sequence[str], scales: Scales, suffix: str) -> DataFrame:
     return df.withColumns({column + suffix: numeric.rescaled(ref(column), *scales[column]) for column in cols})
-
-
-def _few_levels(df: DataFrame, col: str) -> list[str] | None:
-    """The distinct values in code-point order, or None if there are too many to collect."""
-    found = df.select(ref(col)).where(ref(col).isNotNull()).distinct().take(MAX_LEVELS + 1)
-    return sorted(level for (level,) in found) if len(found) <= MAX_LEVELS else None
