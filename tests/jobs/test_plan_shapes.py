@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from tests.support import by_hand
+from tests.support.compare import assert_same_rows
+from tests.support.traffic import watching
 from tierfit.operators.requests import score_by_consent
-from tierfit.plans import evaluation, exploration, features, serving, splitting
+from tierfit.plans import diagnostics, evaluation, exploration, features, ingestion, serving, splitting
 from tierfit.plans.lines import parsed_uploads
 from tierfit.presets import QUESTIONNAIRE, TIERS
 from tierfit.sources.model_store import load_models
@@ -72,3 +75,36 @@ def test_all_countries_of_two_tiers_are_held_out_with_one_shuffle(spark, sample_
     # A checkpoint would hide the steps before it.
     monkeypatch.setattr("tierfit.operators.holdout.frozen", lambda errors: errors)
     assert steps(plan_of(evaluation.leave_one_country_out(spark, sample_dir))).count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "path", "scans"),
+    [
+        (evaluation.tier_accuracy_ladder, "country_years", 1),
+        (evaluation.evaluate_model, "country_years", 1),
+        (evaluation.leave_one_country_out_coarse, "country_years", 1),
+        (diagnostics.selected_model_report, "country_years", 1),
+        (serving.disclosure_projection, "console_requests", 1),
+        (ingestion.merge_uploads, "destination=lines", 2),
+    ],
+)
+def test_jobs_of_many_steps_do_not_reread_their_wide_input(spark, sample_dir, job, path, scans):
+    with watching(spark) as traffic:
+        job(spark, sample_dir).collect()
+    assert traffic.scans(path) == scans
+
+
+def test_only_long_files_that_are_accepted_cross_an_exchange(spark, odd_dir, study_of, monkeypatch):
+    uploads = study_of(odd_dir).rows("csv_uploads")
+    with watching(spark) as traffic:
+        ingestion.ingest_csv_uploads(spark, odd_dir)
+    assert traffic.rows_shuffled == 0
+
+    types = [row.asDict() for row in ingestion.infer_csv_schema(spark, odd_dir).collect()]
+    monkeypatch.setattr("tierfit.sources.uploads.LONG_FILE_BYTES", 0)
+    with watching(spark) as traffic:
+        lines = ingestion.ingest_csv_uploads(spark, odd_dir)
+    # Eight of the files have a known header, and one of them is three slices long.
+    assert traffic.rows_shuffled == 10
+    assert_same_rows(lines, by_hand.ingested(uploads), "file_id line_no")
+    assert_same_rows(ingestion.infer_csv_schema(spark, odd_dir), types, "file_id column_no")

@@ -4,7 +4,8 @@ import pytest
 
 from tests.support.compare import assert_same_rows
 from tests.support.odd_tables import write_table
-from tierfit.plans import diagnostics, evaluation, serving, training
+from tierfit.plans import diagnostics, evaluation, ingestion, serving, training
+from tierfit.sources.model_store import ModelStoreError
 from tierfit.streaming import scoring
 
 DESCRIPTIONS = {
@@ -40,6 +41,19 @@ def test_reports_on_stored_models_train_nothing(spark, odd_dir, odd_store, monke
     assert_same_rows(job(spark, odd_dir, store_dir=odd_store), expected, REPORTS[job])
 
 
+def test_a_report_refuses_the_store_of_a_table_that_has_since_grown(spark, odd_dir, study_of, tmp_path):
+    data_dir, store_dir, prepared_dir = (str(tmp_path / name) for name in ("data", "store", "prepared"))
+    rows = study_of(odd_dir).rows("country_years")
+    write_table(data_dir, "country_years", rows[:-50])
+    training.train_tiers(spark, data_dir, store_dir)
+    ingestion.prepare_records(spark, data_dir, prepared_dir)
+    write_table(data_dir, "country_years", rows[-50:])
+
+    assert evaluation.regression_metrics(spark, prepared_dir, store_dir).count() == 6
+    with pytest.raises(ModelStoreError, match="other records"):
+        evaluation.tier_accuracy_ladder(spark, data_dir, store_dir=store_dir)
+
+
 def test_forms_are_scored_without_the_records(spark, odd_dir, odd_store, study_of, tmp_path):
     forms_dir, report_dir = str(tmp_path), str(tmp_path / "report")
     write_table(tmp_path, "form_submissions", study_of(odd_dir).rows("form_submissions"))

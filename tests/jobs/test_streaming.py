@@ -3,6 +3,8 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime
+from random import Random
 
 import pandas as pd
 import pytest
@@ -11,7 +13,8 @@ from pyspark.errors import StreamingQueryException
 from tests.support import by_hand
 from tests.support.brute_force import rms
 from tests.support.compare import assert_same_rows, published
-from tests.support.odd_tables import write_table
+from tests.support.odd_tables import HEADER, HOT_COUNTRY, csv_line, record, write_table
+from tests.support.traffic import watching
 from tierfit.sources.outputs import Output
 from tierfit.streaming import scoring, updating
 
@@ -131,6 +134,33 @@ def test_quarantines_grow_with_every_batch(spark, odd_study, tmp_path):
     assert refused.faulty_fields.all()
 
 
+def upload(number, countries):
+    random = Random(number)
+    text = "\n".join([HEADER, *(csv_line(record(random, country, year=2000 + number % 2)) for country in countries)])
+    return {"file_id": number, "file_name": "a.csv", "uploaded_at": datetime(2019, 1, 1 + number % 5), "csv_text": text}
+
+
+def test_a_small_batch_writes_only_its_own_lines(spark, tmp_path):
+    files = [upload(0, [HOT_COUNTRY, *(f"Country {n}" for n in range(500))] * 4), upload(2, [HOT_COUNTRY, "Country 1"])]
+    for file in files:
+        write_table(tmp_path, "csv_uploads", [file])
+        with watching(spark) as traffic:
+            table = updating.stream_upsert_uploads(spark, str(tmp_path), str(tmp_path / "out"))
+    # Each line is written once as it was parsed, and once as a change.
+    assert traffic.rows_written == 4
+    assert_same_rows(table, by_hand.newest_lines(files), "file_id line_no")
+
+
+def test_merging_parts_and_expiring_versions_loses_no_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tierfit.streaming.sinks.VERSIONS_KEPT", 1)
+    files = [upload(n, [HOT_COUNTRY, f"Country {n % 3}", f"Country {n}"]) for n in range(9)]
+    write_table(tmp_path, "csv_uploads", files, files=len(files))
+    table = updating.stream_upsert_uploads(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
+
+    assert_same_rows(table, by_hand.newest_lines(files), "file_id line_no")
+    assert published(spark, tmp_path / "out", "changes").count() < 27 and len(list(tmp_path.glob("out/0*"))) <= 4
+
+
 def test_tables_of_another_checkpoint_are_not_built_on(spark, odd_dir, tmp_path):
     with Output(spark, str(tmp_path)).publish() as version:
         version.documents.update(stream_id="another", batch_id=5)

@@ -59,6 +59,13 @@ def test_training_from_a_csv_file(spark, study, tmp_path):
     trained = training.train_tiers_from_files(spark, str(tmp_path / "records.csv"))
     assert_same_rows(trained, trained_on_lines(lines), "tier")
 
+    with (tmp_path / "records.csv").open("a") as file:
+        file.write("1," * 21 + "1\n")
+    records = ingestion.load_csv_files(spark, str(tmp_path / "records.csv"), loaded_dir := str(tmp_path / "loaded"))
+    assert sorted(row.record_id for row in records.collect()) == list(range(1, len(lines) + 1))
+    assert [row.reason for row in published(spark, loaded_dir, "quarantine").collect()] == ["wrong_field_count"]
+    assert training.train_tiers(spark, loaded_dir).where("coefficient IS NULL").isEmpty()
+
 
 def test_training_sees_merged_corrections(spark, study):
     def split_key(line):

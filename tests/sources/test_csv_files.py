@@ -1,6 +1,9 @@
 """CSV files on a file system. Their contents are made up for the tests."""
 
+import math
+
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tierfit.sources.csv_files import csv_scan, read_typed_csv
 from tierfit.sources.tables import SchemaError
@@ -21,6 +24,34 @@ def test_types_are_inferred_and_doubled_quotes_undone(spark, csv_path):
 
 def test_declared_columns_are_found_by_their_cleaned_names(spark, csv_path):
     typed = read_typed_csv(spark, csv_path, {"hiv_aids": "int", "year": "double"})
-    assert typed.collect() == [(None, 2001), (None, 2002)]
+    assert typed.select("hiv_aids", "year").collect() == [(None, 2001), (None, 2002)]
     with pytest.raises(SchemaError, match="bmi is absent"):
         read_typed_csv(spark, csv_path, {"bmi": "double"})
+
+
+def test_missing_value_markers_leave_a_column_numeric(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b,c,d,e\n1,NA,N/A,x,\nNA,2.5,3000000000,NA,NaN\n")
+    (tmp_path / "b.csv").write_bytes(b"\xef\xbb\xbfa,b,c,d,e\r\n\r\n -2 ,-inf,1,7,\r\n")
+    scanned = csv_scan(spark, str(tmp_path))
+
+    assert [kind for _, kind in scanned.dtypes] == ["int", "double", "bigint", "string", "string"]
+    expected = {(1, None, None, "x", None), (None, 2.5, 3 * 10**9, None, None), (-2, -math.inf, 1, "7", None)}
+    assert set(scanned.collect()) == set(csv_scan(spark, str(tmp_path), scanned.schema).collect()) == expected
+
+
+def test_a_line_whose_fields_are_shifted_is_never_accepted(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Country,Year,BMI,Life\nA,2001,20.5,70\nB,2002,21,5,71.2\nC,2003\n"D,2004,1,2\n')
+    lines = read_typed_csv(spark, str(tmp_path), {"bmi": "double", "life": "double"})
+
+    faults = [(reason, None, None) for reason in ("wrong_field_count", "wrong_field_count", "bad_quoting")]
+    assert lines.select("reason", "bmi", "life").collect() == [(None, 20.5, 70), *faults]
+    assert lines.first().file.endswith("a.csv")
+    with pytest.raises(SparkRuntimeException, match="wrong_field_count: B,2002,21,5,71.2"):
+        csv_scan(spark, str(tmp_path))
+
+
+def test_files_with_different_headers_are_not_mixed(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "b.csv").write_text("y,x\n1,2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        csv_scan(spark, str(tmp_path))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.frames import from_pandas, panel, table
+from tests.support.traffic import watching
 from tierfit.model import ModelSpec, band_terms, raw_terms
 from tierfit.operators.scoring import prediction_interval
 from tierfit.operators.training import train_model
@@ -46,6 +47,22 @@ def test_a_split_write_keeps_other_tables_values_out_of_the_files(spark, tmp_pat
     assert pd.read_parquet(next(tmp_path.glob("*/both/*=refused"))).figure.isna().all()
 
 
+def test_fifty_batches_leave_few_parts_and_rewrite_each_row_few_times(spark, tmp_path):
+    earlier, output = Output(spark, str(tmp_path)), Output(spark, str(tmp_path))
+    with watching(spark) as traffic:
+        for number, own in enumerate([earlier] * 2 + [output] * 48):
+            previous = own.latest()
+            with own.publish() as version:
+                version.write("numbers", spark.range(number * 2000, (number + 1) * 2000, numPartitions=1))
+                version.extend("numbers", previous)
+            own.expire_own(keep=2)
+            assert len(version.tables["numbers"]["folders"]) <= 9
+
+    assert traffic.rows_written <= 4 * 100_000
+    assert sorted(output.read("numbers").toPandas().id) == list(range(100_000))
+    assert [int(folder[:10]) for folder in output.obsolete(keep=2)] == [1, 2] and len(list(tmp_path.iterdir())) <= 12
+
+
 def test_a_stored_model_scores_exactly_like_the_trained_one(spark, tmp_path):
     rows = from_pandas(spark, panel())
     trained = train_model(rows, SPEC)

@@ -20,7 +20,9 @@ from tierfit.plans import (
     ingestion,
     selection,
     serving,
+    shipping,
     splitting,
+    study,
     training,
 )
 from tierfit.presets import QUESTIONNAIRE, TIERS
@@ -40,7 +42,9 @@ _JOB_MODULES = (
     selection,
     evaluation,
     diagnostics,
+    study,
     serving,
+    shipping,
     scoring,
     updating,
 )

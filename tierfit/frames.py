@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tierfit.functions.sql import ref
-from tierfit.session import shared_folder
+from tierfit.session import output_folder, shared_folder
 
 
 def report(spark: SparkSession, rows: Iterable[Mapping | Sequence], schema: str | StructType) -> DataFrame:
@@ -74,3 +74,10 @@ def frozen(df: DataFrame) -> DataFrame:
     """``df`` checkpointed to the shared folder, so its rows and partitions survive lost executors."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a new Parquet table in the shared folder. Unlike a checkpoint, it can be read column by column."""
+    path = output_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

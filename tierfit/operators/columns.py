@@ -20,11 +20,16 @@ _TO_UNDERSCORES = str.maketrans(" /", "__")
 
 
 def normalize_column_names(df: DataFrame) -> DataFrame:
+    """The table under its ``clean_names``."""
+    return df.toDF(*clean_names(df.columns))
+
+
+def clean_names(columns: Iterable[str]) -> list[str]:
     """Trim each name and turn its spaces and slashes into underscores. Names may not end up equal."""
-    names = [column.strip(WHITE_SPACE).translate(_TO_UNDERSCORES) for column in df.columns]
+    names = [column.strip(WHITE_SPACE).translate(_TO_UNDERSCORES) for column in columns]
     if clashes := [name for name, uses in Counter(names).items() if uses > 1]:
         raise ValueError(f"Several columns would be named {', '.join(clashes)}")
-    return df.toDF(*names)
+    return names
 
 
 def select_feature_set(df: DataFrame, cols: Iterable[str], prefixes: Iterable[str] = ()) -> DataFrame:

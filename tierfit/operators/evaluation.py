@@ -16,13 +16,14 @@ from tierfit.functions.sql import ref
 from tierfit.model import Model, ModelSpec
 from tierfit.numerics.arrays import ratio
 from tierfit.operators.columns import as_rows
-from tierfit.operators.holdout import group_holdout_summary, leave_one_group_out, pooled_rmse
+from tierfit.operators.holdout import holdout_summaries, leave_one_group_out, pooled_rmse
 from tierfit.operators.inference import weakest_feature
 from tierfit.operators.ordering import with_row_number
 from tierfit.operators.scoring import estimates_by_model, predict, with_estimates
 from tierfit.operators.splits import IS_TEST, IS_TRAIN, kfold_assign
 from tierfit.operators.training import with_features
 from tierfit.operators.validation import (
+    CrossValidated,
     group_mean_error,
     mean_interval_half_width,
     regression_metrics,
@@ -30,8 +31,11 @@ from tierfit.operators.validation import (
 )
 from tierfit.session import side_by_side
 
-_EVALUATION_SCHEMA = """rmse double, r2 double, mae double, baseline_rmse double, cv_mean double, cv_sd double,
-    loco_mean double, loco_median double, loco_pooled double, loco_under_1 bigint, loco_n bigint, n_features int"""
+VALIDATION_COLUMNS = """cv_mean double, cv_sd double,
+    loco_mean double, loco_median double, loco_pooled double, loco_under_1 bigint, loco_n bigint"""
+
+_EVALUATION_SCHEMA = f"""model string, rmse double, r2 double, mae double, baseline_rmse double,
+    {VALIDATION_COLUMNS}, n_features int"""
 _LADDER_SCHEMA = """model string, n_features int, n_train bigint, n_test bigint, train_rmse double, test_rmse double,
     gap_closed double, benchmark_margin double, give_or_take double, weakest_term string, weakest_p double"""
 _ABLATION_SCHEMA = "variant string, n_features int, test_rmse double, test_r2 double, unseen_group_rmse double"
@@ -39,28 +43,43 @@ _ABLATION_SCHEMA = "variant string, n_features int, test_rmse double, test_r2 do
 
 def evaluate_model(df: DataFrame, spec: ModelSpec, group: str, keys: Sequence[str], k: int = 5) -> DataFrame:
     """One row: test errors, the group-mean baseline, k-fold errors (``cv``) and errors on unseen groups (``loco``)."""
-    validated = train_with_folds(kfold_assign(df, keys, k, exact=True, among=IS_TRAIN), [spec], k)[spec.name]
-    model = validated.model
-    totals = {spec.name: model.train + model.test}
-    unseen, baseline = side_by_side(
+    return evaluate_models(df, [spec], group, keys, k).drop("model")
+
+
+def evaluate_models(
+    df: DataFrame, specs: Sequence[ModelSpec], group: str, keys: Sequence[str], k: int = 5
+) -> DataFrame:
+    """``evaluate_model`` for each ``model`` of several, which share their passes."""
+    validated = train_with_folds(kfold_assign(df, keys, k, exact=True, among=IS_TRAIN), specs, k)
+    models = [own.model for own in validated.values()]
+    scores, *baselines = side_by_side(
         df.sparkSession,
-        lambda: group_holdout_summary(leave_one_group_out(df, [spec], group, totals)).first(),
-        lambda: group_mean_error(predict(df, model), group, spec.target, "prediction").first(),
+        lambda: validation_scores(df, validated, group),
+        *(group_mean_error(predict(df, model), group, model.spec.target, "prediction").first for model in models),
     )
-    row = {
-        "rmse": model.test_rmse,
-        "r2": model.fit.r2_on(model.test),
-        "mae": baseline.prediction_mae,
-        "baseline_rmse": baseline.rmse,
-        **validated.spread,
-        "loco_mean": unseen.mean_rmse,
-        "loco_median": unseen.median_rmse,
-        "loco_pooled": unseen.pooled_rmse,
-        "loco_under_1": unseen.n_under,
-        "loco_n": unseen.n_groups,
-        "n_features": len(spec.terms),
-    }
-    return report(df.sparkSession, [row], _EVALUATION_SCHEMA)
+    rows = [
+        {
+            "model": model.name,
+            "rmse": model.test_rmse,
+            "r2": model.fit.r2_on(model.test),
+            "mae": baseline.prediction_mae,
+            "baseline_rmse": baseline.rmse,
+            **scores[model.name],
+            "n_features": len(model.spec.terms),
+        }
+        for model, baseline in zip(models, baselines)
+    ]
+    return report(df.sparkSession, rows, _EVALUATION_SCHEMA)
+
+
+def validation_scores(df: DataFrame, validated: Mapping[str, CrossValidated], group: str) -> dict[str, dict]:
+    """The ``VALIDATION_COLUMNS`` of each model: the spread over its folds, and its errors on unseen groups."""
+    models = [own.model for own in validated.values()]
+    totals = {model.name: model.train + model.test for model in models}
+    per_group = leave_one_group_out(df, [model.spec for model in models], group, totals)
+    names = "loco_mean", "loco_median", "loco_pooled", "loco_under_1", "loco_n"
+    summaries = holdout_summaries(per_group, list(validated))
+    return {name: own.spread | dict(zip(names, summaries[name])) for name, own in validated.items()}
 
 
 def gap_closed(model: Model, least: Model, most: Model) -> float:

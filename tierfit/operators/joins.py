@@ -18,13 +18,19 @@ _SALTS_PER_PARTITION = 4
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` of any size that has one row per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A first pass finds the hot keys. Their
     fact rows are salted by the ``spread_by`` columns and their lookup rows copied to each salt. Adaptive
     execution does not split a skewed partition by itself when the lookup has just been aggregated.
+    ``counts`` saves that pass where each key's ``count`` of fact rows is already known.
 
     The broadcast list holds at most four hot keys per shuffle partition, whatever the size of the table.
     Any further key has under a quarter of an average partition's rows, so it needs no salt.
@@ -35,8 +41,8 @@ def lookup_join(
 
     spark, digest = facts.sparkSession, F.xxhash64(*map(ref, keys))
     slots = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sizes = facts.groupBy(digest).count().where(F.col("count") > HOT_KEY_ROWS)
-    hot = sizes.orderBy(F.desc("count")).take(slots)
+    sizes = facts.groupBy(digest).count() if counts is None else counts.select(digest, "count")
+    hot = sizes.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).take(slots)
     if not hot:
         return facts.join(lookup, list(keys), how)
 

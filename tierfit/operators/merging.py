@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.frames import aggregate, project
+from tierfit.frames import aggregate, frozen, project
 from tierfit.functions.sql import ref
 from tierfit.operators.joins import lookup_join, require_same_key_types
 
@@ -17,14 +17,26 @@ MAX_BROADCAST_BYTES = 64 << 20
 BITMAP_WORDS = 1 << 20
 
 
-def newest_rows(df: DataFrame, keys: Sequence[str], newest_by: Sequence[str], row_id: Sequence[str]) -> DataFrame:
+def newest_versions(df: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
+    """One checkpointed row per key, with its highest ``newest_by`` as ``_newest`` and its ``count`` of rows."""
+    return frozen(aggregate(df, keys, {"_newest": F.max(F.struct(*map(ref, newest_by))), "count": F.count("*")}))
+
+
+def newest_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    newest_by: Sequence[str],
+    row_id: Sequence[str],
+    winners: DataFrame | None = None,
+) -> DataFrame:
     """For each key without a null, all the rows that share its highest ``newest_by``.
 
-    The winner is aggregated and joined back, where a window would put a whole key in one task.
+    The ``winners``, by default found here by ``newest_versions``, are joined back. A window would put a whole
+    key in one task.
     """
-    version = F.struct(*map(ref, newest_by))
-    winners = aggregate(df, keys, {"_newest": F.max(version)})
-    return project(lookup_join(df, winners, keys, "inner", row_id).where(version >= F.col("_newest")), df.columns)
+    winners = newest_versions(df, keys, newest_by) if winners is None else winners
+    joined = lookup_join(df, winners.drop("count"), keys, "inner", row_id, counts=winners)
+    return project(joined.where(F.struct(*map(ref, newest_by)) >= F.col("_newest")), df.columns)
 
 
 def unreplaced_rows(stored: DataFrame, updates: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:

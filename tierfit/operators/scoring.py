@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType
 
 from tierfit.frames import project
 from tierfit.functions import sql
-from tierfit.functions.numeric import literal
+from tierfit.functions.numeric import finite, literal
 from tierfit.functions.sql import ref
 from tierfit.model import Model, engineered
 from tierfit.numerics.arrays import as_matrix
@@ -29,13 +29,31 @@ def predict(df: DataFrame, model: Model, output: str = "prediction") -> DataFram
 
 def with_estimates(df: DataFrame, models: Collection[Model], rules: Mapping[str, Rule] | None = None) -> DataFrame:
     """Add ``<model>_estimate`` per model; null where a column that this model reads breaks its rule."""
-    estimates = {}
-    for model in models:
-        own_rules = {column: rule for column, rule in (rules or {}).items() if column in model.spec.sources}
-        estimates[f"{model.name}_estimate"] = F.when(passes_all(own_rules), model.estimate())
+    estimates = {f"{model.name}_estimate": _checked_estimate(model, rules or {}) for model in models}
     return engineered(df, models).withColumns(estimates)
 
 
+def rules_for(model: Model, rules: Mapping[str, Rule]) -> dict[str, Rule]:
+    """The rules of just the columns that the model reads."""
+    return {column: rule for column, rule in rules.items() if column in model.spec.sources}
+
+
+def score_with_each(
+    df: DataFrame, models: Collection[Model], rules: Mapping[str, Rule], keep: Sequence[str]
+) -> DataFrame:
+    """One row per input row and ``model``, with its ``prediction`` and its test error as ``typical_error``.
+
+    Both are null where a column that the model reads breaks its rule, or one of its terms is not finite.
+    """
+    estimates = {f"_estimate_{number}": _checked_estimate(model, rules) for number, model in enumerate(models)}
+    scored = [
+        F.struct(F.lit(model.name), value, F.when(value.isNotNull(), literal(model.test_rmse)))
+        for model, value in zip(models, (finite(ref(estimate)) for estimate in estimates))
+    ]
+    listed = F.array(*scored).cast("array<struct<model: string, prediction: double, typical_error: double>>")
+    return project(engineered(df, models), keep, estimates).select(*map(ref, keep), F.inline(listed))
+
+
 def estimates_by_model(df: DataFrame, models: Collection[Model], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and ``model``: ``actual``, ``prediction`` and ``error``, the first minus the second."""
     targets = [model.spec.target for model in models]
@@ -89,3 +107,7 @@ def routed_leverage(fits: Sequence[Fit], choice: Column, inputs: Column) -> Colu
         return pa.array(result, from_pandas=True)
 
     return F.arrow_udf(quadratic_form, DoubleType())(choice, inputs)
+
+
+def _checked_estimate(model: Model, rules: Mapping[str, Rule]) -> Column:
+    return F.when(passes_all(rules_for(model, rules)), model.estimate())

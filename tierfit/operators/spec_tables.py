@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import batched
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tierfit.frames import report
-from tierfit.model import ModelSpec, Term
+from tierfit.model import Model, ModelSpec, Term
 from tierfit.operators.checks import Rule
-from tierfit.operators.training import Design, summarize_designs
+from tierfit.operators.evaluation import VALIDATION_COLUMNS, validation_scores
+from tierfit.operators.training import summarize_designs
+from tierfit.operators.validation import train_with_folds
 
 NUMERIC_KINDS = ("raw", "log", "sqrt", "band")
 MAX_BANDS = 100
@@ -23,21 +26,48 @@ _RESULT_SCHEMA = """spec_name string, is_valid boolean, n_features int,
     train_rmse double, test_rmse double, reason string"""
 
 
+class SpecResults(NamedTuple):
+    """The model of each valid specification, and the reason why each other one was refused."""
+
+    models: list[Model]
+    refusals: dict[str, str]
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per specification."""
+        rows = [(own.name, True, len(own.spec.terms), own.train_rmse, own.test_rmse, None) for own in self.models]
+        rows += [(name, False, None, None, None, reason) for name, reason in self.refusals.items()]
+        return report(spark, rows, _RESULT_SCHEMA)
+
+
 def train_spec_table(
     spec_rows: DataFrame, df: DataFrame, target: str, numeric: Sequence[str], flags: Mapping[str, Sequence[Term]]
-) -> DataFrame:
-    """Check, train and test each specification on ``df``, which needs ``side``. A refused one gets a ``reason``.
+) -> SpecResults:
+    """Check, train and test each specification on ``df``, which needs ``side``.
 
     ``spec_rows`` has ``spec_name``, ``source_column``, ``term_kind`` and ``bands``. A row may make a term
     of one of the ``numeric`` columns, or ask for the ``flags`` of a category.
     """
-    results = []
+    models, refusals = [], {}
     for checked in batched(_check(spec_rows, numeric, flags).toLocalIterator(), SPECS_PER_PASS):
-        results += [_refusal(spec.spec_name, "; ".join(spec.faults)) for spec in checked if spec.faults]
+        refusals |= {spec.spec_name: "; ".join(spec.faults) for spec in checked if spec.faults}
         sound = [spec for spec in checked if not spec.faults]
         specs = [ModelSpec(spec.spec_name, tuple(_terms(spec.terms, flags)), target) for spec in sound]
-        results += map(_result, summarize_designs(df, specs))
-    return report(df.sparkSession, results, _RESULT_SCHEMA)
+        for design in summarize_designs(df, specs):
+            if design.not_finite:
+                refusals[design.spec.name] = f"not finite on some record: {', '.join(design.not_finite)}"
+            else:
+                models.append(design.fitted())
+    return SpecResults(models, refusals)
+
+
+def validate_specs(df: DataFrame, specs: Sequence[ModelSpec], group: str) -> DataFrame:
+    """Each ``spec_name`` with its errors on the folds and on unseen groups. ``df`` needs ``fold``."""
+    rows = [
+        {"spec_name": name, **scores}
+        for some in batched(specs, SPECS_PER_PASS)
+        for name, scores in validation_scores(df, train_with_folds(df, some), group).items()
+    ]
+    return report(df.sparkSession, rows, f"spec_name string, {VALIDATION_COLUMNS}")
 
 
 def _check(spec_rows: DataFrame, numeric: Iterable[str], categories: Iterable[str]) -> DataFrame:
@@ -63,14 +93,3 @@ def _terms(rows: Iterable[Row], flags: Mapping[str, Sequence[Term]]) -> Iterator
             yield from flags[source]
         else:
             yield Term(f"{source}_{kind}{bands or ''}", source, kind, bands)
-
-
-def _result(design: Design) -> tuple:
-    if design.not_finite:
-        return _refusal(design.spec.name, f"not finite on some record: {', '.join(design.not_finite)}")
-    model = design.fitted()
-    return model.name, True, len(model.spec.terms), model.train_rmse, model.test_rmse, None
-
-
-def _refusal(name: str, reason: str) -> tuple:
-    return name, False, None, None, None, reason

@@ -17,13 +17,13 @@ from tierfit.operators.density import histogram
 from tierfit.operators.inference import coefficient_table
 from tierfit.operators.scoring import prediction_interval
 from tierfit.operators.splits import IS_TEST, IS_TRAIN
-from tierfit.operators.training import train_model, with_features
-from tierfit.plans.records import RECORD_KEY, by_tier, split_records
-from tierfit.plans.selection import select_stepwise
-from tierfit.plans.training import tiers_of
+from tierfit.plans.records import RECORD_KEY, by_tier, checked_once, records_identity, split_records
+from tierfit.plans.selection import selected_model
+from tierfit.plans.training import tiers_for_report
 from tierfit.presets import CANDIDATES, FULL, TIERS
 from tierfit.schema import TARGET
 from tierfit.session import side_by_side
+from tierfit.sources.model_store import save_models
 from tierfit.sources.outputs import Output, Version
 
 RESIDUAL_BINS = 40
@@ -35,11 +35,11 @@ _REPORT_SCHEMA = """n_features int, n_train bigint, train_r2 double, residual_sk
 def selected_model_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Select and fit a final model, and sign it off with its residual shape and one look at the test records.
 
-    Publishes its ``coefficients``, its training ``residuals``, their ``histogram`` and their ``qq_points``.
+    Publishes it as a model store, with its ``coefficients``, its training ``residuals``, their ``histogram`` and
+    their ``qq_points``.
     """
-    records = split_records(spark, data_dir)
-    pool = train_model(records, CANDIDATES)
-    model = with_features(pool, "selected", select_stepwise(pool).features)
+    records = checked_once(spark, data_dir, CANDIDATES.sources)
+    model = selected_model(records)
     on_test = prediction_interval(records.where(IS_TEST), model).agg(
         F.avg(F.abs(F.col(TARGET) - F.col("prediction"))).alias("test_mae"),
         F.avg(F.col("obs_high") - F.col("prediction")).alias("give_or_take"),
@@ -51,6 +51,7 @@ def selected_model_report(spark: SparkSession, data_dir: str, out_dir: str | Non
             on_test.first,
             lambda: version.write("coefficients", coefficient_table(spark, [model])),
         )
+        save_models(version, [model], records_identity(spark, data_dir))
     row = {"train_r2": model.fit.r2} | model.scores | shape.asDict() | tested.asDict()
     return report(spark, [row], _REPORT_SCHEMA)
 
@@ -99,7 +100,7 @@ def _fitted(
     spark: SparkSession, data_dir: str, tiers: Sequence[ModelSpec], store_dir: str | None
 ) -> tuple[DataFrame, list[Model]]:
     records = split_records(spark, data_dir)
-    return records.where(IS_TRAIN), tiers_of(records, tiers, store_dir)
+    return records.where(IS_TRAIN), tiers_for_report(records, data_dir, tiers, store_dir)
 
 
 def _residuals(train: DataFrame, model: Model) -> DataFrame:

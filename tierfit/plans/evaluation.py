@@ -15,8 +15,16 @@ from tierfit.model import Model, ModelSpec
 from tierfit.operators import columns, evaluation, holdout, scoring, validation
 from tierfit.operators.splits import IS_TEST
 from tierfit.plans.exploration import coverage, range_table
-from tierfit.plans.records import RECORD_KEY, by_tier, loaded_records, split_records, usable_records, with_folds
-from tierfit.plans.training import tiers_of
+from tierfit.plans.records import (
+    RECORD_KEY,
+    by_tier,
+    checked_once,
+    loaded_records,
+    split_records,
+    usable_records,
+    with_folds,
+)
+from tierfit.plans.training import tiers_for_report
 from tierfit.presets import BENCHMARK_RMSE, COARSE, FULL, MINIMAL, TIERS, tier_named
 from tierfit.schema import DATA_COLUMNS, TARGET
 from tierfit.session import side_by_side
@@ -33,11 +41,11 @@ def tier_accuracy_ladder(
 
     Publishes the ``ladder``, the full tier's ``parity`` values, and the usable records' ``coverage`` and ``ranges``.
     """
-    records = split_records(spark, data_dir)
+    records = checked_once(spark, data_dir, DATA_COLUMNS)
     with Output.of_job(spark, "tier_accuracy_ladder", out_dir).publish() as version:
         ladder, *_ = side_by_side(
             spark,
-            lambda: _write_accuracy(version, records, tiers_of(records, TIERS, store_dir)),
+            lambda: _write_accuracy(version, records, tiers_for_report(records, data_dir, TIERS, store_dir)),
             lambda: version.write("coverage", coverage(records)),
             lambda: version.write("ranges", range_table(records)),
         )
@@ -46,14 +54,17 @@ def tier_accuracy_ladder(
 
 def evaluate_model(spark: SparkSession, data_dir: str, tier: str = "full") -> DataFrame:
     """Give one tier's whole evaluation: test errors, a naive baseline, five folds and unseen countries."""
-    summary = evaluation.evaluate_model(split_records(spark, data_dir), tier_named(tier), "country", RECORD_KEY)
+    spec = tier_named(tier)
+    records = checked_once(spark, data_dir, ["country", *spec.sources])
+    summary = evaluation.evaluate_model(records, spec, "country", RECORD_KEY)
     return summary.withColumnRenamed("baseline_rmse", "baseline_country_mean")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give each tier's errors and R-squared on both sides, to show whether it overfits."""
     records = split_records(spark, data_dir)
-    scored = by_tier(scoring.estimates_by_model(records, tiers_of(records, TIERS, store_dir), ["side"]))
+    models = tiers_for_report(records, data_dir, TIERS, store_dir)
+    scored = by_tier(scoring.estimates_by_model(records, models, ["side"]))
     return validation.regression_metrics(scored, "actual", "prediction", by=["tier", "side"])
 
 
@@ -64,23 +75,22 @@ def kfold_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leave_one_country_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far off the exact-figures and non-sensitive tiers are on each country that they have never seen."""
-    return by_tier(holdout.leave_one_group_out(usable_records(spark, data_dir), [MINIMAL, FULL], "country"))
+    return by_tier(_held_out(spark, data_dir, [MINIMAL, FULL], "country"))
 
 
 def leave_one_country_out_coarse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the banded tier's error on each unseen country, with the band edges also learned without it."""
-    return holdout.leave_one_group_out(usable_records(spark, data_dir), [COARSE], "country").drop("model")
+    return _held_out(spark, data_dir, [COARSE], "country").drop("model")
 
 
 def leave_one_group_out(spark: SparkSession, data_dir: str, group: str = "year") -> DataFrame:
     """Hold out each value of any column in turn, by default each year, for all three tiers."""
-    return by_tier(holdout.leave_one_group_out(usable_records(spark, data_dir), TIERS, group))
+    return by_tier(_held_out(spark, data_dir, TIERS, group))
 
 
 def group_holdout_summary(spark: SparkSession, data_dir: str, tier: str = "full") -> DataFrame:
     """Summarize one tier's errors on unseen countries: mean, median, pooled, and how many are under a year."""
-    per_country = holdout.leave_one_group_out(usable_records(spark, data_dir), [tier_named(tier)], "country")
-    return holdout.group_holdout_summary(per_country)
+    return holdout.group_holdout_summary(_held_out(spark, data_dir, [tier_named(tier)], "country"))
 
 
 def group_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +102,7 @@ def group_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_comparison(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Set the exact-figures tier beside the country-average baseline and the benchmark."""
     records = split_records(spark, data_dir)
-    (model,) = tiers_of(records, [FULL], store_dir)
+    (model,) = tiers_for_report(records, data_dir, [FULL], store_dir)
     return evaluation.benchmark_comparison(records, model, "country", BENCHMARK_RMSE)
 
 
@@ -109,7 +119,7 @@ def parity_table(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 def predict(spark: SparkSession, data_dir: str, tier: str = "full", store_dir: str | None = None) -> DataFrame:
     """Estimate every usable record, of either side, with one tier."""
     records = split_records(spark, data_dir)
-    (model,) = tiers_of(records, [tier_named(tier)], store_dir)
+    (model,) = tiers_for_report(records, data_dir, [tier_named(tier)], store_dir)
     return scoring.predict(records, model).select(*RECORD_KEY, "side", "prediction")
 
 
@@ -155,11 +165,20 @@ def _write_accuracy(version: Version, records: DataFrame, models: Sequence[Model
     return ladder
 
 
+def _held_out(spark: SparkSession, data_dir: str, tiers: Sequence[ModelSpec], group: str) -> DataFrame:
+    # Tiers without bands take only two passes, too few to be worth a checked copy.
+    if any(tier.banded_terms for tier in tiers):
+        records = checked_once(spark, data_dir, [group, *(source for tier in tiers for source in tier.sources)])
+    else:
+        records = usable_records(spark, data_dir)
+    return holdout.leave_one_group_out(records, tiers, group)
+
+
 def _tested(
     spark: SparkSession, data_dir: str, tiers: Sequence[ModelSpec], store_dir: str | None
 ) -> tuple[DataFrame, list[Model]]:
     records = split_records(spark, data_dir)
-    return records.where(IS_TEST), tiers_of(records, tiers, store_dir)
+    return records.where(IS_TEST), tiers_for_report(records, data_dir, tiers, store_dir)
 
 
 def _featured(records: DataFrame, data_dir: str) -> DataFrame:

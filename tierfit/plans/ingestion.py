@@ -7,8 +7,25 @@ from pyspark.sql import functions as F
 
 from tierfit.operators.features import encode_fixed_levels
 from tierfit.operators.merging import unreplaced_rows
-from tierfit.plans.lines import MATCH_KEY, newest_lines, parsed_uploads, require_match_key, write_lines
-from tierfit.plans.records import RECORD_KEY, REJECTED, loaded_records, rejected, usable_with_side
+from tierfit.plans.lines import (
+    MATCH_KEY,
+    newest_files,
+    newest_lines,
+    parsed_uploads,
+    require_match_key,
+    write_as_records,
+    write_file_lines,
+    write_lines,
+)
+from tierfit.plans.records import (
+    PREPARED_FROM,
+    RECORD_KEY,
+    REJECTED,
+    loaded_records,
+    records_identity,
+    rejected,
+    usable_with_side,
+)
 from tierfit.presets import REGION_FLAGS
 from tierfit.schema import DATA_COLUMNS, REGIONS
 from tierfit.session import side_by_side
@@ -27,6 +44,16 @@ def ingest_csv_uploads(spark: SparkSession, data_dir: str, out_dir: str | None =
     return lines.drop("uploaded_at")
 
 
+def load_csv_files(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load a CSV file or folder as keyed records, so that ``out_dir`` can be any study's data folder.
+
+    Publishes them, and a ``quarantine`` of the lines whose fields do not match the header.
+    """
+    with Output.of_job(spark, "load_csv_files", out_dir).publish() as version:
+        lines = write_file_lines(version, csv_path).withColumn("received_at", F.localtimestamp())
+        return write_as_records(version, lines, order_by=list(DATA_COLUMNS))
+
+
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every header spelling in the uploads with its cleaned name, and count the clashes that cleaning causes."""
     return uploads.header_spellings(read_table(spark, data_dir, "csv_uploads"))
@@ -44,10 +71,11 @@ def merge_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     with Output.of_job(spark, "merge_uploads", out_dir).publish() as version:
         lines = write_lines(version, require_match_key(parsed_uploads(spark, data_dir)))
+        files = newest_files(lines)
         stored, uploaded = side_by_side(
             spark,
-            lambda: unreplaced_rows(loaded_records(spark, data_dir), lines, MATCH_KEY, RECORD_KEY),
-            lambda: newest_lines(lines),
+            lambda: unreplaced_rows(loaded_records(spark, data_dir), files, MATCH_KEY, RECORD_KEY),
+            lambda: newest_lines(lines, files),
         )
         kept = stored.selectExpr("'stored' AS origin", "record_id AS source_id", "0 AS line_no", *DATA_COLUMNS)
         added = uploaded.selectExpr("'upload' AS origin", "file_id AS source_id", "line_no", *DATA_COLUMNS)
@@ -65,5 +93,6 @@ def prepare_records(spark: SparkSession, data_dir: str, out_dir: str | None = No
     quarantine = rejected(flagged).withColumn("side", F.lit(REJECTED))
     with Output.of_job(spark, "prepare_records", out_dir).publish() as version:
         version.write_all(records=usable_with_side(flagged), quarantine=quarantine)
+        version.documents[PREPARED_FROM] = records_identity(spark, data_dir)
     both = version.read_together("records", "quarantine").fillna({"failed_columns": ""})
     return both.select(*RECORD_KEY, "side", "failed_columns", *(flag.name for flag in REGION_FLAGS))

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierfit.operators.merging import newest_rows
-from tierfit.schema import DATA_COLUMNS
+from tierfit.frames import project
+from tierfit.operators.merging import newest_rows, newest_versions
+from tierfit.operators.ordering import with_row_number
+from tierfit.plans.records import LOADED
+from tierfit.schema import DATA_COLUMNS, TABLES
+from tierfit.sources import csv_files
 from tierfit.sources.outputs import Version
 from tierfit.sources.tables import read_table
 from tierfit.sources.uploads import QUARANTINE_COLUMNS, parse_uploads
@@ -15,6 +21,8 @@ LINE_KEY = ("file_id", "line_no")
 MATCH_KEY = ("country", "year")
 LINE_COLUMNS = (*LINE_KEY, "uploaded_at", *DATA_COLUMNS)
 
+_FILE_ORDER = ("uploaded_at", "file_id")
+
 
 def parsed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded line read as a record, with the ``reason`` if it is refused."""
@@ -27,9 +35,14 @@ def require_match_key(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", F.coalesce("reason", unmatchable))
 
 
-def newest_lines(lines: DataFrame) -> DataFrame:
-    """For each country and year, the lines of the last file uploaded."""
-    return newest_rows(lines, MATCH_KEY, ("uploaded_at", "file_id"), LINE_KEY)
+def newest_files(lines: DataFrame) -> DataFrame:
+    """One row for each country and year, which names the last file uploaded for it."""
+    return newest_versions(lines, MATCH_KEY, _FILE_ORDER)
+
+
+def newest_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """For each country and year, the lines of the last file uploaded. ``files`` may hold their ``newest_files``."""
+    return newest_rows(lines, MATCH_KEY, _FILE_ORDER, LINE_KEY, files)
 
 
 def unless_refused(table: str) -> Column:
@@ -42,3 +55,18 @@ def write_lines(version: Version, parsed: DataFrame) -> DataFrame:
     tables = {"lines": LINE_COLUMNS, "quarantine": QUARANTINE_COLUMNS}
     version.write_split("parsed", parsed, unless_refused("lines"), tables)
     return version.read("lines")
+
+
+def write_file_lines(version: Version, csv_path: str) -> DataFrame:
+    """``write_lines`` for CSV files on a file system."""
+    tables = {"lines": list(DATA_COLUMNS), "quarantine": csv_files.QUARANTINE_COLUMNS}
+    parsed = csv_files.read_typed_csv(version.spark, csv_path, DATA_COLUMNS)
+    version.write_split("parsed", parsed, unless_refused("lines"), tables)
+    return version.read("lines")
+
+
+def write_as_records(version: Version, lines: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Write lines that have a ``received_at`` as the version's loaded records, with ids in the given order."""
+    numbered, _ = with_row_number(lines, order_by, "record_id")
+    version.write(LOADED, project(numbered, dict.fromkeys([*TABLES[LOADED], *lines.columns])))
+    return version.read(LOADED)

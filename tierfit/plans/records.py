@@ -1,29 +1,41 @@
 """The country-year records at each stage that jobs start from: loaded, usable, split and folded.
 
 Jobs that need only usable records also accept the ``out_dir`` of ``prepare_records`` as their ``data_dir``.
-They then skip the checks and the hashing, and read only the columns that they use.
+They then skip the checks and the hashing, and read only the columns that they use. Any job on records also
+accepts the ``out_dir`` of one that loads CSV text as keyed records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierfit.frames import project, written
 from tierfit.operators.checks import keep_failing, keep_passing, with_failed_columns
 from tierfit.operators.splits import IS_TRAIN, kfold_assign, train_test_split
 from tierfit.presets import RECORD_RULES
-from tierfit.sources.outputs import Output
-from tierfit.sources.tables import read_table
+from tierfit.schema import TARGET
+from tierfit.sources.outputs import Output, Version
+from tierfit.sources.tables import read_table, table_identity
 
 RECORD_KEY = ("record_id",)
 REJECTED = "rejected"
+LOADED = "country_years"
+PREPARED_FROM = "prepared_from"
 
 
 def loaded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record as it was loaded, unchecked."""
-    return read_table(spark, data_dir, "country_years")
+    loaded = _published(spark, data_dir, LOADED)
+    return loaded.read(LOADED) if loaded else read_table(spark, data_dir, LOADED)
+
+
+def records_identity(spark: SparkSession, data_dir: str) -> str:
+    """A text that is the same for a table and the records prepared from it, and differs for any other."""
+    version = Output(spark, data_dir).latest()
+    return version.documents.get(PREPARED_FROM, version.name) if version else table_identity(spark, data_dir, LOADED)
 
 
 def usable_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +45,20 @@ def usable_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable records with their ``side``."""
-    prepared = Output(spark, data_dir).latest()
+    prepared = _published(spark, data_dir, "records")
     return prepared.read("records") if prepared else usable_with_side(loaded_records(spark, data_dir))
 
 
+def checked_once(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> DataFrame:
+    """The key, the side, the target and some columns of ``split_records``, for a job that makes many passes.
+
+    Every pass over the loaded records reads all their columns to repeat the checks. So unless they are already
+    prepared, these few columns are first written to the shared folder, from where each pass reads only its own.
+    """
+    records = project(split_records(spark, data_dir), dict.fromkeys([*RECORD_KEY, "side", TARGET, *columns]))
+    return records if _published(spark, data_dir, "records") else written(records, "checked_records")
+
+
 def train_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that models learn from."""
     return split_records(spark, data_dir).where(IS_TRAIN)
@@ -66,3 +88,8 @@ def rejected(records: DataFrame) -> DataFrame:
 def by_tier(df: DataFrame) -> DataFrame:
     """A report per ``model`` as one per ``tier``."""
     return df.withColumnRenamed("model", "tier")
+
+
+def _published(spark: SparkSession, folder: str, table: str) -> Version | None:
+    version = Output(spark, folder).latest()
+    return version if version and table in version.tables else None

@@ -17,8 +17,10 @@ from tierfit.operators.training import summarize_designs, train_model, train_mod
 from tierfit.plans.records import RECORD_KEY, split_records
 from tierfit.presets import BASIC, BASIC_CANDIDATES, CANDIDATES, COARSE, FULL, MINIMAL, coarse_tier
 from tierfit.schema import TARGET
-from tierfit.sources.outputs import Output
+from tierfit.sources.outputs import Output, Version
 
+# The name under which the chosen model is stored.
+SELECTED = "selected"
 # Candidates that repeat another one, and the region flags that are tried again after pruning.
 DROPPED_BY_HAND = ("infant_deaths", "diphtheria", "thinness_five_nine_years")
 RESTORED_REGIONS = ("region_asia", "region_middle_east", "region_north_america", "region_rest_of_europe")
@@ -61,22 +63,8 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, out_dir: str | None
     Publishes the ``stepwise_steps``, the ``vif_drops`` and the ``stepwise_coefficients``.
     """
     pool = _all_candidates(spark, data_dir)
-    chosen = select_stepwise(pool)
-    pruning = selection.vif_prune(pool.train, sorted(chosen.features))
     with Output.of_job(spark, "compare_feature_sets", out_dir).publish() as version:
-        version.write_all(
-            stepwise_steps=chosen.table(spark),
-            vif_drops=pruning.table(spark),
-            stepwise_coefficients=coefficient_table(spark, [with_features(pool, "stepwise", chosen.features)]),
-        )
-    sets = {
-        "all": CANDIDATES.features,
-        "stepwise": chosen.features,
-        "manual": _candidates_without(*DROPPED_BY_HAND),
-        "vif": pruning.kept,
-        "vif_regions": [*pruning.kept, *RESTORED_REGIONS],
-    }
-    return selection.compare_feature_sets(spark, pool, sets)
+        return write_selection_study(version, pool, select_stepwise(pool))
 
 
 def compare_recipes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -156,6 +144,30 @@ def select_stepwise(pool: Model) -> selection.Selection:
     return selection.stepwise_selection(pool.train, pool.spec.features, pool.spec.target)
 
 
+def selected_model(records: DataFrame) -> Model:
+    """The fit of the candidates that stepwise selection ends with."""
+    pool = train_model(records, CANDIDATES)
+    return with_features(pool, SELECTED, select_stepwise(pool).features)
+
+
+def write_selection_study(version: Version, pool: Model, chosen: selection.Selection) -> DataFrame:
+    """Prune the chosen candidates, write every step on the way, and compare the five input sets."""
+    spark, pruning = version.spark, selection.vif_prune(pool.train, sorted(chosen.features))
+    version.write_all(
+        stepwise_steps=chosen.table(spark),
+        vif_drops=pruning.table(spark),
+        stepwise_coefficients=coefficient_table(spark, [with_features(pool, "stepwise", chosen.features)]),
+    )
+    sets = {
+        "all": CANDIDATES.features,
+        "stepwise": chosen.features,
+        "manual": _candidates_without(*DROPPED_BY_HAND),
+        "vif": pruning.kept,
+        "vif_regions": [*pruning.kept, *RESTORED_REGIONS],
+    }
+    return selection.compare_feature_sets(spark, pool, sets)
+
+
 def _all_candidates(spark: SparkSession, data_dir: str) -> Model:
     return train_model(split_records(spark, data_dir), CANDIDATES)
 

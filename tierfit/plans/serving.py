@@ -8,18 +8,18 @@ form's defaults and limits. Given both, scoring reads no country-year record.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierfit.frames import project, report
+from tierfit.frames import frozen, project, report
 from tierfit.functions.numeric import root_mean_square
 from tierfit.model import Edges
 from tierfit.operators import banding, forms, requests
 from tierfit.operators.checks import Rule
 from tierfit.operators.joins import lookup_join
-from tierfit.operators.quantiles import ValueRange, column_ranges
+from tierfit.operators.quantiles import Quantiles, ValueRange, column_ranges
 from tierfit.operators.scoring import with_estimates
 from tierfit.plans.lines import LINE_KEY, MATCH_KEY, parsed_uploads, unless_refused
 from tierfit.plans.records import train_records, usable_records
@@ -130,7 +130,7 @@ def disclosure_projection(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Publishes one table per tier with only that tier's columns, and the ids of the ``unrouted`` requests.
     """
-    stripped = requests.disclosure_projection(_requests(spark, data_dir), QUESTIONNAIRE, REQUEST_KEY)
+    stripped = frozen(requests.disclosure_projection(_requests(spark, data_dir), QUESTIONNAIRE, REQUEST_KEY))
     extracts = {
         tier.name: project(stripped.where(F.col("tier") == tier.name), [*REQUEST_KEY, "tier", *tier.answers])
         for tier in TIERS
@@ -171,7 +171,7 @@ def validate_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_decode(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Show the typical figure that stands for each band disclosed in a request for the banded tier."""
-    medians = stored_tiers(spark, data_dir, store_dir)[COARSE.name].band_medians
+    medians = _band_medians(spark, data_dir, store_dir)
     routed = requests.route_consent(_requests(spark, data_dir), QUESTIONNAIRE).where(F.col("tier") == COARSE.name)
     bands = requests.validate_numeric(routed.select(*REQUEST_KEY, *ASKED_BANDS), {}, QUESTIONNAIRE.bands)
     return banding.band_decode(bands, medians).select(*REQUEST_KEY, *SENSITIVE_MEASURES)
@@ -221,6 +221,14 @@ def _band_edges(spark: SparkSession, data_dir: str, store_dir: str | None) -> Ed
     return stored_tiers(spark, data_dir, store_dir)[COARSE.name].edges
 
 
+def _band_medians(spark: SparkSession, data_dir: str, store_dir: str | None) -> Mapping[str, Sequence[float]]:
+    if store_dir is None:
+        wanted = (Quantiles(term.source, term.bands) for term in COARSE.banded_terms)
+        learned = banding.learn_bands(train_records(spark, data_dir), wanted)
+        return {request.column: bands.medians for request, bands in learned.items()}
+    return stored_tiers(spark, data_dir, store_dir)[COARSE.name].band_medians
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "console_requests")
 

@@ -13,15 +13,23 @@ from pyspark.sql import functions as F
 from tierfit.frames import project, report
 from tierfit.model import Model, ModelSpec
 from tierfit.operators import inference, penalized, training
-from tierfit.operators.spec_tables import train_spec_table
+from tierfit.operators.spec_tables import SpecResults, train_spec_table, validate_specs
 from tierfit.operators.splits import IS_TRAIN
 from tierfit.plans.ingestion import merge_uploads
-from tierfit.plans.lines import MATCH_KEY, parsed_uploads, write_lines
-from tierfit.plans.records import by_tier, rejected, split_records, train_records, usable_with_side, with_folds
+from tierfit.plans.lines import MATCH_KEY, parsed_uploads, write_file_lines, write_lines
+from tierfit.plans.records import (
+    by_tier,
+    checked_once,
+    records_identity,
+    rejected,
+    split_records,
+    train_records,
+    usable_with_side,
+    with_folds,
+)
 from tierfit.presets import BASIC, CANDIDATES, COARSE, MINIMAL, REGION_FLAGS, TIERS
-from tierfit.schema import DATA_COLUMNS, NUMERIC_INPUTS, TARGET
+from tierfit.schema import NUMERIC_INPUTS, TARGET
 from tierfit.session import output_folder, side_by_side
-from tierfit.sources.csv_files import read_typed_csv
 from tierfit.sources.model_store import load_models, save_models
 from tierfit.sources.outputs import Output, Version
 from tierfit.sources.tables import read_table
@@ -33,7 +41,7 @@ def train_tiers(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Train the three disclosure tiers and publish them as a model store; give their coefficients and test errors."""
     with Output.of_job(spark, "train_tiers", out_dir).publish() as version:
         models = tiers_of(split_records(spark, data_dir))
-        save_models(version, models)
+        save_models(version, models, records_identity(spark, data_dir))
     rows = [
         (model.name, term, coefficient, model.test_rmse)
         for model in models
@@ -52,10 +60,12 @@ def train_tiers_from_csv(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def train_tiers_from_files(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
-    """Go from a CSV file or folder of any size on the file system to a model store in one run."""
+    """Go from a CSV file or folder of any size on the file system to a model store in one run.
+
+    It publishes the same tables as ``train_tiers_from_csv``.
+    """
     with Output.of_job(spark, "train_tiers_from_files", out_dir).publish() as version:
-        version.write("lines", read_typed_csv(spark, csv_path, DATA_COLUMNS))
-        return _train_on_lines(version, version.read("lines"))
+        return _train_on_lines(version, write_file_lines(version, csv_path))
 
 
 def train_tiers_after_merge(
@@ -75,17 +85,17 @@ def train_tiers_after_merge(
 
 def coefficient_table(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give every coefficient of the three tiers with its standard error, significance and 95% interval."""
-    return by_tier(inference.coefficient_table(spark, stored_tiers(spark, data_dir, store_dir).values()))
+    return by_tier(inference.coefficient_table(spark, _described_tiers(spark, data_dir, store_dir)))
 
 
 def fit_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Summarize how well each tier fits its training records."""
-    return by_tier(inference.fit_summary(spark, stored_tiers(spark, data_dir, store_dir).values()))
+    return by_tier(inference.fit_summary(spark, _described_tiers(spark, data_dir, store_dir)))
 
 
 def weakest_feature(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Name the input that each tier leans on least, with its p-value."""
-    models = stored_tiers(spark, data_dir, store_dir).values()
+    models = _described_tiers(spark, data_dir, store_dir)
     rows = [(model.name, *inference.weakest_feature(model.fit)) for model in models]
     return report(spark, rows, "tier string, term string, p_value double")
 
@@ -123,15 +133,29 @@ def lasso_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_custom_specs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check, train and test every model defined in ``model_specs``.
+    """Check, train and test every model defined in ``model_specs``, and publish the valid ones as a model store.
 
     The published ``results`` also give the reason for each refusal.
     """
-    specs, records = read_table(spark, data_dir, "model_specs"), split_records(spark, data_dir)
-    results = train_spec_table(specs, records, TARGET, NUMERIC_INPUTS, {"region": REGION_FLAGS})
+    trained = _trained_specs(split_records(spark, data_dir), data_dir)
     with Output.of_job(spark, "train_custom_specs", out_dir).publish() as version:
-        version.write("results", results)
-    return results.drop("reason")
+        version.write("results", trained.table(spark))
+        save_models(version, trained.models, records_identity(spark, data_dir))
+    return trained.table(spark).drop("reason")
+
+
+def cross_validate_custom_specs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate every valid model of ``model_specs`` on five folds and on each unseen country, relearning its bands.
+
+    Publishes that ``comparison``, and the ``refused`` specifications with their reasons.
+    """
+    records = checked_once(spark, data_dir, ["country", "region", *NUMERIC_INPUTS])
+    trained, folded = side_by_side(spark, lambda: _trained_specs(records, data_dir), lambda: with_folds(records))
+    comparison = validate_specs(folded, [model.spec for model in trained.models], "country")
+    with Output.of_job(spark, "cross_validate_custom_specs", out_dir).publish() as version:
+        refused = report(spark, trained.refusals.items(), "spec_name string, reason string")
+        version.write_all(comparison=comparison, refused=refused)
+    return comparison
 
 
 def stored_tiers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> dict[str, Model]:
@@ -142,10 +166,33 @@ def stored_tiers(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     return load_models(spark, store_dir, TIERS)
 
 
-def tiers_of(records: DataFrame, tiers: Sequence[ModelSpec] = TIERS, store_dir: str | None = None) -> list[Model]:
-    """The models of split records: trained now, or loaded from the store of a run on the same records."""
-    models = load_models(records.sparkSession, store_dir, tiers) if store_dir else training.train_models(records, tiers)
-    return list(models.values())
+def tiers_of(records: DataFrame, tiers: Sequence[ModelSpec] = TIERS) -> list[Model]:
+    """The models of split records, trained now."""
+    return list(training.train_models(records, tiers).values())
+
+
+def tiers_for_report(
+    records: DataFrame, data_dir: str, tiers: Sequence[ModelSpec], store_dir: str | None
+) -> list[Model]:
+    """The models of the split records of ``data_dir``: trained now, or loaded from a store.
+
+    A report sets a model's stored errors beside figures from the records, so a store of other records is refused.
+    """
+    if store_dir is None:
+        return tiers_of(records, tiers)
+    spark = records.sparkSession
+    return list(load_models(spark, store_dir, tiers, records_identity(spark, data_dir)).values())
+
+
+def _described_tiers(spark: SparkSession, data_dir: str, store_dir: str | None) -> list[Model]:
+    if store_dir is None:
+        return tiers_of(split_records(spark, data_dir))
+    return list(load_models(spark, store_dir, TIERS).values())
+
+
+def _trained_specs(records: DataFrame, data_dir: str) -> SpecResults:
+    specs = read_table(records.sparkSession, data_dir, "model_specs")
+    return train_spec_table(specs, records, TARGET, NUMERIC_INPUTS, {"region": REGION_FLAGS})
 
 
 def _train_on_lines(version: Version, lines: DataFrame, split_by: Sequence[str] = MATCH_KEY) -> DataFrame:

@@ -1,36 +1,93 @@
-"""CSV files on a file system."""
+"""CSV files on a file system. They are split between tasks by line, so a field may not span lines."""
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierfit.frames import project
-from tierfit.functions.sql import ref
-from tierfit.operators.columns import normalize_column_names
-from tierfit.sources.tables import require_columns
+from tierfit.functions import text
+from tierfit.operators.columns import clean_names
+from tierfit.sources.tables import SchemaError
 from tierfit.sources.uploads import as_type, unless_null_marker
 
+QUARANTINE_COLUMNS = ("file", "reason", "line")
 
-def csv_scan(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, infer_types: bool = True
-) -> DataFrame:
-    """Read CSV files that have a header. Without a schema, types are inferred in an extra pass.
+# The types that can be inferred, each wider than the one before.
+_TYPES = ("int", "bigint", "double", "string")
+_INFINITY = r"(?i)\A *+[+-]?inf(?:inity)? *+\z"
+# Two non-characters, which no text holds.
+_NO_SEPARATOR = "\ufffe\uffff"
 
-    Files are split between tasks by line, so a field may not span lines.
+
+def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read CSV files that have the same header. Missing-value markers such as ``NA`` are null in any column.
+
+    Without a schema, an extra pass finds the narrowest type that fits all of each column's values. A line whose
+    fields do not match the header is an error; ``read_typed_csv`` sets such lines aside instead.
     """
-    return spark.read.csv(path, schema=schema, header=True, inferSchema=infer_types, escape='"', enforceSchema=False)
+    names, lines = _read_lines(spark, path)
+    fault = F.raise_error(F.concat_ws(": ", *QUARANTINE_COLUMNS))
+    rows = lines.select(F.when(F.isnull("reason"), F.col("fields")).otherwise(fault).alias("fields"))
+    if schema is None:
+        kinds = _inferred_types(rows, len(names))
+    else:
+        struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        if [name.lower() for name in struct.names] != [name.lower() for name in names]:
+            raise SchemaError(f"{path} has the columns {', '.join(names)}, not those of the schema")
+        names, kinds = struct.names, [field.dataType for field in struct]
+    return rows.select(*(_field(at).cast(kind).alias(name) for at, (name, kind) in enumerate(zip(names, kinds))))
 
 
 def read_typed_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """The declared columns of CSV files, matched by cleaned name in any case and order.
 
-    A field that is not of its column's type becomes null, so the record checks reject its line.
+    Each ``line`` also comes with its ``file``. One that is badly quoted or has too many or too few fields has a
+    ``reason`` and no values. A field that is not of its column's type becomes null, so the record checks reject it.
+    """
+    names, lines = _read_lines(spark, path)
+    names = clean_names([name.lower() for name in names])
+    if absent := [f"{column} is absent" for column in columns if column not in names]:
+        raise SchemaError(f"{path} does not fit its schema: {'; '.join(absent)}")
+    typed = {column: as_type(_field(names.index(column)), kind) for column, kind in columns.items()}
+    return project(lines, QUARANTINE_COLUMNS, typed)
+
+
+def _read_lines(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header's names, and each line with its ``fields`` or else the ``reason`` why it has none.
+
+    Spark's reader checks and skips the header of every file. It would cut or pad a line to fit the header
+    without a word, so it is asked for whole lines.
     """
-    texts = normalize_column_names(csv_scan(spark, path, infer_types=False))
-    texts = texts.toDF(*(column.lower() for column in texts.columns))
-    require_columns(texts, dict.fromkeys(columns, "string"), path)
-    typed = {column: as_type(unless_null_marker(ref(column)), kind) for column, kind in columns.items()}
-    return project(texts, [], typed)
+    whole = spark.read.csv(path, header=True, enforceSchema=False, sep=_NO_SEPARATOR, quote="")
+    if not whole.columns:
+        raise SchemaError(f"{path} has no header")
+    names = next(csv.reader(whole.columns))
+    lines = whole.toDF("line").withColumn("file", F.col("_metadata.file_path"))
+    split = lines.withColumn("fields", text.csv_fields(F.col("line")))
+    reason = F.when(F.isnull("fields"), "bad_quoting").when(F.size("fields") != len(names), "wrong_field_count")
+    fields = F.when(F.isnull("reason"), F.transform("fields", unless_null_marker))
+    return names, split.withColumn("reason", reason).withColumn("fields", fields)
+
+
+def _inferred_types(rows: DataFrame, width: int) -> list[str]:
+    """The narrowest type of each column; text for one without any value."""
+    field = F.col("field")
+    is_decimal = text.decimal_number(field).isNotNull() | field.rlike(_INFINITY)
+    narrowest = (
+        F.when(text.whole_number(field, "int").isNotNull(), _TYPES.index("int"))
+        .when(text.whole_number(field, "bigint").isNotNull(), _TYPES.index("bigint"))
+        .when(is_decimal, _TYPES.index("double"))
+        .otherwise(_TYPES.index("string"))
+    )
+    values = rows.select(F.posexplode("fields").alias("position", "field")).where(field.isNotNull())
+    widest = dict(values.groupBy("position").agg(F.max(narrowest)).collect())
+    return [_TYPES[widest.get(position, -1)] for position in range(width)]
+
+
+def _field(position: int) -> Column:
+    return F.col("fields")[position]

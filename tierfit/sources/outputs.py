@@ -1,8 +1,8 @@
 """Publishing a job's tables together, so that readers never see half a run.
 
 Every run writes Parquet into a folder of its own, ``<root>/<number>-<token>/``, and puts a manifest
-there last. Readers take the highest-numbered folder that has a manifest. Nothing is overwritten or
-removed: a stopped run leaves the previous version in place, and a rerun repeats no row.
+there last. Readers take the highest-numbered folder that has a manifest. Nothing is overwritten:
+a stopped run leaves the previous version in place, and a rerun repeats no row.
 """
 
 from __future__ import annotations
@@ -10,10 +10,11 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,11 @@ from pyspark.sql.types import StructType
 from tierfit.frames import project, report, union_all
 from tierfit.functions.sql import ref
 from tierfit.session import output_folder, side_by_side
+from tierfit.sources.files import Files
+
+PARTS_PER_MERGE = 4
+# An older part joins a merge if it is at most this many times the size of all the newer ones.
+_LIKE_SIZE = 1.25
 
 _MANIFEST = "_manifest.json"
 _VERSION_FOLDER = re.compile(r"(\d{10})-[0-9a-f]{8}")
@@ -47,11 +53,27 @@ class Version:
     def write(self, table: str, df: DataFrame) -> None:
         """Write ``df`` as one table."""
         df.write.parquet(f"{self.path}/{table}")
-        self._record(table, df.schema, {self.name: f"{self.name}/{table}"})
+        self._record(table, df.schema, [f"{self.name}/{table}"])
+
+    def extend(
+        self, table: str, previous: Version | None, compact: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Make a table that was just written the newest part of that of ``previous``, whose parts are not copied.
 
-    def write_partitioned(self, table: str, df: DataFrame, column: str) -> None:
-        """Write ``df`` as a table with one partition per value of ``column``, which is not read back."""
-        self._record(table, df.drop(column).schema, self._write_partitions(table, df, column))
+        The newest parts are merged, through ``compact``, whenever ``PARTS_PER_MERGE`` of them are of like size.
+        So the number of parts, and the number of times that a row is rewritten, grow only logarithmically.
+        """
+        entry, files = self.tables[table], Files(self.spark, self.root)
+        folders = entry["folders"] = [*(previous.tables[table]["folders"] if previous else ()), *entry["folders"]]
+        alike, total = [], 0
+        for folder in reversed(folders):
+            if (size := files.size(folder)) > _LIKE_SIZE * total > 0:
+                break
+            alike, total = [folder, *alike], total + size
+        if len(alike) >= PARTS_PER_MERGE:
+            rows = self._read(entry["schema"], alike)
+            (compact(rows) if compact else rows).hint("rebalance").write.parquet(f"{self.path}/{table}_merged")
+            entry["folders"] = [*folders[: -len(alike)], f"{self.name}/{table}_merged"]
 
     def write_all(self, **tables: DataFrame) -> None:
         """Write several independent tables at once."""
@@ -71,23 +93,13 @@ class Version:
         written = self._write_partitions(folder, project(routed, [_DESTINATION], values), _DESTINATION)
         for table, columns in tables.items():
             schema = StructType([df.schema[column] for column in columns])
-            self._record(table, schema, {self.name: written[table]} if table in written else {})
-
-    def carry_over(self, previous: Version, *tables: str) -> None:
-        """Let written tables keep their rows of ``previous``, uncopied, except in partitions written anew."""
-        for table in tables:
-            self.tables[table]["folders"] = previous.tables[table]["folders"] | self.tables[table]["folders"]
+            self._record(table, schema, [written[table]] if table in written else [])
 
-    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """Read a table back, or only some of its partitions."""
+    def read(self, table: str) -> DataFrame:
+        """Read a table back."""
         if table not in self.tables:
             raise LookupError(f"{self.path} holds no table named {table!r}")
-        entry = self.tables[table]
-        folders = [folder for key, folder in entry["folders"].items() if partitions is None or key in partitions]
-        schema = StructType.fromJson(entry["schema"])
-        if not folders:
-            return report(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+        return self._read(**self.tables[table])
 
     def read_together(self, *tables: str) -> DataFrame:
         """The rows of several tables, with nulls for the columns that a table lacks."""
@@ -95,10 +107,14 @@ class Version:
 
     def _write_partitions(self, folder: str, df: DataFrame, column: str) -> dict[str, str]:
         df.write.parquet(f"{self.path}/{folder}", partitionBy=column)
-        names, prefix = _Files(self.spark, f"{self.path}/{folder}").names(), f"{column}="
+        names, prefix = Files(self.spark, f"{self.path}/{folder}").names(), f"{column}="
         return {name.removeprefix(prefix): f"{self.name}/{folder}/{name}" for name in names if name.startswith(prefix)}
 
-    def _record(self, table: str, schema: StructType, folders: dict[str, str]) -> None:
+    def _read(self, schema: dict, folders: Sequence[str]) -> DataFrame:
+        struct, paths = StructType.fromJson(schema), [f"{self.root}/{folder}" for folder in folders]
+        return self.spark.read.schema(struct).parquet(*paths) if paths else report(self.spark, [], struct)
+
+    def _record(self, table: str, schema: StructType, folders: list[str]) -> None:
         self.tables[table] = {"folders": folders, "schema": schema.jsonValue()}
 
 
@@ -108,7 +124,8 @@ class Output:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._files = _Files(spark, self.root)
+        self._files = Files(spark, self.root)
+        self._made_here: set[str] = set()
 
     @classmethod
     def of_job(cls, spark: SparkSession, job: str, out_dir: str | None = None) -> Output:
@@ -117,11 +134,7 @@ class Output:
 
     def latest(self) -> Version | None:
         """The newest complete version, if there is one."""
-        for folder in reversed(self._version_folders()):
-            if self._files.exists(f"{folder}/{_MANIFEST}"):
-                manifest = json.loads(self._files.read(f"{folder}/{_MANIFEST}"))
-                return Version(self.spark, self.root, folder, manifest["tables"], manifest["documents"])
-        return None
+        return next(self._newest_first(), None)
 
     def read(self, table: str) -> DataFrame:
         """A table of the newest complete version."""
@@ -139,44 +152,27 @@ class Output:
         yield version
         manifest = {"tables": version.tables, "documents": version.documents}
         self._files.write(f"{folder}/{_MANIFEST}", json.dumps(manifest, allow_nan=False))
+        self._made_here.add(folder)
+
+    def obsolete(self, keep: int) -> list[str]:
+        """The older folders that none of the ``keep`` newest versions reads from. They are safe to delete."""
+        kept = list(islice(self._newest_first(), max(keep, 1)))
+        parts = (folder for version in kept for table in version.tables.values() for folder in table["folders"])
+        needed = {folder.partition("/")[0] for folder in parts}
+        return [name for name in self._version_folders() if kept and name < kept[-1].name and name not in needed]
+
+    def expire_own(self, keep: int) -> None:
+        """Delete the ``obsolete`` folders that this very object published. Those of other runs are left alone."""
+        if len(self._made_here) > keep:
+            for folder in self._made_here.intersection(self.obsolete(keep)):
+                self._files.remove(folder)
+                self._made_here.remove(folder)
+
+    def _newest_first(self) -> Iterator[Version]:
+        for folder in reversed(self._version_folders()):
+            if self._files.exists(f"{folder}/{_MANIFEST}"):
+                manifest = json.loads(self._files.read(f"{folder}/{_MANIFEST}"))
+                yield Version(self.spark, self.root, folder, manifest["tables"], manifest["documents"])
 
     def _version_folders(self) -> list[str]:
         return sorted(name for name in self._files.names() if _VERSION_FOLDER.fullmatch(name))
-
-
-class _Files:
-    """Small files under one folder, through the session's Hadoop file system."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._path_type(root)
-        self._system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-    def names(self) -> list[str]:
-        if not self._system.exists(self._root):
-            return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._root)]
-
-    def exists(self, name: str) -> bool:
-        return self._system.exists(self._path(name))
-
-    def read(self, name: str) -> str:
-        stream = self._system.open(self._path(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write(self, name: str, content: str) -> None:
-        """Make the file appear whole or not at all."""
-        draft = self._path(f"{name}.draft")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(content.encode())
-        finally:
-            stream.close()
-        if not self._system.rename(draft, self._path(name)):
-            raise OSError(f"Could not publish {self._path(name).toString()}")
-
-    def _path(self, name: str) -> Any:
-        return self._path_type(self._root, name)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierfit.schema import TABLES
+from tierfit.sources.files import Files
 
 
 class SchemaError(ValueError):
@@ -31,10 +33,21 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return require_columns(spark.read.parquet(f"{data_dir}/{table}.parquet"), TABLES[table], table)
 
 
+def table_identity(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A digest of the names and the total size of the table's files. It survives a copy, but no added file."""
+    path = f"{data_dir}/{table}.parquet"
+    names = sorted(file.rpartition("/")[2] for file in spark.read.schema(_declared(table)).parquet(path).inputFiles())
+    return hashlib.sha256(repr((names, Files(spark, data_dir).size(f"{table}.parquet"))).encode()).hexdigest()
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the table as a stream with its declared schema. Files added to its folder are new rows."""
-    reader = spark.readStream.schema(", ".join(f"{column} {kind}" for column, kind in TABLES[table].items()))
+    reader = spark.readStream.schema(_declared(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a single file, but takes a pattern that matches one.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+
+
+def _declared(table: str) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in TABLES[table].items())

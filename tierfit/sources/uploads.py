@@ -1,12 +1,12 @@
 """CSV files that arrive as rows of a table: ``file_id``, ``uploaded_at`` and the whole ``csv_text``.
 
-Files are cut into slices of lines, which are spread over the cluster before anything is parsed. So
-neither one very long file nor a table with few row groups holds up a stage.
+A file is parsed by the task that reads it. Only a long one is first cut into slices of lines, which are
+spread over the cluster so that it holds up no stage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ NULL_MARKERS = ("", "NA", "N/A", "NaN")
 
 QUARANTINE_COLUMNS = ("file_id", "line_no", "reason", "line")
 
+LONG_FILE_BYTES = 1 << 17
+
 _BYTE_ORDER_MARK = "\ufeff"
 _LINES_PER_SLICE = 256
 
@@ -56,7 +58,7 @@ def parse_uploads(uploads: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         .when(~names.eqNullSafe(F.lit([column.lower() for column in columns])), "unknown_header")
     )
     is_refused = F.col("file_fault").isNotNull()
-    slices = _slices(uploads, keep=["uploaded_at"]).withColumn("file_fault", file_fault)
+    slices = _slices(_with_header(uploads).withColumn("file_fault", file_fault), only_header=is_refused)
     lines = _lines(slices, wanted=F.when(_is_header(), is_refused).otherwise(~is_refused & (F.col("line") != "")))
 
     # One pattern vouches for nearly every line, so that only the others are checked field by field.
@@ -82,7 +84,8 @@ def header_spellings(uploads: DataFrame) -> DataFrame:
     uses_in_header = F.count("*").over(Window.partitionBy("header", "clean_name"))
     n_files = F.col("count")
     return (
-        uploads.groupBy(F.substring_index(_plain_text(), "\n", 1).alias("header"))
+        _with_header(uploads)
+        .groupBy("header")
         .count()
         .withColumn("raw_name", F.explode(_raw_names()))
         .withColumn("clean_name", text.clean_name(F.col("raw_name")))
@@ -95,7 +98,7 @@ def header_spellings(uploads: DataFrame) -> DataFrame:
 
 def infer_column_types(uploads: DataFrame) -> DataFrame:
     """The narrowest of bigint, double and string that fits each column of each file, over all its lines."""
-    lines = _lines(_slices(uploads), wanted=F.col("line") != "")
+    lines = _lines(_slices(_with_header(uploads), only_header=F.lit(False)), wanted=F.col("line") != "")
     full_line = F.when(F.size("fields") == F.size("names"), F.col("fields"))
     field = F.col("field")
     kind_of_field = (
@@ -148,17 +151,22 @@ def _is_header() -> Column:
     return F.col("line_no") == 1
 
 
-def _slices(uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per slice of ``lines``, with its file's ``header`` and cleaned ``names``. A null file has one too."""
+def _with_header(uploads: DataFrame) -> DataFrame:
+    """Add each file's ``header`` and its cleaned ``names``."""
+    headed = uploads.withColumn("header", F.substring_index(_plain_text(), "\n", 1))
+    return headed.withColumn("names", F.transform(_raw_names(), text.clean_name))
+
+
+def _slices(files: DataFrame, only_header: Column) -> DataFrame:
+    """One row per slice of a file's ``lines``. A short file is one slice, as is the header where that is enough."""
+    lines = F.split(F.when(only_header, F.col("header")).otherwise(_plain_text()), "\n")
+    is_long = F.when(F.octet_length("csv_text") > LONG_FILE_BYTES, ~only_header).otherwise(False)
+    short, long = (files.where(wanted).withColumn("lines", lines).drop("csv_text") for wanted in (~is_long, is_long))
+
     starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(_LINES_PER_SLICE))
-    slices = F.transform(starts, lambda start: F.slice("lines", start, _LINES_PER_SLICE))
-    return (
-        uploads.withColumn("lines", F.split(_plain_text(), "\n"))
-        .withColumn("header", F.get("lines", 0))
-        .select("file_id", *keep, "header", F.posexplode_outer(slices).alias("slice_no", "lines"))
-        .repartition("file_id", "slice_no")
-        .withColumn("names", F.transform(_raw_names(), text.clean_name))
-    )
+    slices = F.posexplode(F.transform(starts, lambda start: F.slice("lines", start, _LINES_PER_SLICE)))
+    sliced = long.select(*long.drop("lines").columns, slices.alias("slice_no", "lines"))
+    return short.withColumn("slice_no", F.lit(0)).unionByName(sliced.repartition("file_id", "slice_no"))
 
 
 def _lines(slices: DataFrame, wanted: Column) -> DataFrame:

@@ -26,7 +26,7 @@ from tierfit.sources.model_store import models_in, ranges_in, save_models, save_
 from tierfit.sources.outputs import Output, Version
 from tierfit.sources.tables import stream_table
 from tierfit.streaming.sinks import publish_totals, run_stream
-from tierfit.streaming.state import once_per_key, state_on_disk
+from tierfit.streaming.state import state_on_disk
 
 
 def stream_score_requests(
@@ -77,7 +77,8 @@ def stream_form_usage(
     dated = arriving.withColumn("submitted_on", F.to_date("submitted_at"))
     scored = score_submissions(dated, WEB_FORM, limits, models, [*SUBMISSION_KEY, "submitted_on"])
     daily = (
-        once_per_key(scored.drop("faulty_fields", "give_or_take", "typical_error"), SUBMISSION_KEY)
+        scored.drop("faulty_fields", "give_or_take", "typical_error")
+        .dropDuplicates(list(SUBMISSION_KEY))
         .groupBy("submitted_on", "tier")
         .agg(
             F.count("*").alias("n_submissions"),

@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tierfit.frames import report
 from tierfit.sources.outputs import Output, Version
 
+# A running stream deletes its own older versions, but leaves this many for readers that are still at work.
+VERSIONS_KEPT = 16
+
 _QUERY_ID = "sql.streaming.queryId"
 
 Update = Callable[[DataFrame, Version | None, Version], None]
@@ -41,6 +44,7 @@ def publish_updates(stream: DataFrame, folder: str, update: Update, poll_seconds
             with output.publish() as version:
                 version.documents.update(stream_id=stream_id, batch_id=batch_id)
                 update(batch, previous, version)
+            output.expire_own(VERSIONS_KEPT)
 
     run_stream(stream.writeStream.foreachBatch(apply_once), folder, poll_seconds)
     return output.latest()
@@ -56,6 +60,7 @@ def publish_totals(totals: DataFrame, folder: str, table: str, poll_seconds: int
     def publish(snapshot: DataFrame, _: int) -> None:
         with output.publish() as version:
             version.write(table, snapshot)
+        output.expire_own(VERSIONS_KEPT)
 
     run_stream(totals.writeStream.outputMode("complete").foreachBatch(publish), folder, poll_seconds)
     latest = output.latest()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierfit.frames import project, report
 from tierfit.operators.training import train_models, with_more_rows
@@ -53,42 +52,39 @@ def stream_upsert_uploads(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Ingest CSV files as they arrive, and keep the ``newest`` uploaded lines of every country and year.
+    """Ingest CSV files as they arrive, and give the newest uploaded lines of every country and year.
 
-    The table is bucketed by country, into as many buckets as the first run has shuffle partitions, and a
-    batch rewrites only the buckets that it has lines for. Refused files and lines go to ``quarantine``.
+    A batch adds its own newest lines to the table ``changes`` and reads nothing older, so it costs in proportion
+    to its size. Replaced lines are dropped when parts are merged, and by ``newest_uploaded_lines`` on reading.
+    Refused files and lines go to ``quarantine``.
     """
     folder = output_folder(spark, "stream_upsert_uploads", out_dir)
     files = stream_table(spark, data_dir, "csv_uploads", files_per_batch)
     parsed = require_match_key(parse_uploads(files, DATA_COLUMNS))
     latest = publish_updates(parsed, folder, _upsert_lines, poll_seconds)
-    table = latest.read("newest") if latest else report(spark, [], project(parsed, LINE_COLUMNS).schema)
+    table = newest_uploaded_lines(latest) if latest else report(spark, [], project(parsed, LINE_COLUMNS).schema)
     return table.drop("uploaded_at")
 
 
+def newest_uploaded_lines(version: Version) -> DataFrame:
+    """The table that a version of ``stream_upsert_uploads`` stands for."""
+    return newest_lines(version.read("changes"))
+
+
 def _refresh_models(records: DataFrame, previous: Version | None, version: Version) -> None:
     models, _ = side_by_side(
         records.sparkSession,
         lambda: train_models(usable_with_side(records), UPDATABLE_TIERS),
         lambda: version.write("quarantine", rejected(records)),
     )
+    version.extend("quarantine", previous)
     if previous:
-        version.carry_over(previous, "quarantine")
         earlier = models_in(previous, UPDATABLE_TIERS)
         models = {tier: with_more_rows(earlier[tier], model) for tier, model in models.items()}
     save_models(version, models.values())
 
 
 def _upsert_lines(parsed: DataFrame, previous: Version | None, version: Version) -> None:
-    partitions = int(parsed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = version.documents["buckets"] = previous.documents["buckets"] if previous else partitions
-    bucket = F.expr(f"pmod(hash(country), {buckets})")
-    lines = write_lines(version, parsed)
-    if previous:
-        touched = {str(number) for (number,) in lines.select(bucket).distinct().collect()}
-        lines = lines.unionByName(previous.read("newest", touched))
-    # Rebalancing gives each bucket few files, and splits the bucket of a very large country over tasks.
-    newest = newest_lines(lines).withColumn("bucket", bucket).hint("rebalance", "bucket")
-    version.write_partitioned("newest", newest, "bucket")
-    if previous:
-        version.carry_over(previous, "newest", "quarantine")
+    version.write("changes", newest_lines(write_lines(version, parsed)))
+    version.extend("changes", previous, compact=newest_lines)
+    version.extend("quarantine", previous)
