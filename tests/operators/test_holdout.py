@@ -10,7 +10,7 @@ from tests.support.brute_force import Ols, codes_of, edges_of, held_out_groups
 from tests.support.compare import assert_same_rows
 from tests.support.frames import from_pandas, panel
 from tests.support.traffic import watching
-from tierfit.model import ModelSpec, Term, band_terms, custom_spec, raw_terms
+from tierfit.model import FromSums, ModelSpec, Term, band_terms, custom_spec, raw_terms
 from tierfit.operators.holdout import group_holdout_summary, leave_one_group_out
 
 SMALL, LISTED = "banded_holdout.SMALL_GROUP_ROWS", "banded_holdout.LISTED_GROUPS"
@@ -99,7 +99,15 @@ def test_constant_and_collinear_terms_cause_no_refits(spark, monkeypatch):
         assert_same_rows(found.drop("model"), refitted(rows, spec), "group")
 
 
-def test_own_steps_are_relearned_without_the_group(spark):
+@pytest.mark.parametrize(
+    ("learn", "scans"),
+    [
+        (lambda train: train.agg(F.avg("smooth")).first()[0], 3 + 15),
+        (FromSums({"total": "smooth", "n": "1"}, lambda sums: sums["total"] / sums["n"]), 4),
+    ],
+    ids=["opaque", "from sums"],
+)
+def test_own_steps_are_relearned_without_the_group(spark, tmp_path, learn, scans):
     def errors(others, own):
         cap = others.smooth.mean()
         return own.y - Ols(others[["smooth"]].clip(upper=cap), others.y).predict(own[["smooth"]].clip(upper=cap))
@@ -108,12 +116,15 @@ def test_own_steps_are_relearned_without_the_group(spark):
         "capped",
         ["smooth"],
         "y",
-        learn=lambda train: train.agg(F.avg("smooth")).first()[0],
+        learn=learn,
         apply=lambda df, cap: df.withColumn("smooth", F.least("smooth", F.lit(cap))),
     )
-    rows = with_a_null_group(panel().assign(group=lambda rows: rows.group // 10), 1)
-    found = leave_one_group_out(from_pandas(spark, rows), [capped], "group")
+    rows = with_a_null_group(panel().assign(group=lambda rows: rows.group // 2), 1)
+    rows.to_parquet(path := str(tmp_path / "rows"))
+    with watching(spark) as traffic:
+        found = leave_one_group_out(spark.read.parquet(path), [capped], "group")
     assert_same_rows(found.drop("model"), held_out_groups(rows, "group", errors), "group")
+    assert traffic.scans(path) == scans
 
 
 def test_a_lone_group_has_no_errors(spark):

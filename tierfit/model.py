@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -94,6 +95,32 @@ def flag_terms(column: str, levels: Iterable[str]) -> tuple[Term, ...]:
     return tuple(Term(f"{column}_{level}".lower().replace(" ", "_"), column, "flag", level=level) for level in levels)
 
 
+@dataclass(frozen=True, eq=False)
+class FromSums:
+    """A ``learn`` step whose state is ``finish`` applied to the sums of some named ``values``.
+
+    Sums of parts add up, so the states of any number of hold-outs come from one pass. Any other ``learn`` is
+    opaque and takes passes of its own for each.
+    """
+
+    values: Mapping[str, str]
+    finish: Callable[[dict[str, float]], Any]
+
+    def __call__(self, train: DataFrame) -> Any:
+        return self.without_each(train, F.lit(None), [()])[0]
+
+    def without_each(self, df: DataFrame, part: Column, left_out: Iterable[Sequence[str]]) -> list:
+        """The state of all rows but those of each set of parts. ``values`` are SQL expressions over a row."""
+        sums = (F.zeroifnull(F.sum(F.expr(value).cast("double"))) for value in self.values.values())
+        by_part = df.groupBy(part.cast("string")).agg(*sums).collect()
+
+        def totals(unseen: Sequence[str]) -> dict[str, float]:
+            seen = [own for name, *own in by_part if name not in unseen]
+            return {name: math.fsum(own[at] for own in seen) for at, name in enumerate(self.values)}
+
+        return [self.finish(totals(unseen)) for unseen in left_out]
+
+
 @dataclass(frozen=True)
 class OwnSteps:
     """A user's own feature engineering, run before a model's terms are read.

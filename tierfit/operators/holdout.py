@@ -53,9 +53,9 @@ def leave_one_group_out(
 ) -> DataFrame:
     """Per ``model`` and group: ``n_records``, and the ``rmse`` and ``mean_error`` of the fit to all other groups.
 
-    The results are those of real refits, with band edges and own state relearned. Only a model with own
-    steps needs passes for each group, so give it few groups. ``totals`` saves a pass where each model's
-    moments over all rows are already known.
+    The results are those of real refits, with band edges and own state relearned. A model with own steps
+    has to engineer every row anew for each group, so give it few groups; if it learns ``FromSums``, 32 of them
+    share two passes. ``totals`` saves a pass where each model's moments over all rows are already known.
     """
     stateless = [spec for spec in specs if not spec.has_state]
     frames = [_by_subtraction(df, stateless, group, totals)] if stateless else []
@@ -160,8 +160,11 @@ def _with_unsolved_refitted(errors: DataFrame, df: DataFrame, specs: Sequence[Mo
 
 def _by_refitting(df: DataFrame, spec: ModelSpec, group: str, sizes: Iterable[tuple]) -> DataFrame:
     """One real refit for each of some groups, given by key and number of records."""
-    errors, key_type = [], df.schema[group].dataType
+    errors, n_records, key_type = [], df.count(), df.schema[group].dataType
     for some in batched(sizes, _REFITS_AT_ONCE):
+        if some[0][1] == n_records:
+            errors.append((spec.name, *some[0], None, None))
+            continue
         is_own = [ref(group).eqNullSafe(F.lit(key).cast(key_type)) for key, _ in some]
         holdouts = [Holdout((str(slot),)) for slot in range(1, len(some) + 1)]
         models = refit(df, [spec], F.array_position(F.array(*is_own), True), holdouts)

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.model import Input, Model, ModelSpec
+from tierfit.model import FromSums, Input, Model, ModelSpec
 from tierfit.numerics.least_squares import Fit, least_squares
 from tierfit.numerics.moments import Moments
 from tierfit.operators.banding import Bands, learn_bands
@@ -85,7 +85,7 @@ def fit_on_all_rows(df: DataFrame, specs: Sequence[ModelSpec]) -> dict[str, Mode
 
 def summarize_designs(df: DataFrame, specs: Sequence[ModelSpec]) -> list[Design]:
     """The step before ``train_models`` fits, for callers that expect some terms not to be finite."""
-    return _summarize(df, specs, F.col("side"), [TEST_SIDE])[TEST_SIDE]
+    return _summarize(df, [(spec, TEST_SIDE) for spec in specs], F.col("side"))
 
 
 def refit(
@@ -97,16 +97,13 @@ def refit(
     """
     if len({spec.name for spec in specs}) < len(specs):
         raise ValueError("Models that are trained together need different names")
-    designs = _summarize(df, [spec for spec in specs if not spec.steps], part, holdouts)
-    models = {(holdout, design.spec.name): design.fitted() for holdout in holdouts for design in designs[holdout]}
-
-    own = {
-        (holdout, spec.name): partial(_fit_own_steps, df, spec, part, holdout)
-        for holdout in holdouts
-        for spec in specs
-        if spec.steps
-    }
-    models.update(zip(own, side_by_side(df.sparkSession, *own.values())))
+    trials = [(spec, holdout) for holdout in holdouts for spec in specs if not spec.steps]
+    designs = _summarize(df, trials, part)
+    models = {(holdout, spec.name): design.fitted() for (spec, holdout), design in zip(trials, designs)}
+
+    own = [spec for spec in specs if spec.steps]
+    for fitted in side_by_side(df.sparkSession, *(partial(_fit_own_steps, df, spec, part, holdouts) for spec in own)):
+        models.update(((holdout, model.name), model) for holdout, model in zip(holdouts, fitted))
     return {holdout: {spec.name: models[holdout, spec.name] for spec in specs} for holdout in holdouts}
 
 
@@ -123,20 +120,17 @@ def with_more_rows(model: Model, more: Model) -> Model:
     return Design(model.spec, {}, model.train + more.train, model.test + more.test).fitted()
 
 
-def _summarize(
-    df: DataFrame, specs: Sequence[ModelSpec], part: Column, holdouts: Sequence[Holdout]
-) -> dict[Holdout, list[Design]]:
-    """The design of every specification under every hold-out. A term that several share is computed once."""
-    trials = [(spec, holdout) for holdout in holdouts for spec in specs]
+def _summarize(df: DataFrame, trials: Sequence[tuple[ModelSpec, Holdout]], part: Column) -> list[Design]:
+    """The design of each specification under its hold-out. A term that several share is computed once."""
     bands = _learn_bands(df, trials, part)
     inputs = [spec.design({term: own.edges for term, own in found.items()}) for (spec, _), found in zip(trials, bands)]
     parts = moments_by(df, (column for design in inputs for column in design.values()), part) if trials else {}
 
-    designs = {holdout: [] for holdout in holdouts}
+    designs = []
     for (spec, holdout), own_bands, own_inputs in zip(trials, bands, inputs):
         train = _total(own_inputs, [moments for name, moments in parts.items() if name not in holdout.unseen])
         test = _total(own_inputs, [moments for name, moments in parts.items() if name in holdout.tested])
-        designs[holdout].append(Design(spec, own_bands, train, test))
+        designs.append(Design(spec, own_bands, train, test))
     return designs
 
 
@@ -156,11 +150,18 @@ def _band_requests(spec: ModelSpec, holdout: Holdout) -> dict[str, Quantiles]:
     return {term.name: Quantiles(term.source, term.bands, holdout.unseen) for term in banded}
 
 
-def _fit_own_steps(df: DataFrame, spec: ModelSpec, part: Column, holdout: Holdout) -> Model:
-    """User code is opaque, so it takes passes of its own for every hold-out."""
-    state = spec.steps.learn(_without_parts(df, part, holdout.unseen))
-    (design,) = _summarize(spec.engineer(df, state), [spec], part, [holdout])[holdout]
-    return replace(design.fitted(), state=state)
+def _fit_own_steps(df: DataFrame, spec: ModelSpec, part: Column, holdouts: Sequence[Holdout]) -> list[Model]:
+    """The model of each hold-out. The columns that their states make stand side by side, and share one pass."""
+    learn, unseen = spec.steps.learn, [holdout.unseen for holdout in holdouts]
+    if isinstance(learn, FromSums):
+        states = learn.without_each(df, part, unseen)
+    else:
+        states = side_by_side(df.sparkSession, *(partial(learn, _without_parts(df, part, parts)) for parts in unseen))
+    copies = [replace(spec, name=f"{spec.name}_{number}") for number in range(len(holdouts))]
+    for copy, state in zip(copies, states):
+        df = copy.engineer(df, state)
+    designs = _summarize(df, list(zip(copies, holdouts)), part)
+    return [replace(design._replace(spec=spec).fitted(), state=state) for design, state in zip(designs, states)]
 
 
 def _total(inputs: Mapping[str, Input], parts: Iterable[Moments]) -> Moments:
