@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +53,15 @@ _TYPED_ANSWERS = ("consent", "share_ranges", *REQUEST_ANSWERS)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, then show the first rows of its result or save all of them."""
-    arguments = vars(_parser().parse_args(argv))
+    """Run one of the study's jobs."""
+    parser = argparse.ArgumentParser("tierfit", description="Life-expectancy models at three levels of disclosure.")
+    run_command(parser, jobs() | {"estimate": estimate}, argv)
+
+
+def run_command(parser: argparse.ArgumentParser, available: Mapping[str, Callable], argv: Sequence[str] | None) -> None:
+    """Run the job that the arguments name, then show the first rows of its result or save all of them."""
+    _add_commands(parser, available)
+    arguments = vars(parser.parse_args(argv))
     job, master, save, rows = (arguments.pop(option) for option in ("job", "master", "save", "rows"))
     try:
         result = job(build_session(master), **arguments)
@@ -65,11 +73,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=False)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the job modules' public functions from a session to a DataFrame."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
@@ -89,10 +97,9 @@ def _is_job(function: Callable) -> bool:
     return "spark" in hints and hints["return"] is DataFrame
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("tierfit", description="Life-expectancy models at three levels of disclosure.")
+def _add_commands(parser: argparse.ArgumentParser, available: Mapping[str, Callable]) -> None:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in (jobs() | {"estimate": estimate}).items():
+    for name, job in available.items():
         summary = job.__doc__.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=job.__doc__)
         command.set_defaults(job=job)
@@ -100,7 +107,6 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="where Spark runs; leave it out under spark-submit")
         command.add_argument("--rows", type=int, default=50, help="how many rows to show (default 50)")
         command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet instead")
-    return parser
 
 
 def _add_own_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
