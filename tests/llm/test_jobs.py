@@ -53,7 +53,8 @@ def test_job_agrees_with_its_sql(spark, corpus_dir, job, sql):
         for name in ("documents", "embeddings"):
             database.read_parquet(f"{corpus_dir}/{name}.parquet").create_view(name)
         expected = database.sql(sql)
-        assert sorted(map(tuple, job(spark, corpus_dir).select(expected.columns).collect())) == sorted(expected.fetchall())
+        found = job(spark, corpus_dir).select(expected.columns).collect()
+        assert sorted(map(tuple, found)) == sorted(expected.fetchall())
 
 
 def test_near_duplicate_documents_agree_with_all_pairs(spark, corpus_dir):
@@ -66,13 +67,16 @@ def test_shards_describe_every_document(spark, corpus_dir):
     contents = {doc_id: (text or "").encode() for doc_id, text in by_id(corpus_dir, "documents", "text").items()}
     rows = jobs.document_shards(spark, corpus_dir).collect()
     sizes = Counter(row.shard for row in rows)
+    described = [(doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in contents.items()]
 
-    assert sorted(row[:3] for row in rows) == sorted((n, len(data) + 1, zlib.crc32(data)) for n, data in contents.items())
-    assert {(row.shard, row.slot) for row in rows} == {(shard, slot) for shard in range(16) for slot in range(sizes[shard])}
+    assert sorted(row[:3] for row in rows) == sorted(described)
+    assert {(row.shard, row.slot) for row in rows} == {(n, slot) for n in range(16) for slot in range(sizes[n])}
     assert all(row.grown_shard in (row.shard, 16) for row in rows)
 
 
-@pytest.mark.parametrize("job", [jobs.quality_scores, jobs.document_languages, jobs.source_mixture, jobs.length_batches])
+@pytest.mark.parametrize(
+    "job", [jobs.quality_scores, jobs.document_languages, jobs.source_mixture, jobs.length_batches]
+)
 def test_no_awkward_document_is_lost(spark, awkward_dir, job):
     rows = job(spark, awkward_dir).drop("source").collect()
     assert {row.doc_id for row in rows} == by_id(awkward_dir, "documents", "text").keys()
@@ -86,7 +90,10 @@ def test_empty_tables_give_no_rows(spark, empty_corpus_dir, job):
 
 @pytest.mark.parametrize(
     ("job", "name", "label", "predicted"),
-    [(jobs.quality_scores, "labels", "quality", "predicted"), (jobs.document_languages, "documents", "lang", "lang_pred")],
+    [
+        (jobs.quality_scores, "labels", "quality", "predicted"),
+        (jobs.document_languages, "documents", "lang", "lang_pred"),
+    ],
 )
 def test_held_out_labels_are_predicted_and_never_learned(spark, larger_dir, tmp_path, job, name, label, predicted):
     truth, rows = by_id(larger_dir, name, label), sorted(job(spark, larger_dir).collect())

@@ -48,7 +48,8 @@ def test_more_languages_than_a_word_has_bits(spark):
         return "".join(random.Random(seed).choices([chr(0x4E00 + 3 * number + letter) for letter in range(3)], k=400))
 
     many = train_language_filters(frame(spark, [document(n, text(0, n), f"lang{n}") for n in range(70)]))
-    assert list(many.identify(pa.array([text(1, n) for n in range(70)]))["lang_pred"]) == [f"lang{n}" for n in range(70)]
+    found = many.identify(pa.array([text(1, n) for n in range(70)]))
+    assert list(found["lang_pred"]) == [f"lang{n}" for n in range(70)]
 
 
 def test_texts_without_letters_are_undetermined_and_unknown_ones_are_rejected(spark, filters):

@@ -71,7 +71,7 @@ def test_damping_keeps_small_sources_whole_and_takes_a_root_of_the_large(spark):
 
 
 def test_nulls_repeated_rows_and_extra_columns(spark):
-    rows = [document(1, "abc"), document(1, "abc"), document(None, None), document(2, ""), document(3, "x", source=None)]
+    rows = [document(1, "abc")] * 2 + [document(None, None), document(2, ""), document(3, "x", source=None)]
     docs = with_clashing_columns(frame(spark, rows), "block", "slot", "document")
     pieces = interleave(docs, Mixture({"web": 1}, block_size=100)).collect()
 

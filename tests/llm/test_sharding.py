@@ -18,7 +18,8 @@ def moves(spark, before, after, n=40_000):
 
 
 def test_shares_follow_the_weights(spark):
-    assert moves(spark, [1, 2, 5], [10, 20, 50]) == pytest.approx({(0, 0): 1 / 8, (1, 1): 2 / 8, (2, 2): 5 / 8}, abs=0.01)
+    shares = {(0, 0): 1 / 8, (1, 1): 2 / 8, (2, 2): 5 / 8}
+    assert moves(spark, [1, 2, 5], [10, 20, 50]) == pytest.approx(shares, abs=0.01)
 
 
 def test_a_new_shard_takes_its_share_and_nothing_else_moves(spark):

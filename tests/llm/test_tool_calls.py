@@ -46,7 +46,10 @@ def outline(chat):
 
 
 def test_the_json_is_canonical_however_the_log_spelled_it(spark):
-    spellings = ['{ "z": {"b": [1.50, null], "a": "\\u00e9\\n"},\n "x": 2.0 }', {"x": 2, "z": {"a": "é\n", "b": [1.5, None]}}]
+    spellings = [
+        '{ "z": {"b": [1.50, null], "a": "\\u00e9\\n"},\n "x": 2.0 }',
+        {"x": 2, "z": {"a": "é\n", "b": [1.5, None]}},
+    ]
     turns = [
         [("user", 'Say "hi"'), calling(call("a", arguments=arguments), content="Wait"), result("a", {"q": 1, "p": []})]
         for arguments in spellings
@@ -114,7 +117,8 @@ def test_nulls_ties_repeated_rows_and_long_texts(spark):
 
 
 def test_a_long_conversation_comes_in_parts_and_a_late_result_joins_its_call(spark):
-    parts = formatted(spark, [[calling(call("a")), *(("user", str(n)) for n in range(6)), result("a")]], turns_per_part=3)
+    turns = [calling(call("a")), *(("user", str(n)) for n in range(6)), result("a")]
+    parts = formatted(spark, [turns], turns_per_part=3)
     assert [(chat.part, outline(chat)) for chat in parts] == [(0, ["a", "=a", "0", "1"]), (1, list("234")), (2, ["5"])]
 
 

@@ -42,7 +42,8 @@ BASE_RULE_COUNTS = rf"""
 COSINE_COMPONENTS = """
     WITH RECURSIVE usable AS (
         SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
-        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0),
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+            AND len([x FOR x IN embedding IF x <> 0]) > 0),
     links AS (
         SELECT a.vec_id, b.vec_id AS other FROM usable a, usable b
         WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.95),
