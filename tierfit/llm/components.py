@@ -23,8 +23,9 @@ LINKS_AT_ONCE = 1 << 20
 def connected_components(links: DataFrame) -> DataFrame:
     """One row for every ``node`` that reaches a smaller one, with the smallest that it reaches as ``root``.
 
-    Each link goes from a ``node`` to a smaller ``root``, as ``stars`` makes them. A pass is checkpointed
-    before the next begins, and their number grows with the logarithm of the longest chain.
+    Each link goes from a ``node`` to a smaller ``root``, as ``stars`` makes them. A task that runs again may
+    connect the same nodes by other links, and a mixture of two attempts could lose some. So ``links`` must be
+    checkpointed, as every pass here is. The number of passes grows with the logarithm of the longest chain.
     """
     while True:
         by_node = links.select("node", "root").repartition("node").sortWithinPartitions("node")

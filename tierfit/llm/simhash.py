@@ -71,7 +71,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 3, pivots: int = 32
 
     references = np.random.default_rng(_SEED).integers(0, 1 << 64, pivots, np.uint64)
     search = partial(_search_cells, pivots=references, max_distance=max_distance)
-    roots = connected_components(_cells(nodes, max_distance, cell_size).mapInArrow(search, LINKS))
+    roots = connected_components(frozen(_cells(nodes, max_distance, cell_size).mapInArrow(search, LINKS)))
 
     component = F.coalesce("root", "node").alias("component_id")
     components = nodes.join(roots, "node", "left").select("fingerprint", component)

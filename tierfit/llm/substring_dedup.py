@@ -59,7 +59,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, first_length: in
 
     def compare(texts: DataFrame, runs_of: Callable, length: int) -> DataFrame:
         level = partial(_compare_in_task, runs_of=runs_of, window=window, length=length)
-        return _compare_across_tasks(texts.mapInArrow(level, _RUNS)).select(F.struct("*").alias(name))
+        # What a task combines depends on the order of its rows, and a task that runs again must combine the same.
+        ordered = texts.sortWithinPartitions("doc_id", "text_hash")
+        return _compare_across_tasks(ordered.mapInArrow(level, _RUNS)).select(F.struct("*").alias(name))
 
     def beside_texts(runs: DataFrame, how: str) -> DataFrame:
         # Null-safe keys add no filter to the scan, so that the levels can share one shuffle of the texts.
