@@ -43,6 +43,13 @@ def test_scores_are_the_true_shares_even_when_the_filters_are_crowded(spark, max
     assert crowded.identify(pa.array([text]))["lang_score"][0] == pytest.approx(share, abs=0.02)
 
 
+def test_foreign_quotations_in_the_training_texts_do_not_enter_a_filter(spark):
+    quoting = [document(n, f"{prose(n, 1900, 'south')} {prose(-n, 100, 'north')}", "south") for n in range(20)]
+    filters = train_language_filters(frame(spark, quoting + [document(n, prose(n, 2000)) for n in range(20)]))
+    found = filters.identify(pa.array([f"{prose('new', 70, 'north')} {prose('new', 30, 'south')}"]))
+    assert found["lang_pred"][0] == "north"
+
+
 def test_more_languages_than_a_word_has_bits(spark):
     def text(seed, number):
         return "".join(random.Random(seed).choices([chr(0x4E00 + 3 * number + letter) for letter in range(3)], k=400))
@@ -68,5 +75,7 @@ def test_a_tie_goes_to_the_language_with_more_text_then_to_the_first_name(spark)
 
 
 def test_without_training_text_nothing_is_identified(spark):
-    untrained = train_language_filters(frame(spark, [document(1, "some words", None)]))
+    docs = frame(spark, [document(1, "some words", None), document(2, "12", None), document(3, None)])
+    untrained = train_language_filters(docs)
     assert untrained.identify(pa.array(["some words"]))["lang_pred"] == ["und"]
+    assert [row.doc_id for row in keep_identified(docs, untrained).collect()] == [1]

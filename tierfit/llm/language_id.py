@@ -16,14 +16,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierfit.frames import frozen
+from tierfit.frames import frozen, report
 from tierfit.llm.relations import with_fields
 from tierfit.llm.texts import in_slices, prefix_sums, python_strings, text_function
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 1 << 16
+
 _HASHES = 3
 _CELLS_PER_NGRAM = 16
 _COUNTS_AT_ONCE = 1 << 20
@@ -69,27 +71,41 @@ class LanguageFilters:
 
 
 def train_language_filters(
-    docs: DataFrame, orders: Sequence[int] = (3, 5), min_share: float = 2e-6, max_bytes: int = 1 << 26
+    docs: DataFrame,
+    orders: Sequence[int] = (3, 5),
+    min_share: float = 2e-6,
+    min_ratio: float = 0.2,
+    max_bytes: int = 1 << 26,
 ) -> LanguageFilters:
     """Build a filter for each ``lang`` from the n-grams of all its whole texts. Rows with a null are skipped.
 
-    An n-gram enters a filter if it makes up at least ``min_share`` of that language's n-grams. This keeps
-    typos and quoted foreign words out, and allows at most ``1 / min_share`` entries per language however
-    large the corpus is. The filters never take more than ``max_bytes`` together; if that crowds them, their
-    false-positive rates rise and are corrected for.
+    An n-gram enters a filter if it makes up at least ``min_share`` of that language's n-grams, which keeps
+    typos out and allows at most ``1 / min_share`` entries however large the corpus is. Its share must also be
+    ``min_ratio`` of that in the language where it is most common, which keeps quoted foreign text out.
+
+    The filters never take more than ``max_bytes`` together. If that crowds them, their false-positive rates
+    rise and are corrected for.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
     partial_counts = labelled.mapInArrow(partial(_count_ngrams, orders=orders), "lang string, ngram bigint, n bigint")
     counts = frozen(partial_counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
-    sizes = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).collect()
+    sizes = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has over {MAX_LANGUAGES} values, which is more than there are languages")
     sizes.sort(key=lambda size: (-size.total, size.lang))
+    languages, numbered = tuple(size.lang for size in sizes), ((bit, *size[:2]) for bit, size in enumerate(sizes))
+
+    totals = F.broadcast(report(docs.sparkSession, numbered, "bit bigint, lang string, total bigint"))
+    share = F.col("n") / F.col("total")
+    common = counts.join(totals, "lang").where(share >= min_share)
+    ranked = common.select("bit", "ngram", (share / F.max(share).over(Window.partitionBy("ngram"))).alias("ratio"))
 
     planes = -(-len(sizes) // 8)
     entries = min(max((size.kinds for size in sizes), default=1), 1 / min_share)
     n_cells = max(1, min(int(entries * _CELLS_PER_NGRAM), max_bytes // max(planes, 1)))
-    languages, floors = tuple(size.lang for size in sizes), np.array([min_share * size.total for size in sizes])
-    set_bits = partial(_set_bits, languages=languages, floors=floors, n_cells=n_cells)
-    bits = counts.mapInArrow(set_bits, "word bigint, bits bigint").groupBy("word").agg(F.bit_or("bits")).toArrow()
+    set_bits = partial(_set_bits, n_cells=n_cells)
+    bits = ranked.where(F.col("ratio") >= min_ratio).mapInArrow(set_bits, "word bigint, bits bigint")
+    bits = bits.groupBy("word").agg(F.bit_or("bits")).toArrow()
 
     words = np.zeros(-(-planes * n_cells // 8), "<i8")
     words[bits[0].to_numpy()] = bits[1].to_numpy()
@@ -109,8 +125,13 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.25) -> DataFrame:
-    """The rows of ``identify_language`` that some language knows to at least ``min_score``."""
+    """The rows of ``identify_language`` that some language knows to at least ``min_score``.
+
+    Filters that were trained on nothing can judge nothing, so then only the texts without a letter go.
+    """
     identified = identify_language(docs, filters)
+    if not filters.languages:
+        return identified.where(F.col("text").rlike(r"\p{L}"))
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score))
 
 
@@ -178,13 +199,9 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], orders: Sequence[int]) -> I
         yield from summed(held)
 
 
-def _set_bits(
-    batches: Iterator[pa.RecordBatch], languages: Sequence[str], floors: np.ndarray, n_cells: int
-) -> Iterator[pa.RecordBatch]:
-    """The bits that the common n-grams set, by the 64-bit word of the masks that holds each."""
+def _set_bits(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[pa.RecordBatch]:
+    """The bits that the languages' n-grams set, by the 64-bit word of the masks that holds each."""
     for batch in batches:
-        lang = pc.index_in(batch["lang"], pa.array(languages, batch["lang"].type)).to_numpy().astype(np.int64)
-        common = batch["n"].to_numpy() >= floors[lang]
-        lang, cells = lang[common], _cells(batch["ngram"].to_numpy()[common].view(np.uint64), n_cells)
+        lang, cells = batch["bit"].to_numpy(), _cells(batch["ngram"].to_numpy().view(np.uint64), n_cells)
         bit = np.ravel((lang // 8 * n_cells + cells) * 8 + lang % 8)
         yield pa.record_batch({"word": bit // 64, "bits": np.int64(1) << bit % 64})
