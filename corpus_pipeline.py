@@ -28,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the documents that name theirs, and drop the texts that are in none of them.
 
     Null texts and texts without a letter go. A document with a null ``lang`` stays if its text is recognised.
-    If no document names a language, none can be recognised.
+    If no document names a language, there is nothing to judge by and all other texts stay.
     """
     docs = _documents(docs)
     return _documents(keep_identified(docs, train_language_filters(docs)))
