@@ -59,3 +59,8 @@ def test_any_function_can_tokenize_and_partitioning_does_not_matter(spark):
     rows = [document(n, "x" * (n % 23)) for n in range(150)]
     one, many = (pack_by_length(frame(spark, rows, partitions=n), str.encode, 16, 3, 64).collect() for n in (1, 7))
     assert sorted(one) == sorted(many) and sum(row.n_tokens for row in one) == sum(n % 23 + 1 for n in range(150))
+
+
+def test_millions_of_spaces_in_a_row_are_tokenized():
+    tokenizer = BytePairTokenizer.load()
+    assert tokenizer(" " * 3_000_000 + "word").tolist() == [*tokenizer(" ")] * 2_999_999 + [*tokenizer(" word")]

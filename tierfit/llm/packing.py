@@ -24,8 +24,9 @@ from tierfit.llm.texts import prefix_sums, python_strings, text_function
 
 Tokenizer = Callable[[str], Sequence[int]]
 
-# How the byte-level vocabularies split a text before merging bytes.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the byte-level vocabularies split a text before merging bytes. Runs of white space are taken in pieces,
+# because the matcher overflows its stack on one of a million characters.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"""
 
 
 @dataclass(frozen=True)
