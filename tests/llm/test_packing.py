@@ -33,9 +33,9 @@ def test_batches_keep_the_budget_and_give_back_every_token(spark):
     rows = [document(n, prose(n, n % 40)) for n in range(200)] + [document(200, prose(0, 9000))]
     rows += [document(None, text) for text in (*ODD_TEXTS, "<|endoftext|>")] + [rows[39]] * 3
     docs, tokenizer = with_clashing_columns(frame(spark, rows), "bucket", "length"), BytePairTokenizer.load()
-    packed = pack_by_length(docs, tokenizer, max_length=64, buckets=4, token_budget=256)
+    packed = pack_by_length(docs, tokenizer, max_length=64, buckets=4, token_budget=256, end_token=tokenizer.end_token)
     sequences = packed.collect()
-    batches = {row.batch_id: row for row in collate(docs, packed, tokenizer, END, PAD).collect()}
+    batches = {row.batch_id: row for row in collate(packed, PAD).collect()}
 
     found, heights = Counter(), defaultdict(dict)
     for sequence in sequences:
@@ -48,6 +48,8 @@ def test_batches_keep_the_budget_and_give_back_every_token(spark):
     assert found == Counter((one, at, *ids[at : at + 64]) for one, ids in tokens for at in range(0, len(ids), 64))
     assert all(END not in ids[:-1] for _, ids in tokens)
 
+    plan = pack_by_length(docs, tokenizer, max_length=64, buckets=4, token_budget=256)
+    assert Counter(plan.collect()) == Counter(packed.drop("token_ids").collect())
     assert sorted(batches) == list(range(len(batches)))
     assert sorted(heights) == optimal_boundaries(np.bincount([row.n_tokens for row in sequences]), 4).tolist()
     for width, by_batch in heights.items():

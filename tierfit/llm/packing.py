@@ -9,18 +9,19 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.frames import frozen
+from tierfit.frames import written
 from tierfit.llm.relations import running_total, whole_numbers
-from tierfit.llm.texts import prefix_sums, python_strings, text_function
+from tierfit.llm.texts import in_slices, prefix_sums, python_strings, ranges
 
 Tokenizer = Callable[[str], Sequence[int]]
 
@@ -41,13 +42,18 @@ class BytePairTokenizer:
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
             return cls(file.read())
 
+    @property
+    def end_token(self) -> int:
+        """The first id that the vocabulary leaves free."""
+        return len(self.rank_file.splitlines())
+
     def __call__(self, text: str) -> np.ndarray:
         return self._encoding.encode_to_numpy(text, disallowed_special=())
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.rank_file.splitlines())}
-        end = {"<|endoftext|>": len(ranks)}
+        end = {"<|endoftext|>": self.end_token}
         return tiktoken.Encoding("byte_pairs", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=end)
 
 
@@ -57,25 +63,29 @@ def pack_by_length(
     max_length: int = 2048,
     buckets: int = 16,
     token_budget: int = 65536,
+    end_token: int | None = None,
     seed: int = 42,
 ) -> DataFrame:
     """One row per sequence, with its place in a batch. Only ``doc_id`` and ``text`` are read.
 
     A document is its tokens and one end-of-text token, cut into sequences of at most ``max_length``; nothing
-    is truncated. A row has ``doc_id``, ``text_hash``, the sequence's ``token_start`` and ``n_tokens``, its
-    ``bucket`` and that bucket's ``padded_length``, a gapless ``batch_id`` and the ``batch_row``. Each batch
-    but a bucket's last has as many rows as fit ``token_budget`` when padded.
+    is truncated. A row has ``doc_id``, the sequence's ``token_start`` and ``n_tokens``, its ``bucket`` and that
+    bucket's ``padded_length``, a gapless ``batch_id`` and the ``batch_row``. Each batch but a bucket's last has
+    as many rows as fit ``token_budget`` when padded.
+
+    Given the id of the ``end_token``, each row also holds its ``token_ids``. Without it the result is only the
+    plan, and no token is stored or shuffled.
 
     A null or empty text is a sequence of the end token alone. Repeated rows and rows without an id are packed
     like any other, and an empty table gives no batch. Of equally good boundaries the shorter are chosen.
     """
     if not 1 <= max_length <= token_budget or buckets < 1:
         raise ValueError("max_length must be from 1 to token_budget, and buckets must be positive")
-    counted = _per_text(lambda text: len(tokenizer(text)) + 1, "bigint").alias("length")
-    lengths = frozen(docs.select("doc_id", F.hash("text").alias("text_hash"), counted))
-    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(max_length)))
-    n_tokens = F.least(F.col("length") - F.col("token_start"), F.lit(max_length)).cast("int")
-    sequences = lengths.withColumn("token_start", starts).withColumn("n_tokens", n_tokens).drop("length")
+    texts = docs.select("doc_id", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), "text")
+    schema = f"{texts.drop('text').schema.toDDL()}, token_start bigint, n_tokens int"
+    schema += "" if end_token is None else ", token_ids array<int>"
+    # The histogram and the ranks read only the narrow columns of this table, so the texts are tokenized once.
+    sequences = written(texts.mapInArrow(partial(_sequences, tokenizer, max_length, end_token), schema), "sequences")
 
     found = sequences.groupBy("n_tokens").count().toArrow()
     histogram = np.zeros(max_length + 1, np.int64)
@@ -86,7 +96,7 @@ def pack_by_length(
 
     bucket_of_length = whole_numbers(np.searchsorted(bounds, np.arange(max_length + 1)))
     bucketed = sequences.withColumn("bucket", bucket_of_length[F.col("n_tokens")].cast("int"))
-    order = [F.xxhash64(F.lit(seed), "doc_id", "text_hash"), F.col("token_start")]
+    ranked = running_total(bucketed, "rank", "bucket", F.lit(1), [F.col("draw"), F.col("token_start")])
     bucket, rank = F.col("bucket"), F.col("rank")
     height = whole_numbers(rows_per_batch)[bucket]
     places = {
@@ -94,25 +104,17 @@ def pack_by_length(
         "batch_id": whole_numbers(prefix_sums(batches))[bucket] + F.call_function("div", rank, height),
         "batch_row": (rank % height).cast("int"),
     }
-    return running_total(bucketed, "rank", "bucket", F.lit(1), order).withColumns(places).drop("rank")
+    return ranked.withColumns(places).drop("draw", "rank")
 
 
-def collate(docs: DataFrame, packed: DataFrame, tokenizer: Tokenizer, end_token: int, pad_token: int) -> DataFrame:
-    """The batches of ``pack_by_length`` as a trainer reads them: ``batch_id``, ``lengths`` and padded ``input_ids``.
+def collate(packed: DataFrame, pad_token: int) -> DataFrame:
+    """Packed rows that hold their tokens as a trainer reads them: ``batch_id``, ``lengths`` and ``input_ids``.
 
-    ``input_ids`` has one array per batch row, and at most the token budget in all.
+    ``input_ids`` has one padded array per batch row, and at most the token budget in all.
     """
-    span = F.struct("batch_id", "batch_row", "token_start", "n_tokens", "padded_length")
-    spans = packed.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(F.collect_list(span).alias("spans"))
-    key = F.struct("doc_id", F.hash("text").alias("text_hash")).alias("key")
-    texts = docs.select(key, "text").dropDuplicates(["key"]).join(spans, "key")
-    tokens = _per_text(lambda text: np.append(tokenizer(text), end_token).astype(np.int32), "array<int>")
-    sequences = texts.select("spans", tokens.alias("tokens")).select("tokens", F.inline("spans"))
-
-    padding = F.array_repeat(F.lit(pad_token), F.col("padded_length") - F.col("n_tokens"))
-    padded = F.concat(F.slice("tokens", F.col("token_start").cast("int") + 1, F.col("n_tokens")), padding)
-    rows = sequences.select("batch_id", F.struct("batch_row", "n_tokens", padded.alias("ids")).alias("row"))
-    batches = rows.groupBy("batch_id").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    padded = F.concat("token_ids", F.array_repeat(F.lit(pad_token), F.col("padded_length") - F.col("n_tokens")))
+    row = F.struct("batch_row", "n_tokens", padded.alias("ids"))
+    batches = packed.groupBy("batch_id").agg(F.sort_array(F.collect_list(row)).alias("rows"))
     return batches.select("batch_id", F.col("rows.n_tokens").alias("lengths"), F.col("rows.ids").alias("input_ids"))
 
 
@@ -139,6 +141,18 @@ def optimal_boundaries(histogram: np.ndarray, buckets: int) -> np.ndarray:
     return np.array(bounds[::-1], np.int64)
 
 
-def _per_text(function: Callable[[str], object], returns: str) -> Column:
-    apply = text_function(lambda texts: {"value": list(map(function, python_strings(texts)))}, f"value {returns}")
-    return apply(F.col("text")).value
+def _sequences(
+    tokenizer: Tokenizer, max_length: int, end_token: int | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for docs in in_slices(batches):
+        tokens = [tokenizer(text) for text in python_strings(docs["text"])]
+        lengths = np.fromiter(map(len, tokens), np.int64) + 1
+        counts = -(-lengths // max_length)
+        owners, starts = np.repeat(np.arange(len(docs)), counts), ranges(np.zeros_like(counts), counts) * max_length
+        sizes = np.minimum(lengths[owners] - starts, max_length).astype(np.int32)
+        columns = {name: docs[name].take(owners) for name in ("doc_id", "draw")}
+        columns |= {"token_start": starts, "n_tokens": sizes}
+        if end_token is not None:
+            ids = np.concatenate([part for own in tokens for part in (own, [end_token])]).astype(np.int32)
+            columns["token_ids"] = pa.ListArray.from_arrays(prefix_sums(sizes), ids)
+        yield pa.record_batch(columns)
