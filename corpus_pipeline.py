@@ -61,8 +61,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token sequence its place in a batch of like lengths. A null or empty text is one token."""
-    return pack_by_length(docs, BytePairTokenizer.load())
+    """Tokenize, and give each sequence its place in a batch of like lengths. A null or empty text is one token."""
+    tokenizer = BytePairTokenizer.load()
+    return pack_by_length(docs, tokenizer, end_token=tokenizer.end_token)
 
 
 STAGES = [
