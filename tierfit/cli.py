@@ -120,7 +120,7 @@ def _add_own_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         elif parameter.default is parameter.empty:
             command.add_argument(parameter.name)
         else:
-            kind = int if int in get_args(hints[parameter.name]) else str
+            kind = int if int in (hints[parameter.name], *get_args(hints[parameter.name])) else str
             command.add_argument(_option(parameter.name), type=kind, default=parameter.default)
 
 
