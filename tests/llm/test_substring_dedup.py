@@ -26,8 +26,9 @@ def patchwork(seed, window):
 
 
 def assert_as_brute_force(found, rows, window):
-    expected = [(row["doc_id"], words, len(words_of(row["text"]))) for row, words in zip(rows, kept_words(rows, window))]
-    assert sorted(((row.doc_id, words_of(row.text), row.n_words) for row in found), key=str) == sorted(expected, key=str)
+    kept = zip(rows, kept_words(rows, window), strict=True)
+    expected = Counter((row["doc_id"], len(words_of(row["text"])), *words) for row, words in kept)
+    assert Counter((row.doc_id, row.n_words, *words_of(row.text)) for row in found) == expected
     for row in found:
         assert row.n_removed == row.n_words - len(words_of(row.text)) == sum(b - a for a, b in row.removed_spans)
 
@@ -67,17 +68,20 @@ def test_nulls_repeated_rows_shared_ids_and_extra_columns(spark):
     assert kept_extras(found)
 
 
-def test_a_passage_in_every_document_makes_no_hot_key():
-    texts = [f"{prose(n, 60)} {prose('shared', 20 + n % 60)} {prose(-n, 60)}" for n in range(500)]
+@pytest.mark.parametrize("shared", [prose("shared", 80), "echo " * 80], ids=["prose", "one word"])
+def test_a_passage_in_every_document_makes_no_hot_key(shared):
+    texts = [" ".join([prose(n, 60), *shared.split()[: 20 + n % 60], prose(-n, 60)] * 3) for n in range(500)]
     docs = pa.record_batch({"doc_id": range(500), "text_hash": pa.array([0] * 500, pa.int32()), "text": texts})
     runs = pa.Table.from_batches(module._compare_in_task(iter([docs]), module._Windows.first_runs, 50, 13))
-    assert max(Counter(runs["anchor_hash"].to_pylist()).values()) < 20
+    keys = zip(runs["anchor_hash"].to_pylist(), runs["doc_id"].to_pylist(), strict=True)
+    assert set(Counter(key for key, doc_id in keys if key != doc_id).values()) == {1}
 
 
 def test_all_levels_share_one_shuffle_of_the_texts(spark, awkward_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    cleaned = remove_repeated_passages(session.read.parquet(f"{awkward_dir}/documents.parquet").select("doc_id", "text"))
+    docs = session.read.parquet(f"{awkward_dir}/documents.parquet")
+    cleaned = remove_repeated_passages(docs.select("doc_id", "text"))
     cleaned.collect()
     final_plan = cleaned._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert final_plan.count("FileScan") == 2

@@ -2,13 +2,13 @@
 
 A window can repeat only if every shorter window inside it does. So each window is first represented by one
 short *anchor*: the sub-window with the smallest hash, which neighbouring windows mostly share (winnowing;
-Schleimer et al., 2003). Only anchors that repeat across documents are extended to twice their length and
-compared again, level after level, until no candidate survives.
+Schleimer et al., 2003). Only anchors that repeat are extended to twice their length and compared again, level
+after level, until no candidate survives.
 
 Consecutive windows with the same anchor travel as one row, a *run*. At each level a run is either
 
 - *repeated*: all its words also form a run of an earlier document, so its windows are to be removed;
-- a *candidate*: another document has an undecided run with the same anchor, so the anchor is doubled; or
+- a *candidate*: another undecided run has the same anchor, so the anchor is doubled; or
 - dropped, because nothing else can match it.
 
 Once an anchor has grown to the whole window, every run is repeated or dropped. Most text is dropped at the
@@ -29,12 +29,13 @@ from pyspark.sql import functions as F
 from tierfit.llm.relations import unused_name
 from tierfit.llm.texts import Words, in_slices, ranges, text_function, xxh64
 
-# A run covers the windows that start at the words from ``first`` up to ``stop``.
+# A row holds all runs of the same words in one text. Each covers the windows that start from ``first`` up to ``stop``.
 _RUNS = (
-    "doc_id bigint, text_hash int, first int, stop int, anchor int, "
-    "anchor_hash bigint, run_hash bigint, repeated boolean, candidate boolean"
+    "doc_id bigint, text_hash int, anchor_hash bigint, run_hash bigint, repeated boolean, candidate boolean, "
+    "places array<struct<first: int, stop: int, anchor: int>>"
 )
 _CUT = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, stop: int>>"
+_PLACE = ["first", "stop", "anchor"]
 _RUNS_AT_ONCE = 1 << 18
 # Odd multipliers of two unrelated polynomial hashes.
 _ANCHOR_BASE, _RUN_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4B
@@ -133,7 +134,7 @@ class _Windows:
 
     def _rows(self, owners: np.ndarray, positions: tuple, hashes: tuple, repeated: bool) -> pa.RecordBatch:
         columns = {name: self.docs[name].take(owners) for name in ("doc_id", "text_hash")}
-        columns.update(zip(("first", "stop", "anchor"), np.array(positions, np.int32), strict=True))
+        columns.update(zip(_PLACE, np.array(positions, np.int32), strict=True))
         columns.update(zip(("anchor_hash", "run_hash"), hashes, strict=True))
         return pa.record_batch(columns | {"repeated": np.full(len(owners), repeated)})
 
@@ -154,23 +155,27 @@ def _compare_in_task(
 def _combine(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     """Decide what one task's runs can decide among themselves, as a map-side combiner does.
 
-    Of each anchor, only one document's runs go on to meet those of other tasks. All others are already
-    repeated or candidates, and travel under their document's id instead. So a passage that a third of the
-    corpus shares makes no hot key.
+    Of each anchor, only the first row goes on to meet those of other tasks. All others are already repeated or
+    candidates, and travel under their document's id instead. So neither a passage that a third of the corpus
+    shares nor one that fills a text over and over makes a hot key.
     """
-    table = pa.Table.from_batches(held)
-    order = np.lexsort([table[name].to_numpy() for name in ("doc_id", "run_hash", "anchor_hash")])
-    runs = {name: table[name].to_numpy()[order] for name in table.column_names}
-    doc_id, new_anchor = runs["doc_id"], _changes(runs["anchor_hash"])
-    new_run, anchor_no = _changes(runs["anchor_hash"], runs["run_hash"]), np.cumsum(new_anchor) - 1
-
-    runs["repeated"] |= doc_id > doc_id[new_run][np.cumsum(new_run) - 1]
-    is_other = doc_id != doc_id[new_anchor][anchor_no]
-    runs["candidate"] = (np.bincount(anchor_no, is_other & ~runs["repeated"]) > 0)[anchor_no] & ~runs["repeated"]
+    table, sameness = pa.Table.from_batches(held), ("text_hash", "doc_id", "run_hash", "anchor_hash")
+    order = np.lexsort([table[name].to_numpy() for name in sameness])
+    heads = np.flatnonzero(_changes(*(table[name].to_numpy()[order] for name in sameness)))
+    rows = {name: table[name].to_numpy()[order[heads]] for name in table.column_names if name not in _PLACE}
+
+    doc_id, new_anchor = rows["doc_id"], _changes(rows["anchor_hash"])
+    new_run, anchor_no = _changes(rows["anchor_hash"], rows["run_hash"]), np.cumsum(new_anchor) - 1
+    rows["repeated"] |= doc_id > doc_id[new_run][np.cumsum(new_run) - 1]
+    has_other_words = rows["run_hash"] != rows["run_hash"][new_anchor][anchor_no]
+    rows["candidate"] = (np.bincount(anchor_no, has_other_words) > 0)[anchor_no] & ~rows["repeated"]
     for name in ("anchor_hash", "run_hash"):
-        runs[name] = np.where(is_other | runs["repeated"], doc_id, runs[name])
-    # A document's runs compress better side by side.
-    return pa.table(runs).take(np.argsort(order)).to_batches(1 << 15)
+        rows[name] = np.where(has_other_words | rows["repeated"], doc_id, rows[name])
+
+    places = table.select(_PLACE).take(order).to_struct_array().combine_chunks()
+    rows["places"] = pa.ListArray.from_arrays(np.append(heads, len(order)), places)
+    # A document's rows compress better side by side.
+    return pa.table(rows).take(np.argsort(order[heads])).to_batches(1 << 15)
 
 
 def _compare_across_tasks(runs: DataFrame) -> DataFrame:
@@ -184,9 +189,9 @@ def _compare_across_tasks(runs: DataFrame) -> DataFrame:
         .withColumn("repeated", repeated)
         .withColumn("candidate", F.max("candidate").over(same_anchor) | in_two_documents)
     )
-    listed = F.sort_array(F.collect_set(F.struct("first", "stop", "anchor", "repeated")))
-    survivors = judged.where(F.col("repeated") | F.col("candidate")).groupBy("doc_id", "text_hash")
-    return survivors.agg(listed.alias("runs"), F.bool_or(~F.col("repeated")).alias("has_candidates"))
+    survivors = judged.where(F.col("repeated") | F.col("candidate")).select("*", F.inline("places"))
+    listed = F.sort_array(F.collect_set(F.struct(*_PLACE, "repeated"))).alias("runs")
+    return survivors.groupBy("doc_id", "text_hash").agg(listed, F.bool_or(~F.col("repeated")).alias("has_candidates"))
 
 
 def _cut(texts: pa.Array, runs: pa.Array, window: int) -> dict:
