@@ -2,9 +2,10 @@
 
 import pytest
 
+from tests.support.brute_force import passes, tier_on_unseen
 from tests.support.compare import assert_same_rows
 from tests.support.odd_tables import write_table
-from tierfit.plans import diagnostics, evaluation, ingestion, serving, training
+from tierfit.plans import diagnostics, evaluation, exploration, ingestion, serving, training
 from tierfit.sources.model_store import ModelStoreError
 from tierfit.streaming import scoring
 
@@ -54,6 +55,16 @@ def test_a_report_refuses_the_store_of_a_table_that_has_since_grown(spark, odd_d
         evaluation.tier_accuracy_ladder(spark, data_dir, store_dir=store_dir)
 
 
+def test_merged_records_can_be_profiled_and_evaluated(spark, odd_dir, tmp_path):
+    merged = ingestion.merge_uploads(spark, odd_dir, str(tmp_path)).toPandas()
+    usable = merged[passes(merged).all(axis=1)]
+
+    assert exploration.explore_dataset(spark, str(tmp_path)).first().n_rows == len(merged)
+    assert evaluation.evaluate_model(spark, str(tmp_path)).first().loco_mean == pytest.approx(
+        tier_on_unseen("full", usable).rmse.mean()
+    )
+
+
 def test_forms_are_scored_without_the_records(spark, odd_dir, odd_store, study_of, tmp_path):
     forms_dir, report_dir = str(tmp_path), str(tmp_path / "report")
     write_table(tmp_path, "form_submissions", study_of(odd_dir).rows("form_submissions"))

@@ -2,7 +2,7 @@
 
 Jobs that need only usable records also accept the ``out_dir`` of ``prepare_records`` as their ``data_dir``.
 They then skip the checks and the hashing, and read only the columns that they use. Any job on records also
-accepts the ``out_dir`` of one that loads CSV text as keyed records.
+accepts the ``out_dir`` of ``merge_uploads``, or of a job that loads CSV text as keyed records.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tierfit.frames import project, written
 from tierfit.operators.checks import keep_failing, keep_passing, with_failed_columns
 from tierfit.operators.splits import IS_TRAIN, kfold_assign, train_test_split
 from tierfit.presets import RECORD_RULES
-from tierfit.schema import TARGET
+from tierfit.schema import DATA_COLUMNS, TARGET
 from tierfit.sources.outputs import Output, Version
 from tierfit.sources.tables import read_table, table_identity
 
@@ -28,13 +28,19 @@ PREPARED_FROM = "prepared_from"
 
 def loaded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record as it was loaded, unchecked."""
-    loaded = _published(spark, data_dir, LOADED)
-    return loaded.read(LOADED) if loaded else read_table(spark, data_dir, LOADED)
+    version = _published(spark, data_dir, LOADED, "merged")
+    if version is None:
+        return read_table(spark, data_dir, LOADED)
+    if LOADED in version.tables:
+        return version.read(LOADED)
+    # Stored records keep their id, and so their side. An uploaded line is known by a hash of its file and number.
+    record_id = F.when(F.col("origin") == "stored", F.col("source_id")).otherwise(F.xxhash64("source_id", "line_no"))
+    return version.read("merged").select(record_id.alias("record_id"), *DATA_COLUMNS)
 
 
 def records_identity(spark: SparkSession, data_dir: str) -> str:
     """A text that is the same for a table and the records prepared from it, and differs for any other."""
-    version = Output(spark, data_dir).latest()
+    version = _published(spark, data_dir, "records", LOADED, "merged")
     return version.documents.get(PREPARED_FROM, version.name) if version else table_identity(spark, data_dir, LOADED)
 
 
@@ -90,6 +96,6 @@ def by_tier(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("model", "tier")
 
 
-def _published(spark: SparkSession, folder: str, table: str) -> Version | None:
+def _published(spark: SparkSession, folder: str, *tables: str) -> Version | None:
     version = Output(spark, folder).latest()
-    return version if version and table in version.tables else None
+    return version if version and version.tables.keys() & tables else None
