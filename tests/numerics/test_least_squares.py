@@ -94,3 +94,15 @@ def test_stepwise_drops_a_proxy_once_its_parts_have_entered():
 
     assert set(chosen.features) == {"a", "b"}
     assert [step.action for step in chosen.steps if step.feature == "proxy"] == ["add", "drop"]
+
+
+@REPEATABLE
+@given(SEEDS, st.integers(0, 59), st.sampled_from([1e5, 1e9, 1e11]))
+def test_a_record_that_is_huge_twice_aliases_only_what_is_truly_collinear(seed, spoiled, huge):
+    a, b, c, y = (rows_with_signal(seed) * 64).round().T
+    a[spoiled] = b[spoiled] = huge
+    rows = np.column_stack([a, b, a - b, c, y])
+    fit = least_squares(Moments.of("abdcy", rows[:25]) + Moments.of("abdcy", rows[25:]), "abdc", "y")
+
+    of_difference, of_b = np.linalg.lstsq(np.column_stack([a - b, b / huge, c, 1 + 0 * c]), y)[0][:2]
+    assert fit.slopes[:3] == pytest.approx([of_difference, of_b / huge - of_difference, 0], rel=1e-5)

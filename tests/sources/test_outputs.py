@@ -18,6 +18,13 @@ from tierfit.sources.outputs import Output
 SPEC = ModelSpec("banded", (*raw_terms("year"), *band_terms(["smooth", "tied"])), "y")
 
 
+def test_versions_are_found_under_a_folder_whose_name_looks_like_a_pattern(spark, tmp_path):
+    output = Output(spark, str(tmp_path / "runs [a] {b,c} *"))
+    with output.publish() as version:
+        version.documents["note"] = 1
+    assert output.latest().documents == {"note": 1}
+
+
 def test_a_stopped_run_leaves_the_previous_version(spark, tmp_path):
     output = Output(spark, str(tmp_path))
     with pytest.raises(LookupError, match="Nothing has been published"):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tierfit.functions import sql
 from tierfit.functions.sql import ref
 from tierfit.session import output_folder, shared_folder
 
@@ -36,7 +37,7 @@ def aliased(columns: Mapping[str, Column]) -> list[Column]:
 
 def project(df: DataFrame, keep: Iterable[str], computed: Mapping[str, Column] | None = None) -> DataFrame:
     """The columns named in ``keep``, followed by the ``computed`` ones."""
-    return df.select(*map(ref, keep), *aliased(computed or {}))
+    return df.select(*map(ref, keep), *aliased(computed)) if computed else df.selectExpr(*map(sql.name, keep))
 
 
 def aggregate(df: DataFrame, by: Iterable[str], aggregates: Mapping[str, Column]) -> DataFrame:

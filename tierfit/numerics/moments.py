@@ -10,6 +10,10 @@ import numpy as np
 
 # Deviations beyond this could overflow while a factor is computed, and so spoil other columns.
 _LARGEST = 1e300
+# Below this, their squares could underflow.
+_SMALLEST = 1e-140
+# Cross-products lose at most four digits if no eigenvalue of the correlations is smaller than this.
+_WELL_CONDITIONED = 1e-4
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,7 +45,8 @@ class Moments:
         with np.errstate(invalid="ignore", over="ignore"):
             deviations = rows - origin
             offset = np.full(len(rows), 1 / len(rows)) @ deviations
-            return cls._factored(tuple(columns), len(rows), origin + offset, deviations - offset)
+            deviations -= offset
+            return cls._factored(tuple(columns), len(rows), origin + offset, deviations)
 
     @classmethod
     def from_array(cls, columns: Iterable[Hashable], packed: np.ndarray) -> Moments:
@@ -94,10 +99,11 @@ class Moments:
 
     @classmethod
     def _factored(cls, columns: tuple[Hashable, ...], n: int, mean: np.ndarray, deviations: np.ndarray) -> Moments:
-        if not np.abs(deviations).max() <= _LARGEST:
-            sound = np.all(np.abs(deviations) <= _LARGEST, axis=0)
-            mean, deviations = np.where(sound, mean, np.nan), np.where(sound, deviations, 0.0)
-        return cls(columns, n, mean, _triangle(deviations))
+        if (root := _cholesky_triangle(deviations)) is not None:
+            return cls(columns, n, mean, root)
+        sound = np.abs(deviations).max(axis=0) <= _LARGEST
+        deviations[:, ~sound] = 0.0
+        return cls(columns, n, np.where(sound, mean, np.nan), _triangle(deviations))
 
 
 def lengths(matrix: np.ndarray) -> np.ndarray:
@@ -112,3 +118,18 @@ def _triangle(rows: np.ndarray) -> np.ndarray:
     whole = len(rows) // height * height
     reduced = np.linalg.qr(rows[:whole].reshape(-1, height, width), mode="r").reshape(-1, width)
     return np.linalg.qr(np.vstack([reduced, rows[whole:]]), mode="r")
+
+
+def _cholesky_triangle(rows: np.ndarray) -> np.ndarray | None:
+    """The same triangle from the cross-products, at a fraction of the cost, or None where that would lose digits."""
+    products = rows.T @ rows
+    spread = np.sqrt(np.diag(products))
+    if not np.isfinite(products).all() or rows[:, spread < _SMALLEST].any():
+        return None
+    varies = spread > 0
+    correlations = products[np.ix_(varies, varies)] / np.outer(spread[varies], spread[varies])
+    if np.linalg.eigvalsh(correlations).min(initial=1) < _WELL_CONDITIONED:
+        return None
+    triangle = np.zeros((len(correlations), len(spread)))
+    triangle[:, varies] = np.linalg.cholesky(correlations).T * spread[varies]
+    return triangle

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -78,9 +78,8 @@ class OrderStatistics:
 
     def __init__(self, df: DataFrame, columns: Iterable[str], part: Column | None = None) -> None:
         self._columns = list(dict.fromkeys(columns))
-        parted = df.withColumn("_part", F.lit(part).cast("string"))
-        self._values = stack_finite(parted, self._columns, ["_part"])
-        found = _histograms(parted, self._columns, MAX_CELLS * (1 if part is None else _MORE_CELLS_WITH_PARTS))
+        self._parted = df.withColumn("_part", F.lit(part).cast("string"))
+        found = _histograms(self._parted, self._columns, MAX_CELLS * (1 if part is None else _MORE_CELLS_WITH_PARTS))
         self._histograms = {name: _Ranges.of(found[at]) for at, name in enumerate(self._columns)}
 
     def count(self, column: str, without: Iterable[str] = ()) -> int:
@@ -138,6 +137,10 @@ class OrderStatistics:
             found = np.sort(inside.select("value").distinct().limit(at_most + 1).toArrow()["value"].to_numpy())
         return found if len(found) <= at_most else None
 
+    @cached_property
+    def _values(self) -> DataFrame:
+        return stack_finite(self._parted, self._columns, ["_part"])
+
     def _neighbours(self, request: Quantiles) -> list[_Neighbours]:
         column, divisions, without = request
         n, pairs = self.count(column, without), []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -15,10 +16,11 @@ class Files:
         self._root = self._path_type(root)
         self._system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def names(self) -> list[str]:
-        if not self._system.exists(self._root):
-            return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._root)]
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a glob. The JVM does the matching, because each name fetched costs two calls."""
+        # A backslash keeps the folder's own brackets and stars from being read as a pattern.
+        root = re.sub(r"[][*?{}\\]", r"\\\g<0>", self._root.toString())
+        return [status.getPath().getName() for status in self._system.globStatus(self._path_type(root, pattern)) or ()]
 
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
@@ -28,6 +30,7 @@ class Files:
         return self._system.getContentSummary(self._path(name)).getLength()
 
     def remove(self, name: str) -> None:
+        """Delete a folder that the caller made itself."""
         self._system.delete(self._path(name), True)
 
     def read(self, name: str) -> str:

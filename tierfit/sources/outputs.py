@@ -8,7 +8,6 @@ a stopped run leaves the previous version in place, and a rerun repeats no row.
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -31,7 +30,7 @@ PARTS_PER_MERGE = 4
 _LIKE_SIZE = 1.25
 
 _MANIFEST = "_manifest.json"
-_VERSION_FOLDER = re.compile(r"(\d{10})-[0-9a-f]{8}")
+_VERSION_FOLDER = "[0-9]" * 10 + "-" + "[0-9a-f]" * 8
 _DESTINATION = "destination"
 
 
@@ -107,8 +106,8 @@ class Version:
 
     def _write_partitions(self, folder: str, df: DataFrame, column: str) -> dict[str, str]:
         df.write.parquet(f"{self.path}/{folder}", partitionBy=column)
-        names, prefix = Files(self.spark, f"{self.path}/{folder}").names(), f"{column}="
-        return {name.removeprefix(prefix): f"{self.name}/{folder}/{name}" for name in names if name.startswith(prefix)}
+        names = Files(self.spark, f"{self.path}/{folder}").names(f"{column}=*")
+        return {name.removeprefix(f"{column}="): f"{self.name}/{folder}/{name}" for name in names}
 
     def _read(self, schema: dict, folders: Sequence[str]) -> DataFrame:
         struct, paths = StructType.fromJson(schema), [f"{self.root}/{folder}" for folder in folders]
@@ -175,4 +174,4 @@ class Output:
                 yield Version(self.spark, self.root, folder, manifest["tables"], manifest["documents"])
 
     def _version_folders(self) -> list[str]:
-        return sorted(name for name in self._files.names() if _VERSION_FOLDER.fullmatch(name))
+        return sorted(self._files.names(_VERSION_FOLDER))
