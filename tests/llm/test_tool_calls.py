@@ -32,7 +32,7 @@ def formatted(spark, conversations, more=(), **options):
     rows = [(key, number, *turn) for key, turns in enumerate(conversations) for number, turn in enumerate(turns)]
     turns = frame(spark, [dict(zip(TURN_SCHEMA.names, row)) for row in (*rows, *more)], TURN_SCHEMA)
     chats = format_tool_chats(with_clashing_columns(turns, "body", "message", "part"), TOOLS, **options)
-    return chats.orderBy("conv_id", "part").collect()
+    return chats.orderBy("conv_id", "part", "piece").collect()
 
 
 def outline(chat):
@@ -61,7 +61,7 @@ def test_the_json_is_canonical_however_the_log_spelled_it(spark):
         {"role": "tool", "tool_call_id": "a", "content": {"q": 1, "p": []}},
     ]
     expected = json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-    assert [chat[2:] for chat in formatted(spark, turns)] == [(expected, 4, 1, [], True)] * 2
+    assert [chat[3:] for chat in formatted(spark, turns)] == [(expected, 4, 1, [], True)] * 2
 
 
 def test_calls_follow_what_they_depend_on_and_results_follow_their_calls(spark):
@@ -122,6 +122,17 @@ def test_a_long_conversation_comes_in_parts_and_a_late_result_joins_its_call(spa
     assert [(chat.part, outline(chat)) for chat in parts] == [(0, ["a", "=a", "0", "1"]), (1, list("234")), (2, ["5"])]
 
 
+def test_many_rows_that_share_their_turn_numbers_are_not_gathered_in_one_row(spark):
+    exchanges = [[("user", f"q{n}"), calling(call(f"c{n}")), result(f"c{n}")] for n in range(300)]
+    crowd = [(9, turn, *row) for exchange in exchanges for turn, row in enumerate(exchange)]
+    ordinary, *pieces = formatted(spark, [[("user", "hi")]], crowd, turns_per_part=20)
+    order = [item for chat in pieces for item in outline(chat)]
+
+    assert ordinary[:3] == (0, 0, 0) and all(chat.is_valid and chat.n_messages <= 80 for chat in pieces)
+    assert sorted(order[:300]) == sorted(f"q{n}" for n in range(300)) and len(set(order)) == len(order) == 900
+    assert order[301::2] == [f"={call_id}" for call_id in order[300::2]]
+
+
 def test_schema_keywords_at_any_depth(spark):
     stop = {"type": "object", "properties": {"at": {"type": "integer", "minimum": 0, "maximum": 9}}, "required": ["at"]}
     properties = {

@@ -19,18 +19,22 @@ from pyspark.sql import functions as F
 
 from tierfit.frames import aliased, frozen, project, union_all
 from tierfit.llm.json_schema import has_type, violations
+from tierfit.llm.relations import spread_join
 
 # Within a turn: what the speaker says, then each call followed by its result.
 _SPEECH, _CALL, _RESULT, _NOTE = range(4)
 
 
 def format_tool_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_part: int = 1024) -> DataFrame:
-    """One row per conversation: ``conv_id``, ``part``, ``chat``, counts, ``faults`` and ``is_valid``.
+    """One row per conversation: ``conv_id``, ``part``, ``piece``, ``chat``, counts, ``faults`` and ``is_valid``.
 
     ``tools`` gives each tool's JSON Schema for its arguments, which a call may hold as an object or as JSON
     text. ``chat`` is ``{"messages":[...]}`` without spaces and with sorted keys at every depth, so it does not
-    depend on how the log laid out its JSON. A very long conversation goes on in further parts of
-    ``turns_per_part`` turn numbers each, so that no task holds it whole; a result stays in its call's part.
+    depend on how the log laid out its JSON.
+
+    No task holds a huge conversation whole. It goes on in further parts of ``turns_per_part`` turn numbers each,
+    and a part with over twice that many rows, because they share their numbers, is cut into pieces. Read them by
+    ``part`` and ``piece``, which are otherwise 0. A result stays with its call.
 
     No message is dropped. ``faults`` lists the ``turn``, ``call_id`` and ``fault`` of whatever is wrong:
     ``missing_id``, ``duplicate_id``, ``unknown_tool``, ``malformed_arguments``, a broken schema keyword,
@@ -39,8 +43,8 @@ def format_tool_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_
     (it stays where it was logged), ``missing_role`` and ``missing_turn`` (it comes first).
 
     Any other text, null and empty included, is an ordinary message. Repeated rows count once, and different
-    rows with one turn number are ordered by their JSON. Rows without ``conv_id`` form one conversation. Other
-    columns are not read.
+    rows with one turn number are ordered by their JSON within a piece. Rows without ``conv_id`` form one
+    conversation. Other columns are not read.
     """
     text = F.col("text")
     body = F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
@@ -59,7 +63,7 @@ def format_tool_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_
         _linked_results(parsed.where(is_result), issued),
         _unmet_dependencies(calls, issued),
     ]
-    return _serialize(union_all(entries), turns_per_part)
+    return _serialize(_in_pieces(union_all(entries), parsed, turns_per_part))
 
 
 def _speech(turns: DataFrame) -> DataFrame:
@@ -160,10 +164,25 @@ def _unmet_dependencies(calls: DataFrame, issued: DataFrame) -> DataFrame:
     return _entries(unmet, _NOTE, rank=F.col("rank"), call_id=F.col("call_id"), faults=faults)
 
 
-def _serialize(entries: DataFrame, turns_per_part: int) -> DataFrame:
-    part = F.coalesce(F.call_function("div", F.col("turn"), F.lit(turns_per_part)), F.lit(0)).alias("part")
+def _in_pieces(entries: DataFrame, turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part`` and ``piece``. In a crowded part, each turn is dealt into as many pieces as its fullest needs."""
+    offset = F.pmod("turn", F.lit(turns_per_part))
+    part = F.coalesce(F.call_function("div", F.col("turn") - offset, F.lit(turns_per_part)), F.lit(0))
+    key = F.struct("conv_id", part.alias("part")).alias("key")
+    sizes = turns.groupBy("conv_id", "turn").count().groupBy(key)
+    sizes = sizes.agg(F.sum("count").alias("rows"), F.ceil(F.max("count") / turns_per_part).alias("pieces"))
+    crowded = frozen(sizes.where(F.col("rows") > 2 * turns_per_part))
+    if crowded.isEmpty():
+        return entries.withColumns({"part": part, "piece": F.lit(0).cast("bigint")})
+
+    drawn = entries.select("*", key, F.xxhash64(F.coalesce("call_id", "message")).alias("draw"))
+    piece = F.coalesce(offset + 1, F.lit(0)) * F.col("pieces") + F.pmod("draw", "pieces")
+    return spread_join(drawn, crowded, "key", "draw").withColumns({"part": part, "piece": F.zeroifnull(piece)})
+
+
+def _serialize(entries: DataFrame) -> DataFrame:
     entry = F.struct("turn", "rank", "call_id", "kind", "logged", "message", "faults")
-    chats = entries.groupBy("conv_id", part).agg(F.sort_array(F.collect_set(entry)).alias("entries"))
+    chats = entries.groupBy("conv_id", "part", "piece").agg(F.sort_array(F.collect_set(entry)).alias("entries"))
 
     def faults_of(own: Column, index: Column) -> Column:
         previous = F.get("entries", index - 1)
@@ -176,6 +195,7 @@ def _serialize(entries: DataFrame, turns_per_part: int) -> DataFrame:
     return chats.select(
         "conv_id",
         "part",
+        "piece",
         F.concat(F.lit('{"messages":['), F.array_join(messages, ","), F.lit("]}")).alias("chat"),
         F.size(messages).alias("n_messages"),
         F.size(F.filter("entries.kind", lambda kind: kind == _CALL)).alias("n_calls"),
