@@ -79,16 +79,20 @@ class _GroupedRows:
 
     def __init__(self, rows: DataFrame, specs: Sequence[ModelSpec]) -> None:
         sizes, size = frozen(rows.groupBy("_box").count()), F.col("count")
-        is_large = size > SMALL_GROUP_ROWS
-        self.rows, self.schema = rows, group_errors_schema(rows, "_key")
-        self.large = sizes.where(is_large).orderBy(size.desc(), "_box")
-        (self.n, self.n_large, self.small_reach), largest = side_by_side(
+        ordered = sizes.orderBy(size.desc(), "_box")
+        largest = ordered.take(LISTED_GROUPS + 1)
+        first_unlisted = largest[-1]["count"] if len(largest) > LISTED_GROUPS else 0
+        # While the list has room, middling groups count as large too, which keeps the windows narrow.
+        limit = min(max(first_unlisted, SMALL_GROUP_ROWS // 8), SMALL_GROUP_ROWS)
+        small_size = F.when(size > limit, 0).otherwise(size)
+
+        self.rows, self.schema, self.large = rows, group_errors_schema(rows, "_key"), ordered.where(size > limit)
+        (self.n, self.n_large, self.small_reach), self.listed = side_by_side(
             rows.sparkSession,
-            sizes.agg(F.sum(size), F.count_if(is_large), F.max(F.when(is_large, 0).otherwise(size))).first,
-            partial(self.large.take, LISTED_GROUPS + 1),
+            sizes.agg(F.sum(size), F.count_if(size > limit), F.max(small_size)).first,
+            partial(_ListedGroups, rows, specs, [row for row in largest[:LISTED_GROUPS] if row["count"] > limit]),
         )
-        self.unlisted_reach = largest[-1]["count"] if len(largest) > LISTED_GROUPS else self.small_reach
-        self.listed = _ListedGroups(rows, specs, largest[:LISTED_GROUPS])
+        self.unlisted_reach = first_unlisted if first_unlisted > limit else self.small_reach
 
     def errors(self, spec: ModelSpec, fit: Fit) -> DataFrame:
         """Every group's errors under one model, whose terms without bands have the given fit."""
