@@ -1,7 +1,8 @@
 """From raw documents to training batches: language filter, near-duplicates, repeated passages, mixture, packing.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before kept. All but the last return
-the columns of ``documents``. To run it::
+the columns of ``documents``. Every stage reads texts of any length whole, ignores extra columns, and turns an empty
+table into an empty one. To run it::
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT
 """
@@ -28,14 +29,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the documents that name theirs, and drop the texts that are in none of them.
 
     Null texts and texts without a letter go. A document with a null ``lang`` stays if its text is recognised.
-    If no document names a language, there is nothing to judge by and all other texts stay.
+    If no document names a language, there is nothing to judge by and all other texts stay. Repeated rows
+    share their fate.
     """
     docs = _documents(docs)
     return _documents(keep_identified(docs, train_language_filters(docs)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of SimHash near-duplicates, once. Rows without an id go."""
+    """Keep the smallest id of each group of SimHash near-duplicates, once even if its row is repeated.
+
+    Null and empty texts form one group. Rows without an id go.
+    """
     docs = _documents(docs)
     return keep_one_per_group(docs, simhash_near_duplicates(docs, shingle_words=3, max_distance=3))
 
@@ -44,6 +49,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut the passages of 50 words or more that an earlier document has, and count a cut text's characters anew.
 
     A document that loses every word goes. One that loses none is unchanged, even if its text is null or empty.
+    Repeated rows do not cut each other, and a row without an id is left alone.
     """
     cleaned = remove_repeated_passages(_documents(docs), window=50)
     is_cut = F.col("n_removed") > 0
@@ -54,14 +60,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, and leave out what the largest hold beyond their target share.
 
-    Documents without a source are one source.
+    Documents without a source are one source. A null or empty text takes no room, and repeated rows each take theirs.
     """
     docs = _documents(docs)
     return mixed_documents(docs, damped_mixture(docs))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and give each sequence its place in a batch of like lengths. A null or empty text is one token."""
+    """Tokenize, and give each sequence its place in a batch of like lengths.
+
+    A long text makes several sequences, a null or empty one is a single token, and repeated rows are all packed.
+    """
     tokenizer = BytePairTokenizer.load()
     return pack_by_length(docs, tokenizer, end_token=tokenizer.end_token)
 
