@@ -119,7 +119,8 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     Only ``text`` is read, so repeated rows agree. A null text or one without a letter is ``und`` with score
     0, as is every text if the filters were trained on nothing. A tie goes to the language with more training
-    text, then to the first by name.
+    text, then to the first by name. Other columns pass through, unless they have those two names, and an empty
+    table stays empty.
     """
     return with_fields(docs, text_function(filters.identify, "lang_pred string, lang_score double")(F.col("text")))
 

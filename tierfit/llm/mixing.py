@@ -95,7 +95,8 @@ def interleave(docs: DataFrame, mixture: Mixture, size: Column | None = None, se
     A source that has run out leaves its slots empty, so the others keep their proportions. A source without a
     weight has null times and is not in the mixture. A null, zero or negative size, as of a null or empty
     text, gives one piece of size 0. Repeated rows are placed one after another, and no id is needed. Equal
-    deadlines go to the source that the weights list first.
+    deadlines go to the source that the weights list first. Other columns pass through, unless they have the
+    names above, and an empty table stays empty.
     """
     names, weights = list(mixture.weights), list(mixture.weights.values())
     if None not in names:

@@ -110,7 +110,9 @@ def apply_rules(measured: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Add ``base_failed``, the names of the calibrated ``failed_rules``, and ``kept`` if there is neither.
 
     A ratio that equals its cutoff passes. A null or empty text fails the base rules. A row's verdict depends
-    only on its counts and its stratum, so repeated rows agree and no id is needed.
+    only on its counts and its stratum, so repeated rows agree and no id is needed. A null or unseen stratum
+    gets the cutoffs under None. Other columns pass through, unless they have those names, and an empty table
+    stays empty.
     """
     by_cutoffs = defaultdict(list)
     for name, guarantee in thresholds.guarantees.items():

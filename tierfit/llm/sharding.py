@@ -46,7 +46,8 @@ def assign_shards(
 
     Rows with the same key, null included, share a shard and have slots of their own. If many rows do, name
     ``tie_breakers`` that tell them apart: these fix their order and spread them over tasks. No other column
-    is read, and an empty table stays empty.
+    is read, so texts of any length pass through, as do nulls. Columns named ``shard`` or ``slot`` are replaced,
+    and an empty table stays empty.
     """
     sharded = rows.withColumn("shard", rendezvous_shard(sql.ref(key), weights, seed))
     order = [sql.ref(key).cast("string"), *map(sql.ref, tie_breakers)]

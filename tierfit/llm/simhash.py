@@ -47,7 +47,8 @@ def simhash_near_duplicates(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` and ``component_id``. Other columns are not read.
 
-    Null and empty texts share the fingerprint 0 and so one component. ``link_fingerprints`` explains the rest.
+    A text of any length is read whole. Null and empty texts share the fingerprint 0 and so one component, and an
+    empty table gives no row. ``simhash`` explains tied bits, and ``link_fingerprints`` repeated rows and null ids.
     """
     prints = frozen(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")))
     return link_fingerprints(prints, max_distance, pivots, cell_size)

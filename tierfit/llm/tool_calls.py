@@ -44,7 +44,7 @@ def format_tool_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_
 
     Any other text, null and empty included, is an ordinary message. Repeated rows count once, and different
     rows with one turn number are ordered by their JSON within a piece. Rows without ``conv_id`` form one
-    conversation. Other columns are not read.
+    conversation. Other columns are not read, and an empty table gives no row.
     """
     text = F.col("text")
     body = F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
