@@ -71,7 +71,7 @@ def test_nulls_repeated_rows_shared_ids_and_extra_columns(spark):
 @pytest.mark.parametrize("shared", [prose("shared", 80), "echo " * 80], ids=["prose", "one word"])
 def test_a_passage_in_every_document_makes_no_hot_key(shared):
     texts = [" ".join([prose(n, 60), *shared.split()[: 20 + n % 60], prose(-n, 60)] * 3) for n in range(500)]
-    docs = pa.record_batch({"doc_id": range(500), "text_hash": pa.array([0] * 500, pa.int32()), "text": texts})
+    docs = pa.record_batch({"doc_id": range(500), "row_hash": pa.array([0] * 500, pa.int32()), "text": texts})
     runs = pa.Table.from_batches(module._compare_in_task(iter([docs]), module._Windows.first_runs, 50, 13))
     keys = zip(runs["anchor_hash"].to_pylist(), runs["doc_id"].to_pylist(), strict=True)
     assert set(Counter(key for key, doc_id in keys if key != doc_id).values()) == {1}
@@ -80,8 +80,7 @@ def test_a_passage_in_every_document_makes_no_hot_key(shared):
 def test_all_levels_share_one_shuffle_of_the_texts(spark, awkward_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    docs = session.read.parquet(f"{awkward_dir}/documents.parquet")
-    cleaned = remove_repeated_passages(docs.select("doc_id", "text"))
+    cleaned = remove_repeated_passages(session.read.parquet(f"{awkward_dir}/documents.parquet"))
     cleaned.collect()
     final_plan = cleaned._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert final_plan.count("FileScan") == 2

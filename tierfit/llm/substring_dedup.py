@@ -25,17 +25,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType, StringType
 
+from tierfit.functions.sql import ref
 from tierfit.llm.relations import unused_name
 from tierfit.llm.texts import Words, in_slices, ranges, text_function, xxh64
 
 # A row holds all runs of the same words in one text. Each covers the windows that start from ``first`` up to ``stop``.
 _RUNS = (
-    "doc_id bigint, text_hash int, anchor_hash bigint, run_hash bigint, repeated boolean, candidate boolean, "
+    "doc_id bigint, row_hash int, anchor_hash bigint, run_hash bigint, repeated boolean, candidate boolean, "
     "places array<struct<first: int, stop: int, anchor: int>>"
 )
 _CUT = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, stop: int>>"
 _PLACE = ["first", "stop", "anchor"]
+_PLAIN_TYPES = (BooleanType, DatetimeType, NumericType, StringType)
 _RUNS_AT_ONCE = 1 << 18
 # Odd multipliers of two unrelated polynomial hashes.
 _ANCHOR_BASE, _RUN_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4B
@@ -55,21 +58,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, first_length: in
     """
     if window < 1 or first_length < 1:
         raise ValueError("window and first_length must be positive")
-    doc_id, text_hash, name = F.col("doc_id").cast("bigint"), F.hash("text"), unused_name(docs, "_found")
-    found = F.col(name)
+    doc_id, found = F.col("doc_id").cast("bigint"), F.col(name := unused_name(docs, "_found"))
+    # This tells apart rows that share an id. Over all plain columns, it also makes every level's join need the
+    # same columns as the last, and so lets them share one shuffle of the documents.
+    row_hash = F.hash(*(ref(field.name) for field in docs.schema if isinstance(field.dataType, _PLAIN_TYPES)))
 
     def compare(texts: DataFrame, runs_of: Callable, length: int) -> DataFrame:
         level = partial(_compare_in_task, runs_of=runs_of, window=window, length=length)
         # What a task combines depends on the order of its rows, and a task that runs again must combine the same.
-        ordered = texts.sortWithinPartitions("doc_id", "text_hash")
+        ordered = texts.sortWithinPartitions("doc_id", "row_hash")
         return _compare_across_tasks(ordered.mapInArrow(level, _RUNS)).select(F.struct("*").alias(name))
 
     def beside_texts(runs: DataFrame, how: str) -> DataFrame:
-        # Null-safe keys add no filter to the scan, so that the levels can share one shuffle of the texts.
-        return docs.join(runs, doc_id.eqNullSafe(found.doc_id) & (text_hash == found.text_hash), how)
+        # Null-safe keys add no filter to the scan, which would set the shuffles apart again.
+        return docs.join(runs, doc_id.eqNullSafe(found.doc_id) & (row_hash == found.row_hash), how)
 
     length, identified = min(first_length, window), docs.where(F.col("doc_id").isNotNull())
-    runs = compare(identified.select(doc_id, text_hash.alias("text_hash"), "text"), _Windows.first_runs, length)
+    runs = compare(identified.select(doc_id, row_hash.alias("row_hash"), "text"), _Windows.first_runs, length)
     while length < window:
         needed_text = F.when(found.has_candidates, F.col("text")).alias("text")
         runs = compare(beside_texts(runs, "inner").select(f"{name}.*", needed_text), _Windows.doubled_runs, length)
@@ -133,7 +138,7 @@ class _Windows:
         return self._rows(owners, tuple(positions), (anchor_hash, run_hash), False)
 
     def _rows(self, owners: np.ndarray, positions: tuple, hashes: tuple, repeated: bool) -> pa.RecordBatch:
-        columns = {name: self.docs[name].take(owners) for name in ("doc_id", "text_hash")}
+        columns = {name: self.docs[name].take(owners) for name in ("doc_id", "row_hash")}
         columns.update(zip(_PLACE, np.array(positions, np.int32), strict=True))
         columns.update(zip(("anchor_hash", "run_hash"), hashes, strict=True))
         return pa.record_batch(columns | {"repeated": np.full(len(owners), repeated)})
@@ -159,7 +164,7 @@ def _combine(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     candidates, and travel under their document's id instead. So neither a passage that a third of the corpus
     shares nor one that fills a text over and over makes a hot key.
     """
-    table, sameness = pa.Table.from_batches(held), ("text_hash", "doc_id", "run_hash", "anchor_hash")
+    table, sameness = pa.Table.from_batches(held), ("row_hash", "doc_id", "run_hash", "anchor_hash")
     order = np.lexsort([table[name].to_numpy() for name in sameness])
     heads = np.flatnonzero(_changes(*(table[name].to_numpy()[order] for name in sameness)))
     rows = {name: table[name].to_numpy()[order[heads]] for name in table.column_names if name not in _PLACE}
@@ -191,7 +196,7 @@ def _compare_across_tasks(runs: DataFrame) -> DataFrame:
     )
     survivors = judged.where(F.col("repeated") | F.col("candidate")).select("*", F.inline("places"))
     listed = F.sort_array(F.collect_set(F.struct(*_PLACE, "repeated"))).alias("runs")
-    return survivors.groupBy("doc_id", "text_hash").agg(listed, F.bool_or(~F.col("repeated")).alias("has_candidates"))
+    return survivors.groupBy("doc_id", "row_hash").agg(listed, F.bool_or(~F.col("repeated")).alias("has_candidates"))
 
 
 def _cut(texts: pa.Array, runs: pa.Array, window: int) -> dict:
