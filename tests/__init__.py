@@ -1,0 +1,4 @@
+import os
+
+# The brute-force refits solve thousands of small systems. On a busy machine, more threads only make those crawl.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
