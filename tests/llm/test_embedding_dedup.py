@@ -49,7 +49,7 @@ def test_levels_are_nested_and_their_radii_halve():
         assert set(tree.centres(level)) <= set(tree.centres(level := tree.below(level)))
 
 
-@pytest.mark.parametrize(("block_values", "max_cells"), [(1 << 19, 1024), (400, 1024), (400, 2)])
+@pytest.mark.parametrize(("block_values", "max_cells"), [(1 << 19, 1024), (400, 1024), (400, 2), (60, 25)])
 def test_links_and_components_are_exact_however_the_vectors_are_dealt(spark, block_values, max_cells):
     vectors = clustered(2, 600, 8).astype(np.float32)
     ids, points = np.random.default_rng(0).permutation(600) - 300, unit_vectors(vectors)
@@ -62,12 +62,24 @@ def test_links_and_components_are_exact_however_the_vectors_are_dealt(spark, blo
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_blocks_that_stay_empty_count_no_link_twice(spark):
+    vectors = vectors_frame(spark, range(5), [[1.0, n / 100] for n in range(5)])
+    assert {row[1:3] for row in embedding_near_duplicates(vectors, block_values=1, max_cells=1).collect()} == {(4, 0)}
+
+
 def test_cells_that_are_far_apart_are_not_compared(spark):
     vectors = np.eye(16).repeat(20, axis=0) + np.random.default_rng(0).normal(0, 0.02, (320, 16))
     points = vectors_frame(spark, range(320), list(vectors)).withColumnRenamed("vec_id", "node")
     points = points.withColumns({"copies": F.lit(1).cast("bigint"), "digest": F.xxhash64("embedding")})
-    blocks, partners = module._index(points, 0.95, block_values=400, max_cells=16)
-    assert module._block_pairs(blocks, partners).count() == blocks.count() == 16
+    blocks, cells = module._index(points, 0.95, block_values=400, max_cells=16)
+    assert module._sent_to_shelves(blocks, cells).count() == blocks.count() == 16
+
+
+def test_where_nothing_is_pruned_a_block_is_copied_per_shelf_and_not_per_block(spark):
+    blocks = spark.range(320).selectExpr("int(id div 10) AS cell", "id AS block_no", "x'00' AS block")
+    copies = module._sent_to_shelves(blocks, module._Cells(np.full(32, 10), np.ones((32, 32), bool)))
+    sizes = [row["count"] for row in copies.groupBy("low_shelf", "high_shelf").count().collect()]
+    assert (sum(sizes), max(sizes)) == (320 * 20, 32)
 
 
 def test_unusable_vectors_other_lengths_repeated_rows_and_missing_ids(spark):

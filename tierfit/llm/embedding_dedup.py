@@ -2,9 +2,9 @@
 
 The top level of the tree is spread over the cluster: every distinct vector goes to the nearest of some
 well-separated centres, and two of these *cells* are compared only if their covering radii let them hold a
-close pair. A cell is cut into blocks of bounded size, each with a cover tree of its own, and every remaining
-pair of blocks is traversed in a task. Pairs of vectors are never listed: a task returns each vector's number
-of neighbours, and just enough links to connect them.
+close pair. A cell is cut into blocks of bounded size, each with a cover tree of its own. A few blocks in a row
+form a *shelf*, and a task traverses the remaining pairs of blocks between two shelves. Pairs of vectors are
+never listed: a task returns each vector's number of neighbours, and just enough links to connect them.
 
 The bounds prune well where the vectors form clusters. Where they are spread evenly over many dimensions, no
 exact search can prune much, and the work approaches a blocked product of all vectors with each other.
@@ -16,7 +16,9 @@ import io
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,13 @@ from pyspark.sql import functions as F
 from tierfit.frames import frozen, report
 from tierfit.llm.components import LINKS_AT_ONCE, connected_components, smallest_reachable
 from tierfit.llm.cover_tree import SLACK, CoverTree, angles, linked_nodes, unit_vectors
-from tierfit.llm.relations import spread_join
+from tierfit.llm.relations import shuffle_partitions, spread_join, whole_numbers
+from tierfit.llm.texts import prefix_sums
 
 _SAMPLE_PER_CELL = 8
-_NEIGHBOURS = "node bigint, digest bigint, near bigint, root bigint"
+_MAX_BLOCKS_PER_SHELF = 16
+_TASKS_PER_PARTITION = 4
+_NEIGHBOURS = ("node", "digest", "near", "root")
 
 
 def embedding_near_duplicates(
@@ -44,7 +49,8 @@ def embedding_near_duplicates(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     neither do vectors of different lengths. Repeated rows link with each other and each get their row. A row
-    without an id links with nothing, has no component and is not kept. Other columns are not read.
+    without an id links with nothing, has no component and is not kept. Other columns are not read, and an
+    empty table gives no row.
     """
     if not -1 <= threshold < 1:
         raise ValueError("threshold must be at least -1 and below 1")
@@ -57,8 +63,10 @@ def embedding_near_duplicates(
     # Copies collapse here, on the map side, into one point that weighs as much as all of them.
     copies = F.min("vec_id").cast("bigint").alias("node"), F.count("*").alias("copies")
     points = frozen(rows.dropna().groupBy("embedding").agg(*copies).withColumn("digest", F.xxhash64(embedding)))
-    pairs = _block_pairs(*_index(points, threshold, block_values, max_cells))
-    found = frozen(pairs.mapInArrow(partial(_traverse_pairs, threshold=threshold), _NEIGHBOURS))
+    blocks, cells = _index(points, threshold, block_values, max_cells)
+    by_shelves = _sent_to_shelves(blocks, cells).groupBy("low_shelf", "high_shelf")
+    schema = ", ".join(f"{name} bigint" for name in _NEIGHBOURS)
+    found = frozen(by_shelves.applyInArrow(lambda held: _traverse(held, cells.may_touch, threshold), schema))
 
     roots = connected_components(found.where(F.col("node") != F.col("root")))
     near = found.groupBy("node", "digest").agg(F.sum("near").alias("near"))
@@ -83,10 +91,6 @@ class _Block:
     vectors: np.ndarray
     tree: CoverTree
 
-    @cached_property
-    def points(self) -> np.ndarray:
-        return unit_vectors(self.vectors)
-
     def to_bytes(self) -> bytes:
         file = io.BytesIO()
         np.savez(file, self.node, self.digest, self.copies, self.vectors, *vars(self.tree).values())
@@ -98,38 +102,48 @@ class _Block:
         return cls(node, digest, copies, vectors, CoverTree(*tree))
 
 
-def _index(points: DataFrame, threshold: float, block_values: int, max_cells: int) -> tuple[DataFrame, DataFrame]:
-    """The ``block`` of each ``cell`` and ``part``, and each cell's ``partners`` with their numbers of parts."""
+class _Cells(NamedTuple):
+    """Each cell's number of blocks, and for any two cells whether their bounds allow a close pair."""
+
+    blocks: np.ndarray
+    may_touch: np.ndarray
+
+
+def _index(points: DataFrame, threshold: float, block_values: int, max_cells: int) -> tuple[DataFrame, _Cells]:
+    """Every ``block`` with its ``cell`` and its ``block_no``, which counts through the cells in turn."""
     spark, values = points.sparkSession, F.sum(F.size("embedding").cast("bigint"))
     n_cells = min(max_cells, math.ceil(1.25 * (points.agg(values).first()[0] or 1) / block_values))
     sample = points.orderBy("digest").limit(_SAMPLE_PER_CELL * n_cells).select("embedding").toArrow()
     centres = _separated_centres(sample[0].combine_chunks(), n_cells)
-    schema = f"{points.schema.toDDL()}, cell int, angle double"
+    schema = f"{points.schema.toDDL()}, centre int, angle double"
     located = frozen(points.mapInArrow(partial(_nearest_centres, centres=centres), schema))
 
     # One row per centre, and one per vector length that has no centre.
-    parts = F.ceil(values / block_values).cast("int").alias("parts")
-    cells = located.groupBy("cell").agg(parts, F.max("angle").alias("radius")).collect()
-    part_counts = F.broadcast(report(spark, [cell[:2] for cell in cells], "cell int, parts int"))
-    dealt = located.join(part_counts, "cell").withColumn("part", F.pmod("digest", "parts").cast("int"))
-    blocks = frozen(dealt.groupBy("cell", "part").applyInArrow(_build_block, "cell int, part int, block binary"))
-    return blocks, report(spark, _partners(cells, centres, threshold), "cell int, partners map<int, int>")
-
-
-def _block_pairs(blocks: DataFrame, partners: DataFrame) -> DataFrame:
-    """The ``left`` and ``right`` block of each pair that the top level cannot prune. ``right`` is null for itself."""
-    wanted = blocks.select("cell", "part").join(F.broadcast(partners), "cell")
-    wanted = wanted.select("cell", "part", F.explode("partners").alias("other_cell", "parts"))
-    wanted = wanted.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    own, other = F.array("cell", "part"), F.array("other_cell", "other_part")
-    # A pair is listed from both sides. A coin picks one, so that all blocks get about as many partners.
-    coin = F.xxhash64(F.least(own, other), F.greatest(own, other)) < 0
-    pairs = wanted.where((own == other) | ((own < other) == coin))
-
-    # Blocks are large rows that must not be broadcast, and joining by block spreads the pairs over tasks.
-    others = blocks.toDF("other_cell", "other_part", "right").hint("merge")
-    pairs = pairs.join(others, ["other_cell", "other_part"]).withColumn("right", F.when(own != other, F.col("right")))
-    return pairs.join(blocks.hint("merge"), ["cell", "part"]).select(F.col("block").alias("left"), "right")
+    sizes = F.ceil(values / block_values).alias("blocks"), F.max("angle").alias("radius")
+    found = sorted(located.groupBy("centre").agg(*sizes).collect())
+    cells = _Cells(np.array([cell.blocks for cell in found], np.int64), _may_touch(found, centres, threshold))
+    numbers = report(spark, enumerate(cell.centre for cell in found), "cell int, centre int")
+    first, count = (whole_numbers(array)[F.col("cell")] for array in (prefix_sums(cells.blocks), cells.blocks))
+    dealt = located.join(F.broadcast(numbers), "centre").withColumn("block_no", first + F.pmod("digest", count))
+    return dealt.groupBy("block_no").applyInArrow(_build_block, "cell int, block_no bigint, block binary"), cells
+
+
+def _sent_to_shelves(blocks: DataFrame, cells: _Cells) -> DataFrame:
+    """Each block with its own ``shelf``, once for every shelf that holds part of a cell that its cell may touch.
+
+    Longer shelves mean fewer copies, so they are as long as leaves a few pairs of shelves to each partition.
+    """
+    n_pairs = cells.blocks @ cells.may_touch @ cells.blocks / 2
+    n_tasks = _TASKS_PER_PARTITION * shuffle_partitions(blocks)
+    length = int(np.clip(math.sqrt(n_pairs / n_tasks), 1, _MAX_BLOCKS_PER_SHELF))
+    bounds = prefix_sums(cells.blocks)
+    first, last = whole_numbers(bounds[:-1] // length), whole_numbers((bounds[1:] - 1) // length)
+    partners = report(blocks.sparkSession, enumerate(map(np.flatnonzero, cells.may_touch)), "cell int, near array<int>")
+    shelves = F.array_distinct(F.flatten(F.transform("near", lambda cell: F.sequence(first[cell], last[cell]))))
+
+    own = F.call_function("div", F.col("block_no"), F.lit(length)).alias("shelf")
+    copies = blocks.join(F.broadcast(partners), "cell").select("cell", "block", own, F.explode(shelves).alias("other"))
+    return copies.withColumns({"low_shelf": F.least("shelf", "other"), "high_shelf": F.greatest("shelf", "other")})
 
 
 def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -152,38 +166,44 @@ def _separated_centres(sample: pa.Array, n_cells: int) -> list[np.ndarray]:
 
 
 def _nearest_centres(batches: Iterator[pa.RecordBatch], centres: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Add the ``cell`` and the ``angle`` to its centre. Vectors of a length without a centre form cell ``-length``."""
+    """Add the nearest ``centre`` and the ``angle`` to it. Vectors of a length that has none get ``-length``."""
     for batch in batches:
         cell, angle = -batch["embedding"].value_lengths().to_numpy(), np.zeros(len(batch))
         for rows, vectors in _by_length(batch["embedding"]):
             if own := [number for number, centre in enumerate(centres) if len(centre) == vectors.shape[1]]:
                 cosines = unit_vectors(vectors) @ np.transpose([centres[number] for number in own])
                 cell[rows], angle[rows] = np.take(own, cosines.argmax(axis=1)), angles(cosines.max(axis=1))
-        yield batch.append_column("cell", pa.array(cell, pa.int32())).append_column("angle", pa.array(angle))
+        yield batch.append_column("centre", pa.array(cell, pa.int32())).append_column("angle", pa.array(angle))
 
 
-def _partners(cells: list[Row], centres: list[np.ndarray], threshold: float) -> Iterator[tuple[int, list]]:
-    """Each cell with the cells that may hold a neighbour of one of its points, and their numbers of parts."""
-    yield from ((cell, [(cell, parts)]) for cell, parts, _ in cells if cell < 0)
+def _may_touch(cells: list[Row], centres: list[np.ndarray], threshold: float) -> np.ndarray:
+    """For any two cells, whether their centres are near enough for their radii to bridge the gap."""
+    may_touch = np.eye(len(cells), dtype=bool)
     for length in {len(centre) for centre in centres}:
-        alike = [cell for cell in cells if cell.cell >= 0 and len(centres[cell.cell]) == length]
-        points, radii = np.array([centres[cell.cell] for cell in alike]), np.array([cell.radius for cell in alike])
+        alike = [at for at, cell in enumerate(cells) if cell.centre >= 0 and len(centres[cell.centre]) == length]
+        points, radii = np.array([centres[cells[at].centre] for at in alike]), [cells[at].radius for at in alike]
         gaps = angles(points @ points.T) - np.add.outer(radii, radii)
-        for cell, near in zip(alike, np.minimum(gaps, gaps.T) <= math.acos(threshold) + SLACK, strict=True):
-            yield cell.cell, [alike[other][:2] for other in np.flatnonzero(near)]
+        may_touch[np.ix_(alike, alike)] = gaps <= math.acos(threshold) + SLACK
+    return may_touch | may_touch.T
 
 
 def _build_block(rows: pa.Table) -> pa.Table:
+    # In a fixed order, a task that runs again builds the same tree.
+    rows = rows.sort_by("digest")
     vectors = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     identities = (rows[name].to_numpy() for name in ("node", "digest", "copies"))
     block = _Block(*identities, vectors, CoverTree.build(unit_vectors(vectors)))
-    return pa.table({"cell": rows["cell"][:1], "part": rows["part"][:1], "block": [block.to_bytes()]})
+    return pa.table({"cell": rows["cell"][:1], "block_no": rows["block_no"][:1], "block": [block.to_bytes()]})
 
 
-def _traverse_pairs(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for pair in zip(batch["left"], batch["right"], strict=True):
-            yield _neighbours([_Block.from_bytes(block.as_py()) for block in pair if block.is_valid], threshold)
+def _traverse(held: pa.Table, may_touch: np.ndarray, threshold: float) -> pa.Table:
+    """The neighbours between the blocks of two shelves, or among those of one."""
+    blocks = [_Block.from_bytes(block.as_py()) for block in held["block"]]
+    cell, shelf, *ends = (held[name].to_numpy() for name in ("cell", "shelf", "low_shelf", "high_shelf"))
+    pairs = product(*(np.flatnonzero(shelf == end) for end in ends))
+    wanted = {frozenset((one, other)) for one, other in pairs if may_touch[cell[one], cell[other]]}
+    found = (_neighbours([blocks[at] for at in pair], threshold) for pair in wanted)
+    return pa.Table.from_batches(found, pa.schema(dict.fromkeys(_NEIGHBOURS, pa.int64())))
 
 
 def _neighbours(blocks: list[_Block], threshold: float) -> pa.RecordBatch:
@@ -194,7 +214,7 @@ def _neighbours(blocks: list[_Block], threshold: float) -> pa.RecordBatch:
     left, right = blocks[0], blocks[-1]
     weights = [block.tree.totals(block.copies) for block in (left, right)]
     near_by_node, links, held = [np.zeros_like(weight) for weight in weights], [], 0
-    for a, b in linked_nodes(left.tree, left.points, right.tree, right.points, threshold):
+    for a, b in linked_nodes(left.tree, unit_vectors(left.vectors), right.tree, unit_vectors(right.vectors), threshold):
         np.add.at(near_by_node[0], a, weights[1][b])
         np.add.at(near_by_node[1], b, weights[0][a])
         links.append((left.node[left.tree.centres(a)], right.node[right.tree.centres(b)]))
@@ -211,4 +231,4 @@ def _neighbours(blocks: list[_Block], threshold: float) -> pa.RecordBatch:
         parts.append(np.stack([block.node, block.digest, near])[:, near > 0])
     node, digest, near = np.hstack(parts)
     linked, roots = smallest_reachable(*np.hstack(links))
-    return pa.record_batch({"node": node, "digest": digest, "near": near, "root": roots[np.searchsorted(linked, node)]})
+    return pa.record_batch([node, digest, near, roots[np.searchsorted(linked, node)]], list(_NEIGHBOURS))

@@ -42,7 +42,7 @@ def spread_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) ->
     without a pass to find out which is which. ``rows`` is read twice.
     """
     salt = unused_name(rows, "_salt")
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(ref(spread_by)), F.lit(_shuffle_partitions(rows))))
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(ref(spread_by)), F.lit(shuffle_partitions(rows))))
     copies = salted.select(key, salt).distinct().join(lookup, key)
     return salted.join(copies, [key, salt], "left").drop(salt)
 
@@ -57,7 +57,7 @@ def running_total(rows: DataFrame, name: str, group: str, size: Column, keys: Se
     """
     rows = rows.drop(name)
     draw, piece, amount, start = (unused_name(rows, part) for part in ("_draw", "_slice", "_amount", "_start"))
-    bits = (_SLICES_PER_PARTITION * _shuffle_partitions(rows) - 1).bit_length()
+    bits = (_SLICES_PER_PARTITION * shuffle_partitions(rows) - 1).bit_length()
     drawn = rows.withColumns({draw: F.xxhash64(*keys), amount: size.cast("bigint")})
     sliced = drawn.withColumn(piece, F.shiftright(draw, 64 - bits))
 
@@ -70,5 +70,6 @@ def running_total(rows: DataFrame, name: str, group: str, size: Column, keys: Se
     return sliced.join(starts, [group, piece]).select(*map(ref, rows.columns), before.alias(name))
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's number of shuffle partitions, which stands for the size of the cluster and its data."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
