@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.frames import from_pandas, panel, table
 from tests.support.traffic import watching
+from tierfit.frames import report
 from tierfit.model import ModelSpec, band_terms, raw_terms
 from tierfit.operators.scoring import prediction_interval
 from tierfit.operators.training import train_model
@@ -25,6 +26,14 @@ def test_versions_are_found_under_a_folder_whose_name_looks_like_a_pattern(spark
     assert output.latest().documents == {"note": 1}
 
 
+def test_a_report_is_one_file_and_other_tables_are_written_in_parallel(spark, tmp_path):
+    output, numbers = Output(spark, str(tmp_path)), [(number,) for number in range(20)]
+    with output.publish() as version:
+        version.write_all(summary=report(spark, numbers, "id bigint"), rows=spark.range(20, numPartitions=4))
+    assert output.read("summary").collect() == numbers
+    assert [len(output.read(name).inputFiles()) for name in ("summary", "rows")] == [1, 4]
+
+
 def test_a_stopped_run_leaves_the_previous_version(spark, tmp_path):
     output = Output(spark, str(tmp_path))
     with pytest.raises(LookupError, match="Nothing has been published"):

@@ -50,8 +50,8 @@ class Version:
         return f"{self.root}/{self.name}"
 
     def write(self, table: str, df: DataFrame) -> None:
-        """Write ``df`` as one table."""
-        df.write.parquet(f"{self.path}/{table}")
+        """Write ``df`` as one table. A ``report`` becomes one file, where Spark would write one per core."""
+        (df.coalesce(1) if df.isLocal() else df).write.parquet(f"{self.path}/{table}")
         self._record(table, df.schema, [f"{self.name}/{table}"])
 
     def extend(
