@@ -84,7 +84,9 @@ def test_each_fault_is_named_and_no_message_is_lost(spark):
         ([calling(call("a"))], "a", [(0, "a", "missing_result")]),
         ([("user", "hi"), a, ("user", "bye")], "hi =a bye", [(1, "a", "orphan_result")]),
         ([("tool", "{not json")], "=None", [(0, None, "orphan_result")]),
-        ([calling(call("a")), a, a], "a =a =a", [(0, "a", "duplicate_result")]),
+        ([("tool", "x"), ("tool", "y")], "=None =None", [(0, None, "orphan_result"), (1, None, "orphan_result")]),
+        ([calling(call("a")), a, a], "a =a =a", [(2, "a", "duplicate_result")]),
+        ([calling(call("a")), ("user", "hi"), a, a], "a =a hi =a", [(3, "a", "duplicate_result")]),
         ([calling(call("a")), calling(call("a")), a], "a =a a", [(0, "a", "duplicate_id")]),
         ([calling(call(None))], "None", [(0, None, "missing_id")]),
         ([calling(call("a", name="erase")), a], "a =a", [(0, "a", "unknown_tool")]),
@@ -133,6 +135,17 @@ def test_many_rows_that_share_their_turn_numbers_are_not_gathered_in_one_row(spa
     assert order[301::2] == [f"={call_id}" for call_id in order[300::2]]
 
 
+def test_an_identifier_that_every_turn_uses_does_not_gather_the_results_in_one_row(spark):
+    turns = [turn for n in range(150) for turn in (calling(call("a")), result("a", n))]
+    parts = formatted(spark, [turns], turns_per_part=20)
+    messages = [message for chat in parts for message in json.loads(chat.chat)["messages"]]
+    faults = [(fault.turn, fault.fault) for chat in parts for fault in chat.faults]
+
+    assert [outline(chat) for chat in parts] == [["a", "=a"] * 10] * 15
+    assert [message["content"] for message in messages[1::2]] == list(range(150))
+    assert faults == [(0, "duplicate_id"), *((turn, "duplicate_result") for turn in range(3, 300, 2))]
+
+
 def test_schema_keywords_at_any_depth(spark):
     stop = {"type": "object", "properties": {"at": {"type": "integer", "minimum": 0, "maximum": 9}}, "required": ["at"]}
     properties = {

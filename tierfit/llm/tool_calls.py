@@ -34,13 +34,14 @@ def format_tool_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_
 
     No task holds a huge conversation whole. It goes on in further parts of ``turns_per_part`` turn numbers each,
     and a part with over twice that many rows, because they share their numbers, is cut into pieces. Read them by
-    ``part`` and ``piece``, which are otherwise 0. A result stays with its call.
+    ``part`` and ``piece``, which are otherwise 0. A call is never parted from its first result.
 
     No message is dropped. ``faults`` lists the ``turn``, ``call_id`` and ``fault`` of whatever is wrong:
     ``missing_id``, ``duplicate_id``, ``unknown_tool``, ``malformed_arguments``, a broken schema keyword,
     ``dependency_cycle`` (on or behind one; such calls come last in their turn), ``unmet_dependency`` (on a call
-    that is unknown or made only in a later turn), ``missing_result``, ``duplicate_result``, ``orphan_result``
-    (it stays where it was logged), ``missing_role`` and ``missing_turn`` (it comes first).
+    that is unknown or made only in a later turn), ``missing_result``, ``orphan_result``, ``duplicate_result`` (any
+    but the first with its identifier), ``missing_role`` and ``missing_turn`` (it comes first). Orphan and duplicate
+    results stay where they were logged.
 
     Any other text, null and empty included, is an ordinary message. Repeated rows count once, and different
     rows with one turn number are ordered by their JSON within a piece. Rows without ``conv_id`` form one
@@ -56,10 +57,11 @@ def format_tool_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_
     calls = frozen(_ordered_calls(parsed.where(F.col("role") == "assistant"), tools))
     place = F.struct("turn", "rank", F.xxhash64("message").alias("digest"))
     identified = calls.where(F.col("call_id").isNotNull()).groupBy(_link_key(F.col("call_id")))
-    issued = identified.agg(F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("is_duplicate"))
+    first, is_duplicate = F.min(place).dropFields("digest"), F.min(place) != F.max(place)
+    issued = identified.agg(first.alias("first"), is_duplicate.alias("is_duplicate"))
     entries = [
         _speech(parsed.where(~is_result)),
-        calls.drop("depends_on"),
+        calls.drop("outside"),
         _linked_results(parsed.where(is_result), issued),
         _unmet_dependencies(calls, issued),
     ]
@@ -76,16 +78,23 @@ def _speech(turns: DataFrame) -> DataFrame:
 
 
 def _ordered_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """An entry for each call, whose ``rank`` is its place in a topological order of its turn."""
+    """An entry for each call, whose ``rank`` is its place in a topological order of its turn.
+
+    ``outside`` lists the calls that it depends on and that its own turn does not make.
+    """
 
     def node(call: Column) -> Column:
         needs = F.array_compact(F.coalesce(F.try_variant_get(call, "$.depends_on", "array<string>"), F.array()))
         return _object(call=call, id=F.try_variant_get(call, "$.id", "string"), needs=needs)
 
-    ordered = F.posexplode(_topological_order(F.transform("listed", node))).alias("position", "node")
+    def with_outside(own: Column) -> Column:
+        return own.withField("outside", F.array_except(own.needs, F.col("nodes.id")))
+
+    graphs = turns.select("conv_id", "turn", F.transform("listed", node).alias("nodes"))
+    ordered = F.posexplode(F.transform(_topological_order(F.col("nodes")), with_outside)).alias("position", "node")
     given = F.try_variant_get("node.call", "$.arguments", "variant")
     from_text = F.when(has_type(given, "string"), F.try_parse_json(given.cast("string")))
-    calls = turns.select("conv_id", "turn", ordered).withColumns(
+    calls = graphs.select("conv_id", "turn", ordered).withColumns(
         {
             "name": F.try_variant_get("node.call", "$.name", "string"),
             "arguments": from_text.otherwise(F.coalesce(given, F.parse_json(F.lit("{}")))),
@@ -108,7 +117,7 @@ def _ordered_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         call_id=call_id,
         message=_json(role=F.lit("assistant"), tool_call=call),
         faults=F.concat(faults, broken),
-        depends_on=needs,
+        outside=F.col("node.outside"),
     )
 
 
@@ -135,30 +144,43 @@ def _topological_order(nodes: Column) -> Column:
 
 
 def _linked_results(turns: DataFrame, issued: DataFrame) -> DataFrame:
-    """An entry for each result, at the place of the first call with its identifier, and for each unanswered call."""
+    """An entry for each result and for each unanswered call.
+
+    Only the first result with an identifier moves, to the first call with it. So an identifier that a log uses
+    over and over makes neither a hot join key nor a crowded turn.
+    """
     call_id = F.try_variant_get("body", "$.tool_call_id", "string")
     content = F.when(call_id.isNull(), F.col("text").cast("variant"))
     content = content.otherwise(F.try_variant_get("body", "$.content", "variant"))
     message = _json(content=content, role=F.lit("tool"), tool_call_id=call_id)
-    results = turns.select(_link_key(call_id), F.col("turn").alias("logged"), message.alias("message"))
-
-    linked = results.join(issued.hint("shuffle_hash"), "key", "full")
-    is_orphan, is_unanswered = F.col("first").isNull(), F.col("message").isNull()
-    turn = F.when(is_orphan, F.col("logged")).otherwise(F.col("first.turn"))
+    results = turns.select(_link_key(call_id), "turn", message.alias("message"))
+    results = results.select("key", F.struct("turn", F.xxhash64("message").alias("digest")).alias("logged"), "message")
+
+    earliest = results.groupBy("key").agg(F.min("logged").alias("logged"))
+    links = earliest.join(issued.hint("shuffle_hash"), "key", "full").withColumn("is_first", F.lit(True))
+    linked = results.dropDuplicates(["key", "logged"]).join(links.hint("shuffle_hash"), ["key", "logged"], "full")
+    stays, is_repeat = F.col("first").isNull(), F.col("is_first").isNull() & F.col("key.call_id").isNotNull()
+    turn = F.when(stays, F.col("logged.turn")).otherwise(F.col("first.turn"))
+    faults = _faults(
+        orphan_result=stays & ~is_repeat,
+        duplicate_result=is_repeat,
+        missing_result=F.col("message").isNull(),
+        duplicate_id=F.col("is_duplicate"),
+    )
     return _entries(
         linked.withColumns({"conv_id": F.col("key.conv_id"), "turn": turn}),
         _RESULT,
         rank=F.coalesce("first.rank", F.lit(0)),
         call_id=F.col("key.call_id"),
-        logged=F.col("logged"),
         message=F.col("message"),
-        faults=_faults(orphan_result=is_orphan, missing_result=is_unanswered, duplicate_id=F.col("is_duplicate")),
+        faults=faults,
     )
 
 
 def _unmet_dependencies(calls: DataFrame, issued: DataFrame) -> DataFrame:
-    needs = calls.select("conv_id", "turn", "rank", "call_id", F.explode("depends_on").alias("needed"))
-    linked = needs.select("*", _link_key(F.col("needed"))).join(issued.hint("shuffle_hash"), "key", "left")
+    needs = calls.select("conv_id", "turn", "rank", "call_id", F.explode("outside").alias("needed"))
+    keyed = needs.select("*", _link_key(F.col("needed")), F.hash("turn", "call_id").alias("draw"))
+    linked = spread_join(keyed, issued, "key", "draw")
     unmet = linked.where(F.col("first").isNull() | (F.col("first.turn") > F.col("turn")))
     faults = F.array(F.lit("unmet_dependency"))
     return _entries(unmet, _NOTE, rank=F.col("rank"), call_id=F.col("call_id"), faults=faults)
@@ -181,15 +203,12 @@ def _in_pieces(entries: DataFrame, turns: DataFrame, turns_per_part: int) -> Dat
 
 
 def _serialize(entries: DataFrame) -> DataFrame:
-    entry = F.struct("turn", "rank", "call_id", "kind", "logged", "message", "faults")
+    entry = F.struct("turn", "rank", "call_id", "kind", "message", "faults")
     chats = entries.groupBy("conv_id", "part", "piece").agg(F.sort_array(F.collect_set(entry)).alias("entries"))
 
-    def faults_of(own: Column, index: Column) -> Column:
-        previous = F.get("entries", index - 1)
-        answers_again = (own.kind == _RESULT) & (previous.kind == _RESULT) & (own.call_id == previous.call_id)
+    def faults_of(own: Column) -> Column:
         place = own.turn.alias("turn"), own.call_id.alias("call_id")
-        names = F.concat(own.faults, _faults(duplicate_result=answers_again))
-        return F.transform(names, lambda name: F.struct(*place, name.alias("fault")))
+        return F.transform(own.faults, lambda name: F.struct(*place, name.alias("fault")))
 
     messages = F.array_compact("entries.message")
     return chats.select(
