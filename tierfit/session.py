@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -24,12 +25,15 @@ _SETTINGS = {
     # Recording the Python call site of every Column operation doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Over TCP, every Python task takes about 40 ms longer. A cluster's folder names may be too long for a socket file.
+_SINGLE_MACHINE_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
 _MAX_ACTIONS_AT_ONCE = 8
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("tierfit").config(map={**_SETTINGS, **(settings or {})})
+    defaults = _SETTINGS | (_SINGLE_MACHINE_SETTINGS if master and _is_single_machine(master) else {})
+    builder = SparkSession.builder.appName("tierfit").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -42,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tierfit-")
     if context.getCheckpointDir() is None:
@@ -60,3 +64,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]
+
+
+def _is_single_machine(master: str) -> bool:
+    return master.partition("[")[0] == "local"
