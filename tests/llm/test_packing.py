@@ -1,9 +1,12 @@
 """Length buckets against trying all boundaries, and batches by a round trip to the tokens."""
 
 from collections import Counter, defaultdict
-from itertools import combinations
+from fractions import Fraction
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -63,6 +66,35 @@ def test_any_function_can_tokenize_and_partitioning_does_not_matter(spark):
     assert sorted(one) == sorted(many) and sum(row.n_tokens for row in one) == sum(n % 23 + 1 for n in range(150))
 
 
+def test_the_buckets_take_turns_in_proportion_to_their_batches(spark):
+    lengths = [3] * 16 + [7] * 54 + [15] * 36
+    packed = pack_by_length(frame(spark, [document(n, "x" * n) for n in lengths]), str.encode, 16, 3, 48)
+    batches = sorted({(row.batch_id, row.bucket) for row in packed.collect()})
+    due = sorted((Fraction(2 * k + 1, 2 * n), bucket) for bucket, n in enumerate([2, 9, 12]) for k in range(n))
+    assert batches == list(enumerate(bucket for _, bucket in due))
+
+
+def test_batches_that_are_due_together_go_from_short_to_long(spark):
+    packed = pack_by_length(frame(spark, [document(n, "x" * n) for n in [5, 6, 7] * 2]), str.encode, 8, 3, 8)
+    assert sorted((row.batch_id, row.bucket) for row in packed.collect()) == list(enumerate([0, 1, 2] * 2))
+
+
+def test_each_bucket_can_keep_the_order_of_the_files_or_of_a_sorted_join(spark, tmp_path):
+    rows = [document(n, "x" * (n * 7 % 40)) for n in range(300)]
+    # Spark reads the largest file first, and by name alone the last two would come second and third.
+    for part, (start, stop) in zip((0, 20_000, 100_000, 100_001), pairwise((0, 10, 60, 270, 300)), strict=True):
+        pq.write_table(pa.Table.from_pylist(rows[start:stop]), tmp_path / f"part-{part:05}.parquet")
+    stored = with_clashing_columns(spark.read.parquet(str(tmp_path)), "row", "place")
+    joined = stored.join(stored.select("doc_id"), "doc_id").orderBy("doc_id")
+
+    for docs in (stored, joined):
+        packed = pack_by_length(docs, str.encode, 16, 3, 64, keep_order=True).collect()
+        in_batches = sorted(packed, key=lambda row: (row.bucket, row.batch_id, row.batch_row))
+        assert in_batches == sorted(packed, key=lambda row: (row.bucket, row.doc_id, row.token_start))
+        assert len({(row.batch_id, row.batch_row) for row in packed}) == len(packed)
+        assert sum(row.n_tokens for row in packed) == sum(len(row["text"]) + 1 for row in rows)
+
+
 def test_millions_of_spaces_in_a_row_are_tokenized():
     tokenizer = BytePairTokenizer.load()
     assert tokenizer(" " * 3_000_000 + "word").tolist() == [*tokenizer(" ")] * 2_999_999 + [*tokenizer(" word")]

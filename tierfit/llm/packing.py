@@ -2,7 +2,8 @@
 
 Every sequence is padded to the length of its bucket. The bucket lengths that need the least padding over the
 whole corpus are found by dynamic programming on the histogram of sequence lengths, which has at most
-``max_length`` entries. Within a bucket, shuffled sequences fill batches up to a budget of tokens.
+``max_length`` entries. Within a bucket, sequences fill batches up to a budget of tokens, shuffled or in their
+stored order. The buckets then take turns, so that any stretch of training sees all lengths in their proportions.
 """
 
 from __future__ import annotations
@@ -16,15 +17,18 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierfit.frames import written
-from tierfit.llm.relations import running_total, whole_numbers
+from tierfit.llm.relations import running_total, sliced_running_total, whole_numbers
 from tierfit.llm.texts import in_slices, prefix_sums, python_strings, ranges
 
 Tokenizer = Callable[[str], Sequence[int]]
 
+# In stored order, the sequences of at most 2 ** this many documents are ranked together.
+_SLICE_BITS = 16
 # How the byte-level vocabularies split a text before merging bytes. Runs of white space are taken in pieces,
 # because the matcher overflows its stack on one of a million characters.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"""
@@ -65,13 +69,17 @@ def pack_by_length(
     token_budget: int = 65536,
     end_token: int | None = None,
     seed: int = 42,
+    keep_order: bool = False,
 ) -> DataFrame:
     """One row per sequence, with its place in a batch. Only ``doc_id`` and ``text`` are read.
 
     A document is its tokens and one end-of-text token, cut into sequences of at most ``max_length``; nothing
     is truncated. A row has ``doc_id``, the sequence's ``token_start`` and ``n_tokens``, its ``bucket`` and that
     bucket's ``padded_length``, a gapless ``batch_id`` and the ``batch_row``. Each batch but a bucket's last has
-    as many rows as fit ``token_budget`` when padded.
+    as many rows as fit ``token_budget`` when padded, and each bucket's batches are spread evenly over the ids.
+
+    A bucket's sequences are shuffled by ``seed``. With ``keep_order`` they follow the order in which the documents
+    are stored instead, file by file, so that a mixture or a curriculum carries over into the batches.
 
     Given the id of the ``end_token``, each row also holds its ``token_ids``. Without it the result is only the
     plan, and no token is stored or shuffled.
@@ -81,7 +89,8 @@ def pack_by_length(
     """
     if not 1 <= max_length <= token_budget or buckets < 1:
         raise ValueError("max_length must be from 1 to token_budget, and buckets must be positive")
-    texts = docs.select("doc_id", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), "text")
+    texts = docs.select("doc_id", "text")
+    texts = _as_stored(texts) if keep_order else texts.withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "text"))
     schema = f"{texts.drop('text').schema.toDDL()}, token_start bigint, n_tokens int"
     schema += "" if end_token is None else ", token_ids array<int>"
     # The histogram and the ranks read only the narrow columns of this table, so the texts are tokenized once.
@@ -96,15 +105,19 @@ def pack_by_length(
 
     bucket_of_length = whole_numbers(np.searchsorted(bounds, np.arange(max_length + 1)))
     bucketed = sequences.withColumn("bucket", bucket_of_length[F.col("n_tokens")].cast("int"))
-    ranked = running_total(bucketed, "rank", "bucket", F.lit(1), [F.col("draw"), F.col("token_start")])
+    place, start = F.col("place"), F.col("token_start")
+    if keep_order:
+        ranked = sliced_running_total(bucketed, "rank", "bucket", F.lit(1), place["slice"], [place["row"], start])
+    else:
+        ranked = running_total(bucketed, "rank", "bucket", F.lit(1), [place, start])
     bucket, rank = F.col("bucket"), F.col("rank")
     height = whole_numbers(rows_per_batch)[bucket]
     places = {
         "padded_length": whole_numbers(bounds)[bucket].cast("int"),
-        "batch_id": whole_numbers(prefix_sums(batches))[bucket] + F.call_function("div", rank, height),
+        "batch_id": _batch_id(bucket, F.call_function("div", rank, height), whole_numbers(batches)),
         "batch_row": (rank % height).cast("int"),
     }
-    return ranked.withColumns(places).drop("draw", "rank")
+    return ranked.withColumns(places).drop("place", "rank")
 
 
 def collate(packed: DataFrame, pad_token: int) -> DataFrame:
@@ -141,6 +154,37 @@ def optimal_boundaries(histogram: np.ndarray, buckets: int) -> np.ndarray:
     return np.array(bounds[::-1], np.int64)
 
 
+def _as_stored(texts: DataFrame) -> DataFrame:
+    """Add a ``place`` that sorts as the rows are stored: by file, and without files by partition."""
+
+    def placed(file: Column, offset: Column) -> DataFrame:
+        # The length goes first, because part numbers outgrow their five digits.
+        parts = F.length(file), file, offset, F.shiftright("row", _SLICE_BITS)
+        numbered = texts.withColumn("row", F.monotonically_increasing_id())
+        return numbered.withColumn("place", F.struct(F.struct(*parts).alias("slice"), "row")).drop("row")
+
+    try:
+        return placed(F.input_file_name(), F.input_file_block_start())
+    except AnalysisException as error:
+        # A joined row comes from no single file.
+        if error.getCondition() != "MULTI_SOURCES_UNSUPPORTED_FOR_EXPRESSION":
+            raise
+        return placed(F.lit(""), F.lit(0))
+
+
+def _batch_id(bucket: Column, number: Column, batches: Column) -> Column:
+    """How many batches are due before this one, if batch ``k`` of a bucket's ``n`` is due at ``(k + 1/2) / n``.
+
+    ``batches`` holds each bucket's ``n``. Of batches that are due together, the one of shorter sequences goes first.
+    """
+
+    def due_earlier(count: Column, other: Column) -> Column:
+        reach = (2 * number + 1) * count + batches[bucket] - (other >= bucket).cast("int")
+        return F.call_function("div", reach, 2 * batches[bucket])
+
+    return F.aggregate(F.transform(batches, due_earlier), F.lit(0).cast("bigint"), lambda total, own: total + own)
+
+
 def _sequences(
     tokenizer: Tokenizer, max_length: int, end_token: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -150,7 +194,7 @@ def _sequences(
         counts = -(-lengths // max_length)
         owners, starts = np.repeat(np.arange(len(docs)), counts), ranges(np.zeros_like(counts), counts) * max_length
         sizes = np.minimum(lengths[owners] - starts, max_length).astype(np.int32)
-        columns = {name: docs[name].take(owners) for name in ("doc_id", "draw")}
+        columns = {name: docs[name].take(owners) for name in ("doc_id", "place")}
         columns |= {"token_start": starts, "n_tokens": sizes}
         if end_token is not None:
             ids = np.concatenate([part for own in tokens for part in (own, [end_token])]).astype(np.int32)

@@ -51,21 +51,29 @@ def running_total(rows: DataFrame, name: str, group: str, size: Column, keys: Se
     """Add ``name``: the total ``size`` of the rows before this one in its ``group``, which is never null.
 
     The order is a shuffle by the hash of ``keys``, whatever the partitioning; rows with equal keys are
-    neighbours. Each group is cut into slices by the leading bits of that hash. One window adds up a slice's
-    rows and another the slices' totals, so no task holds a whole group. ``rows`` is read twice and
-    shuffled once.
+    neighbours. The leading bits of that hash are the slices of ``sliced_running_total``.
+    """
+    draw, bits = F.xxhash64(*keys), (_SLICES_PER_PARTITION * shuffle_partitions(rows) - 1).bit_length()
+    return sliced_running_total(rows, name, group, size, F.shiftright(draw, 64 - bits), [draw, *keys])
+
+
+def sliced_running_total(
+    rows: DataFrame, name: str, group: str, size: Column, slice_key: Column, keys: Sequence[Column]
+) -> DataFrame:
+    """``running_total`` in the order of a ``slice_key`` that is never null, and within a slice of ``keys``.
+
+    One window adds up a slice's rows and another the slices' totals, so no task holds a whole group. ``rows``
+    is read twice and shuffled once.
     """
     rows = rows.drop(name)
-    draw, piece, amount, start = (unused_name(rows, part) for part in ("_draw", "_slice", "_amount", "_start"))
-    bits = (_SLICES_PER_PARTITION * shuffle_partitions(rows) - 1).bit_length()
-    drawn = rows.withColumns({draw: F.xxhash64(*keys), amount: size.cast("bigint")})
-    sliced = drawn.withColumn(piece, F.shiftright(draw, 64 - bits))
+    piece, amount, start = (unused_name(rows, part) for part in ("_slice", "_amount", "_start"))
+    sliced = rows.withColumns({piece: slice_key, amount: size.cast("bigint")})
 
     totals = sliced.groupBy(group, piece).agg(F.sum(amount).alias(amount))
     earlier_slices = F.sum(amount).over(Window.partitionBy(group).orderBy(piece)) - F.col(amount)
     starts = totals.select(group, piece, earlier_slices.alias(start))
 
-    so_far = Window.partitionBy(group, piece).orderBy(draw, *keys, amount).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(group, piece).orderBy(*keys, amount).rowsBetween(Window.unboundedPreceding, 0)
     before = F.col(start) + F.sum(amount).over(so_far) - F.col(amount)
     return sliced.join(starts, [group, piece]).select(*map(ref, rows.columns), before.alias(name))
 
