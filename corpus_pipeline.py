@@ -67,12 +67,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and give each sequence its place in a batch of like lengths.
+    """Tokenize, and give each sequence its place in a batch of like lengths, in the order of the mixture.
 
     A long text makes several sequences, a null or empty one is a single token, and repeated rows are all packed.
     """
     tokenizer = BytePairTokenizer.load()
-    return pack_by_length(docs, tokenizer, end_token=tokenizer.end_token)
+    return pack_by_length(docs, tokenizer, end_token=tokenizer.end_token, keep_order=True)
 
 
 STAGES = [
