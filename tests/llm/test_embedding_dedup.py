@@ -67,6 +67,12 @@ def test_blocks_that_stay_empty_count_no_link_twice(spark):
     assert {row[1:3] for row in embedding_near_duplicates(vectors, block_values=1, max_cells=1).collect()} == {(4, 0)}
 
 
+@pytest.mark.parametrize("kind", [pa.float32(), pa.float64()])
+def test_copies_that_differ_in_the_sign_of_a_zero_all_get_their_links(spark, kind):
+    vectors = vectors_frame(spark, range(3), [[1.0, -0.0], [1.0, 0.0], [1.0, -0.0]], kind)
+    assert [row[1:3] for row in embedding_near_duplicates(vectors).collect()] == [(2, 0)] * 3
+
+
 def test_cells_that_are_far_apart_are_not_compared(spark):
     vectors = np.eye(16).repeat(20, axis=0) + np.random.default_rng(0).normal(0, 0.02, (320, 16))
     points = vectors_frame(spark, range(320), list(vectors)).withColumnRenamed("vec_id", "node")

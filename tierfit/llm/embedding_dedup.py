@@ -70,9 +70,13 @@ def embedding_near_duplicates(
 
     roots = connected_components(found.where(F.col("node") != F.col("root")))
     near = found.groupBy("node", "digest").agg(F.sum("near").alias("near"))
-    results = points.join(near, ["node", "digest"], "left").join(roots, "node", "left")
+    # Rows find their point again by 128 bits of hash, so the vectors themselves cross no further exchange.
+    identity = F.when(embedding.isNotNull(), F.array(*(F.xxhash64(F.lit(half), embedding) for half in range(2))))
+    members = frozen(rows.select("vec_id", identity.alias("identity")))
+    named = points.select("node", "digest", identity.alias("identity"))
+    results = named.join(near, ["node", "digest"], "left").join(roots, "node", "left")
     component = F.coalesce("root", "node", F.col("vec_id").cast("bigint"))
-    return spread_join(rows, results, "embedding", "vec_id").select(
+    return spread_join(members, results, "identity", "vec_id").select(
         "vec_id",
         # Every point is near itself.
         F.coalesce(F.col("near") - 1, F.lit(0)).alias("n_links"),
