@@ -78,6 +78,20 @@ def test_calls_follow_what_they_depend_on_and_results_follow_their_calls(spark):
         assert all(order.index(needed) < order.index(name) for name, needs in graph.items() for needed in needs)
 
 
+def test_a_chain_of_thousands_of_calls_in_one_turn_is_ordered(spark):
+    names = [f"c{number}" for number in range(2000)]
+    chain = [call(name, *names[at - 1 : at]) for at, name in enumerate(names)]
+    (chat,) = formatted(spark, [[calling(*reversed(chain))]])
+    assert outline(chat) == names
+
+
+def test_a_call_waits_for_all_calls_with_the_identifier_that_it_names(spark):
+    turn = calling(call("c", "a", "a"), call("s", "s"), call("a", "b"), call(None), call("a"), call("b"))
+    (chat,) = formatted(spark, [[turn]])
+    assert outline(chat) == [None, "a", "b", "a", "c", "s"]
+    assert [fault.call_id for fault in chat.faults if fault.fault == "dependency_cycle"] == ["s"]
+
+
 def test_each_fault_is_named_and_no_message_is_lost(spark):
     a, b, c, d = map(result, "abcd")
     cases = [

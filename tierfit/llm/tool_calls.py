@@ -106,9 +106,8 @@ def _ordered_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     broken = F.array(F.lit("unknown_tool"))
     for tool, schema in tools.items():
         broken = F.when(name == tool, violations(arguments, schema, "arguments")).otherwise(broken)
-    faults = _faults(
-        missing_id=call_id.isNull(), malformed_arguments=arguments.isNull(), dependency_cycle=F.col("node.stuck")
-    )
+    is_stuck = F.size("node.waits_for") > 0
+    faults = _faults(missing_id=call_id.isNull(), malformed_arguments=arguments.isNull(), dependency_cycle=is_stuck)
     call = _object(arguments=F.coalesce(arguments, given), depends_on=needs, id=call_id, name=name)
     return _entries(
         calls,
@@ -124,23 +123,26 @@ def _ordered_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 def _topological_order(nodes: Column) -> Column:
     """Kahn's algorithm on an array of (call, id, needs): each pass places all nodes that wait for no other.
 
-    Nodes that never get their turn follow at the end, marked as ``stuck``.
+    A pass strikes the ids that it placed off what each remaining node ``waits_for``, so it visits a node once.
+    Nodes that never get their turn follow at the end, and are the only ones that still wait.
     """
-    node_list = "array<struct<call: variant, id: string, needs: array<string>>>"
+    node_list = "array<struct<call: variant, id: string, needs: array<string>, waits_for: array<string>>>"
 
     def place_ready(state: Column, _: Column) -> Column:
-        def waits(node: Column) -> Column:
-            return F.coalesce(F.arrays_overlap(node.needs, state.waiting.id), F.lit(False))
+        ready = F.filter(state.waiting, lambda node: F.size(node.waits_for) == 0)
+        blocked = F.filter(state.waiting, lambda node: F.size(node.waits_for) > 0)
 
-        ready = F.filter(state.waiting, lambda node: ~waits(node))
-        return _object(placed=F.concat(state.placed, ready), waiting=F.filter(state.waiting, waits))
+        def release(done: Column) -> Column:
+            return F.transform(blocked, lambda node: node.withField("waits_for", F.array_except(node.waits_for, done)))
 
-    def finish(state: Column) -> Column:
-        placed = F.transform(state.placed, lambda node: node.withField("stuck", F.lit(False)))
-        return F.concat(placed, F.transform(state.waiting, lambda node: node.withField("stuck", F.lit(True))))
+        # Binding the placed ids to a lambda's argument finds them once, not once per node.
+        waiting = F.transform(F.array(F.array_except(ready.id, blocked.id)), release)[0]
+        after = _object(moving=F.size(ready) > 0, placed=F.concat(state.placed, ready), waiting=waiting)
+        return F.when(state.moving, after).otherwise(state)
 
-    start = _object(placed=F.array().cast(node_list), waiting=nodes.cast(node_list))
-    return F.aggregate(nodes, start, place_ready, finish)
+    waiting = F.transform(nodes, lambda node: node.withField("waits_for", F.array_intersect(nodes.id, node.needs)))
+    start = _object(moving=F.lit(True), placed=F.array().cast(node_list), waiting=waiting.cast(node_list))
+    return F.aggregate(nodes, start, place_ready, lambda state: F.concat(state.placed, state.waiting))
 
 
 def _linked_results(turns: DataFrame, issued: DataFrame) -> DataFrame:
