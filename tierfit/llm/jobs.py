@@ -1,11 +1,14 @@
 """Each operator applied to a whole table of a data folder, with the settings that we run it with.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality) for some of
-them, and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
+them, ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text), each as ``<name>.parquet``.
 """
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from tierfit.llm.sharding import assign_shards, rendezvous_shard
 from tierfit.llm.simhash import simhash_near_duplicates
 from tierfit.llm.substring_dedup import remove_repeated_passages
 from tierfit.llm.text_signals import measure_texts
+from tierfit.llm.tool_calls import format_tool_chats
 
 GOOD_QUALITY_SCORE = 0.7
 
@@ -95,5 +99,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
+def canonical_chats(spark: SparkSession, data_dir: str, tools_file: str | None = None) -> DataFrame:
+    """Give each conversation as canonical JSON, with its tool calls linked, ordered and checked.
+
+    ``tools_file`` is a local JSON file that maps each tool's name to the JSON Schema of its arguments. Without
+    it, every call is reported as one to an unknown tool.
+    """
+    tools = json.loads(Path(tools_file).read_bytes()) if tools_file else {}
+    return format_tool_chats(_table(spark, data_dir, "conversations"), tools)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
