@@ -66,10 +66,41 @@ def test_damping_keeps_small_sources_whole_and_takes_a_root_of_the_large(spark):
     kept = Counter(row.source for row in mixed_documents(docs, mixture).collect())
 
     assert list(mixture.weights) == ["hot", "s0", "s1", "s2", "s3", None]
-    assert kept.pop("hot") == pytest.approx(math.sqrt(3200 * 600), rel=0.01)
+    assert kept.pop("hot") == pytest.approx(math.sqrt(3200 * 3600 / 7), rel=0.01)
     assert kept == {"s0": 100, "s1": 100, "s2": 100, "s3": 100, None: 1, "t": 1}
 
 
+def test_equal_sources_lose_nothing_however_many_there_are(spark):
+    docs = spark.range(2048 * 10).select(F.col("id").alias("doc_id"), (F.col("id") % 2048).alias("source"))
+    size = F.lit(10_000)
+    assert mixed_documents(docs, damped_mixture(docs, size), size).count() == 2048 * 10
+
+
+@pytest.mark.parametrize("named_sources", [0, 2, 1024])
+def test_each_source_gives_its_own_quota_whichever_lane_it_is_in(spark, named_sources):
+    counts = {"a": 400, None: 300, "b": 200, "": 150, "c": 100, **{f"s{n}": 1 + n % 7 for n in range(40)}}
+    rows = sized({source: [10] * count for source, count in counts.items()})
+    rows = [row | {"doc_id": None} if row["source"] == "c" else row for row in rows]
+    docs = with_clashing_columns(frame(spark, rows), "_room", "_source", "_quota", "quota")
+    mixture = damped_mixture(docs, block_size=10, resolution=50, named_sources=named_sources)
+    pieces = interleave(docs, mixture).collect()
+
+    mean = len(rows) / len(counts)
+    expected = {source: min(count, math.ceil(math.sqrt(count * mean))) for source, count in counts.items()}
+    assert Counter(piece.source for piece in pieces if piece.in_mixture) == expected
+    assert len({piece.slot for piece in pieces}) == len(pieces) == len(rows) and kept_extras(pieces)
+    shared = [piece for piece in pieces if piece.source is None or piece.source not in mixture.weights]
+    taken = sorted(piece.block for piece in shared if piece.in_mixture)
+    assert taken == list(range(len(taken)))
+
+
+def test_lanes_change_the_order_of_the_documents_but_not_which_are_taken(spark):
+    docs = frame(spark, sized({f"s{n}": [0, 7, 95, 31] * (60 // n) for n in range(1, 40)}))
+    mixtures = (damped_mixture(docs, block_size=20, named_sources=lanes) for lanes in (1, 100))
+    shared, apart = (sorted(row.doc_id for row in mixed_documents(docs, mixture).collect()) for mixture in mixtures)
+    assert shared == apart and len(apart) < docs.count()
+
+
 def test_nulls_repeated_rows_and_extra_columns(spark):
     rows = [document(1, "abc")] * 2 + [document(None, None), document(2, ""), document(3, "x", source=None)]
     docs = with_clashing_columns(frame(spark, rows), "block", "slot", "document")

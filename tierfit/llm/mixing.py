@@ -16,7 +16,7 @@ import heapq
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 
 from tierfit.frames import frozen
 from tierfit.functions import sql
-from tierfit.llm.relations import running_total, unused_name, whole_numbers
+from tierfit.llm.relations import (
+    running_total,
+    shuffle_partitions,
+    sliced_running_total,
+    spread_join,
+    unused_name,
+    whole_numbers,
+)
 
 MAX_PERIOD = 1 << 16
 
@@ -33,13 +40,18 @@ MAX_PERIOD = 1 << 16
 class Mixture:
     """A target mixture: source ``s`` gets ``weights[s]`` blocks of ``block_size`` in every period.
 
-    The key None stands for the null source and all sources that are not named, taken together. The mixture
-    ends after ``periods`` periods, or never if that is None.
+    Each key is a lane of the schedule. The null source and all sources that are not named share the lane None.
+    The mixture ends after ``periods`` periods, or never if that is None.
+
+    A lane in ``quotas`` gives no more than that many blocks. ``shared_quotas`` does the same for single sources
+    of the shared lane. It is a table of any size, with one ``quota`` per ``source``.
     """
 
     weights: Mapping[str | None, int]
     block_size: int = 4096
     periods: int | None = None
+    quotas: Mapping[str | None, int] = field(default_factory=dict)
+    shared_quotas: DataFrame | None = None
 
     def __post_init__(self) -> None:
         if self.block_size < 1 or not all(isinstance(weight, int) and weight >= 0 for weight in self.weights.values()):
@@ -69,28 +81,40 @@ def damped_mixture(
     """A mixture in which no source dominates and none has to be repeated.
 
     Sources up to the mean size are taken whole. A source ``k`` times that size gives ``k ** exponent`` times
-    the mean. Weights add up to about ``resolution`` at most. The ``named_sources`` largest sources get weights
-    of their own, and all others share one with the null source.
+    the mean, rounded up to whole blocks. That holds for any number of sources, of which null is one.
+
+    ``named_sources`` and ``resolution`` shape only the order, never which documents are taken. So many of the
+    largest sources get lanes of their own, and the others share one that weighs as much as their quotas
+    together. Weights add up to at most ``resolution``, plus one per lane.
     """
     amounts = docs.select(F.col("source").cast("string"), _size(size).alias("size"))
     sizes = frozen(amounts.groupBy("source").agg(F.sum("size").alias("size")))
-    totals = dict(sizes.dropna().orderBy(F.desc("size"), "source").take(named_sources))
-    n_sources, total = sizes.agg(F.count("*"), F.sum("size")).first()
-    if n_sources > len(totals):
-        totals[None] = total - sum(totals.values())
+    total, mean = F.col("size"), max(1, sizes.agg(F.avg("size")).first()[0] or 0)
+    damped = F.least(total, mean * (total / mean) ** exponent) / block_size
+    sources = sizes.withColumns({"blocks": damped, "quota": F.floor(damped) + 1})
+
+    largest = sources.dropna().orderBy(F.desc("size"), "source").take(named_sources)
+    blocks, quotas = {row.source: row.blocks for row in largest}, {row.source: row.quota for row in largest}
+    others, is_cut = sources.where(_lane([*blocks, None]) == len(blocks)), total >= F.col("quota") * block_size
+    n_others, n_cut, other_blocks = others.agg(F.count("*"), F.count_if(is_cut), F.sum("blocks")).first()
+    if n_others:
+        blocks[None] = other_blocks
+    if n_others == 1:
+        quotas[None] = int(other_blocks) + 1
+    shared_quotas = others.where(is_cut).select("source", "quota") if n_others > 1 and n_cut else None
 
-    mean = max(1, (total or 0) / max(len(totals), 1))
-    blocks = {source: min(own, mean * (own / mean) ** exponent) / block_size for source, own in totals.items()}
     periods = max(1, math.ceil(sum(blocks.values()) / resolution))
-    return Mixture({source: int(own // periods) + 1 for source, own in blocks.items()}, block_size, periods)
+    weights = {source: int(own // periods) + 1 for source, own in blocks.items()}
+    return Mixture(weights, block_size, quotas=quotas, shared_quotas=shared_quotas)
 
 
 def interleave(docs: DataFrame, mixture: Mixture, size: Column | None = None, seed: int = 42) -> DataFrame:
     """One row for each piece of a document that falls into one block. Read them by ``slot`` and ``block_offset``.
 
-    Adds the source's ``target_share``; the ``block`` within the source with its ``release``, ``deadline`` and
+    Adds the lane's ``target_share``; the ``block`` within the lane with its ``release``, ``deadline`` and
     ``slot``; the piece's ``block_offset`` in the block, ``piece_start`` in the document and ``piece_size``;
-    and ``in_mixture``, which is false for slots beyond the mixture's end. Every document appears in full.
+    and ``in_mixture``, which is false for slots beyond the mixture's end and for pieces that begin beyond their
+    source's quota. Every document appears in full.
 
     A source that has run out leaves its slots empty, so the others keep their proportions. A source without a
     weight has null times and is not in the mixture. A null, zero or negative size, as of a null or empty
@@ -101,9 +125,16 @@ def interleave(docs: DataFrame, mixture: Mixture, size: Column | None = None, se
     names, weights = list(mixture.weights), list(mixture.weights.values())
     if None not in names:
         names, weights = [*names, None], [*weights, 0]
-    lane, amount, offset = (unused_name(docs, name) for name in ("_lane", "_size", "_offset"))
+    lane, amount, offset, room = (unused_name(docs, name) for name in ("_lane", "_size", "_offset", "_room"))
     sized = docs.withColumns({lane: _lane(names), amount: _size(size)})
-    placed = running_total(sized, offset, lane, F.col(amount), [F.xxhash64(F.lit(seed), "doc_id"), F.col(amount)])
+    keys = [F.xxhash64(F.lit(seed), "doc_id"), F.col(amount)]
+    by_source = F.lit(mixture.shared_quotas is not None) & (F.col(lane) == names.index(None))
+    quota = F.nullif(whole_numbers(mixture.quotas.get(name, -1) for name in names)[F.col(lane)], F.lit(-1))
+    placed = running_total(sized.where(~by_source), offset, lane, F.col(amount), keys)
+    placed = placed.withColumn(room, quota * mixture.block_size - F.col(offset))
+    if mixture.shared_quotas is not None:
+        shared = _with_room(sized.where(by_source), room, mixture, F.col(amount), keys)
+        placed = placed.unionByName(_in_shared_lane(shared, offset, lane, F.col(amount), F.col(room), keys))
 
     first, stop, width = F.col(offset), F.col(offset) + F.col(amount), F.lit(mixture.block_size)
     blocks = F.sequence(_quotient(first, width), _quotient(F.greatest(stop - 1, first), width))
@@ -111,6 +142,7 @@ def interleave(docs: DataFrame, mixture: Mixture, size: Column | None = None, se
     start, turns = F.greatest(first, block * width), F.nullif(weight, F.lit(0))
     first_turn = whole_numbers(accumulate(weights, initial=0))[F.col(lane)]
     in_period = F.get(whole_numbers(chain(*period_slots(weights))), (first_turn + block % turns).cast("int"))
+    is_scheduled = weight > 0 if mixture.periods is None else block < weight * mixture.periods
     columns = {
         "target_share": weight / max(period, 1),
         "release": _quotient(block * period, turns),
@@ -119,9 +151,9 @@ def interleave(docs: DataFrame, mixture: Mixture, size: Column | None = None, se
         "block_offset": start - block * width,
         "piece_start": start - first,
         "piece_size": F.least(stop, (block + 1) * width) - start,
-        "in_mixture": weight > 0 if mixture.periods is None else block < weight * mixture.periods,
+        "in_mixture": is_scheduled & (F.isnull(room) | (start - first < F.col(room))),
     }
-    return placed.withColumn("block", F.explode(blocks)).withColumns(columns).drop(lane, amount, offset)
+    return placed.withColumn("block", F.explode(blocks)).withColumns(columns).drop(lane, amount, offset, room)
 
 
 def mixed_documents(docs: DataFrame, mixture: Mixture, size: Column | None = None, seed: int = 42) -> DataFrame:
@@ -146,6 +178,28 @@ def period_slots(weights: Sequence[int]) -> list[list[int]]:
     return slots
 
 
+def _with_room(rows: DataFrame, name: str, mixture: Mixture, size: Column, keys: Sequence[Column]) -> DataFrame:
+    """Add ``name``: what the earlier rows of the same source leave of its shared quota, or null if it has none."""
+    source, quota = (unused_name(rows, part) for part in ("_source", "_quota"))
+    never_null = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    quotas = mixture.shared_quotas.select(never_null.alias(source), F.col("quota").cast("bigint").alias(quota))
+    limited = spread_join(rows.withColumn(source, never_null), quotas, source, "doc_id")
+    counted = running_total(limited, name, source, size, keys)
+    return counted.withColumn(name, F.col(quota) * mixture.block_size - F.col(name)).drop(source, quota)
+
+
+def _in_shared_lane(
+    rows: DataFrame, name: str, lane: str, size: Column, room: Column, keys: Sequence[Column]
+) -> DataFrame:
+    """Add ``name``: the row's offset in the lane. Rows beyond their quota come last, so they take no one's turn.
+
+    The shuffle is a new one, because the rows within a quota are those that came first in the order of ``keys``.
+    """
+    draw, bits = F.xxhash64(F.col(lane), *keys), shuffle_partitions(rows).bit_length() + 2
+    slice_key = F.shiftright(draw, 64 - bits) + F.when(room <= 0, 1 << bits).otherwise(0)
+    return sliced_running_total(rows, name, lane, size, slice_key, [draw, *keys, F.col("source"), -room])
+
+
 def _lane(names: Sequence[str | None]) -> Column:
     """The position of the row's source among ``names``, or else that of None."""
     listed = ", ".join("CAST(NULL AS STRING)" if name is None else sql.text(name) for name in names)
