@@ -50,6 +50,28 @@ def test_foreign_quotations_in_the_training_texts_do_not_enter_a_filter(spark):
     assert found["lang_pred"][0] == "north"
 
 
+def test_a_language_of_mostly_rare_ngrams_keeps_its_documents(spark):
+    # Made up for the test: a script of so many letters that hardly any n-gram occurs twice.
+    letters = [chr(0x4E00 + letter) for letter in range(3000)]
+    wide = [document(1000 + n, "".join(random.Random(n).choices(letters, k=300)), "wide") for n in range(20)]
+    docs = frame(spark, TRAINING + wide)
+    kept = keep_identified(docs, train_language_filters(docs, min_share=1e-4)).collect()
+    assert len(kept) == len(TRAINING + wide)
+    assert all(row.lang_pred == row.lang and row.lang_score > 0.9 for row in kept)
+
+
+def test_rare_ngrams_stay_out_once_the_language_is_covered(spark):
+    # Made up for the test: one text of stray letters among ordinary ones.
+    docs = frame(spark, [*(document(n, prose(n, 2000)) for n in range(20)), document(20, "αβγδεζηθικλμνξοπρ")])
+    kept = keep_identified(docs, train_language_filters(docs, min_share=1e-4))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+
+
+def test_an_overfull_filter_is_refused(spark):
+    with pytest.raises(ValueError, match="raise max_bytes"):
+        train_language_filters(frame(spark, TRAINING), max_bytes=64)
+
+
 def test_more_languages_than_a_word_has_bits(spark):
     def text(seed, number):
         return "".join(random.Random(seed).choices([chr(0x4E00 + 3 * number + letter) for letter in range(3)], k=400))

@@ -28,6 +28,8 @@ MAX_LANGUAGES = 1 << 16
 
 _HASHES = 3
 _CELLS_PER_NGRAM = 16
+# Above this rate, chance hits drown what a filter knows of a short text.
+_MAX_FALSE_POSITIVE_RATE = 0.9
 _COUNTS_AT_ONCE = 1 << 20
 _NGRAMS_AT_ONCE = 1 << 15
 # An odd multiplier that spreads its input over all 64 bits.
@@ -76,32 +78,34 @@ def train_language_filters(
     min_share: float = 2e-6,
     min_ratio: float = 0.2,
     max_bytes: int = 1 << 26,
+    min_coverage: float = 0.99,
 ) -> LanguageFilters:
     """Build a filter for each ``lang`` from the n-grams of all its whole texts. Rows with a null are skipped.
 
-    An n-gram enters a filter if it makes up at least ``min_share`` of that language's n-grams, which keeps
-    typos out and allows at most ``1 / min_share`` entries however large the corpus is. Its share must also be
-    ``min_ratio`` of that in the language where it is most common, which keeps quoted foreign text out.
+    A language's n-grams enter its filter from the most common down, until they cover ``min_coverage`` of its
+    occurrences, however many that takes. Equally common ones enter together, and so does any that makes up
+    ``min_share`` of them. The rest are taken for typos. An n-gram's share must also be ``min_ratio`` of the
+    highest that it has in a language that admits it, which keeps quoted foreign text out.
 
     The filters never take more than ``max_bytes`` together. If that crowds them, their false-positive rates
-    rise and are corrected for.
+    rise and are corrected for. A filter that is too full to recognise its language is an error.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
     partial_counts = labelled.mapInArrow(partial(_count_ngrams, orders=orders), "lang string, ngram bigint, n bigint")
     counts = frozen(partial_counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
-    sizes = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).take(MAX_LANGUAGES + 1)
+    sizes = _language_sizes(counts, min_share, min_coverage).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has over {MAX_LANGUAGES} values, which is more than there are languages")
     sizes.sort(key=lambda size: (-size.total, size.lang))
-    languages, numbered = tuple(size.lang for size in sizes), ((bit, *size[:2]) for bit, size in enumerate(sizes))
+    languages, numbered = tuple(size.lang for size in sizes), ((bit, *size[:3]) for bit, size in enumerate(sizes))
 
-    totals = F.broadcast(report(docs.sparkSession, numbered, "bit bigint, lang string, total bigint"))
+    totals = F.broadcast(report(docs.sparkSession, numbered, "bit bigint, lang string, total bigint, min_n bigint"))
     share = F.col("n") / F.col("total")
-    common = counts.join(totals, "lang").where(share >= min_share)
+    common = counts.join(totals, "lang").where(F.col("n") >= F.col("min_n"))
     ranked = common.select("bit", "ngram", (share / F.max(share).over(Window.partitionBy("ngram"))).alias("ratio"))
 
     planes = -(-len(sizes) // 8)
-    entries = min(max((size.kinds for size in sizes), default=1), 1 / min_share)
+    entries = max((max(size.admitted, min(size.kinds, 1 / min_share)) for size in sizes), default=1)
     n_cells = max(1, min(int(entries * _CELLS_PER_NGRAM), max_bytes // max(planes, 1)))
     set_bits = partial(_set_bits, n_cells=n_cells)
     bits = ranked.where(F.col("ratio") >= min_ratio).mapInArrow(set_bits, "word bigint, bits bigint")
@@ -111,7 +115,10 @@ def train_language_filters(
     words[bits[0].to_numpy()] = bits[1].to_numpy()
     masks = words.view(np.uint8)[: planes * n_cells].reshape(planes, n_cells)
     filled = np.ravel([np.bincount(plane, minlength=256) @ _BITS_OF_BYTE for plane in masks]) / n_cells
-    return LanguageFilters(languages, tuple(orders), masks, filled[: len(languages)] ** _HASHES)
+    rates = filled[: len(languages)] ** _HASHES
+    if rates.max(initial=0) > _MAX_FALSE_POSITIVE_RATE:
+        raise ValueError(f"The n-grams of {languages[rates.argmax()]!r} overfill its filter; raise max_bytes")
+    return LanguageFilters(languages, tuple(orders), masks, rates)
 
 
 def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -136,6 +143,25 @@ def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score))
 
 
+def _language_sizes(counts: DataFrame, min_share: float, min_coverage: float) -> DataFrame:
+    """Per ``lang``: its ``total`` occurrences, the count ``min_n`` that admits an n-gram, and how many of its
+    ``kinds`` of n-grams are ``admitted``.
+
+    The windows run over a language's distinct counts, of which there are fewer than ``sqrt(2 * total)``.
+    """
+    levels = counts.groupBy("lang", "n").agg(F.count("*").alias("kinds"))
+    language, occurrences = Window.partitionBy("lang"), F.col("n") * F.col("kinds")
+    total = F.sum(occurrences).over(language)
+    more_common = F.sum(occurrences).over(language.orderBy(F.desc("n"))) - occurrences
+    marked = levels.withColumn("enters", (F.col("n") / total >= min_share) | (more_common < min_coverage * total))
+    return marked.groupBy("lang").agg(
+        F.sum(occurrences).alias("total"),
+        F.min(F.when(F.col("enters"), F.col("n"))).alias("min_n"),
+        F.sum("kinds").alias("kinds"),
+        F.sum(F.when(F.col("enters"), F.col("kinds")).otherwise(0)).alias("admitted"),
+    )
+
+
 def _normalized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts' code points in lower case, the text that each is in, and whether each text has a letter.
 
