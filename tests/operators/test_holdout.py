@@ -127,6 +127,18 @@ def test_own_steps_are_relearned_without_the_group(spark, tmp_path, learn, scans
     assert traffic.scans(path) == scans
 
 
+def test_the_errors_of_own_steps_are_written_batch_by_batch(spark, monkeypatch):
+    monkeypatch.setattr("tierfit.operators.holdout._REFITS_AT_ONCE", 2)
+    learn = FromSums({"total": "smooth", "n": "1"}, lambda sums: sums["total"] / sums["n"])
+    spec = custom_spec("centred", ["smooth"], "y", learn, lambda df, mean: df.withColumn("smooth", df.smooth - mean))
+    rows = with_a_null_group(panel().assign(group=lambda rows: rows.group % 3), 1)
+    found = leave_one_group_out(from_pandas(spark, rows), [spec], "group")
+
+    assert_same_rows(found.drop("model"), refitted(rows, spec), "group")
+    assert sorted(spark.read.parquet(path).count() for path in found.inputFiles()) == [1, 2]
+    assert leave_one_group_out(from_pandas(spark, rows).limit(0), [spec], "group").collect() == []
+
+
 def test_a_lone_group_has_no_errors(spark):
     found = leave_one_group_out(from_pandas(spark, panel(100).assign(group=7)), [PLAIN, BANDED], "group")
     assert sorted(found.collect()) == [("banded", 7, 100, None, None), ("plain", 7, 100, None, None)]

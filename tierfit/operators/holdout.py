@@ -23,7 +23,7 @@ from tierfit.operators.banded_holdout import banded_group_errors, group_errors_s
 from tierfit.operators.moments import InputMatrix
 from tierfit.operators.quantiles import column_ranges
 from tierfit.operators.training import Holdout, fit_on_all_rows, refit
-from tierfit.session import side_by_side
+from tierfit.session import output_folder, side_by_side
 
 # This many real refits share their passes.
 _REFITS_AT_ONCE = 32
@@ -55,15 +55,15 @@ def leave_one_group_out(
 
     The results are those of real refits, with band edges and own state relearned. A model with own steps
     has to engineer every row anew for each group, so give it few groups; if it learns ``FromSums``, 32 of them
-    share two passes. ``totals`` saves a pass where each model's moments over all rows are already known.
+    share two passes. Its errors are left as a table in the shared folder. ``totals`` saves a pass where each
+    model's moments over all rows are already known.
     """
     stateless = [spec for spec in specs if not spec.has_state]
     frames = [_by_subtraction(df, stateless, group, totals)] if stateless else []
     if banded := [spec for spec in specs if spec.banded_terms and not spec.steps]:
         frames.append(banded_group_errors(df, banded, group))
     frames = [_with_unsolved_refitted(union_all(frames), df, specs, group)] if frames else []
-    sizes = df.groupBy(ref(group)).count()
-    frames += [_by_refitting(df, spec, group, sizes.toLocalIterator()) for spec in specs if spec.steps]
+    frames += [_all_refitted(df, spec, group) for spec in specs if spec.steps]
     return union_all(frames).withColumnRenamed("key", group)
 
 
@@ -154,13 +154,22 @@ def _with_unsolved_refitted(errors: DataFrame, df: DataFrame, specs: Sequence[Mo
     frames = [errors.where(F.isnotnull("rmse"))]
     for spec in specs:
         if sizes := [(row.key, row.n_records) for row in unsolved if row.model == spec.name]:
-            frames.append(_by_refitting(df, spec, group, sizes))
+            frames.append(_by_refitting(df, spec, group, sizes, df.count()))
     return union_all(frames)
 
 
-def _by_refitting(df: DataFrame, spec: ModelSpec, group: str, sizes: Iterable[tuple]) -> DataFrame:
-    """One real refit for each of some groups, given by key and number of records."""
-    errors, n_records, key_type = [], df.count(), df.schema[group].dataType
+def _all_refitted(df: DataFrame, spec: ModelSpec, group: str) -> DataFrame:
+    """A real refit for every group. Each batch's errors go to a new table, so they do not pile up in memory."""
+    spark, schema, n_records = df.sparkSession, group_errors_schema(df, group), df.count()
+    path = output_folder(spark, "group_errors")
+    for some in batched(df.groupBy(ref(group)).count().toLocalIterator(), _REFITS_AT_ONCE):
+        _by_refitting(df, spec, group, some, n_records).coalesce(1).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path) if n_records else report(spark, [], schema)
+
+
+def _by_refitting(df: DataFrame, spec: ModelSpec, group: str, sizes: Iterable[tuple], n_records: int) -> DataFrame:
+    """One real refit for each of some groups, given by key and number of records, out of ``n_records`` in all."""
+    errors, key_type = [], df.schema[group].dataType
     for some in batched(sizes, _REFITS_AT_ONCE):
         if some[0][1] == n_records:
             errors.append((spec.name, *some[0], None, None))
