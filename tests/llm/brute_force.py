@@ -1,9 +1,26 @@
 """The slow and obvious way to compute what the operators compute."""
 
+import base64
+import hashlib
+import math
+import os
+import re
+import zlib
+from collections import Counter
+from functools import cache
+
+import numpy as np
+import tiktoken
 import xxhash
 
 from tests.llm.corpora import words_of
 
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
 
 def fingerprint(text, width=3):
     words = [word.encode().lower() for word in words_of(text)]
@@ -44,3 +61,66 @@ def kept_words(rows, window=50):
         removed = {place for at in starts for place in range(at, at + window)}
         kept.append([word for place, word in enumerate(words) if place not in removed])
     return kept
+
+
+def importance_draw(rows, target_texts, percent=10, min_words=20, buckets=10_000, max_words=1):
+    """For each row in turn: its id, number of features, weight, score and rank, from a sort of all rows."""
+
+    def words(text):
+        return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+
+    def features(text):
+        own = words(text)
+        runs = (own[at : at + n] for n in range(1, max_words + 1) for at in range(len(own) - n + 1))
+        return [zlib.crc32(b" ".join(run)) % buckets for run in runs]
+
+    by_row = [features(row["text"]) for row in rows]
+    raw, target = Counter(b for own in by_row for b in own), Counter(b for text in target_texts for b in features(text))
+    n_raw, n_target = raw.total() + buckets, target.total() + buckets
+    gains = {b: math.floor(1000 * math.log((target[b] + 1) * n_raw / ((raw[b] + 1) * n_target))) for b in raw}
+
+    results, entrants = [], []
+    for row, own in zip(rows, by_row, strict=True):
+        weight = sum(map(gains.get, own)) // max(len(own), 1)
+        results.append(result := [row["doc_id"], len(own), weight, None, None])
+        if row["doc_id"] is not None:
+            uniform = (int(sha256(f"2024:{row['doc_id']}")[:8], 16) + 0.5) / 2**32
+            result[3] = weight + math.floor(-1000 * math.log(-math.log(uniform)))
+            entrants += [result] * (len(words(row["text"])) >= min_words)
+    entrants.sort(key=lambda result: (-result[3], result[0]))
+    for rank, result in enumerate(entrants[: percent * len(entrants) // 100], 1):
+        result[4] = rank
+    return list(map(tuple, results))
+
+
+def runs_of(words, min_length=12):
+    """Every ``(start, length, period)``, by comparing the words with themselves at every distance."""
+    symbols, periods = np.unique(np.array(words, object), return_inverse=True)[1].astype(np.int32), {}
+    for period in range(1, len(words) // 2 + 1):
+        same = symbols[period:] == symbols[:-period]
+        if np.count_nonzero(same) >= period:
+            for start, stop in np.flatnonzero(np.diff(same, prepend=False, append=False)).reshape(-1, 2).tolist():
+                if stop - start + period >= max(min_length, 2 * period):
+                    periods.setdefault((start, stop - start + period), period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed_words(words, runs):
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in dropped]
+
+
+def run_summary(words):
+    """The number of runs, the longest with its exponent, and the digests of all runs and of the kept words."""
+    runs = runs_of(words)
+    longest = max(runs, key=lambda run: run[1], default=None)
+    described = (*longest, 1000 * longest[1] // longest[2]) if runs else [None] * 4
+    lines = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
+    return len(runs), *described, sha256(lines), sha256(" ".join(collapsed_words(words, runs)))
+
+
+@cache
+def library_tokenizer(name="byte_bpe_50k.tiktoken"):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary

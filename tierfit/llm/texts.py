@@ -90,6 +90,12 @@ def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def from_utf8_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The inverse of ``utf8_bytes``."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.string(), len(bounds) - 1, buffers)
+
+
 def python_strings(texts: pa.Array) -> list[str]:
     """The texts as Python strings. Null is empty, and bytes that are not UTF-8 become replacement characters."""
     return [text.decode(errors="replace") for text in texts.fill_null("").cast(pa.large_binary()).to_pylist()]
