@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpora import DOCUMENT_SCHEMA, awkward_documents
+from tests.llm.corpora import DOCUMENT_SCHEMA, awkward_documents, prose
 
 
 def awkward_tables():
@@ -16,6 +16,8 @@ def awkward_tables():
     vectors += [None, [0.0] * 8, [1.0] * 7 + [None], [1.0] * 7 + [np.nan], [np.inf] * 8, vectors[0]] * 2
     return {
         "documents": docs,
+        "benchmark": pa.table({"text": [None, "", *(prose(n, 40, "south") for n in range(9))]}),
+        "conversations": pa.table({"conv_id": [1, 1], "turn": [0, 1], "role": ["user", None], "text": [None, ""]}),
         "labels": pa.table({"doc_id": docs["doc_id"], "quality": pa.array(quality, pa.int32())}),
         "embeddings": pa.table({"vec_id": range(len(vectors)), "embedding": pa.array(vectors, pa.list_(pa.float32()))}),
     }

@@ -10,7 +10,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.brute_force import fingerprint, hamming_components
+from tests.llm.brute_force import (
+    fingerprint,
+    hamming_components,
+    importance_draw,
+    library_tokenizer,
+    run_summary,
+    sha256,
+)
+from tests.llm.corpora import words_of
 from tierfit.llm import jobs, jobs_sql
 
 JOBS = (
@@ -23,6 +31,10 @@ JOBS = (
     jobs.near_duplicate_embeddings,
     jobs.length_batches,
     jobs.document_languages,
+    jobs.canonical_chats,
+    jobs.benchmark_like_sample,
+    jobs.periodic_runs,
+    jobs.token_round_trip,
 )
 
 
@@ -63,6 +75,26 @@ def test_near_duplicate_documents_agree_with_all_pairs(spark, corpus_dir):
     assert sorted(map(tuple, jobs.near_duplicate_documents(spark, corpus_dir).collect())) == sorted(expected)
 
 
+def test_the_benchmark_like_sample_agrees_with_a_full_sort(spark, corpus_dir):
+    rows, target = (pq.read_table(f"{corpus_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    expected = importance_draw(rows.to_pylist(), target["text"].to_pylist())
+    assert sorted(map(tuple, jobs.benchmark_like_sample(spark, corpus_dir).collect())) == sorted(expected)
+
+
+def test_periodic_runs_agree_with_trying_every_period(spark, corpus_dir):
+    texts = by_id(corpus_dir, "documents", "text")
+    expected = [(doc_id, *run_summary(words_of(text))) for doc_id, text in texts.items()]
+    assert sorted(map(tuple, jobs.periodic_runs(spark, corpus_dir).collect())) == sorted(expected)
+
+
+def test_tokens_agree_with_tiktoken_and_decode_to_the_text(spark, corpus_dir):
+    expected = []
+    for doc_id, text in by_id(corpus_dir, "documents", "text").items():
+        ids = library_tokenizer()(text or "")
+        expected.append((doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(text or "")))
+    assert sorted(map(tuple, jobs.token_round_trip(spark, corpus_dir).collect())) == sorted(expected)
+
+
 def test_shards_describe_every_document(spark, corpus_dir):
     contents = {doc_id: (text or "").encode() for doc_id, text in by_id(corpus_dir, "documents", "text").items()}
     rows = jobs.document_shards(spark, corpus_dir).collect()

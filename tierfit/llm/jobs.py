@@ -1,7 +1,8 @@
 """Each operator applied to a whole table of a data folder, with the settings that we run it with.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality) for some of
-them, ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text), each as ``<name>.parquet``.
+them, ``embeddings`` (vec_id, embedding), ``benchmark`` (text) and ``conversations`` (conv_id, turn, role, text), each
+as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierfit.frames import frozen
+from tierfit.llm.byte_pairs import decode_documents, encode_documents
 from tierfit.llm.embedding_dedup import embedding_near_duplicates
+from tierfit.llm.importance import draw_by_weight, importance_weights, learn_importance
 from tierfit.llm.language_id import identify_language, train_language_filters
 from tierfit.llm.mixing import characters, damped_mixture, interleave
 from tierfit.llm.packing import BytePairTokenizer, pack_by_length
+from tierfit.llm.periodic_runs import find_periodic_runs
 from tierfit.llm.quality_classifier import learn_word_vectors, score_quality, train_quality_classifier
 from tierfit.llm.quality_rules import apply_rules, calibrate_thresholds
 from tierfit.llm.sharding import assign_shards, rendezvous_shard
@@ -24,6 +28,7 @@ from tierfit.llm.simhash import simhash_near_duplicates
 from tierfit.llm.substring_dedup import remove_repeated_passages
 from tierfit.llm.text_signals import measure_texts
 from tierfit.llm.tool_calls import format_tool_chats
+from tierfit.llm.vocabulary import Vocabulary
 
 GOOD_QUALITY_SCORE = 0.7
 
@@ -52,9 +57,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what each document loses to passages of earlier ones, with a digest of the words that stay."""
     cleaned = remove_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
-    single_spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"\s\s+|[\x09-\x0D]", " ")
-    digest = F.sha2(F.trim(single_spaced), 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+    return cleaned.select("doc_id", "n_words", "n_removed", _digest_of_words("text").alias("kept_sha256"))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,5 +112,49 @@ def canonical_chats(spark: SparkSession, data_dir: str, tools_file: str | None =
     return format_tool_chats(_table(spark, data_dir, "conversations"), tools)
 
 
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much it resembles the benchmark texts, and rank the tenth that is drawn."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    weighted = importance_weights(docs, learn_importance(docs, _table(spark, data_dir, "benchmark")))
+    return draw_by_weight(weighted.drop("text")).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report where each document loops, with a digest of the words that stay once the loops are collapsed."""
+    return run_report(_table(spark, data_dir, "documents"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document, its number of runs, its longest, and digests of all its runs and of its collapsed words."""
+    found = find_periodic_runs(docs.select("doc_id", "text"))
+    # Runs are in order of start and period, so the first of the longest wins a tie.
+    longest = F.get("runs", F.array_position("runs.length", F.array_max("runs.length")).cast("int") - 1)
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run.start, run.length, run.period))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _digest_of_words("collapsed").alias("collapsed_sha256"),
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Encode every document and decode it again, and give its number of tokens and a digest of each form."""
+    tokens = Vocabulary.load(vocabulary)
+    return decode_documents(encode_documents(_table(spark, data_dir, "documents"), tokens), tokens).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def _digest_of_words(text: str) -> Column:
+    single_spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"\s\s+|[\x09-\x0D]", " ")
+    return F.sha2(F.trim(single_spaced), 256)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
