@@ -37,6 +37,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def large_batches(spark):
+    """Arrow batches of the usual size, for tests with many rows."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    small = spark.conf.get(setting)
+    spark.conf.set(setting, 10_000)
+    yield
+    spark.conf.set(setting, small)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -1,10 +1,15 @@
 """CSV files on a file system. Their contents are made up for the tests."""
 
+import gzip
 import math
 
+import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from tests.support.compare import rows_of
+from tests.support.frames import files_split_every
+from tests.support.traffic import watching
 from tierfit.sources.csv_files import csv_scan, read_typed_csv
 from tierfit.sources.tables import SchemaError
 
@@ -55,3 +60,47 @@ def test_files_with_different_headers_are_not_mixed(spark, tmp_path):
     (tmp_path / "b.csv").write_text("y,x\n1,2\n")
     with pytest.raises(Exception, match="header does not conform"):
         csv_scan(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    "content",
+    [
+        'Country,Year\n"North\nLand",2001\n"A\r\n\r\n""B""",2002\n',
+        "Country,Year,BMI\nA,2001,20.5\nB,2002\nC\n",
+        'Item,Count\n5" disk,3\n"a"b"c,4\n "x,5\n',
+        "Country,BMI\nA,NULL\nB,nan\nC,#N/A\nNone,20.5\n",
+        "\n \t\na,a,,a.1,flag,mixed\r1,2,3,4,True,true\r\r5,6,7,8,FALSE,1",
+    ],
+    ids=["line breaks", "short lines", "stray quotes", "markers", "names and truth values"],
+)
+def test_ordinary_files_read_as_in_pandas(spark, tmp_path, content):
+    (path := tmp_path / "a.csv").write_bytes(content.encode())
+    assert rows_of(csv_scan(spark, str(path))) == rows_of(pd.read_csv(path))
+
+
+def test_a_large_file_with_line_breaks_stays_split_and_hardly_shuffles(spark, tmp_path):
+    names = [f'Land {n},\n"upper"\r\n' + "1,2\n" * (900 if n == 77 else n % 4) for n in range(3000)]
+    pd.DataFrame({"id": range(3000), "name": names}).to_csv(path := tmp_path / "a.csv", index=False)
+    with files_split_every(spark, 3000), watching(spark) as traffic:
+        scanned = csv_scan(spark, str(path), "id int, name string")
+        assert sorted(scanned.collect()) == list(enumerate(names)) and scanned.rdd.getNumPartitions() > 4
+    assert traffic.rows_shuffled < 600
+
+
+def test_a_compressed_file_is_read_too(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'a,b\n"x\ny",1\n'))
+    assert csv_scan(spark, str(tmp_path)).collect() == [("x\ny", 1)]
+
+
+def test_a_stray_quote_does_not_gather_the_rest_of_a_file_in_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tierfit.sources.csv_records.MAX_RECORD_BYTES", 500)
+    (tmp_path / "a.csv").write_text('a,b\n1,2\n"3,4\n' + "5,6\n" * 500)
+    with files_split_every(spark, 200):
+        sound, refused = read_typed_csv(spark, str(tmp_path), {"a": "int"}).orderBy("row_no").collect()
+    assert (sound.a, refused.row_no, refused.reason) == (1, 2, "bad_quoting") and len(refused.line) <= 200
+
+
+def test_an_empty_file_has_no_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n \n")
+    with pytest.raises(SchemaError, match="no header"):
+        csv_scan(spark, str(tmp_path))

@@ -1,5 +1,7 @@
 """Building small Spark tables from plain values."""
 
+from contextlib import contextmanager
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -14,6 +16,18 @@ def from_pandas(spark, rows, partitions=3):
     return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False)).repartition(partitions)
 
 
+@contextmanager
+def files_split_every(spark, n_bytes):
+    """Inside the block, Spark cuts even a small file into splits, as it would a huge one."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", n_bytes)
+    spark.conf.set("spark.sql.files.maxPartitionNum", 6)
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.maxPartitionNum")
+
+
 def applied(spark, function, values):
     """The results of a row function for each of the values, in order."""
     rows = spark.createDataFrame(pa.table({"value": values}))

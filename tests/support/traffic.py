@@ -18,6 +18,15 @@ class Traffic:
     def rows_shuffled(self):
         return self.total("Shuffle Write Metrics", "Shuffle Records Written")
 
+    @property
+    def bytes_shuffled(self):
+        return self.total("Shuffle Write Metrics", "Shuffle Bytes Written")
+
+    @property
+    def bytes_collected(self):
+        """What the tasks returned beyond the few kilobytes of their own statistics."""
+        return sum(max(task["Result Size"] - 16_000, 0) for task in self.tasks)
+
     @property
     def rows_written(self):
         return self.total("Output Metrics", "Records Written")

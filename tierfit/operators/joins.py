@@ -15,6 +15,18 @@ from tierfit.functions.sql import ref
 HOT_KEY_ROWS = 100_000
 # Several salts per shuffle partition even out the salts that hash to the same one.
 _SALTS_PER_PARTITION = 4
+# A lookup is broadcast up to this size, counting each row as its text and 64 bytes more.
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+def sized_lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """``lookup_join``, unless the lookup proves small enough to broadcast. It is measured first, so store it."""
+    size = F.sum(F.octet_length(F.struct("*").cast("string")) + 64)
+    if (lookup.agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return lookup_join(facts, lookup, keys, how, spread_by)
 
 
 def lookup_join(

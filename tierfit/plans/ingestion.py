@@ -13,6 +13,7 @@ from tierfit.plans.lines import (
     newest_lines,
     parsed_uploads,
     require_match_key,
+    unless_refused,
     write_as_records,
     write_file_lines,
     write_lines,
@@ -29,7 +30,8 @@ from tierfit.plans.records import (
 from tierfit.presets import REGION_FLAGS
 from tierfit.schema import DATA_COLUMNS, REGIONS
 from tierfit.session import side_by_side
-from tierfit.sources import uploads
+from tierfit.sources import csv_values, uploads
+from tierfit.sources.csv_records import file_records, upload_records
 from tierfit.sources.outputs import Output
 from tierfit.sources.tables import read_table
 
@@ -54,6 +56,21 @@ def load_csv_files(spark: SparkSession, csv_path: str, out_dir: str | None = Non
         return write_as_records(version, lines, order_by=list(DATA_COLUMNS))
 
 
+def load_csv_any_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load every uploaded file as ordinary CSV, whatever its columns, into one table with a row per value.
+
+    Publishes those ``values``, and a ``quarantine`` of the records with surplus fields or unclosed quoting.
+    """
+    records = upload_records(read_table(spark, data_dir, "csv_uploads"))
+    return _publish_values(Output.of_job(spark, "load_csv_any_layout", out_dir), records, "file_id")
+
+
+def load_files_any_layout(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load a folder of CSV files of any layouts and sizes into the same tables as ``load_csv_any_layout``."""
+    records = file_records(spark, csv_path)
+    return _publish_values(Output.of_job(spark, "load_files_any_layout", out_dir), records, "file")
+
+
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every header spelling in the uploads with its cleaned name, and count the clashes that cleaning causes."""
     return uploads.header_spellings(read_table(spark, data_dir, "csv_uploads"))
@@ -96,3 +113,10 @@ def prepare_records(spark: SparkSession, data_dir: str, out_dir: str | None = No
         version.documents[PREPARED_FROM] = records_identity(spark, data_dir)
     both = version.read_together("records", "quarantine").fillna({"failed_columns": ""})
     return both.select(*RECORD_KEY, "side", "failed_columns", *(flag.name for flag in REGION_FLAGS))
+
+
+def _publish_values(output: Output, records: DataFrame, file: str) -> DataFrame:
+    tables = {"values": [file, *csv_values.VALUE_COLUMNS], "quarantine": [file, *csv_values.QUARANTINE_COLUMNS]}
+    with output.publish() as version:
+        version.write_split("loaded", csv_values.values_of(records, file), unless_refused("values"), tables)
+    return version.read("values")

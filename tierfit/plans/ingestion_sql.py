@@ -1,5 +1,6 @@
 """DuckDB SQL that states the results of reading the uploads, merging them and checking the records."""
 
+from tierfit.functions.csv_text import MISSING_MARKERS
 from tierfit.plans.records_sql import WITH_SIDES, decimal_in, each, region_flags, stripped
 from tierfit.schema import DATA_COLUMNS
 
@@ -82,3 +83,36 @@ MERGED_RECORDS = f"""{WITH_LINES}
     SELECT 'stored' AS origin, record_id AS source_id, 0 AS line_no, {each("{0}", DATA_COLUMNS)}
     FROM country_years ANTI JOIN newest USING (country, year)
     UNION ALL SELECT 'upload', * FROM newest"""
+
+_QUOTED = """(?:"((?:[^"]|"")*)(?:"|$))"""
+_LOOSE_FIELD = rf"{_QUOTED}?([^,\r\n]*)"
+_CLOSED_FIELD = """(?:"(?:[^"]|"")*")?(?:[^",][^,]*)?"""
+
+VALUES_OF_ANY_LAYOUT = f"""
+    WITH files AS (
+        SELECT file_id, [r FOR r IN regexp_extract_all(regexp_replace(csv_text, '^' || chr(65279), ''),
+                                                       '{_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*')
+                         IF trim(r, ' ' || chr(9)) <> ''] AS records
+        FROM csv_uploads
+    ),
+    parsed AS (
+        SELECT file_id, row_no,
+               [replace(coalesce(parts[1], ''), '""', '"') || parts[2]
+                FOR parts IN list_zip(regexp_extract_all(',' || record, ',{_LOOSE_FIELD}', 1),
+                                      regexp_extract_all(',' || record, ',{_LOOSE_FIELD}', 2))] AS fields
+        FROM (SELECT file_id, generate_subscripts(records, 1)::INT - 1 AS row_no, unnest(records) AS record FROM files)
+        WHERE regexp_full_match(record, '{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*')
+    ),
+    cells AS (
+        SELECT file_id, row_no, column_no, translate({stripped("name")}, ' /', '__') AS column_name,
+               IF(fields[column_no] IN {MISSING_MARKERS}, NULL, fields[column_no]) AS text_value,
+               {_READERS["double"].format("text_value")} AS number
+        FROM parsed JOIN (
+            SELECT file_id, len(fields) AS width,
+                   generate_subscripts(fields, 1)::INT AS column_no, unnest(fields) AS name
+            FROM parsed WHERE row_no = 0
+        ) USING (file_id)
+        WHERE row_no > 0 AND len(fields) <= width
+    )
+    SELECT * EXCLUDE (number), IF(count(number) OVER own = count(text_value) OVER own, number, NULL) AS number_value
+    FROM cells WINDOW own AS (PARTITION BY file_id, column_no)"""

@@ -1,9 +1,9 @@
-"""CSV files on a file system. They are split between tasks by line, so a field may not span lines."""
+"""Ordinary CSV files on a file system, read as one table. A large file is split between tasks."""
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,28 +11,31 @@ from pyspark.sql.types import StructType
 
 from tierfit.frames import project
 from tierfit.functions import text
+from tierfit.functions.csv_text import fields_of, unless_missing
 from tierfit.operators.columns import clean_names
+from tierfit.sources.csv_records import HEADER_ROW, file_records
 from tierfit.sources.tables import SchemaError
-from tierfit.sources.uploads import as_type, unless_null_marker
+from tierfit.sources.uploads import as_type
 
-QUARANTINE_COLUMNS = ("file", "reason", "line")
+QUARANTINE_COLUMNS = ("file", "row_no", "reason", "line")
 
-# The types that can be inferred, each wider than the one before.
-_TYPES = ("int", "bigint", "double", "string")
+# The types that can be inferred. From the second on, each is wider than the one before.
+_TYPES = ("boolean", "int", "bigint", "double", "string")
+_TRUTH_VALUES = ("true", "True", "TRUE", "false", "False", "FALSE")
 _INFINITY = r"(?i)\A *+[+-]?inf(?:inity)? *+\z"
-# Two non-characters, which no text holds.
-_NO_SEPARATOR = "\ufffe\uffff"
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read CSV files that have the same header. Missing-value markers such as ``NA`` are null in any column.
 
-    Without a schema, an extra pass finds the narrowest type that fits all of each column's values. A line whose
-    fields do not match the header is an error; ``read_typed_csv`` sets such lines aside instead.
+    Quoted fields may span lines, and a short record ends in nulls. A record with surplus fields or unclosed quoting
+    is an error; ``read_typed_csv`` sets such records aside instead. Without a schema, an extra pass finds the
+    narrowest type that fits all of each column's values. Empty and repeated names get numbers, as in pandas.
     """
-    names, lines = _read_lines(spark, path)
+    header, records = _read_records(spark, path, pad_short=True)
     fault = F.raise_error(F.concat_ws(": ", *QUARANTINE_COLUMNS))
-    rows = lines.select(F.when(F.isnull("reason"), F.col("fields")).otherwise(fault).alias("fields"))
+    rows = records.select(F.when(F.isnull("reason"), F.col("fields")).otherwise(fault).alias("fields"))
+    names = _told_apart(header)
     if schema is None:
         kinds = _inferred_types(rows, len(names))
     else:
@@ -46,48 +49,59 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
 def read_typed_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """The declared columns of CSV files, matched by cleaned name in any case and order.
 
-    Each ``line`` also comes with its ``file``. One that is badly quoted or has too many or too few fields has a
-    ``reason`` and no values. A field that is not of its column's type becomes null, so the record checks reject it.
+    Each record also comes as a raw ``line``, with its ``file`` and ``row_no``. One with unclosed quoting or too
+    many or too few fields has a ``reason`` and no values, because its fields may have shifted. A field that is not
+    of its column's type becomes null, so the record checks reject it.
     """
-    names, lines = _read_lines(spark, path)
-    names = clean_names([name.lower() for name in names])
+    header, records = _read_records(spark, path, pad_short=False)
+    names = clean_names([name.lower() for name in header])
     if absent := [f"{column} is absent" for column in columns if column not in names]:
         raise SchemaError(f"{path} does not fit its schema: {'; '.join(absent)}")
     typed = {column: as_type(_field(names.index(column)), kind) for column, kind in columns.items()}
-    return project(lines, QUARANTINE_COLUMNS, typed)
+    return project(records, QUARANTINE_COLUMNS, typed)
 
 
-def _read_lines(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The header's names, and each line with its ``fields`` or else the ``reason`` why it has none.
-
-    Spark's reader checks and skips the header of every file. It would cut or pad a line to fit the header
-    without a word, so it is asked for whole lines.
-    """
-    whole = spark.read.csv(path, header=True, enforceSchema=False, sep=_NO_SEPARATOR, quote="")
-    if not whole.columns:
+def _read_records(spark: SparkSession, path: str, pad_short: bool) -> tuple[list[str], DataFrame]:
+    """The header's names, and each later record with its ``fields`` or else the ``reason`` why it has none."""
+    records = file_records(spark, path).withColumnRenamed("record", "line")
+    is_header, fields = F.col("row_no") == HEADER_ROW, fields_of(F.col("line"))
+    (names,) = records.where(is_header).select(fields).first() or [None]
+    if not names:
         raise SchemaError(f"{path} has no header")
-    names = next(csv.reader(whole.columns))
-    lines = whole.toDF("line").withColumn("file", F.col("_metadata.file_path"))
-    split = lines.withColumn("fields", text.csv_fields(F.col("line")))
-    reason = F.when(F.isnull("fields"), "bad_quoting").when(F.size("fields") != len(names), "wrong_field_count")
-    fields = F.when(F.isnull("reason"), F.transform("fields", unless_null_marker))
-    return names, split.withColumn("reason", reason).withColumn("fields", fields)
+    differs = F.raise_error(F.concat("file", F.lit(f": the header does not conform to {','.join(names)}")))
+    is_data = F.when(~is_header, True).when(fields == F.lit(names), False).otherwise(differs)
+
+    misfits = F.size("fields") > len(names) if pad_short else F.size("fields") != len(names)
+    reason = F.when(F.isnull("fields"), "bad_quoting").when(misfits, "wrong_field_count")
+    checked = records.where(is_data).withColumn("fields", fields).withColumn("reason", reason)
+    return names, checked.withColumn("fields", F.when(F.isnull("reason"), F.transform("fields", unless_missing)))
+
+
+def _told_apart(header: Sequence[str]) -> list[str]:
+    names = []
+    for position, given in enumerate(header):
+        name = given or f"Unnamed: {position}"
+        numbered = (other for number in count(1) if (other := f"{name}.{number}") not in header)
+        names.append(next(choice for choice in chain([name], numbered) if choice not in names))
+    return names
 
 
 def _inferred_types(rows: DataFrame, width: int) -> list[str]:
-    """The narrowest type of each column; text for one without any value."""
+    """The narrowest type of each column; text for one without any value, or with truth values among others."""
     field = F.col("field")
     is_decimal = text.decimal_number(field).isNotNull() | field.rlike(_INFINITY)
     narrowest = (
         F.when(text.whole_number(field, "int").isNotNull(), _TYPES.index("int"))
         .when(text.whole_number(field, "bigint").isNotNull(), _TYPES.index("bigint"))
         .when(is_decimal, _TYPES.index("double"))
+        .when(field.isin(*_TRUTH_VALUES), _TYPES.index("boolean"))
         .otherwise(_TYPES.index("string"))
     )
     values = rows.select(F.posexplode("fields").alias("position", "field")).where(field.isNotNull())
-    widest = dict(values.groupBy("position").agg(F.max(narrowest)).collect())
-    return [_TYPES[widest.get(position, -1)] for position in range(width)]
+    spans = values.select("position", narrowest.alias("kind")).groupBy("position").agg(F.min("kind"), F.max("kind"))
+    found = {at: _TYPES[high] for at, low, high in spans.collect() if low == high or _TYPES[low] != "boolean"}
+    return [found.get(position, "string") for position in range(width)]
 
 
 def _field(position: int) -> Column:
-    return F.col("fields")[position]
+    return F.get("fields", position)
