@@ -8,13 +8,15 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from tests.support.brute_force import Ols, codes_of, edges_of, rms
 from tests.support.frames import column_of, from_pandas, panel
+from tests.support.traffic import watching
 from tierfit.model import ModelSpec, Term, band_terms, custom_spec, raw_terms
 from tierfit.operators.inference import coefficient_table
 from tierfit.operators.scoring import predict, with_estimates
 from tierfit.operators.splits import IS_TEST
 from tierfit.operators.training import ols_fit, train_model, train_models, with_more_rows
-from tierfit.operators.validation import regression_metrics
+from tierfit.operators.validation import kfold_cv, regression_metrics
 
 FEATURES = ["year", "smooth", "tied", "noise"]
 PLAIN = ModelSpec("plain", raw_terms(*FEATURES), "y")
@@ -40,6 +42,21 @@ def test_a_fit_does_not_depend_on_partitions_or_a_huge_offset(spark, monkeypatch
     np.testing.assert_allclose(scattered.slopes, whole.slopes, rtol=1e-6)
 
 
+@pytest.mark.parametrize("lots", [2, 256])
+def test_many_specifications_collect_only_their_own_small_factors(spark, monkeypatch, large_batches, lots):
+    monkeypatch.setattr("tierfit.operators.summaries.MERGE_LOTS", lots)
+    rows = panel(1000).assign(fold=lambda rows: rows.id % 5)
+    specs = [ModelSpec(str(bands), band_terms(FEATURES, bands), "y") for bands in range(2, 66)]
+    with watching(spark) as traffic:
+        found = kfold_cv(from_pandas(spark, rows, partitions=6), specs).collect()
+
+    assert len(found) == 64 * 5 and traffic.bytes_collected < 1 << 20
+    for result in found:
+        held = rows.fold == result.fold
+        codes = rows[FEATURES].apply(lambda values: codes_of(values, edges_of(values[~held], int(result.model))))
+        assert result.rmse == pytest.approx(rms(rows.y[held] - Ols(codes[~held], rows.y[~held]).predict(codes[held])))
+
+
 def test_test_rows_influence_neither_edges_nor_coefficients(spark):
     rows = panel()
     changed = rows.assign(**{name: rows[name].where(rows.side == "train", 99.0) for name in ("smooth", "y")})

@@ -8,17 +8,38 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
+# Comparing all values with so many edges, one after another, is faster than searching for each value.
+_EDGES_TRIED_IN_TURN = 24
+
 
 def as_matrix(rows: pa.Array, width: int) -> np.ndarray:
     """A column of equally long, non-null arrays as a matrix. Null elements become NaN."""
     return np.asarray(rows.flatten().to_numpy(zero_copy_only=False), float).reshape(len(rows), width)
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The inverse of ``as_matrix``."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def as_columns(table: pa.Table | pa.RecordBatch, *names: str) -> tuple[np.ndarray, ...]:
+    """Some columns without nulls."""
+    return tuple(table[name].to_numpy() for name in names)
+
+
+def batch_of(**columns: np.ndarray | float) -> pa.RecordBatch:
+    """A row for each element of the arrays, which are broadcast against each other."""
+    return pa.record_batch([values.ravel() for values in np.broadcast_arrays(*columns.values())], list(columns))
+
+
 def band_codes(values: np.ndarray, edges: np.ndarray | Sequence[float]) -> np.ndarray:
     """How many edges lie strictly below each value; NaN unless it is finite. Edges may be given per value."""
-    codes = np.zeros(len(values), np.int32)
-    for edge in np.transpose(edges):
-        codes += values > edge
+    if np.shape(edges)[-1] > _EDGES_TRIED_IN_TURN:
+        codes = np.searchsorted(edges, values) if np.ndim(edges) == 1 else (values[:, None] > edges).sum(axis=1)
+    else:
+        codes = np.zeros(len(values), np.int32)
+        for edge in np.transpose(edges):
+            codes += values > edge
     return np.where(np.isfinite(values), codes, np.nan)
 
 

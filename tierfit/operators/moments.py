@@ -40,6 +40,7 @@ class InputMatrix:
 
     def __init__(self, inputs: Iterable[Input]) -> None:
         self.inputs = tuple(dict.fromkeys(inputs))
+        self._places = {column: place for place, column in enumerate(self.inputs)}
         self._formulas = list(dict.fromkeys(formula for formula, _ in self.inputs))
         self._sources = [self._formulas.index(formula) for formula, _ in self.inputs]
         self._edges = {at: edges for at, (_, edges) in enumerate(self.inputs) if edges is not None}
@@ -50,16 +51,23 @@ class InputMatrix:
 
     def places(self, inputs: Iterable[Input]) -> list[int]:
         """Where some of the inputs stand in the matrix."""
-        return [self.inputs.index(wanted) for wanted in inputs]
+        return [self._places[wanted] for wanted in inputs]
 
     def read(self, batch: pa.RecordBatch) -> np.ndarray:
         """The matrix of one batch."""
-        values = as_matrix(batch["numbers"], len(self._formulas))
-        if not self._edges:
-            return values
-        matrix = values.take(self._sources, axis=1)
-        for at, edges in self._edges.items():
-            matrix[:, at] = band_codes(matrix[:, at].copy(), edges)
+        values = self.values(batch)
+        return self.columns(values, range(len(self.inputs))) if self._edges else values
+
+    def values(self, batch: pa.RecordBatch) -> np.ndarray:
+        """What Spark computed for one batch, before any banding."""
+        return as_matrix(batch["numbers"], len(self._formulas))
+
+    def columns(self, values: np.ndarray, places: Sequence[int]) -> np.ndarray:
+        """Some columns of the matrix, for rows of ``values``."""
+        matrix = values.take([self._sources[place] for place in places], axis=1)
+        for at, place in enumerate(places):
+            if place in self._edges:
+                matrix[:, at] = band_codes(matrix[:, at].copy(), self._edges[place])
         return matrix
 
 

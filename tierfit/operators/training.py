@@ -10,13 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.model import FromSums, Input, Model, ModelSpec
+from tierfit.model import FromSums, Model, ModelSpec
 from tierfit.numerics.least_squares import Fit, least_squares
 from tierfit.numerics.moments import Moments
 from tierfit.operators.banding import Bands, learn_bands
-from tierfit.operators.moments import moments_by, moments_of
+from tierfit.operators.moments import moments_of
 from tierfit.operators.quantiles import Quantiles
 from tierfit.operators.splits import TEST
+from tierfit.operators.trials import Trial, run_trials
 from tierfit.session import side_by_side
 
 
@@ -37,12 +38,13 @@ TEST_SIDE = Holdout((TEST,))
 
 
 class Design(NamedTuple):
-    """A specification with the bands learned for its terms, summarized on both sides of a hold-out."""
+    """A specification with the bands learned for its terms, summarized on both sides of a hold-out and solved."""
 
     spec: ModelSpec
     bands: Mapping[str, Bands]
     train: Moments
     test: Moments
+    fit: Fit | None
 
     @property
     def not_finite(self) -> list[str]:
@@ -55,7 +57,7 @@ class Design(NamedTuple):
         spec.require_finite(sorted(self.train.not_finite))
         return Model(
             spec=spec,
-            fit=least_squares(self.train, spec.features, spec.target, spec.intercept),
+            fit=self.fit,
             train=self.train,
             test=self.test,
             edges={term: bands.edges for term, bands in self.bands.items()},
@@ -117,21 +119,19 @@ def with_more_rows(model: Model, more: Model) -> Model:
     """The model for the rows of both, without reading either again. It must have no learned state."""
     if model.spec != more.spec or model.spec.has_state:
         raise ValueError(f"Model {model.name!r} cannot be updated without its earlier rows")
-    return Design(model.spec, {}, model.train + more.train, model.test + more.test).fitted()
+    both = replace(model, train=model.train + more.train, test=model.test + more.test)
+    return with_features(both, model.name, model.spec.features)
 
 
 def _summarize(df: DataFrame, trials: Sequence[tuple[ModelSpec, Holdout]], part: Column) -> list[Design]:
     """The design of each specification under its hold-out. A term that several share is computed once."""
     bands = _learn_bands(df, trials, part)
-    inputs = [spec.design({term: own.edges for term, own in found.items()}) for (spec, _), found in zip(trials, bands)]
-    parts = moments_by(df, (column for design in inputs for column in design.values()), part) if trials else {}
-
-    designs = []
-    for (spec, holdout), own_bands, own_inputs in zip(trials, bands, inputs):
-        train = _total(own_inputs, [moments for name, moments in parts.items() if name not in holdout.unseen])
-        test = _total(own_inputs, [moments for name, moments in parts.items() if name in holdout.tested])
-        designs.append(Design(spec, own_bands, train, test))
-    return designs
+    planned = [
+        Trial(spec.design({term: own.edges for term, own in found.items()}), spec.intercept, held.unseen, held.tested)
+        for (spec, held), found in zip(trials, bands)
+    ]
+    outcomes = run_trials(df, planned, part)
+    return [Design(spec, found, *outcome) for (spec, _), found, outcome in zip(trials, bands, outcomes)]
 
 
 def _learn_bands(df: DataFrame, trials: Sequence[tuple[ModelSpec, Holdout]], part: Column) -> list[dict[str, Bands]]:
@@ -164,9 +164,5 @@ def _fit_own_steps(df: DataFrame, spec: ModelSpec, part: Column, holdouts: Seque
     return [replace(design._replace(spec=spec).fitted(), state=state) for design, state in zip(designs, states)]
 
 
-def _total(inputs: Mapping[str, Input], parts: Iterable[Moments]) -> Moments:
-    return sum((moments.select(inputs) for moments in parts), Moments.empty(inputs))
-
-
 def _without_parts(df: DataFrame, part: Column, names: Sequence[str]) -> DataFrame:
     return df.where(~F.coalesce(part.cast("string").isin(list(names)), F.lit(False)))
