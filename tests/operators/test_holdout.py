@@ -1,32 +1,37 @@
 """Leaving out a group must equal a real refit without it, on every route that the operator can take."""
 
 from dataclasses import replace
+from functools import partial
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.brute_force import Ols, codes_of, edges_of, held_out_groups
+from tests.support.brute_force import Ols, codes_of, edges_of, held_out_groups, rms
 from tests.support.compare import assert_same_rows
 from tests.support.frames import from_pandas, panel
 from tests.support.traffic import watching
 from tierfit.model import FromSums, ModelSpec, Term, band_terms, custom_spec, raw_terms
 from tierfit.operators.holdout import group_holdout_summary, leave_one_group_out
 
-SMALL, LISTED = "banded_holdout.SMALL_GROUP_ROWS", "banded_holdout.LISTED_GROUPS"
+SMALL, FEW = "banded_holdout.SMALL_GROUP_ROWS", "banded_holdout.FEW_LARGE_GROUPS"
+MANY_SHELVES = {"large_groups.MIN_RANGES": 40, "large_groups.SHELF_ROWS": 30, "large_groups.GROUPS_PER_LANE": 7}
 PLAIN = ModelSpec("plain", raw_terms("year", "smooth", "tied"), "y")
 BANDED = ModelSpec("banded", (*raw_terms("year"), *band_terms(["smooth", "tied"]), *band_terms(["noise"], 3)), "y")
 
 
-def refitted(rows, spec):
-    def errors(others, own):
-        def inputs(part):
-            edges = {term.name: edges_of(others[term.source], term.bands) for term in spec.banded_terms}
-            return part[list(spec.features)].assign(**{name: codes_of(part[name], edges[name]) for name in edges})
+def errors_of(spec, others, own):
+    def inputs(part):
+        edges = {term: edges_of(others[term.source], term.bands) for term in spec.banded_terms}
+        codes = {term.name: codes_of(part[term.source], edges[term]) for term in edges}
+        return part.assign(**codes)[list(spec.features)]
 
-        return own.y - Ols(inputs(others), others.y, spec.intercept).predict(inputs(own))
+    return own.y - Ols(inputs(others), others.y, spec.intercept).predict(inputs(own))
 
-    return held_out_groups(rows, "group", errors)
+
+def refitted(rows, spec):
+    return held_out_groups(rows, "group", partial(errors_of, spec))
 
 
 def with_a_null_group(rows, number):
@@ -45,22 +50,51 @@ def test_subtracting_a_group_equals_refitting(spark, spec, partitions):
     "limits",
     [
         {},
-        {SMALL: 0, "banded_holdout.PIECE_ROWS": 20},
-        {SMALL: 10, LISTED: 2, "banded_holdout.MAX_BROADCAST_GROUPS": 3},
-        {SMALL: 10, LISTED: 4, "banded_holdout.MAX_WINDOW_VALUES": 20},
+        {SMALL: (0, 0), "large_groups.PIECE_ROWS": 20},
+        {SMALL: (12, 12)},
+        {SMALL: (9, 9), "joins.MAX_BROADCAST_BYTES": 0, **MANY_SHELVES},
         {"quantiles.MAX_CELLS": 10},
-        {"quantiles.MAX_CELLS": 10, SMALL: 12, LISTED: 3, "banded_holdout.MAX_WINDOW_VALUES": 60},
+        {"quantiles.MAX_CELLS": 10, SMALL: (2, 2), **MANY_SHELVES},
     ],
-    ids=["all small", "all in pieces", "wide windows", "further lists", "narrowed cells", "both"],
+    ids=["all small", "all large", "few large", "many shelves", "narrowed cells", "both"],
 )
 def test_edges_are_relearned_without_the_group_whatever_the_limits(spark, monkeypatch, limits):
     for name, value in limits.items():
         monkeypatch.setattr(f"tierfit.operators.{name}", value)
     rows = with_a_null_group(panel(), 0)
+    twice = (Term("halves", "smooth", "band", 2), Term("fine", "smooth", "band", 50), *band_terms(["tied"]))
+    specs = [BANDED, replace(BANDED, name="origin", intercept=False), ModelSpec("twice", twice, "y")]
+    found = leave_one_group_out(from_pandas(spark, rows), specs, "group").toPandas()
+    for spec in specs:
+        assert_same_rows(found[found.model == spec.name].drop(columns="model"), refitted(rows, spec), "group")
+
+
+def test_an_edge_may_fall_among_the_groups_own_rows(spark, monkeypatch):
+    for name, value in {SMALL: (20, 20), FEW: 0, **MANY_SHELVES}.items():
+        monkeypatch.setattr(f"tierfit.operators.{name}", value)
+    rows = panel().sort_values("smooth").assign(group=[*range(1, 26)] * 4 + [0] * 200 + [*range(1, 26)] * 4)
     found = leave_one_group_out(from_pandas(spark, rows), [BANDED], "group")
     assert_same_rows(found.drop("model"), refitted(rows, BANDED), "group")
 
 
+def test_what_fine_bands_of_distinct_values_collect_does_not_grow_with_the_rows(spark, monkeypatch, large_batches):
+    monkeypatch.setattr("tierfit.operators.quantiles.MAX_CELLS", 4096)
+    spec = ModelSpec("fine", band_terms("abcde", 100), "y")
+
+    def bytes_collected(n):
+        random = np.random.default_rng(n)
+        group = np.where(random.random(n) < 0.3, random.zipf(1.5, n) % 50, 50 + np.arange(n) % (n // 20))
+        values = {name: random.normal(size=n) + np.sin(group) for name in "abcde"}
+        rows = pd.DataFrame({"group": group, **values, "y": sum(values.values()) + random.normal(size=n)})
+        with watching(spark) as traffic:
+            found = leave_one_group_out(from_pandas(spark, rows, partitions=2), [spec], "group")
+        for key, rmse in found.where("group IN (1, 2, 9, 49, 50, 77)").select("group", "rmse").collect():
+            assert rmse == pytest.approx(rms(errors_of(spec, rows[group != key], rows[group == key])), rel=1e-9)
+        return traffic.bytes_collected
+
+    assert bytes_collected(200_000) < min(1.5 * bytes_collected(50_000), 4 << 20)
+
+
 @pytest.mark.parametrize("spec", [PLAIN, replace(PLAIN, intercept=False), BANDED], ids=["plain", "origin", "banded"])
 @pytest.mark.parametrize("spoiled_group", [0, 5], ids=["large", "small"])
 def test_a_huge_value_leaves_no_trace_in_the_fit_without_its_group(spark, spec, spoiled_group):
@@ -72,23 +106,24 @@ def test_a_huge_value_leaves_no_trace_in_the_fit_without_its_group(spark, spec,
 
 @pytest.mark.parametrize("terms", [(), band_terms(["tied"])], ids=["plain", "banded"])
 def test_the_same_huge_value_in_two_columns_hides_neither(spark, monkeypatch, terms):
-    monkeypatch.setattr(f"tierfit.operators.{SMALL}", 64)
+    monkeypatch.setattr(f"tierfit.operators.{SMALL}", (64, 64))
+    monkeypatch.setattr(f"tierfit.operators.{FEW}", 0)
     spec, rows = ModelSpec("both", (*raw_terms("year", "smooth", "noise"), *terms), "y"), panel()
     rows.loc[rows.group.eq(5).idxmax(), ["smooth", "noise"]] = 999_999_999
     found = leave_one_group_out(from_pandas(spark, rows), [spec], "group")
     assert_same_rows(found.drop("model"), refitted(rows, spec), "group", rel=1e-5, near_zero=1e-5)
 
 
-def test_the_number_of_large_groups_does_not_change_the_number_of_scans(spark, monkeypatch, tmp_path):
-    def scans(n_groups):
+def test_neither_the_large_groups_nor_the_models_add_to_the_number_of_scans(spark, monkeypatch, tmp_path):
+    def scans(n_groups, n_models):
+        specs = [ModelSpec(f"m{n}", band_terms(["smooth", "tied"], 3 + n), "y") for n in range(n_models)]
         panel(3000).assign(group=lambda rows: rows.id % n_groups).to_parquet(path := str(tmp_path / f"rows{n_groups}"))
         with watching(spark) as traffic:
-            assert leave_one_group_out(spark.read.parquet(path), [BANDED], "group").dropna().count() == n_groups
+            assert leave_one_group_out(spark.read.parquet(path), specs, "group").dropna().count() == n_groups * n_models
         return traffic.scans(path)
 
-    monkeypatch.setattr(f"tierfit.operators.{SMALL}", 4)
-    monkeypatch.setattr(f"tierfit.operators.{LISTED}", 8)
-    assert scans(5) == scans(150)
+    monkeypatch.setattr(f"tierfit.operators.{SMALL}", (4, 4))
+    assert scans(10, 1) == scans(150, 6)
 
 
 def test_constant_and_collinear_terms_cause_no_refits(spark, monkeypatch):
@@ -139,7 +174,10 @@ def test_the_errors_of_own_steps_are_written_batch_by_batch(spark, monkeypatch):
     assert leave_one_group_out(from_pandas(spark, rows).limit(0), [spec], "group").collect() == []
 
 
-def test_a_lone_group_has_no_errors(spark):
+@pytest.mark.parametrize("limits", [{}, {SMALL: (0, 0)}, {SMALL: (0, 0), FEW: 0}], ids=["small", "few", "large"])
+def test_a_lone_group_has_no_errors(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(f"tierfit.operators.{name}", value)
     found = leave_one_group_out(from_pandas(spark, panel(100).assign(group=7)), [PLAIN, BANDED], "group")
     assert sorted(found.collect()) == [("banded", 7, 100, None, None), ("plain", 7, 100, None, None)]
 

@@ -1,202 +1,163 @@
-"""A table's cross-products under other band edges, from tallies instead of rows.
+"""How a table's cross-products change when band edges move, from tallies instead of rows.
 
-Each banded column is cut into cells: a value's cell is the number of ``cuts`` strictly below it.
-The cuts are chosen so that no edge of interest divides a cell's values. An edge then amounts to a
-*step*, the first cell above it, and a band code is the number of steps at or below the value's cell.
+A band code counts the edges below a value, so moving an edge changes the code of just the rows that it passes, by
+one. The code's products with the rest of the design then change by the sum of those rows, which is a difference of
+running totals along one column. The product of two codes that both move also needs the rows that both pass. That is
+a two-dimensional dominance count. Each of these adds up over ranges of values, so any task can work on any range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 
 from tierfit.numerics.arrays import band_codes
-from tierfit.numerics.subtraction import Basis, held_out_weights
+from tierfit.numerics.subtraction import Basis
 
-_ENTRIES_PER_SLICE = 1 << 18
+_VISITS_AT_ONCE = 1 << 18
 
+EdgesByColumn = Mapping[int, np.ndarray]
+"""The edges of each banded column: one row of them, or a row for each group."""
 
-class Sparse(NamedTuple):
-    """The non-zero entries of a matrix, ascending by row. Spark adds up the tallies of its tasks in this form."""
 
-    row: np.ndarray
-    column: np.ndarray
-    total: np.ndarray
-
-    @classmethod
-    def of(cls, matrix: np.ndarray) -> Sparse:
-        """The inverse of ``dense``."""
-        return cls(*np.nonzero(matrix), matrix[matrix != 0])
-
-    def dense(self, height: int, width: int) -> np.ndarray:
-        """The whole matrix."""
-        matrix = np.zeros((height, width))
-        matrix[self.row, self.column] = self.total
-        return matrix
+@dataclass(frozen=True, eq=False)
+class Layout:
+    """How one model makes its design from rows that start with a 1 and serve all models.
 
+    The design is that 1, the ``plain`` terms, the code of each column that has ``usual`` edges, and the target.
+    All but the codes are taken in ``basis``, so that their products keep their precision.
+    """
 
-@dataclass(frozen=True, eq=False)
-class CutColumn:
-    """A banded term: its place in the design, its cuts, and the whole table's own edges."""
+    model: str
+    plain: list[int]
+    basis: Basis
+    usual: EdgesByColumn
 
-    at: int
-    cuts: np.ndarray
-    edges: np.ndarray
+    @property
+    def width(self) -> int:
+        """The length of a row of the design."""
+        return 1 + len(self.plain) + len(self.usual)
 
     @property
-    def n_cells(self) -> int:
-        """One cell ends at each cut, and one lies above them all."""
-        return len(self.cuts) + 1
+    def is_fitted(self) -> np.ndarray:
+        """Which places of the design a fit may use. Without an intercept, the 1 only counts the rows."""
+        return np.append(self.basis.matrix[0, 0], np.ones(self.width - 1))
 
-    def cells(self, rows: np.ndarray) -> np.ndarray:
-        """The cell of each unbanded row."""
-        return np.searchsorted(self.cuts, rows[:, self.at], "left")
+    def place(self, column: int) -> int:
+        """Where a banded column's code stands in the design."""
+        return len(self.plain) + list(self.usual).index(column)
 
-    def steps(self, edges: np.ndarray) -> np.ndarray:
-        """The first cell above each edge."""
-        return np.searchsorted(self.cuts, edges, "right")
+    def design(self, rows: np.ndarray, edges: EdgesByColumn) -> np.ndarray:
+        """The design under some edges, which are common to all rows or given for each."""
+        plain = (rows[:, self.plain] - self.basis.origin) @ self.basis.matrix[1:] + self.basis.matrix[0]
+        codes = [band_codes(rows[:, column].copy(), edges[column]) for column in self.usual]
+        return np.column_stack([rows[:, 0], plain[:, 1:-1], *codes, plain[:, -1]])
 
 
-@dataclass(frozen=True, eq=False)
-class Layout:
-    """How unbanded rows, which hold a 1, the terms and the target, become a design.
+class Grid(NamedTuple):
+    """A column's scale cut into ranges that each end at one of the ``bounds``.
 
-    All but the banded terms are taken in ``basis``, so that their products keep their precision.
+    Only the ranges that may hold an edge are ``exact``. The values of any other are tallied as its bound, which
+    changes no code. An edge can pass only the ranges that are ``in_reach``. Each is kept on one of the ``shelves``.
     """
 
-    basis: Basis
-    columns: list[CutColumn]
+    bounds: np.ndarray
+    exact: np.ndarray
+    in_reach: np.ndarray
+    shelves: np.ndarray
 
-    @property
-    def width(self) -> int:
-        """The length of a row."""
-        return len(self.basis.matrix) + len(self.columns)
-
-    def design(self, rows: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
-        """The design under each banded column's edges, which are common to all rows or given for each."""
-        design, plain = np.empty_like(rows), np.delete(np.arange(self.width), [column.at for column in self.columns])
-        design[:, plain] = (rows[:, plain] - np.append(0.0, self.basis.origin)) @ self.basis.matrix
-        for column, inner in zip(self.columns, edges):
-            design[:, column.at] = band_codes(rows[:, column.at].copy(), inner)
-        return design
-
-    def tally(self, rows: np.ndarray) -> Iterator[tuple[str, np.ndarray | Sparse]]:
-        """What these rows add to each of the named tables that ``Tallies.from_tables`` takes."""
-        design = self.design(rows, [column.edges for column in self.columns])
-        cells = [column.cells(rows) for column in self.columns]
-        yield "products", design.T @ design
-        by_term = np.ascontiguousarray(design.T)
-        for c, column in enumerate(self.columns):
-            yield f"cells {c}", np.transpose([np.bincount(cells[c], values, column.n_cells) for values in by_term])
-        for c, d in combinations(range(len(cells)), 2):
-            pairs, counts = np.unique(cells[c] * self.columns[d].n_cells + cells[d], return_counts=True)
-            yield f"pairs {c} {d}", Sparse(*np.divmod(pairs, self.columns[d].n_cells), counts.astype(float))
+    def ranges(self, values: np.ndarray) -> np.ndarray:
+        """The range of each value."""
+        return np.searchsorted(self.bounds, values)
 
+    def coarsened(self, values: np.ndarray) -> np.ndarray:
+        """The values as they are tallied."""
+        ranges = self.ranges(values)
+        return np.where(self.exact[ranges], values, self.bounds[ranges])
 
-@dataclass(frozen=True, eq=False)
-class Tallies:
-    """What is known of a table whose design was banded with its own edges.
 
-    ``products`` are the design's cross-products. ``from_cell[c][k]`` sums the design rows whose cell in
-    column ``c`` is at least ``k``. ``pairs[c, d]`` counts the rows by their cells in two columns.
+class OwnRows(NamedTuple):
+    """How many rows some groups, numbered from 0, have at some values."""
+
+    group: np.ndarray
+    value: np.ndarray
+    count: np.ndarray
+
+
+class Tally(NamedTuple):
+    """The rows in some range of one banded column, by their ascending ``values`` in it.
+
+    ``before[i]`` sums the usual design over the rows below value ``i``. For another banded column, ``pairs`` has
+    three rows: a value in this column, one in that, and the number of rows with both. Each pair of values is listed
+    under only one of its two columns.
     """
 
-    layout: Layout
-    products: np.ndarray
-    from_cell: list[np.ndarray]
-    pairs: dict[tuple[int, int], Sparse]
-
-    @classmethod
-    def from_tables(cls, layout: Layout, tables: Mapping[str, Sparse]) -> Tallies:
-        """Assemble the totals of ``Layout.tally`` over all rows."""
-        width, from_cell = layout.width, []
-        for c, column in enumerate(layout.columns):
-            by_cell = tables[f"cells {c}"].dense(column.n_cells + 1, width)
-            from_cell.append(np.cumsum(by_cell[::-1], axis=0)[::-1])
-        pairs = {(c, d): tables[f"pairs {c} {d}"] for c, d in combinations(range(len(from_cell)), 2)}
-        return cls(layout, tables["products"].dense(width, width), from_cell, pairs)
+    values: np.ndarray
+    before: np.ndarray
+    pairs: Mapping[int, np.ndarray]
 
-    @property
-    def n(self) -> int:
-        """The number of rows."""
-        return int(self.products[0, 0])
-
-    def edges_without(self, rows: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-        """Per banded column, its edges without each group. The groups' ``rows`` come in runs of ``sizes``."""
-        owner, edges = np.repeat(np.arange(len(sizes)), sizes), []
-        for c, column in enumerate(self.layout.columns):
-            held, counts = np.unique(owner * column.n_cells + column.cells(rows), return_counts=True)
-            edges.append(self._edges_without(c, *np.divmod(held, column.n_cells), counts))
-        return edges
-
-    def errors_of(self, group: Tallies) -> tuple[float, float]:
-        """The RMSE and the mean error of a group, known by its own tallies, under the model of all other rows."""
-        edges = []
-        for c, sums in enumerate(group.from_cell):
-            counts = -np.diff(sums[:, 0]).astype(np.int64)
-            cells = np.flatnonzero(counts)
-            edges.append(self._edges_without(c, np.zeros_like(cells), cells, counts[cells]))
-        (own,) = group.products_under(edges)
-        (weights,) = held_out_weights(self.products_under(edges), own[None])
-        return float(np.sqrt(np.maximum(weights @ own @ weights, 0) / group.n)), float(own[0] @ weights / group.n)
-
-    def products_under(self, edges: Sequence[np.ndarray]) -> np.ndarray:
-        """The whole table's cross-products under each set of edges, given per column as one row per set."""
-        columns = self.layout.columns
-        steps = [column.steps(own) for column, own in zip(columns, edges)]
-        # A code is a sum of indicators, one per step, so its products with the design are sums of tallies.
-        above = [sums[own] for sums, own in zip(self.from_cell, steps)]
-        with_design = [sums.sum(axis=1) for sums in above]
-        products = np.repeat(self.products[None], len(edges[0]), axis=0)
-        for column, sums, crossed in zip(columns, above, with_design):
-            products[:, column.at] = products[:, :, column.at] = crossed
-            # Its square is the sum of as many odd numbers.
-            products[:, column.at, column.at] = sums[:, :, 0] @ np.arange(1, 2 * len(column.edges), 2)
-        for (c, d), pairs in self.pairs.items():
-            first, second = columns[c], columns[d]
-            both = with_design[d][:, first.at] + _moved_products(pairs, first.steps(first.edges), steps[c], steps[d])
-            products[:, first.at, second.at] = products[:, second.at, first.at] = both
-        return products
-
-    def _edges_without(self, c: int, owner: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """One column's edges without each group, from the groups' ``counts`` by ascending ``owner`` and cell.
-
-        A place among the other rows lies further on among all rows, by the own rows that come before it.
-        """
-        column, starts = self.layout.columns[c], np.flatnonzero(np.diff(owner, prepend=-1))
-        sizes, so_far = np.add.reduceat(counts, starts), np.cumsum(counts) - counts
-        before_cell = self.n - self.from_cell[c][:, 0]
-        others_before = before_cell[cells] - (so_far - so_far[starts][owner])
-
-        def value_at(places: np.ndarray) -> np.ndarray:
-            skipped = np.add.reduceat(counts[:, None] * (others_before[:, None] <= places[owner]), starts)
-            return column.cuts.take(np.searchsorted(before_cell, places + skipped, "right") - 1, mode="clip")
-
-        bands = len(column.edges) + 1
-        places, rest = np.divmod(np.outer(self.n - sizes - 1, np.arange(1, bands)), bands)
-        lower = value_at(places)
-        return lower + (value_at(places + (rest > 0)) - lower) * (rest / bands)
-
-
-def _moved_products(
-    pairs: Sparse, usual_steps: np.ndarray, first_steps: np.ndarray, second_steps: np.ndarray
+    def changes(self, layout: Layout, column: int, edges: EdgesByColumn) -> np.ndarray:
+        """Per group, this range's part of the column's row in a matrix ``C``. The products change by ``C + C.T``."""
+        old, new = (np.searchsorted(self.values, own[column], "right") for own in (layout.usual, edges))
+        passed = self.before[old] - self.before[new]
+        changes = passed.sum(axis=1)
+        # A code's square is the sum of as many odd numbers.
+        changes[:, layout.place(column)] = passed[:, :, 0] @ np.arange(0.5, len(old))
+        for other, pairs in self.pairs.items():
+            changes[:, layout.place(other)] += _passed_by_both(pairs, column, other, layout.usual, edges)
+        return changes
+
+
+def edge_places(n: np.ndarray | int, bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each edge of ``n`` sorted values, the two places that it lies between, and its share of the way."""
+    lower, rest = np.divmod(np.multiply.outer(np.maximum(n - 1, 0), np.arange(1, bands)), bands)
+    return np.stack([lower, lower + (rest > 0)]), rest / bands
+
+
+def values_without(
+    values: np.ndarray, before: np.ndarray, own: OwnRows, groups: np.ndarray, places: np.ndarray, above: np.ndarray
 ) -> np.ndarray:
-    """Per set of edges, the sum of the first code's change times the second code.
+    """The value at each place among the rows that lie ``above`` some value and are not in the given group.
 
-    Only rows between a usual step and its replacement change code, so only their cells are visited.
+    ``before`` counts the rows of all groups below each of the ascending ``values``, and at last all of them. A place
+    among the other rows lies further on among all rows, by the group's own rows that come before it.
     """
-    old, new = np.searchsorted(pairs.row, usual_steps), np.searchsorted(pairs.row, first_steps)
-    stops, directions = np.maximum(old, new).ravel(), np.sign(old - new).ravel()
-    ends = np.cumsum(np.abs(old - new))
-    change = np.zeros(len(first_steps))
-    for start in range(0, ends[-1], _ENTRIES_PER_SLICE):
-        visit = np.arange(start, min(start + _ENTRIES_PER_SLICE, ends[-1]))
-        move = np.searchsorted(ends, visit, "right")
-        entry, owner = stops[move] - (ends[move] - visit), move // len(usual_steps)
-        second_code = (second_steps[owner] <= pairs.column[entry, None]).sum(axis=1)
-        change += np.bincount(owner, directions[move] * pairs.total[entry] * second_code, len(change))
-    return change
+    span = before[-1] + 1
+    keys = own.group * span + before[np.searchsorted(values, own.value)]
+    order = np.argsort(keys)
+    keys, owned = keys[order], np.cumulative_sum(own.count[order], include_initial=True)
+
+    def own_rows(group: np.ndarray, up_to: np.ndarray) -> np.ndarray:
+        return owned[up_to] - owned[np.searchsorted(keys, group * span)]
+
+    def less_own(key: np.ndarray) -> np.ndarray:
+        return key - own_rows(key // span, np.searchsorted(keys, key))
+
+    wanted = less_own(groups * span + before[np.searchsorted(values, above, "right")]) + places
+    ranks = wanted - groups * span + own_rows(groups, np.searchsorted(less_own(keys), wanted, "right"))
+    return values.take(np.searchsorted(before, ranks, "right") - 1, mode="clip")
+
+
+def _passed_by_both(
+    pairs: np.ndarray, column: int, other: int, usual: EdgesByColumn, edges: EdgesByColumn
+) -> np.ndarray:
+    """Per group, the sum over the rows of one code's change times the other's. Only passed values are visited."""
+    values, others, counts = pairs
+    old, new = (np.searchsorted(values, own[column], "right") for own in (usual, edges))
+    stops, signs, ends = np.maximum(old, new).ravel(), np.sign(old - new).ravel(), np.cumsum(np.abs(old - new))
+    levels, ranks = np.unique(others, return_inverse=True)
+    # With a stretch of whole numbers for each group, one search finds the other code under any group's edges.
+    offsets, usual_codes = np.arange(len(new)) * (len(levels) + 1), np.searchsorted(usual[other], others)
+    steps = np.ravel(offsets[:, None] + np.searchsorted(levels, edges[other], "right"))
+
+    totals = np.zeros(len(new))
+    for start in range(0, ends[-1], _VISITS_AT_ONCE):
+        visits = np.arange(start, min(start + _VISITS_AT_ONCE, ends[-1]))
+        move = np.searchsorted(ends, visits, "right")
+        pair, group = stops[move] - (ends[move] - visits), move // len(old)
+        codes = np.searchsorted(steps, offsets[group] + ranks[pair], "right") - group * len(usual[other])
+        totals += np.bincount(group, signs[move] * counts[pair] * (codes - usual_codes[pair]), len(totals))
+    return totals

@@ -1,55 +1,47 @@
 """Leave-one-group-out for banded models, whose edges must also be learned without the group.
 
-Leaving out ``m`` rows moves an edge by at most ``m`` places, so only values in a narrow window around each edge
-can change band. That gives the results of real refits in a fixed number of passes:
+The results are those of real refits, from a number of passes that depends on neither the groups nor the models.
+Leaving out ``m`` rows moves an edge by at most ``m`` places. So a *small* group can change the code only of the values
+in a narrow window around each edge. The tallies of those windows have a fixed size, whatever that of the table. They
+go to every task, which then finds the edges and the fit of each small group that is shuffled to it.
 
-1. Count the rows of each group, and fit the terms that are not banded.
-2. Find the *cuts*: the values in those windows, and the few that the very largest groups move the edges to.
-3. Tally the design by the cells between the cuts. This gives the table's cross-products under any group's edges.
-4. Shuffle the small groups, each of which finds its edges and its fit in the task that holds it.
-5. Tally each large group in the same way, piece by piece, and solve it in a task from its tallies alone.
-
-The limits below bound the tallies and the tasks, whatever the size of the table. None affects the results.
+The edges of a *large* group can move anywhere. Its tallies stay on the cluster, partitioned by ranges of values, as
+``large_groups`` describes. None of the limits below affects the results.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import batched, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.frames import frozen, project, report, union_all
+from tierfit.frames import frozen, report
 from tierfit.functions import sql
 from tierfit.functions.sql import ref
-from tierfit.model import ModelSpec, Term
+from tierfit.model import ModelSpec
 from tierfit.numerics.arrays import as_matrix
 from tierfit.numerics.groups import Groups, whole_groups
-from tierfit.numerics.least_squares import Fit
-from tierfit.numerics.rebanding import CutColumn, Layout, Sparse, Tallies
+from tierfit.numerics.rebanding import Grid, Layout, OwnRows, Tally, edge_places, values_without
 from tierfit.numerics.subtraction import Basis
-from tierfit.operators.joins import lookup_join
+from tierfit.operators.band_tallies import NO_COLUMN, as_tally, tally_rows
+from tierfit.operators.joins import sized_lookup_join
+from tierfit.operators.large_groups import LargeGroups, value_ranges
 from tierfit.operators.quantiles import OrderStatistics, Position, Quantiles
 from tierfit.operators.training import fit_on_all_rows
 from tierfit.session import side_by_side
 
-# A group of up to this many rows is held whole by one task. A larger one is tallied in pieces of about this many.
-SMALL_GROUP_ROWS = 8192
-PIECE_ROWS = 1 << 17
-# The edges of this many of the largest groups are looked up one by one, so the windows need not reach that far.
-LISTED_GROUPS = 256
-# Windows that reach beyond a small group may hold this many values per term. If hundreds of large groups meet a
-# column that hardly repeats a value, they hold more. Steps 2, 3 and 5 then run for further lists of groups.
-MAX_WINDOW_VALUES = 2048
-# The keys of up to this many large groups are broadcast. More are joined with salt.
-MAX_BROADCAST_GROUPS = 50_000
-
-_ENTRIES = "table string, row long, column long, total double"
+# The windows of all edges together may hold this many values, which sets how many rows a small group may have.
+WINDOW_VALUES = 1 << 15
+# However many or few the edges are, that number stays between these.
+SMALL_GROUP_ROWS = (64, 8192)
+# Up to this many large groups are cheaper to refit for real, in two shared passes that shuffle no rows.
+FEW_LARGE_GROUPS = 8
 
 
 def group_errors_schema(df: DataFrame, group: str) -> str:
@@ -60,184 +52,151 @@ def group_errors_schema(df: DataFrame, group: str) -> str:
 def banded_group_errors(df: DataFrame, specs: Sequence[ModelSpec], group: str) -> DataFrame:
     """Each group's errors under each model whose edges and coefficients come from all other groups.
 
-    They are null for the few groups that cannot be subtracted precisely, which ``leave_one_group_out`` refits.
+    They are null for the few groups that ``leave_one_group_out`` refits instead: those that cannot be subtracted
+    precisely, and the large ones if there are only a few.
     """
-    if through_origin := [spec.name for spec in specs if not spec.intercept]:
-        raise ValueError(f"Holding out groups from a banded model needs an intercept: {', '.join(through_origin)}")
-    spark, needed = df.sparkSession, (column for spec in specs for column in (*spec.sources, spec.target))
+    spark, schema, columns = df.sparkSession, group_errors_schema(df, group), _SharedColumns(specs)
     # Inside a struct, a null key joins with itself.
-    rows = project(df, dict.fromkeys(needed), {"_key": ref(group), "_box": F.struct(ref(group).alias("key"))})
-    unbanded = [spec.only(term.name for term in spec.terms if not term.is_banded) for spec in specs]
-    table, fitted = side_by_side(spark, partial(_GroupedRows, rows, specs), partial(fit_on_all_rows, rows, unbanded))
-    if not table.n:
-        return report(spark, [], group_errors_schema(df, group))
-    return union_all(side_by_side(spark, *(partial(table.errors, spec, fitted[spec.name].fit) for spec in specs)))
-
-
-class _GroupedRows:
-    """The rows, and what all the models share: the sizes of the groups and the order of the banded values."""
-
-    def __init__(self, rows: DataFrame, specs: Sequence[ModelSpec]) -> None:
-        sizes, size = frozen(rows.groupBy("_box").count()), F.col("count")
-        ordered = sizes.orderBy(size.desc(), "_box")
-        largest = ordered.take(LISTED_GROUPS + 1)
-        first_unlisted = largest[-1]["count"] if len(largest) > LISTED_GROUPS else 0
-        # While the list has room, middling groups count as large too, which keeps the windows narrow.
-        limit = min(max(first_unlisted, SMALL_GROUP_ROWS // 8), SMALL_GROUP_ROWS)
-        small_size = F.when(size > limit, 0).otherwise(size)
-
-        self.rows, self.schema, self.large = rows, group_errors_schema(rows, "_key"), ordered.where(size > limit)
-        (self.n, self.n_large, self.small_reach), self.listed = side_by_side(
+    rows = df.select(F.struct(ref(group).alias("key")).alias("box"), sql.doubles(columns.formulas).alias("numbers"))
+    n_edges = sum(term.bands - 1 for spec in specs for term in spec.banded_terms)
+    limit = int(np.clip(WINDOW_VALUES // n_edges, *SMALL_GROUP_ROWS))
+    sizes, statistics, fitted = side_by_side(
+        spark,
+        partial(_Sizes.of, rows, limit),
+        partial(OrderStatistics, df, [wanted.column for wanted in columns.banded.values()]),
+        partial(fit_on_all_rows, df, columns.unbanded),
+    )
+    if not sizes.n:
+        return report(spark, [], schema)
+    for spec in specs:
+        spec.require_finite([term.name for term in spec.banded_terms if statistics.count(term.source) < sizes.n])
+
+    usual, windows = _edges_and_windows(statistics, columns.banded, sizes)
+    bases = [Basis.of(model.fit, np.append(model.fit.centre, 0.0)) for model in fitted.values()]
+    layouts = columns.layouts(bases, usual)
+    tally_windows = partial(_tally_windows, rows, layouts, windows)
+    if sizes.n_large <= FEW_LARGE_GROUPS:
+        tallied, unknown = tally_windows(), dict.fromkeys(["rmse", "mean_error"], F.lit(None).cast("double"))
+        of_large = sizes.large.withColumn("model", F.explode(F.lit([spec.name for spec in specs]))).withColumns(unknown)
+    else:
+        ranges = value_ranges(spark, statistics, columns.banded, limit)
+        find_edges = partial(LargeGroups, sizes.rows, ranges, layouts, sizes.n_large)
+        tallied, large = side_by_side(spark, tally_windows, find_edges)
+        of_large = sizes.large.join(large.errors(rows, [own.products for own in tallied]), "group")
+
+    small = sizes.rows.where(F.isnull("group")).select("box.key", "numbers")
+    by_group = small.repartition("key").sortWithinPartitions("key")
+    of_small = by_group.mapInArrow(partial(_score_small_groups, tallied, len(columns.formulas)), schema)
+    return of_small.unionByName(of_large.select("model", "box.key", "n_records", "rmse", "mean_error"))
+
+
+class _SharedColumns:
+    """The columns that serve all models: a 1, the raw value for each way of banding, plain terms and targets."""
+
+    def __init__(self, specs: Sequence[ModelSpec]) -> None:
+        self._bandings = [[Quantiles(term.source, term.bands) for term in spec.banded_terms] for spec in specs]
+        self.banded = dict(enumerate(dict.fromkeys(wanted for own in self._bandings for wanted in own), 1))
+        self.unbanded = [spec.only(term.name for term in spec.terms if not term.is_banded) for spec in specs]
+        self._plain = [[column.formula for column in spec.design().values()] for spec in self.unbanded]
+        plain = dict.fromkeys(formula for own in self._plain for formula in own)
+        self.formulas = ["1", *(sql.name(wanted.column) for wanted in self.banded.values()), *plain]
+
+    def layouts(self, bases: Sequence[Basis], usual: Mapping[int, np.ndarray]) -> list[Layout]:
+        """Each model's layout, given the basis of its plain terms and the whole table's edges."""
+        layouts = []
+        for spec, plain, bandings, basis in zip(self.unbanded, self._plain, self._bandings, bases, strict=True):
+            edges = {column: usual[column] for column, wanted in self.banded.items() if wanted in bandings}
+            layouts.append(Layout(spec.name, list(map(self.formulas.index, plain)), basis, edges))
+        return layouts
+
+
+class _Sizes(NamedTuple):
+    """The ``large`` groups, each with a ``group`` number and ``n_records``, and the ``rows`` with those of theirs.
+
+    ``reach`` is the size of the largest of the other groups, and ``n`` that of the table.
+    """
+
+    rows: DataFrame
+    large: DataFrame
+    n: int
+    n_large: int
+    reach: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, limit: int) -> _Sizes:
+        size = F.col("n_records")
+        counted = rows.groupBy("box").agg(F.count("*").alias("n_records"))
+        sizes = frozen(counted.withColumn("group", F.monotonically_increasing_id()))
+        large = sizes.where(size > limit)
+        tagged, totals = side_by_side(
             rows.sparkSession,
-            sizes.agg(F.sum(size), F.count_if(size > limit), F.max(small_size)).first,
-            partial(_ListedGroups, rows, specs, [row for row in largest[:LISTED_GROUPS] if row["count"] > limit]),
-        )
-        self.unlisted_reach = first_unlisted if first_unlisted > limit else self.small_reach
-
-    def errors(self, spec: ModelSpec, fit: Fit) -> DataFrame:
-        """Every group's errors under one model, whose terms without bands have the given fit."""
-        statistics = self.listed.statistics
-        spec.require_finite([term.name for term in spec.banded_terms if statistics.count(term.source) < self.n])
-        if windows := _windows(statistics, spec, self.unlisted_reach):
-            tallies = self._tallies(spec, self.listed.layout(spec, fit, windows))
-            large = [self._large_errors(spec, tallies, self.large, self.n_large)] if self.n_large else []
-            return union_all([self._small_errors(spec, tallies), *large])
-
-        tallies = self._tallies(spec, self.listed.layout(spec, fit, _windows(statistics, spec, self.small_reach)))
-        errors = [self._small_errors(spec, tallies)]
-        errors.append(self._large_errors(spec, tallies, self.listed.sizes, LISTED_GROUPS))
-        for sizes in batched(islice(self.large.toLocalIterator(), LISTED_GROUPS, None), LISTED_GROUPS):
-            listed = _ListedGroups(self.rows, [spec], sizes)
-            tallies = self._tallies(spec, listed.layout(spec, fit, {}))
-            errors.append(frozen(self._large_errors(spec, tallies, listed.sizes, LISTED_GROUPS)))
-        return union_all(errors)
-
-    def _tallies(self, spec: ModelSpec, layout: Layout) -> Tallies:
-        entries = self.rows.select(_unbanded(spec)).mapInArrow(partial(_tally, layout), _ENTRIES)
-        totals = entries.groupBy("table", "row", "column").agg(F.sum("total").alias("total"))
-        return _assembled(layout, totals.toArrow())
-
-    def _small_errors(self, spec: ModelSpec, tallies: Tallies) -> DataFrame:
-        small = self._joined(self.large, self.n_large, "left_anti") if self.n_large else self.rows
-        by_group = small.repartition("_key").sortWithinPartitions("_key").select("_key", _unbanded(spec))
-        return by_group.mapInArrow(partial(_score_small_groups, spec.name, tallies), self.schema)
-
-    def _large_errors(self, spec: ModelSpec, tallies: Tallies, sizes: DataFrame, at_most: int) -> DataFrame:
-        counts = sizes.select("_box", F.ceil(F.col("count") / PIECE_ROWS).alias("_pieces"))
-        piece = F.pmod(F.xxhash64(F.spark_partition_id(), "numbers"), "_pieces")
-        return (
-            self._joined(counts, at_most, "inner")
-            .select("_key", "_pieces", _unbanded(spec))
-            .groupBy("_key", piece)
-            .applyInArrow(lambda rows: _tally_piece(tallies.layout, rows), f"{_ENTRIES}, {self._key_field}")
-            .groupBy("_key", "table", "row", "column")
-            .agg(F.sum("total").alias("total"))
-            .groupBy("_key")
-            .applyInArrow(lambda entries: _score_large_group(spec.name, tallies, entries), self.schema)
+            partial(sized_lookup_join, rows, large, ["box"], "left", ["numbers"]),
+            sizes.agg(F.sum(size), F.count_if(size > limit), F.max(F.when(size > limit, 0).otherwise(size))).first,
         )
-
-    def _joined(self, groups: DataFrame, at_most: int, how: str) -> DataFrame:
-        if at_most <= MAX_BROADCAST_GROUPS:
-            return self.rows.join(F.broadcast(groups), "_box", how)
-        return lookup_join(self.rows, groups, ["_box"], how, self.rows.columns)
-
-    @property
-    def _key_field(self) -> str:
-        return f"_key {dict(self.rows.dtypes)['_key']}"
-
-
-class _ListedGroups:
-    """A few groups with their ``sizes``, and order statistics that can leave out each of them."""
-
-    def __init__(self, rows: DataFrame, specs: Sequence[ModelSpec], sizes: Sequence[Row]) -> None:
-        numbered = [(slot, box.key, size) for slot, (box, size) in enumerate(sizes)]
-        slots = report(rows.sparkSession, numbered, f"_slot int, key {dict(rows.dtypes)['_key']}, count bigint")
-        self.sizes = slots.select("_slot", F.struct("key").alias("_box"), "count")
-        self._left_out = [(str(slot),) for slot in range(len(sizes))]
-        slotted = rows.join(F.broadcast(self.sizes.drop("count")), "_box", "left")
-        sources = (term.source for spec in specs for term in spec.banded_terms)
-        self.statistics = OrderStatistics(slotted, sources, F.col("_slot"))
-
-    def layout(self, spec: ModelSpec, fit: Fit, windows: Mapping[Term, np.ndarray]) -> Layout:
-        """Cuts at the values of the windows, and at and next to the edges of the table with or without each group."""
-        wanted = {
-            term: [Quantiles(term.source, term.bands, parts) for parts in [(), *self._left_out]]
-            for term in spec.banded_terms
-        }
-        found = self.statistics.quantiles_between(request for requests in wanted.values() for request in requests)
-        columns = []
-        for term, requests in wanted.items():
-            cuts = np.unique(np.concatenate([windows.get(term, []), *(found[request].ravel() for request in requests)]))
-            columns.append(CutColumn(1 + spec.terms.index(term), cuts, found[requests[0]][:, 1]))
-        return Layout(Basis.of(fit, np.append(fit.centre, 0.0)), columns)
-
-
-def _windows(statistics: OrderStatistics, spec: ModelSpec, reach: int) -> dict[Term, np.ndarray] | None:
-    """All values that can lie next to each term's edges once ``reach`` rows are left out; None if too many do."""
-    n = statistics.count(spec.banded_terms[0].source)
-    ends = defaultdict(list)
-    for term in spec.banded_terms:
-        for edge_no in range(1, term.bands):
-            start = edge_no * (n - reach - 1) // term.bands
-            ends[term] += [Position(term.source, max(start, 0)), Position(term.source, min(start + reach + 1, n - 1))]
-    found = statistics.locate(position for positions in ends.values() for position in positions)
-
-    windows = {}
-    for term, positions in ends.items():
-        spans = list(batched((found[end].value for end in positions), 2))
-        # The windows of small groups always pass, even if each of their rows has a value of its own.
-        at_most = MAX_WINDOW_VALUES if reach > SMALL_GROUP_ROWS else len(spans) * (reach + 2)
-        windows[term] = statistics.distinct_between(term.source, spans, at_most)
-        if windows[term] is None:
-            return None
-    return windows
-
-
-def _unbanded(spec: ModelSpec) -> Column:
-    """A 1, the terms and the target as the array ``numbers``, with raw values in the places of the band codes."""
-    terms = (sql.name(term.source) if term.is_banded else term.formula() for term in spec.terms)
-    return sql.doubles(["1", *terms, sql.name(spec.target)]).alias("numbers")
-
-
-def _tally(layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def entries(table: str, sparse: Sparse) -> pa.RecordBatch:
-        return pa.record_batch({"table": pa.repeat(table, len(sparse.total)), **sparse._asdict()})
-
-    sums = defaultdict(float)
-    for batch in batches:
-        for table, tally in layout.tally(as_matrix(batch["numbers"], layout.width)):
-            if isinstance(tally, Sparse):
-                yield entries(table, tally)
-            else:
-                sums[table] += tally
-    for table, total in sums.items():
-        yield entries(table, Sparse.of(total))
-
-
-def _tally_piece(layout: Layout, rows: pa.Table) -> pa.Table:
-    entries = pa.Table.from_batches(_tally(layout, rows.combine_chunks().to_batches()))
-    return entries.append_column("_key", pa.repeat(rows["_key"][0], len(entries)))
-
-
-def _assembled(layout: Layout, entries: pa.Table) -> Tallies:
-    by_table = entries.select(["table", *Sparse._fields]).to_pandas().sort_values("row").groupby("table")
-    tables = {table: Sparse(*(found[field].to_numpy() for field in Sparse._fields)) for table, found in by_table}
-    return Tallies.from_tables(layout, tables)
-
-
-def _score_small_groups(model: str, tallies: Tallies, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    width = tallies.layout.width
-    records = (Groups.of_records(batch["_key"], as_matrix(batch["numbers"], width)) for batch in batches)
+        return cls(tagged, large, *totals)
+
+
+class _Windows(NamedTuple):
+    """One model's cross-products under the usual edges, and the tally of the windows of each banded column."""
+
+    layout: Layout
+    products: np.ndarray
+    tallies: dict[int, Tally]
+
+    def errors(self, groups: Groups) -> pa.RecordBatch:
+        """The errors of some small groups, each under the edges and the fit of all other rows."""
+        layout, owners = self.layout, np.repeat(np.arange(len(groups)), groups.sizes)
+        edges = {column: self._edges_without(groups, owners, column) for column in self.tallies}
+        changes = np.zeros((len(groups), layout.width, layout.width))
+        for column, tally in self.tallies.items():
+            changes[:, layout.place(column)] = tally.changes(layout, column, edges)
+        everyone = (self.products + changes + changes.mT) * np.outer(layout.is_fitted, layout.is_fitted)
+        design = layout.design(groups.rows, {column: own[owners] for column, own in edges.items()})
+        errors = groups.held_out_errors(design * layout.is_fitted, everyone)
+        return pa.record_batch({"model": pa.repeat(layout.model, len(groups)), **errors})
+
+    def _edges_without(self, groups: Groups, owners: np.ndarray, column: int) -> np.ndarray:
+        values, before = self.tallies[column].values, self.tallies[column].before[:, 0].astype(np.int64)
+        places, shares = edge_places(before[-1] - groups.sizes, len(self.layout.usual[column]) + 1)
+        own = OwnRows(owners, groups.rows[:, column], np.ones_like(owners))
+        lower, upper = values_without(values, before, own, np.arange(len(groups))[:, None], places, -np.inf)
+        return lower + (upper - lower) * shares
+
+
+def _edges_and_windows(
+    statistics: OrderStatistics, banded: Mapping[int, Quantiles], sizes: _Sizes
+) -> tuple[dict[int, np.ndarray], dict[int, Grid]]:
+    """Each column's usual edges, and a grid that is exact wherever a small group can move one."""
+    positions = {}
+    for column, (source, bands, _) in banded.items():
+        start = edge_places(sizes.n - sizes.reach, bands)[0][0]
+        places = [*edge_places(sizes.n, bands)[0], start, np.minimum(start + sizes.reach + 1, sizes.n - 1)]
+        positions[column] = [Position(source, place) for place in np.ravel(places).tolist()]
+    found = statistics.locate(position for own in positions.values() for position in own)
+
+    usual, windows = {}, {}
+    for column, (source, bands, _) in banded.items():
+        lower, upper, starts, stops = np.reshape([found[position].value for position in positions[column]], (4, -1))
+        usual[column] = lower + (upper - lower) * edge_places(sizes.n, bands)[1]
+        bounds = np.unique([*np.nextafter(starts, -np.inf), *starts, *stops, statistics.extremes(source)[1]])
+        inside = np.searchsorted(starts, bounds, "right") > np.searchsorted(stops, bounds)
+        windows[column] = Grid(bounds, inside, inside, np.zeros(len(bounds), np.int64))
+    return usual, windows
+
+
+def _tally_windows(rows: DataFrame, layouts: Sequence[Layout], windows: Mapping[int, Grid]) -> list[_Windows]:
+    entries, tallied = tally_rows(rows, layouts, windows).drop("shelf").toArrow(), []
+    for model, layout in enumerate(layouts):
+        own = entries.filter(pc.field("model") == model)
+        tallies = {column: as_tally(own.filter(pc.field("column") == column), layout) for column in layout.usual}
+        products = np.array(own.filter(pc.field("column") == NO_COLUMN).sort_by("value")["sums"].to_pylist(), float)
+        tallied.append(_Windows(layout, products[:, : layout.width], tallies))
+    return tallied
+
+
+def _score_small_groups(
+    tallied: Sequence[_Windows], width: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    records = (Groups.of_records(batch["key"], as_matrix(batch["numbers"], width)) for batch in batches)
     for groups in whole_groups(records):
-        for stack in groups.in_stacks():
-            edges = tallies.edges_without(stack.rows, stack.sizes)
-            design = tallies.layout.design(stack.rows, [np.repeat(own, stack.sizes, axis=0) for own in edges])
-            errors = stack.held_out_errors(design, tallies.products_under(edges))
-            yield pa.record_batch({"model": pa.repeat(model, len(stack)), **errors})
-
-
-def _score_large_group(model: str, tallies: Tallies, entries: pa.Table) -> pa.Table:
-    own = _assembled(tallies.layout, entries)
-    rmse, mean_error = (pa.array([error], from_pandas=True, type=pa.float64()) for error in tallies.errors_of(own))
-    key = entries["_key"][:1]
-    return pa.table({"model": [model], "key": key, "n_records": [own.n], "rmse": rmse, "mean_error": mean_error})
+        yield from (windows.errors(stack) for stack in groups.in_stacks() for windows in tallied)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import batched
@@ -145,17 +146,20 @@ def _score(width: int, everyone: Sequence[_Everyone], batches: Iterable[pa.Recor
 
 
 def _with_unsolved_refitted(errors: DataFrame, df: DataFrame, specs: Sequence[ModelSpec], group: str) -> DataFrame:
-    """Refit for the groups that got no errors, because they alone determine some term.
+    """Refit for the groups that got no errors: a few large ones, and those that alone determine some term.
 
-    Most tables have none. A model's leverages add up to its number of terms, so it has no more such groups than that.
+    A model's leverages add up to its number of terms, so it has no more of the latter than that. Models that lack the
+    same groups share their passes.
     """
-    errors = frozen(errors)
-    unsolved = errors.where(F.isnull("rmse")).collect()
-    frames = [errors.where(F.isnotnull("rmse"))]
+    errors, lacking, alike = frozen(errors), defaultdict(set), defaultdict(list)
+    unsolved = errors.where(F.isnull("rmse")).select("model", "key", "n_records")
+    for model, *size in unsolved.collect():
+        lacking[model].add(tuple(size))
     for spec in specs:
-        if sizes := [(row.key, row.n_records) for row in unsolved if row.model == spec.name]:
-            frames.append(_by_refitting(df, spec, group, sizes, df.count()))
-    return union_all(frames)
+        if spec.name in lacking:
+            alike[frozenset(lacking[spec.name])].append(spec)
+    refits = (partial(_by_refitting, df, some, group, sizes) for sizes, some in alike.items())
+    return union_all([errors.where(F.isnotnull("rmse")), *side_by_side(df.sparkSession, *refits)])
 
 
 def _all_refitted(df: DataFrame, spec: ModelSpec, group: str) -> DataFrame:
@@ -163,21 +167,22 @@ def _all_refitted(df: DataFrame, spec: ModelSpec, group: str) -> DataFrame:
     spark, schema, n_records = df.sparkSession, group_errors_schema(df, group), df.count()
     path = output_folder(spark, "group_errors")
     for some in batched(df.groupBy(ref(group)).count().toLocalIterator(), _REFITS_AT_ONCE):
-        _by_refitting(df, spec, group, some, n_records).coalesce(1).write.mode("append").parquet(path)
+        # Own steps are never asked to learn from no rows.
+        is_alone = some[0][1] == n_records
+        alone = [(spec.name, *some[0], None, None)]
+        errors = report(spark, alone, schema) if is_alone else _by_refitting(df, [spec], group, some)
+        errors.coalesce(1).write.mode("append").parquet(path)
     return spark.read.schema(schema).parquet(path) if n_records else report(spark, [], schema)
 
 
-def _by_refitting(df: DataFrame, spec: ModelSpec, group: str, sizes: Iterable[tuple], n_records: int) -> DataFrame:
-    """One real refit for each of some groups, given by key and number of records, out of ``n_records`` in all."""
+def _by_refitting(df: DataFrame, specs: Sequence[ModelSpec], group: str, sizes: Iterable[tuple]) -> DataFrame:
+    """One real refit of each model for each of some groups, given by key and number of records."""
     errors, key_type = [], df.schema[group].dataType
     for some in batched(sizes, _REFITS_AT_ONCE):
-        if some[0][1] == n_records:
-            errors.append((spec.name, *some[0], None, None))
-            continue
         is_own = [ref(group).eqNullSafe(F.lit(key).cast(key_type)) for key, _ in some]
         holdouts = [Holdout((str(slot),)) for slot in range(1, len(some) + 1)]
-        models = refit(df, [spec], F.array_position(F.array(*is_own), True), holdouts)
-        for (key, size), holdout in zip(some, holdouts):
-            model = models[holdout][spec.name]
-            errors.append((spec.name, key, size, model.test_rmse, model.fit.mean_error(model.test)))
+        models = refit(df, specs, F.array_position(F.array(*is_own), True), holdouts)
+        for size, holdout in zip(some, holdouts):
+            for name, model in models[holdout].items():
+                errors.append((name, *size, model.test_rmse, model.fit.mean_error(model.test)))
     return report(df.sparkSession, errors, group_errors_schema(df, group))

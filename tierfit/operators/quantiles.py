@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -104,38 +104,21 @@ class OrderStatistics:
             for request, pairs in neighbours.items()
         }
 
-    def quantiles_between(self, requests: Iterable[Quantiles]) -> dict[Quantiles, np.ndarray]:
-        """A row for each of the ``quantiles``: the value below it, itself and the value above; none without values."""
-        neighbours = {request: self._neighbours(request) for request in requests}
-        found = self.locate(end for pairs in neighbours.values() for pair in pairs for end in (pair.lower, pair.upper))
-
-        def values(pair: _Neighbours) -> tuple[float, ...]:
-            return found[pair.lower].value, pair.interpolate(found).value, found[pair.upper].value
-
-        return {request: np.reshape(list(map(values, pairs)), (-1, 3)) for request, pairs in neighbours.items()}
-
     def locate(self, positions: Iterable[Position]) -> dict[Position, Cut]:
         """The value at each position. All positions share the narrowing passes, if any are needed."""
+        return self.cuts_near(dict.fromkeys(positions, 0))
+
+    def cuts_near(self, slack: Mapping[Position, int]) -> dict[Position, Cut]:
+        """The value at each position or at most so many places further on, which saves passes. Counts stay exact."""
         series = defaultdict(list)
-        for position in dict.fromkeys(positions):
+        for position in slack:
             series[position.column, position.without].append(position)
         brackets = {}
         for (column, without), wanted in series.items():
             brackets |= self._histograms[column].brackets(wanted, without)
-        while wide := {position: bracket for position, bracket in brackets.items() if bracket.low < bracket.high}:
+        while wide := {at: own for at, own in brackets.items() if own.low < own.high and own.n > slack[at]}:
             brackets |= self._narrow(wide)
-        return {position: Cut(bracket.low, bracket.n_before + bracket.n) for position, bracket in brackets.items()}
-
-    def distinct_between(self, column: str, spans: Sequence[tuple[float, float]], at_most: int) -> np.ndarray | None:
-        """The ascending distinct values in some closed ranges, or None if there are more than ``at_most``."""
-        cells = self._histograms[column]
-        touched = np.any([(cells.high >= low) & (cells.low <= high) for low, high in spans], axis=0)
-        found = cells.low[touched]
-        if len(found) <= at_most and np.any(found < cells.high[touched]):
-            is_inside = F.array_contains(F.array(*(F.col("value").between(*span) for span in spans)), True)
-            inside = self._values.where((F.col("position") == self._columns.index(column)) & is_inside)
-            found = np.sort(inside.select("value").distinct().limit(at_most + 1).toArrow()["value"].to_numpy())
-        return found if len(found) <= at_most else None
+        return {position: Cut(bracket.high, bracket.n_before + bracket.n) for position, bracket in brackets.items()}
 
     @cached_property
     def _values(self) -> DataFrame:
