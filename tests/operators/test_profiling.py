@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support.frames import column_of, table
+from tests.support.traffic import watching
 from tierfit.operators import correlation, density, profiling
 
 
@@ -53,3 +55,55 @@ def test_histograms_equal_numpy_even_with_a_far_outlier(spark, bins):
     values = np.append(np.random.default_rng(4).normal(size=500), 300.0)
     found = density.histogram(table(spark, x=values), "x", bins)
     assert column_of(found, "n_values", "bin_no") == list(np.histogram(values, bins)[0])
+
+
+def mode_by_hand(name, values):
+    distinct, counts = np.unique(values, return_counts=True)
+    return name, len(values), distinct[counts.argmax()], counts.max(), counts.max() / len(values), distinct[-1]
+
+
+@pytest.mark.parametrize("counters", [1, 8, 100, 10_000])
+def test_the_most_frequent_value_is_exact_however_few_counters_there_are(spark, monkeypatch, counters):
+    monkeypatch.setattr("tierfit.operators.frequent_values.COUNTERS", counters)
+    monkeypatch.setattr("tierfit.operators.summaries.MERGE_LOTS", 2)
+    random = np.random.default_rng(counters)
+    distinct = random.normal(size=6000)
+    columns = {
+        "distinct": distinct,
+        "one pair": np.append(distinct[1:], distinct[77]),
+        "filler": np.where(random.random(6000) < 0.3, 0.1, distinct),
+        "close race": np.concatenate([[-0.0] * 500, distinct[:3001], [0.0] * 500, [5.0] * 1000, [-1.0] * 999]),
+        "few": random.integers(50, size=6000),
+    }
+    found = profiling.placeholder_values(table(spark, partitions=5, **columns), list(columns))
+    assert found.collect() == [mode_by_hand(*column) for column in columns.items()]
+
+
+def test_a_filler_among_distinct_values_is_found_without_shuffling_them(spark, large_batches):
+    rows = spark.range(900_000, numPartitions=3).selectExpr("IF(id % 1000 = 0, -1, sqrt(id)) AS x")
+    with watching(spark) as traffic:
+        (found,) = profiling.placeholder_values(rows, ["x"]).collect()
+    assert (found.top_value, found.top_count) == (-1, 900)
+    assert traffic.rows_shuffled < 10 and traffic.bytes_shuffled < 1 << 21
+
+
+@pytest.mark.parametrize("shape", ["bell", "far outlier", "two spikes", "two values", "large mean"])
+def test_the_density_equals_the_sum_of_all_kernels_without_shuffling_the_values(spark, large_batches, shape):
+    noise = np.random.default_rng(5).normal(size=100_000)
+    values = {
+        "bell": noise,
+        "far outlier": np.append(noise, 1e7),
+        "two spikes": np.sign(noise) + noise * 1e-9,
+        "two values": noise[:2],
+        "large mean": 1e9 + np.exp(noise),
+    }[shape]
+    rows = spark.createDataFrame(pa.table({"x": values}))
+    with watching(spark) as traffic:
+        curve = density.kernel_density(rows, "x").toPandas()
+
+    width = curve.bandwidth[0]
+    exact = [np.exp(-(((x - values) / width) ** 2) / 2).mean() / width / math.sqrt(2 * math.pi) for x in curve.x]
+    assert sorted(curve.point_no) == list(range(200)) and curve.density.min() >= 0
+    assert width == pytest.approx(values.std(ddof=1) * len(values) ** -0.2)
+    np.testing.assert_allclose(curve.density, exact, rtol=1e-11, atol=1e-18)
+    assert traffic.rows_shuffled < 8000

@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierfit.frames import project, report
-from tierfit.functions import numeric
+from tierfit.functions import numeric, sql
 from tierfit.functions.sql import ref
 from tierfit.operators.columns import stack_finite
 from tierfit.operators.quantiles import OrderStatistics, Quantiles
 
 # This many bandwidths away, the Gaussian kernel is zero in double precision.
 _KERNEL_REACH = 39
+# With bins this narrow, a series of this degree is exact to under 1e-20 of a kernel's peak. An even degree keeps it
+# above zero.
+_BINS_PER_BANDWIDTH, _SERIES_DEGREE = 4, 16
 
 
 def histogram(df: DataFrame, col: str, bins: int | str = "auto") -> DataFrame:
@@ -47,7 +50,10 @@ def histogram(df: DataFrame, col: str, bins: int | str = "auto") -> DataFrame:
 def kernel_density(df: DataFrame, col: str, grid: int = 200) -> DataFrame:
     """The Gaussian kernel density at ``grid`` points from the minimum to the maximum, by Scott's bandwidth.
 
-    Equal values are counted first, and each then adds only to the points that its kernel reaches.
+    This is a fast Gauss transform (Greengard and Strain, 1991). If a value lies ``s`` bandwidths from the middle of
+    its bin and a point lies ``t`` from there, the kernel is ``exp(-t * t / 2) * exp(-s * s / 2) * exp(t * s)``. The
+    last factor is a power series, so a few moments of ``s`` stand for all the values of a bin at every point. Only
+    those moments are shuffled, for at most 320 bins a point, however many distinct values there are.
     """
     values, value = stack_finite(df, [col]), F.col("value")
     n, deviation, low, high = values.agg(F.count("*"), F.stddev_samp(value), F.min(value), F.max(value)).first()
@@ -55,16 +61,19 @@ def kernel_density(df: DataFrame, col: str, grid: int = 200) -> DataFrame:
         return report(df.sparkSession, [], "point_no int, x double, density double, bandwidth double")
 
     bandwidth, step = deviation * n**-0.2, (high - low) / (grid - 1)
-    nearest, reach = ((value - low) / step).cast("int"), math.ceil(_KERNEL_REACH * bandwidth / step) + 1
-    reached = F.sequence(F.greatest(nearest - reach, F.lit(0)), F.least(nearest + reach, F.lit(grid - 1)))
-    x = low + F.col("point_no") * (high - low) / (grid - 1)
-    z = (x - value) / bandwidth
-    weights = (
-        values.groupBy("value")
-        .count()
-        .withColumn("point_no", F.explode(reached))
-        .select("point_no", (F.col("count") * F.exp(-z * z / 2)).alias("weight"))
-    )
+    reach = _KERNEL_REACH * bandwidth
+    width, x = bandwidth / _BINS_PER_BANDWIDTH, low + F.col("point_no") * (high - low) / (grid - 1)
+    middle, is_felt = low + F.col("bin") * width, F.abs(value - low - F.rint((value - low) / step) * step) < reach
+    binned = values.where(is_felt).withColumn("bin", F.rint((value - low) / width))
+    offsets = binned.select("bin", ((value - middle) / bandwidth).alias("s")).selectExpr("*", "exp(-s * s / 2) AS bell")
+    powers = range(_SERIES_DEGREE + 1)
+    moments = offsets.groupBy("bin").agg(*(F.expr(f"sum(bell{' * s' * power}) AS m{power}") for power in powers))
+
+    first, last = F.floor((middle - reach - low) / step), F.ceil((middle + reach - low) / step)
+    reached = F.sequence(F.greatest(first, F.lit(0)).cast("int"), F.least(last, F.lit(grid - 1)).cast("int"))
+    series = sql.linear(0, (1 / math.factorial(power) for power in powers), (f"m{k} * pow(t, {k})" for k in powers))
+    at_points = moments.withColumn("point_no", F.explode(reached)).withColumn("t", (x - middle) / bandwidth)
+    weights = at_points.selectExpr("point_no", f"exp(-t * t / 2) * {series} AS weight")
     density = F.col("weight") / (n * bandwidth * math.sqrt(2 * math.pi))
     curve = {"x": x, "density": density, "bandwidth": F.lit(bandwidth)}
     return project(_total_by_number(weights, grid), ["point_no"], curve)

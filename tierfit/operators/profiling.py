@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from tierfit.frames import project, report
 from tierfit.functions import numeric
 from tierfit.functions.sql import ref
+from tierfit.numerics.arrays import ratio
 from tierfit.operators.columns import as_rows, columns_of_kind, stack_finite, summarize_stack
 from tierfit.operators.correlation import pairwise_moments
+from tierfit.operators.frequent_values import column_modes
 from tierfit.operators.quantiles import OrderStatistics, Quantiles
 from tierfit.session import side_by_side
 
 _PROFILE_SCHEMA = """column_name string, column_no int, data_type string, kind string, n_rows bigint, n_missing bigint,
     mean double, sd double, min_value double, q25 double, q50 double, q75 double, max_value double, target_r double"""
+_PLACEHOLDER_SCHEMA = """column_name string, n_values bigint,
+    top_value double, top_count bigint, top_share double, max_value double"""
 _FIVE_NUMBERS = ("min_value", "q25", "q50", "q75", "max_value")
 
 
@@ -101,15 +105,11 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 def placeholder_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Each column's most frequent finite value, the smallest on a tie, with its share and the maximum."""
-    frequencies = stack_finite(df, cols).groupBy("position", "value").count()
-    summary = {
-        "n_values": F.sum("count"),
-        "top_value": F.max_by("value", F.struct("count", -F.col("value"))),
-        "top_count": F.max("count"),
-        "top_share": F.max("count") / F.sum("count"),
-        "max_value": F.max("value"),
-    }
-    return summarize_stack(frequencies, cols, summary).fillna(0, ["n_values"])
+    rows = [
+        (column, mode.n_values, mode.value, mode.count, ratio(mode.count or 0, mode.n_values), mode.highest)
+        for column, mode in column_modes(df, cols).items()
+    ]
+    return report(df.sparkSession, rows, _PLACEHOLDER_SCHEMA)
 
 
 def skewness_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
