@@ -1,16 +1,19 @@
 """Pfair interleaving, against running earliest-deadline-first slot by slot."""
 
+import heapq
 import math
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from fractions import Fraction
 
+import numpy as np
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import document, frame, kept_extras, with_clashing_columns
-from tierfit.llm.mixing import Mixture, damped_mixture, interleave, mixed_documents, period_slots
+from tests.support.frames import table
+from tierfit.llm.mixing import Mixture, damped_mixture, interleave, mixed_documents
+from tierfit.llm.pfair import turn_times
 
 
 def slot_by_slot(weights, n_slots):
@@ -27,12 +30,51 @@ def sized(sizes_by_source):
     return [document(n, "é" * size, source=source) for n, (source, size) in enumerate(pairs)]
 
 
-@given(st.lists(st.integers(0, 40), min_size=1, max_size=9))
-def test_no_source_is_ever_a_whole_block_from_its_share(weights):
-    period, slots = sum(weights), period_slots(weights)
-    assert sorted(slot for own in slots for slot in own) == list(range(period))
-    for weight, own in zip(weights, slots, strict=True):
-        assert all(abs(sum(slot < time for slot in own) * period - weight * time) < period for time in range(period))
+def earliest_deadline_first(weights):
+    """The source of each slot of one period. Equal deadlines go to the heavier, and then to the first listed."""
+    period, served, releases, ready = sum(weights), Counter(), defaultdict(list, {0: range(len(weights))}), []
+    for slot in range(period):
+        for source in releases.pop(slot, ()):
+            heapq.heappush(ready, (-(-(served[source] + 1) * period // weights[source]), -weights[source], source))
+        *_, source = heapq.heappop(ready)
+        served[source] += 1
+        releases[max(slot + 1, served[source] * period // weights[source])].append(source)
+        yield source
+
+
+def assert_always_under_a_block_from_the_share(blocks, period):
+    """A source is furthest behind just before one of its slots, and furthest ahead just after."""
+    assert sorted(blocks.slot) == list(range(period))
+    for _, own in blocks.groupby("source").slot:
+        slots, served = np.sort(own), np.arange(len(own))
+        assert max(*(slots * len(own) - served * period), *((served + 1) * period - (slots + 1) * len(own))) < period
+
+
+@pytest.mark.parametrize("max_cells", [1024, 30, 5])
+def test_the_order_is_that_of_a_walk_through_the_slots_however_deep_the_tree(spark, monkeypatch, max_cells):
+    monkeypatch.setattr("tierfit.llm.pfair.MAX_CELLS", max_cells)
+    draw = random.Random(max_cells)
+    weights = [draw.choice([1, 1, 2, 3, draw.randint(1, 25)]) for _ in range(70)] + [211]
+    sources = [str(source) for source, weight in enumerate(weights) for _ in range(weight)]
+    docs = table(spark, doc_id=range(len(sources)), source=sources)
+    blocks = interleave(docs, Mixture(Counter(sources), block_size=1), F.lit(1)).toPandas().sort_values("slot")
+
+    assert list(map(int, blocks.source)) == list(earliest_deadline_first(weights))
+    assert_always_under_a_block_from_the_share(blocks, len(sources))
+
+
+@pytest.mark.parametrize("quotas", [[25] * 2048, [7107] + [101] * 999], ids=["equal", "70 to 1"])
+def test_each_of_thousands_of_sources_keeps_to_its_exact_share(spark, quotas):
+    docs = table(spark, doc_id=range(len(quotas)), source=range(len(quotas)), size=[10 * own - 1 for own in quotas])
+    blocks = interleave(docs, damped_mixture(docs, F.col("size"), exponent=1, block_size=10), F.col("size")).toPandas()
+    assert blocks.in_mixture.all() and (blocks.target_share == np.take(quotas, blocks.source) / sum(quotas)).all()
+    assert_always_under_a_block_from_the_share(blocks, sum(quotas))
+
+
+def test_times_stay_exact_where_products_pass_64_bits(spark):
+    turn, weight, period = 10**12 + 1, 3 * 10**12 + 7, 9 * 10**12 + 11
+    (times,) = spark.range(turn, turn + 1).select(*turn_times(F.col("id"), F.lit(weight), period).values()).collect()
+    assert times == (turn * period // weight, -(-(turn + 1) * period // weight))
 
 
 def test_pieces_fill_the_blocks_in_the_order_of_earliest_deadlines(spark):
@@ -62,10 +104,10 @@ def test_documents_come_in_schedule_order_and_an_exhausted_source_leaves_the_oth
 
 def test_damping_keeps_small_sources_whole_and_takes_a_root_of_the_large(spark):
     docs = frame(spark, sized({"hot": [100] * 3200, **{f"s{n}": [100] * 100 for n in range(4)}, None: [5], "t": [0]}))
-    mixture = damped_mixture(docs, block_size=100, resolution=500, named_sources=5)
+    mixture = damped_mixture(docs, block_size=100)
     kept = Counter(row.source for row in mixed_documents(docs, mixture).collect())
 
-    assert list(mixture.weights) == ["hot", "s0", "s1", "s2", "s3", None]
+    assert {row.source for row in mixture.weights.collect()} == kept.keys()
     assert kept.pop("hot") == pytest.approx(math.sqrt(3200 * 3600 / 7), rel=0.01)
     assert kept == {"s0": 100, "s1": 100, "s2": 100, "s3": 100, None: 1, "t": 1}
 
@@ -76,29 +118,18 @@ def test_equal_sources_lose_nothing_however_many_there_are(spark):
     assert mixed_documents(docs, damped_mixture(docs, size), size).count() == 2048 * 10
 
 
-@pytest.mark.parametrize("named_sources", [0, 2, 1024])
-def test_each_source_gives_its_own_quota_whichever_lane_it_is_in(spark, named_sources):
+def test_each_source_gives_its_own_quota(spark):
     counts = {"a": 400, None: 300, "b": 200, "": 150, "c": 100, **{f"s{n}": 1 + n % 7 for n in range(40)}}
     rows = sized({source: [10] * count for source, count in counts.items()})
     rows = [row | {"doc_id": None} if row["source"] == "c" else row for row in rows]
-    docs = with_clashing_columns(frame(spark, rows), "_room", "_source", "_quota", "quota")
-    mixture = damped_mixture(docs, block_size=10, resolution=50, named_sources=named_sources)
+    docs = with_clashing_columns(frame(spark, rows), "name", "weight", "member", "turn", "offset")
+    mixture = damped_mixture(docs, block_size=10)
     pieces = interleave(docs, mixture).collect()
 
     mean = len(rows) / len(counts)
     expected = {source: min(count, math.ceil(math.sqrt(count * mean))) for source, count in counts.items()}
     assert Counter(piece.source for piece in pieces if piece.in_mixture) == expected
     assert len({piece.slot for piece in pieces}) == len(pieces) == len(rows) and kept_extras(pieces)
-    shared = [piece for piece in pieces if piece.source is None or piece.source not in mixture.weights]
-    taken = sorted(piece.block for piece in shared if piece.in_mixture)
-    assert taken == list(range(len(taken)))
-
-
-def test_lanes_change_the_order_of_the_documents_but_not_which_are_taken(spark):
-    docs = frame(spark, sized({f"s{n}": [0, 7, 95, 31] * (60 // n) for n in range(1, 40)}))
-    mixtures = (damped_mixture(docs, block_size=20, named_sources=lanes) for lanes in (1, 100))
-    shared, apart = (sorted(row.doc_id for row in mixed_documents(docs, mixture).collect()) for mixture in mixtures)
-    assert shared == apart and len(apart) < docs.count()
 
 
 def test_nulls_repeated_rows_and_extra_columns(spark):
@@ -112,7 +143,7 @@ def test_nulls_repeated_rows_and_extra_columns(spark):
     assert Counter(mixed_documents(docs, damped_mixture(docs)).collect()) == Counter(docs.collect())
 
 
-@pytest.mark.parametrize("weights", [{"a": -1}, {"a": 0.5}, {"a": 1 << 20}])
+@pytest.mark.parametrize("weights", [{"a": -1}, {"a": 0.5}])
 def test_bad_weights_are_refused(weights):
     with pytest.raises(ValueError, match="Weights"):
         Mixture(weights)

@@ -1,68 +1,47 @@
 """Interleaving sources to target weights by Pfair scheduling, with built-in functions only.
 
 Each source's documents are shuffled, laid end to end and cut into blocks of equal size, and the mixture is a
-sequence of slots that hold one block each. Block ``j`` of a source with share ``w`` is released at slot
-``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Every slot goes to the released block with the
-earliest deadline. After any number of slots, each source is then less than one block away from its share
-(Baruah et al., "Proportionate Progress", 1996).
-
-With whole weights the schedule repeats every ``sum(weights)`` slots. One period is worked out from the weights
-alone, and each row finds its slot from that by arithmetic, so nothing walks through the data in order.
+sequence of slots that hold one block each. Every source has release times and deadlines of its own, from its exact
+weight, and after any number of slots it is less than one block away from its share. The weights and the order of
+one period, which ``pfair`` works out from them, are tables. So neither the sources nor their weights are limited.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from itertools import accumulate, chain
+from collections.abc import Mapping
+from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierfit.frames import frozen
-from tierfit.functions import sql
-from tierfit.llm.relations import (
-    running_total,
-    shuffle_partitions,
-    sliced_running_total,
-    spread_join,
-    unused_name,
-    whole_numbers,
-)
+from tierfit.frames import aliased, frozen, report
+from tierfit.llm.pfair import period_slots, turn_times
+from tierfit.llm.relations import running_total
+from tierfit.operators.joins import sized_lookup_join
 
-MAX_PERIOD = 1 << 16
+# A period of up to this many slots is broadcast. A longer one has enough keys to spread a join evenly.
+_SHORT_PERIOD = 1 << 14
+_ADDED = "block target_share release deadline slot block_offset piece_start piece_size in_mixture".split()
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """A target mixture: source ``s`` gets ``weights[s]`` blocks of ``block_size`` in every period.
-
-    Each key is a lane of the schedule. The null source and all sources that are not named share the lane None.
-    The mixture ends after ``periods`` periods, or never if that is None.
+    """A target mixture: each source gets as many blocks of ``block_size`` in every period as it weighs.
 
-    A lane in ``quotas`` gives no more than that many blocks. ``shared_quotas`` does the same for single sources
-    of the shared lane. It is a table of any size, with one ``quota`` per ``source``.
+    ``weights`` maps sources to whole numbers, or is a table of any size with one ``weight`` per ``source``. Null is
+    a source like any other. The mixture ends after ``periods`` periods, or never if that is None.
     """
 
-    weights: Mapping[str | None, int]
+    weights: Mapping[str | None, int] | DataFrame
     block_size: int = 4096
     periods: int | None = None
-    quotas: Mapping[str | None, int] = field(default_factory=dict)
-    shared_quotas: DataFrame | None = None
 
     def __post_init__(self) -> None:
-        if self.block_size < 1 or not all(isinstance(weight, int) and weight >= 0 for weight in self.weights.values()):
+        listed = self.weights.values() if isinstance(self.weights, Mapping) else ()
+        if self.block_size < 1 or not all(isinstance(weight, int) and weight >= 0 for weight in listed):
             raise ValueError("Weights must be whole and not negative, and block_size must be positive")
-        if self.period > MAX_PERIOD:
-            raise ValueError(f"Weights must add up to at most {MAX_PERIOD}; scale them down")
-
-    @property
-    def period(self) -> int:
-        """The number of slots after which the schedule repeats."""
-        return sum(self.weights.values())
 
 
 def characters() -> Column:
@@ -71,89 +50,61 @@ def characters() -> Column:
 
 
 def damped_mixture(
-    docs: DataFrame,
-    size: Column | None = None,
-    exponent: float = 0.5,
-    block_size: int = 4096,
-    resolution: int = 2048,
-    named_sources: int = 1024,
+    docs: DataFrame, size: Column | None = None, exponent: float = 0.5, block_size: int = 4096
 ) -> Mixture:
     """A mixture in which no source dominates and none has to be repeated.
 
     Sources up to the mean size are taken whole. A source ``k`` times that size gives ``k ** exponent`` times
-    the mean, rounded up to whole blocks. That holds for any number of sources, of which null is one.
-
-    ``named_sources`` and ``resolution`` shape only the order, never which documents are taken. So many of the
-    largest sources get lanes of their own, and the others share one that weighs as much as their quotas
-    together. Weights add up to at most ``resolution``, plus one per lane.
+    the mean, rounded up to whole blocks. That holds for any number of sources, of which null is one. Each weighs as
+    much as it gives, so all of them last to the end of the single period.
     """
     amounts = docs.select(F.col("source").cast("string"), _size(size).alias("size"))
     sizes = frozen(amounts.groupBy("source").agg(F.sum("size").alias("size")))
     total, mean = F.col("size"), max(1, sizes.agg(F.avg("size")).first()[0] or 0)
-    damped = F.least(total, mean * (total / mean) ** exponent) / block_size
-    sources = sizes.withColumns({"blocks": damped, "quota": F.floor(damped) + 1})
-
-    largest = sources.dropna().orderBy(F.desc("size"), "source").take(named_sources)
-    blocks, quotas = {row.source: row.blocks for row in largest}, {row.source: row.quota for row in largest}
-    others, is_cut = sources.where(_lane([*blocks, None]) == len(blocks)), total >= F.col("quota") * block_size
-    n_others, n_cut, other_blocks = others.agg(F.count("*"), F.count_if(is_cut), F.sum("blocks")).first()
-    if n_others:
-        blocks[None] = other_blocks
-    if n_others == 1:
-        quotas[None] = int(other_blocks) + 1
-    shared_quotas = others.where(is_cut).select("source", "quota") if n_others > 1 and n_cut else None
-
-    periods = max(1, math.ceil(sum(blocks.values()) / resolution))
-    weights = {source: int(own // periods) + 1 for source, own in blocks.items()}
-    return Mixture(weights, block_size, quotas=quotas, shared_quotas=shared_quotas)
+    blocks = F.least(total, mean * (total / mean) ** exponent) / block_size
+    return Mixture(sizes.select("source", (F.floor(blocks) + 1).alias("weight")), block_size, periods=1)
 
 
 def interleave(docs: DataFrame, mixture: Mixture, size: Column | None = None, seed: int = 42) -> DataFrame:
     """One row for each piece of a document that falls into one block. Read them by ``slot`` and ``block_offset``.
 
-    Adds the lane's ``target_share``; the ``block`` within the lane with its ``release``, ``deadline`` and
+    Adds the source's ``target_share``; the ``block`` within the source with its ``release``, ``deadline`` and
     ``slot``; the piece's ``block_offset`` in the block, ``piece_start`` in the document and ``piece_size``;
-    and ``in_mixture``, which is false for slots beyond the mixture's end and for pieces that begin beyond their
-    source's quota. Every document appears in full.
+    and ``in_mixture``, which is false for slots beyond the mixture's end. Every document appears in full, however long.
 
     A source that has run out leaves its slots empty, so the others keep their proportions. A source without a
     weight has null times and is not in the mixture. A null, zero or negative size, as of a null or empty
     text, gives one piece of size 0. Repeated rows are placed one after another, and no id is needed. Equal
-    deadlines go to the source that the weights list first. Other columns pass through, unless they have the
-    names above, and an empty table stays empty.
+    deadlines go to the heavier source, and then to the one listed first, which in a table is decided by a hash of its
+    name. Other columns pass through, unless they have the names above, and an empty table stays empty.
     """
-    names, weights = list(mixture.weights), list(mixture.weights.values())
-    if None not in names:
-        names, weights = [*names, None], [*weights, 0]
-    lane, amount, offset, room = (unused_name(docs, name) for name in ("_lane", "_size", "_offset", "_room"))
-    sized = docs.withColumns({lane: _lane(names), amount: _size(size)})
-    keys = [F.xxhash64(F.lit(seed), "doc_id"), F.col(amount)]
-    by_source = F.lit(mixture.shared_quotas is not None) & (F.col(lane) == names.index(None))
-    quota = F.nullif(whole_numbers(mixture.quotas.get(name, -1) for name in names)[F.col(lane)], F.lit(-1))
-    placed = running_total(sized.where(~by_source), offset, lane, F.col(amount), keys)
-    placed = placed.withColumn(room, quota * mixture.block_size - F.col(offset))
-    if mixture.shared_quotas is not None:
-        shared = _with_room(sized.where(by_source), room, mixture, F.col(amount), keys)
-        placed = placed.unionByName(_in_shared_lane(shared, offset, lane, F.col(amount), F.col(room), keys))
-
-    first, stop, width = F.col(offset), F.col(offset) + F.col(amount), F.lit(mixture.block_size)
+    sources = _weighted_sources(docs.sparkSession, mixture)
+    weights = sources.groupBy("weight").count()
+    period, n_weights = weights.agg(F.zeroifnull(F.sum(F.col("weight") * F.col("count"))), F.count("*")).first()
+    slots = period_slots(weights, period, n_weights).hint("broadcast" if period <= _SHORT_PERIOD else "merge")
+
+    own = {"name": _never_null(F.col("source")), "size": _size(size), "draw": F.xxhash64(F.lit(seed), "doc_id")}
+    boxed = docs.select(F.struct("*").dropFields(*_ADDED).alias("document"), *aliased(own))
+    placed = running_total(boxed, "offset", "name", F.col("size"), [F.col("draw"), F.col("size")])
+    weighted = sized_lookup_join(placed, sources, ["name"], "left", ["offset"])
+
+    first, stop, width = F.col("offset"), F.col("offset") + F.col("size"), F.lit(mixture.block_size)
     blocks = F.sequence(_quotient(first, width), _quotient(F.greatest(stop - 1, first), width))
-    block, weight, period = F.col("block"), whole_numbers(weights)[F.col(lane)], mixture.period
-    start, turns = F.greatest(first, block * width), F.nullif(weight, F.lit(0))
-    first_turn = whole_numbers(accumulate(weights, initial=0))[F.col(lane)]
-    in_period = F.get(whole_numbers(chain(*period_slots(weights))), (first_turn + block % turns).cast("int"))
-    is_scheduled = weight > 0 if mixture.periods is None else block < weight * mixture.periods
+    block, weight = F.col("block"), F.col("weight")
+    # Blocks without a weight match no slot. Their own numbers keep them from meeting in one task.
+    pieces = weighted.withColumn("block", F.explode(blocks)).withColumn("turn", F.coalesce(block % weight, block))
+    start = F.greatest(first, block * width)
     columns = {
-        "target_share": weight / max(period, 1),
-        "release": _quotient(block * period, turns),
-        "deadline": _quotient((block + 1) * period + turns - 1, turns),
-        "slot": _quotient(block, turns) * period + in_period,
+        "block": block,
+        "target_share": F.zeroifnull(weight) / max(period, 1),
+        **turn_times(block, weight, period),
+        "slot": _quotient(block, weight) * period + F.col("slot"),
         "block_offset": start - block * width,
         "piece_start": start - first,
         "piece_size": F.least(stop, (block + 1) * width) - start,
-        "in_mixture": is_scheduled & (F.isnull(room) | (start - first < F.col(room))),
+        "in_mixture": weight.isNotNull() & (mixture.periods is None or block < weight * mixture.periods),
     }
-    return placed.withColumn("block", F.explode(blocks)).withColumns(columns).drop(lane, amount, offset, room)
+    return pieces.join(slots, ["weight", "member", "turn"], "left").select("document.*", *aliased(columns))
 
 
 def mixed_documents(docs: DataFrame, mixture: Mixture, size: Column | None = None, seed: int = 42) -> DataFrame:
@@ -164,47 +115,19 @@ def mixed_documents(docs: DataFrame, mixture: Mixture, size: Column | None = Non
     return beginnings.orderBy("slot", "block_offset", "piece_size").select("document.*")
 
 
-def period_slots(weights: Sequence[int]) -> list[list[int]]:
-    """The slots that earliest-deadline-first gives each source during one period."""
-    period, slots = sum(weights), [[] for _ in weights]
-    releases, ready = defaultdict(list, {0: [source for source, weight in enumerate(weights) if weight]}), []
-    for slot in range(period):
-        for source in releases.pop(slot, ()):
-            deadline = -(-(len(slots[source]) + 1) * period // weights[source])
-            heapq.heappush(ready, (deadline, source))
-        _, source = heapq.heappop(ready)
-        slots[source].append(slot)
-        releases[max(slot + 1, len(slots[source]) * period // weights[source])].append(source)
-    return slots
-
-
-def _with_room(rows: DataFrame, name: str, mixture: Mixture, size: Column, keys: Sequence[Column]) -> DataFrame:
-    """Add ``name``: what the earlier rows of the same source leave of its shared quota, or null if it has none."""
-    source, quota = (unused_name(rows, part) for part in ("_source", "_quota"))
-    never_null = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    quotas = mixture.shared_quotas.select(never_null.alias(source), F.col("quota").cast("bigint").alias(quota))
-    limited = spread_join(rows.withColumn(source, never_null), quotas, source, "doc_id")
-    counted = running_total(limited, name, source, size, keys)
-    return counted.withColumn(name, F.col(quota) * mixture.block_size - F.col(name)).drop(source, quota)
-
-
-def _in_shared_lane(
-    rows: DataFrame, name: str, lane: str, size: Column, room: Column, keys: Sequence[Column]
-) -> DataFrame:
-    """Add ``name``: the row's offset in the lane. Rows beyond their quota come last, so they take no one's turn.
-
-    The shuffle is a new one, because the rows within a quota are those that came first in the order of ``keys``.
-    """
-    draw, bits = F.xxhash64(F.col(lane), *keys), shuffle_partitions(rows).bit_length() + 2
-    slice_key = F.shiftright(draw, 64 - bits) + F.when(room <= 0, 1 << bits).otherwise(0)
-    return sliced_running_total(rows, name, lane, size, slice_key, [draw, *keys, F.col("source"), -room])
+def _weighted_sources(spark: SparkSession, mixture: Mixture) -> DataFrame:
+    """Each source's ``name`` and positive ``weight``, and its number as a ``member`` of those with that weight."""
+    name = _never_null(F.col("source")).alias("name")
+    if isinstance(mixture.weights, Mapping):
+        members = defaultdict(count)
+        rows = [(source, weight, next(members[weight])) for source, weight in mixture.weights.items() if weight]
+        return report(spark, rows, "source string, weight bigint, member bigint").select(name, "weight", "member")
+    positive = mixture.weights.select(name, F.col("weight").cast("bigint")).where(F.col("weight") > 0)
+    return frozen(running_total(positive, "member", "weight", F.lit(1), [F.col("name")]))
 
 
-def _lane(names: Sequence[str | None]) -> Column:
-    """The position of the row's source among ``names``, or else that of None."""
-    listed = ", ".join("CAST(NULL AS STRING)" if name is None else sql.text(name) for name in names)
-    position = F.array_position(F.expr(f"array({listed})"), F.col("source").cast("string"))
-    return F.when(position > 0, position - 1).otherwise(names.index(None)).cast("int")
+def _never_null(source: Column) -> Column:
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
 
 
 def _size(size: Column | None) -> Column:
