@@ -5,11 +5,12 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import document, frame, kept_extras, prose, with_clashing_columns
 from tests.support.frames import from_pandas, table
 from tierfit.llm import quality_rules as module
-from tierfit.llm.quality_rules import Guarantee, Thresholds, apply_rules, binomial_upper_bound, calibrate_thresholds
+from tierfit.llm.quality_rules import Thresholds, apply_rules, binomial_upper_bound, calibrate_thresholds
 from tierfit.llm.text_signals import SIGNALS, measure_texts
 
 
@@ -24,6 +25,10 @@ def measurements(seed, sizes):
     return rows.assign(n_symbols=symbols, **fixed)
 
 
+def guarantees(thresholds):
+    return {row.stratum: row for row in thresholds.guarantees.collect()}
+
+
 def test_counts_by_hand(spark):
     texts = {
         None: (0, 0, 0, 0, 0, 0, 0),
@@ -58,13 +63,45 @@ def test_each_stratum_gets_only_the_cutoffs_that_it_can_afford(spark):
     fresh = apply_rules(from_pandas(spark, measurements(2, {"prose": 9000, "code": 900, "new": 90})), thresholds)
     rejected = 1 - fresh.toPandas().groupby(["lang", "quality"]).kept.mean()
 
-    assert thresholds == calibrate_thresholds(labelled, labelled)
-    assert list(thresholds.guarantees) == ["prose", "code", None]
-    own = thresholds.guarantees["prose"]
-    assert own.upper_bound == binomial_upper_bound(own.n_rejected, own.n_holdout, 0.05 / 3) <= 0.05
+    assert guarantees(thresholds) == guarantees(calibrate_thresholds(labelled, labelled))
+    assert guarantees(thresholds).keys() == {"prose", "code"}
+    own = guarantees(thresholds)["prose"]
+    assert own.upper_bound == binomial_upper_bound(own.n_rejected, own.n_holdout, 0.05 / 2) <= 0.05
     assert rejected[:, 1].max() <= 0.05 and rejected["prose", 0] > 0.95
 
 
+def test_a_small_stratum_is_never_judged_by_the_cutoffs_of_others(spark):
+    rows = measurements(3, {"large": 2000, **{f"small {n}": 50 for n in range(40)}, "symbol-rich": 40})
+    rows.loc[rows.lang == "symbol-rich", ["quality", "n_symbols"]] = 1, 200
+    labelled = from_pandas(spark, rows)
+    judged = apply_rules(labelled, calibrate_thresholds(labelled, labelled)).toPandas()
+    assert set(judged.lang[~judged.kept]) == {"large"}
+
+
+def test_thousands_of_strata_each_get_what_testing_them_one_by_one_gives(spark, monkeypatch, large_batches):
+    ladder = [{"symbols": cutoff} for cutoff in (0.3, 0.2, 0.17, 0.15, 0.12)]
+    monkeypatch.setattr(module, "_build_ladder", lambda *_: ladder)
+    monkeypatch.setattr("tierfit.operators.joins.MAX_BROADCAST_BYTES", 0)
+    rows = measurements(4, {None: 700, **{str(n): 700 for n in range(1999)}, "tiny": 90})
+    labelled = from_pandas(spark, rows)
+    thresholds = calibrate_thresholds(labelled, labelled)
+    found = guarantees(thresholds)
+
+    holdout = labelled.where("quality = 1 AND pmod(xxhash64(doc_id), 4) > 0 AND lang IS DISTINCT FROM 'tiny'")
+    for lang, symbols in holdout.groupBy("lang").agg(F.collect_list("n_symbols")).collect():
+        expected, n = {}, len(symbols)
+        for cutoffs in ladder:
+            rejected = sum(count / 1000 > cutoffs["symbols"] for count in symbols)
+            if sum(math.comb(n, k) * 0.05**k * 0.95 ** (n - k) for k in range(rejected + 1)) > 0.05 / 2000:
+                break
+            expected = cutoffs
+        assert found[lang].cutoffs == expected
+    assert len(found) == 2000 and len({str(own.cutoffs) for own in found.values()}) > 2
+
+    limits = rows.lang.map(lambda lang: found[lang].cutoffs.get("symbols", 9) if lang in found else 9)
+    assert apply_rules(labelled, thresholds).where("NOT kept").count() == (rows.n_symbols / 1000 > limits).sum()
+
+
 def test_base_rules_and_cutoffs_at_their_boundaries(spark):
     def words(n, shape="w{:03}"):
         return " ".join(map(shape.format, range(n)))
@@ -73,7 +110,7 @@ def test_base_rules_and_cutoffs_at_their_boundaries(spark):
     verdicts |= {words(30) + " a" * 30: (False, []), words(30) + " a" * 31: (True, []), prose(1, 90_000): (False, [])}
     verdicts |= {words(60, "#{:03}"): (False, []), words(60, "#{:02}"): (False, ["symbols"])}
     docs = with_clashing_columns(frame(spark, [document(None, text, None) for text in verdicts] * 2), "kept", "n_words")
-    thresholds = Thresholds("lang", {None: Guarantee({"symbols": 0.25}, 0, 0, 0.0)})
+    thresholds = Thresholds("lang", spark.sql("SELECT string(NULL) AS stratum, map('symbols', 0.25D) AS cutoffs"))
     found = apply_rules(measure_texts(docs), thresholds).collect()
 
     assert len(found) == 2 * len(verdicts) and kept_extras(found)
@@ -84,4 +121,4 @@ def test_base_rules_and_cutoffs_at_their_boundaries(spark):
 def test_without_usable_labels_there_is_no_cutoff(spark):
     labels = table(spark, doc_id=[1, 1, 2, None], quality=[0, 1, None, 0])
     thresholds = calibrate_thresholds(from_pandas(spark, measurements(1, {"prose": 50})), labels)
-    assert thresholds.guarantees == {None: Guarantee({}, 0, 0, 0.0)}
+    assert guarantees(thresholds) == {}

@@ -3,25 +3,28 @@
 This follows "Learn then Test" (Angelopoulos et al., 2021). Some of the labelled documents are used to build a
 *ladder* of ever stricter cutoffs. The other good documents are the holdout. Each stratum climbs the ladder
 for as long as the exact binomial upper bound on its false rejections stays within the limit. Testing in a
-fixed order needs no correction between rungs, and a Bonferroni correction covers the strata.
+fixed order needs no correction between rungs, and a Bonferroni correction covers the strata. No stratum is ever
+given cutoffs that were proven on others, and the strata stay in a table, so there may be any number of them.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierfit.frames import frozen, project
 from tierfit.functions.sql import ref
 from tierfit.llm.labels import agreed_labels
+from tierfit.llm.relations import unused_name
+from tierfit.operators.joins import sized_lookup_join
 
 # Each rule is a ratio of the counts of ``measure_texts`` that is suspicious when high and is cut off between 0 and 1.
 RULES = {
@@ -39,6 +42,7 @@ _GRID = 500
 _TUNING_SHARE = 4
 # A rung must reject this many bad documents for every good one. The ladder takes the best bargains first.
 _PRICES = (100, 20, 4)
+_GUARANTEES = "stratum string, cutoffs map<string, double>, n_holdout bigint, n_rejected bigint, upper_bound double"
 
 
 @dataclass(frozen=True)
@@ -56,10 +60,10 @@ class Guarantee:
 
 @dataclass(frozen=True)
 class Thresholds:
-    """A guarantee for each value of the column ``stratum``. None stands for null and all other values together."""
+    """A table with the fields of a ``Guarantee`` for each tested value of the column ``stratum``, as text."""
 
     stratum: str
-    guarantees: Mapping[str | None, Guarantee]
+    guarantees: DataFrame
 
 
 def calibrate_thresholds(
@@ -69,7 +73,6 @@ def calibrate_thresholds(
     max_false_rejection: float = 0.05,
     error_chance: float = 0.05,
     max_rungs: int = 16,
-    named_strata: int = 1024,
 ) -> Thresholds:
     """Choose cutoffs from all rows of ``measure_texts`` that ``labels`` gives a ``quality`` of 0 or 1.
 
@@ -77,9 +80,8 @@ def calibrate_thresholds(
     documents that pass the base rules, in every stratum at once. This assumes that the labelled documents
     are a random sample of their stratum.
 
-    Strata with too few labels to prove anything, and any beyond the ``named_strata`` best labelled, are
-    tested as one stratum with the null value. A stratum that proves nothing gets no cutoff, so without labels
-    only the base rules apply. Null and conflicting labels are skipped, and repeated rows count once.
+    Null is a stratum like any other. One with too few labels to prove anything is not tested and gets no cutoff,
+    so only the base rules apply to it. Null and conflicting labels are skipped, and repeated rows count once.
     """
     if not (0 < max_false_rejection < 1 and 0 < error_chance < 1):
         raise ValueError("max_false_rejection and error_chance must lie between 0 and 1")
@@ -90,43 +92,32 @@ def calibrate_thresholds(
     is_holdout = (F.col("label") == 1) & (F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(_TUNING_SHARE)) > 0)
     ladder, holdout = _build_ladder(labelled.where(~is_holdout), max_rungs), labelled.where(is_holdout)
 
-    sizes = holdout.dropna(subset="stratum").groupBy("stratum").count().orderBy(F.desc("count"), "stratum")
-    # Each further stratum takes a share of the error chance, and is named if a spotless holdout could pass.
-    names = [
-        name
-        for n_strata, (name, size) in enumerate(sizes.take(named_strata), 2)
-        if binomial_upper_bound(0, size, error_chance / n_strata) <= max_false_rejection
-    ]
-    named = F.when(F.col("stratum").isin(names), F.col("stratum")).alias("name")
     rungs_passed = sum(((~_breaks(cutoffs)).cast("int") for cutoffs in ladder), F.lit(0)).alias("rungs")
-    passed = {name: np.zeros(len(ladder) + 1, np.int64) for name in [*names, None]}
-    for name, rungs, count in holdout.select(named, rungs_passed).groupBy("name", "rungs").count().collect():
-        passed[name][rungs] = count
-    level = error_chance / len(passed)
-    return Thresholds(stratum, {name: _climb(ladder, own, max_false_rejection, level) for name, own in passed.items()})
+    passed = F.array(*(F.count_if(F.col("rungs") == rungs) for rungs in range(len(ladder) + 1))).alias("passed")
+    strata = frozen(holdout.select("stratum", rungs_passed).groupBy("stratum").agg(F.count("*").alias("size"), passed))
+
+    least_size, n_tested = _worth_testing(strata, max_false_rejection, error_chance)
+    climb = partial(_climb_each, ladder, max_false_rejection, error_chance / max(n_tested, 1))
+    return Thresholds(stratum, frozen(strata.where(F.col("size") >= least_size).mapInArrow(climb, _GUARANTEES)))
 
 
 def apply_rules(measured: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Add ``base_failed``, the names of the calibrated ``failed_rules``, and ``kept`` if there is neither.
 
     A ratio that equals its cutoff passes. A null or empty text fails the base rules. A row's verdict depends
-    only on its counts and its stratum, so repeated rows agree and no id is needed. A null or unseen stratum
-    gets the cutoffs under None. Other columns pass through, unless they have those names, and an empty table
+    only on its counts and its stratum, so repeated rows agree and no id is needed. A stratum without a guarantee
+    fails no calibrated rule. Other columns pass through, unless they have those names, and an empty table
     stays empty.
     """
-    by_cutoffs = defaultdict(list)
-    for name, guarantee in thresholds.guarantees.items():
-        by_cutoffs[tuple(guarantee.cutoffs.items())].append(name)
-
-    def failures(cutoffs: Sequence[tuple[str, float]]) -> Column:
-        broken = [F.when(F.expr(RULES[rule]) > cutoff, rule) for rule, cutoff in cutoffs]
-        return F.array_compact(F.array(*broken).cast("array<string>"))
-
-    failed = failures(tuple(thresholds.guarantees[None].cutoffs.items()))
-    for cutoffs, names in by_cutoffs.items():
-        if None not in names:
-            failed = F.when(ref(thresholds.stratum).cast("string").isin(names), failures(cutoffs)).otherwise(failed)
-    judged = measured.withColumns({"base_failed": _fails_base_rules(), "failed_rules": failed})
+    key, cutoffs = (unused_name(measured, name) for name in ("_stratum", "_cutoffs"))
+    # Inside an array, a null stratum joins with itself.
+    proven = project(thresholds.guarantees, [], {key: F.array("stratum"), cutoffs: F.col("cutoffs")})
+    keyed = measured.withColumn(key, F.array(ref(thresholds.stratum).cast("string")))
+    placed = sized_lookup_join(keyed, proven, [key], "left", ["n_words", "word_chars"])
+
+    broken = [F.when(F.expr(ratio) > F.try_element_at(cutoffs, F.lit(rule)), rule) for rule, ratio in RULES.items()]
+    verdicts = {"base_failed": _fails_base_rules(), "failed_rules": F.array_compact(F.array(*broken))}
+    judged = placed.withColumns(verdicts).drop(key, cutoffs)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
@@ -180,6 +171,35 @@ def _best_cutoff(bad_above: np.ndarray, good_above: np.ndarray) -> dict[str, flo
     return {}
 
 
+def _worth_testing(strata: DataFrame, limit: float, error_chance: float) -> tuple[float, int]:
+    """The least holdout that is tested, and how many strata have one as large.
+
+    Every tested stratum takes a share of the error chance. So they are taken from the largest down, for as long as
+    a spotless holdout could still pass. Only their sizes decide this, never their results.
+    """
+
+    def needed(n_strata: int) -> float:
+        return math.log(error_chance / n_strata) / math.log1p(-limit)
+
+    chosen, n_strata = (math.inf, 0), 0
+    sizes = strata.groupBy(F.least("size", F.lit(math.ceil(needed(1 << 63))))).count()
+    for size, count in sorted(sizes.collect(), reverse=True):
+        if size < needed(n_strata := n_strata + count):
+            break
+        chosen = size, n_strata
+    return chosen
+
+
+def _climb_each(
+    ladder: Sequence[Mapping[str, float]], limit: float, level: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for strata in batches:
+        found = [vars(_climb(ladder, np.array(passed), limit, level)) for passed in strata["passed"].to_pylist()]
+        cutoffs = pa.array([own["cutoffs"] for own in found], pa.map_(pa.string(), pa.float64()))
+        evidence = {name: [own[name] for own in found] for name in ("n_holdout", "n_rejected", "upper_bound")}
+        yield pa.record_batch({"stratum": strata["stratum"], "cutoffs": cutoffs, **evidence})
+
+
 def _climb(ladder: Sequence[Mapping[str, float]], passed: np.ndarray, limit: float, level: float) -> Guarantee:
     """The last rung before the first that fails its test. ``passed[k]`` documents pass exactly ``k`` rungs."""
     size = int(passed.sum())
