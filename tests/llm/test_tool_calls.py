@@ -61,7 +61,34 @@ def test_the_json_is_canonical_however_the_log_spelled_it(spark):
         {"role": "tool", "tool_call_id": "a", "content": {"q": 1, "p": []}},
     ]
     expected = json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-    assert [chat[3:] for chat in formatted(spark, turns)] == [(expected, 4, 1, [], True)] * 2
+    assert [chat[3:] for chat in formatted(spark, turns)] == [(expected, 4, 1, [], True, False)] * 2
+
+
+def test_fields_of_any_name_are_carried_along_and_the_nested_shape_is_read(spark):
+    nested = {"id": "a", "type": "function", "function": {"name": "add", "arguments": '{"x": 1}'}}
+    odd = {"id": "b", "depends_on": 7, "function": {"name": "add", "arguments": {"x": 1}, "strict": True}}
+    turns = [
+        ("assistant", json.dumps({"tool_calls": [nested, odd], "reasoning": {"z": None, "steps": [1]}})),
+        ("tool", json.dumps({"tool_call_id": "a", "is_error": True, "content": "no", "output": None})),
+        ("tool", json.dumps({"tool_call_id": "b", "output": [2]})),
+        calling("just text", content=[{"text": "parts"}]),
+    ]
+    (chat,) = formatted(spark, [turns])
+
+    def called(call_id, extra, name="add", arguments={"x": 1}):
+        return {"role": "assistant", "tool_call": call(call_id, name=name, arguments=arguments) | {"extra": extra}}
+
+    messages = [
+        {"role": "assistant", "content": None, "extra": {"reasoning": {"z": None, "steps": [1]}}},
+        called("a", {"type": "function"}),
+        {"role": "tool", "tool_call_id": "a", "content": "no", "extra": {"is_error": True, "output": None}},
+        called("b", {"depends_on": 7, "function": odd["function"]}),
+        {"role": "tool", "tool_call_id": "b", "content": [2]},
+        {"role": "assistant", "content": [{"text": "parts"}]},
+        called(None, {"call": "just text"}, name=None, arguments={}),
+    ]
+    assert chat.chat == json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":"))
+    assert [(fault.turn, fault.fault) for fault in chat.faults] == [(3, "missing_id"), (3, "unknown_tool")]
 
 
 def test_calls_follow_what_they_depend_on_and_results_follow_their_calls(spark):
@@ -138,6 +165,17 @@ def test_a_long_conversation_comes_in_parts_and_a_late_result_joins_its_call(spa
     assert [(chat.part, outline(chat)) for chat in parts] == [(0, ["a", "=a", "0", "1"]), (1, list("234")), (2, ["5"])]
 
 
+def test_only_size_splits_a_conversation_and_a_part_begins_at_a_users_turn(spark):
+    rows = [(1, 1023, "user", "q"), (1, 1024, "assistant", "a"), (1, 2**62, "assistant", "b")]
+    rows += [(2, n**3, "user" if n % 3 == 0 else "assistant", str(n)) for n in range(12)]
+    rows += [(3, n, "user", "x" * 70_000) for n in range(2)]
+    chats = formatted(spark, [], rows, turns_per_part=4)
+
+    parts = [(chat.conv_id, chat.is_split, " ".join(text[:2] for text in outline(chat))) for chat in chats]
+    assert parts[:4] == [(1, False, "q a b"), (2, True, "0 1 2 3 4 5"), (2, True, "6 7 8"), (2, True, "9 10 11")]
+    assert parts[4:] == [(3, True, "xx")] * 2
+
+
 def test_many_rows_that_share_their_turn_numbers_are_not_gathered_in_one_row(spark):
     exchanges = [[("user", f"q{n}"), calling(call(f"c{n}")), result(f"c{n}")] for n in range(300)]
     crowd = [(9, turn, *row) for exchange in exchanges for turn, row in enumerate(exchange)]
@@ -181,5 +219,25 @@ def test_schema_keywords_at_any_depth(spark):
     }
     found = applied(spark, lambda text: violations(F.parse_json(text), schema, "$"), list(expected))
     assert dict(zip(expected, found)) == expected
-    with pytest.raises(ValueError, match="oneOf"):
-        violations(F.col("value"), {"oneOf": []}, "$")
+    with pytest.raises(ValueError, match="propertyNames"):
+        violations(F.col("value"), {"propertyNames": {}}, "$")
+
+
+def test_alternatives_constants_and_references(spark):
+    link = {"type": "object", "properties": {"next": {"$ref": "#/$defs/link"}}}
+    properties = {
+        "any": {"anyOf": [{"type": "string"}, {"type": "null"}]},
+        "one": {"oneOf": [{"type": "integer"}, {"type": "number", "exclusiveMinimum": 5}]},
+        "fixed": {"allOf": [{"const": {"b": 1, "a": [2]}}, {"not": {"type": "string"}}]},
+        "list": {"$ref": "#/$defs/link"},
+    }
+    schema = {"$defs": {"link": link}, "properties": properties, "additionalProperties": {"type": "boolean"}}
+    expected = {
+        '{"any": null, "one": 5, "fixed": {"a": [2], "b": 1}, "list": {"next": {}}, "more": true}': [],
+        '{"any": 1, "one": 6}': ["$.any: anyOf", "$.one: oneOf"],
+        '{"one": 0.5, "fixed": "x", "more": 1}': ["$.one: oneOf", "$.fixed: const", "$.fixed: not", "$.*: type"],
+        '{"list": {"next": {"next": 3}}}': ["$.list.next.next: type"],
+        '{"list":' + '{"next":' * 5 + "{}" + "}" * 6: ["$.list.next.next.next.next: $ref"],
+    }
+    found = applied(spark, lambda text: violations(F.parse_json(text), schema, "$"), list(expected))
+    assert dict(zip(expected, found)) == expected

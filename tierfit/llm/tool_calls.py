@@ -5,6 +5,9 @@ A conversation is rows of ``conv_id``, ``turn``, ``role`` and ``text``. Two kind
     assistant  {"content": "...", "tool_calls": [{"id": "b", "name": "...", "arguments": {}, "depends_on": ["a"]}]}
     tool       {"tool_call_id": "b", "content": ...}
 
+A call may also hold its name and arguments under ``function``, and a result its content under ``output``. Any other
+field of a turn, a call or a result is carried along under ``extra``.
+
 Logs list parallel calls in any order, and results whenever they arrived. Here the calls of a turn are sorted
 so that each follows those that it depends on, and a hash join by identifier puts every result right after its
 call. Arguments are checked against their tool's schema.
@@ -12,31 +15,36 @@ call. Arguments are checked against their tool's schema.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfit.frames import aliased, frozen, project, union_all
 from tierfit.llm.json_schema import has_type, violations
-from tierfit.llm.relations import spread_join
+from tierfit.llm.relations import shuffle_partitions, sliced_running_total, spread_join
+from tierfit.operators.joins import sized_lookup_join
 
 # Within a turn: what the speaker says, then each call followed by its result.
 _SPEECH, _CALL, _RESULT, _NOTE = range(4)
+# Towards the size of a part, a row counts once for every so many bytes of its text.
+_BYTES_PER_TURN = 1 << 14
 
 
 def format_tool_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_part: int = 1024) -> DataFrame:
-    """One row per conversation: ``conv_id``, ``part``, ``piece``, ``chat``, counts, ``faults`` and ``is_valid``.
+    """Per conversation: ``conv_id``, ``part``, ``piece``, ``chat``, counts, ``faults``, ``is_valid``, ``is_split``.
 
     ``tools`` gives each tool's JSON Schema for its arguments, which a call may hold as an object or as JSON
     text. ``chat`` is ``{"messages":[...]}`` without spaces and with sorted keys at every depth, so it does not
     depend on how the log laid out its JSON.
 
-    No task holds a huge conversation whole. It goes on in further parts of ``turns_per_part`` turn numbers each,
-    and a part with over twice that many rows, because they share their numbers, is cut into pieces. Read them by
-    ``part`` and ``piece``, which are otherwise 0. A call is never parted from its first result.
+    No task holds a huge conversation whole. One of more than ``turns_per_part`` rows ``is_split`` into parts of about
+    that many, each beginning at a user's turn if one is near. A very long text is kept whole and counts as a row for
+    every 16 KB. Over twice that many rows with one turn number are cut into pieces. Read them by ``part`` and
+    ``piece``, which are otherwise 0. A call is never parted from its first result.
 
-    No message is dropped. ``faults`` lists the ``turn``, ``call_id`` and ``fault`` of whatever is wrong:
+    No message or field is dropped. ``faults`` lists the ``turn``, ``call_id`` and ``fault`` of whatever is wrong:
     ``missing_id``, ``duplicate_id``, ``unknown_tool``, ``malformed_arguments``, a broken schema keyword,
     ``dependency_cycle`` (on or behind one; such calls come last in their turn), ``unmet_dependency`` (on a call
     that is unknown or made only in a later turn), ``missing_result``, ``orphan_result``, ``duplicate_result`` (any
@@ -69,10 +77,11 @@ def format_tool_chats(turns: DataFrame, tools: Mapping[str, Mapping], turns_per_
 
 
 def _speech(turns: DataFrame) -> DataFrame:
-    has_calls = F.col("listed").isNotNull()
-    content = F.when(has_calls, F.try_variant_get("body", "$.content", "string")).otherwise(F.col("text"))
-    is_silent = (F.array_size("listed") > 0) & content.isNull()
-    message = F.when(~F.coalesce(is_silent, F.lit(False)), _json(content=content, role=F.col("role")))
+    has_calls, said = F.col("listed").isNotNull(), _field(F.col("body"), "content")
+    turns = turns.withColumn("extra", F.when(has_calls, _other_fields(F.col("body"), "content", "tool_calls")))
+    is_silent = (F.array_size("listed") > 0) & said.cast("string").isNull() & F.isnull("extra")
+    message = _json_with_extra(partial(_json, content=said, role=F.col("role")))
+    message = F.when(~has_calls, _json(content=F.col("text"), role=F.col("role"))).when(~is_silent, message)
     faults = _faults(missing_role=F.col("role").isNull(), missing_turn=F.col("turn").isNull())
     return _entries(turns, _SPEECH, rank=F.lit(0), message=message, faults=faults)
 
@@ -92,11 +101,13 @@ def _ordered_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 
     graphs = turns.select("conv_id", "turn", F.transform("listed", node).alias("nodes"))
     ordered = F.posexplode(F.transform(_topological_order(F.col("nodes")), with_outside)).alias("position", "node")
-    given = F.try_variant_get("node.call", "$.arguments", "variant")
+    logged, function = F.col("node.call"), _field(F.col("node.call"), "function")
+    given, named = (F.coalesce(_field(logged, key), _field(function, key)) for key in ("arguments", "name"))
     from_text = F.when(has_type(given, "string"), F.try_parse_json(given.cast("string")))
     calls = graphs.select("conv_id", "turn", ordered).withColumns(
         {
-            "name": F.try_variant_get("node.call", "$.name", "string"),
+            "name": named.cast("string"),
+            "extra": _extra_of_call(logged),
             "arguments": from_text.otherwise(F.coalesce(given, F.parse_json(F.lit("{}")))),
             "depends_on": F.sort_array(F.array_distinct("node.needs")),
         }
@@ -108,18 +119,27 @@ def _ordered_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         broken = F.when(name == tool, violations(arguments, schema, "arguments")).otherwise(broken)
     is_stuck = F.size("node.waits_for") > 0
     faults = _faults(missing_id=call_id.isNull(), malformed_arguments=arguments.isNull(), dependency_cycle=is_stuck)
-    call = _object(arguments=F.coalesce(arguments, given), depends_on=needs, id=call_id, name=name)
+    call = partial(_object, arguments=F.coalesce(arguments, given), depends_on=needs, id=call_id, name=name)
     return _entries(
         calls,
         _CALL,
         rank=F.col("position") + 1,
         call_id=call_id,
-        message=_json(role=F.lit("assistant"), tool_call=call),
+        message=_json_with_extra(lambda **extra: _json(role=F.lit("assistant"), tool_call=call(**extra))),
         faults=F.concat(faults, broken),
         outside=F.col("node.outside"),
     )
 
 
+def _extra_of_call(call: Column) -> Column:
+    """All of a logged call that its canonical form does not hold. A field that was only partly read stays whole."""
+    function, needs = _field(call, "function"), F.try_variant_get(call, "$.depends_on", "array<string>")
+    is_nested = F.coalesce(_field(call, "name"), _field(call, "arguments")).isNull() & has_type(function, "object")
+    is_read = is_nested & _other_fields(function, "name", "arguments").isNull()
+    read = "id", "name", "arguments", F.when(is_read, "function"), F.when(needs.isNotNull(), "depends_on")
+    return F.when(has_type(call, "object"), _other_fields(call, *read)).otherwise(F.create_map(F.lit("call"), call))
+
+
 def _topological_order(nodes: Column) -> Column:
     """Kahn's algorithm on an array of (call, id, needs): each pass places all nodes that wait for no other.
 
@@ -152,9 +172,12 @@ def _linked_results(turns: DataFrame, issued: DataFrame) -> DataFrame:
     over and over makes neither a hot join key nor a crowded turn.
     """
     call_id = F.try_variant_get("body", "$.tool_call_id", "string")
-    content = F.when(call_id.isNull(), F.col("text").cast("variant"))
-    content = content.otherwise(F.try_variant_get("body", "$.content", "variant"))
-    message = _json(content=content, role=F.lit("tool"), tool_call_id=call_id)
+    body, content = F.col("body"), _field(F.col("body"), "content")
+    extra = _other_fields(body, "tool_call_id", "content", F.when(content.isNull(), "output"))
+    content = F.when(call_id.isNotNull(), F.coalesce(content, _field(body, "output")))
+    content = content.otherwise(F.col("text").cast("variant"))
+    message = _json_with_extra(partial(_json, content=content, role=F.lit("tool"), tool_call_id=call_id))
+    turns = turns.withColumn("extra", F.when(call_id.isNotNull(), extra))
     results = turns.select(_link_key(call_id), "turn", message.alias("message"))
     results = results.select("key", F.struct("turn", F.xxhash64("message").alias("digest")).alias("logged"), "message")
 
@@ -189,24 +212,40 @@ def _unmet_dependencies(calls: DataFrame, issued: DataFrame) -> DataFrame:
 
 
 def _in_pieces(entries: DataFrame, turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part`` and ``piece``. In a crowded part, each turn is dealt into as many pieces as its fullest needs."""
-    offset = F.pmod("turn", F.lit(turns_per_part))
-    part = F.coalesce(F.call_function("div", F.col("turn") - offset, F.lit(turns_per_part)), F.lit(0))
-    key = F.struct("conv_id", part.alias("part")).alias("key")
-    sizes = turns.groupBy("conv_id", "turn").count().groupBy(key)
-    sizes = sizes.agg(F.sum("count").alias("rows"), F.ceil(F.max("count") / turns_per_part).alias("pieces"))
-    crowded = frozen(sizes.where(F.col("rows") > 2 * turns_per_part))
-    if crowded.isEmpty():
-        return entries.withColumns({"part": part, "piece": F.lit(0).cast("bigint")})
-
-    drawn = entries.select("*", key, F.xxhash64(F.coalesce("call_id", "message")).alias("draw"))
-    piece = F.coalesce(offset + 1, F.lit(0)) * F.col("pieces") + F.pmod("draw", "pieces")
-    return spread_join(drawn, crowded, "key", "draw").withColumns({"part": part, "piece": F.zeroifnull(piece)})
+    """Add ``part``, ``piece`` and ``is_split``. Turn numbers only give the order; sizes alone decide the cuts."""
+    conversation, turn, size = F.struct("conv_id").alias("conversation"), F.col("turn"), F.col("size")
+    weight = F.greatest(F.ceil(F.octet_length("text") / _BYTES_PER_TURN), F.lit(1)).alias("size")
+    rows = turns.select(conversation, turn, weight, F.col("role").eqNullSafe("user").alias("is_user"))
+    extent = F.sum(size).alias("n"), F.min(turn).alias("low"), F.max(turn).alias("high")
+    spans = rows.groupBy("conversation").agg(*extent)
+    large, zero = frozen(spans.where(F.col("n") > turns_per_part)), F.lit(0).cast("bigint")
+    if large.isEmpty():
+        return entries.withColumns({"part": zero, "piece": zero, "is_split": F.lit(False)})
+
+    progress = (turn.cast("double") - F.col("low")) / (F.col("high").cast("double") - F.col("low") + 1)
+    stretch = F.coalesce(F.floor(progress * shuffle_partitions(turns)), F.lit(-1)).alias("stretch")
+    by_turn = sized_lookup_join(rows, large, ["conversation"], "inner", ["turn"]).groupBy("conversation", stretch, turn)
+    sized = by_turn.agg(F.sum(size).alias("size"), F.max("is_user").alias("is_user"))
+    ranked = sliced_running_total(sized, "before", "conversation", size, F.col("stretch"), [turn])
+
+    # Turns are dealt into lots by the rows before them. Those ahead of a lot's first user turn finish the part before.
+    lots = ranked.withColumn("lot", F.expr(f"before DIV {turns_per_part}"))
+    opening = F.min(F.when(F.col("is_user"), turn)).over(Window.partitionBy("conversation", "lot"))
+    part = F.greatest(F.col("lot") - F.when(turn < opening, 1).otherwise(0), zero).alias("part")
+    pieces = F.when(size > 2 * turns_per_part, F.ceil(size / turns_per_part)).alias("pieces")
+    places = frozen(lots.select(F.struct("conversation", turn).alias("key"), part, pieces))
+
+    draw = F.xxhash64(F.coalesce("call_id", "message")).alias("draw")
+    drawn = entries.select("*", F.struct(conversation, turn).alias("key"), draw)
+    placed = sized_lookup_join(drawn, places, ["key"], "left", ["draw"])
+    piece = F.zeroifnull(F.pmod("draw", "pieces"))
+    return placed.withColumns({"part": F.zeroifnull("part"), "piece": piece, "is_split": F.isnotnull("part")})
 
 
 def _serialize(entries: DataFrame) -> DataFrame:
     entry = F.struct("turn", "rank", "call_id", "kind", "message", "faults")
-    chats = entries.groupBy("conv_id", "part", "piece").agg(F.sort_array(F.collect_set(entry)).alias("entries"))
+    by_chat = entries.groupBy("conv_id", "part", "piece", "is_split")
+    chats = by_chat.agg(F.sort_array(F.collect_set(entry)).alias("entries"))
 
     def faults_of(own: Column) -> Column:
         place = own.turn.alias("turn"), own.call_id.alias("call_id")
@@ -221,7 +260,9 @@ def _serialize(entries: DataFrame) -> DataFrame:
         F.size(messages).alias("n_messages"),
         F.size(F.filter("entries.kind", lambda kind: kind == _CALL)).alias("n_calls"),
         F.array_distinct(F.flatten(F.transform("entries", faults_of))).alias("faults"),
-    ).withColumn("is_valid", F.size("faults") == 0)
+        (F.size("faults") == 0).alias("is_valid"),
+        "is_split",
+    )
 
 
 def _entries(rows: DataFrame, kind: int, **columns: Column) -> DataFrame:
@@ -238,6 +279,22 @@ def _faults(**conditions: Column) -> Column:
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
 
 
+def _field(value: Column, name: str) -> Column:
+    return F.try_variant_get(value, f"$.{name}", "variant")
+
+
+def _other_fields(value: Column, *read: str | Column) -> Column:
+    """The fields of a JSON object but those that were ``read``, or null if it has no others."""
+    fields = F.try_variant_get(value, "$", "map<string, variant>")
+    others = F.map_filter(fields, lambda key, _: ~key.isin(*read).eqNullSafe(True))
+    return F.when(F.size(others) > 0, others)
+
+
+def _json_with_extra(message: Callable[..., Column]) -> Column:
+    """A message that has the field ``extra`` only where the column of that name holds something."""
+    return F.when(F.isnull("extra"), message()).otherwise(message(extra=F.col("extra")))
+
+
 def _object(**fields: Column) -> Column:
     return F.struct(*aliased(dict(sorted(fields.items()))))
 
