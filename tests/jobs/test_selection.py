@@ -1,6 +1,7 @@
 """Selection from one set of moments must take the same steps as refitting every candidate."""
 
 import numpy as np
+import pandas as pd
 
 from tests.support import brute_force as slow
 from tests.support.brute_force import TARGET, Ols, candidates, rms
@@ -154,3 +155,28 @@ def test_fewer_bands(spark, study):
         errors = {"train_rmse": rms(tier.fit.residuals), "test_rmse": rms(tier.errors(study.test))}
         expected.append({"bands": bands, **errors, "gap_closed": (least - errors["test_rmse"]) / (least - most)})
     assert_same_rows(selection.band_count_sweep(spark, study.data_dir), expected, "bands")
+
+
+def test_the_whole_selection_is_rerun_inside_every_fold(spark, study, tmp_path):
+    restored = ["region_asia", "region_middle_east", "region_north_america", "region_rest_of_europe"]
+    rows, steps = [], []
+    for fold, (fitted, held) in enumerate(study.folds):
+        chosen, changes = slow.stepwise(candidates(fitted), fitted[TARGET])
+        pruned = kept(slow.pruned(candidates(fitted)[sorted(chosen)], limit=10, intercept=True))
+        sets = {"all": all_but(study), "stepwise": chosen, "vif": pruned, "vif_regions": {*pruned, *restored}}
+        sets["manual"] = all_but(study, "infant_deaths", "diphtheria", "thinness_five_nine_years")
+        steps += [(fold, action, feature) for _, action, feature, _ in changes]
+        for name, own in sets.items():
+            rmse, _ = Ols(candidates(fitted)[sorted(own)], fitted[TARGET]).scores(candidates(held), held[TARGET])
+            rows.append((name, fold, ",".join(sorted(own)), len(held), rmse))
+    expected = pd.DataFrame(rows, columns=["feature_set", "fold", "features", "n_held", "rmse"])
+    by_set = expected.groupby("feature_set")
+    stable = by_set.features.transform(lambda own: ",".join(sorted(set.intersection(*map(set, own.str.split(","))))))
+    spread = {"cv_mean": by_set.rmse.transform("mean"), "cv_sd": by_set.rmse.transform("std", ddof=0)}
+    expected = expected.assign(stable_features=stable, **spread)
+    best = expected.feature_set[np.isclose(expected.cv_mean, expected.cv_mean.min(), rtol=1e-9, atol=0)].min()
+
+    found = selection.cross_validate_selection(spark, study.data_dir, str(tmp_path))
+    assert_same_rows(found, expected.assign(chosen=expected.feature_set == best), "feature_set fold")
+    reported = published(spark, tmp_path, "stepwise_steps").orderBy("fold", "step_no")
+    assert reported.select("fold", "action", "feature").collect() == steps

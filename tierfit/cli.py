@@ -19,6 +19,7 @@ from tierfit.plans import (
     exploration,
     features,
     ingestion,
+    learned_levels,
     selection,
     serving,
     shipping,
@@ -46,6 +47,7 @@ _JOB_MODULES = (
     study,
     serving,
     shipping,
+    learned_levels,
     scoring,
     updating,
 )

@@ -16,11 +16,7 @@ from tierfit.model import Edges, ModelSpec, Term, flag_terms
 from tierfit.numerics.least_squares import INTERCEPT
 from tierfit.operators.columns import drop_columns
 from tierfit.operators.density import finite_extremes
-from tierfit.operators.joins import lookup_join
-from tierfit.operators.ordering import with_row_number
-
-# Up to this many levels are broadcast. More are joined with salt.
-MAX_BROADCAST_LEVELS = 10_000
+from tierfit.operators.levels import Levels, encode_levels, learn_levels
 
 
 class Scale(NamedTuple):
@@ -43,19 +39,15 @@ def encode_fixed_levels(df: DataFrame, col: str, levels: Iterable[str]) -> DataF
     return df.withColumns({flag.name: ref(col).eqNullSafe(flag.level).cast("int") for flag in flag_terms(col, levels)})
 
 
-def one_hot_drop_first(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
+def one_hot_drop_first(df: DataFrame, col: str, keys: Sequence[str], levels: Levels | None = None) -> DataFrame:
     """Encode a column with one flag for each of its sorted levels but the first, however many levels it has.
 
     The flags are sparse: adds ``n_flags``, and the zero-based ``flag_no`` of the one that is set, which is null
-    for the baseline and for null. ``keys`` tell the rows apart, to spread a frequent level over tasks.
+    for the baseline and for null. ``keys`` tell the rows apart, to spread a frequent level over tasks. Given the
+    ``levels`` of a training table, those are used instead of the column's own, and any other joins the baseline.
     """
-    numbered, n_levels = with_row_number(project(df, [col]).dropna().distinct(), [ref(col)], "_level_no")
-    if n_levels <= MAX_BROADCAST_LEVELS:
-        placed = df.join(F.broadcast(numbered), col, "left")
-    else:
-        placed = lookup_join(df, numbered, [col], "left", keys)
-    flag_no = F.when(F.col("_level_no") > 1, F.col("_level_no") - 2)
-    return project(placed, df.columns, {"n_flags": F.lit(max(n_levels - 1, 0)).cast("bigint"), "flag_no": flag_no})
+    encoded = encode_levels(df, (levels or learn_levels(df, col))._replace(column=col), keys)
+    return project(encoded, [*df.columns, "n_flags", "flag_no"])
 
 
 def one_hot_columns(df: DataFrame, col: str) -> DataFrame:

@@ -23,6 +23,8 @@ _PERFECT_FIT = 1e-10
 
 _STEP_SCHEMA = "step_no int, round_no int, action string, feature string, t_value double, in_final_set boolean"
 _SET_SCHEMA = "feature_set string, features string, n_features int, train_rmse double, test_rmse double, test_r2 double"
+_FOLD_SCHEMA = """feature_set string, fold int, features string, n_held bigint, rmse double,
+    stable_features string, cv_mean double, cv_sd double, chosen boolean"""
 
 
 class Step(NamedTuple):
@@ -133,6 +135,26 @@ def compare_feature_sets(spark: SparkSession, pool: Model, sets: Mapping[str, It
     return report(spark, rows, _SET_SCHEMA)
 
 
+def compare_sets_by_fold(
+    spark: SparkSession, folds: Sequence[Model], sets: Sequence[Mapping[str, Iterable[str]]]
+) -> DataFrame:
+    """Validate ways of choosing features. Each of the ``folds`` has its own ``sets``, chosen without its held-out rows.
+
+    One row per set and fold. ``stable_features`` are those that a set has in every fold, and the set with the lowest
+    mean error is ``chosen``, the first by name on a tie.
+    """
+    names = sorted(sets[0])
+    refits = {name: [with_features(pool, name, own[name]) for pool, own in zip(folds, sets)] for name in names}
+    errors = {name: [model.test_rmse for model in models] for name, models in refits.items()}
+    best, rows = _first_highest({name: -np.mean(own) for name, own in errors.items()}), []
+    for name, models in refits.items():
+        stable = ",".join(sorted(set.intersection(*(set(model.spec.features) for model in models))))
+        overall = stable, np.mean(errors[name]), np.std(errors[name]), name == best
+        for fold, model in enumerate(models):
+            rows.append((name, fold, ",".join(sorted(model.spec.features)), model.test.n, model.test_rmse, *overall))
+    return report(spark, rows, _FOLD_SCHEMA)
+
+
 def _t_on_entry(moments: Moments, fit: Fit, candidates: Sequence[str]) -> dict[str, float]:
     """The t that each candidate would have if added to the fit, from what the fit leaves unexplained."""
     if fit.df_resid < 2:

@@ -64,12 +64,13 @@ _PASSES = {column: f"isfinite({column}::DOUBLE)" for column in NUMERIC_COLUMNS}
     "schooling": "isfinite(schooling) AND schooling > 0",
 }
 _FAILURES = ", ".join(f"IF({_PASSES[column]}, NULL, '{column}')" for column in DATA_COLUMNS)
+IN_TEST_SHARE = "('0x' || left(md5('42|' || record_id), 8))::BIGINT / 4294967296 < 0.2"
 
 WITH_SIDES = f"""
     WITH checked AS (
         SELECT *, concat_ws(',', {_FAILURES}) AS failed_columns,
                CASE WHEN failed_columns <> '' THEN 'rejected'
-                    WHEN ('0x' || left(md5('42|' || record_id), 8))::BIGINT / 4294967296 < 0.2 THEN 'test'
+                    WHEN {IN_TEST_SHARE} THEN 'test'
                     ELSE 'train' END AS side
         FROM country_years
     ),

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierfit.frames import project, report
+from tierfit.frames import project, report, union_all
 from tierfit.functions import numeric
 from tierfit.model import Model, ModelSpec, Term
 from tierfit.operators import evaluation, selection
 from tierfit.operators.inference import coefficient_table
 from tierfit.operators.splits import IS_TRAIN
 from tierfit.operators.training import summarize_designs, train_model, train_models, with_features
-from tierfit.plans.records import RECORD_KEY, split_records
+from tierfit.operators.validation import train_with_folds
+from tierfit.plans.records import RECORD_KEY, checked_once, split_records, with_folds
 from tierfit.presets import BASIC, BASIC_CANDIDATES, CANDIDATES, COARSE, FULL, MINIMAL, coarse_tier
 from tierfit.schema import TARGET
 from tierfit.sources.outputs import Output, Version
@@ -67,6 +69,26 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, out_dir: str | None
         return write_selection_study(version, pool, select_stepwise(pool))
 
 
+def cross_validate_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Choose among the five input sets without the test records, by rerunning the selection study in every fold.
+
+    Publishes the ``comparison``, and each fold's ``stepwise_steps`` and ``vif_drops``.
+    """
+    train = with_folds(checked_once(spark, data_dir, CANDIDATES.sources)).where(IS_TRAIN)
+    folds, sets, steps, drops = train_with_folds(train, [CANDIDATES])[CANDIDATES.name].folds, [], [], []
+    for number, pool in enumerate(folds):
+        chosen, fold = select_stepwise(pool), F.lit(number).alias("fold")
+        pruning = selection.vif_prune(pool.train, sorted(chosen.features))
+        sets.append(_five_sets(chosen, pruning))
+        steps.append(chosen.table(spark).select(fold, "*"))
+        drops.append(pruning.table(spark).select(fold, "*"))
+    comparison = selection.compare_sets_by_fold(spark, folds, sets)
+    changes = {"stepwise_steps": union_all(steps).coalesce(1), "vif_drops": union_all(drops).coalesce(1)}
+    with Output.of_job(spark, "cross_validate_selection", out_dir).publish() as version:
+        version.write_all(comparison=comparison, **changes)
+    return comparison
+
+
 def compare_recipes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare five recipes for the privacy-preserving models, and publish the ``coefficients`` of each.
 
@@ -158,14 +180,17 @@ def write_selection_study(version: Version, pool: Model, chosen: selection.Selec
         vif_drops=pruning.table(spark),
         stepwise_coefficients=coefficient_table(spark, [with_features(pool, "stepwise", chosen.features)]),
     )
-    sets = {
+    return selection.compare_feature_sets(spark, pool, _five_sets(chosen, pruning))
+
+
+def _five_sets(chosen: selection.Selection, pruning: selection.Pruning) -> dict[str, Iterable[str]]:
+    return {
         "all": CANDIDATES.features,
         "stepwise": chosen.features,
         "manual": _candidates_without(*DROPPED_BY_HAND),
         "vif": pruning.kept,
         "vif_regions": [*pruning.kept, *RESTORED_REGIONS],
     }
-    return selection.compare_feature_sets(spark, pool, sets)
 
 
 def _all_candidates(spark: SparkSession, data_dir: str) -> Model:

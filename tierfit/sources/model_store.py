@@ -13,12 +13,16 @@ from pyspark.sql import SparkSession
 from tierfit.model import Model, ModelSpec, Term
 from tierfit.numerics.least_squares import Fit
 from tierfit.numerics.moments import Moments
+from tierfit.operators.absorbed import LevelModel
+from tierfit.operators.levels import Levels
 from tierfit.operators.quantiles import ValueRange
 from tierfit.sources.outputs import Output, Version
 
 _FORMAT = 2
 _MODELS = "models"
 _RANGES = "ranges"
+_LEVELS = "levels"
+_LEVEL_MODELS = "level_models"
 _TRAINED_ON = "trained_on"
 
 
@@ -73,6 +77,47 @@ def ranges_in(version: Version) -> dict[str, ValueRange]:
     return {column: ValueRange(*_numbers(stored).tolist()) for column, stored in version.documents[_RANGES].items()}
 
 
+def save_levels(version: Version, name: str, levels: Levels) -> None:
+    """Add learned levels to a version being published, as the table ``<name>_levels``."""
+    version.write(f"{name}_levels", levels.table)
+    version.documents.setdefault(_LEVELS, {})[name] = {"column": levels.column, "count": levels.count}
+
+
+def levels_in(version: Version, name: str) -> Levels:
+    """The levels saved under a name. They stay on the cluster."""
+    if name not in version.documents.get(_LEVELS, {}):
+        raise ModelStoreError(f"{version.path} holds no levels named {name!r}")
+    return Levels(table=version.read(f"{name}_levels"), **version.documents[_LEVELS][name])
+
+
+def save_level_models(version: Version, models: Iterable[LevelModel]) -> None:
+    """Add the models to a version being published, each with a table of its levels and their coefficients."""
+    stored = version.documents[_LEVEL_MODELS] = {}
+    for model in models:
+        save_levels(version, model.spec.name, model.levels)
+        learned = {name: value for name, value in vars(model).items() if name not in ("spec", "levels")}
+        stored[model.spec.name] = {"definition": _definition(model.spec), **_as_json(learned)}
+
+
+def load_level_models(spark: SparkSession, store_dir: str) -> dict[str, LevelModel]:
+    """The newest stored models with learned levels, by name."""
+    version = Output(spark, store_dir).latest()
+    if version is None or _LEVEL_MODELS not in version.documents:
+        raise ModelStoreError(f"No models with learned levels have been published in {store_dir}")
+    return {
+        name: LevelModel(
+            spec=_defined(name, own["definition"]),
+            levels=levels_in(version, name),
+            baseline=own["baseline"],
+            coefficients={term: float(_numbers(value)) for term, value in own["coefficients"].items()},
+            std_errors={term: float(_numbers(value)) for term, value in own["std_errors"].items()},
+            train_rmse=float(_numbers(own["train_rmse"])),
+            test_rmse=float(_numbers(own["test_rmse"])),
+        )
+        for name, own in version.documents[_LEVEL_MODELS].items()
+    }
+
+
 def _definition(spec: ModelSpec) -> dict:
     return {
         "format": _FORMAT,
@@ -83,13 +128,14 @@ def _definition(spec: ModelSpec) -> dict:
     }
 
 
-def _stored_specs(version: Version) -> list[ModelSpec]:
+def _defined(name: str, definition: dict) -> ModelSpec:
     """The inverse of ``_definition``. Own steps are code, which a store does not hold."""
-    definitions = {name: stored["definition"] for name, stored in version.documents[_MODELS].items()}
-    return [
-        ModelSpec(name, tuple(Term(**term) for term in own["terms"]), own["target"], own["intercept"])
-        for name, own in definitions.items()
-    ]
+    terms = tuple(Term(**term) for term in definition["terms"])
+    return ModelSpec(name, terms, definition["target"], definition["intercept"])
+
+
+def _stored_specs(version: Version) -> list[ModelSpec]:
+    return [_defined(name, stored["definition"]) for name, stored in version.documents[_MODELS].items()]
 
 
 def _encode(model: Model) -> dict:
