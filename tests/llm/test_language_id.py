@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -32,14 +33,14 @@ def test_the_whole_of_a_long_text_counts(filters):
     assert found["lang_pred"][0] == "south" and 0.5 < found["lang_score"][0] < 0.75
 
 
-@pytest.mark.parametrize("max_bytes", [1 << 26, 3000])
-def test_scores_are_the_true_shares_even_when_the_filters_are_crowded(spark, max_bytes):
-    crowded = train_language_filters(frame(spark, TRAINING), max_bytes=max_bytes)
+@pytest.mark.parametrize("cells", [16, 1.5])
+def test_scores_are_the_true_shares_even_when_the_filters_are_crowded(spark, cells):
+    crowded = train_language_filters(frame(spark, TRAINING), cells_per_ngram=cells)
     text = prose("new", 1500) + " " + "".join(random.Random(1).choices("αβγδεζηθικλμνξοπρτυφχψω", k=9000))
     known = {ngram for row in TRAINING if row["lang"] == "north" for ngram in ngrams(row["text"])}
     share = sum(ngram in known for ngram in ngrams(text)) / len(ngrams(text))
 
-    assert crowded.masks.nbytes <= max_bytes and (crowded.false_positive_rates.max() > 0.3) == (max_bytes == 3000)
+    assert (crowded.sliced.false_positive_rates.max() > 0.3) == (cells < 16)
     assert crowded.identify(pa.array([text]))["lang_score"][0] == pytest.approx(share, abs=0.02)
 
 
@@ -67,9 +68,41 @@ def test_rare_ngrams_stay_out_once_the_language_is_covered(spark):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
 
 
-def test_an_overfull_filter_is_refused(spark):
-    with pytest.raises(ValueError, match="raise max_bytes"):
-        train_language_filters(frame(spark, TRAINING), max_bytes=64)
+@pytest.mark.parametrize("max_bytes", [1 << 26, 12_000, 1000])
+def test_whole_and_split_filters_predict_what_exact_sets_of_ngrams_do(spark, max_bytes):
+    langs = list(SYLLABLES)
+    mixed = [f"{prose(-n, 200, langs[n % 3])} {prose(-n, 300 + 50 * n, langs[(n + 1) % 3])}" for n in range(1, 13)]
+    rows = [document(n, text) for n, text in enumerate([*mixed, mixed[0], None, "", "12"])]
+    trained = train_language_filters(frame(spark, TRAINING), min_ratio=0, max_bytes=max_bytes)
+    docs = with_clashing_columns(frame(spark, rows), "row", "document", "lang_score")
+    found = identify_language(docs, trained).orderBy("doc_id").collect()
+
+    exact = {lang: {gram for row in TRAINING if row["lang"] == lang for gram in ngrams(row["text"])} for lang in langs}
+    for row in found[:-3]:
+        shares = {lang: np.mean([gram in exact[lang] for gram in ngrams(row.text)]) for lang in langs}
+        assert row.lang_pred == max(shares, key=shares.get)
+        assert row.lang_score == pytest.approx(shares[row.lang_pred], abs=0.02)
+    assert [(row.lang_pred, row.lang_score) for row in found[-3:]] == [("und", 0)] * 3 and kept_extras(found)
+    assert max_bytes == 1 << 26 or max(len(row.masks) for row in trained.table.collect()) <= max_bytes
+
+
+def test_one_language_of_millions_of_ngrams_beside_many_tiny_ones(spark, large_batches):
+    # Made up for the test: a script of so many letters that hardly any n-gram occurs twice.
+    letters = [chr(0x4E00 + letter) for letter in range(3000)]
+    rows = [document(n, "".join(random.Random(n).choices(letters, k=20_000)), "wide") for n in range(50)]
+    rows += [document(n, chr(0x6000 + n) * 9, f"tiny {n}") for n in range(176)]
+    docs = frame(spark, rows)
+    found = identify_language(docs, train_language_filters(docs, max_bytes=1 << 23)).drop("text").collect()
+    assert len(found) == len(rows) and all(row.lang_pred == row.lang and row.lang_score > 0.99 for row in found)
+
+
+def test_labelled_junk_cannot_vouch_for_itself(spark):
+    # Made up for the test: random letters, enough of them to make most triples more than once.
+    junk = ["".join(random.Random(n).choices("αβγδεζηθικλμνξοπρστυφχψω", k=1500)) for n in range(20)]
+    clean = [document(n, prose(n, 1000)) for n in range(40)] + [document(40, prose(0, 90, "east"), "east")]
+    docs = frame(spark, clean + [document(100 + n, text) for n, text in enumerate(junk + junk[:3])])
+    kept = keep_identified(docs, train_language_filters(docs, corroborate=True))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(41))
 
 
 def test_more_languages_than_a_word_has_bits(spark):

@@ -1,14 +1,15 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-Every language has a Bloom filter of its common n-grams, all of one size and with the same hash functions. They
-are stored transposed: a cell holds one bit per language. The AND of an n-gram's cells is then the mask of all
-languages that have it, at the cost of one lookup. Counting each language's bit over a text's masks, and taking
-out the hits that its filter would give by chance, tells what share of the text the language knows.
+Every language has a Bloom filter of its common n-grams, and one lookup gives the mask of the languages that have an
+n-gram. Counting each language's bit over a text's masks, and taking out the hits that its filter would give by
+chance, tells what share of the text the language knows.
+
+The filters are sized from the counts, so they grow with the corpus. While they are small they go to every task.
+Beyond that they are split by ranges of the hash and stay a table, and the n-grams are shuffled to their range.
 """
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,57 +20,51 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierfit.frames import frozen, report
-from tierfit.llm.relations import with_fields
-from tierfit.llm.texts import in_slices, prefix_sums, python_strings, text_function
+from tierfit.frames import frozen, report, written
+from tierfit.llm.bloom import Letters, SlicedFilters, bits_of, hash_ranges
+from tierfit.llm.relations import shuffle_partitions, with_fields
+from tierfit.llm.texts import in_slices, text_function, xxh64
+from tierfit.numerics.arrays import as_lists, as_matrix, batch_of
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1 << 16
 
-_HASHES = 3
-_CELLS_PER_NGRAM = 16
-# Above this rate, chance hits drown what a filter knows of a short text.
-_MAX_FALSE_POSITIVE_RATE = 0.9
+# A language is only asked to corroborate its n-grams if that leaves this share of its occurrences.
+_WELL_ATTESTED = 0.75
+# A text with fewer of the longest n-grams than this is too short to be judged by them alone.
+_MIN_LONG_NGRAMS = 50
 _COUNTS_AT_ONCE = 1 << 20
-_NGRAMS_AT_ONCE = 1 << 15
-# An odd multiplier that spreads its input over all 64 bits.
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
+_VERDICT = "lang_pred string, lang_score double, long_ngram_score double"
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Trained filters. Bit ``j`` of ``masks[plane, cell]`` belongs to ``languages[8 * plane + j]``.
-
-    Languages are in order of how much text they were trained on, most first.
-    """
+    """Trained filters that fit a task. Languages are in order of how much text they were trained on, most first."""
 
     languages: tuple[str, ...]
     orders: tuple[int, ...]
-    masks: np.ndarray
-    false_positive_rates: np.ndarray
+    sliced: SlicedFilters
 
     def identify(self, texts: pa.Array) -> dict:
-        """The best language of each text, and the corrected share of the text's n-grams that it has."""
-        if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "lang_score": np.zeros(len(texts))}
-        codes, owners, has_letter = _normalized(texts)
-        hits, totals = np.zeros((len(texts), 8 * len(self.masks))), np.zeros(len(texts))
-        for ngrams, rows in _ngrams(codes, owners, self.orders):
-            cells, held = _cells(ngrams, self.masks.shape[1]), slice(rows[0], rows[-1] + 1)
-            first_bin = (rows - held.start) * 256
-            for plane, masks in enumerate(self.masks):
-                found = np.bitwise_and.reduce(masks[cells])
-                tally = np.bincount(first_bin + found, minlength=first_bin[-1] + 256).reshape(-1, 256)
-                hits[held, 8 * plane : 8 * plane + 8] += tally @ _BITS_OF_BYTE
-            totals[held] += tally.sum(axis=1)
-
-        shares, chance = hits[:, : len(self.languages)] / np.maximum(totals, 1)[:, None], self.false_positive_rates
-        corrected = np.clip((shares - chance) / np.maximum(1 - chance, 1e-12), 0, 1)
-        return {
-            "lang_pred": np.where(has_letter, np.array(self.languages, object)[corrected.argmax(axis=1)], UNDETERMINED),
-            "lang_score": np.where(has_letter, corrected.max(axis=1), 0.0),
-        }
+        """The columns of ``identify_language`` for some texts."""
+        letters = Letters.of(texts)
+        known = np.zeros((len(texts), len(self.orders), 1 + 8 * len(self.sliced.cells)))
+        for at, order in enumerate(self.orders if self.languages else ()):
+            for ngrams, rows in letters.ngrams(order):
+                known[rows[0] : rows[-1] + 1, at] += self.sliced.known(ngrams, rows - rows[0])
+        return _verdict(self.languages, known, letters.has_letter)
+
+
+@dataclass(frozen=True)
+class SplitLanguageFilters:
+    """Trained filters as a ``table`` with the ``masks`` of each of ``n_ranges`` ranges of the hash."""
+
+    languages: tuple[str, ...]
+    orders: tuple[int, ...]
+    cells: np.ndarray
+    n_ranges: int
+    table: DataFrame
 
 
 def train_language_filters(
@@ -79,7 +74,9 @@ def train_language_filters(
     min_ratio: float = 0.2,
     max_bytes: int = 1 << 26,
     min_coverage: float = 0.99,
-) -> LanguageFilters:
+    cells_per_ngram: float = 16,
+    corroborate: bool = False,
+) -> LanguageFilters | SplitLanguageFilters:
     """Build a filter for each ``lang`` from the n-grams of all its whole texts. Rows with a null are skipped.
 
     A language's n-grams enter its filter from the most common down, until they cover ``min_coverage`` of its
@@ -87,69 +84,151 @@ def train_language_filters(
     ``min_share`` of them. The rest are taken for typos. An n-gram's share must also be ``min_ratio`` of the
     highest that it has in a language that admits it, which keeps quoted foreign text out.
 
-    The filters never take more than ``max_bytes`` together. If that crowds them, their false-positive rates
-    rise and are corrected for. A filter that is too full to recognise its language is an error.
+    With ``corroborate``, an n-gram must also occur in two different texts. Each training text is then judged as if
+    it had been held out, so labelled junk cannot vouch for itself. A language that has too little text for most of
+    its n-grams to recur is exempt, because there a new text looks like junk too.
+
+    No task holds more than ``max_bytes`` of filters. Larger ones are split, which changes the cost but not their size.
     """
+    spark, orders = docs.sparkSession, tuple(sorted(orders))
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
-    partial_counts = labelled.mapInArrow(partial(_count_ngrams, orders=orders), "lang string, ngram bigint, n bigint")
-    counts = frozen(partial_counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
-    sizes = _language_sizes(counts, min_share, min_coverage).take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has over {MAX_LANGUAGES} values, which is more than there are languages")
-    sizes.sort(key=lambda size: (-size.total, size.lang))
-    languages, numbered = tuple(size.lang for size in sizes), ((bit, *size[:3]) for bit, size in enumerate(sizes))
-
-    totals = F.broadcast(report(docs.sparkSession, numbered, "bit bigint, lang string, total bigint, min_n bigint"))
-    share = F.col("n") / F.col("total")
-    common = counts.join(totals, "lang").where(F.col("n") >= F.col("min_n"))
+    count = partial(_count_ngrams, orders=orders, with_witness=corroborate)
+    partial_counts = labelled.mapInArrow(count, "lang string, ngram bigint, n bigint, witness int")
+    is_lone = ((F.min("witness") == F.max("witness")) & (F.min("witness") != 0)).alias("is_lone")
+    counts = frozen(partial_counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n"), is_lone))
+    sizes = sorted(_language_sizes(counts, min_share, min_coverage).collect(), key=lambda own: (-own.total, own.lang))
+    languages, numbered = tuple(size.lang for size in sizes), ((bit, *size[:4]) for bit, size in enumerate(sizes))
+
+    totals = report(spark, numbered, "bit bigint, lang string, total bigint, min_n bigint, is_sparse boolean")
+    share, is_attested = F.col("n") / F.col("total"), F.col("is_sparse") | ~F.col("is_lone")
+    common = counts.join(F.broadcast(totals), "lang").where((F.col("n") >= F.col("min_n")) & is_attested)
     ranked = common.select("bit", "ngram", (share / F.max(share).over(Window.partitionBy("ngram"))).alias("ratio"))
 
-    planes = -(-len(sizes) // 8)
-    entries = max((max(size.admitted, min(size.kinds, 1 / min_share)) for size in sizes), default=1)
-    n_cells = max(1, min(int(entries * _CELLS_PER_NGRAM), max_bytes // max(planes, 1)))
-    set_bits = partial(_set_bits, n_cells=n_cells)
-    bits = ranked.where(F.col("ratio") >= min_ratio).mapInArrow(set_bits, "word bigint, bits bigint")
-    bits = bits.groupBy("word").agg(F.bit_or("bits")).toArrow()
-
-    words = np.zeros(-(-planes * n_cells // 8), "<i8")
-    words[bits[0].to_numpy()] = bits[1].to_numpy()
-    masks = words.view(np.uint8)[: planes * n_cells].reshape(planes, n_cells)
-    filled = np.ravel([np.bincount(plane, minlength=256) @ _BITS_OF_BYTE for plane in masks]) / n_cells
-    rates = filled[: len(languages)] ** _HASHES
-    if rates.max(initial=0) > _MAX_FALSE_POSITIVE_RATE:
-        raise ValueError(f"The n-grams of {languages[rates.argmax()]!r} overfill its filter; raise max_bytes")
-    return LanguageFilters(languages, tuple(orders), masks, rates)
-
-
-def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
+    entries = [max(size.admitted, min(size.kinds, 1 / min_share)) for size in sizes]
+    wanted = cells_per_ngram * np.array([max(entries[first : first + 8]) for first in range(0, len(sizes), 8)])
+    n_ranges = max(1, int(np.ceil(wanted.sum() / max_bytes)))
+    cells = np.maximum(wanted // n_ranges, 1).astype(np.int64)
+    set_bits = partial(_set_bits, cells=cells, n_ranges=n_ranges)
+    bits = ranked.where(F.col("ratio") >= min_ratio).mapInArrow(set_bits, "range bigint, word bigint, bits bigint")
+    words = bits.groupBy("range", "word").agg(F.bit_or("bits").alias("bits")).groupBy("range")
+    table = words.applyInArrow(lambda own: _as_masks(own, cells.sum()), "range bigint, masks binary")
+    if n_ranges > 1:
+        return SplitLanguageFilters(languages, orders, cells, n_ranges, frozen(table))
+    (masks,) = table.toArrow()["masks"].to_pylist() or [bytes(int(cells.sum()))]
+    return LanguageFilters(languages, orders, SlicedFilters(cells, np.frombuffer(masks, np.uint8)))
+
+
+def identify_language(docs: DataFrame, filters: LanguageFilters | SplitLanguageFilters) -> DataFrame:
     """Add ``lang_pred`` and ``lang_score``, the share from 0 to 1 of the whole text's n-grams that it knows.
 
+    ``long_ngram_score`` is that share among the longest n-grams alone, and null for a text of a few words.
+
     Only ``text`` is read, so repeated rows agree. A null text or one without a letter is ``und`` with score
     0, as is every text if the filters were trained on nothing. A tie goes to the language with more training
-    text, then to the first by name. Other columns pass through, unless they have those two names, and an empty
+    text, then to the first by name. Other columns pass through, unless they have those three names, and an empty
     table stays empty.
     """
-    return with_fields(docs, text_function(filters.identify, "lang_pred string, lang_score double")(F.col("text")))
+    if isinstance(filters, SplitLanguageFilters):
+        return _identify_by_ranges(docs, filters)
+    return with_fields(docs, text_function(filters.identify, _VERDICT)(F.col("text")))
 
 
-def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.25) -> DataFrame:
+def keep_identified(
+    docs: DataFrame,
+    filters: LanguageFilters | SplitLanguageFilters,
+    min_score: float = 0.25,
+    min_long_score: float = 0.1,
+) -> DataFrame:
     """The rows of ``identify_language`` that some language knows to at least ``min_score``.
 
-    Filters that were trained on nothing can judge nothing, so then only the texts without a letter go.
+    Random letters soon make every short n-gram, so ``min_long_score`` of the longest must be known too. Filters
+    that were trained on nothing can judge nothing, so then only the texts without a letter go.
     """
     identified = identify_language(docs, filters)
     if not filters.languages:
         return identified.where(F.col("text").rlike(r"\p{L}"))
-    return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score))
+    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score)
+    return identified.where(is_known & F.coalesce(F.col("long_ngram_score") >= min_long_score, F.lit(True)))
+
+
+def _verdict(languages: Sequence[str], known: np.ndarray, has_letter: np.ndarray) -> dict:
+    """The columns for texts whose ``SlicedFilters.known`` are given for each order, the longest last."""
+    is_judged, overall, longest = has_letter & bool(languages), known.sum(axis=1), known[:, -1]
+    shares, long_shares = (np.clip(own / np.maximum(own[:, :1], 1), 0, 1) for own in (overall, longest))
+    best = 1 + shares[:, 1 : 1 + len(languages)].argmax(axis=1) if languages else 0
+    chosen = np.arange(len(known)), best * is_judged
+    return {
+        "lang_pred": np.array([UNDETERMINED, *languages], object)[chosen[1]],
+        "lang_score": shares[chosen] * is_judged,
+        "long_ngram_score": pa.array(long_shares[chosen] * is_judged, mask=longest[:, 0] < _MIN_LONG_NGRAMS),
+    }
+
+
+def _identify_by_ranges(docs: DataFrame, filters: SplitLanguageFilters) -> DataFrame:
+    """Shuffle each text's n-grams to the ranges of the filters, add up what those know, and join it back."""
+    languages, orders, cells, n_ranges = filters.languages, filters.orders, filters.cells, filters.n_ranges
+    boxed = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    rows, width = written(boxed, "unidentified"), len(orders) * (1 + 8 * len(cells))
+    deal = partial(_ngrams_by_range, orders=orders, n_ranges=n_ranges)
+    schema = "row bigint, order_no bigint, range bigint, ngrams array<bigint>"
+
+    # Each range is copied to enough lanes to keep all partitions busy, and comes first in each.
+    lanes = max(1, shuffle_partitions(docs) // n_ranges)
+    copies = filters.table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    asked = rows.select("row", "document.text").mapInArrow(deal, schema)
+    asked = asked.withColumn("lane", F.pmod(F.hash("row"), lanes))
+    together = copies.unionByName(asked, allowMissingColumns=True).repartition("range", "lane")
+    look_up = partial(_look_up, cells=cells, n_orders=len(orders))
+    found = together.sortWithinPartitions("range", "row").mapInArrow(look_up, "row bigint, known array<double>")
+
+    zeros = F.array_repeat(F.lit(0.0), width)
+    total = F.aggregate(F.collect_list("known"), zeros, lambda sums, own: F.zip_with(sums, own, lambda a, b: a + b))
+    joined = rows.join(found.groupBy("row").agg(total.alias("known")), "row", "left")
+
+    def decide(texts: pa.Array, known: pa.Array) -> dict:
+        by_order = as_matrix(known, width).reshape(len(texts), len(orders), -1)
+        # The order of the sums must not break a tie.
+        return _verdict(languages, by_order.round(6), Letters.of(texts).has_letter)
+
+    verdict = text_function(decide, _VERDICT)(F.col("document.text"), F.coalesce("known", zeros)).alias("verdict")
+    names = [field.split()[0] for field in _VERDICT.split(",")]
+    return joined.select(F.col("document").dropFields(*names).alias("rest"), verdict).select("rest.*", "verdict.*")
+
+
+def _ngrams_by_range(batches: _Batches, orders: Sequence[int], n_ranges: int) -> _Batches:
+    for docs in in_slices(batches):
+        letters = Letters.of(docs["text"])
+        for order_no, order in enumerate(orders):
+            for ngrams, owners in letters.ngrams(order):
+                keys = {"row": docs["row"].to_numpy()[owners], "order_no": order_no}
+                listed = batch_of(**keys, range=hash_ranges(ngrams, n_ranges), ngrams=ngrams.view(np.int64))
+                grouped = pa.table(listed).group_by([*keys, "range"], use_threads=False).aggregate([("ngrams", "list")])
+                yield from grouped.rename_columns(listed.column_names).to_batches()
+
+
+def _look_up(batches: _Batches, cells: np.ndarray, n_orders: int) -> _Batches:
+    """What the filters know of each list of n-grams. A range's masks precede its lists, unless it has none."""
+    current, empty = None, SlicedFilters(cells, np.zeros(cells.sum(), np.uint8))
+    for batch in batches:
+        for number in batch["range"].unique():
+            own = batch.filter(pc.equal(batch["range"], number))
+            if number != current:
+                current, masks = number, own["masks"][0].as_py()
+                sliced = SlicedFilters(cells, np.frombuffer(masks, np.uint8)) if masks else empty
+            if len(asked := own.filter(own["row"].is_valid())):
+                ngrams, lists = asked["ngrams"].flatten().to_numpy(), asked["ngrams"].value_parent_indices().to_numpy()
+                known = np.zeros((len(asked), n_orders, 1 + 8 * len(cells)))
+                known[np.arange(len(asked)), asked["order_no"]] = sliced.known(ngrams.view(np.uint64), lists)
+                yield pa.record_batch({"row": asked["row"], "known": as_lists(known.reshape(len(asked), -1))})
 
 
 def _language_sizes(counts: DataFrame, min_share: float, min_coverage: float) -> DataFrame:
-    """Per ``lang``: its ``total`` occurrences, the count ``min_n`` that admits an n-gram, and how many of its
-    ``kinds`` of n-grams are ``admitted``.
+    """Per ``lang``: its ``total`` occurrences, the count ``min_n`` that admits an n-gram, whether it ``is_sparse``,
+    and how many of its ``kinds`` of n-grams are ``admitted``.
 
     The windows run over a language's distinct counts, of which there are fewer than ``sqrt(2 * total)``.
     """
-    levels = counts.groupBy("lang", "n").agg(F.count("*").alias("kinds"))
+    levels = counts.groupBy("lang", "n").agg(F.count("*").alias("kinds"), F.count_if("is_lone").alias("lone_kinds"))
     language, occurrences = Window.partitionBy("lang"), F.col("n") * F.col("kinds")
     total = F.sum(occurrences).over(language)
     more_common = F.sum(occurrences).over(language.orderBy(F.desc("n"))) - occurrences
@@ -157,78 +236,51 @@ def _language_sizes(counts: DataFrame, min_share: float, min_coverage: float) ->
     return marked.groupBy("lang").agg(
         F.sum(occurrences).alias("total"),
         F.min(F.when(F.col("enters"), F.col("n"))).alias("min_n"),
+        (F.sum(F.col("n") * F.col("lone_kinds")) > (1 - _WELL_ATTESTED) * F.sum(occurrences)).alias("is_sparse"),
         F.sum("kinds").alias("kinds"),
         F.sum(F.when(F.col("enters"), F.col("kinds")).otherwise(0)).alias("admitted"),
     )
 
 
-def _normalized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' code points in lower case, the text that each is in, and whether each text has a letter.
+def _count_ngrams(batches: _Batches, orders: Sequence[int], with_witness: bool) -> _Batches:
+    """Counts by language and n-gram. If wanted, ``witness`` is a hash of the only text that has it; otherwise 0."""
 
-    Each run of anything but letters and their marks becomes a single 0, which also surrounds every text.
-    """
-    padded = [f" {text} " for text in python_strings(texts)]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.intp)
-    starts = prefix_sums(np.fromiter(map(len, padded), np.int64))[:-1]
-
-    seen = np.bincount(codes)
-    folded, is_letter = np.zeros(len(seen), np.uint32), np.zeros(len(seen), bool)
-    for code in np.flatnonzero(seen).tolist():
-        if (kind := unicodedata.category(chr(code))[0]) in "LM":
-            folded[code], is_letter[code] = ord(chr(code).lower()[0]), kind == "L"
-    has_letter, codes = np.logical_or.reduceat(is_letter[codes], starts), folded[codes]
-
-    kept = codes != 0
-    kept[1:] |= codes[:-1] != 0
-    kept[starts] = True
-    lengths = np.add.reduceat(kept, starts, dtype=np.int32)
-    return codes[kept], np.repeat(np.arange(len(texts), dtype=np.int32), lengths), has_letter
-
-
-def _ngrams(codes: np.ndarray, owners: np.ndarray, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The hashes of all n-grams that lie within one text, with that text's number, in non-empty blocks."""
-    for order in orders:
-        for start in range(0, len(codes) - order + 1, _NGRAMS_AT_ONCE):
-            stop = min(start + _NGRAMS_AT_ONCE, len(codes) - order + 1)
-            hashes = np.full(stop - start, order << 32, np.uint64)
-            for shift in range(order):
-                hashes ^= codes[start + shift : stop + shift]
-                hashes *= _MIX
-            hashes ^= hashes >> 32
-            hashes *= _MIX
-            inside = owners[start:stop] == owners[start + order - 1 : stop + order - 1]
-            if inside.any():
-                yield hashes[inside], owners[start:stop][inside]
-
-
-def _cells(ngrams: np.ndarray, n_cells: int) -> np.ndarray:
-    """A row of cells for each hash function, made from the two halves of the n-grams' hashes."""
-    high, low = (ngrams >> 32).astype(np.uint32), ngrams.astype(np.uint32)
-    return (high + np.arange(_HASHES, dtype=np.uint32)[:, None] * low).astype(np.int64) * n_cells >> 32
-
-
-def _count_ngrams(batches: Iterator[pa.RecordBatch], orders: Sequence[int]) -> Iterator[pa.RecordBatch]:
-    def summed(parts: list[pa.Table]) -> list[pa.RecordBatch]:
-        totals = pa.concat_tables(parts).group_by(["lang", "ngram"], use_threads=False).aggregate([("n", "sum")])
-        return totals.rename_columns({"n_sum": "n"}).to_batches()
+    def summed(parts: list[pa.Table], *keys: str) -> pa.Table:
+        totals = pa.concat_tables(parts).group_by(keys, use_threads=False)
+        totals = totals.aggregate([("n", "sum"), ("witness", "min"), ("witness", "max")])
+        low, high = totals["witness_min"].to_numpy(), totals["witness_max"].to_numpy()
+        return pa.table({key: totals[key] for key in keys} | {"n": totals["n_sum"], "witness": low * (low == high)})
+
+    def counted(texts: pa.Array) -> pa.Table:
+        letters, nothing = Letters.of(texts), (np.empty(0, np.uint64), np.empty(0, np.int32))
+        ngrams, owners = map(np.concatenate, zip(nothing, *(block for n in orders for block in letters.ngrams(n))))
+        if with_witness:
+            witness = (xxh64(texts, 0).astype(np.int32) | 1)[owners]
+            return summed([pa.table(batch_of(ngram=ngrams.view(np.int64), n=1, witness=witness))], "ngram")
+        distinct, counts = pa.array(ngrams.view(np.int64)).value_counts().flatten()
+        return pa.table({"ngram": distinct, "n": counts, "witness": np.zeros(len(counts), np.int32)})
 
     held = []
     for docs in in_slices(batches):
         for lang in docs["lang"].unique():
-            codes, owners, _ = _normalized(docs["text"].filter(pc.equal(docs["lang"], lang)))
-            blocks = [ngrams.view(np.int64) for ngrams, _ in _ngrams(codes, owners, orders)]
-            ngrams, counts = pa.chunked_array(blocks, pa.int64()).value_counts().flatten()
-            held.append(pa.table({"lang": pa.repeat(lang, len(ngrams)), "ngram": ngrams, "n": counts}))
+            own = counted(docs["text"].filter(pc.equal(docs["lang"], lang)))
+            held.append(own.add_column(0, "lang", pa.repeat(lang, len(own))))
         if sum(map(len, held)) >= _COUNTS_AT_ONCE:
-            yield from summed(held)
+            yield from summed(held, "lang", "ngram").to_batches()
             held = []
     if held:
-        yield from summed(held)
+        yield from summed(held, "lang", "ngram").to_batches()
 
 
-def _set_bits(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[pa.RecordBatch]:
-    """The bits that the languages' n-grams set, by the 64-bit word of the masks that holds each."""
+def _set_bits(batches: _Batches, cells: np.ndarray, n_ranges: int) -> _Batches:
+    """The bits that the languages' n-grams set, by their range and the 64-bit word of its masks that holds each."""
     for batch in batches:
-        lang, cells = batch["bit"].to_numpy(), _cells(batch["ngram"].to_numpy().view(np.uint64), n_cells)
-        bit = np.ravel((lang // 8 * n_cells + cells) * 8 + lang % 8)
-        yield pa.record_batch({"word": bit // 64, "bits": np.int64(1) << bit % 64})
+        ngrams = batch["ngram"].to_numpy().view(np.uint64)
+        bit = bits_of(ngrams, batch["bit"].to_numpy(), cells)
+        yield batch_of(range=hash_ranges(ngrams, n_ranges), word=bit // 64, bits=np.int64(1) << bit % 64)
+
+
+def _as_masks(words: pa.Table, size: int) -> pa.Table:
+    filled = np.zeros(-(-size // 8), "<i8")
+    filled[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return pa.table({"range": words["range"][:1], "masks": [filled.tobytes()[:size]]})
