@@ -28,12 +28,13 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that name theirs, and drop the texts that are in none of them.
 
+    Each text is judged by the n-grams of the other texts, so junk goes even if it names a language.
     Null texts and texts without a letter go. A document with a null ``lang`` stays if its text is recognised.
     If no document names a language, there is nothing to judge by and all other texts stay. Repeated rows
     share their fate.
     """
     docs = _documents(docs)
-    return _documents(keep_identified(docs, train_language_filters(docs)))
+    return _documents(keep_identified(docs, train_language_filters(docs, corroborate=True)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +62,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, and leave out what the largest hold beyond their target share.
 
     Documents without a source are one source. A null or empty text takes no room, and repeated rows each take theirs.
+    Of two blocks that are due together, that of the larger source comes first.
     """
     docs = _documents(docs)
     return mixed_documents(docs, damped_mixture(docs))
@@ -70,6 +72,7 @@ def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Tokenize, and give each sequence its place in a batch of like lengths, in the order of the mixture.
 
     A long text makes several sequences, a null or empty one is a single token, and repeated rows are all packed.
+    Of equally good bucket lengths the shorter are chosen.
     """
     tokenizer = BytePairTokenizer.load()
     return pack_by_length(docs, tokenizer, end_token=tokenizer.end_token, keep_order=True)
