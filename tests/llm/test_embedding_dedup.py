@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tests.llm.brute_force import components
 from tests.llm.corpora import with_clashing_columns
 from tests.support.frames import table
-from tierfit.llm import embedding_dedup as module
+from tests.support.traffic import watching
 from tierfit.llm.cover_tree import CoverTree, angles, linked_nodes, unit_vectors
+from tierfit.llm.crowns import count_sides, crown_meetings
 from tierfit.llm.embedding_dedup import embedding_near_duplicates
+from tierfit.llm.vector_blocks import build_blocks
 
 
 def clustered(seed, n, dimensions):
@@ -73,19 +75,33 @@ def test_copies_that_differ_in_the_sign_of_a_zero_all_get_their_links(spark, kin
     assert [row[1:3] for row in embedding_near_duplicates(vectors).collect()] == [(2, 0)] * 3
 
 
-def test_cells_that_are_far_apart_are_not_compared(spark):
-    vectors = np.eye(16).repeat(20, axis=0) + np.random.default_rng(0).normal(0, 0.02, (320, 16))
-    points = vectors_frame(spark, range(320), list(vectors)).withColumnRenamed("vec_id", "node")
-    points = points.withColumns({"copies": F.lit(1).cast("bigint"), "digest": F.xxhash64("embedding")})
-    blocks, cells = module._index(points, 0.95, block_values=400, max_cells=16)
-    assert module._sent_to_shelves(blocks, cells).count() == blocks.count() == 16
+def test_subtrees_that_are_far_apart_or_wholly_linked_are_never_shipped(spark):
+    vectors = np.eye(16).repeat([20] * 15 + [300], axis=0) + np.random.default_rng(0).normal(0, 0.01, (600, 16))
+    given_vectors = vectors_frame(spark, range(600), list(vectors))
+    points = given_vectors.selectExpr("vec_id AS node", "embedding", "1L AS copies", "xxhash64(embedding) AS digest")
+    meetings = crown_meetings(build_blocks(points, 400, 1024), 0.95, 400).collect()
+    assert meetings and all(meeting.near for meeting in meetings)
+
+    expected = [(n, 19, n // 20 * 20) if n < 300 else (n, 299, 300) for n in range(600)]
+    assert sorted(row[:3] for row in embedding_near_duplicates(given_vectors, block_values=400).collect()) == expected
+
+
+def test_four_times_the_clustered_vectors_shuffle_about_four_times_the_bytes(spark, large_batches):
+    def bytes_shuffled(n):
+        random = np.random.default_rng(n)
+        vectors = random.normal(size=(n // 200, 64)).repeat(200, axis=0) + random.normal(0, 0.22, (n, 64))
+        given_vectors = vectors_frame(spark, range(n), list(vectors))
+        with watching(spark) as traffic:
+            (n_links,) = embedding_near_duplicates(given_vectors, block_values=1 << 16).agg(F.sum("n_links")).first()
+        clusters = unit_vectors(vectors).reshape(-1, 200, 64)
+        assert n_links == np.count_nonzero(clusters @ clusters.mT >= 0.95) - n
+        return traffic.bytes_shuffled
+
+    assert bytes_shuffled(48_000) < 4.6 * bytes_shuffled(12_000)
 
 
 def test_where_nothing_is_pruned_a_block_is_copied_per_shelf_and_not_per_block(spark):
-    blocks = spark.range(320).selectExpr("int(id div 10) AS cell", "id AS block_no", "x'00' AS block")
-    copies = module._sent_to_shelves(blocks, module._Cells(np.full(32, 10), np.ones((32, 32), bool)))
-    sizes = [row["count"] for row in copies.groupBy("low_shelf", "high_shelf").count().collect()]
-    assert (sum(sizes), max(sizes)) == (320 * 20, 32)
+    assert [count_sides(spark.range(1), n_blocks) for n_blocks in (0, 3, 100, 320)] == [1, 3, 8, 20]
 
 
 def test_unusable_vectors_other_lengths_repeated_rows_and_missing_ids(spark):

@@ -89,6 +89,20 @@ class CoverTree:
         before = prefix_sums(amounts[self.order])
         return before[self.stop] - before[self.first]
 
+    def crown(self, points: np.ndarray, widest: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The highest nodes whose points lie within ``widest`` of their mean direction, with that and their radius."""
+        found, level = [], np.zeros(1, np.int64)
+        while len(level):
+            sizes, members = self.sizes(level), points[self.members(level)]
+            starts = prefix_sums(sizes)[:-1]
+            sums = np.add.reduceat(members, starts)
+            centres = unit_vectors(np.where(sums.any(axis=1, keepdims=True), sums, members[starts]))
+            radii = angles(np.minimum.reduceat(np.vecdot(members, np.repeat(centres, sizes, axis=0)), starts))
+            fits = (radii <= widest) | (sizes == 1)
+            found.append((level[fits], centres[fits], radii[fits]))
+            level = self.below(level[~fits])
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
     def below(self, nodes: np.ndarray) -> np.ndarray:
         """The next level of the nodes: their children, with a leaf standing for itself."""
         counts = self.children[nodes + 1] - self.children[nodes]

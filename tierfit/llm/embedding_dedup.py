@@ -1,10 +1,9 @@
 """Exact near-duplicate embeddings by dual traversal of cover trees.
 
-The top level of the tree is spread over the cluster: every distinct vector goes to the nearest of some
-well-separated centres, and two of these *cells* are compared only if their covering radii let them hold a
-close pair. A cell is cut into blocks of bounded size, each with a cover tree of its own. A few blocks in a row
-form a *shelf*, and a task traverses the remaining pairs of blocks between two shelves. Pairs of vectors are
-never listed: a task returns each vector's number of neighbours, and just enough links to connect them.
+Distinct vectors are gathered into blocks of neighbours, each with a cover tree of its own. The upper levels of all
+trees are traversed first, without the vectors, as ``crowns`` describes. Only the subtrees that survive are shipped.
+A few blocks form a *shelf*, and a task traverses the remaining pairs of subtrees between two shelves. Pairs of
+vectors are never listed: a task returns each vector's number of neighbours, and just enough links to connect them.
 
 The bounds prune well where the vectors form clusters. Where they are spread evenly over many dimensions, no
 exact search can prune much, and the work approaches a blocked product of all vectors with each other.
@@ -12,28 +11,21 @@ exact search can prune much, and the work approaches a blocked product of all ve
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import product
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.frames import frozen, report
+from tierfit.frames import frozen
 from tierfit.llm.components import LINKS_AT_ONCE, connected_components, smallest_reachable
-from tierfit.llm.cover_tree import SLACK, CoverTree, angles, linked_nodes, unit_vectors
-from tierfit.llm.relations import shuffle_partitions, spread_join, whole_numbers
-from tierfit.llm.texts import prefix_sums
+from tierfit.llm.cover_tree import linked_nodes, unit_vectors
+from tierfit.llm.crowns import count_sides, crown_meetings
+from tierfit.llm.relations import spread_join
+from tierfit.llm.vector_blocks import Block, build_blocks
 
-_SAMPLE_PER_CELL = 8
-_MAX_BLOCKS_PER_SHELF = 16
-_TASKS_PER_PARTITION = 4
 _NEIGHBOURS = ("node", "digest", "near", "root")
 
 
@@ -45,7 +37,7 @@ def embedding_near_duplicates(
     Rows link when the cosine of their ``embedding``, in double precision, is at least ``threshold``.
     ``n_links`` counts a row's direct links, ``component_id`` is the smallest id that links lead to, and
     ``kept`` marks that id. No link is missed. ``block_values``, about how many numbers a block holds, and
-    ``max_cells`` change the cost only. Centres are picked from a sample of at most ``8 * max_cells`` vectors.
+    ``max_cells``, into about how many parts a crowded cell is divided, change the cost only.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     neither do vectors of different lengths. Repeated rows link with each other and each get their row. A row
@@ -63,10 +55,7 @@ def embedding_near_duplicates(
     # Copies collapse here, on the map side, into one point that weighs as much as all of them.
     copies = F.min("vec_id").cast("bigint").alias("node"), F.count("*").alias("copies")
     points = frozen(rows.dropna().groupBy("embedding").agg(*copies).withColumn("digest", F.xxhash64(embedding)))
-    blocks, cells = _index(points, threshold, block_values, max_cells)
-    by_shelves = _sent_to_shelves(blocks, cells).groupBy("low_shelf", "high_shelf")
-    schema = ", ".join(f"{name} bigint" for name in _NEIGHBOURS)
-    found = frozen(by_shelves.applyInArrow(lambda held: _traverse(held, cells.may_touch, threshold), schema))
+    found = frozen(_all_neighbours(frozen(build_blocks(points, block_values, max_cells)), threshold, block_values))
 
     roots = connected_components(found.where(F.col("node") != F.col("root")))
     near = found.groupBy("node", "digest").agg(F.sum("near").alias("near"))
@@ -85,132 +74,59 @@ def embedding_near_duplicates(
     )
 
 
-@dataclass(frozen=True)
-class _Block:
-    """Distinct vectors of one length with their tree. ``node`` and ``digest`` identify each."""
+def _all_neighbours(blocks: DataFrame, threshold: float, block_values: int) -> DataFrame:
+    """The ``_neighbours`` within each block, those that the crowns settle, and those of the subtrees that must meet."""
+    meetings, n_shelves = frozen(crown_meetings(blocks, threshold, block_values)), count_sides(blocks, blocks.count())
+    schema, shelf = ", ".join(f"{name} bigint" for name in _NEIGHBOURS), F.pmod("block_id", F.lit(n_shelves))
 
-    node: np.ndarray
-    digest: np.ndarray
-    copies: np.ndarray
-    vectors: np.ndarray
-    tree: CoverTree
+    def by_block(rows: DataFrame, how: str) -> DataFrame:
+        listed = F.collect_list(F.struct(*rows.drop("block_id").columns)).alias("listed")
+        return blocks.join(rows.groupBy("block_id").agg(listed), "block_id", how)
 
-    def to_bytes(self) -> bytes:
-        file = io.BytesIO()
-        np.savez(file, self.node, self.digest, self.copies, self.vectors, *vars(self.tree).values())
-        return file.getvalue()
+    settled = meetings.where("near > 0").groupBy("block_id", "subtree", "root").agg(F.sum("near").alias("near"))
+    in_place = by_block(settled, "left").mapInArrow(lambda batches: _in_place(batches, threshold), schema)
 
-    @classmethod
-    def from_bytes(cls, data: bytes) -> _Block:
-        node, digest, copies, vectors, *tree = np.load(io.BytesIO(data)).values()
-        return cls(node, digest, copies, vectors, CoverTree(*tree))
+    by_shelf = meetings.where("near = 0").groupBy("block_id", F.pmod("other", F.lit(n_shelves)).alias("opposite"))
+    wanted = by_shelf.agg(F.collect_set("other").alias("others"), F.collect_set("subtree").alias("subtrees"))
+    parcels = "opposite bigint, others array<bigint>, block_id bigint, block binary"
+    shipped = by_block(wanted, "inner").mapInArrow(_ship, parcels)
+    by_shelves = shipped.groupBy(F.least(shelf, "opposite"), F.greatest(shelf, "opposite"))
+    return in_place.union(by_shelves.applyInArrow(lambda held: _traverse(held, threshold), schema))
 
 
-class _Cells(NamedTuple):
-    """Each cell's number of blocks, and for any two cells whether their bounds allow a close pair."""
+def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block, list[dict]]]:
+    for block_id, data, listed in (row.values() for batch in batches for row in batch.to_pylist()):
+        yield block_id, Block.from_bytes(data), listed or []
 
-    blocks: np.ndarray
-    may_touch: np.ndarray
 
+def _in_place(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    for _, block, settled in _each_block(batches):
+        yield _neighbours([block], threshold)
+        if settled:
+            subtrees, roots, near = np.transpose([list(own.values()) for own in settled])
+            rows, sizes = block.tree.members(subtrees), block.tree.sizes(subtrees)
+            found = [block.node[rows], block.digest[rows], np.repeat(near, sizes), np.repeat(roots, sizes)]
+            yield pa.record_batch(found, list(_NEIGHBOURS))
 
-def _index(points: DataFrame, threshold: float, block_values: int, max_cells: int) -> tuple[DataFrame, _Cells]:
-    """Every ``block`` with its ``cell`` and its ``block_no``, which counts through the cells in turn."""
-    spark, values = points.sparkSession, F.sum(F.size("embedding").cast("bigint"))
-    n_cells = min(max_cells, math.ceil(1.25 * (points.agg(values).first()[0] or 1) / block_values))
-    sample = points.orderBy("digest").limit(_SAMPLE_PER_CELL * n_cells).select("embedding").toArrow()
-    centres = _separated_centres(sample[0].combine_chunks(), n_cells)
-    schema = f"{points.schema.toDDL()}, centre int, angle double"
-    located = frozen(points.mapInArrow(partial(_nearest_centres, centres=centres), schema))
 
-    # One row per centre, and one per vector length that has no centre.
-    sizes = F.ceil(values / block_values).alias("blocks"), F.max("angle").alias("radius")
-    found = sorted(located.groupBy("centre").agg(*sizes).collect())
-    cells = _Cells(np.array([cell.blocks for cell in found], np.int64), _may_touch(found, centres, threshold))
-    numbers = report(spark, enumerate(cell.centre for cell in found), "cell int, centre int")
-    first, count = (whole_numbers(array)[F.col("cell")] for array in (prefix_sums(cells.blocks), cells.blocks))
-    dealt = located.join(F.broadcast(numbers), "centre").withColumn("block_no", first + F.pmod("digest", count))
-    return dealt.groupBy("block_no").applyInArrow(_build_block, "cell int, block_no bigint, block binary"), cells
+def _ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each shelf that a block must meet, just the subtrees that are wanted there."""
+    for block_id, block, wanted in _each_block(batches):
+        for own in wanted:
+            part = block.holding(np.array(own.pop("subtrees")))
+            yield pa.RecordBatch.from_pylist([own | {"block_id": block_id, "block": part.to_bytes()}])
 
 
-def _sent_to_shelves(blocks: DataFrame, cells: _Cells) -> DataFrame:
-    """Each block with its own ``shelf``, once for every shelf that holds part of a cell that its cell may touch.
-
-    Longer shelves mean fewer copies, so they are as long as leaves a few pairs of shelves to each partition.
-    """
-    n_pairs = cells.blocks @ cells.may_touch @ cells.blocks / 2
-    n_tasks = _TASKS_PER_PARTITION * shuffle_partitions(blocks)
-    length = int(np.clip(math.sqrt(n_pairs / n_tasks), 1, _MAX_BLOCKS_PER_SHELF))
-    bounds = prefix_sums(cells.blocks)
-    first, last = whole_numbers(bounds[:-1] // length), whole_numbers((bounds[1:] - 1) // length)
-    partners = report(blocks.sparkSession, enumerate(map(np.flatnonzero, cells.may_touch)), "cell int, near array<int>")
-    shelves = F.array_distinct(F.flatten(F.transform("near", lambda cell: F.sequence(first[cell], last[cell]))))
-
-    own = F.call_function("div", F.col("block_no"), F.lit(length)).alias("shelf")
-    copies = blocks.join(F.broadcast(partners), "cell").select("cell", "block", own, F.explode(shelves).alias("other"))
-    return copies.withColumns({"low_shelf": F.least("shelf", "other"), "high_shelf": F.greatest("shelf", "other")})
-
-
-def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each vector length, the rows that have it and their vectors as a matrix."""
-    lengths = embeddings.value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        yield rows, embeddings.take(rows).flatten().to_numpy().reshape(-1, length)
-
-
-def _separated_centres(sample: pa.Array, n_cells: int) -> list[np.ndarray]:
-    """Farthest-first traversal: each new centre is the sampled vector that the earlier ones cover worst."""
-    centres = []
-    for rows, vectors in _by_length(sample):
-        points, nearest = unit_vectors(vectors), np.full(len(rows), -2.0)
-        for _ in range(min(len(rows), n_cells * len(rows) // len(sample))):
-            centres.append(points[nearest.argmin()])
-            nearest = np.maximum(nearest, points @ centres[-1])
-    return centres
-
-
-def _nearest_centres(batches: Iterator[pa.RecordBatch], centres: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Add the nearest ``centre`` and the ``angle`` to it. Vectors of a length that has none get ``-length``."""
-    for batch in batches:
-        cell, angle = -batch["embedding"].value_lengths().to_numpy(), np.zeros(len(batch))
-        for rows, vectors in _by_length(batch["embedding"]):
-            if own := [number for number, centre in enumerate(centres) if len(centre) == vectors.shape[1]]:
-                cosines = unit_vectors(vectors) @ np.transpose([centres[number] for number in own])
-                cell[rows], angle[rows] = np.take(own, cosines.argmax(axis=1)), angles(cosines.max(axis=1))
-        yield batch.append_column("centre", pa.array(cell, pa.int32())).append_column("angle", pa.array(angle))
-
-
-def _may_touch(cells: list[Row], centres: list[np.ndarray], threshold: float) -> np.ndarray:
-    """For any two cells, whether their centres are near enough for their radii to bridge the gap."""
-    may_touch = np.eye(len(cells), dtype=bool)
-    for length in {len(centre) for centre in centres}:
-        alike = [at for at, cell in enumerate(cells) if cell.centre >= 0 and len(centres[cell.centre]) == length]
-        points, radii = np.array([centres[cells[at].centre] for at in alike]), [cells[at].radius for at in alike]
-        gaps = angles(points @ points.T) - np.add.outer(radii, radii)
-        may_touch[np.ix_(alike, alike)] = gaps <= math.acos(threshold) + SLACK
-    return may_touch | may_touch.T
-
-
-def _build_block(rows: pa.Table) -> pa.Table:
-    # In a fixed order, a task that runs again builds the same tree.
-    rows = rows.sort_by("digest")
-    vectors = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    identities = (rows[name].to_numpy() for name in ("node", "digest", "copies"))
-    block = _Block(*identities, vectors, CoverTree.build(unit_vectors(vectors)))
-    return pa.table({"cell": rows["cell"][:1], "block_no": rows["block_no"][:1], "block": [block.to_bytes()]})
-
-
-def _traverse(held: pa.Table, may_touch: np.ndarray, threshold: float) -> pa.Table:
+def _traverse(held: pa.Table, threshold: float) -> pa.Table:
     """The neighbours between the blocks of two shelves, or among those of one."""
-    blocks = [_Block.from_bytes(block.as_py()) for block in held["block"]]
-    cell, shelf, *ends = (held[name].to_numpy() for name in ("cell", "shelf", "low_shelf", "high_shelf"))
-    pairs = product(*(np.flatnonzero(shelf == end) for end in ends))
-    wanted = {frozenset((one, other)) for one, other in pairs if may_touch[cell[one], cell[other]]}
-    found = (_neighbours([blocks[at] for at in pair], threshold) for pair in wanted)
+    ids = held["block_id"].to_pylist()
+    blocks = {block_id: Block.from_bytes(data.as_py()) for block_id, data in zip(ids, held["block"], strict=True)}
+    pairs = ((one, other) for one, others in zip(ids, held["others"].to_pylist(), strict=True) for other in others)
+    found = (_neighbours([blocks[one], blocks[other]], threshold) for one, other in pairs if one < other)
     return pa.Table.from_batches(found, pa.schema(dict.fromkeys(_NEIGHBOURS, pa.int64())))
 
 
-def _neighbours(blocks: list[_Block], threshold: float) -> pa.RecordBatch:
+def _neighbours(blocks: list[Block], threshold: float) -> pa.RecordBatch:
     """Each point that has neighbours in the other block, or in its own if there is just one.
 
     ``near`` counts the rows of those neighbours, and ``root`` is the smallest node that the links found reach.
