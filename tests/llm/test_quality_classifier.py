@@ -1,8 +1,11 @@
 """Word vectors, the network and its calibration, and accuracy on unseen texts."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from tests.llm.corpora import ODD_TEXTS, document, frame, kept_extras, prose, with_clashing_columns
 from tests.support.frames import table
@@ -42,6 +45,27 @@ def test_words_with_the_same_neighbours_get_the_same_context(spark):
     assert cat @ dog == pytest.approx(1) and abs(cat @ red) < 0.6
 
 
+def test_contexts_are_the_sums_of_the_neighbours_index_vectors(corpus):
+    sums = np.zeros_like(corpus[2].contexts)
+    for n in range(160):
+        hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in labelled_text(n)[0].split()]
+        for word, neighbour in (*pairwise(hashes), *pairwise(hashes[::-1])):
+            for quarter in (neighbour >> shift & 0xFFFF for shift in (0, 16, 32, 48)):
+                sums[word % (2**31 - 1) % len(sums), quarter // 2 % sums.shape[1]] += 1 if quarter % 2 else -1
+    expected = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+    np.testing.assert_allclose(corpus[2].contexts, expected, atol=1e-6)
+
+
+def test_scores_are_the_network_applied_to_each_text_alone(corpus, classifier):
+    network = classifier.network
+    for row in score_quality(corpus[0].dropna(), classifier).collect():
+        each = classifier.vectors.of(pa.array(row.text.split())).astype(float)
+        pooled = np.array([*each.mean(axis=0), *np.abs(np.diff(each, axis=0)).mean(axis=0), 1 / len(each)])
+        hidden = ((pooled - network.mean) / network.scale @ network.hidden_weights + network.hidden_bias).clip(0)
+        logit = (hidden @ network.output_weights + network.output_bias).item() / network.temperature
+        assert row.quality_score == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-5)
+
+
 def test_pooling_covers_every_word_of_a_long_text(corpus):
     vectors, words = corpus[2], (prose(1, 5000) + " END!!" * 3000).split()
     each = vectors.of(pa.array(words)).astype(float)

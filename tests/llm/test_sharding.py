@@ -1,9 +1,12 @@
 """Rendezvous hashing: balance, few moves, and gapless slots."""
 
+import math
+import struct
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import awkward_documents, document, frame, kept_extras, with_clashing_columns
@@ -17,6 +20,19 @@ def moves(spark, before, after, n=40_000):
     return {(old, new): count / n for old, new, count in counts.collect()}
 
 
+def test_each_key_goes_to_the_shard_with_the_best_draw(spark):
+    def winner(key, weights):
+        # Spark's hash of several values seeds each with the hash of those before it, starting from 42.
+        digest = xxhash.xxh64_intdigest(str(key).encode(), xxhash.xxh64_intdigest(struct.pack("<i", 42), 42))
+        seed = xxhash.xxh64_intdigest(struct.pack("<Q", digest), 42)
+        draws = [(xxhash.xxh64_intdigest(struct.pack("<i", shard), seed) >> 12) + 0.5 for shard in range(len(weights))]
+        return max(range(len(weights)), key=lambda shard: -weights[shard] / math.log(draws[shard] / 2**52))
+
+    weights = [1, 0, 2.5, 0.25, 7]
+    found = spark.range(-500, 500).select("id", rendezvous_shard(F.col("id"), weights)).collect()
+    assert found == [(key, winner(key, weights)) for key in range(-500, 500)]
+
+
 def test_shares_follow_the_weights(spark):
     shares = {(0, 0): 1 / 8, (1, 1): 2 / 8, (2, 2): 5 / 8}
     assert moves(spark, [1, 2, 5], [10, 20, 50]) == pytest.approx(shares, abs=0.01)

@@ -138,8 +138,8 @@ def train_quality_classifier(
 def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
     """Add ``quality_score``, the calibrated chance that the whole text would be labelled 1.
 
-    Only ``text`` is read, so repeated rows agree. A null text or one without words scores 0. Other columns
-    pass through, unless one has that name, and an empty table stays empty.
+    Only ``text`` is read, so equal texts tie and repeated rows agree. A null text or one without words scores 0.
+    Other columns pass through, unless one has that name, and an empty table stays empty.
     """
     return with_fields(docs, text_function(classifier.score, "quality_score double")(F.col("text")))
 

@@ -54,7 +54,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, first_length: in
 
     A null text stays null and has no words; a text shorter than the window is unchanged; one that repeats as a
     whole becomes empty. Repeats within one document stay, and so do those between rows with the same id. A
-    row without an id is left alone and causes no removal.
+    row without an id is left alone and causes no removal. A text of any length is searched whole. Other columns pass
+    through, unless they have one of the three added names, and an empty table stays empty.
     """
     if window < 1 or first_length < 1:
         raise ValueError("window and first_length must be positive")
