@@ -40,6 +40,7 @@ def steps(plan):
         splitting.kfold_assign,
         splitting.group_split,
         evaluation.parity_table,
+        evaluation.prediction_interval,
         serving.validate_requests,
     ],
 )
@@ -47,16 +48,17 @@ def test_row_by_row_results_need_no_shuffle_and_no_python(spark, sample_dir, pla
     assert set(steps(plan_of(job(spark, sample_dir)))) <= {"Scan", "ColumnarToRow", "Filter", "Project", "Generate"}
 
 
-def test_estimates_without_intervals_stay_in_the_jvm(spark, odd_dir, odd_store, plan_of):
+def test_estimates_and_their_intervals_stay_in_the_jvm(spark, odd_dir, odd_store, plan_of):
     requests, models = read_table(spark, odd_dir, "console_requests"), load_models(spark, odd_store, TIERS)
     scored = score_by_consent(requests, QUESTIONNAIRE, models, ["request_id"])
-    assert set(steps(plan_of(scored.drop("give_or_take")))) <= {"Scan", "ColumnarToRow", "Project"}
+    assert set(steps(plan_of(scored))) <= {"Scan", "ColumnarToRow", "Project"}
 
 
 def test_wide_parsing_and_scoring_stay_short_enough_to_be_compiled(spark, odd_dir, odd_store, plan_of):
     requests, models = read_table(spark, odd_dir, "console_requests"), load_models(spark, odd_store, TIERS)
     wide = [
-        score_by_consent(requests, QUESTIONNAIRE, models, ["request_id"]).drop("give_or_take"),
+        score_by_consent(requests, QUESTIONNAIRE, models, ["request_id"]),
+        evaluation.prediction_interval(spark, odd_dir),
         serving.validate_requests(spark, odd_dir),
         serving.complete_form_inputs(spark, odd_dir),
         parsed_uploads(spark, odd_dir),

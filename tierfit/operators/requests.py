@@ -20,7 +20,7 @@ from tierfit.functions.numeric import literal
 from tierfit.functions.sql import ref
 from tierfit.model import Model, ModelSpec, engineered
 from tierfit.operators.checks import Rule, names_where
-from tierfit.operators.scoring import give_or_take, routed_leverage
+from tierfit.operators.scoring import give_or_take, with_leverage
 
 
 @dataclass(frozen=True)
@@ -194,13 +194,13 @@ def score_answers(
         return F.coalesce(*(F.when(model_no == number, value) for number, value in enumerate(values)))
 
     names = F.lit([model.name for model in models])
-    inputs = of_own_model(sql.doubles(_answered_formulas(model)) for model in models)
     routed = (
         engineered(answers, models)
         .withColumn("faulty_fields", names_where(faults))
         .withColumn("_model_no", F.when(F.col("faulty_fields") == "", F.array_position(names, F.col("tier")) - 1))
         .transform(method_break)
-        .withColumn("_leverage", routed_leverage([model.fit for model in models], model_no, inputs))
+        .transform(with_leverage, [model.fit for model in models], list(map(_answered_formulas, models)), "_model_no")
+        .transform(method_break)
     )
     results = {
         "accepted": model_no.isNotNull(),

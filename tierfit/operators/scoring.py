@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from itertools import compress, zip_longest
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from tierfit.frames import project
+from tierfit.frames import method_break, project
 from tierfit.functions import sql
 from tierfit.functions.numeric import finite, literal
 from tierfit.functions.sql import ref
 from tierfit.model import Model, engineered
-from tierfit.numerics.arrays import as_matrix
+from tierfit.numerics.arrays import ratio
 from tierfit.numerics.distributions import t_critical
 from tierfit.numerics.least_squares import Fit
 from tierfit.operators.checks import Rule, passes_all
 from tierfit.operators.columns import as_rows
 
+_PRODUCTS_PER_METHOD = 140
+
 
 def predict(df: DataFrame, model: Model, output: str = "prediction") -> DataFrame:
     """Add the model's estimate, made from raw columns with the model's own learned state."""
@@ -82,8 +83,7 @@ def prediction_interval(df: DataFrame, model: Model, alpha: float = 0.05) -> Dat
         "obs_low": prediction - of_observation,
         "obs_high": prediction + of_observation,
     }
-    scored = predict(df, model).withColumn("_leverage", routed_leverage([fit], F.lit(0), sql.doubles(model.formulas)))
-    return scored.withColumns(bounds).drop("_leverage")
+    return with_leverage(predict(df, model), [fit], [model.formulas], "0").withColumns(bounds).drop("_leverage")
 
 
 def give_or_take(fit: Fit, leverage: Column, alpha: float = 0.05) -> Column:
@@ -91,22 +91,33 @@ def give_or_take(fit: Fit, leverage: Column, alpha: float = 0.05) -> Column:
     return literal(t_critical(alpha, fit.df_resid)) * F.sqrt(literal(fit.variance) * (1 + leverage))
 
 
-def routed_leverage(fits: Sequence[Fit], choice: Column, inputs: Column) -> Column:
-    """Each row's leverage under the fit that ``choice`` indexes, for its array of ``inputs``; else null.
+def with_leverage(df: DataFrame, fits: Sequence[Fit], formulas: Sequence[Sequence[str]], choice: str) -> DataFrame:
+    """Add ``_leverage`` under the fit that the SQL ``choice`` indexes, from that fit's ``formulas``; else null.
 
-    This quadratic form is one matrix product per Arrow batch. Written out as an expression it has
-    hundreds of terms, and its generated method grows past the size that the JVM will compile.
+    It is a sum of squared linear forms of the centred terms, and runs as generated code. A missing term is carried
+    as NaN, which needs no checks for null, and the forms are dealt over methods short enough for the JVM to compile.
     """
 
-    def quadratic_form(chosen: pa.Array, rows: pa.Array) -> pa.Array:
-        choices = chosen.fill_null(-1).to_numpy()
-        result = np.full(len(rows), np.nan)
-        for number, fit in enumerate(fits):
-            own = choices == number
-            result[own] = fit.leverage(as_matrix(rows.filter(pa.array(own)), len(fit.features)))
-        return pa.array(result, from_pandas=True)
-
-    return F.arrow_udf(quadratic_form, DoubleType())(choice, inputs)
+    def chosen(values: Iterable[str | None]) -> str:
+        cases = " ".join(f"WHEN {number} THEN {value}" for number, value in enumerate(values) if value)
+        return f"coalesce(CASE {choice} {cases} END, double('NaN'))"
+
+    by_fit = [[f"{term} - {sql.number(at)}" for term, at in zip(own, fit.centre)] for fit, own in zip(fits, formulas)]
+    centred = {f"_centred_{at}": chosen(terms) for at, terms in enumerate(zip_longest(*by_fit))}
+    start = {"_leverage": chosen(sql.number(ratio(fit.has_intercept, fit.n)) for fit in fits)}
+    df = df.withColumns({name: F.expr(formula) for name, formula in (centred | start).items()})
+    for number, fit in enumerate(fits):
+        for squares in _squared_forms(fit.whitener, list(centred)):
+            df = method_break(df).withColumn("_leverage", F.expr(f"_leverage + IF({choice} = {number}, {squares}, 0)"))
+    return df.withColumn("_leverage", F.nanvl("_leverage", literal(None))).drop(*centred)
+
+
+def _squared_forms(weights: np.ndarray, terms: Sequence[str]) -> Iterator[str]:
+    """Sums of the squares of the linear forms whose weights are the columns, a few forms at a time."""
+    methods = (np.cumsum(np.count_nonzero(weights, axis=0)) - 1) // _PRODUCTS_PER_METHOD
+    for method in np.unique(methods):
+        forms = (sql.linear(0, own[own != 0], compress(terms, own != 0)) for own in weights.T[methods == method])
+        yield " + ".join(f"pow({form}, 2)" for form in forms)
 
 
 def _checked_estimate(model: Model, rules: Mapping[str, Rule]) -> Column:
