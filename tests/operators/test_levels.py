@@ -3,13 +3,14 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.support.brute_force import Ols, rms
 from tests.support.frames import column_of, from_pandas, panel, table
 from tests.support.traffic import watching
 from tierfit.model import ModelSpec, Term, raw_terms
-from tierfit.operators.absorbed import fit_with_levels, predict_with_levels
+from tierfit.operators.absorbed import fit_with_levels, ols_fit_with_flags, predict_with_levels
 from tierfit.operators.features import one_hot_drop_first
 from tierfit.operators.levels import encode_levels, learn_levels
 from tierfit.sources.model_store import ModelStoreError, levels_in, load_level_models, save_level_models, save_levels
@@ -40,6 +41,8 @@ def test_absorbing_equals_a_dense_fit_and_survives_the_store(spark, monkeypatch,
     found = dict(model.levels.table.select("level", "coefficient").collect()) | model.coefficients
     assert found == pytest.approx(dense.coefficients.to_dict() | {baseline: 0, "of_group": 0}, rel=1e-8)
     assert model.std_errors == pytest.approx({**dense.errors[1:3], "of_group": math.nan}, nan_ok=True)
+    of_levels = dict(model.levels.table.dropna().select("level", "std_error").collect())
+    assert of_levels == pytest.approx(dense.errors[flagged].to_dict())
 
     errors, scored = rows.y - dense.predict(inputs), predict_with_levels(df, model, ["id"])
     assert (model.train_rmse, model.test_rmse) == pytest.approx((rms(errors[is_train]), rms(errors[~is_train])))
@@ -47,6 +50,16 @@ def test_absorbing_equals_a_dense_fit_and_survives_the_store(spark, monkeypatch,
     assert column_of(scored, "prediction") == pytest.approx(dense.predict(inputs))
 
 
+def test_sparse_flags_feed_a_fit_in_which_null_joins_the_baseline(spark):
+    rows = grouped_rows().replace({"g3": None})
+    rows.loc[5, "smooth"] = 999_999_999
+    model = ols_fit_with_flags(one_hot_drop_first(from_pandas(spark, rows), "group", ["id"]), ["smooth"], "y")
+
+    dense = Ols(pd.get_dummies(rows[["smooth", "group"]], drop_first=True), rows.y)
+    of_flags = column_of(model.levels.table.dropna(), "coefficient", "flag_no")
+    assert [*model.coefficients.values(), *of_flags] == pytest.approx(list(dense.coefficients))
+
+
 def test_twenty_thousand_levels_are_fitted_from_a_row_each(spark, large_batches):
     rows = spark.range(300_000, numPartitions=4).selectExpr("id", "IF(id % 3 = 0, 0, id DIV 15) AS level")
     rows = rows.selectExpr("level", "sin(id) + level AS x", "5 + 2 * x + sqrt(level) AS y", "'train' AS side")

@@ -16,19 +16,21 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tierfit.frames import frozen
+from tierfit.frames import frozen, project
 from tierfit.functions import sql
+from tierfit.functions.numeric import literal
 from tierfit.functions.sql import ref
-from tierfit.model import Input, ModelSpec
+from tierfit.model import Input, ModelSpec, raw_terms
 from tierfit.numerics.arrays import as_lists, as_matrix, ratio
 from tierfit.numerics.least_squares import INTERCEPT, least_squares
-from tierfit.numerics.moments import Moments
+from tierfit.numerics.moments import Moments, lengths
 from tierfit.operators.levels import Levels
 from tierfit.operators.moments import moments_by
-from tierfit.operators.splits import IS_TEST, IS_TRAIN
+from tierfit.operators.scoring import with_leverage
+from tierfit.operators.splits import IS_TEST, IS_TRAIN, TRAIN
 from tierfit.session import side_by_side
 
 
@@ -37,7 +39,7 @@ class LevelModel:
     """A model of the terms of ``spec`` and the ``levels`` of a category.
 
     ``coefficients`` are those of the terms, after the intercept of the ``baseline`` level. The table of the levels
-    adds each one's ``n_train`` and ``coefficient``, which is its distance from the baseline.
+    adds each one's ``n_train``, its ``coefficient``, which is its distance from the baseline, and its ``std_error``.
     """
 
     spec: ModelSpec
@@ -70,7 +72,7 @@ def fit_with_levels(df: DataFrame, spec: ModelSpec, category: str) -> LevelModel
     pooled = frozen(in_tasks.repartition("level").sortWithinPartitions("level").mapInArrow(pool, schema))
 
     inputs = {name: Input(f"numbers[{at}]") for at, name in enumerate(spec.design())}
-    is_level, first = F.col("n_train") > 0, F.min(F.struct("level", "numbers"))
+    is_level, first = F.col("n_train") > 0, F.min(F.struct("level", "n_train", "numbers"))
     by_kind, levels, (n, baseline) = side_by_side(
         df.sparkSession,
         partial(moments_by, pooled, inputs.values(), F.when(is_level, "means").otherwise("within")),
@@ -81,33 +83,53 @@ def fit_with_levels(df: DataFrame, spec: ModelSpec, category: str) -> LevelModel
     spec.require_finite(means.not_finite + [category] * bool(n and baseline.level is None))
     fit = least_squares(Moments(means.columns, n, means.mean, within.uncentred_root), spec.features, spec.target)
 
-    # Measured from the baseline's means, its own coefficient comes out as exactly 0.
-    origin, weights = baseline.numbers if n else [math.nan] * len(inputs), np.append(-fit.slopes, 1.0)
-    gaps = (f"({column.formula} - {sql.number(value)})" for column, value in zip(inputs.values(), origin))
-    table = levels.table.selectExpr("level", "flag_no", "n_train", f"{sql.linear(0.0, weights, gaps)} AS coefficient")
+    baseline = baseline or Row(level=None, n_train=0, numbers=[math.nan] * len(inputs))
     # The fit knows nothing of the degrees of freedom that the flags take.
-    widening = math.sqrt(ratio(fit.df_resid, max(fit.df_resid - levels.count + 1, 0)))
+    variance = ratio(fit.ssr, max(fit.df_resid - levels.count + 1, 0))
+    spreads = zip(spec.features, lengths(fit.whitener.T).tolist(), strict=True)
     model = LevelModel(
         spec=spec,
-        levels=levels._replace(table=table),
-        baseline=baseline.level if n else None,
-        coefficients=fit.coefficients | {INTERCEPT: float(weights @ origin)},
-        std_errors={term: fit.std_errors[term] * widening for term in spec.features},
+        levels=levels._replace(table=_with_coefficients(levels.table, fit, variance, baseline)),
+        baseline=baseline.level,
+        coefficients=fit.coefficients | {INTERCEPT: float(np.append(-fit.slopes, 1.0) @ baseline.numbers)},
+        std_errors={term: math.sqrt(variance) * (spread or math.nan) for term, spread in spreads},
         train_rmse=math.sqrt(ratio(fit.ssr, n)),
         test_rmse=math.nan,
     )
     return replace(model, test_rmse=_rmse(df.where(IS_TEST), model))
 
 
+def ols_fit_with_flags(encoded: DataFrame, features: Sequence[str], target: str) -> LevelModel:
+    """Least squares on all rows, with numeric columns and the sparse flags that ``one_hot_drop_first`` added.
+
+    Each flag is a level under its own ``flag_no``, and the rows that set none are the baseline.
+    """
+    rows = encoded.withColumns({"side": F.lit(TRAIN), "flag_no": F.coalesce("flag_no", F.lit(-1))})
+    return fit_with_levels(rows, ModelSpec("flags", raw_terms(*features), target), "flag_no")
+
+
 def predict_with_levels(df: DataFrame, model: LevelModel, keys: Sequence[str]) -> DataFrame:
     """Add ``is_known`` and ``prediction``. Null and unseen levels join the baseline. ``keys`` tell the rows apart."""
     placed = model.levels.looked_up(df, {"prediction": "coefficient"}, keys)
     return placed.withColumn("prediction", model.baseline_estimate() + F.zeroifnull("prediction"))
 
 
+def _with_coefficients(levels: DataFrame, fit: Fit, variance: float, baseline: Row) -> DataFrame:
+    """Each level's distance from the baseline, less what the slopes explain of it, and its standard error."""
+    means = [f"numbers[{at}]" for at in range(len(baseline.numbers))]
+    gaps = (f"({mean} - {sql.number(origin)})" for mean, origin in zip(means, baseline.numbers, strict=True))
+    between = replace(fit, centre=np.array(baseline.numbers[:-1]), has_intercept=False)
+    uncertainty = 1 / F.col("n_train") + ratio(1, baseline.n_train) + F.col("_leverage")
+    estimated = {
+        "coefficient": F.expr(sql.linear(0.0, [*-fit.slopes, 1.0], gaps)),
+        "std_error": F.when(F.isnotnull("flag_no"), F.sqrt(literal(variance) * uncertainty)),
+    }
+    return project(with_leverage(levels, [between], [means[:-1]], "0"), ["level", "flag_no", "n_train"], estimated)
+
+
 def _rmse(df: DataFrame, model: LevelModel) -> float:
     """A level's squared error is its variance and the square of its mean error, so only its totals are joined."""
-    miss = ref(model.spec.target) - model.baseline_estimate()
+    miss = F.coalesce(ref(model.spec.target) - model.baseline_estimate(), F.lit(math.nan))
     summary = F.count("*").alias("n"), F.avg(miss).alias("mean"), F.var_pop(miss).alias("variance")
     by_level = df.groupBy(ref(model.levels.column).alias("level")).agg(*summary)
     squared = F.col("variance") + (F.col("mean") - F.zeroifnull("coefficient")) ** 2

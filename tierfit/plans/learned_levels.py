@@ -40,8 +40,14 @@ def train_learned_levels(spark: SparkSession, data_dir: str, out_dir: str | None
     output = Output.of_job(spark, "train_learned_levels", out_dir)
     with output.publish() as version:
         save_level_models(version, side_by_side(spark, *fits))
-    stored = load_level_models(spark, output.root)
-    return union_all(model.levels.table.select(F.lit(name).alias("category"), "*") for name, model in stored.items())
+    return level_coefficient_table(spark, data_dir, output.root).drop("std_error", "t_value")
+
+
+def level_coefficient_table(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Show which regions and countries really differ from the baseline: each coefficient with its standard error."""
+    models = _stored(spark, data_dir, store_dir).items()
+    levels = union_all(model.levels.table.select(F.lit(name).alias("category"), "*") for name, model in models)
+    return levels.withColumn("t_value", F.try_divide("coefficient", "std_error"))
 
 
 def within_level_slopes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
