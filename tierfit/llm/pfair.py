@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierfit.frames import frozen
+from tierfit.llm.relations import shuffle_partitions
 
 # A node has at most this many cells, and fewer if they could be offered over this many batches in all.
 MAX_CELLS, _BATCHES_PER_NODE = 1024, 1 << 19
@@ -72,6 +73,8 @@ def _dealt(batches: DataFrame, level: int, n_cells: int) -> DataFrame:
     room = size - F.sum(F.when(has_choice, 0).otherwise(F.col("count")))
     offer = F.struct(room.alias("room"), F.collect_list(F.when(has_choice, F.struct(*_BATCH))).alias("arrivals"))
     by_cell = offered.groupBy("node", "cell").agg(offer.alias("offer"))
+    # Nodes are small but slow, so adaptive execution would put too many in one task.
+    by_cell = by_cell.repartition(shuffle_partitions(batches), "node")
     nodes = by_cell.groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("cell", "offer"))).alias("offers"))
 
     def fill(state: Column, cell: Column) -> Column:
