@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 # A schema that refers to itself is followed this many times. A value that nests deeper is reported, not passed.
 MAX_RECURSION = 4
 
-# What ``schema_of_variant`` calls the values of each JSON type.
+# How the canonical JSON text of each type begins.
 _TYPES = {
-    "object": "OBJECT.*",
-    "array": "ARRAY.*",
-    "string": "STRING",
-    "integer": r"BIGINT|DECIMAL\(\d+,0\)",
-    "number": "BIGINT|DOUBLE|DECIMAL.*",
-    "boolean": "BOOLEAN",
-    "null": "VOID",
+    "object": r"\{",
+    "array": r"\[",
+    "string": '"',
+    "integer": r"-?\d+$",
+    "number": r"-?\d",
+    "boolean": "true|false",
+    "null": "null",
 }
 _CHECKED = {
     *("type", "enum", "const", "minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum"),
@@ -33,7 +33,7 @@ _ANNOTATIONS = {"title", "description", "default", "examples", "format", "$schem
 
 def has_type(value: Column, *types: str) -> Column:
     """Whether a variant has one of the JSON types. An absent value gives null."""
-    return F.schema_of_variant(value).rlike(f"(?s)^({'|'.join(_TYPES[name] for name in types)})$")
+    return F.to_json(value).rlike(f"^({'|'.join(_TYPES[name] for name in types)})")
 
 
 def violations(value: Column, schema: Mapping, path: str) -> Column:

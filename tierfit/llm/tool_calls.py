@@ -134,10 +134,10 @@ def _ordered_calls(turns: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 def _extra_of_call(call: Column) -> Column:
     """All of a logged call that its canonical form does not hold. A field that was only partly read stays whole."""
     function, needs = _field(call, "function"), F.try_variant_get(call, "$.depends_on", "array<string>")
-    is_nested = F.coalesce(_field(call, "name"), _field(call, "arguments")).isNull() & has_type(function, "object")
+    is_nested = F.coalesce(_field(call, "name"), _field(call, "arguments")).isNull() & _fields(function).isNotNull()
     is_read = is_nested & _other_fields(function, "name", "arguments").isNull()
     read = "id", "name", "arguments", F.when(is_read, "function"), F.when(needs.isNotNull(), "depends_on")
-    return F.when(has_type(call, "object"), _other_fields(call, *read)).otherwise(F.create_map(F.lit("call"), call))
+    return F.when(_fields(call).isNull(), F.create_map(F.lit("call"), call)).otherwise(_other_fields(call, *read))
 
 
 def _topological_order(nodes: Column) -> Column:
@@ -178,8 +178,8 @@ def _linked_results(turns: DataFrame, issued: DataFrame) -> DataFrame:
     content = content.otherwise(F.col("text").cast("variant"))
     message = _json_with_extra(partial(_json, content=content, role=F.lit("tool"), tool_call_id=call_id))
     turns = turns.withColumn("extra", F.when(call_id.isNotNull(), extra))
-    results = turns.select(_link_key(call_id), "turn", message.alias("message"))
-    results = results.select("key", F.struct("turn", F.xxhash64("message").alias("digest")).alias("logged"), "message")
+    logged = F.struct("turn", F.xxhash64("text").alias("digest")).alias("logged")
+    results = turns.select(_link_key(call_id), logged, message.alias("message"))
 
     earliest = results.groupBy("key").agg(F.min("logged").alias("logged"))
     links = earliest.join(issued.hint("shuffle_hash"), "key", "full").withColumn("is_first", F.lit(True))
@@ -283,10 +283,13 @@ def _field(value: Column, name: str) -> Column:
     return F.try_variant_get(value, f"$.{name}", "variant")
 
 
+def _fields(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "map<string, variant>")
+
+
 def _other_fields(value: Column, *read: str | Column) -> Column:
     """The fields of a JSON object but those that were ``read``, or null if it has no others."""
-    fields = F.try_variant_get(value, "$", "map<string, variant>")
-    others = F.map_filter(fields, lambda key, _: ~key.isin(*read).eqNullSafe(True))
+    others = F.map_filter(_fields(value), lambda key, _: ~key.isin(*read).eqNullSafe(True))
     return F.when(F.size(others) > 0, others)
 
 
