@@ -49,11 +49,13 @@ def group_errors_schema(df: DataFrame, group: str) -> str:
     return f"model string, key {dict(df.dtypes)[group]}, n_records bigint, rmse double, mean_error double"
 
 
-def banded_group_errors(df: DataFrame, specs: Sequence[ModelSpec], group: str) -> DataFrame:
+def banded_group_errors(
+    df: DataFrame, specs: Sequence[ModelSpec], group: str, refit: Callable[[Sequence[tuple]], DataFrame]
+) -> DataFrame:
     """Each group's errors under each model whose edges and coefficients come from all other groups.
 
-    They are null for the few groups that ``leave_one_group_out`` refits instead: those that cannot be subtracted
-    precisely, and the large ones if there are only a few.
+    They are null for the few groups that cannot be subtracted precisely. If there are only a few large groups,
+    ``refit`` is asked for their errors, with the key and the size of each.
     """
     spark, schema, columns = df.sparkSession, group_errors_schema(df, group), _SharedColumns(specs)
     # Inside a struct, a null key joins with itself.
@@ -75,19 +77,22 @@ def banded_group_errors(df: DataFrame, specs: Sequence[ModelSpec], group: str) -
     bases = [Basis.of(model.fit, np.append(model.fit.centre, 0.0)) for model in fitted.values()]
     layouts = columns.layouts(bases, usual)
     tally_windows = partial(_tally_windows, rows, layouts, windows)
-    if sizes.n_large <= FEW_LARGE_GROUPS:
-        tallied, unknown = tally_windows(), dict.fromkeys(["rmse", "mean_error"], F.lit(None).cast("double"))
-        of_large = sizes.large.withColumn("model", F.explode(F.lit([spec.name for spec in specs]))).withColumns(unknown)
+    if not sizes.n_large:
+        tallied, of_large = tally_windows(), report(spark, [], schema)
+    elif sizes.n_large <= FEW_LARGE_GROUPS:
+        listed = sizes.large.select("box.key", "n_records")
+        tallied, of_large = side_by_side(spark, tally_windows, lambda: refit(listed.collect()))
     else:
         ranges = value_ranges(spark, statistics, columns.banded, limit)
         find_edges = partial(LargeGroups, sizes.rows, ranges, layouts, sizes.n_large)
         tallied, large = side_by_side(spark, tally_windows, find_edges)
-        of_large = sizes.large.join(large.errors(rows, [own.products for own in tallied]), "group")
+        solved = sizes.large.join(large.errors(rows, [own.products for own in tallied]), "group")
+        of_large = solved.select("model", "box.key", "n_records", "rmse", "mean_error")
 
     small = sizes.rows.where(F.isnull("group")).select("box.key", "numbers")
     by_group = small.repartition("key").sortWithinPartitions("key")
     of_small = by_group.mapInArrow(partial(_score_small_groups, tallied, len(columns.formulas)), schema)
-    return of_small.unionByName(of_large.select("model", "box.key", "n_records", "rmse", "mean_error"))
+    return of_small.unionByName(of_large)
 
 
 class _SharedColumns:

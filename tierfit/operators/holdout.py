@@ -62,7 +62,7 @@ def leave_one_group_out(
     stateless = [spec for spec in specs if not spec.has_state]
     frames = [_by_subtraction(df, stateless, group, totals)] if stateless else []
     if banded := [spec for spec in specs if spec.banded_terms and not spec.steps]:
-        frames.append(banded_group_errors(df, banded, group))
+        frames.append(banded_group_errors(df, banded, group, lambda sizes: _by_refitting(df, banded, group, sizes)))
     frames = [_with_unsolved_refitted(union_all(frames), df, specs, group)] if frames else []
     frames += [_all_refitted(df, spec, group) for spec in specs if spec.steps]
     return union_all(frames).withColumnRenamed("key", group)
@@ -146,10 +146,10 @@ def _score(width: int, everyone: Sequence[_Everyone], batches: Iterable[pa.Recor
 
 
 def _with_unsolved_refitted(errors: DataFrame, df: DataFrame, specs: Sequence[ModelSpec], group: str) -> DataFrame:
-    """Refit for the groups that got no errors: a few large ones, and those that alone determine some term.
+    """Refit for the groups that got no errors, because they alone determine some term.
 
-    A model's leverages add up to its number of terms, so it has no more of the latter than that. Models that lack the
-    same groups share their passes.
+    Most tables have none. A model's leverages add up to its number of terms, so it has no more such groups than that.
+    Models that lack the same groups share their passes.
     """
     errors, lacking, alike = frozen(errors), defaultdict(set), defaultdict(list)
     unsolved = errors.where(F.isnull("rmse")).select("model", "key", "n_records")
