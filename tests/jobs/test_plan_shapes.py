@@ -50,8 +50,9 @@ def test_row_by_row_results_need_no_shuffle_and_no_python(spark, sample_dir, pla
 
 def test_estimates_and_their_intervals_stay_in_the_jvm(spark, odd_dir, odd_store, plan_of):
     requests, models = read_table(spark, odd_dir, "console_requests"), load_models(spark, odd_store, TIERS)
-    scored = score_by_consent(requests, QUESTIONNAIRE, models, ["request_id"])
-    assert set(steps(plan_of(scored))) <= {"Scan", "ColumnarToRow", "Project"}
+    plain, bounded = (score_by_consent(requests, QUESTIONNAIRE, models, ["request_id"], on) for on in (False, True))
+    assert set(steps(plan_of(plain))) <= {"Scan", "ColumnarToRow", "Project"}
+    assert set(steps(plan_of(bounded))) <= {"Scan", "ColumnarToRow", "Project", "Generate"}
 
 
 def test_wide_parsing_and_scoring_stay_short_enough_to_be_compiled(spark, odd_dir, odd_store, plan_of):

@@ -8,7 +8,6 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,7 +55,7 @@ def method_break(df: DataFrame) -> DataFrame:
     Spark fuses a chain of projections into one method, and the JVM only interprets one of over 8,000 bytes,
     which makes parsing many text fields up to three times slower. A generator of one row ends the chain.
     """
-    return df.withColumn("_once", F.explode(F.lit([0]))).drop("_once")
+    return df.selectExpr("*", "explode(array(0)) AS _once").drop("_once")
 
 
 @contextmanager

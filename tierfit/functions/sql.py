@@ -39,6 +39,11 @@ def text(value: str) -> str:
     return "'" + re.sub(r"['\\$]", lambda match: f"\\u{ord(match.group()):04x}", value) + "'"
 
 
+def texts(values: Iterable[str]) -> Column:
+    """A constant array of strings."""
+    return F.expr(f"array({', '.join(map(text, values))})")
+
+
 def doubles(formulas: Iterable[str]) -> Column:
     """The formulas as one array of doubles, which is the cheapest way to hand a wide row to Arrow."""
     items = ", ".join(f"double({formula})" for formula in formulas)

@@ -24,11 +24,12 @@ from tierfit.numerics.distributions import chi2_tail
 from tierfit.numerics.least_squares import least_squares
 from tierfit.numerics.normality import jarque_bera, omnibus
 from tierfit.operators.density import histogram
-from tierfit.operators.features import standardize
+from tierfit.operators.features import standard_scales, standardize
 from tierfit.operators.moments import moments_by
 from tierfit.operators.ordering import range_sorted, with_row_number
 from tierfit.operators.scoring import predict
 from tierfit.operators.sketches import sketch_columns
+from tierfit.session import side_by_side
 
 _QQ_SCHEMA = "model string, point_no int, n_train bigint, normal_quantile double, sample_quantile double"
 _NORMALITY_SCHEMA = """model string, n_train bigint, skew double, kurtosis double,
@@ -54,8 +55,12 @@ def qq_points(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
     The unique ``keys`` only spread equal values over tasks.
     """
     values = project(df.where(numeric.is_finite(ref(col))), keys, {"sample_quantile": ref(col)})
-    ranked, n = with_row_number(values, ["sample_quantile", *map(ref, keys)], "place")
-    points = standardize(ranked.select("place", "sample_quantile"), ["sample_quantile"])
+    (ranked, n), scales = side_by_side(
+        df.sparkSession,
+        lambda: with_row_number(values, ["sample_quantile", *map(ref, keys)], "place"),
+        lambda: standard_scales(values, ["sample_quantile"]),
+    )
+    points = standardize(ranked.select("place", "sample_quantile"), ["sample_quantile"], scales)
     return with_normal_quantile(points, F.col("place"), n + 1 - F.col("place"), "normal_quantile")
 
 

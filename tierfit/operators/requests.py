@@ -165,7 +165,11 @@ def disclosure_projection(requests: DataFrame, questionnaire: Questionnaire, kee
 
 
 def score_by_consent(
-    requests: DataFrame, questionnaire: Questionnaire, models: Mapping[str, Model], keep: Sequence[str]
+    requests: DataFrame,
+    questionnaire: Questionnaire,
+    models: Mapping[str, Model],
+    keep: Sequence[str],
+    intervals: bool = True,
 ) -> DataFrame:
     """Validate and route each typed request, then give it the result of ``score_answers``."""
     faults, values = _unclear_choices(), {}
@@ -173,16 +177,20 @@ def score_by_consent(
         faults[question.column] = questionnaire.reads(question.column) & question.is_faulty()
         values[question.column] = ref(question.parsed)
     answers = _read_requests(requests, questionnaire).withColumns(values)
-    return score_answers(answers, [models[tier.name] for tier in questionnaire.tiers], faults, keep)
+    return score_answers(answers, [models[tier.name] for tier in questionnaire.tiers], faults, keep, intervals)
 
 
 def score_answers(
-    answers: DataFrame, models: Sequence[Model], faults: Mapping[str, Column], keep: Sequence[str]
+    answers: DataFrame,
+    models: Sequence[Model],
+    faults: Mapping[str, Column],
+    keep: Sequence[str],
+    intervals: bool = True,
 ) -> DataFrame:
     """Score each row with the model that its ``tier`` names, unless some field's condition in ``faults`` holds.
 
-    Gives the columns in ``keep``, ``tier``, ``accepted``, ``faulty_fields``, ``prediction``, its 95%
-    ``give_or_take`` and the tier's ``typical_error``. A band that no training row had is a fault too.
+    Gives the columns in ``keep``, ``tier``, ``accepted``, ``faulty_fields``, ``prediction``, with ``intervals`` its 95%
+    ``give_or_take``, and the tier's ``typical_error``. A band that no training row had is a fault too.
     """
     faults = dict(faults)
     for model in models:
@@ -199,14 +207,17 @@ def score_answers(
         .withColumn("faulty_fields", names_where(faults))
         .withColumn("_model_no", F.when(F.col("faulty_fields") == "", F.array_position(names, F.col("tier")) - 1))
         .transform(method_break)
-        .transform(with_leverage, [model.fit for model in models], list(map(_answered_formulas, models)), "_model_no")
-        .transform(method_break)
     )
+    spread = {}
+    if intervals:
+        fits, formulas = [model.fit for model in models], list(map(_answered_formulas, models))
+        routed = method_break(with_leverage(routed, fits, formulas, "_model_no"))
+        spread = {"give_or_take": of_own_model(give_or_take(fit, leverage) for fit in fits)}
     results = {
         "accepted": model_no.isNotNull(),
         "faulty_fields": F.col("faulty_fields"),
         "prediction": of_own_model(model.estimate(_answered_formulas(model)) for model in models),
-        "give_or_take": of_own_model(give_or_take(model.fit, leverage) for model in models),
+        **spread,
         "typical_error": of_own_model(literal(model.test_rmse) for model in models),
     }
     return project(routed, [*keep, "tier"], results)

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfit.frames import method_break, project
+from tierfit.frames import project
 from tierfit.functions import sql
 from tierfit.functions.numeric import finite, literal
 from tierfit.functions.sql import ref
@@ -104,12 +104,16 @@ def with_leverage(df: DataFrame, fits: Sequence[Fit], formulas: Sequence[Sequenc
 
     by_fit = [[f"{term} - {sql.number(at)}" for term, at in zip(own, fit.centre)] for fit, own in zip(fits, formulas)]
     centred = {f"_centred_{at}": chosen(terms) for at, terms in enumerate(zip_longest(*by_fit))}
-    start = {"_leverage": chosen(sql.number(ratio(fit.has_intercept, fit.n)) for fit in fits)}
-    df = df.withColumns({name: F.expr(formula) for name, formula in (centred | start).items()})
+    at_centre = chosen(sql.number(ratio(fit.has_intercept, fit.n)) for fit in fits)
+    kept, parts = list(map(sql.name, df.columns)), ["_at_centre"]
+    df = df.selectExpr("*", *(f"{formula} AS {name}" for name, formula in centred.items()))
+    df = df.selectExpr("*", f"explode(array({at_centre})) AS _at_centre")
     for number, fit in enumerate(fits):
         for squares in _squared_forms(fit.whitener, list(centred)):
-            df = method_break(df).withColumn("_leverage", F.expr(f"_leverage + IF({choice} = {number}, {squares}, 0)"))
-    return df.withColumn("_leverage", F.nanvl("_leverage", literal(None))).drop(*centred)
+            # As in ``method_break``, a generator of one row starts a new method.
+            df = df.selectExpr("*", f"explode(array(IF({choice} = {number}, {squares}, 0))) AS _squares_{len(parts)}")
+            parts.append(f"_squares_{len(parts)}")
+    return df.selectExpr(*kept, f"nanvl({' + '.join(parts)}, NULL) AS _leverage")
 
 
 def _squared_forms(weights: np.ndarray, terms: Sequence[str]) -> Iterator[str]:

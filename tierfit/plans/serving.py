@@ -46,7 +46,7 @@ def score_by_consent(
     Publishes ``estimates``, and a ``quarantine`` that names the faulty fields. Neither holds any answer.
     """
     models = stored_tiers(spark, data_dir, store_dir)
-    scored = requests.score_by_consent(_requests(spark, data_dir), QUESTIONNAIRE, models, REQUEST_KEY)
+    scored = requests.score_by_consent(_requests(spark, data_dir), QUESTIONNAIRE, models, REQUEST_KEY, intervals=False)
     with Output.of_job(spark, "score_by_consent", out_dir).publish() as version:
         _write_estimates(version, scored, REQUEST_KEY, ["prediction", "typical_error"])
     return _outcomes(version)
@@ -99,7 +99,8 @@ def served_estimate_accuracy(
     Publishes the ``estimates`` with their country and year, and the ``quarantine`` of refused requests.
     """
     models = stored_tiers(spark, data_dir, store_dir)
-    scored = requests.score_by_consent(_requests(spark, data_dir), QUESTIONNAIRE, models, [*REQUEST_KEY, *MATCH_KEY])
+    keep = [*REQUEST_KEY, *MATCH_KEY]
+    scored = requests.score_by_consent(_requests(spark, data_dir), QUESTIONNAIRE, models, keep, intervals=False)
     with Output.of_job(spark, "served_estimate_accuracy", out_dir).publish() as version:
         _write_estimates(version, scored, REQUEST_KEY, [*MATCH_KEY, "prediction", "typical_error"])
 

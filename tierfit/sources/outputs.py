@@ -17,11 +17,10 @@ from itertools import islice
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierfit.frames import project, report, union_all
-from tierfit.functions.sql import ref
+from tierfit.frames import report, union_all
+from tierfit.functions import sql
 from tierfit.session import output_folder, side_by_side
 from tierfit.sources.files import Files
 
@@ -84,12 +83,12 @@ class Version:
         ``tables`` lists each table's columns. No other value of a row reaches its table's files.
         """
         routed = df.withColumn(_DESTINATION, destination)
-        values = {}
+        values = []
         for column in dict.fromkeys(column for columns in tables.values() for column in columns):
-            owners = [table for table, columns in tables.items() if column in columns]
-            is_shared = len(owners) == len(tables)
-            values[column] = ref(column) if is_shared else F.when(ref(_DESTINATION).isin(owners), ref(column))
-        written = self._write_partitions(folder, project(routed, [_DESTINATION], values), _DESTINATION)
+            name, owners = sql.name(column), [sql.text(table) for table, columns in tables.items() if column in columns]
+            only_own = f"IF({_DESTINATION} IN ({', '.join(owners)}), {name}, NULL) AS {name}"
+            values.append(name if len(owners) == len(tables) else only_own)
+        written = self._write_partitions(folder, routed.selectExpr(_DESTINATION, *values), _DESTINATION)
         for table, columns in tables.items():
             schema = StructType([df.schema[column] for column in columns])
             self._record(table, schema, [written[table]] if table in written else [])

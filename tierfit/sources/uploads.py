@@ -11,8 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierfit.frames import project
-from tierfit.functions import numeric, text
+from tierfit.functions import numeric, sql, text
 
 # Fields that stand for a missing value.
 NULL_MARKERS = ("", "NA", "N/A", "NaN")
@@ -55,7 +54,7 @@ def parse_uploads(uploads: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     file_fault = (
         F.when(header.isNull(), "null_file")
         .when(header == "", "no_header")
-        .when(~names.eqNullSafe(F.lit([column.lower() for column in columns])), "unknown_header")
+        .when(~names.eqNullSafe(sql.texts(column.lower() for column in columns)), "unknown_header")
     )
     is_refused = F.col("file_fault").isNotNull()
     slices = _slices(_with_header(uploads).withColumn("file_fault", file_fault), only_header=is_refused)
@@ -71,9 +70,9 @@ def parse_uploads(uploads: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         .otherwise(F.concat(F.lit("bad_number:"), _first_unreadable(columns)))
     )
     texts = F.when(F.isnull("reason"), F.transform("fields", unless_null_marker))
-    values = {column: F.expr(f"try_cast(texts[{at}] AS {kind})") for at, (column, kind) in enumerate(columns.items())}
+    values = (f"try_cast(texts[{at}] AS {kind}) {sql.name(name)}" for at, (name, kind) in enumerate(columns.items()))
     checked = lines.withColumn("reason", reason).withColumn("texts", texts)
-    return project(checked, ["file_id", "uploaded_at", "line_no", "line", "reason"], values)
+    return checked.selectExpr("file_id", "uploaded_at", "line_no", "line", "reason", *values)
 
 
 def header_spellings(uploads: DataFrame) -> DataFrame:
@@ -127,11 +126,11 @@ def _first_unreadable(columns: Mapping[str, str]) -> Column:
     """The first column whose field is neither missing nor a finite number of its type; null if there is none."""
 
     def name_if_unreadable(field: Column, at: Column) -> Column:
-        kind = F.get(F.lit(list(columns.values())), at)
+        kind = F.get(sql.texts(columns.values()), at)
         fits = F.when((kind == "string") | field.isin(*NULL_MARKERS), True)
         for number_kind in sorted(set(columns.values()) - {"string"}):
             fits = fits.when(kind == number_kind, numeric.is_finite(as_type(field, number_kind)))
-        return F.when(fits, None).otherwise(F.get(F.lit(list(columns)), at))
+        return F.when(fits, None).otherwise(F.get(sql.texts(columns), at))
 
     return F.get(F.array_compact(F.transform("fields", name_if_unreadable)), 0)
 
