@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from tierfit.frames import frozen, report, written
 from tierfit.llm.bloom import Letters, SlicedFilters, bits_of, hash_ranges
 from tierfit.llm.relations import shuffle_partitions, with_fields
 from tierfit.llm.texts import in_slices, text_function, xxh64
-from tierfit.numerics.arrays import as_lists, as_matrix, batch_of
+from tierfit.numerics.arrays import as_columns, as_lists, as_matrix, batch_of
 
 UNDETERMINED = "und"
 
@@ -110,8 +111,9 @@ def train_language_filters(
     cells = np.maximum(wanted // n_ranges, 1).astype(np.int64)
     set_bits = partial(_set_bits, cells=cells, n_ranges=n_ranges)
     bits = ranked.where(F.col("ratio") >= min_ratio).mapInArrow(set_bits, "range bigint, word bigint, bits bigint")
-    words = bits.groupBy("range", "word").agg(F.bit_or("bits").alias("bits")).groupBy("range")
-    table = words.applyInArrow(lambda own: _as_masks(own, cells.sum()), "range bigint, masks binary")
+    words = bits.groupBy("range", "word").agg(F.bit_or("bits").alias("bits"))
+    by_range = words.repartition("range").sortWithinPartitions("range")
+    table = by_range.mapInArrow(partial(_as_masks, size=cells.sum()), "range bigint, masks binary")
     if n_ranges > 1:
         return SplitLanguageFilters(languages, orders, cells, n_ranges, frozen(table))
     (masks,) = table.toArrow()["masks"].to_pylist() or [bytes(int(cells.sum()))]
@@ -208,14 +210,12 @@ def _ngrams_by_range(batches: _Batches, orders: Sequence[int], n_ranges: int) ->
 
 def _look_up(batches: _Batches, cells: np.ndarray, n_orders: int) -> _Batches:
     """What the filters know of each list of n-grams. A range's masks precede its lists, unless it has none."""
-    current, empty = None, SlicedFilters(cells, np.zeros(cells.sum(), np.uint8))
-    for batch in batches:
-        for number in batch["range"].unique():
-            own = batch.filter(pc.equal(batch["range"], number))
-            if number != current:
-                current, masks = number, own["masks"][0].as_py()
-                sliced = SlicedFilters(cells, np.frombuffer(masks, np.uint8)) if masks else empty
-            if len(asked := own.filter(own["row"].is_valid())):
+    for _, parts in _by_range(batches):
+        sliced = SlicedFilters(cells, np.zeros(cells.sum(), np.uint8))
+        for part in parts:
+            if masks := part["masks"][0].as_py():
+                sliced = SlicedFilters(cells, np.frombuffer(masks, np.uint8))
+            if len(asked := part.filter(part["row"].is_valid())):
                 ngrams, lists = asked["ngrams"].flatten().to_numpy(), asked["ngrams"].value_parent_indices().to_numpy()
                 known = np.zeros((len(asked), n_orders, 1 + 8 * len(cells)))
                 known[np.arange(len(asked)), asked["order_no"]] = sliced.known(ngrams.view(np.uint64), lists)
@@ -245,31 +245,34 @@ def _language_sizes(counts: DataFrame, min_share: float, min_coverage: float) ->
 def _count_ngrams(batches: _Batches, orders: Sequence[int], with_witness: bool) -> _Batches:
     """Counts by language and n-gram. If wanted, ``witness`` is a hash of the only text that has it; otherwise 0."""
 
-    def summed(parts: list[pa.Table], *keys: str) -> pa.Table:
-        totals = pa.concat_tables(parts).group_by(keys, use_threads=False)
+    def summed(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        totals = pa.Table.from_batches(parts).group_by(["lang", "ngram"], use_threads=False)
         totals = totals.aggregate([("n", "sum"), ("witness", "min"), ("witness", "max")])
-        low, high = totals["witness_min"].to_numpy(), totals["witness_max"].to_numpy()
-        return pa.table({key: totals[key] for key in keys} | {"n": totals["n_sum"], "witness": low * (low == high)})
-
-    def counted(texts: pa.Array) -> pa.Table:
-        letters, nothing = Letters.of(texts), (np.empty(0, np.uint64), np.empty(0, np.int32))
-        ngrams, owners = map(np.concatenate, zip(nothing, *(block for n in orders for block in letters.ngrams(n))))
-        if with_witness:
-            witness = (xxh64(texts, 0).astype(np.int32) | 1)[owners]
-            return summed([pa.table(batch_of(ngram=ngrams.view(np.int64), n=1, witness=witness))], "ngram")
-        distinct, counts = pa.array(ngrams.view(np.int64)).value_counts().flatten()
-        return pa.table({"ngram": distinct, "n": counts, "witness": np.zeros(len(counts), np.int32)})
+        low, high = as_columns(totals, "witness_min", "witness_max")
+        columns = [totals["lang"], totals["ngram"], totals["n_sum"], low * (low == high)]
+        return pa.table(columns, parts[0].column_names).to_batches()
+
+    def counted(lang: pa.Scalar, texts: pa.Array) -> _Batches:
+        letters, names = Letters.of(texts), xxh64(texts, 0).astype(np.int32) | 1
+        for blocks in filter(None, (list(letters.ngrams(order)) for order in orders)):
+            ngrams, owners = map(np.concatenate, zip(*blocks, strict=True))
+            encoded = pa.array(ngrams.view(np.int64)).dictionary_encode()
+            kinds, witness = encoded.indices.to_numpy().astype(np.intp), np.zeros(len(encoded.dictionary), np.int32)
+            if with_witness:
+                witness[kinds] = seen_in = names.take(owners)
+                witness[np.bincount(kinds, witness.take(kinds) != seen_in) > 0] = 0
+            counts = {"ngram": encoded.dictionary, "n": np.bincount(kinds), "witness": witness}
+            yield pa.record_batch({"lang": pa.repeat(lang, len(witness)), **counts})
 
     held = []
     for docs in in_slices(batches):
         for lang in docs["lang"].unique():
-            own = counted(docs["text"].filter(pc.equal(docs["lang"], lang)))
-            held.append(own.add_column(0, "lang", pa.repeat(lang, len(own))))
+            held += counted(lang, docs["text"].filter(pc.equal(docs["lang"], lang)))
         if sum(map(len, held)) >= _COUNTS_AT_ONCE:
-            yield from summed(held, "lang", "ngram").to_batches()
+            yield from summed(held)
             held = []
     if held:
-        yield from summed(held, "lang", "ngram").to_batches()
+        yield from summed(held)
 
 
 def _set_bits(batches: _Batches, cells: np.ndarray, n_ranges: int) -> _Batches:
@@ -280,7 +283,15 @@ def _set_bits(batches: _Batches, cells: np.ndarray, n_ranges: int) -> _Batches:
         yield batch_of(range=hash_ranges(ngrams, n_ranges), word=bit // 64, bits=np.int64(1) << bit % 64)
 
 
-def _as_masks(words: pa.Table, size: int) -> pa.Table:
-    filled = np.zeros(-(-size // 8), "<i8")
-    filled[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return pa.table({"range": words["range"][:1], "masks": [filled.tobytes()[:size]]})
+def _as_masks(batches: _Batches, size: int) -> _Batches:
+    for number, parts in _by_range(batches):
+        words = np.zeros(-(-size // 8), "<i8")
+        for part in parts:
+            words[part["word"].to_numpy()] = part["bits"].to_numpy()
+        yield pa.record_batch({"range": [number], "masks": [words.tobytes()[:size]]})
+
+
+def _by_range(batches: _Batches) -> Iterator[tuple[int, _Batches]]:
+    """Each ``range`` of batches that are sorted by it, with its rows."""
+    parts = (batch.filter(pc.equal(batch["range"], own)) for batch in batches for own in batch["range"].unique())
+    return groupby(parts, lambda part: part["range"][0].as_py())
