@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import json
 import math
 import os
 import re
@@ -124,3 +125,32 @@ def library_tokenizer(name="byte_bpe_50k.tiktoken"):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
+def canonical_chat(turns):
+    """The JSON of one conversation's ``(role, text)`` in order, whose calls have distinct ids and sound JSON."""
+
+    def in_dependency_order(calls):
+        waiting = {call["id"] for call in calls}
+        ready = [call for call in calls if waiting.isdisjoint(call["depends_on"])]
+        return ready + in_dependency_order([call for call in calls if call not in ready]) if ready else calls
+
+    def with_extra(logged, *known):
+        extra = {key: value for key, value in logged.items() if key not in known}
+        return {key: logged[key] for key in known} | ({"extra": extra} if extra else {})
+
+    bodies = [json.loads(text) if role == "tool" or '"tool_calls"' in (text or "") else {} for role, text in turns]
+    called, answers, messages = {call["id"] for body in bodies for call in body.get("tool_calls", ())}, {}, []
+    for (role, text), body in zip(turns, bodies, strict=True):
+        if role == "tool":
+            result = {"role": role} | with_extra(body, "tool_call_id", "content")
+            if body["tool_call_id"] not in called or answers.setdefault(body["tool_call_id"], result) is not result:
+                messages.append(result)
+        elif not body or body.get("content") is not None:
+            messages.append({"role": role, "content": body.get("content", text)})
+        for call in in_dependency_order(body.get("tool_calls", [])):
+            read = {"arguments": json.loads(call["arguments"]), "depends_on": sorted(set(call["depends_on"]))}
+            messages.append({"role": role, "tool_call": with_extra(call, "id", "name", *read) | read})
+    linked = [own for message in messages for own in (message, answers.get(message.get("tool_call", {}).get("id")))]
+    chat = {"messages": list(filter(None, linked))}
+    return json.dumps(chat, sort_keys=True, separators=(",", ":"), ensure_ascii=False)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.brute_force import canonical_chat
 from tests.llm.corpora import frame, with_clashing_columns
 from tests.support.frames import applied
 from tierfit.llm.json_schema import violations
@@ -105,6 +106,17 @@ def test_calls_follow_what_they_depend_on_and_results_follow_their_calls(spark):
         assert all(order.index(needed) < order.index(name) for name, needs in graph.items() for needed in needs)
 
 
+def test_random_logs_come_out_as_a_plain_formatter_writes_them(spark):
+    draw, conversations = random.Random(8), []
+    for _ in range(60):
+        names = [f"c{number}" for number in range(draw.randint(2, 9))]
+        calls = [call(name, *draw.sample(names, draw.randint(0, 2))) | draw.choice([{}, {"é": [1]}]) for name in names]
+        turns = [calling(*calls[::2]), calling(*calls[1::2], content="Wait"), ("user", 'a "b"\n'), ("user", None)]
+        turns += [result(name, {"n": draw.randint(0, 9)}) for name in draw.choices([*names, "stray"], k=len(names))]
+        conversations.append(draw.sample(turns, len(turns)))
+    assert [chat.chat for chat in formatted(spark, conversations)] == list(map(canonical_chat, conversations))
+
+
 def test_a_chain_of_thousands_of_calls_in_one_turn_is_ordered(spark):
     names = [f"c{number}" for number in range(2000)]
     chain = [call(name, *names[at - 1 : at]) for at, name in enumerate(names)]
