@@ -18,6 +18,7 @@ from tierfit.plans import (
     evaluation,
     exploration,
     features,
+    index_tier,
     ingestion,
     learned_levels,
     selection,
@@ -41,6 +42,7 @@ _JOB_MODULES = (
     splitting,
     training,
     custom_tier,
+    index_tier,
     selection,
     evaluation,
     diagnostics,

@@ -121,6 +121,24 @@ class FromSums:
         return [self.finish(totals(unseen)) for unseen in left_out]
 
 
+@dataclass(frozen=True, eq=False)
+class WeightedSums:
+    """An ``apply`` step that makes each column a weighted sum of its ``parts``, which are SQL expressions over a row.
+
+    ``weights`` turns the state into one weight per part of each column. That covers scaling, filling gaps with a
+    mean, centred powers and products, and indices such as principal components. After ``FromSums``, it lets any
+    number of groups be held out with one shuffle. Both functions then run in tasks, so they must not use Spark.
+    """
+
+    parts: Mapping[str, Sequence[str]]
+    weights: Callable[[Any], Mapping[str, Sequence[float]]]
+
+    def __call__(self, df: DataFrame, state: Any) -> DataFrame:
+        weights = self.weights(state)
+        sums = {name: sql.linear(0, weights[name], map("double({})".format, own)) for name, own in self.parts.items()}
+        return df.withColumns({name: F.expr(formula) for name, formula in sums.items()})
+
+
 @dataclass(frozen=True)
 class OwnSteps:
     """A user's own feature engineering, run before a model's terms are read.

@@ -73,6 +73,15 @@ class Groups:
         pieces[1::2] = [np.linalg.qr(piece, mode="r") for piece in pieces[1::2]]
         return Groups(self.keys, self.n_records, np.where(long, width, self.sizes), np.concatenate(pieces))
 
+    def times(self, matrices: np.ndarray) -> np.ndarray:
+        """Each row times the matrix of its own group."""
+        starts, product = self.starts, np.empty((len(self.rows), matrices.shape[2]))
+        for size in np.unique(self.sizes):
+            alike = self.sizes == size
+            places = starts[alike, None] + np.arange(size)
+            product[places] = self.rows[places] @ matrices[alike]
+        return product
+
     def held_out_errors(self, design: np.ndarray, everyone: np.ndarray) -> dict[str, pa.Array]:
         """Fit each group's model to ``everyone``'s cross-products less its own, and score it on its own rows.
 

@@ -15,7 +15,7 @@ from tierfit.numerics.moments import Moments, lengths
 INTERCEPT = "const"
 
 # What is left of a column is rounding error if it is below this share of the columns that it was made from.
-_ROUNDING = 1e-12
+ROUNDING = 1e-12
 
 
 @dataclass(frozen=True, eq=False)
@@ -128,9 +128,9 @@ def eliminate(moments: Moments, n_leading: int, intercept: bool = True, ridge: f
     left, weights = work[:-width], work[-width:]
     for j in range(n_leading):
         length = lengths(left[:, j])
-        work[:, j] *= 1 / length if length > _ROUNDING * (magnitudes @ np.abs(weights[:, j])) else 0.0
+        work[:, j] *= 1 / length if length > ROUNDING * (magnitudes @ np.abs(weights[:, j])) else 0.0
         work[:, j + 1 :] -= np.outer(work[:, j], left[:, j] @ left[:, j + 1 :])
-    return Elimination(left * (lengths(left) > _ROUNDING * (magnitudes @ np.abs(weights))), weights)
+    return Elimination(left * (lengths(left) > ROUNDING * (magnitudes @ np.abs(weights))), weights)
 
 
 def least_squares(

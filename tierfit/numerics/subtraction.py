@@ -11,7 +11,7 @@ from tierfit.numerics.least_squares import Fit
 # A term is aliased when the terms before it leave less than this share of its sum of squares.
 _ALIASED = 1e-11
 # A subtraction that leaves less than this share of what a term adds has lost too many digits to fit on.
-_MIN_SHARE_LEFT = 1e-6
+MIN_SHARE_LEFT = 1e-6
 
 
 class Basis(NamedTuple):
@@ -45,7 +45,7 @@ def held_out_weights(everyone: np.ndarray, own: np.ndarray) -> np.ndarray:
     weights = np.ones(lower.shape[1:])
     for j in reversed(range(len(reciprocal))):
         weights[j] = -np.einsum("kg,kg->g", lower[j + 1 :, j], weights[j + 1 :]) * reciprocal[j]
-    is_lost = (of_everyone > 0) & ((reciprocal == 0) | (of_everyone**2 < _MIN_SHARE_LEFT * reciprocal**2))
+    is_lost = (of_everyone > 0) & ((reciprocal == 0) | (of_everyone**2 < MIN_SHARE_LEFT * reciprocal**2))
     return np.where(is_lost.any(axis=0), np.nan, weights).T
 
 

@@ -23,7 +23,9 @@ from tierfit.numerics.subtraction import Basis
 from tierfit.operators.banded_holdout import banded_group_errors, group_errors_schema
 from tierfit.operators.moments import InputMatrix
 from tierfit.operators.quantiles import column_ranges
-from tierfit.operators.training import Holdout, fit_on_all_rows, refit
+from tierfit.operators.reweighting import Reweighted, fixed_inputs, only_reweighs
+from tierfit.operators.training import Holdout, refit, require_distinct_names
+from tierfit.operators.trials import Trial, run_trials
 from tierfit.session import output_folder, side_by_side
 
 # This many real refits share their passes.
@@ -40,31 +42,42 @@ class HoldoutSummary(NamedTuple):
     n_groups: int
 
 
-class _Everyone(NamedTuple):
+class _Stateless(NamedTuple):
     """A model's columns among the shuffled ones, its basis, and the whole table's cross-products in that."""
 
-    model: str
     columns: list[int]
     basis: Basis
     products: np.ndarray
 
+    @classmethod
+    def of(cls, spec: ModelSpec, columns: list[int], origin: np.ndarray, moments: Moments) -> _Stateless:
+        fit = least_squares(moments, spec.features, spec.target, spec.intercept)
+        products = np.diag([fit.n * spec.intercept, *(np.diag(fit.whitener) != 0), fit.ssr])
+        return cls(columns, Basis.of(fit, origin), products)
+
+    def errors(self, groups: Groups) -> dict[str, pa.Array]:
+        return groups.held_out_errors(groups.rows.take(self.columns, axis=1) @ self.basis.matrix, self.products)
+
 
 def leave_one_group_out(
     df: DataFrame, specs: Sequence[ModelSpec], group: str, totals: Mapping[str, Moments] | None = None
 ) -> DataFrame:
     """Per ``model`` and group: ``n_records``, and the ``rmse`` and ``mean_error`` of the fit to all other groups.
 
-    The results are those of real refits, with band edges and own state relearned. A model with own steps
-    has to engineer every row anew for each group, so give it few groups; if it learns ``FromSums``, 32 of them
-    share two passes. Its errors are left as a table in the shared folder. ``totals`` saves a pass where each
-    model's moments over all rows are already known.
+    The results are those of real refits, with band edges and own state relearned. ``totals`` saves a pass where
+    each model's moments over all rows are already known.
+
+    Own steps that learn ``FromSums`` and apply ``WeightedSums`` take two passes for any number of groups, unless
+    the model has bands or transforms what they make. Other steps have to engineer every row anew for each group,
+    so give them few groups; 32 share their passes, and their errors are left as a table in the shared folder.
     """
-    stateless = [spec for spec in specs if not spec.has_state]
-    frames = [_by_subtraction(df, stateless, group, totals)] if stateless else []
+    require_distinct_names(specs)
+    subtracted = [spec for spec in specs if not spec.has_state or only_reweighs(spec)]
+    frames = [_by_subtraction(df, subtracted, group, totals)] if subtracted else []
     if banded := [spec for spec in specs if spec.banded_terms and not spec.steps]:
         frames.append(banded_group_errors(df, banded, group, lambda sizes: _by_refitting(df, banded, group, sizes)))
     frames = [_with_unsolved_refitted(union_all(frames), df, specs, group)] if frames else []
-    frames += [_all_refitted(df, spec, group) for spec in specs if spec.steps]
+    frames += [_all_refitted(df, spec, group) for spec in specs if spec.steps and spec not in subtracted]
     return union_all(frames).withColumnRenamed("key", group)
 
 
@@ -104,20 +117,21 @@ def _by_subtraction(
     There is one shuffle. Before it, each task condenses what it has of a long group to a few rows,
     like a partial aggregate, so a group that holds much of the table is never gathered in one place.
     """
-    if totals is None:
-        totals = {name: model.train for name, model in fit_on_all_rows(df, specs).items()}
-    matrix = InputMatrix(column for spec in specs for column in spec.design().values())
-    places = {spec: matrix.places(spec.design().values()) for spec in specs}
-    moments = {spec: totals[spec.name].select(list(spec.design())) for spec in specs}
-
-    origin, everyone = np.zeros(len(matrix.inputs)), []
-    for spec in specs:
-        origin[places[spec]] = moments[spec].mean
-    for spec in specs:
-        fit = least_squares(moments[spec], spec.features, spec.target, spec.intercept)
-        products = np.diag([fit.n * spec.intercept, *(np.diag(fit.whitener) != 0), fit.ssr])
-        columns = [0, *(1 + at for at in places[spec])]
-        everyone.append(_Everyone(spec.name, columns, Basis.of(fit, origin[places[spec]]), products))
+    inputs = {spec: fixed_inputs(spec) if spec.steps else spec.design() for spec in specs}
+    moments = {spec: totals[spec.name].select(list(inputs[spec])) for spec in specs if totals and not spec.steps}
+    unknown = {spec: Trial(inputs[spec], spec.intercept, (), ()) for spec in specs if spec not in moments}
+    for spec, outcome in zip(unknown, run_trials(df, list(unknown.values()), F.lit(None))):
+        spec.require_finite(sorted(outcome.train.not_finite))
+        moments[spec] = outcome.train
+
+    matrix = InputMatrix(column for own in inputs.values() for column in own.values())
+    places = {spec: matrix.places(own.values()) for spec, own in inputs.items()}
+    origin, models = np.zeros(len(matrix.inputs)), {}
+    for spec, at in places.items():
+        origin[at] = moments[spec].mean
+    for spec, at in places.items():
+        solver = Reweighted if spec.steps else _Stateless.of
+        models[spec.name] = solver(spec, [0, *(1 + place for place in at)], origin[at], moments[spec])
 
     return (
         df.select(ref(group).alias("key"), matrix.numbers())
@@ -125,7 +139,7 @@ def _by_subtraction(
         .mapInArrow(partial(_condense, matrix, origin), f"key {dict(df.dtypes)[group]}, n_records bigint, block binary")
         .repartition("key")
         .sortWithinPartitions("key")
-        .mapInArrow(partial(_score, 1 + len(origin), everyone), group_errors_schema(df, group))
+        .mapInArrow(partial(_score, 1 + len(origin), models), group_errors_schema(df, group))
     )
 
 
@@ -137,24 +151,28 @@ def _condense(matrix: InputMatrix, origin: np.ndarray, batches: Iterable[pa.Reco
         yield groups.condensed().packed()
 
 
-def _score(width: int, everyone: Sequence[_Everyone], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(
+    width: int, models: Mapping[str, _Stateless | Reweighted], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for groups in whole_groups((Groups.unpacked(batch, width) for batch in batches), Groups.condensed):
         for stack in groups.in_stacks():
-            for model, columns, basis, products in everyone:
-                errors = stack.held_out_errors(stack.rows.take(columns, axis=1) @ basis.matrix, products)
-                yield pa.record_batch({"model": pa.repeat(model, len(stack)), **errors})
+            for name, model in models.items():
+                yield pa.record_batch({"model": pa.repeat(name, len(stack)), **model.errors(stack)})
 
 
 def _with_unsolved_refitted(errors: DataFrame, df: DataFrame, specs: Sequence[ModelSpec], group: str) -> DataFrame:
-    """Refit for the groups that got no errors, because they alone determine some term.
+    """Refit for the groups that got no errors, because they alone determine some term or sum.
 
-    Most tables have none. A model's leverages add up to its number of terms, so it has no more such groups than that.
+    Most tables have none. A model's leverages add up to its number of inputs, so it has no more such groups than that.
     Models that lack the same groups share their passes.
     """
     errors, lacking, alike = frozen(errors), defaultdict(set), defaultdict(list)
     unsolved = errors.where(F.isnull("rmse")).select("model", "key", "n_records")
     for model, *size in unsolved.collect():
         lacking[model].add(tuple(size))
+    if lacking and errors.count() == len(lacking):
+        # A lone group leaves no rows to learn from.
+        return errors
     for spec in specs:
         if spec.name in lacking:
             alike[frozenset(lacking[spec.name])].append(spec)

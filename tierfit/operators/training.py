@@ -97,8 +97,7 @@ def refit(
 
     ``part`` must have few values, which the hold-outs name as text.
     """
-    if len({spec.name for spec in specs}) < len(specs):
-        raise ValueError("Models that are trained together need different names")
+    require_distinct_names(specs)
     trials = [(spec, holdout) for holdout in holdouts for spec in specs if not spec.steps]
     designs = _summarize(df, trials, part)
     models = {(holdout, spec.name): design.fitted() for (spec, holdout), design in zip(trials, designs)}
@@ -109,6 +108,12 @@ def refit(
     return {holdout: {spec.name: models[holdout, spec.name] for spec in specs} for holdout in holdouts}
 
 
+def require_distinct_names(specs: Sequence[ModelSpec]) -> None:
+    """Results are keyed by the name of their model, so two of one name would be mixed up."""
+    if len({spec.name for spec in specs}) < len(specs):
+        raise ValueError("Models that are trained together need different names")
+
+
 def with_features(model: Model, name: str, features: Iterable[str]) -> Model:
     """The model refitted on some of its terms. This needs no further pass over the rows."""
     spec = model.spec.only(features, name)
