@@ -1,6 +1,7 @@
 """What keeps jobs fast on large tables shows in their plans: narrow scans, pushed filters and few shuffles."""
 
 import re
+import shutil
 
 import pytest
 
@@ -85,15 +86,17 @@ def test_all_countries_of_two_tiers_are_held_out_with_one_shuffle(spark, sample_
     [
         (evaluation.tier_accuracy_ladder, "country_years", 1),
         (evaluation.evaluate_model, "country_years", 1),
+        (evaluation.kfold_cv, "country_years", 1),
         (evaluation.leave_one_country_out_coarse, "country_years", 1),
         (diagnostics.selected_model_report, "country_years", 1),
         (serving.disclosure_projection, "console_requests", 1),
         (ingestion.merge_uploads, "destination=lines", 2),
     ],
 )
-def test_jobs_of_many_steps_do_not_reread_their_wide_input(spark, sample_dir, job, path, scans):
+def test_jobs_of_many_steps_do_not_reread_their_wide_input(spark, sample_dir, tmp_path, job, path, scans):
+    never_read = str(shutil.copytree(sample_dir, tmp_path / "tables"))
     with watching(spark) as traffic:
-        job(spark, sample_dir).collect()
+        job(spark, never_read).collect()
     assert traffic.scans(path) == scans
 
 

@@ -32,11 +32,12 @@ class Traffic:
         return self.total("Output Metrics", "Records Written")
 
     def scans(self, path):
-        """How many scans read files whose path contains ``path``."""
+        """How many scans read files whose path contains ``path``. A listing of their sizes reads none."""
 
         def count(node):
             below = () if node["nodeName"] in ("ReusedExchange", "InMemoryTableScan") else node["children"]
-            return (path in node["metadata"].get("Location", "")) + sum(map(count, below))
+            is_listing = "modificationTime" in node["metadata"].get("ReadSchema", "")
+            return (path in node["metadata"].get("Location", "") and not is_listing) + sum(map(count, below))
 
         return sum(map(count, self.plans.values()))
 

@@ -70,7 +70,8 @@ def regression_metrics(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def kfold_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each tier on five folds of the training records, relearning band edges every time."""
-    return by_tier(validation.kfold_cv(with_folds(split_records(spark, data_dir)), TIERS))
+    records = checked_once(spark, data_dir, (source for tier in TIERS for source in tier.sources))
+    return by_tier(validation.kfold_cv(with_folds(records), TIERS))
 
 
 def leave_one_country_out(spark: SparkSession, data_dir: str) -> DataFrame:

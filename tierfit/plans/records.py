@@ -7,24 +7,29 @@ accepts the ``out_dir`` of ``merge_uploads``, or of a job that loads CSV text as
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierfit.frames import project, written
+from tierfit import __version__
+from tierfit.frames import project
 from tierfit.operators.checks import keep_failing, keep_passing, with_failed_columns
 from tierfit.operators.splits import IS_TRAIN, kfold_assign, train_test_split
 from tierfit.presets import RECORD_RULES
 from tierfit.schema import DATA_COLUMNS, TARGET
+from tierfit.session import job_folder
 from tierfit.sources.outputs import Output, Version
-from tierfit.sources.tables import read_table, table_identity
+from tierfit.sources.tables import read_table, table_identity, table_state
 
 RECORD_KEY = ("record_id",)
 REJECTED = "rejected"
 LOADED = "country_years"
 PREPARED_FROM = "prepared_from"
 
+_SPLIT = {"test_size": 0.2, "seed": 42}
+
 
 def loaded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record as it was loaded, unchecked."""
@@ -59,10 +64,12 @@ def checked_once(spark: SparkSession, data_dir: str, columns: Iterable[str]) ->
     """The key, the side, the target and some columns of ``split_records``, for a job that makes many passes.
 
     Every pass over the loaded records reads all their columns to repeat the checks. So unless they are already
-    prepared, these few columns are first written to the shared folder, from where each pass reads only its own.
+    prepared, they are first copied to the shared folder, from where each pass reads only its own columns. All jobs
+    that share that folder share the copy, until a file of the table, a check or the split changes.
     """
-    records = project(split_records(spark, data_dir), dict.fromkeys([*RECORD_KEY, "side", TARGET, *columns]))
-    return records if _published(spark, data_dir, "records") else written(records, "checked_records")
+    wanted = dict.fromkeys([*RECORD_KEY, "side", TARGET, *columns])
+    prepared = _published(spark, data_dir, "records") or _checked_copy(spark, data_dir, sorted(wanted | DATA_COLUMNS))
+    return project(prepared.read("records"), wanted)
 
 
 def train_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +79,7 @@ def train_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usable_with_side(records: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
     """Keep the records that pass every check, and split them 80/20 by their keys."""
-    return train_test_split(keep_passing(records, RECORD_RULES), keys)
+    return train_test_split(keep_passing(records, RECORD_RULES), keys, **_SPLIT)
 
 
 def with_folds(records: DataFrame) -> DataFrame:
@@ -82,7 +89,7 @@ def with_folds(records: DataFrame) -> DataFrame:
 
 def all_with_side(records: DataFrame) -> DataFrame:
     """Add ``failed_columns`` and a ``side`` that is ``rejected`` where any column failed."""
-    sided = train_test_split(with_failed_columns(records, RECORD_RULES), RECORD_KEY)
+    sided = train_test_split(with_failed_columns(records, RECORD_RULES), RECORD_KEY, **_SPLIT)
     return sided.withColumn("side", F.when(F.col("failed_columns") == "", F.col("side")).otherwise(REJECTED))
 
 
@@ -96,6 +103,18 @@ def by_tier(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("model", "tier")
 
 
+def _checked_copy(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Version:
+    """Its folder is named for all that it depends on. It is published, so one that was left half done is never read."""
+    loaded = _published(spark, data_dir, LOADED, "merged")
+    recipe = loaded.path if loaded else table_state(spark, data_dir, LOADED), columns, RECORD_RULES, _SPLIT, __version__
+    digest = hashlib.sha256(repr(recipe).encode()).hexdigest()
+    output = Output(spark, f"{job_folder(spark, 'checked_records')}/{digest}")
+    if (version := output.latest()) is None:
+        with output.publish() as version:
+            version.write("records", project(usable_with_side(loaded_records(spark, data_dir)), columns))
+    return version
+
+
 def _published(spark: SparkSession, folder: str, *tables: str) -> Version | None:
     version = Output(spark, folder).latest()
     return version if version and version.tables.keys() & tables else None

@@ -56,7 +56,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """``out_dir`` if given, else a new folder for this run of ``job`` in the shared folder."""
-    return out_dir or f"{shared_folder(spark).rstrip('/')}/tierfit/{job}/{uuid.uuid4().hex}"
+    return out_dir or f"{job_folder(spark, job)}/{uuid.uuid4().hex}"
+
+
+def job_folder(spark: SparkSession, job: str) -> str:
+    """The part of the shared folder that holds all runs of ``job``."""
+    return f"{shared_folder(spark).rstrip('/')}/tierfit/{job}"
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:

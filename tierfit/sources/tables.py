@@ -6,6 +6,7 @@ import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierfit.schema import TABLES
 from tierfit.sources.files import Files
@@ -40,6 +41,12 @@ def table_identity(spark: SparkSession, data_dir: str, table: str) -> str:
     return hashlib.sha256(repr((names, Files(spark, data_dir).size(f"{table}.parquet"))).encode()).hexdigest()
 
 
+def table_state(spark: SparkSession, data_dir: str, table: str) -> int | None:
+    """A hash of the path, size and time of every file of the table. It changes with any of them, and opens none."""
+    files = spark.read.load(f"{data_dir}/{table}.parquet", "binaryFile", recursiveFileLookup=True)
+    return files.select(F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()[0]
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the table as a stream with its declared schema. Files added to its folder are new rows."""
     reader = spark.readStream.schema(_declared(table))
