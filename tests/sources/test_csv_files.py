@@ -44,6 +44,15 @@ def test_missing_value_markers_leave_a_column_numeric(spark, tmp_path):
     assert set(scanned.collect()) == set(csv_scan(spark, str(tmp_path), scanned.schema).collect()) == expected
 
 
+def test_long_whole_numbers_keep_every_digit(spark, tmp_path):
+    long, longer = 2**64 - 1, 10**45 + 1
+    (tmp_path / "a.csv").write_text(f"long,longer,mixed\n{long},{longer},{longer}\n +1 ,2,0.5\n")
+    scanned = csv_scan(spark, str(tmp_path))
+
+    assert [kind for _, kind in scanned.dtypes] == ["decimal(38,0)", "string", "double"]
+    assert scanned.collect() == [(long, str(longer), 1e45), (1, "2", 0.5)]
+
+
 def test_a_line_whose_fields_are_shifted_is_never_accepted(spark, tmp_path):
     (tmp_path / "a.csv").write_text('Country,Year,BMI,Life\nA,2001,20.5,70\nB,2002,21,5,71.2\nC,2003\n"D,2004,1,2\n')
     lines = read_typed_csv(spark, str(tmp_path), {"bmi": "double", "life": "double"})

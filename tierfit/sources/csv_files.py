@@ -19,8 +19,9 @@ from tierfit.sources.uploads import as_type
 
 QUARANTINE_COLUMNS = ("file", "row_no", "reason", "line")
 
-# The types that can be inferred. From the second on, each is wider than the one before.
-_TYPES = ("boolean", "int", "bigint", "double", "string")
+_WHOLE_TYPES = ("int", "bigint", "decimal(38,0)")
+# What a value can be inferred to be. From the second on, each takes in those before it.
+_TYPES = ("boolean", *_WHOLE_TYPES, "digits", "double", "string")
 _TRUTH_VALUES = ("true", "True", "TRUE", "false", "False", "FALSE")
 _INFINITY = r"(?i)\A *+[+-]?inf(?:inity)? *+\z"
 
@@ -87,12 +88,15 @@ def _told_apart(header: Sequence[str]) -> list[str]:
 
 
 def _inferred_types(rows: DataFrame, width: int) -> list[str]:
-    """The narrowest type of each column; text for one without any value, or with truth values among others."""
+    """The narrowest type of each column; text for one without any value, or with truth values among others.
+
+    A column of whole numbers never loses a digit: if they are too long even for a decimal, it stays text.
+    """
     field = F.col("field")
     is_decimal = text.decimal_number(field).isNotNull() | field.rlike(_INFINITY)
+    fitting = (F.when(field.try_cast(kind).isNotNull(), _TYPES.index(kind)) for kind in _WHOLE_TYPES)
     narrowest = (
-        F.when(text.whole_number(field, "int").isNotNull(), _TYPES.index("int"))
-        .when(text.whole_number(field, "bigint").isNotNull(), _TYPES.index("bigint"))
+        F.when(text.whole_number(field, "string").isNotNull(), F.coalesce(*fitting, F.lit(_TYPES.index("digits"))))
         .when(is_decimal, _TYPES.index("double"))
         .when(field.isin(*_TRUTH_VALUES), _TYPES.index("boolean"))
         .otherwise(_TYPES.index("string"))
@@ -100,7 +104,7 @@ def _inferred_types(rows: DataFrame, width: int) -> list[str]:
     values = rows.select(F.posexplode("fields").alias("position", "field")).where(field.isNotNull())
     spans = values.select("position", narrowest.alias("kind")).groupBy("position").agg(F.min("kind"), F.max("kind"))
     found = {at: _TYPES[high] for at, low, high in spans.collect() if low == high or _TYPES[low] != "boolean"}
-    return [found.get(position, "string") for position in range(width)]
+    return [found.get(position, "string").replace("digits", "string") for position in range(width)]
 
 
 def _field(position: int) -> Column:
