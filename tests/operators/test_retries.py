@@ -8,11 +8,14 @@ from tests.support.frames import from_pandas, panel
 from tierfit.model import ModelSpec, band_terms, raw_terms
 from tierfit.operators.diagnostics import durbin_watson, qq_points
 from tierfit.operators.evaluation import evaluate_model
+from tierfit.operators.holdout import leave_one_group_out
+from tierfit.operators.own_steps import correlation_index
 from tierfit.operators.training import train_model
 from tierfit.sources.outputs import Output
 
 PLAIN = ModelSpec("plain", raw_terms("year", "smooth"), "y")
 BANDED = ModelSpec("banded", band_terms(["smooth", "tied"]), "y")
+INDEXED = ModelSpec("indexed", raw_terms("blend"), "y", steps=correlation_index("blend", ["smooth", "tied"], "y"))
 
 
 def failing_once(df):
@@ -31,6 +34,10 @@ def evaluated(rows):
     return evaluate_model(rows, BANDED, "group", ["id"])
 
 
+def reweighted(rows):
+    return leave_one_group_out(rows, [INDEXED], "group")
+
+
 def ranked(rows):
     return qq_points(rows, "tied", ["id"])
 
@@ -45,7 +52,9 @@ def written(rows):
     return version.read("rows")
 
 
-@pytest.mark.parametrize(("result", "key"), [(evaluated, ""), (ranked, "place"), (in_sequence, ""), (written, "id")])
+@pytest.mark.parametrize(
+    ("result", "key"), [(evaluated, ""), (reweighted, "group"), (ranked, "place"), (in_sequence, ""), (written, "id")]
+)
 def test_retried_tasks_count_nothing_twice(spark, result, key):
     rows = from_pandas(spark, panel(), partitions=2)
     assert_same_rows(result(failing_once(rows)), result(rows), key)
