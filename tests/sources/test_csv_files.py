@@ -6,11 +6,13 @@ import math
 import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import files_split_every
 from tests.support.traffic import watching
 from tierfit.sources.csv_files import csv_scan, read_typed_csv
+from tierfit.sources.csv_records import read_files
 from tierfit.sources.tables import SchemaError
 
 
@@ -113,3 +115,53 @@ def test_an_empty_file_has_no_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n \n")
     with pytest.raises(SchemaError, match="no header"):
         csv_scan(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("line_ends", ["\r", "\r\n\n", "\n\r\r"], ids=["CR", "mostly LF", "mostly CR"])
+def test_large_files_stay_split_whichever_line_end_each_has(spark, tmp_path, line_ends):
+    records = ["id,name", *(f'{n},"a\nb\r\nc\r"' if n % 50 == 0 else f"{n},plain" for n in range(900))]
+    for number, line_end in enumerate(line_ends):
+        (tmp_path / f"part {number}.csv").write_bytes(line_end.join(records).encode())
+    with files_split_every(spark, 2000):
+        found = read_files(spark, str(tmp_path)).records.withColumn("task", F.spark_partition_id()).toPandas()
+
+    assert found.file.nunique() == len(line_ends)
+    for _, own in found.sort_values("row_no").groupby("file"):
+        assert list(zip(own.row_no, own.record)) == list(enumerate(records))
+        assert own.task.value_counts().max() < 0.9 * len(records)
+
+
+@pytest.mark.parametrize("split_bytes", [1 << 20, 7], ids=["whole", "split within the headers"])
+def test_files_read_by_name_are_stacked_as_in_pandas(spark, tmp_path, split_bytes):
+    contents = ['id,"a\nb",x,x\n1,2,3,4\n2,5\n', '\n\n\n\n\n\n\n\n\nx,new,id,"a\nb"\n0.5,text,3,NA\n', "last,id\n", " \n"]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_text(content)
+    expected = pd.concat(pd.read_csv(tmp_path / f"{number}.csv").astype(object) for number in range(3))
+
+    with files_split_every(spark, split_bytes):
+        scanned = csv_scan(spark, str(tmp_path), by_name=True)
+        assert_same_rows(scanned, expected, "id")
+    assert [kind for _, kind in scanned.dtypes] == ["int", "int", "double", "int", "string", "string"]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_each_file_is_matched_by_its_own_header_and_misfits_are_set_aside(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("tierfit.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
+    headers = ["Year,BMI,note", " bmi,other,YEAR", "year,note,note", "year,bmi,BMI", 'year,bmi,"note']
+    for number, header in enumerate(headers):
+        (tmp_path / f"{number}.csv").write_text(f"{header}\n1,2,3\n")
+    lines = read_typed_csv(spark, str(tmp_path), {"year": "int", "bmi": "double"}).orderBy("file")
+
+    refused = [(0, reason, None, None) for reason in ("missing_columns", "clashing_columns", "bad_quoting")]
+    assert lines.select("row_no", "reason", "year", "bmi").collect() == [(1, None, 1, 2), (1, None, 3, 1), *refused]
+
+
+def test_bytes_that_are_not_utf8_are_never_taken_for_a_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes("name\nCôte\n".encode() + "Côte\n".encode("latin-1"))
+    lines = read_typed_csv(spark, str(tmp_path), {"name": "string"}).select("reason", "line", "name")
+
+    assert lines.collect() == [(None, "Côte", "Côte"), ("bad_encoding", "C\ufffdte", None)]
+    with pytest.raises(SparkRuntimeException, match="2: bad_encoding"):
+        csv_scan(spark, str(tmp_path))

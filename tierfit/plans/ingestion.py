@@ -31,7 +31,7 @@ from tierfit.presets import REGION_FLAGS
 from tierfit.schema import DATA_COLUMNS, REGIONS
 from tierfit.session import side_by_side
 from tierfit.sources import csv_values, uploads
-from tierfit.sources.csv_records import file_records, upload_records
+from tierfit.sources.csv_records import read_files, upload_records
 from tierfit.sources.outputs import Output
 from tierfit.sources.tables import read_table
 
@@ -67,7 +67,7 @@ def load_csv_any_layout(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def load_files_any_layout(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
     """Load a folder of CSV files of any layouts and sizes into the same tables as ``load_csv_any_layout``."""
-    records = file_records(spark, csv_path)
+    records = read_files(spark, csv_path).records
     return _publish_values(Output.of_job(spark, "load_files_any_layout", out_dir), records, "file")
 
 

@@ -1,4 +1,8 @@
-"""Ordinary CSV files on a file system, read as one table. A large file is split between tasks."""
+"""Ordinary CSV files on a file system, read as one table. A large file is split between tasks.
+
+Each file is read by its own header. Its *layout* is a row of a table that the records are joined to: the ``width``
+of the header, and the ``places`` of the wanted columns in it. So headers are never collected, however many differ.
+"""
 
 from __future__ import annotations
 
@@ -9,15 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierfit.frames import project
-from tierfit.functions import text
+from tierfit.frames import frozen, project
+from tierfit.functions import sql, text
 from tierfit.functions.csv_text import fields_of, unless_missing
-from tierfit.operators.columns import clean_names
-from tierfit.sources.csv_records import HEADER_ROW, file_records
+from tierfit.operators.joins import sized_lookup_join
+from tierfit.sources.csv_records import HEADER_ROW, CsvFiles, read_files
 from tierfit.sources.tables import SchemaError
 from tierfit.sources.uploads import as_type
 
 QUARANTINE_COLUMNS = ("file", "row_no", "reason", "line")
+# The names of a table's columns are collected, so there may be no more than Spark's own CSV reader allows.
+MAX_COLUMNS = 20_480
 
 _WHOLE_TYPES = ("int", "bigint", "decimal(38,0)")
 # What a value can be inferred to be. From the second on, each takes in those before it.
@@ -26,17 +32,30 @@ _TRUTH_VALUES = ("true", "True", "TRUE", "false", "False", "FALSE")
 _INFINITY = r"(?i)\A *+[+-]?inf(?:inity)? *+\z"
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV files that have the same header. Missing-value markers such as ``NA`` are null in any column.
+def csv_scan(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, by_name: bool = False
+) -> DataFrame:
+    """Read CSV files as one table. Missing-value markers such as ``NA`` are null in any column.
+
+    Quoted fields may span lines, and a short record ends in nulls. A record with surplus fields, unclosed quoting or
+    bytes that are not UTF-8 is an error; ``read_typed_csv`` sets such records aside instead. Without a schema, an
+    extra pass finds the narrowest type that fits all of each column's values. Empty and repeated names get numbers,
+    as in pandas.
 
-    Quoted fields may span lines, and a short record ends in nulls. A record with surplus fields or unclosed quoting
-    is an error; ``read_typed_csv`` sets such records aside instead. Without a schema, an extra pass finds the
-    narrowest type that fits all of each column's values. Empty and repeated names get numbers, as in pandas.
+    All files must have the same header, unless they are read ``by_name``. The table then has every column of any
+    file, in the order of their first appearance, and a column is null in the records of a file that lacks it.
     """
-    header, records = _read_records(spark, path, pad_short=True)
-    fault = F.raise_error(F.concat_ws(": ", *QUARANTINE_COLUMNS))
-    rows = records.select(F.when(F.isnull("reason"), F.col("fields")).otherwise(fault).alias("fields"))
-    names = _told_apart(header)
+    files = read_files(spark, path)
+    headers = _parsed(files.headers).select("file", _unless_refused(F.col("fields")).alias("names"))
+    columns = _all_columns(headers, path)
+    header = [name for name, _ in columns]
+    if not by_name and (differing := headers.where(F.col("names") != sql.texts(header)).first()):
+        raise SchemaError(f"{differing.file}: the header does not conform to {','.join(header)}")
+
+    layout = {"width": F.size("keys"), "places": _places(F.col("keys"), [key for _, key in columns])}
+    layouts = frozen(project(headers.withColumn("keys", _column_keys(F.col("names"))), ["file"], layout))
+    records = _laid_out(files, layouts, F.size("fields") > F.col("width"))
+    rows, names = records.select(_unless_refused(F.col("fields")).alias("fields"), "places"), _told_apart(header)
     if schema is None:
         kinds = _inferred_types(rows, len(names))
     else:
@@ -48,34 +67,82 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def read_typed_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """The declared columns of CSV files, matched by cleaned name in any case and order.
+    """The declared columns of CSV files, matched in each file by cleaned name, in any case and order.
 
     Each record also comes as a raw ``line``, with its ``file`` and ``row_no``. One with unclosed quoting or too
-    many or too few fields has a ``reason`` and no values, because its fields may have shifted. A field that is not
-    of its column's type becomes null, so the record checks reject it.
+    many or too few fields has a ``reason`` and no values, because its fields may have shifted. So has one that is
+    not UTF-8. A field that is not of its column's type becomes null, so the record checks reject it.
+
+    A file that lacks a declared column, or has it twice, gives only its header, with a ``reason``. If that holds
+    for every file, it is an error.
     """
-    header, records = _read_records(spark, path, pad_short=False)
-    names = clean_names([name.lower() for name in header])
-    if absent := [f"{column} is absent" for column in columns if column not in names]:
-        raise SchemaError(f"{path} does not fit its schema: {'; '.join(absent)}")
-    typed = {column: as_type(_field(names.index(column)), kind) for column, kind in columns.items()}
-    return project(records, QUARANTINE_COLUMNS, typed)
-
-
-def _read_records(spark: SparkSession, path: str, pad_short: bool) -> tuple[list[str], DataFrame]:
-    """The header's names, and each later record with its ``fields`` or else the ``reason`` why it has none."""
-    records = file_records(spark, path).withColumnRenamed("record", "line")
-    is_header, fields = F.col("row_no") == HEADER_ROW, fields_of(F.col("line"))
-    (names,) = records.where(is_header).select(fields).first() or [None]
-    if not names:
+    files = read_files(spark, path)
+    names, wanted = F.col("names"), sql.texts(columns)
+    cleaned = F.transform("fields", lambda name: text.clean_name(F.lower(name)))
+    n_matches = F.size(F.filter(names, lambda name: F.array_contains(wanted, name)))
+    absent = F.array_except(wanted, names)
+    misfit = F.when(F.size(absent) > 0, "missing_columns").when(n_matches > len(columns), "clashing_columns")
+    judged = {"reason": F.coalesce("reason", misfit), "absent": absent, "places": _places(names, list(columns))}
+    headers = _parsed(files.headers).withColumn("names", cleaned)
+    headers = frozen(project(headers, ["file", "row_no", "line"], judged | {"width": F.size(names)}))
+
+    layouts, refused = headers.where(F.isnull("reason")), headers.where(F.isnotnull("reason"))
+    if layouts.isEmpty():
+        if (first := refused.orderBy("file").first()) is None:
+            raise SchemaError(f"{path} has no header")
+        faults = "; ".join(f"{column} is absent" for column in first.absent or ()) or first.reason
+        raise SchemaError(f"{path} does not fit its schema: {faults}")
+    records = _laid_out(files, layouts.select("file", "width", "places"), F.size("fields") != F.col("width"))
+    records = records.withColumn("fields", F.when(F.isnull("reason"), F.col("fields")))
+    typed = {column: as_type(_field(at), kind) for at, (column, kind) in enumerate(columns.items())}
+    set_aside = project(refused, QUARANTINE_COLUMNS)
+    return project(records, QUARANTINE_COLUMNS, typed).unionByName(set_aside, allowMissingColumns=True)
+
+
+def _parsed(records: DataFrame) -> DataFrame:
+    """Each record as a legible ``line`` with its ``fields``, and a ``reason`` if those cannot be trusted."""
+    parts = {"line": F.make_valid_utf8("record"), "fields": fields_of(F.col("record"))}
+    reason = F.when(~F.is_valid_utf8("record"), "bad_encoding").when(F.isnull("fields"), "bad_quoting")
+    return records.withColumns(parts).withColumn("reason", reason).drop("record")
+
+
+def _laid_out(files: CsvFiles, layouts: DataFrame, misfits: Column) -> DataFrame:
+    """The parsed records below the headers of the files that have a layout, each with that layout."""
+    records = files.records.where(F.col("row_no") != HEADER_ROW)
+    placed = _parsed(sized_lookup_join(records, layouts, ["file"], "inner", ["row_no"]))
+    return placed.withColumn("reason", F.coalesce("reason", F.when(misfits, "wrong_field_count")))
+
+
+def _unless_refused(value: Column) -> Column:
+    return F.when(F.isnull("reason"), value).otherwise(F.raise_error(F.concat_ws(": ", *QUARANTINE_COLUMNS)))
+
+
+def _all_columns(headers: DataFrame, path: str) -> list[tuple[str, str]]:
+    """The name and the key of every column of any header, by the first file that has it and then by position."""
+    distinct = headers.groupBy("names").agg(F.min("file").alias("file"))
+    cells = distinct.select("*", F.posexplode(_column_keys(F.col("names"))).alias("position", "key"))
+    first = F.min(F.struct("file", "position", F.get("names", "position").alias("name"))).alias("first")
+    columns = cells.groupBy("key").agg(first).orderBy("first").select("first.name", "key").take(MAX_COLUMNS + 1)
+    if not columns:
         raise SchemaError(f"{path} has no header")
-    differs = F.raise_error(F.concat("file", F.lit(f": the header does not conform to {','.join(names)}")))
-    is_data = F.when(~is_header, True).when(fields == F.lit(names), False).otherwise(differs)
+    if len(columns) > MAX_COLUMNS:
+        raise SchemaError(f"{path} has over {MAX_COLUMNS} columns; load it as one row per value instead")
+    return columns
+
+
+def _column_keys(names: Column) -> Column:
+    """Each name behind the number of times that it has occurred so far, which tells repeated names apart."""
+
+    def key(name: Column, position: Column) -> Column:
+        earlier = F.size(F.filter(F.slice(names, 1, position), lambda other: other == name))
+        return F.concat_ws(":", earlier.cast("string"), name)
+
+    return F.transform(names, key)
+
 
-    misfits = F.size("fields") > len(names) if pad_short else F.size("fields") != len(names)
-    reason = F.when(F.isnull("fields"), "bad_quoting").when(misfits, "wrong_field_count")
-    checked = records.where(is_data).withColumn("fields", fields).withColumn("reason", reason)
-    return names, checked.withColumn("fields", F.when(F.isnull("reason"), F.transform("fields", unless_missing)))
+def _places(own: Column, wanted: Sequence[str]) -> Column:
+    """Where each of the wanted names stands among a file's own, counted from 0; -1 for one that it lacks."""
+    return F.transform(sql.texts(wanted), lambda name: (F.array_position(own, name) - 1).cast("int"))
 
 
 def _told_apart(header: Sequence[str]) -> list[str]:
@@ -101,11 +168,13 @@ def _inferred_types(rows: DataFrame, width: int) -> list[str]:
         .when(field.isin(*_TRUTH_VALUES), _TYPES.index("boolean"))
         .otherwise(_TYPES.index("string"))
     )
-    values = rows.select(F.posexplode("fields").alias("position", "field")).where(field.isNotNull())
+    cells = rows.select("fields", F.posexplode("places").alias("position", "place"))
+    values = cells.withColumn("field", F.get("fields", "place")).where(unless_missing(field).isNotNull())
     spans = values.select("position", narrowest.alias("kind")).groupBy("position").agg(F.min("kind"), F.max("kind"))
     found = {at: _TYPES[high] for at, low, high in spans.collect() if low == high or _TYPES[low] != "boolean"}
     return [found.get(position, "string").replace("digits", "string") for position in range(width)]
 
 
 def _field(position: int) -> Column:
-    return F.get("fields", position)
+    """The value of the wanted column at a position, wherever the record's own file has it."""
+    return unless_missing(F.get("fields", F.get("places", position)))

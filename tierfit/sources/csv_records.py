@@ -4,23 +4,26 @@ Spark's own reader can follow a quoted line break only by giving a whole file to
 between tasks. A split does not know whether it begins inside quotes, so a first pass reads it under both
 assumptions, and notes how it would end and how many records would begin in it. Chaining those notes through each
 file tells every split its true state and its first record number. Records are then put together where their lines
-were read, and only one that straddles two splits is shuffled.
+were read, and only one that straddles two splits is shuffled. The first pass also picks up every file's header.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, tee
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tierfit.frames import frozen, project
+from tierfit.frames import frozen, project, union_all
 from tierfit.functions.csv_text import records_of
+from tierfit.sources.files import Files
 from tierfit.sources.uploads import LONG_FILE_BYTES
 
 HEADER_ROW = 0
@@ -29,15 +32,34 @@ HEADER_ROW = 0
 MAX_RECORD_BYTES = 1 << 26
 
 _RECORDS_PER_SLICE = 256
+# How files end their lines is seen from this many bytes of this many of the largest. It changes the cost only.
+_HEAD_BYTES, _FILES_LOOKED_AT = 1 << 16, 32
+_OTHER_LINE_END = {"\n": "\r", "\r": "\n"}
 _FIELD = r'(?:"(?:[^"]|"")*")?(?:[^",][^,]*)?'
 _ENDS_OUTSIDE = rf"^{_FIELD}(?:,{_FIELD})*$"
-_NOTES = "file string, offset bigint, split_id bigint, ends_inside array<boolean>, n_records array<bigint>"
+_NOTES = pa.schema(
+    {
+        "file": pa.string(),
+        "offset": pa.int64(),
+        "split_id": pa.int64(),
+        "header": pa.binary(),
+        "ends_inside": pa.list_(pa.bool_()),
+        "n_records": pa.list_(pa.int64()),
+    }
+)
 _STATES = "split_id bigint, starts_inside boolean, goes_on boolean, first_row bigint"
 _PIECES = "file string, offset bigint, row_no bigint, record binary, is_whole boolean"
 
 _Batches = Iterable[pa.RecordBatch]
 
 
+class CsvFiles(NamedTuple):
+    """``file``, ``row_no`` and ``record`` for all ``records`` of some files, and for their ``headers`` alone."""
+
+    records: DataFrame
+    headers: DataFrame
+
+
 def upload_records(uploads: DataFrame) -> DataFrame:
     """``file_id``, ``row_no`` and ``record`` for files that are rows of a table. The header is ``HEADER_ROW``.
 
@@ -49,15 +71,16 @@ def upload_records(uploads: DataFrame) -> DataFrame:
     return short.union(long.repartition("file_id", F.floor(F.col("row_no") / _RECORDS_PER_SLICE)))
 
 
-def file_records(spark: SparkSession, path: str) -> DataFrame:
-    """``file``, ``row_no`` and ``record`` for a file or a folder of files. The header is ``HEADER_ROW``.
+def read_files(spark: SparkSession, path: str) -> CsvFiles:
+    """The records of a file or a folder of files. A header is ``HEADER_ROW``, and a blank file has none.
 
     The states of the splits are broadcast. They take 18 bytes each, a small part of what Spark's own list of the
     splits takes, and a file that is not split has none.
     """
     lines = _lines(spark, path)
-    notes = lines.where(F.isnotnull("split_id")).mapInArrow(_note_splits, _NOTES)
-    states = frozen(notes.groupBy("file").applyInArrow(lambda own: _chained(own), _STATES))
+    notes = frozen(lines.mapInArrow(_note_splits, from_arrow_schema(_NOTES)))
+    of_splits = notes.where(F.isnotnull("split_id"))
+    states = frozen(of_splits.drop("header").groupBy("file").applyInArrow(lambda own: _chained(own), _STATES))
     unknown = F.when(F.isnull("split_id"), HEADER_ROW).otherwise(F.raise_error(f"{path} changed while it was read"))
     placed = lines.join(F.broadcast(states), "split_id", "left")
     placed = placed.withColumn("first_row", F.coalesce("first_row", unknown))
@@ -66,7 +89,11 @@ def file_records(spark: SparkSession, path: str) -> DataFrame:
     if not states.where("starts_inside").isEmpty():
         pieces = placed.where("starts_inside OR goes_on").mapInArrow(_assemble, _PIECES).where("NOT is_whole")
         records = records.union(_joined(frozen(pieces)))
-    return records.withColumn("record", F.col("record").cast("string"))
+    headers = project(notes.dropna(subset="header"), ["file"], {"row_no": F.lit(HEADER_ROW), "record": F.col("header")})
+    if not of_splits.where("offset = 0 AND header IS NULL").isEmpty():
+        # Some header does not end within its file's first split.
+        headers = frozen(records.where(F.col("row_no") == HEADER_ROW))
+    return CsvFiles(*(some.withColumn("record", F.col("record").cast("string")) for some in (records, headers)))
 
 
 @dataclass(frozen=True)
@@ -78,9 +105,10 @@ class _Lines:
     ends_inside: np.ndarray
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch) -> _Lines:
-        """Cut Spark's lines, which ended at LF, at every CR too. A CRLF leaves a blank line in between."""
-        parts = pc.split_pattern(batch["line"], b"\r")
+    def of(cls, lines: pa.Array, line_end: str) -> _Lines:
+        """Cut Spark's lines, which ended at LF or at CR, at the other of the two as well. CRLF leaves a blank line."""
+        own_end, other_end = line_end.encode(), _OTHER_LINE_END[line_end].encode()
+        parts = pc.split_pattern(lines, other_end)
         bare, is_last = parts.flatten(), np.zeros(len(parts.values), bool)
         is_last[parts.offsets.to_numpy()[1:] - 1] = True
         has_quote = _flags(pc.match_substring(bare, b'"'))
@@ -88,7 +116,7 @@ class _Lines:
         for state, opening in enumerate((b"", b'"')):
             opened = pc.binary_join_element_wise(opening, bare.filter(has_quote), b"")
             ends_inside[state, has_quote] = ~_flags(pc.match_substring_regex(opened, _ENDS_OUTSIDE))
-        texts = pc.binary_join_element_wise(bare, pc.if_else(is_last, b"\n", b"\r"), b"")
+        texts = pc.binary_join_element_wise(bare, pc.if_else(is_last, own_end, other_end), b"")
         return cls(texts, _flags(pc.match_substring_regex(bare, r"^[ \t]*$")), ends_inside)
 
     def read(self, starts_inside: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -109,14 +137,34 @@ def _flags(array: pa.Array) -> np.ndarray:
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` with its ``file``, the ``offset`` of its split, and a ``split_id`` if the file has several."""
+    """Every ``line`` with its ``line_end``, ``file`` and split ``offset``, and a ``split_id`` if the file is split."""
     # Spark sizes splits by the cores that it has at the moment. All passes must agree, even if an executor is lost.
     if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
         spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
     fields = "path", "size", "block_start", "block_length"
     file, size, offset, length = (F.col(f"_metadata.file_{field}") for field in fields)
     split = {"file": file, "offset": offset, "split_id": F.when(length < size, F.xxhash64(file, offset, length))}
-    return project(spark.read.text(path, lineSep="\n"), [], split | {"line": F.col("value").cast("binary")})
+    usual, unusual_files = _line_ends(spark, path)
+    scans = {usual: spark.read.text(path, lineSep=usual)}
+    if unusual_files:
+        other, is_unusual = _OTHER_LINE_END[usual], file.isin(unusual_files)
+        scans = {usual: scans[usual].where(~is_unusual), other: spark.read.text(path, lineSep=other).where(is_unusual)}
+    line = F.col("value").cast("binary")
+    return union_all(project(scan, [], split | {"line_end": F.lit(end), "line": line}) for end, scan in scans.items())
+
+
+def _line_ends(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+    """Whether most of the largest files end their lines in LF or in CR, and which of them do otherwise.
+
+    Spark can split a file only at the line end that it is told. With the wrong one, a single task reads it all.
+    """
+    listed = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "path", "length")
+    by_end = {"\n": [], "\r": []}
+    for file, location, _ in listed.orderBy(F.desc("length"), "path").take(_FILES_LOOKED_AT):
+        head = Files(spark, location).head(location, _HEAD_BYTES)
+        by_end["\r" if head.count(b"\r") > 2 * head.count(b"\n") else "\n"].append(file)
+    usual = max(by_end, key=lambda end: len(by_end[end]))
+    return usual, by_end[_OTHER_LINE_END[usual]]
 
 
 def _by_split(batches: _Batches) -> Iterator[tuple[dict, Iterator[_Lines]]]:
@@ -129,16 +177,26 @@ def _by_split(batches: _Batches) -> Iterator[tuple[dict, Iterator[_Lines]]]:
             yield from (batch[start:stop] for start, stop in pairwise([0, *changes.tolist(), len(batch)]))
 
     for split, own in groupby(runs(), lambda run: run[:1].drop_columns("line").to_pylist()[0]):
-        yield split, map(_Lines.of, own)
+        yield split, (_Lines.of(run["line"], split["line_end"]) for run in own)
 
 
 def _note_splits(batches: _Batches) -> _Batches:
     for split, parts in _by_split(batches):
-        inside, n_records = [False, True], [0, 0]
-        for lines in parts:
+        inside, n_records, header, is_split = [False, True], [0, 0], None, split["split_id"] is not None
+        if split["offset"] == 0:
+            header, parts = _first_record(parts, is_split)
+        for lines in parts if is_split else ():
             for assumed, (begins, ends_inside) in enumerate([lines.read(state) for state in inside]):
                 inside[assumed], n_records[assumed] = bool(ends_inside[-1]), n_records[assumed] + int(begins.sum())
-        yield pa.RecordBatch.from_pylist([split | {"ends_inside": inside, "n_records": n_records}])
+        noted = {"header": header, "ends_inside": inside, "n_records": n_records}
+        yield pa.RecordBatch.from_pylist([split | noted], _NOTES)
+
+
+def _first_record(parts: Iterator[_Lines], may_go_on: bool) -> tuple[bytes | None, Iterator[_Lines]]:
+    """The first record of a file, unless it may end in a later split, and the same lines to read again."""
+    parts, again = tee(parts)
+    records, are_closed = next(_records(parts, inside=False), ((), False))
+    return records[0].as_py() if len(records) and (are_closed or not may_go_on) else None, again
 
 
 def _chained(notes: pa.Table) -> pa.Table:

@@ -40,6 +40,14 @@ class Files:
         finally:
             stream.close()
 
+    def head(self, name: str, n_bytes: int) -> bytes:
+        """The first bytes of a file."""
+        stream = self._system.open(self._path(name))
+        try:
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
     def write(self, name: str, content: str) -> None:
         """Make the file appear whole or not at all."""
         draft = self._path(f"{name}.draft")
