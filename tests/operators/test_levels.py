@@ -7,11 +7,18 @@ import pandas as pd
 import pytest
 
 from tests.support.brute_force import Ols, rms
+from tests.support.compare import assert_same_rows
 from tests.support.frames import column_of, from_pandas, panel, table
 from tests.support.traffic import watching
 from tierfit.model import ModelSpec, Term, raw_terms
-from tierfit.operators.absorbed import fit_with_levels, ols_fit_with_flags, predict_with_levels
+from tierfit.operators.absorbed import (
+    fit_with_levels,
+    ols_fit_with_flags,
+    predict_with_levels,
+    prediction_interval_with_levels,
+)
 from tierfit.operators.features import one_hot_drop_first
+from tierfit.operators.level_folds import kfold_with_levels
 from tierfit.operators.levels import encode_levels, learn_levels
 from tierfit.sources.model_store import ModelStoreError, levels_in, load_level_models, save_level_models, save_levels
 from tierfit.sources.outputs import Output
@@ -49,6 +56,11 @@ def test_absorbing_equals_a_dense_fit_and_survives_the_store(spark, monkeypatch,
     assert model.baseline == baseline and column_of(scored, "is_known") == list(rows.group != "g7")
     assert column_of(scored, "prediction") == pytest.approx(dense.predict(inputs))
 
+    bounded = prediction_interval_with_levels(df, model, ["id"]).toPandas().sort_values("id")
+    assert list(bounded)[: len(scored.columns)] == scored.columns and len(bounded.columns) == len(scored.columns) + 5
+    np.testing.assert_allclose(bounded.mean_se, dense.mean_se(inputs))
+    np.testing.assert_allclose(bounded.obs_low, dense.predict(inputs) - dense.give_or_take(inputs))
+
 
 def test_sparse_flags_feed_a_fit_in_which_null_joins_the_baseline(spark):
     rows = grouped_rows().replace({"g3": None})
@@ -96,3 +108,42 @@ def test_undefined_training_rows_are_an_error_and_no_rows_give_no_estimates(spar
     untrained = fit_with_levels(rows.where("side = 'test'"), SPEC, "group")
     assert untrained.levels.count == 0
     assert set(column_of(predict_with_levels(rows, untrained, ["id"]), "prediction")) == {None}
+    assert set(column_of(prediction_interval_with_levels(rows, untrained, ["id"]), "obs_low")) == {None}
+
+
+def test_folds_equal_dense_refits_that_each_have_their_own_levels_and_baseline(spark):
+    rows = grouped_rows().assign(fold=lambda rows: (rows.id % 4).where(rows.side == "train").astype("Int32"))
+    # The first two levels each lie in one fold, so the baseline changes between the refits.
+    rows.loc[(rows.group == "g1") & (rows.id % 4 == 0), "group"] = "a"
+    rows.loc[(rows.group == "g2") & (rows.id % 4 == 1), "group"] = "b"
+    expected, folded = [], rows.dropna()
+    for fold in range(4):
+        seen, held = folded[folded.fold != fold], folded[folded.fold == fold]
+        levels = sorted(set(seen.group))
+        inputs = folded[["year", "smooth"]].assign(**{level: 1.0 * (folded.group == level) for level in levels[1:]})
+        error, _ = Ols(inputs.loc[seen.index], seen.y).scores(inputs.loc[held.index], held.y)
+        expected.append((fold, len(seen), len(held), len(levels), (~held.group.isin(levels)).sum(), error))
+    expected = pd.DataFrame(expected, columns=["fold", "n_fit", "n_held", "n_levels", "n_unseen", "rmse"])
+
+    found = kfold_with_levels(from_pandas(spark, rows, 5), SPEC, "group", k=4)
+    assert_same_rows(found, expected.assign(cv_mean=expected.rmse.mean(), cv_sd=expected.rmse.std(ddof=0)), "fold")
+    assert expected.n_unseen[:2].all()
+
+
+def test_folds_of_many_levels_take_one_scan_and_never_gather_a_hot_level(spark, large_batches, tmp_path):
+    rows = spark.range(600_000, numPartitions=4).selectExpr("id", "IF(id % 2 = 0, 0, id DIV 60) AS level")
+    rows = rows.selectExpr("level", "sin(id) + level AS x", "5 + 2 * x + sqrt(level) AS y", "id % 3 AS fold")
+    rows.write.parquet(path := str(tmp_path / "rows"))
+    with watching(spark) as traffic:
+        found = kfold_with_levels(spark.read.parquet(path), ModelSpec("m", raw_terms("x"), "y"), "level", 3).collect()
+
+    assert all(row.n_levels == 10_000 and row.n_held == 200_000 and row.rmse < 1e-8 for row in found)
+    assert traffic.scans(path) == 1 and traffic.rows_shuffled < 45_000 and traffic.bytes_collected < 1 << 19
+
+
+def test_a_lone_fold_has_no_error_and_rows_without_a_level_are_refused(spark):
+    rows = from_pandas(spark, grouped_rows().assign(fold=1))
+    expected = [(0, 900, 0, 30, 0, None, None, None), (1, 0, 900, 0, 900, None, None, None)]
+    assert kfold_with_levels(rows, SPEC, "group", k=2).collect() == expected
+    with pytest.raises(ValueError, match="infinite values in: group$"):
+        kfold_with_levels(rows.replace("g3", None), SPEC, "group", k=2)

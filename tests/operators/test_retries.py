@@ -9,6 +9,7 @@ from tierfit.model import ModelSpec, band_terms, raw_terms
 from tierfit.operators.diagnostics import durbin_watson, qq_points
 from tierfit.operators.evaluation import evaluate_model
 from tierfit.operators.holdout import leave_one_group_out
+from tierfit.operators.level_folds import kfold_with_levels
 from tierfit.operators.own_steps import correlation_index
 from tierfit.operators.training import train_model
 from tierfit.sources.outputs import Output
@@ -38,6 +39,10 @@ def reweighted(rows):
     return leave_one_group_out(rows, [INDEXED], "group")
 
 
+def by_level(rows):
+    return kfold_with_levels(rows.selectExpr("*", "id % 3 AS fold"), PLAIN, "group", k=3)
+
+
 def ranked(rows):
     return qq_points(rows, "tied", ["id"])
 
@@ -53,7 +58,8 @@ def written(rows):
 
 
 @pytest.mark.parametrize(
-    ("result", "key"), [(evaluated, ""), (reweighted, "group"), (ranked, "place"), (in_sequence, ""), (written, "id")]
+    ("result", "key"),
+    [(evaluated, ""), (reweighted, "group"), (by_level, "fold"), (ranked, "place"), (in_sequence, ""), (written, "id")],
 )
 def test_retried_tasks_count_nothing_twice(spark, result, key):
     rows = from_pandas(spark, panel(), partitions=2)

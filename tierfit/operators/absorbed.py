@@ -25,11 +25,11 @@ from tierfit.functions.numeric import literal
 from tierfit.functions.sql import ref
 from tierfit.model import Input, ModelSpec, raw_terms
 from tierfit.numerics.arrays import as_lists, as_matrix, ratio
-from tierfit.numerics.least_squares import INTERCEPT, least_squares
-from tierfit.numerics.moments import Moments, lengths
+from tierfit.numerics.least_squares import INTERCEPT, Fit, least_squares
+from tierfit.numerics.moments import Moments
 from tierfit.operators.levels import Levels
 from tierfit.operators.moments import moments_by
-from tierfit.operators.scoring import with_leverage
+from tierfit.operators.scoring import interval_bounds, with_leverage
 from tierfit.operators.splits import IS_TEST, IS_TRAIN, TRAIN
 from tierfit.session import side_by_side
 
@@ -39,17 +39,24 @@ class LevelModel:
     """A model of the terms of ``spec`` and the ``levels`` of a category.
 
     ``coefficients`` are those of the terms, after the intercept of the ``baseline`` level. The table of the levels
-    adds each one's ``n_train``, its ``coefficient``, which is its distance from the baseline, and its ``std_error``.
+    adds each one's ``n_train``, the ``means`` of its terms, its ``coefficient``, which is its distance from the
+    baseline, and its ``std_error``. ``within`` is the fit of the rows less their levels' means. It counts one row
+    fewer per level, for the degrees of freedom that the flags take.
     """
 
     spec: ModelSpec
     levels: Levels
     baseline: Any
     coefficients: Mapping[str, float]
-    std_errors: Mapping[str, float]
+    within: Fit
     train_rmse: float
     test_rmse: float
 
+    @property
+    def std_errors(self) -> dict[str, float]:
+        """The classical standard errors of the terms."""
+        return self.within.std_errors
+
     def baseline_estimate(self) -> Column:
         """What the model would estimate for a row if it were of the baseline level."""
         constant, *slopes = self.coefficients.values()
@@ -62,12 +69,8 @@ def fit_with_levels(df: DataFrame, spec: ModelSpec, category: str) -> LevelModel
     A term that is constant within every level cannot be told from the levels, and gets coefficient 0. Test rows of
     an unseen level join the baseline. A training row without a level, or with an undefined term, is an error.
     """
-    if spec.has_state or not spec.intercept:
-        raise ValueError(f"Model {spec.name!r} needs an intercept, and neither bands nor own steps, to take levels")
-    numbers = sql.doubles(column.formula for column in spec.design().values()).alias("numbers")
-    rows = df.where(IS_TRAIN).select(ref(category).alias("level"), F.lit(1).cast("bigint").alias("n_train"), numbers)
-    pool = partial(_pooled, len(spec.design()))
-    schema = f"level {dict(df.dtypes)[category]}, n_train bigint, numbers array<double>"
+    rows = level_rows(df.where(IS_TRAIN), spec, category)
+    pool, schema = partial(pooled_by_level, len(spec.design())), rows.schema.toNullable()
     in_tasks = rows.sortWithinPartitions("level").mapInArrow(pool, schema)
     pooled = frozen(in_tasks.repartition("level").sortWithinPartitions("level").mapInArrow(pool, schema))
 
@@ -79,20 +82,18 @@ def fit_with_levels(df: DataFrame, spec: ModelSpec, category: str) -> LevelModel
         partial(Levels.numbered, category, pooled.where(is_level)),
         pooled.where(is_level).agg(F.zeroifnull(F.sum("n_train")), first).first,
     )
-    means, within = (by_kind[kind].select(inputs) for kind in ("means", "within"))
+    means, left = (by_kind[kind].select(inputs) for kind in ("means", "within"))
     spec.require_finite(means.not_finite + [category] * bool(n and baseline.level is None))
-    fit = least_squares(Moments(means.columns, n, means.mean, within.uncentred_root), spec.features, spec.target)
+    fit = least_squares(Moments(means.columns, n, means.mean, left.uncentred_root), spec.features, spec.target)
 
     baseline = baseline or Row(level=None, n_train=0, numbers=[math.nan] * len(inputs))
-    # The fit knows nothing of the degrees of freedom that the flags take.
-    variance = ratio(fit.ssr, max(fit.df_resid - levels.count + 1, 0))
-    spreads = zip(spec.features, lengths(fit.whitener.T).tolist(), strict=True)
+    within = replace(fit, has_intercept=False, n=n - levels.count, constant=0.0, centre=np.zeros_like(fit.centre))
     model = LevelModel(
         spec=spec,
-        levels=levels._replace(table=_with_coefficients(levels.table, fit, variance, baseline)),
+        levels=levels._replace(table=_with_coefficients(levels.table, within, baseline)),
         baseline=baseline.level,
         coefficients=fit.coefficients | {INTERCEPT: float(np.append(-fit.slopes, 1.0) @ baseline.numbers)},
-        std_errors={term: math.sqrt(variance) * (spread or math.nan) for term, spread in spreads},
+        within=within,
         train_rmse=math.sqrt(ratio(fit.ssr, n)),
         test_rmse=math.nan,
     )
@@ -114,31 +115,37 @@ def predict_with_levels(df: DataFrame, model: LevelModel, keys: Sequence[str]) -
     return placed.withColumn("prediction", model.baseline_estimate() + F.zeroifnull("prediction"))
 
 
-def _with_coefficients(levels: DataFrame, fit: Fit, variance: float, baseline: Row) -> DataFrame:
-    """Each level's distance from the baseline, less what the slopes explain of it, and its standard error."""
-    means = [f"numbers[{at}]" for at in range(len(baseline.numbers))]
-    gaps = (f"({mean} - {sql.number(origin)})" for mean, origin in zip(means, baseline.numbers, strict=True))
-    between = replace(fit, centre=np.array(baseline.numbers[:-1]), has_intercept=False)
-    uncertainty = 1 / F.col("n_train") + ratio(1, baseline.n_train) + F.col("_leverage")
-    estimated = {
-        "coefficient": F.expr(sql.linear(0.0, [*-fit.slopes, 1.0], gaps)),
-        "std_error": F.when(F.isnotnull("flag_no"), F.sqrt(literal(variance) * uncertainty)),
+def prediction_interval_with_levels(
+    df: DataFrame, model: LevelModel, keys: Sequence[str], alpha: float = 0.05
+) -> DataFrame:
+    """``predict_with_levels`` with the bounds of ``prediction_interval``, as from a fit with a column per flag.
+
+    A row's leverage is one over its level's records, plus that of its distance from the level's means. So a level
+    with few records gets wide bounds. Null and unseen levels get those of the baseline, which leave out how far such
+    a level may lie from it.
+    """
+    first = model.levels.table.where(F.isnull("flag_no")).select("n_train", "means").first()
+    n_baseline, baseline_means = first or (None, ())
+    placed = model.levels.looked_up(df, {"prediction": "coefficient", "_n_train": "n_train", "_means": "means"}, keys)
+    own = {
+        "prediction": model.baseline_estimate() + F.zeroifnull("prediction"),
+        "_means": F.coalesce("_means", sql.doubles(map(sql.number, baseline_means))),
     }
-    return project(with_leverage(levels, [between], [means[:-1]], "0"), ["level", "flag_no", "n_train"], estimated)
+    gaps = [f"({term.formula()} - get(_means, {at}))" for at, term in enumerate(model.spec.terms)]
+    measured = with_leverage(placed.withColumns(own), [model.within], [gaps], "0")
+    leverage = F.col("_leverage") + 1 / F.coalesce("_n_train", literal(n_baseline))
+    return measured.withColumns(interval_bounds(model.within, leverage, alpha)).drop("_leverage", "_n_train", "_means")
 
 
-def _rmse(df: DataFrame, model: LevelModel) -> float:
-    """A level's squared error is its variance and the square of its mean error, so only its totals are joined."""
-    miss = F.coalesce(ref(model.spec.target) - model.baseline_estimate(), F.lit(math.nan))
-    summary = F.count("*").alias("n"), F.avg(miss).alias("mean"), F.var_pop(miss).alias("variance")
-    by_level = df.groupBy(ref(model.levels.column).alias("level")).agg(*summary)
-    squared = F.col("variance") + (F.col("mean") - F.zeroifnull("coefficient")) ** 2
-    overall = F.sqrt(F.try_divide(F.sum(F.col("n") * squared), F.sum("n")))
-    (rmse,) = by_level.join(model.levels.table, "level", "left").agg(overall).first()
-    return math.nan if rmse is None else rmse
+def level_rows(df: DataFrame, spec: ModelSpec, category: str, *more: Column) -> DataFrame:
+    """Each record as a row that ``pooled_by_level`` takes, followed by any ``more`` columns."""
+    if spec.has_state or not spec.intercept:
+        raise ValueError(f"Model {spec.name!r} needs an intercept, and neither bands nor own steps, to take levels")
+    numbers = sql.doubles(column.formula for column in spec.design().values()).alias("numbers")
+    return df.select(ref(category).alias("level"), F.lit(1).cast("bigint").alias("n_train"), numbers, *more)
 
 
-def _pooled(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pooled_by_level(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge rows that each hold the mean ``numbers`` of ``n_train`` records, and come sorted, into one per level.
 
     What that takes off them is kept as a few rows with the same cross-products, whose ``n_train`` is 0.
@@ -166,3 +173,26 @@ def _pooled(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
     if len(within):
         no_level, factor = pa.nulls(len(within), levels.type), as_lists(within).cast(batch["numbers"].type)
         yield pa.record_batch([no_level, np.zeros(len(within), np.int64), factor], batch.schema)
+
+
+def _with_coefficients(levels: DataFrame, within: Fit, baseline: Row) -> DataFrame:
+    """Each level's distance from the baseline, less what the slopes explain of it, and its standard error."""
+    gaps = [f"(numbers[{at}] - {sql.number(origin)})" for at, origin in enumerate(baseline.numbers)]
+    uncertainty = 1 / F.col("n_train") + ratio(1, baseline.n_train) + F.col("_leverage")
+    estimated = {
+        "means": F.slice("numbers", 1, len(within.features)),
+        "coefficient": F.expr(sql.linear(0.0, [*-within.slopes, 1.0], gaps)),
+        "std_error": F.when(F.isnotnull("flag_no"), F.sqrt(literal(within.variance) * uncertainty)),
+    }
+    return project(with_leverage(levels, [within], [gaps[:-1]], "0"), ["level", "flag_no", "n_train"], estimated)
+
+
+def _rmse(df: DataFrame, model: LevelModel) -> float:
+    """A level's squared error is its variance and the square of its mean error, so only its totals are joined."""
+    miss = F.coalesce(ref(model.spec.target) - model.baseline_estimate(), F.lit(math.nan))
+    summary = F.count("*").alias("n"), F.avg(miss).alias("mean"), F.var_pop(miss).alias("variance")
+    by_level = df.groupBy(ref(model.levels.column).alias("level")).agg(*summary)
+    squared = F.col("variance") + (F.col("mean") - F.zeroifnull("coefficient")) ** 2
+    overall = F.sqrt(F.try_divide(F.sum(F.col("n") * squared), F.sum("n")))
+    (rmse,) = by_level.join(model.levels.table, "level", "left").agg(overall).first()
+    return math.nan if rmse is None else rmse

@@ -72,18 +72,23 @@ def estimates_by_model(df: DataFrame, models: Collection[Model], keep: Sequence[
 
 def prediction_interval(df: DataFrame, model: Model, alpha: float = 0.05) -> DataFrame:
     """Add the estimate, the standard error and bounds of its mean, and bounds for a new observation."""
-    fit, prediction, leverage = model.fit, F.col("prediction"), F.col("_leverage")
+    measured = with_leverage(predict(df, model), [model.fit], [model.formulas], "0")
+    return measured.withColumns(interval_bounds(model.fit, F.col("_leverage"), alpha)).drop("_leverage")
+
+
+def interval_bounds(fit: Fit, leverage: Column, alpha: float = 0.05) -> dict[str, Column]:
+    """The standard error and the bounds around the ``prediction`` of a row with the given leverage."""
+    prediction = F.col("prediction")
     mean_se = F.sqrt(literal(fit.variance) * leverage)
     of_mean = literal(t_critical(alpha, fit.df_resid)) * mean_se
     of_observation = give_or_take(fit, leverage, alpha)
-    bounds = {
+    return {
         "mean_se": mean_se,
         "mean_low": prediction - of_mean,
         "mean_high": prediction + of_mean,
         "obs_low": prediction - of_observation,
         "obs_high": prediction + of_observation,
     }
-    return with_leverage(predict(df, model), [fit], [model.formulas], "0").withColumns(bounds).drop("_leverage")
 
 
 def give_or_take(fit: Fit, leverage: Column, alpha: float = 0.05) -> Column:

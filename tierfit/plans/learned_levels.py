@@ -1,24 +1,26 @@
 """Jobs for the non-sensitive model with a flag for every region or every country that the training records hold.
 
-A training run stores each model with its levels as a table. The other jobs work from such a store alone, and make a
-new one first if they are given no ``store_dir``.
+A training run stores each model with its levels as a table. The jobs that take a ``store_dir`` work from such a store
+alone, and make a new one first if they are given none.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierfit.frames import project, report, union_all, written
 from tierfit.functions.numeric import literal
-from tierfit.operators.absorbed import LevelModel, fit_with_levels, predict_with_levels
+from tierfit.operators.absorbed import LevelModel, fit_with_levels, predict_with_levels, prediction_interval_with_levels
 from tierfit.operators.checks import Rule, keep_passing, passes_all
+from tierfit.operators.level_folds import kfold_with_levels
 from tierfit.operators.levels import encode_levels
 from tierfit.operators.splits import train_test_split
 from tierfit.plans.lines import LINE_KEY, parsed_uploads, write_lines
-from tierfit.plans.records import RECORD_KEY, loaded_records
+from tierfit.plans.records import RECORD_KEY, loaded_records, with_folds
 from tierfit.presets import MINIMAL, RECORD_RULES
 from tierfit.schema import TARGET
 from tierfit.session import output_folder, side_by_side
@@ -34,8 +36,7 @@ _RULES = RECORD_RULES | {"region": Rule()}
 
 def train_learned_levels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and store a model per category, and give every level with its flag, its records and its coefficient."""
-    usable = train_test_split(keep_passing(loaded_records(spark, data_dir), _RULES), RECORD_KEY)
-    records = written(project(usable, ["side", TARGET, *CATEGORIES, *_TERMS.sources]), "checked_records")
+    records = _checked_records(spark, data_dir)
     fits = (partial(fit_with_levels, records, _TERMS.only(_TERMS.features, name), name) for name in CATEGORIES)
     output = Output.of_job(spark, "train_learned_levels", out_dir)
     with output.publish() as version:
@@ -43,11 +44,18 @@ def train_learned_levels(spark: SparkSession, data_dir: str, out_dir: str | None
     return level_coefficient_table(spark, data_dir, output.root).drop("std_error", "t_value")
 
 
+def cross_validate_learned_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether a flag per country beats one per region, on five folds whose refits each learn their own levels."""
+    folded = with_folds(_checked_records(spark, data_dir))
+    runs = side_by_side(spark, *(partial(kfold_with_levels, folded, _TERMS, name) for name in CATEGORIES))
+    return union_all(own.select(F.lit(name).alias("category"), "*") for name, own in zip(CATEGORIES, runs))
+
+
 def level_coefficient_table(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Show which regions and countries really differ from the baseline: each coefficient with its standard error."""
     models = _stored(spark, data_dir, store_dir).items()
     levels = union_all(model.levels.table.select(F.lit(name).alias("category"), "*") for name, model in models)
-    return levels.withColumn("t_value", F.try_divide("coefficient", "std_error"))
+    return levels.drop("means").withColumn("t_value", F.try_divide("coefficient", "std_error"))
 
 
 def within_level_slopes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -86,6 +94,23 @@ def ship_learned_levels(
     return version.read("estimates")
 
 
+def level_prediction_interval(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Give the uploaded lines 95% bounds from each category's stored model, wider where a level has few records."""
+    accepted = parsed_uploads(spark, data_dir).where(F.isnull("reason"))
+    read = partial(written, project(accepted, [*LINE_KEY, *CATEGORIES, *_TERMS.sources]), "uploaded_inputs")
+    models, lines = side_by_side(spark, partial(_stored, spark, data_dir, store_dir), read)
+    bounds = {name: F.col(name) for name in ("prediction", "mean_se", "mean_low", "mean_high", "obs_low", "obs_high")}
+    return union_all(
+        _where_sound(prediction_interval_with_levels(lines, model, LINE_KEY), model, bounds)
+        for model in models.values()
+    )
+
+
+def _checked_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    usable = train_test_split(keep_passing(loaded_records(spark, data_dir), _RULES), RECORD_KEY)
+    return written(project(usable, [*RECORD_KEY, "side", TARGET, *CATEGORIES, *_TERMS.sources]), "checked_records")
+
+
 def _stored(spark: SparkSession, data_dir: str, store_dir: str | None) -> dict[str, LevelModel]:
     if store_dir is None:
         train_learned_levels(spark, data_dir, store_dir := output_folder(spark, "train_learned_levels"))
@@ -93,10 +118,15 @@ def _stored(spark: SparkSession, data_dir: str, store_dir: str | None) -> dict[s
 
 
 def _estimates(lines: DataFrame, model: LevelModel) -> DataFrame:
+    results = {"prediction": F.col("prediction"), "typical_error": literal(model.test_rmse)}
+    return _where_sound(predict_with_levels(lines, model, LINE_KEY), model, results)
+
+
+def _where_sound(lines: DataFrame, model: LevelModel, results: Mapping[str, Column]) -> DataFrame:
+    """Each scored line's level and its ``results``, which are null unless all the model's inputs pass their checks."""
     category = model.levels.column
     is_sound = passes_all({column: _RULES[column] for column in (category, *model.spec.sources)})
-    results = {"prediction": F.col("prediction"), "typical_error": literal(model.test_rmse)}
-    scored = _labelled(predict_with_levels(lines, model, LINE_KEY), category)
+    scored = _labelled(lines, category)
     checked = {name: F.when(is_sound, value) for name, value in results.items()}
     return project(scored, ["category", *LINE_KEY, "level", "is_known"], checked)
 

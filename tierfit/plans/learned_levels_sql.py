@@ -5,12 +5,10 @@ from tierfit.plans.records_sql import IN_TEST_SHARE, WITH_SIDES
 
 _TERMS = "[schooling, year, economy_status_developing, gdp_per_capita, ln(greatest(gdp_per_capita, 1))]::DOUBLE[]"
 _BY_CATEGORY = "unnest(['region', 'country']) AS category, unnest([region, country]) AS level"
+_IS_USABLE = "failed_columns IN ('', 'region') AND region IS NOT NULL"
 
-_WITH_MODELS = f"""{WITH_SIDES.replace("WITH", "WITH RECURSIVE", 1)},
-    records AS MATERIALIZED (
-        SELECT {_BY_CATEGORY}, record_id, {IN_TEST_SHARE} AS is_test, list_append({_TERMS}, life_expectancy) AS numbers
-        FROM checked WHERE failed_columns IN ('', 'region') AND region IS NOT NULL
-    ),
+# One fit for each value of ``category`` in the ``records``.
+_FITS = """
     cells AS MATERIALIZED (
         SELECT category, record_id, place, x - avg(x) OVER (PARTITION BY category, level, place) AS x
         FROM (SELECT *, generate_subscripts(numbers, 1) AS place, unnest(numbers) AS x FROM records WHERE NOT is_test)
@@ -45,7 +43,14 @@ _WITH_MODELS = f"""{WITH_SIDES.replace("WITH", "WITH RECURSIVE", 1)},
         SELECT category, sqrt(avg((remainder - coalesce(intercept, baseline)) ** 2)) AS test_rmse
         FROM remainders JOIN baselines USING (category) LEFT JOIN levels USING (category, level)
         WHERE is_test GROUP BY ALL
+    )"""
+
+_WITH_MODELS = f"""{WITH_SIDES.replace("WITH", "WITH RECURSIVE", 1)},
+    records AS MATERIALIZED (
+        SELECT {_BY_CATEGORY}, record_id, {IN_TEST_SHARE} AS is_test, list_append({_TERMS}, life_expectancy) AS numbers
+        FROM checked WHERE {_IS_USABLE}
     ),
+    {_FITS},
     uploaded AS (
         SELECT *
         FROM (
@@ -69,3 +74,25 @@ ESTIMATES_BY_LEVEL = f"""{_WITH_MODELS}
                AS prediction,
            IF(prediction IS NULL, NULL, test_rmse) AS typical_error
     FROM uploaded JOIN fits USING (category) JOIN errors USING (category)"""
+
+ERRORS_BY_FOLD = f"""{WITH_SIDES.replace("WITH", "WITH RECURSIVE", 1)},
+    folded AS (
+        SELECT {_BY_CATEGORY}, record_id, fold, list_append({_TERMS}, life_expectancy) AS numbers
+        FROM (
+            SELECT *, ntile(5) OVER (ORDER BY md5('fold|42|' || record_id), record_id) - 1 AS fold
+            FROM checked WHERE {_IS_USABLE} AND NOT {IN_TEST_SHARE}
+        )
+    ),
+    refits AS (SELECT name, unnest(range(5)) AS held FROM (SELECT DISTINCT category AS name FROM folded)),
+    records AS MATERIALIZED (
+        SELECT name || held AS category, name, held, level, record_id, fold = held AS is_test, numbers
+        FROM folded JOIN refits ON folded.category = name
+    ),
+    {_FITS}
+    SELECT name AS category, held::INT AS fold, n_fit, n_held, n_flags + 1 AS n_levels, n_unseen, test_rmse AS rmse,
+           avg(test_rmse) OVER (PARTITION BY name) AS cv_mean, stddev_pop(test_rmse) OVER (PARTITION BY name) AS cv_sd
+    FROM (
+        SELECT category, name, held, count(*) FILTER (NOT is_test) AS n_fit, count(*) FILTER (is_test) AS n_held,
+               count(*) FILTER (n_train IS NULL) AS n_unseen
+        FROM records LEFT JOIN levels USING (category, level) GROUP BY ALL
+    ) JOIN baselines USING (category) JOIN errors USING (category)"""

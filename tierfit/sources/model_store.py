@@ -96,6 +96,7 @@ def save_level_models(version: Version, models: Iterable[LevelModel]) -> None:
     for model in models:
         save_levels(version, model.spec.name, model.levels)
         learned = {name: value for name, value in vars(model).items() if name not in ("spec", "levels")}
+        learned["within"] = asdict(model.within)
         stored[model.spec.name] = {"definition": _definition(model.spec), **_as_json(learned)}
 
 
@@ -104,13 +105,15 @@ def load_level_models(spark: SparkSession, store_dir: str) -> dict[str, LevelMod
     version = Output(spark, store_dir).latest()
     if version is None or _LEVEL_MODELS not in version.documents:
         raise ModelStoreError(f"No models with learned levels have been published in {store_dir}")
+    if any("within" not in own for own in version.documents[_LEVEL_MODELS].values()):
+        raise ModelStoreError(f"{version.path} holds its levels in an older format; train it again")
     return {
         name: LevelModel(
             spec=_defined(name, own["definition"]),
             levels=levels_in(version, name),
             baseline=own["baseline"],
             coefficients={term: float(_numbers(value)) for term, value in own["coefficients"].items()},
-            std_errors={term: float(_numbers(value)) for term, value in own["std_errors"].items()},
+            within=_fit(own["within"]),
             train_rmse=float(_numbers(own["train_rmse"])),
             test_rmse=float(_numbers(own["test_rmse"])),
         )
@@ -162,21 +165,9 @@ def _as_json(value: Any) -> Any:
 
 
 def _decode(spec: ModelSpec, stored: dict) -> Model:
-    fit, width = stored["fit"], len(spec.terms)
     return Model(
         spec=spec,
-        fit=Fit(
-            features=spec.features,
-            target=spec.target,
-            has_intercept=spec.intercept,
-            n=fit["n"],
-            constant=float(_numbers(fit["constant"])),
-            slopes=_numbers(fit["slopes"]),
-            centre=_numbers(fit["centre"]),
-            whitener=_numbers(fit["whitener"]).reshape(width, width),
-            ssr=float(_numbers(fit["ssr"])),
-            sst=float(_numbers(fit["sst"])),
-        ),
+        fit=_fit(stored["fit"]),
         train=_moments(stored["train"]),
         test=_moments(stored["test"]),
         edges={term: tuple(_numbers(edges).tolist()) for term, edges in stored["edges"].items()},
@@ -185,6 +176,22 @@ def _decode(spec: ModelSpec, stored: dict) -> Model:
     )
 
 
+def _fit(stored: dict) -> Fit:
+    width = len(stored["features"])
+    return Fit(
+        features=tuple(stored["features"]),
+        target=stored["target"],
+        has_intercept=stored["has_intercept"],
+        n=stored["n"],
+        constant=float(_numbers(stored["constant"])),
+        slopes=_numbers(stored["slopes"]),
+        centre=_numbers(stored["centre"]),
+        whitener=_numbers(stored["whitener"]).reshape(width, width),
+        ssr=float(_numbers(stored["ssr"])),
+        sst=float(_numbers(stored["sst"])),
+    )
+
+
 def _moments(stored: dict) -> Moments:
     columns = tuple(stored["columns"])
     return Moments(columns, stored["n"], _numbers(stored["mean"]), _numbers(stored["root"]).reshape(-1, len(columns)))
