@@ -1,5 +1,7 @@
 """Periodic runs and the exact convolution behind them, against comparing at every distance."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -85,3 +87,18 @@ def test_odd_rows_huge_periods_and_extra_columns(spark):
 
 def test_neighbouring_copies_of_a_text_are_no_run():
     assert_as_by_hand([prose(1, 40)] * 5 + ["a"] * 30)
+
+
+def test_a_long_loop_with_many_seeds_is_extended_in_little_memory():
+    tracemalloc.start()
+    try:
+        found = module._describe(pa.array(["ha " * 200_000]), min_length=200)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found["runs"].to_pylist() == [[{"start": 0, "length": 200_000, "period": 1}]] and peak < 40 << 20
+
+
+def test_the_limit_on_comparisons_changes_no_run(monkeypatch):
+    monkeypatch.setattr(module, "_COMPARISONS_AT_ONCE", 7)
+    assert_as_by_hand([" ".join(text) for text in ("ab" * 90 + "a" + "ab" * 70, ("a" * 37 + "bc") * 5)])

@@ -27,6 +27,7 @@ from tierfit.llm.texts import Words, from_utf8_bytes, prefix_sums, text_function
 _FIELDS = """n_words bigint, runs array<struct<start: bigint, length: bigint, period: bigint>>,
     n_dropped bigint, collapsed string"""
 _WORDS_AT_ONCE = 1 << 16
+_COMPARISONS_AT_ONCE = 1 << 18
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
@@ -152,7 +153,10 @@ def _past_short_runs(seeds: _Runs, block: int, known: _Runs) -> _Runs:
 
 
 def _match_lengths(symbols: np.ndarray, starts: np.ndarray, distances: np.ndarray) -> np.ndarray:
-    """How many words from each start on equal those at its distance. The words compared at once double."""
+    """How many words from each start on equal those at its distance.
+
+    The words compared at once double, up to a limit for all starts together, so a long loop takes no more memory.
+    """
     lengths, going, step = np.zeros_like(starts), np.arange(len(starts)), 1
     while len(going):
         here = (starts + lengths)[going, None] + np.arange(step)
@@ -160,7 +164,8 @@ def _match_lengths(symbols: np.ndarray, starts: np.ndarray, distances: np.ndarra
         differs = (there >= len(symbols)) | (symbols.take(here, mode="clip") != symbols.take(there, mode="clip"))
         ends = differs.any(axis=1)
         lengths[going] += np.where(ends, differs.argmax(axis=1), step)
-        going, step = going[~ends], 2 * step
+        going = going[~ends]
+        step = min(2 * step, _COMPARISONS_AT_ONCE // (len(going) + 1) + 1)
     return lengths
 
 
