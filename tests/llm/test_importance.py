@@ -60,6 +60,25 @@ def test_the_drawn_documents_come_whole_and_resemble_the_target(spark):
     assert sum(row.lang == "south" for row in drawn) >= 16
 
 
+def test_resampling_cuts_between_repeated_rows_and_keeps_extra_columns(spark):
+    rows = [document(n, prose(n, 3 * n)) for n in range(40)] + [document(50, prose(50, 30))] * 60
+    rows += [document(None, prose(1, 50)), *(document(100 + n, text) for n, text in enumerate(ODD_TEXTS))]
+    docs = with_clashing_columns(frame(spark, rows), "score", "row", "copy")
+    found = resample_documents(docs, table(spark, text=TARGET), share=0.5).collect()
+
+    expected = [row for row in importance_draw(rows, TARGET, 50) if row[-1]]
+    assert sorted(tuple(row[name] for name in RESULT) for row in found) == sorted(expected)
+    assert 0 < sum(row.doc_id == 50 for row in found) < 60
+    assert kept_extras([row.asDict() | {"rank": row["copy"]} for row in found])
+
+
+def test_resampling_stores_only_the_texts_that_it_draws(spark):
+    docs = frame(spark, [document(n, random.Random(n).randbytes(6000).hex(" ", 30)) for n in range(200)])
+    with watching(spark) as traffic:
+        assert resample_documents(docs, table(spark, text=TARGET), share=0.05).count() == 10
+    assert traffic.total("Output Metrics", "Bytes Written") < 0.15 * 200 * 12_000
+
+
 def test_only_the_winners_are_sorted(spark):
     rows = spark.range(200_000, numPartitions=2).selectExpr("id AS doc_id", "20 AS n_words", "id % 3 AS weight")
     with watching(spark) as traffic:

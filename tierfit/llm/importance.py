@@ -131,9 +131,26 @@ def draw_by_weight(weighted: DataFrame, share: float = 0.1, min_words: int = 20,
 def resample_documents(
     docs: DataFrame, target: DataFrame, share: float = 0.1, min_words: int = 20, seed: int = 2024
 ) -> DataFrame:
-    """Only the drawn documents, whole, with the columns of ``importance_weights`` and ``draw_by_weight``."""
-    weighted = importance_weights(docs, learn_importance(docs, target))
-    return draw_by_weight(weighted, share, min_words, seed).where(F.isnotnull("rank"))
+    """Only the drawn documents, whole, with the columns and rules of ``importance_weights`` and ``draw_by_weight``.
+
+    The last key that is drawn is found from the keys alone. The texts are then weighed again, and each compares its
+    own key with that one, so no text is stored or shuffled but the winners' and those of the last one's repeats.
+    """
+    if not 0 <= share <= 1:
+        raise ValueError("share must be from 0 to 1")
+    weighted = importance_weights(docs, learn_importance(docs, target)).drop("score", "rank")
+    score, key = F.col("weight") + _gumbel_noise(seed), F.array(-F.col("score"), F.col("row.doc_id").cast("bigint"))
+    entrants = weighted.where((F.col("n_words") >= min_words) & F.isnotnull("doc_id"))
+    keyed = entrants.select(F.struct("*").alias("row"), score.alias("score")).withColumn("key", key)
+
+    keys = written(keyed.select("key"), "importance_keys")
+    if not (n_drawn := math.floor(Fraction(str(share)) * keys.count())):
+        return keyed.where("false").select("row.*", "score", F.lit(None).cast("bigint").alias("rank"))
+    reaching = keyed.where(F.col("key") <= whole_numbers(kth_smallest(keys, F.col("key"), n_drawn, seed)))
+    # A number of its own lets a row's many repeats be ranked by several tasks.
+    told_apart = written(reaching.withColumn("copy", F.monotonically_increasing_id()), "drawn_documents")
+    ranked, _ = with_row_number(told_apart, ["key", "copy"], "rank")
+    return ranked.where(F.col("rank") <= n_drawn).select("row.*", "score", "rank")
 
 
 def _words(texts: pa.Array) -> Words:
