@@ -35,6 +35,9 @@ JOBS = (
     jobs.benchmark_like_sample,
     jobs.periodic_runs,
     jobs.token_round_trip,
+    jobs.benchmark_like_documents,
+    jobs.documents_without_loops,
+    jobs.document_tokens,
 )
 
 

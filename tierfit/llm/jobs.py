@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tierfit.frames import frozen
 from tierfit.llm.byte_pairs import decode_documents, encode_documents
 from tierfit.llm.embedding_dedup import embedding_near_duplicates
-from tierfit.llm.importance import draw_by_weight, importance_weights, learn_importance
+from tierfit.llm.importance import draw_by_weight, importance_weights, learn_importance, resample_documents
 from tierfit.llm.language_id import identify_language, train_language_filters
 from tierfit.llm.mixing import characters, damped_mixture, interleave
 from tierfit.llm.packing import BytePairTokenizer, pack_by_length
@@ -119,6 +119,21 @@ def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return draw_by_weight(weighted.drop("text")).select("doc_id", "n_features", "weight", "score", "rank")
 
 
+def benchmark_like_documents(spark: SparkSession, data_dir: str, percent: int = 10) -> DataFrame:
+    """Draw a percentage of the documents towards the benchmark texts, and give them whole, each with its rank."""
+    docs, target = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    return resample_documents(docs, target, share=percent / 100)
+
+
+def documents_without_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document with each of its loops cut down to one period, and its length counted again."""
+    docs = _table(spark, data_dir, "documents")
+    found = find_periodic_runs(docs.select(F.struct("*").alias("document"), "text"))
+    text = F.col("collapsed")
+    cut = F.col("document").withField("text", text).withField("n_chars", F.length(text).cast("bigint"))
+    return found.select(cut.alias("document")).select("document.*")
+
+
 def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report where each document loops, with a digest of the words that stay once the loops are collapsed."""
     return run_report(_table(spark, data_dir, "documents"))
@@ -140,6 +155,11 @@ def run_report(docs: DataFrame) -> DataFrame:
     )
 
 
+def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Give the token ids of every whole document."""
+    return encode_documents(_table(spark, data_dir, "documents"), Vocabulary.load(vocabulary))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document and decode it again, and give its number of tokens and a digest of each form."""
     tokens = Vocabulary.load(vocabulary)
