@@ -133,7 +133,8 @@ def test_large_files_stay_split_whichever_line_end_each_has(spark, tmp_path, lin
 
 @pytest.mark.parametrize("split_bytes", [1 << 20, 7], ids=["whole", "split within the headers"])
 def test_files_read_by_name_are_stacked_as_in_pandas(spark, tmp_path, split_bytes):
-    contents = ['id,"a\nb",x,x\n1,2,3,4\n2,5\n', '\n\n\n\n\n\n\n\n\nx,new,id,"a\nb"\n0.5,text,3,NA\n', "last,id\n", " \n"]
+    late_header = "\n" * 9 + 'x,new,id,"a\nb"\n0.5,text,3,NA\n'
+    contents = ['id,"a\nb",x,x\n1,2,3,4\n2,5\n', late_header, "last,id\n", " \n"]
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.csv").write_text(content)
     expected = pd.concat(pd.read_csv(tmp_path / f"{number}.csv").astype(object) for number in range(3))
@@ -165,3 +166,10 @@ def test_bytes_that_are_not_utf8_are_never_taken_for_a_name(spark, tmp_path):
     assert lines.collect() == [(None, "Côte", "Côte"), ("bad_encoding", "C\ufffdte", None)]
     with pytest.raises(SparkRuntimeException, match="2: bad_encoding"):
         csv_scan(spark, str(tmp_path))
+
+
+def test_numbers_at_the_edge_of_the_plain_forms_get_their_own_types(spark, tmp_path):
+    kinds = {"999999999": "int", "2147483647": "int", "2147483648": "bigint", "5.": "double", ".5": "double"}
+    kinds |= {"1e3": "double", "-0.5": "double", ".": "string", "1.2.3": "string", "1..2": "string", "1-2": "string"}
+    (tmp_path / "a.csv").write_text(f"{','.join(kinds)}\n" * 2)
+    assert dict(csv_scan(spark, str(tmp_path)).dtypes) == kinds

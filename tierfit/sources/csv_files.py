@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import chain, count
+from string import digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,17 +160,21 @@ def _inferred_types(rows: DataFrame, width: int) -> list[str]:
 
     A column of whole numbers never loses a digit: if they are too long even for a decimal, it stays text.
     """
-    field = F.col("field")
+    field, not_digits = F.col("field"), F.col("not_digits")
     is_decimal = text.decimal_number(field).isNotNull() | field.rlike(_INFINITY)
     fitting = (F.when(field.try_cast(kind).isNotNull(), _TYPES.index(kind)) for kind in _WHOLE_TYPES)
     narrowest = (
-        F.when(text.whole_number(field, "string").isNotNull(), F.coalesce(*fitting, F.lit(_TYPES.index("digits"))))
+        # Most numbers are a few digits, or digits around a point, and need neither a pattern nor a cast.
+        F.when((not_digits == "") & (F.octet_length(field) < 10), _TYPES.index("int"))
+        .when((not_digits == ".") & (field != "."), _TYPES.index("double"))
+        .when(text.whole_number(field, "string").isNotNull(), F.coalesce(*fitting, F.lit(_TYPES.index("digits"))))
         .when(is_decimal, _TYPES.index("double"))
         .when(field.isin(*_TRUTH_VALUES), _TYPES.index("boolean"))
         .otherwise(_TYPES.index("string"))
     )
     cells = rows.select("fields", F.posexplode("places").alias("position", "place"))
     values = cells.withColumn("field", F.get("fields", "place")).where(unless_missing(field).isNotNull())
+    values = values.withColumn("not_digits", F.btrim(field, F.lit(digits)))
     spans = values.select("position", narrowest.alias("kind")).groupBy("position").agg(F.min("kind"), F.max("kind"))
     found = {at: _TYPES[high] for at, low, high in spans.collect() if low == high or _TYPES[low] != "boolean"}
     return [found.get(position, "string").replace("digits", "string") for position in range(width)]
