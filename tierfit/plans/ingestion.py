@@ -49,7 +49,8 @@ def ingest_csv_uploads(spark: SparkSession, data_dir: str, out_dir: str | None =
 def load_csv_files(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
     """Load a CSV file or folder as keyed records, so that ``out_dir`` can be any study's data folder.
 
-    Publishes them, and a ``quarantine`` of the lines whose fields do not match the header.
+    Each file may have its own order of columns. Publishes the records, and a ``quarantine`` of the files that lack a
+    column and of the lines whose fields do not match their header.
     """
     with Output.of_job(spark, "load_csv_files", out_dir).publish() as version:
         lines = write_file_lines(version, csv_path).withColumn("received_at", F.localtimestamp())
