@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.support.brute_force import Ols, codes_of, edges_of, held_out_groups, rms
 from tests.support.compare import assert_same_rows
 from tests.support.frames import from_pandas, panel
-from tests.support.traffic import watching
+from tests.support.traffic import largest_input, watching
 from tierfit.model import FromSums, ModelSpec, Term, band_terms, custom_spec, raw_terms
+from tierfit.operators import large_groups
 from tierfit.operators.holdout import group_holdout_summary, leave_one_group_out
 
 SMALL, FEW = "banded_holdout.SMALL_GROUP_ROWS", "banded_holdout.FEW_LARGE_GROUPS"
@@ -95,6 +96,27 @@ def test_what_fine_bands_of_distinct_values_collect_does_not_grow_with_the_rows(
     assert bytes_collected(200_000) < min(1.5 * bytes_collected(50_000), 4 << 20)
 
 
+@pytest.mark.parametrize("step", ["_changes", "_solved"], ids=["shelves", "solving"])
+def test_what_a_task_holds_for_large_groups_does_not_grow_with_the_table(spark, monkeypatch, large_batches, step):
+    for name, value in {SMALL: (4, 4), "large_groups.MIN_RANGES": 32, "large_groups.SHELF_ROWS": 100}.items():
+        monkeypatch.setattr(f"tierfit.operators.{name}", value)
+    inputs = [f"x{number}" for number in range(30)]
+    spec = ModelSpec("wide", (*raw_terms(*inputs[2:]), *band_terms(inputs[:2], 4)), "y")
+
+    def bytes_at_once(n):
+        random = np.random.default_rng(n)
+        rows = pd.DataFrame(random.normal(size=(n, 31)), columns=[*inputs, "y"])
+        rows["group"] = np.where(rows.x0 > 1, 0, 1 + np.arange(n) // 40)
+        with largest_input(spark, large_groups, step) as largest:
+            found = leave_one_group_out(from_pandas(spark, rows), [spec], "group")
+        for key, rmse in found.where("group < 3").select("group", "rmse").collect():
+            is_own = rows.group == key
+            assert rmse == pytest.approx(rms(errors_of(spec, rows[~is_own], rows[is_own])), rel=1e-9)
+        return largest.value
+
+    assert 0 < bytes_at_once(20_000) < 2 * bytes_at_once(2500)
+
+
 @pytest.mark.parametrize("spec", [PLAIN, replace(PLAIN, intercept=False), BANDED], ids=["plain", "origin", "banded"])
 @pytest.mark.parametrize("spoiled_group", [0, 5], ids=["large", "small"])
 def test_a_huge_value_leaves_no_trace_in_the_fit_without_its_group(spark, spec, spoiled_group):

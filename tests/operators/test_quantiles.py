@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.frames import column_of, table
-from tests.support.traffic import watching
-from tierfit.operators import banding
+from tests.support.traffic import largest_input, watching
+from tierfit.operators import banding, quantiles
 from tierfit.operators.quantiles import OrderStatistics, Quantiles, column_ranges
 from tierfit.operators.sketches import sketch_columns
 
@@ -53,6 +53,17 @@ def test_a_million_distinct_doubles_are_not_shuffled(spark, tmp_path):
     assert traffic.scans("doubles.parquet") == 2 and traffic.rows_shuffled < 2000
 
 
+def test_what_a_task_merges_at_once_does_not_grow_with_the_table(spark):
+    def bytes_at_once(n_splits):
+        n = 5000 * n_splits
+        rows = spark.range(n, numPartitions=n_splits).select((F.col("id") * 7919 % n).alias("x"))
+        with largest_input(spark, quantiles, "_unpacked") as largest:
+            assert column_ranges(rows, ["x"]) == {"x": ((n - 1) / 2, 0, n - 1)}
+        return largest.value
+
+    assert 0 < bytes_at_once(64) < 1.2 * bytes_at_once(8)
+
+
 @pytest.mark.parametrize("max_cells", [1 << 16, 0])
 def test_ranges_of_empty_single_and_even_columns(spark, monkeypatch, max_cells):
     monkeypatch.setattr("tierfit.operators.quantiles.MAX_CELLS", max_cells)

@@ -1,9 +1,14 @@
-"""What the stages of some Spark work read, shuffled and wrote, taken from the session's event log."""
+"""What the stages of some Spark work read, shuffled and wrote, taken from the session's event log or its tasks."""
 
 import json
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
+from unittest.mock import patch
+
+import pyarrow as pa
+from pyspark import AccumulatorParam
 
 
 @dataclass
@@ -42,6 +47,28 @@ class Traffic:
         return sum(map(count, self.plans.values()))
 
 
+class _Largest(AccumulatorParam):
+    def zero(self, value):
+        return 0
+
+    def addInPlace(self, first, second):
+        return max(first, second)
+
+
+@contextmanager
+def largest_input(spark, module, name):
+    """Gives an accumulator for the bytes of the largest Arrow table or batch that a function is handed in a task."""
+    function, largest = getattr(module, name), spark.sparkContext.accumulator(0, _Largest())
+
+    def measured(argument):
+        if isinstance(argument, pa.Table | pa.RecordBatch):
+            largest.add(argument.nbytes)
+        return map(measured, argument) if isinstance(argument, Iterator) else argument
+
+    with patch.object(module, name, lambda *arguments: function(*map(measured, arguments))):
+        yield largest
+
+
 @contextmanager
 def watching(spark):
     """Gives a ``Traffic`` that is filled in when the block ends."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,22 @@ class Histogram:
         counted = {part: np.unique(own[np.isfinite(own)] + 0.0, return_counts=True) for part, own in values.items()}
         return cls(0, {part: np.stack([found, found, n]) for part, (found, n) in counted.items() if len(found)})
 
+    @classmethod
+    def from_pieces(cls, pieces: Iterable[tuple[int, str | None, bytes]]) -> Histogram:
+        """The cells of any ``pieces`` of any histograms. They may overlap until they are ``merged``."""
+        shift, packed = 0, defaultdict(list)
+        for own_shift, part, cells in pieces:
+            shift = max(shift, own_shift)
+            packed[part].append(cells)
+        joined = ((part, np.frombuffer(b"".join(own)).reshape(-1, 3)) for part, own in packed.items())
+        return cls(shift, {part: own[np.argsort(own[:, 0], kind="stable")].T for part, own in joined})
+
+    def pieces(self, n_cells: int) -> Iterator[tuple[int, str | None, bytes]]:
+        """The shift, the part and the bytes of each run of at most so many cells."""
+        for part, cells in self.cells.items():
+            for start in range(0, cells.shape[1], n_cells):
+                yield self.shift, part, cells[:, start : start + n_cells].T.tobytes()
+
     def merged(self, other: Histogram, max_cells: int) -> Histogram:
         """The histogram of the values of both, with at most ``max_cells`` cells beyond the first of each part."""
         cells, gaps = {**self.cells, **other.cells}, {}

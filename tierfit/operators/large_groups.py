@@ -36,10 +36,12 @@ from tierfit.operators.quantiles import OrderStatistics, Position, Quantiles
 _RANGES_PER_PARTITION, MIN_RANGES = 4, 1024
 # A shelf is closed once its exact ranges hold this many rows.
 SHELF_ROWS = 1 << 15
-# About this many groups put their questions to one copy of a shelf, and are solved together.
+# About this many groups put their questions to one copy of a shelf.
 GROUPS_PER_LANE = 4096
-# A group's own rows are multiplied out in pieces of about this many.
-PIECE_ROWS = 1 << 17
+# A group's own rows are sent to tasks in pieces of about this many, and multiplied out in runs of the second number.
+PIECE_ROWS, _ROWS_AT_ONCE = 1 << 17, 1 << 13
+# The groups that are solved together have about this many cross-products among them.
+SLOTS_PER_SOLVE = 1 << 17
 
 _EVERYONE = -1
 _ASKED = "column bigint, group bigint, edge_no bigint, range bigint, place bigint, share double"
@@ -69,13 +71,14 @@ def value_ranges(
 ) -> dict[int, ValueRanges]:
     """Cut each column evenly, and ever finer towards each edge, down to the ``smallest`` size of a group.
 
-    A group then asks only about ranges that are not much larger than itself.
+    A group then asks only about ranges that are not much larger than itself. A task holds whole ranges, so a larger
+    table gets more of them once they are as large as a shelf.
     """
     n_ranges = max(MIN_RANGES, _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
     slack = {column: {} for column in banded}
     for column, (source, bands, _) in banded.items():
         n = statistics.count(source)
-        step = math.ceil(n / n_ranges)
+        step = min(math.ceil(n / n_ranges), SHELF_ROWS)
         slack[column] = {Position(source, place): step for place in range(n - 1, -1, -step)}
         while (step := step // 2) > smallest:
             nearby = np.add.outer(edge_places(n, bands)[0][0], [-step, step]).clip(0, n - 1)
@@ -96,7 +99,7 @@ class LargeGroups:
         self, rows: DataFrame, ranges: Mapping[int, ValueRanges], layouts: Sequence[Layout], n_groups: int
     ) -> None:
         self._own_rows, self._layouts = rows.where(F.isnotnull("group")), layouts
-        self._lanes = math.ceil(n_groups / GROUPS_PER_LANE)
+        self._n_groups, self._lanes = n_groups, math.ceil(n_groups / GROUPS_PER_LANE)
         self._lane = F.pmod(F.xxhash64("group"), F.lit(self._lanes))
         self._n_edges = {column: own.bands - 1 for column, own in ranges.items()}
         self._edges = frozen(self._found_edges(rows, ranges))
@@ -124,7 +127,9 @@ class LargeGroups:
 
         totals = changes.union(own).groupBy("model", "group", "slot").agg(F.sum("total").alias("total"))
         schema = "model string, group bigint, rmse double, mean_error double"
-        return totals.groupBy("model", self._lane).applyInArrow(lambda some: _solved(layouts, products, some), schema)
+        n_slots = self._n_groups * 2 * max(layout.width for layout in layouts) ** 2
+        stack = F.pmod(F.xxhash64("group"), F.lit(math.ceil(n_slots / SLOTS_PER_SOLVE)))
+        return totals.groupBy("model", stack).applyInArrow(lambda some: _solved(layouts, products, some), schema)
 
     def _found_edges(self, rows: DataFrame, ranges: Mapping[int, ValueRanges]) -> DataFrame:
         """Each ``group`` with ``n_records`` and the ``edges`` of all columns end to end."""
@@ -284,11 +289,11 @@ def _changes(layouts: Sequence[Layout], shelf: pa.Table, asked: pa.Table) -> pa.
 def _own_products(layouts: Sequence[Layout], n_edges: Mapping[int, int], piece: pa.Table, group: pa.Table) -> pa.Table:
     if not len(piece):
         return pa.table({})
-    rows = piece["numbers"].combine_chunks().flatten().to_numpy().reshape(len(piece), -1)
+    runs = [run["numbers"].flatten().to_numpy().reshape(len(run), -1) for run in piece.to_batches(_ROWS_AT_ONCE)]
     edges, found = {key: own[0] for key, own in _by_column(group["edges"].combine_chunks(), n_edges).items()}, []
     for model, layout in enumerate(layouts):
-        design, slots = layout.design(rows, edges), layout.width**2 + np.arange(layout.width**2)
-        products = np.ravel(design.T @ design)
+        designs, slots = (layout.design(rows, edges) for rows in runs), layout.width**2 + np.arange(layout.width**2)
+        products = np.ravel(sum(design.T @ design for design in designs))
         found.append(batch_of(model=model, group=group["group"].to_numpy(), slot=slots, total=products))
     return pa.Table.from_batches(found)
 

@@ -31,11 +31,15 @@ MAX_CELLS = 1 << 16
 _MORE_CELLS_WITH_PARTS = 4
 # The tasks' histograms of a column are merged by this many tasks, so that is how many are collected.
 _MERGE_TASKS = 8
+# A histogram is shuffled as one record, but read as rows of this many cells. Spark fills a batch with thousands of
+# rows, so a batch of whole histograms would grow with the number of tasks that sent one.
+_CELLS_PER_PIECE = 32
 _VALUES_AT_ONCE = 1 << 22
 # A narrowing pass cuts each range into a number of slots between these bounds.
 _SLOTS_PER_RANGE = (16, 4096)
 
-_HISTOGRAM_SCHEMA = "position bigint, shift bigint, parts array<string>, cells array<binary>"
+_HISTOGRAM_SCHEMA = "position bigint, pieces array<struct<shift bigint, part string, cells binary>>"
+_PIECES_TYPE = pa.list_(pa.struct({"shift": pa.int64(), "part": pa.string(), "cells": pa.binary()}))
 
 
 class Quantiles(NamedTuple):
@@ -239,26 +243,27 @@ def _histograms(parted: DataFrame, columns: Sequence[str], max_cells: int) -> di
         parted.select("_part", sql.doubles(map(sql.name, columns)).alias("numbers"))
         .mapInArrow(partial(_summarize, len(columns), max_cells), _HISTOGRAM_SCHEMA)
         .repartition("position", F.spark_partition_id() % _MERGE_TASKS)
+        .select("position", F.inline("pieces"))
         .mapInArrow(merge, _HISTOGRAM_SCHEMA)
+        .select("position", F.inline("pieces"))
     )
     return _merged(_unpacked(summaries.toArrow().to_batches()), max_cells)
 
 
 def _summarize(width: int, max_cells: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(held: list[pa.RecordBatch]) -> Iterator[tuple[int, Histogram]]:
-        rows = pa.Table.from_batches(held)
-        parts = rows["_part"].combine_chunks().dictionary_encode(null_encoding="encode")
-        values, codes = as_matrix(rows["numbers"].combine_chunks(), width), parts.indices.to_numpy()
-        by_part = {part: values[codes == code] for code, part in enumerate(parts.dictionary.to_pylist())}
-        return ((at, Histogram.of({part: own[:, at] for part, own in by_part.items()})) for at in range(width))
+    def counted(held: Mapping[str | None, list[np.ndarray]]) -> Iterator[tuple[int, Histogram]]:
+        for at in range(width):
+            yield at, Histogram.of({part: np.concatenate([rows[:, at] for rows in own]) for part, own in held.items()})
 
     def in_large_steps() -> Iterator[tuple[int, Histogram]]:
-        held, size = [], 0
+        held, size = defaultdict(list), 0
         for batch in batches:
-            held.append(batch)
-            if (size := size + len(batch) * width) >= _VALUES_AT_ONCE:
+            values, parts = as_matrix(batch["numbers"], width), batch["_part"].dictionary_encode(null_encoding="encode")
+            for code, part in enumerate(parts.dictionary.to_pylist()):
+                held[part].append(values.compress(parts.indices.to_numpy() == code, axis=0))
+            if (size := size + values.size) >= _VALUES_AT_ONCE:
                 yield from counted(held)
-                held, size = [], 0
+                held, size = defaultdict(list), 0
         if held:
             yield from counted(held)
 
@@ -274,14 +279,18 @@ def _merged(histograms: Iterable[tuple[int, Histogram]], max_cells: int) -> dict
 
 def _packed(histograms: dict[int, Histogram]) -> Iterator[pa.RecordBatch]:
     for position, histogram in histograms.items():
-        parts = pa.array([list(histogram.cells)], pa.list_(pa.string()))
-        cells = pa.array([[own.tobytes() for own in histogram.cells.values()]], pa.list_(pa.binary()))
-        yield pa.record_batch({"position": [position], "shift": [histogram.shift], "parts": parts, "cells": cells})
+        pieces = pa.array([list(histogram.pieces(_CELLS_PER_PIECE))], _PIECES_TYPE)
+        yield pa.record_batch({"position": [position], "pieces": pieces})
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Histogram]]:
-    for position, shift, parts, cells in (row.values() for batch in batches for row in batch.to_pylist()):
-        yield position, Histogram(shift, {part: np.frombuffer(own).reshape(3, -1) for part, own in zip(parts, cells)})
+    """What each batch has of each column, from rows that hold a position and one piece."""
+    for batch in batches:
+        pieces = defaultdict(list)
+        for position, *piece in zip(*batch.to_pydict().values()):
+            pieces[position].append(piece)
+        for position in list(pieces):
+            yield position, Histogram.from_pieces(pieces.pop(position))
 
 
 def _bucket(column: str = "value") -> Column:
